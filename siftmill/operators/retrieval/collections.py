@@ -1,0 +1,158 @@
+"""The stored search indexes: per strategy, a vector collection and a keyword index, with their state."""
+
+from collections.abc import Sequence
+from dataclasses import asdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from siftmill.functions.vectors import DIMENSION, norm, unit_vector, vector_fault
+from siftmill.operators.retrieval.keyword_search import Analyzer, KeywordIndex, passage_postings, weigh_terms
+from siftmill.runtime import collect_bounded, concurrently, small_frame
+from siftmill.sources.files import read_json, read_state, write_json
+from siftmill.sources.outputs import PartitionedOutput
+
+MAX_STRATEGIES = 1000
+VECTORS = "vectors"
+KEYWORDS = "keywords"
+
+
+def strategy_counts(rows: DataFrame) -> dict[str, int]:
+    return dict(collect_bounded(rows.groupBy("strategy").count(), MAX_STRATEGIES, "strategies"))
+
+
+def flat_metadata(passages: DataFrame) -> Column:
+    """doc_id, chunk_index and the fields of ``metadata`` as a map of texts, by key, without nulls."""
+    values = {name: F.col("metadata")[name] for name in passages.schema["metadata"].dataType.names}
+    values |= {name: F.col(name) for name in ("doc_id", "chunk_index")}
+    entries = (F.struct(F.lit(key).alias("key"), values[key].cast("string").alias("value")) for key in sorted(values))
+    return F.map_filter(F.map_from_entries(F.array(*entries)), lambda _, value: value.isNotNull())
+
+
+def screen_vectors(passages: DataFrame, dimension: int = DIMENSION) -> tuple[DataFrame, DataFrame]:
+    """The passages fit to store, with unit vectors and flat metadata, and the others with their ``fault``."""
+    vector = F.col("embedding")
+    fault = vector_fault(vector, dimension)
+    sound = passages.where(fault.isNull()).withColumns(
+        {"input_norm": norm(vector), "embedding": unit_vector(vector), "metadata": flat_metadata(passages)}
+    )
+    return sound, passages.where(fault.isNotNull()).withColumn("fault", fault)
+
+
+def describe_collections(passages: DataFrame) -> DataFrame:
+    """Each collection's passages, vectors and dimension."""
+    return passages.groupBy("strategy").agg(
+        F.count("*").alias("passage_count"),
+        F.count("embedding").alias("vector_count"),
+        F.max(F.array_size("embedding")).alias("dimension"),
+    )
+
+
+class SearchStore:
+    """A folder of search indexes. One strategy can be read, rebuilt or dropped without the others.
+
+    The state file records each index's row count once it is written, which is what ``check`` holds
+    the store to after a restart.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.collections, self._postings, self._weights, self._totals = (
+            PartitionedOutput(spark, f"{folder}/{name}", "strategy")
+            for name in ("collections", "postings", "term_weights", "keyword_totals")
+        )
+
+    def write_collections(self, passages: DataFrame, strategies: Sequence[str] | None = None) -> DataFrame:
+        """Store the named strategies' passages, or replace all collections; returns all as stored."""
+        self._record(VECTORS, self._store(self.collections, passages, strategies), strategies)
+        return self.collections.read()
+
+    def write_keywords(
+        self, passages: DataFrame, analyzer: Analyzer, strategies: Sequence[str] | None = None
+    ) -> KeywordIndex:
+        """Index the named strategies' passages, or replace all keyword indexes; returns all as stored."""
+        settings = asdict(analyzer) | {"stop_words": list(analyzer.stop_words)}
+        untouched = strategies is not None and self._state().get(KEYWORDS, {}).keys() - set(strategies)
+        if untouched and read_state(self.spark, f"{self.folder}/analyzer.json") != settings:
+            raise ValueError(f"{sorted(untouched)} were indexed with another analyzer; rebuild all strategies.")
+        postings = self._store(self._postings, passage_postings(passages, analyzer), strategies)
+        weights, totals = weigh_terms(postings)
+        concurrently(
+            self.spark,
+            lambda: self._store(self._weights, weights, strategies),
+            lambda: self._store(self._totals, totals, strategies),
+        )
+        write_json(self.spark, f"{self.folder}/analyzer.json", settings)
+        self._record(KEYWORDS, postings, strategies)
+        return self.keywords()
+
+    def keywords(self) -> KeywordIndex | None:
+        """The stored keyword indexes, if there are any."""
+        if not self._totals.exists():
+            return None
+        analyzer = Analyzer(**read_json(self.spark, f"{self.folder}/analyzer.json"))
+        return KeywordIndex(analyzer, self._postings.read(), self._weights.read(), self._totals.read())
+
+    def check(self, kind: str, strategies: Sequence[str]) -> list[dict]:
+        """Per strategy, the recorded and the found row count of its VECTORS or KEYWORDS, and a finding.
+
+        The finding is 'complete', 'missing', 'count_mismatch' or, without a record, 'unrecorded'.
+        """
+        recorded = self._state().get(kind, {})
+        parts = [self.collections] if kind == VECTORS else [self._postings, self._weights, self._totals]
+        found = strategy_counts(parts[0].read()) if all(part.exists() for part in parts) else {}
+
+        def finding(strategy: str) -> str:
+            if strategy not in recorded:
+                return "unrecorded"
+            if found.get(strategy, 0) == recorded[strategy]:
+                return "complete"
+            return "count_mismatch" if strategy in found else "missing"
+
+        return [
+            {"strategy": name, "recorded_count": recorded.get(name), "found_count": found.get(name), "finding": finding(name)}
+            for name in strategies
+        ]
+
+    def pending(self, kind: str, strategies: Sequence[str]) -> list[str]:
+        """The strategies whose index of this kind must be built."""
+        return [row["strategy"] for row in self.check(kind, strategies) if row["finding"] != "complete"]
+
+    def forget(self, strategies: Sequence[str]) -> None:
+        """Mark the strategies as not indexed. Their stored rows stay readable until they are replaced."""
+        state = {
+            kind: {name: count for name, count in counts.items() if name not in strategies}
+            for kind, counts in self._state().items()
+        }
+        write_json(self.spark, f"{self.folder}/state.json", state)
+
+    def _state(self) -> dict[str, dict[str, int]]:
+        state = read_state(self.spark, f"{self.folder}/state.json")
+        return {kind: counts for kind, counts in state.items() if isinstance(counts, dict)}
+
+    def _record(self, kind: str, stored: DataFrame, strategies: Sequence[str] | None) -> None:
+        state = self._state()
+        others = {} if strategies is None else state.get(kind, {}) | dict.fromkeys(strategies, 0)
+        write_json(self.spark, f"{self.folder}/state.json", state | {kind: others | strategy_counts(stored)})
+
+    @staticmethod
+    def _store(output: PartitionedOutput, rows: DataFrame, strategies: Sequence[str] | None) -> DataFrame:
+        if strategies is None:
+            return output.write(rows)
+        output.replace(strategies, rows)
+        return output.read().where(F.col("strategy").isin(list(strategies)))
+
+
+def repair_collections(store: SearchStore, passages: DataFrame) -> DataFrame:
+    """Rebuild from ``passages`` the collections that fail their check, and report on all of them."""
+    findings = store.check(VECTORS, sorted(strategy_counts(passages)))
+    damaged = [row["strategy"] for row in findings if row["finding"] != "complete"]
+    if damaged:
+        store.write_collections(passages, damaged)
+    schema = "strategy string, recorded_count bigint, found_count bigint, finding string"
+    stored = store.collections.read() if findings else passages
+    final = stored.groupBy("strategy").agg(
+        F.count("*").alias("final_count"), F.count_distinct("doc_id").alias("doc_count")
+    )
+    checked = small_frame(store.spark, findings, schema).withColumn("rebuilt", F.col("finding") != "complete")
+    return checked.join(final, "strategy")
