@@ -27,19 +27,13 @@ def chosen_strategy() -> Column:
 
 def _route(searches: DataFrame, indexed: list[str], hybrid_depth: Column) -> DataFrame:
     """Settle each search's strategy, mode and depth. Without a keyword index, only vectors can serve it."""
-    asked = F.col("search_mode")
+    asked, top_k = F.col("search_mode"), F.coalesce("top_k", F.lit(DEFAULT_TOP_K))
     mode = first_rule(
         [(~chosen_strategy().isin(indexed), "semantic"), (asked.isin("keyword", "semantic"), asked)], "hybrid"
     )
-    return searches.select(
-        "query_id",
-        "text",
-        "embedding",
-        "alpha",
-        chosen_strategy().alias("strategy"),
-        mode.alias("search_mode"),
-        F.coalesce("top_k", F.lit(DEFAULT_TOP_K)).alias("top_k"),
-    ).withColumn("depth", F.when(asked == "hybrid", hybrid_depth).otherwise(F.col("top_k")))
+    settled = searches.withColumns({"strategy": chosen_strategy(), "search_mode": mode, "top_k": top_k})
+    depth = F.when(F.col("search_mode") == "hybrid", hybrid_depth).otherwise(F.col("top_k"))
+    return settled.select(*SEARCH_KEY, "text", "embedding", "alpha", "search_mode", "top_k", depth.alias("depth"))
 
 
 def serve(
@@ -55,10 +49,11 @@ def serve(
     Keyword and semantic searches return their top_k. All others are hybrid: they fuse ``overfetch_k``
     passages from each side and return the ten that ``scorer`` likes best or, without a scorer, fuse
     three times top_k and return top_k. Each index is searched once for all modes together.
+    ``searches`` is read several times, so a costly one should be materialized.
     """
     indexed = list(strategy_counts(keywords.totals)) if keywords else []
     unscored_depth = F.least(F.greatest("top_k", F.lit(0)).cast("bigint") * OVERFETCH_FACTOR, F.lit(MAX_DEPTH))
-    routed = materialize(_route(searches, indexed, F.lit(overfetch_k) if scorer else unscored_depth))
+    routed = _route(searches, indexed, F.lit(overfetch_k) if scorer else unscored_depth)
     mode = F.col("search_mode")
 
     def by_vector() -> DataFrame:

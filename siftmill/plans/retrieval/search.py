@@ -1,5 +1,6 @@
 """Jobs that prepare queries and rank passages for them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from siftmill.functions.text import excerpt, has_text
 from siftmill.functions.vectors import DIMENSION
 from siftmill.operators.retrieval import queries, serving
+from siftmill.operators.retrieval.chunking import DEFAULT_STRATEGY
 from siftmill.operators.retrieval.cluster_index import ClusterIndex
 from siftmill.operators.retrieval.collections import SearchStore, strategy_counts
 from siftmill.operators.retrieval.embedding import Encoder, hashing_encoder
@@ -19,24 +21,31 @@ from siftmill.operators.retrieval.language_models import ModelLoader
 from siftmill.operators.retrieval.reranking import RERANK_LIMIT, PairScorer, overlap_scorer, rerank
 from siftmill.operators.retrieval.vector_search import nearest_of_type, nearest_passages
 from siftmill.plans.retrieval.inputs import keyword_index, passage_texts
-from siftmill.runtime import concurrently, materialize, output_folder
+from siftmill.runtime import concurrently, materialize, output_folder, small_frame
 from siftmill.sources.outputs import Output, save
-from siftmill.sources.tables import read_stop_words, read_table
+from siftmill.sources.tables import SCHEMAS, read_stop_words, read_table
 
 VECTOR_TOP_K = 20
 KEYWORD_TOP_K = 50
+SEARCH_OPTIONS = ("strategy", "search_mode", "top_k", "alpha")
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """How a log of searches is served.
+    """Which searches are served, and how.
 
     ``index`` is the output folder of an indexing job; without it, the table of passages is indexed
-    for this run. Searches bring their own embeddings unless ``encode_queries`` is set, which suits an
-    index that ``build_search_index`` made with the same ``encoder``.
+    for this run. ``ask`` gives texts to search for instead of the search log. Those, and with
+    ``encode_queries`` the logged ones too, go through ``encoder``, which must be the index's.
+    ``strategy``, ``search_mode``, ``top_k`` and ``alpha`` apply where a search does not set its own.
     """
 
     index: str | None = None
+    ask: Sequence[str] = ()
+    strategy: str = DEFAULT_STRATEGY
+    search_mode: str = "hybrid"
+    top_k: int = serving.DEFAULT_TOP_K
+    alpha: float = DEFAULT_ALPHA
     rewrite: bool = True
     rerank: bool = True
     overfetch_k: int = serving.OVERFETCH_K
@@ -47,18 +56,23 @@ class SearchSettings:
     rewrite_model: ModelLoader | None = None
 
 
+def _searches(spark: SparkSession, data: str, settings: SearchSettings) -> DataFrame:
+    typed = [{"query_id": number, "asked_at": 0, "query_text": text} for number, text in enumerate(settings.ask, 1)]
+    searches = small_frame(spark, typed, SCHEMAS["search_log"]) if typed else read_table(spark, data, "search_log")
+    return searches.fillna({name: getattr(settings, name) for name in SEARCH_OPTIONS})
+
+
 def serve_log(spark: SparkSession, data: str, settings: SearchSettings) -> tuple[DataFrame, DataFrame]:
     """The ranked results of the search log, and its searches with those results and their texts as hits."""
     stop_words = read_stop_words(spark, data)
 
     def prepare_searches() -> DataFrame:
-        rewritten = queries.rewrite(read_table(spark, data, "search_log"), settings.rewrite, settings.rewrite_model)
+        rewritten = queries.rewrite(_searches(spark, data, settings), settings.rewrite, settings.rewrite_model)
         searches = rewritten.withColumn("text", queries.normalized(F.col("rewritten")))
-        if settings.encode_queries:
+        if settings.encode_queries or settings.ask:
             encoder = settings.encoder or hashing_encoder(stop_words)
             searches = searches.withColumn("embedding", encoder(F.col("text")))
-        options = ("search_mode", "top_k", "alpha", serving.chosen_strategy().alias("strategy"))
-        return materialize(searches.select("query_id", "query_text", "text", "embedding", *options))
+        return materialize(searches.select("query_id", "query_text", "text", "embedding", *SEARCH_OPTIONS))
 
     def open_indexes() -> tuple[DataFrame, KeywordIndex | None]:
         if settings.index is None:
@@ -205,7 +219,7 @@ def search_batch(
     """
     folder = output_folder(spark, output)
     results, searches = serve_log(spark, data, settings)
-    blank = read_table(spark, data, "search_log").where(~has_text(F.col("query_text")))
+    blank = _searches(spark, data, settings).where(~has_text(F.col("query_text")))
     concurrently(
         spark,
         lambda: save(searches, f"{folder}/search_results", "json"),

@@ -79,11 +79,13 @@ def read_state(spark: SparkSession, path: str) -> dict:
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder as (file_path, content, modified_at), with paths relative to it."""
+    """Every file under a folder as (file_path, content, modified_at), with paths relative to it.
+
+    As in any Spark scan, empty files and names that start with '_' or '.' are not listed.
+    """
     file_system, location = _locate(spark, folder)
     root = file_system.makeQualified(location).toUri().getPath().rstrip("/")
-    escaped = F.regexp_replace("path", r"^[^/]*:(?://[^/]*)?", "")
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace("path", r"^[^/]*:(?://[^/]*)?", "")
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

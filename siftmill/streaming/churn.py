@@ -23,7 +23,8 @@ def score_requests_stream(
     """
     posted = feed.read(spark, data, "posted_records").where(F.col("endpoint") == requests.PREDICT)
     checked = requests.validate(requests.parse_records(feed.once_each(posted, "record_id", "posted_at")))
-    return feed.append(model.load(spark, data).answer(checked), f"{output_folder(spark, output)}/answered_requests", ["status"])
+    outcomes = model.load(spark, data).answer(checked)
+    return feed.append(outcomes, f"{output_folder(spark, output)}/answered_requests", ["status"]).drop("body")
 
 
 def drift_monitor_stream(
