@@ -5,7 +5,7 @@ cross-validated grid converges in about ten passes over the rows, where quasi-Ne
 hundreds for each single model on one-hot features.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,6 +20,7 @@ from siftmill.runtime import parallelism
 MAX_PASSES = 1000
 STEP_TOLERANCE = 1e-3
 DAMPING = 1e-11
+RARE_SHARE = 0.01
 MAX_COLLECTED_BYTES = 128 << 20
 SUMS_SCHEMA = "model bigint, sums array<double>"
 
@@ -97,13 +98,27 @@ def _design_matrix(rows: pa.RecordBatch, width: int) -> np.ndarray:
     return matrix
 
 
-def _batch_sums(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    logits = inputs @ weights
-    softplus = np.logaddexp(0, logits)
-    chances = np.exp(logits - softplus)
-    scaled = inputs * np.sqrt(chances * (1 - chances))[:, None]
-    loss = softplus.sum() - labels @ logits
-    return np.concatenate([[loss], (chances - labels) @ inputs, (scaled.T @ scaled).ravel()])
+def _summer(rows: pa.RecordBatch, width: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from weights to these rows' loss, gradient and curvature, in one flat array.
+
+    Most rows have no rare level, so their share of the curvature needs only the common columns.
+    """
+    inputs, labels = _design_matrix(rows, width), rows["label"].to_numpy()
+    common = np.count_nonzero(inputs, axis=0) > RARE_SHARE * len(inputs)
+    unusual = inputs[:, ~common].any(axis=1)
+    narrow, wide = inputs[np.ix_(~unusual, common)], inputs[unusual]
+
+    def sums(weights: np.ndarray) -> np.ndarray:
+        logits = inputs @ weights
+        softplus = np.logaddexp(0, logits)
+        chances = np.exp(logits - softplus)
+        deviations = np.sqrt(chances * (1 - chances))[:, None]
+        scaled_wide, scaled_narrow = wide * deviations[unusual], narrow * deviations[~unusual]
+        curvature = scaled_wide.T @ scaled_wide
+        curvature[np.ix_(common, common)] += scaled_narrow.T @ scaled_narrow
+        return np.concatenate([[softplus.sum() - labels @ logits], (chances - labels) @ inputs, curvature.ravel()])
+
+    return sums
 
 
 def _as_batches(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -129,9 +144,9 @@ def _one_pass(rows: DataFrame, tasks: int, problems: list[Problem]) -> dict[int,
         for batch in batches:
             for (fit, width), models in models_of.items():
                 if len(own := batch.filter(batch["fit"].to_numpy() == fit)):
-                    inputs, labels = _design_matrix(own, width), own["label"].to_numpy()
+                    sums_at = _summer(own, width)
                     for model, weights in models:
-                        totals[model] = totals.get(model, 0) + _batch_sums(inputs, labels, weights)
+                        totals[model] = totals.get(model, 0) + sums_at(weights)
         return _as_batches(totals)
 
     partial = rows.coalesce(tasks).mapInArrow(task_sums, SUMS_SCHEMA)

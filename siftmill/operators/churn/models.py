@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.functions.columns import constant
+from siftmill.functions.columns import constant, once
 from siftmill.operators.churn import logistic
 from siftmill.operators.churn.customers import NUMERIC
 from siftmill.operators.churn.encoding import FeatureEncoder
@@ -113,9 +113,9 @@ class ChurnModel:
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         if self.family == LOGISTIC:
             weights = constant(self.predictor.tolist(), "array<double>")
-            return encoded.withColumn("probability", logistic.probability(weights))
+            return encoded.withColumn("probability", once(logistic.probability(weights)))
         scored = self.predictor.transform(with_vectors(encoded, self.encoder))
-        return scored.select(*encoded.columns, vector_to_array("probability")[1].alias("probability"))
+        return scored.select(*encoded.columns, once(vector_to_array("probability")[1]).alias("probability"))
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of churn, to prepared rows."""

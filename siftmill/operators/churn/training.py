@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.functions.columns import constant
+from siftmill.functions.columns import constant, once
 from siftmill.operators.churn import logistic
 from siftmill.operators.churn.customers import FEATURES
 from siftmill.operators.churn.encoding import NO_FOLD, FeatureEncoder, fit_encoders
@@ -150,7 +150,7 @@ def _tune_by_newton(training: TrainingSet, grid: list[dict]) -> Tuning:
     scored = (
         training.rows.where("held_out")
         .withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))))
-        .withColumn("probability", logistic.probability(by_fold[F.col("fit")][F.col("setting")]))
+        .withColumn("probability", once(logistic.probability(by_fold[F.col("fit")][F.col("setting")])))
     )
     trials = _trials(grid, _fold_aucs(scored, len(grid) * len(training.folds)))
     best = _best_of(trials)

@@ -1,7 +1,8 @@
 """The keyword index and its search by Okapi BM25."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -84,29 +85,35 @@ def weigh_terms(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return weights, totals
 
 
-def _bm25_scorer(passages: pa.Table):
+def _bm25_scorer(passages: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     """Invert a shard's postings, so that a query touches only the passages that hold its terms."""
     postings = pc.list_flatten(passages["postings"]).combine_chunks()
     terms = postings.field("term").dictionary_encode()
-    by_term = np.argsort(terms.indices.to_numpy(), kind="stable")
+    by_term = np.argsort(terms.indices.to_numpy())
     holders = pc.list_parent_indices(passages["postings"]).to_numpy()[by_term]
     frequencies = postings.field("tf").to_numpy()[by_term]
     lengths = passages["chunk_length"].to_numpy()
     ends = np.cumsum(np.bincount(terms.indices.to_numpy())).tolist()
     spans = dict(zip(terms.dictionary.to_pylist(), map(slice, [0, *ends], ends), strict=True))
-    impacts = {}
+
+    @cache
+    def impacts(term: str, mean_length: float) -> tuple[np.ndarray | slice, np.ndarray]:
+        """Where a term counts and how much. A common term gets a dense row, which is quicker to add."""
+        places, tf = holders[spans[term]], frequencies[spans[term]]
+        saturated = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[places] / mean_length))
+        if 8 * len(places) < len(lengths):
+            return places, saturated
+        return slice(None), np.bincount(places, saturated, len(lengths))
 
     def score(queries: pa.Table) -> np.ndarray:
-        scores = np.zeros((queries.num_rows, passages.num_rows))
-        mean_length = queries["mean_length"][0].as_py()
-        for row, weighted in zip(scores, queries["weights"].to_pylist(), strict=True):
-            for term, weight in weighted:
-                if span := spans.get(term):
-                    if term not in impacts:
-                        tf, relative_length = frequencies[span], lengths[holders[span]] / mean_length
-                        impacts[term] = tf * (K1 + 1) / (tf + K1 * (1 - B + B * relative_length))
-                    row[holders[span]] += weight * impacts[term]
-        return np.where(scores > 0, scores, NO_MATCH)
+        scores = np.zeros((queries.num_rows, len(lengths)))
+        for row, query in zip(scores, queries.select(["terms", "mean_length"]).to_pylist(), strict=True):
+            for asked in query["terms"]:
+                if asked["term"] in spans:
+                    places, saturated = impacts(asked["term"], query["mean_length"])
+                    row[places] += asked["weight"] * saturated
+            np.putmask(row, row <= 0, NO_MATCH)
+        return scores
 
     return score
 
@@ -134,10 +141,10 @@ class KeywordIndex:
     def search(self, queries: DataFrame) -> DataFrame:
         """Rank the passages that score above 0 for queries of (query_id, strategy, depth, text)."""
         asked = queries.select("query_id", "strategy", "depth", F.inline(count_values(self.analyzer(F.col("text")))))
-        weight = F.struct("term", F.col("tf") * F.col("idf"))
+        weight = F.struct("term", (F.col("tf") * F.col("idf")).alias("weight"))
         weighted = (
             asked.join(self.weights, ["strategy", "term"])
             .groupBy("query_id", "strategy", "depth", "mean_length")
-            .agg(F.map_from_entries(F.sort_array(F.collect_list(weight))).alias("weights"))
+            .agg(F.sort_array(F.collect_list(weight)).alias("terms"))
         )
         return top_matches(weighted, self.postings, _bm25_scorer)

@@ -2,7 +2,8 @@
 
 A collection is searched in shards. A task scores one shard against a block of queries in NumPy and
 emits only each query's best passages, which a window then merges. No row is ever made for a pair
-that loses within its shard, and no task's share depends on how the keys are distributed.
+that loses within its shard, and no task's share depends on how the keys are distributed. Copies of
+a query are scored once, and of a passage's copies only as many as can be returned.
 
 A batch of queries that is measured to be small is broadcast, so the passages stay where they are.
 A larger one is cut into blocks, and blocks and shards meet in a shuffle.
@@ -13,7 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import tie_key
@@ -28,24 +29,38 @@ MAX_BROADCAST_QUERIES = 4096
 SHARD_PASSAGES = 1 << 16
 MIN_BLOCK_QUERIES = 1 << 9
 MAX_BLOCK_QUERIES = 1 << 14
-MATRIX_CELLS = 1 << 19
+MATRIX_CELLS = 1 << 22
 TASKS_PER_CORE = 4
 
+QUERY_FIELDS = ["query_id", "strategy", "depth"]
 MATCH_SCHEMA = "query_id bigint, strategy string, depth int, chunk_id string, doc_id string, score double"
 
 
+def _first_of_each(groups: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+    """The first ``limit`` indexes of every group, given an ``order`` that sorts by group."""
+    in_order = groups[order]
+    return order[np.arange(len(order)) - np.searchsorted(in_order, in_order) < limit]
+
+
 def _best_cells(scores: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and column numbers of each row's ``depth`` best scores. The leftmost wins a tie."""
-    depth = min(depth, scores.shape[1])
-    cutoff = np.partition(scores, -depth, axis=1)[:, -depth]
-    floor = np.maximum(cutoff - 2e-9, np.finfo(float).min)
-    rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
-    margin = np.rint(scores[rows, columns] * 1e9) - np.rint(cutoff * 1e9)[rows]
-    keep, tied = margin > 0, np.flatnonzero(margin == 0)
-    places_left = depth - np.bincount(rows[keep], minlength=len(scores))
-    first_tied = np.searchsorted(rows[tied], np.arange(len(scores)))
-    keep[tied] = np.arange(len(tied)) < (first_tied + places_left)[rows[tied]]
-    return rows[keep], columns[keep]
+    """The row and column numbers of each row's ``depth`` best scores. The leftmost wins a tie.
+
+    The maxima of disjoint sets of columns give a floor that few other scores pass; only those are sorted.
+    """
+    height, width = scores.shape
+    depth = min(int(depth), width)
+    stripes = max(1, width // (16 * depth))
+    peaks = scores[:, : width - width % stripes].reshape(height, stripes, -1).max(axis=1)
+    floor = np.maximum(np.partition(peaks, -depth, axis=1)[:, -depth] - 2e-9, np.finfo(float).min)
+    rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), width)
+    best = _first_of_each(rows, np.lexsort((-np.rint(scores[rows, columns] * 1e9), rows)), depth)
+    return rows[best], columns[best]
+
+
+def _thin_copies(table: pa.Table, limit: int) -> pa.Table:
+    """The table without the rows that repeat ``limit`` earlier ones."""
+    prints = table["fingerprint"].to_numpy()
+    return table.take(np.sort(_first_of_each(prints, np.argsort(prints, kind="stable"), limit))).combine_chunks()
 
 
 def _split_by(table: pa.Table, column: str) -> Iterator[tuple[object, pa.Table]]:
@@ -56,23 +71,24 @@ def _split_by(table: pa.Table, column: str) -> Iterator[tuple[object, pa.Table]]
 
 
 def _search_shard(queries: pa.Table, passages: pa.Table, scorer: ShardScorer) -> pa.Table:
-    passages = passages.sort_by("chunk_id").combine_chunks()
-    queries = queries.sort_by("depth").combine_chunks()
+    distinct = _thin_copies(queries.sort_by("depth"), 1)
+    depths = distinct["depth"].to_numpy()
+    passages = _thin_copies(passages.sort_by("chunk_id"), depths.max(initial=0))
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if queries.num_rows and passages.num_rows:
-        score, depths, start = scorer(passages), queries["depth"].to_numpy(), 0
+    if passages.num_rows:
+        score, start = scorer(passages), 0
         while start < len(depths):
             same_depth = np.searchsorted(depths, depths[start], "right")
             end = min(same_depth, start + max(1, MATRIX_CELLS // passages.num_rows))
-            scores = score(queries[start:end])
+            scores = score(distinct[start:end])
             rows, columns = _best_cells(scores, depths[start])
             found.append((rows + start, columns, scores[rows, columns]))
             start = end
     rows, columns, scores = map(np.concatenate, zip(*found, strict=True))
-    matches = queries.select(["query_id", "strategy", "depth"]).take(rows)
-    for name in ("chunk_id", "doc_id"):
-        matches = matches.append_column(name, passages[name].take(columns))
-    return matches.append_column("score", pa.array(scores))
+    ids = {name: passages[name].take(columns) for name in ("chunk_id", "doc_id")}
+    matches = pa.table({"fingerprint": distinct["fingerprint"].take(rows), **ids, "score": scores})
+    answered = matches.join(queries.select(["fingerprint", *QUERY_FIELDS]), "fingerprint", use_threads=False)
+    return answered.select([*QUERY_FIELDS, *ids, "score"])
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -114,15 +130,19 @@ def _search_in_tiles(queries: DataFrame, passages: DataFrame, scorer: ShardScore
         .where((F.col("shards") > 0) & (F.col("blocks") > 0))
     )
 
-    def tiled(rows: DataFrame, identity: str, own: str, other: str):
-        tile = ("collection", "shard", "block")
+    # A collection's tiles go to consecutive partitions, so that no two wait for each other.
+    partitions = TASKS_PER_CORE * shuffle_width(queries)
+    partition = F.pmod(F.hash("collection") + F.col("shard") * F.col("blocks") + F.col("block"), F.lit(partitions))
+
+    def tiled(rows: DataFrame, identity: str, own: str, other: str) -> GroupedData:
         return (
             rows.join(grid, "collection")
             .withColumn(own, F.pmod(F.xxhash64(identity), f"{own}s"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .withColumn("partition", partition.cast("int"))
             .drop("shards", "blocks")
-            .repartition(TASKS_PER_CORE * shuffle_width(rows), *tile)
-            .groupBy(*tile)
+            .repartitionById(partitions, "partition")
+            .groupBy("partition", "collection", "shard", "block")
         )
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -141,11 +161,16 @@ def top_matches(
     also have what ``scorer`` reads. A query sees the passages that agree with it in strategy and in
     the columns ``within``. Scores equal to nine decimals tie, and the smaller chunk_id wins.
     """
-    collection = F.to_json(F.struct("strategy", *within))
-    queries = queries.where(F.col("depth") > 0).withColumns(
-        {"collection": collection, "query_id": F.col("query_id").cast("bigint"), "depth": F.col("depth").cast("int")}
-    )
-    passages = passages.withColumn("collection", collection).drop("strategy", *within)
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        content = [name for name in rows.columns if name not in ("query_id", "chunk_id", "doc_id")]
+        return rows.withColumns(
+            {"collection": F.to_json(F.struct("strategy", *within)), "fingerprint": F.xxhash64(*content)}
+        )
+
+    typed = {"query_id": F.col("query_id").cast("bigint"), "depth": F.col("depth").cast("int")}
+    queries = labelled(queries.where(F.col("depth") > 0).withColumns(typed))
+    passages = labelled(passages).drop("strategy", *within)
     few = arrow_if_small(queries, MAX_BROADCAST_QUERIES)
     if few is not None:
         matches, deepest = _search_in_place(few, passages, scorer), pc.max(few["depth"]).as_py() or 1

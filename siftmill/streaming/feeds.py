@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -50,7 +52,17 @@ class Feed:
         return stream_table(spark, data, table, self.files_per_batch)
 
     def once_each(self, rows: DataFrame, key: str, time: str) -> DataFrame:
-        """Drop the copies of rows, across micro-batches and restarts."""
+        """Drop the copies of rows, across micro-batches and restarts.
+
+        The state store has no map-side combine, so each task first drops the copies that it can see.
+        A row that arrives a great many times then cannot flood one partition.
+        """
+
+        def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+        rows = rows.mapInArrow(thin, rows.schema)
         if self.max_lateness:
             return rows.withWatermark(time, self.max_lateness).dropDuplicates([key, time])
         return rows.dropDuplicates([key])
