@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, description=description, help=description.split("\n")[0].replace("%", "%%"))
         command.add_argument("--data", required=True, help="the folder of input tables or files")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
-        command.add_argument("--save-result", metavar="FOLDER", help="store the result instead of showing its first rows")
+        command.add_argument("--save-result", metavar="FOLDER", help="store the result instead of showing it")
         for option in _keywords(job):
             if dataclasses.is_dataclass(option.default):
                 for field in dataclasses.fields(option.default):

@@ -39,6 +39,20 @@ def first_rule(rules: Iterable[tuple[Column, object]], otherwise: object = None)
     return cascade.otherwise(otherwise)
 
 
+def count_true(conditions: Iterable[Column]) -> Column:
+    """How many conditions hold.
+
+    A higher-order function keeps a long list out of the stage's generated method, which the JVM
+    would no longer compile once it passed 8,000 bytes.
+    """
+    return F.size(F.filter(F.array(*conditions), lambda holds: holds))
+
+
+def total(numbers: Column, start: Column | float = 0.0) -> Column:
+    """The sum of an array."""
+    return F.aggregate(numbers, F.lit(start), lambda so_far, number: so_far + number)
+
+
 def or_empty(items: Column) -> Column:
     """An array, with null read as empty."""
     return F.coalesce(items, F.array())

@@ -28,11 +28,11 @@ def has_value(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
 
 
-def json_number(value: Column) -> Column:
-    """A variant's value if it is a JSON number, else null. Quoted numbers are strings."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+def is_number(value: Column) -> Column:
+    """Whether a variant is a JSON number. A quoted number is a string."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")

@@ -78,10 +78,6 @@ def rule_issue(feature: str) -> str:
     return "invalid_range" if feature in RANGE_CHECKED else "invalid_category"
 
 
-def count_true(conditions: list[Column]) -> Column:
-    return sum(F.when(condition, 1).otherwise(0) for condition in conditions)
-
-
 def rule_failures(export: DataFrame) -> DataFrame:
     """One row of (row_id, feature, issue, bad_text, bad_number) per value that breaks its rule.
 

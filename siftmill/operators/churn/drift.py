@@ -14,15 +14,17 @@ from siftmill.functions.columns import first_rule
 from siftmill.operators.churn.baseline import numeric_values
 from siftmill.operators.churn.customers import CATEGORICAL, FEATURES
 from siftmill.operators.churn.metrics import DEFAULT_THRESHOLD
-from siftmill.operators.groups import running_totals
+from siftmill.operators.groups import look_up, running_totals
 from siftmill.runtime import broadcast_if_small, concurrently, materialize
 
 ABSENT_SHARE = 0.0001
-MODERATE_PSI, SIGNIFICANT_PSI = 0.1, 0.25
+PSI_BANDS = {"stable": 0.1, "moderate_drift": 0.25}
+MIN_BATCH_RECORDS, MAX_BATCH_RECORDS = 100, 1000
 ZERO_GUARD = 1e-10
 KS_SERIES_TERMS = 100
 KS_SERIES_FROM = 0.1
 MIN_P_VALUE = 1e-12
+BY_RELATIVE_CHANGE = "drift_detected_by_relative_change"
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class Limits:
     """From where a change counts as drift."""
 
     relative_change: float = 0.2
-    psi: float = SIGNIFICANT_PSI
+    psi: float = PSI_BANDS["moderate_drift"]
     rate_change: float = 0.1
     p_value: float = 0.05
 
@@ -72,7 +74,7 @@ def numeric_drift(profiles: DataFrame, keys: Sequence[str], moments: DataFrame,
         return F.try_divide(F.abs(F.col(f"current_{name}") - F.col(name)), F.col(name) + ZERO_GUARD)
 
     drifted = F.coalesce(F.greatest(change("mean"), change("std")) > limits.relative_change, F.lit(False))
-    reason = first_rule([(F.col("n") == 0, "insufficient_data"), (drifted, "drift_detected_by_relative_change")], "stable")
+    reason = first_rule([(F.col("n") == 0, "insufficient_data"), (drifted, BY_RELATIVE_CHANGE)], "stable")
     # One row per name in NUMERIC, whatever the data.
     baseline = F.broadcast(moments.select("feature", "mean", "std"))
     return profiles.where("present").join(baseline, "feature").select(
@@ -88,7 +90,9 @@ def numeric_drift(profiles: DataFrame, keys: Sequence[str], moments: DataFrame,
     )
 
 
-def categorical_drift(profiles: DataFrame, keys: Sequence[str], shares: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def categorical_drift(
+    profiles: DataFrame, keys: Sequence[str], shares: DataFrame, limits: Limits = Limits()
+) -> DataFrame:
     """Each batch's population stability index per feature: the sum of (a - e) ln(a / e) over all categories.
 
     No row is made for a baseline category that a batch lacks. The sum starts as if the batch lacked
@@ -104,7 +108,7 @@ def categorical_drift(profiles: DataFrame, keys: Sequence[str], shares: DataFram
     log_ratio, n = F.log(count / expected), F.sum(count)
     own_terms = F.sum(count * log_ratio) / n - F.sum(expected * log_ratio) - (1 - F.sum(expected)) * F.log(n)
     psi = F.greatest(F.col("correction") + F.coalesce("all_absent", F.lit(0.0)), F.lit(0.0))
-    reason = first_rule([(psi < MODERATE_PSI, "stable"), (psi < SIGNIFICANT_PSI, "moderate_drift")], "significant_drift")
+    reason = first_rule([(psi < bound, name) for name, bound in PSI_BANDS.items()], "significant_drift")
     return (
         profiles.where(F.col("feature").isin(*CATEGORICAL))
         .withColumn("level", F.array("category"))
@@ -157,6 +161,33 @@ def prediction_drift(baseline_rate: float | None, limits: Limits = Limits()) ->
     ]
 
 
+def summarize_batches(
+    scored: DataFrame, keys: Sequence[str], details: DataFrame, baseline_rate: float | None, limits: Limits = Limits()
+) -> DataFrame:
+    """One verdict per batch of scored records, from its predictions and its rows of ``feature_drift``.
+
+    A batch of unusual size is marked, but judged like any other.
+    """
+    size = F.col("n")
+    status = first_rule([(size < MIN_BATCH_RECORDS, "too_small"), (size > MAX_BATCH_RECORDS, "too_large")], "ok")
+    return (
+        scored.groupBy(*keys)
+        .agg(F.min("posted_at").alias("posted_at"), *prediction_drift(baseline_rate, limits))
+        .join(drifted_features(details, keys), list(keys), "left")
+        .fillna({"n_features_drifted": 0, "drifted_features": ""})
+        .select(
+            *keys,
+            "posted_at",
+            size.alias("records"),
+            status.alias("size_status"),
+            "n_features_drifted",
+            "drifted_features",
+            F.col("drifted").alias("prediction_drift"),
+            (F.col("drifted") | (F.col("n_features_drifted") > 0)).alias("overall_drift"),
+        )
+    )
+
+
 def _ks_p_value(scaled_distance: Column) -> Column:
     def add_term(total: Column, k: Column) -> Column:
         return total + F.pow(-1.0, k - 1) * F.exp(-2 * F.pow(k * scaled_distance, 2))
@@ -194,7 +225,7 @@ def ks_test(records: DataFrame, keys: Sequence[str], population: DataFrame) -> D
     at_value = gap(F.col("running_count"), F.col("running_known"))
     before_value = gap(F.col("running_count") - F.col("count"), F.col("running_known") - F.col("known"))
     return (
-        batch_ladder.join(population_ladder.where(m > 0), ["feature", "value"])
+        look_up(batch_ladder, population_ladder.where(m > 0), ["feature", "value"], keys, "inner")
         .groupBy(*keys, "feature", n, m)
         .agg(F.max(F.greatest(at_value, before_value)).alias("ks_statistic"))
         .withColumn("p_value", _ks_p_value(F.col("ks_statistic") * F.sqrt(n / (n + m) * m)))
@@ -209,7 +240,7 @@ def combine_tests(relative: DataFrame, tested: DataFrame, keys: Sequence[str], l
         [
             (by_test & by_change, "drift_detected_by_both_methods"),
             (by_test, "drift_detected_by_ks_test"),
-            (by_change, "drift_detected_by_relative_change"),
+            (by_change, BY_RELATIVE_CHANGE),
         ],
         "stable",
     )

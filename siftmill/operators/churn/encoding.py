@@ -118,14 +118,16 @@ def fit_encoders(rows: DataFrame, left_out: Sequence[int]) -> list[FeatureEncode
         lambda: collect_bounded(level_counts, len(left_out) * MAX_LEVELS, "levels; is a feature an identifier?"),
     )
     medians = {(fold, feature): median for fold, feature, median in middle}
+
+    def scale(fold: int, feature: str) -> dict:
+        parts = [part for part in moments if part.feature == feature and part.fold != fold]
+        return _scale(parts, medians.get((fold, feature)))
+
+    def vocabulary(fold: int, feature: str) -> dict:
+        return _vocabulary([level for level in levels if level.feature == feature and level.fit == fold])
+
     return [
-        FeatureEncoder(
-            [
-                _scale([part for part in moments if part.feature == name and part.fold != fold], medians.get((fold, name)))
-                for name in NUMERIC
-            ],
-            [_vocabulary([level for level in levels if (level.fit, level.feature) == (fold, name)]) for name in CATEGORICAL],
-        )
+        FeatureEncoder([scale(fold, name) for name in NUMERIC], [vocabulary(fold, name) for name in CATEGORICAL])
         for fold in left_out
     ]
 

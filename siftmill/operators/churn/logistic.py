@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftmill.functions.columns import total
 from siftmill.functions.vectors import to_lists, to_matrix
-from siftmill.operators.churn.customers import CATEGORICAL, NUMERIC
+from siftmill.operators.churn.customers import NUMERIC
 from siftmill.runtime import parallelism
 
 MAX_PASSES = 1000
@@ -27,9 +28,9 @@ SUMS_SCHEMA = "model bigint, sums array<double>"
 
 def probability(weights: Column) -> Column:
     """The chance of label 1 for an encoded row. ``weights`` holds one value per slot, then the intercept."""
-    terms = [weights[slot] * F.col("numbers")[slot] for slot in range(len(NUMERIC))]
-    terms += [F.coalesce(F.get(weights, F.col("slots")[index]), F.lit(0.0)) for index in range(len(CATEGORICAL))]
-    return 1 / (1 + F.exp(-sum(terms, F.element_at(weights, -1))))
+    numbers = F.transform("numbers", lambda number, slot: number * weights[slot])
+    levels = F.transform("slots", lambda slot: F.coalesce(F.get(weights, slot), F.lit(0.0)))
+    return 1 / (1 + F.exp(-total(F.concat(numbers, levels), F.element_at(weights, -1))))
 
 
 def _lasso_minimum(curvature: np.ndarray, pull: np.ndarray, penalty: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -163,7 +164,7 @@ def solve(rows: DataFrame, problems: list[Problem]) -> list[np.ndarray]:
     unsolved = list(problems)
     for _ in range(MAX_PASSES):
         sums = _one_pass(rows, tasks, unsolved)
-        unsolved = [problem for model, problem in enumerate(unsolved) if model in sums and not problem.advance(sums[model])]
+        unsolved = [unsolved[model] for model in sorted(sums) if not unsolved[model].advance(sums[model])]
         if not unsolved:
             break
     return [problem.weights for problem in problems]

@@ -62,6 +62,7 @@ def estimator(family: str, settings: dict, seed: int, rows: int) -> Estimator:
             numTrees=settings["trees"],
             maxDepth=settings["max_depth"],
             minInstancesPerNode=max(settings["min_leaf"], math.ceil(settings["min_split"] / 2)),
+            cacheNodeIds=True,
             seed=seed,
         )
     if family == BOOSTED:
@@ -125,7 +126,8 @@ class ChurnModel:
         """Every slot ranked by its absolute weight or, for trees, its share of the decrease in impurity."""
         is_linear = self.family == LOGISTIC
         values = np.abs(self.predictor[:-1]) if is_linear else self.predictor.featureImportances.toArray()
-        ranked = sorted(zip(self.encoder.slot_names, values.tolist(), strict=True), key=lambda pair: (-pair[1], pair[0]))
+        named = zip(self.encoder.slot_names, values.tolist(), strict=True)
+        ranked = sorted(named, key=lambda pair: (-pair[1], pair[0]))
         records = [
             {"model_type": self.family, "feature": feature, "importance": importance, "rank": rank}
             for rank, (feature, importance) in enumerate(ranked, 1)

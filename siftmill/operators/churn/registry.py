@@ -12,7 +12,8 @@ from siftmill.runtime import small_frame
 from siftmill.sources.outputs import Output
 
 MODEL_NAME = "churn_model"
-UNSTAGED, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
+UNSTAGED, PRODUCTION, ARCHIVED = "None", "Production", "Archived"
+STAGES = (UNSTAGED, "Staging", PRODUCTION, ARCHIVED)
 MIN_DEPLOYABLE_AUC = 0.8
 VERSION_KEY = ["model_name", "model_version"]
 
@@ -32,6 +33,10 @@ def _is_acceptable(request: Column) -> Column:
     return request.requested_at.isNotNull() & F.coalesce(request.stage.isin(*STAGES), F.lit(False))
 
 
+def _no_requests() -> Column:
+    return F.array().cast("array<struct<requested_at: timestamp, stage: string>>")
+
+
 def rejected_requests(versions: DataFrame) -> DataFrame:
     """The stage requests that lack a time or name no known stage."""
     return versions.select(*VERSION_KEY, F.inline(F.filter("stage_requests", lambda request: ~_is_acceptable(request))))
@@ -47,7 +52,8 @@ def apply_requests(versions: DataFrame) -> DataFrame:
     requests = or_empty(F.col("stage_requests"))
 
     def in_turn(request: Column, place: Column) -> Column:
-        return F.when(_is_acceptable(request), F.struct(request.requested_at.alias("at"), place, request.stage.alias("stage")))
+        ordered = F.struct(request.requested_at.alias("at"), place, request.stage.alias("stage"))
+        return F.when(_is_acceptable(request), ordered)
 
     own = F.col("own")
     promoted_at = F.array_max(F.filter(own, lambda request: request.stage == PRODUCTION))["at"]
@@ -98,45 +104,42 @@ def gate(versions: DataFrame, validation: DataFrame, min_auc: float = MIN_DEPLOY
 class Registry:
     """A writable copy of a read-only table of model versions.
 
+    Models trained here are registered by their ``artifact``, the folder they were saved to.
     The copy remembers the requests that it has handled. Versions and requests that reach the source
     later are picked up, and none is applied twice.
     """
 
     def __init__(self, source: DataFrame, folder: str):
         self.source = source.withColumns(
-            {"handled": F.slice("stage_requests", 1, 0), "artifact": F.lit(None).cast("string")}
+            {"handled": _no_requests(), "artifact": F.lit(None).cast("string"), "deleted": F.lit(False)}
         )
         self.copy = Output(source.sparkSession, f"{folder}/registry")
 
     def versions(self) -> DataFrame:
         """All versions with their current stage and their pending stage_requests."""
-        if not self.copy.exists():
-            return self.source
-        stored = self.copy.read().select(*self.source.columns)
-        unseen = F.filter("stage_requests", lambda request: ~F.exists("handled", lambda old: old.eqNullSafe(request)))
-        known = stored.drop("stage_requests").join(self.source.select("run_id", "stage_requests"), "run_id", "left")
-        known = known.withColumn("handled", or_empty(F.col("handled"))).withColumn("stage_requests", unseen)
-        return known.unionByName(self.source.join(stored, "run_id", "anti"))
+        return self._entries().where(~F.col("deleted"))
 
     def promote(self, model_name: str = MODEL_NAME, version: int | None = None, stage: str | None = None) -> DataFrame:
         """Apply all pending requests, then the move of one ``version`` to ``stage`` if that is asked for."""
-        versions = self.versions()
+        versions, requests = self.versions(), or_empty(F.col("stage_requests"))
         if version is not None or stage is not None:
-            chosen = (F.col("model_name") == model_name) & (F.col("model_version") == version)
-            if stage not in STAGES or versions.where(chosen).isEmpty():
-                raise ValueError(f"Name an existing version of {model_name} and one of the stages {list(STAGES)}.")
+            if stage not in STAGES:
+                raise ValueError(f"Name one of the stages {list(STAGES)}.")
             request = F.struct(F.current_timestamp().alias("requested_at"), F.lit(stage).alias("stage"))
-            requests = or_empty(F.col("stage_requests"))
-            versions = versions.withColumn("stage_requests", F.when(chosen, F.array_append(requests, request)).otherwise(requests))
-        handled = F.concat(or_empty(F.col("handled")), or_empty(F.col("stage_requests")))
-        return self.copy.write(
-            apply_requests(versions).withColumns({"handled": handled, "stage_requests": F.slice("stage_requests", 1, 0)})
-        )
+            extended = F.when(self._find(model_name, version), F.array_append(requests, request))
+            versions = versions.withColumn("stage_requests", extended.otherwise(requests))
+        handled = F.concat(or_empty(F.col("handled")), requests)
+        settled = apply_requests(versions).withColumns({"handled": handled, "stage_requests": _no_requests()})
+        return self._write(settled)
+
+    def delete(self, model_name: str, version: int) -> None:
+        """Take a version out of the registry. Its number is not given again and its files stay."""
+        self._write(self.versions().withColumn("deleted", self._find(model_name, version)))
 
     def register(self, model_name: str, run_id: str, artifact: str, threshold: float, created_at: datetime) -> int:
         """Add a saved model as the next version, in no stage. Returns its number."""
-        versions = self.versions()
-        highest = versions.where(F.col("model_name") == model_name).agg(F.max("model_version")).first()[0]
+        entries = self._entries()
+        highest = entries.where(F.col("model_name") == model_name).agg(F.max("model_version")).first()[0]
         record = {
             "run_id": run_id,
             "model_name": model_name,
@@ -145,7 +148,31 @@ class Registry:
             "created_at": created_at,
             "threshold": threshold,
             "artifact": artifact,
+            "deleted": False,
         }
-        added = small_frame(versions.sparkSession, [record], versions.schema.toNullable().toDDL())
-        self.copy.write(versions.unionByName(added))
+        added = small_frame(entries.sparkSession, [record], entries.schema.toNullable().toDDL())
+        self.copy.write(entries.unionByName(added))
         return record["model_version"]
+
+    def _entries(self) -> DataFrame:
+        if not self.copy.exists():
+            return self.source
+        stored = self.copy.read().select(*self.source.columns)
+        handled = or_empty(F.col("handled"))
+        unseen = F.filter("stage_requests", lambda request: ~F.exists(handled, lambda old: old.eqNullSafe(request)))
+        return (
+            stored.drop("stage_requests")
+            .join(self.source.select("run_id", "stage_requests"), "run_id", "left")
+            .withColumn("stage_requests", unseen)
+            .unionByName(self.source.join(stored, "run_id", "anti"))
+        )
+
+    def _write(self, versions: DataFrame) -> DataFrame:
+        entries = versions.unionByName(self._entries().where("deleted"), allowMissingColumns=True)
+        return self.copy.write(entries).where(~F.col("deleted"))
+
+    def _find(self, model_name: str, version: int | None) -> Column:
+        is_meant = (F.col("model_name") == model_name) & (F.col("model_version") == version)
+        if self.versions().where(is_meant).isEmpty():
+            raise ValueError(f"{model_name} has no version {version}.")
+        return is_meant

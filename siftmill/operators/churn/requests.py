@@ -1,14 +1,12 @@
 """Customer records posted to the service as JSON: parsing, validation and alignment to the features."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.functions.columns import constant, first_rule, once
-from siftmill.functions.json_values import has_value, json_number, json_object, json_string
+from siftmill.functions.columns import constant, count_true, first_rule, once
+from siftmill.functions.json_values import has_value, is_number, is_string, json_object
 from siftmill.operators.churn.customers import FEATURES, LEVELS, NUMERIC, breaks_rule, rule_issue
 
 PREDICT, DRIFT = "/predict", "/drift"
@@ -21,9 +19,21 @@ def parse_records(posted: DataFrame, features: Sequence[str] = FEATURES) -> Data
 
     A feature is null unless its key holds a value of the right JSON type.
     """
-    fields = json_object(F.col("body"), ", ".join(f"{name} variant" for name in features))
-    typed = {name: (json_number if name in NUMERIC else json_string)(F.col(f"fields.{name}")) for name in features}
-    return posted.withColumn("fields", once(fields)).withColumns(typed)
+
+    def layout(data_type: str) -> str:
+        return ", ".join(f"{name} {data_type}" for name in features)
+
+    def typed(name: str) -> Column:
+        raw, text = F.col(f"fields.{name}"), F.col(f"texts.{name}")
+        return F.when(is_number(raw), text.try_cast("double")) if name in NUMERIC else F.when(is_string(raw), text)
+
+    # Variants tell the JSON types. Parsing a second time for the values is cheaper than casting those.
+    return (
+        posted.withColumn("fields", once(json_object(F.col("body"), layout("variant"))))
+        .withColumn("texts", F.when(is_readable(), F.from_json("body", layout("string"))))
+        .withColumns({name: typed(name) for name in features})
+        .drop("texts")
+    )
 
 
 def is_readable() -> Column:
@@ -55,7 +65,7 @@ def _request_fault(feature: str) -> Column:
 
 def validate(records: DataFrame) -> DataFrame:
     """Add ``reasons``, every 'feature:code' by which a parsed request fails the strict schema, and ``valid``."""
-    faults = F.concat_ws(",", *map(_request_fault, sorted(FEATURES)))
+    faults = F.array_join(F.array_compact(F.array(*map(_request_fault, sorted(FEATURES)))), ",")
     reasons = F.when(is_readable(), faults).otherwise("body:malformed")
     return records.withColumn("reasons", once(reasons)).withColumn("valid", F.col("reasons") == "")
 
@@ -97,19 +107,17 @@ def align(records: DataFrame) -> DataFrame:
 
 def count_issues(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and kind of issue, how many parsed records show it and what share of the group that is."""
-
-    def any_feature(test) -> Column:
-        return reduce(or_, (test(name, F.col(f"fields.{name}")) for name in FEATURES))
+    raw = {name: F.col(f"fields.{name}") for name in FEATURES}
 
     def any_broken(issue: str) -> Column:
-        return reduce(or_, (breaks_rule(name) for name in FEATURES if rule_issue(name) == issue))
+        return count_true(breaks_rule(name) for name in FEATURES if rule_issue(name) == issue) > 0
 
     issues = {
         "missing_columns": F.size("missing") > 0,
         "extra_columns": F.size("extra") > 0,
         "reordered_columns": F.col("reordered"),
-        "missing_value": any_feature(lambda _, raw: F.is_variant_null(raw)),
-        "wrong_type": any_feature(lambda name, raw: F.col(name).isNull() & has_value(raw)),
+        "missing_value": count_true(map(F.is_variant_null, raw.values())) > 0,
+        "wrong_type": count_true(F.isnull(name) & has_value(value) for name, value in raw.items()) > 0,
         "invalid_range": any_broken("invalid_range"),
         "invalid_category": any_broken("invalid_category"),
     }

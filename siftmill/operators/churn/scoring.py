@@ -1,19 +1,20 @@
 """Scoring customers with a model from the registry."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from siftmill.functions.columns import first_rule
-from siftmill.operators.churn.customers import CATEGORICAL, NUMERIC
+from siftmill.functions.columns import constant, first_rule, total
+from siftmill.operators.churn.customers import CATEGORICAL, FEATURES, NUMERIC
 from siftmill.operators.churn.metrics import DEFAULT_THRESHOLD
 from siftmill.operators.churn.models import ChurnModel
 from siftmill.operators.churn.registry import MODEL_NAME, PRODUCTION
 
-HIGH_RISK, MEDIUM_RISK = 0.7, 0.4
+# The probability from which each risk level applies.
+RISK_LEVELS = {"High": 0.7, "Medium": 0.4, "Low": 0.0}
 PREDICTION_COLUMNS = ("probability", "prediction", "risk_level", "model_version")
 
 
@@ -22,25 +23,32 @@ def _logit(intercept: float, terms: list[Row]) -> Column:
 
     A term whose feature is missing, unknown or of the other kind counts with its fill value.
     """
-    weights, fills = defaultdict(Counter), Counter()
+    tables = {feature: {"if_missing": 0.0, "slope": 0.0, "by_level": Counter()} for feature in FEATURES}
     for term in terms:
         if term is None or term.weight is None:
             continue
         filled = term.weight * (term.fill or 0.0)
-        if term.feature in (NUMERIC if term.category is None else CATEGORICAL):
-            weights[term.feature][term.category] += term.weight
-            fills[term.feature] += filled
-        else:
+        if term.feature not in (NUMERIC if term.category is None else CATEGORICAL):
             intercept += filled
+            continue
+        table = tables[term.feature]
+        table["if_missing"] += filled
+        if term.category is None:
+            table["slope"] += term.weight
+        else:
+            table["by_level"][term.category] += term.weight
+
+    def shares(features: tuple[str, ...], share: Callable[[Column, Column], Column]) -> Column:
+        layout = "array<struct<if_missing double, slope double, by_level map<string, double>>>"
+        return F.zip_with(
+            F.array(*features),
+            constant([tables[feature] for feature in features], layout),
+            lambda value, table: F.when(value.isNull(), table.if_missing).otherwise(share(value, table)),
+        )
 
-    def contribution(feature: str) -> Column:
-        value, by_category = F.col(feature), weights[feature]
-        if feature in NUMERIC:
-            return F.coalesce(value * by_category[None], F.lit(fills[feature]))
-        matches = ((value == category, weight) for category, weight in by_category.items())
-        return first_rule([(value.isNull(), fills[feature]), *matches], 0.0)
-
-    return sum(map(contribution, weights), F.lit(intercept))
+    numbers = shares(NUMERIC, lambda value, table: value * table.slope)
+    levels = shares(CATEGORICAL, lambda value, table: F.coalesce(table.by_level[value], F.lit(0.0)))
+    return total(F.concat(numbers, levels), intercept)
 
 
 @dataclass(frozen=True)
@@ -74,7 +82,7 @@ class ServingModel:
         return self.score(customers).withColumns(
             {
                 "prediction": first_rule([(p >= self.threshold, "Yes"), (p.isNotNull(), "No")]),
-                "risk_level": first_rule([(p >= HIGH_RISK, "High"), (p >= MEDIUM_RISK, "Medium"), (p.isNotNull(), "Low")]),
+                "risk_level": first_rule((p >= floor, level) for level, floor in RISK_LEVELS.items()),
                 "model_version": F.lit(self.version).cast("int"),
             }
         )

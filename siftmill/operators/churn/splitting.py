@@ -87,3 +87,8 @@ def split(
             "fold": F.when(part >= 2, part - 2),
         }
     )
+
+
+def only(rows: DataFrame, *split_names: str) -> DataFrame:
+    """The rows of the named splits."""
+    return rows.where(F.col("split_name").isin(*split_names))

@@ -41,34 +41,41 @@ def best_f1_threshold() -> Column:
     return _score_with_highest(rates(*step_confusion())["f1"])
 
 
-def compare_thresholds(ladder: DataFrame, keys: Sequence[str], goals: Goals = Goals()) -> DataFrame:
-    """Per group, the default threshold and four tuned ones, each with what it achieves.
-
-    A strategy whose goal cannot be met has a null threshold; max_precision shows how near one gets.
-    """
-    tp, fp, fn, tn = step_confusion()
-    at_step = rates(tp, fp, fn, tn)
+def _strategies(goals: Goals) -> dict[str, Column]:
+    """Aggregates over a ladder that each choose a threshold."""
+    tp, fp, fn, _ = step_confusion()
+    is_precise = tp / (tp + fp) >= goals.min_precision
     k = _share_of(F.col("positives") + F.col("negatives"), goals.top_share)
-    choices = {
+    return {
         "default": F.lit(DEFAULT_THRESHOLD),
         CHOSEN_STRATEGY: best_f1_threshold(),
-        "precision_constrained_recall": _score_with_highest(F.when(at_step["precision"] >= goals.min_precision, tp)),
+        "precision_constrained_recall": _score_with_highest(F.when(is_precise, tp)),
         "cost_sensitive": _score_with_highest(-goals.cost(fp, fn)),
         "top_k": F.max(F.when((k > 0) & (tp + fp >= k), F.col("p"))) - TOP_K_MARGIN,
     }
+
+
+def compare_thresholds(ladder: DataFrame, keys: Sequence[str], goals: Goals = Goals()) -> DataFrame:
+    """Per group, the default threshold and four tuned ones, each with what it achieves.
+
+    A strategy whose goal cannot be met has a null threshold; max_precision shows how near one gets.
+    """
+    strategies = _strategies(goals)
     chosen = ladder.groupBy(*keys).agg(
-        F.max(at_step["precision"]).alias("max_precision"), *(choice.alias(name) for name, choice in choices.items())
-    )
-    outcomes = (
-        F.struct(F.max(name).alias("threshold"), confusion_at(F.col(name)).alias("cells")).alias(name) for name in choices
+        F.max(rates(*step_confusion())["precision"]).alias("max_precision"),
+        *(choice.alias(name) for name, choice in strategies.items()),
     )
+
+    def outcome(name: str) -> Column:
+        return F.struct(F.max(name).alias("threshold"), confusion_at(F.col(name)).alias("cells")).alias(name)
+
     tp, fp, fn, tn = (F.col(f"outcome.cells.{cell}") for cell in CONFUSION)
     achieved = rates(tp, fp, fn, tn)
     return (
         ladder.join(broadcast_if_small(chosen), list(keys))
         .groupBy(*keys, "max_precision")
-        .agg(*outcomes)
-        .unpivot([*keys, "max_precision"], list(choices), "strategy", "outcome")
+        .agg(*map(outcome, strategies))
+        .unpivot([*keys, "max_precision"], list(strategies), "strategy", "outcome")
         .select(
             *keys,
             "strategy",

@@ -1,5 +1,6 @@
 """Fitting models, and choosing their settings by stratified cross-validation."""
 
+import json
 import math
 import statistics
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.functions.columns import constant, once
+from siftmill.functions.columns import constant
 from siftmill.operators.churn import logistic
 from siftmill.operators.churn.customers import FEATURES
 from siftmill.operators.churn.encoding import NO_FOLD, FeatureEncoder, fit_encoders
@@ -23,7 +24,7 @@ MAX_NEWTON_WIDTH = 512
 MAX_ROWS_PER_TASK = 1_000_000
 MIN_ROWS_PER_TASK = 2_000
 # Boosting runs hundreds of light jobs, which more tasks would only slow down.
-MIN_ROWS_PER_BOOSTING_TASK = 20_000
+MIN_ROWS_PER_BOOSTING_TASK = 5_000
 
 
 def _task_count(rows: int, cores: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
@@ -94,6 +95,20 @@ class Tuning:
     best: Trial
     model: ChurnModel
 
+    def records(self) -> list[dict]:
+        """One flat record per trial, with its settings both one by one and as JSON."""
+        return [
+            {
+                **trial.settings,
+                "model_type": self.model.family,
+                "settings": json.dumps(trial.settings),
+                "mean_auc": trial.mean_auc,
+                "std_auc": trial.std_auc,
+                "is_best": trial is self.best,
+            }
+            for trial in self.trials
+        ]
+
 
 def _best_of(trials: list[Trial]) -> Trial:
     return max(trials, key=lambda trial: trial.mean_auc or 0)
@@ -114,13 +129,15 @@ def _solve(training: TrainingSet, fits: list[int], grid: list[dict]) -> dict[int
 def _fit_with_mllib(training: TrainingSet, family: str, settings: dict, seed: int, fit: int) -> ChurnModel:
     encoder, size = training.encoders[fit], training.sizes[fit]
     rows = training.rows.where((F.col("fit") == fit) & ~F.col("held_out"))
-    tasks = _task_count(size, parallelism(rows), MIN_ROWS_PER_BOOSTING_TASK if family == BOOSTED else MIN_ROWS_PER_TASK)
+    min_rows = MIN_ROWS_PER_BOOSTING_TASK if family == BOOSTED else MIN_ROWS_PER_TASK
     # A fixed row order makes a retried task draw the same bootstrap sample.
-    ordered = rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
-    fitted = estimator(family, settings, seed, size).fit(materialize(with_vectors(ordered, encoder).select("label", "features")))
+    ordered = rows.repartition(_task_count(size, parallelism(rows), min_rows), "row_id").sortWithinPartitions("row_id")
+    vectors = materialize(with_vectors(ordered, encoder).select("label", "features"))
+    fitted = estimator(family, settings, seed, size).fit(vectors)
     if family == LOGISTIC:
-        fitted = np.append(fitted.coefficients.toArray(), fitted.intercept)
-    return ChurnModel(family, settings, encoder, fitted)
+        return ChurnModel(family, settings, encoder, np.append(fitted.coefficients.toArray(), fitted.intercept))
+    # A copy has no training summary, which holds the session and may keep tasks from being serialized.
+    return ChurnModel(family, settings, encoder, fitted.copy())
 
 
 def fit_model(training: TrainingSet, family: str, settings: dict | None = None, seed: int = SEED) -> ChurnModel:
@@ -139,18 +156,18 @@ def _fold_aucs(scored: DataFrame, cases: int) -> dict[tuple[int, int], float]:
 
 
 def _trials(grid: list[dict], aucs: dict[tuple[int, int], float]) -> list[Trial]:
-    return [
-        Trial(settings, [aucs[case] for case in sorted(aucs) if case[0] == index]) for index, settings in enumerate(grid)
-    ]
+    trials = [Trial(settings, []) for settings in grid]
+    for (setting, _), auc in sorted(aucs.items()):
+        trials[setting].aucs.append(auc)
+    return trials
 
 
 def _tune_by_newton(training: TrainingSet, grid: list[dict]) -> Tuning:
     weights = _solve(training, list(training.encoders), grid)
-    by_fold = constant([[model.tolist() for model in weights[fit]] for fit in training.folds], "array<array<array<double>>>")
-    scored = (
-        training.rows.where("held_out")
-        .withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))))
-        .withColumn("probability", once(logistic.probability(by_fold[F.col("fit")][F.col("setting")])))
+    by_fold = [[model.tolist() for model in weights[fit]] for fit in training.folds]
+    own_weights = constant(by_fold, "array<array<array<double>>>")[F.col("fit")]
+    scored = training.rows.where("held_out").select(
+        "fit", "label", F.posexplode(F.transform(own_weights, logistic.probability)).alias("setting", "probability")
     )
     trials = _trials(grid, _fold_aucs(scored, len(grid) * len(training.folds)))
     best = _best_of(trials)

@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from siftmill.functions.columns import constant
 from siftmill.runtime import materialize, shuffle_width
 
+HOT_KEY_SHARE = 0.005
+FIRST, LAST = Window.unboundedPreceding, Window.unboundedFollowing
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
@@ -17,6 +21,20 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join of ``rows`` to a ``table`` that may be too large to broadcast.
+
+    A first pass over the keys, in bounded memory, finds all that hold over HOT_KEY_SHARE of the rows.
+    Those rows are salted by the columns ``salt_by``, and only their partners are repeated per salt.
+    """
+    key, salts = F.xxhash64(*keys), shuffle_width(rows)
+    frequent = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    is_hot = F.array_contains(constant(frequent, "array<bigint>"), key)
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*salt_by), F.lit(salts))).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_minimum(rows: DataFrame, key: str, value: Column, name: str, row_id: str) -> DataFrame:
     """Give every row, as column ``name``, the smallest ``value`` among the rows with its non-null key.
 
@@ -36,22 +54,24 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Column, amounts:
     The cuts come from a sample, so they are frozen before two branches depend on them.
     """
     sliced = materialize(rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id()))
-    group = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
+    running = {f"running_{name}": F.sum(name).over(in_slice.rowsBetween(FIRST, 0)) for name in amounts}
+
+    def totals(window: WindowSpec) -> dict[str, Column]:
+        return {f"total_{name}": F.sum(name).over(window.rowsBetween(FIRST, LAST)) for name in amounts}
+
+    if sliced.rdd.getNumPartitions() <= 1:
+        return sliced.withColumns(running | totals(in_slice)).drop("_slice")
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = {f"running_{name}": F.sum(name).over(slices) - F.col(name) for name in amounts}
     offsets = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            *keys,
-            "_slice",
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"running_{name}") for name in amounts),
-            *(F.sum(name).over(whole).alias(f"total_{name}") for name in amounts),
-        )
+        .withColumns(earlier | totals(slices))
+        .drop(*amounts)
     )
-    within = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(within) for name in amounts}
-    return sliced.join(offsets, [*keys, "_slice"]).withColumns(running).drop("_slice")
+    shifted = {name: F.col(name) + own for name, own in running.items()}
+    return sliced.join(offsets, [*keys, "_slice"]).withColumns(shifted).drop("_slice")
 
 
 def exact_quantile(value: str, amount: str, q: float) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.functions.columns import first_rule
+from siftmill.functions.columns import first_rule, total
 from siftmill.functions.text import count_values
 from siftmill.operators.retrieval.chunking import DOCUMENT_COLUMNS, fixed_chunks
 from siftmill.operators.retrieval.corpus import latest_revisions
@@ -46,7 +46,8 @@ class ChunkStore:
         latest = latest.withColumn("fingerprint", F.sha2(F.to_json(F.struct(*indexed)), 256))
         if not self.documents.exists():
             return latest.withColumn("changed", F.lit(True))
-        known = self.documents.read().select("doc_id", F.struct("saved_at", "fingerprint").alias("known"))
+        concerned = self.documents.read().join(revisions.select("doc_id").distinct(), "doc_id", "semi")
+        known = concerned.select("doc_id", F.struct("saved_at", "fingerprint").alias("known"))
         return (
             latest.join(known, "doc_id", "left")
             .where(F.col("known").isNull() | (F.col("saved_at") > F.col("known.saved_at")))
@@ -60,7 +61,7 @@ class ChunkStore:
             "doc_id",
             "chunk_index",
             F.size("postings").alias("term_count"),
-            F.aggregate("postings.tf", F.lit(0), lambda total, tf: total + tf).alias("token_count"),
+            total(F.col("postings.tf"), 0).alias("token_count"),
         )
         return (
             self.chunks.read()

@@ -5,15 +5,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftmill.functions.vectors import DIMENSION, is_usable, to_lists, to_matrix, unit_rows
-from siftmill.operators.retrieval.collections import MAX_STRATEGIES
+from siftmill.operators.retrieval.search_store import MAX_STRATEGIES
 from siftmill.operators.retrieval.vector_search import nearest_passages
 from siftmill.runtime import collect_bounded, materialize, small_frame
 from siftmill.sources.outputs import load, save
 
+TARGET_RECALL = 0.96
 MAX_CELLS = 16_384
 TRAINING_ROWS_PER_CELL = 48
 TRAINING_PASSES = 8
@@ -40,10 +41,8 @@ def _fit_centroids(sample: pa.Table) -> pa.Table:
         cells = _nearest_cells(vectors, centroids, 1)[:, 0]
         sums = np.column_stack([np.bincount(cells, axis) for axis in vectors.T])
         centroids = unit_rows(sums[np.unique(cells)]).astype(np.float32)
-    count = len(centroids)
-    return pa.table(
-        {"strategy": sample["strategy"][:count], "cell": np.arange(count, dtype=np.int32), "centroid": to_lists(centroids)}
-    )
+    numbers = np.arange(len(centroids), dtype=np.int32)
+    return pa.table({"strategy": sample["strategy"].take(numbers), "cell": numbers, "centroid": to_lists(centroids)})
 
 
 def _train(passages: DataFrame) -> DataFrame:
@@ -64,8 +63,9 @@ def _train(passages: DataFrame) -> DataFrame:
 
 
 def _load_centroids(spark: SparkSession, folder: str) -> dict[str, np.ndarray]:
+    stored = collect_bounded(load(spark, f"{folder}/cluster_centroids"), MAX_CELLS, "centroids")
     centroids = {}
-    for strategy, _, centroid in sorted(collect_bounded(load(spark, f"{folder}/centroids"), MAX_CELLS, "centroids")):
+    for strategy, _, centroid in sorted(stored):
         centroids.setdefault(strategy, []).append(centroid)
     return {strategy: np.array(rows, np.float32) for strategy, rows in centroids.items()}
 
@@ -99,13 +99,14 @@ class ClusterIndex:
         spark = passages.sparkSession
         usable = passages.where(is_usable(F.col("embedding"), dimension))
         usable = usable.select("strategy", "chunk_id", "doc_id", "embedding")
-        save(_train(usable), f"{folder}/centroids")
+        save(_train(usable), f"{folder}/cluster_centroids")
         centroids = _load_centroids(spark, folder)
-        return cls(centroids, save(usable.withColumn("cell", _cells(centroids, 1)[0]), f"{folder}/cells"), dimension)
+        filed = usable.withColumn("cell", _cells(centroids, 1)[0])
+        return cls(centroids, save(filed, f"{folder}/cluster_cells"), dimension)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, dimension: int = DIMENSION) -> "ClusterIndex":
-        return cls(_load_centroids(spark, folder), load(spark, f"{folder}/cells"), dimension)
+        return cls(_load_centroids(spark, folder), load(spark, f"{folder}/cluster_cells"), dimension)
 
     def _searchable(self, queries: DataFrame) -> DataFrame:
         known = F.col("strategy").isin(list(self.centroids))
@@ -126,7 +127,10 @@ class ClusterIndex:
         needed = F.array_position("route", F.col("doc_id").cast("int"))
         return neighbours.agg(F.percentile_approx(needed, recall)).first()[0] or 1
 
-    def search(self, queries: DataFrame, probes: int) -> DataFrame:
-        """Rank the passages in each query's ``probes`` nearest cells by their true cosine."""
-        routed = self._searchable(queries).withColumn("cell", F.explode(_cells(self.centroids, probes)))
-        return nearest_passages(routed.where(F.col("cell") >= 0), self.passages, ["cell"], self.dimension)
+    def search(self, queries: DataFrame, recall: float = TARGET_RECALL) -> DataFrame:
+        """Rank the passages in each query's nearest cells strictly by their true cosine."""
+        cells = F.explode(_cells(self.centroids, self.probes_for(queries, recall)))
+        routed = self._searchable(queries).withColumn("cell", cells).where(F.col("cell") >= 0)
+        by_score = Window.partitionBy("query_id", "strategy").orderBy(F.desc("score"), "rank")
+        found = nearest_passages(routed, self.passages, ["cell"], self.dimension)
+        return found.withColumn("rank", F.row_number().over(by_score))

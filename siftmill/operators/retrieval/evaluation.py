@@ -7,11 +7,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftmill.functions.columns import bind, constant, first_rule, or_empty, ratio, tie_key
+from siftmill.functions.columns import bind, constant, or_empty, ratio, tie_key
 from siftmill.functions.text import has_text
 from siftmill.functions.vectors import vector_fault
 from siftmill.operators.retrieval.chunking import STRATEGIES
 from siftmill.operators.retrieval.hit_lists import attach_hits, with_texts
+from siftmill.runtime import materialize, small_frame
 
 CUTOFFS = (5, 10, 20)
 RANKING_METRICS = ("mrr", *(f"{name}_{k}" for name in ("recall", "precision", "ndcg") for k in CUTOFFS))
@@ -78,11 +79,13 @@ def with_topic_coverage(searches: DataFrame) -> DataFrame:
     return counted.withColumn("topic_coverage", ratio(F.col("topics_found"), F.col("topics")))
 
 
-def measure(searches: DataFrame, ranked: DataFrame, keys: Sequence[str], passages: DataFrame | None = None) -> DataFrame:
+def measure(
+    searches: DataFrame, ranked: DataFrame, keys: Sequence[str], passages: DataFrame | None = None
+) -> DataFrame:
     """Every search with its hits and ranking metrics, and with topic coverage if ``passages`` are given."""
     if passages is None:
         return with_ranking_metrics(attach_hits(searches, ranked, keys, ["doc_id"]))
-    listed = attach_hits(searches, with_texts(ranked, passages), keys, ["doc_id", "content"])
+    listed = attach_hits(searches, with_texts(materialize(ranked), keys, passages), keys, ["doc_id", "content"])
     return with_topic_coverage(with_ranking_metrics(listed))
 
 
@@ -111,28 +114,45 @@ def side_by_side(results: DataFrame, strategies: Sequence[str] = STRATEGIES) ->
 
     The strategy listed first wins a tie. Nothing is best unless two strategies have results.
     """
-    mean_of = {name: F.col(f"mean_{name}") for name in strategies}
-    table = (
-        results.where(F.col("strategy").isin(list(strategies)))
-        .agg(
-            *(
-                F.struct(
-                    *(F.avg(F.when(F.col("strategy") == name, F.col(metric))).alias(f"mean_{name}") for name in strategies)
-                ).alias(metric)
-                for metric in REPORTED_METRICS
-            )
+    means_by_metric = (
+        F.array(*(F.avg(F.when(F.col("strategy") == name, F.col(metric))) for name in strategies)).alias(metric)
+        for metric in REPORTED_METRICS
+    )
+    names = F.lit(list(strategies))
+
+    def winner(metric: str) -> Column:
+        rounded = F.transform(metric, tie_key)
+        decides = F.lit(metric in DECIDING_METRICS) & (F.size(F.array_compact(metric)) > 1)
+        return F.when(decides, F.array_position(rounded, F.array_max(rounded)).cast("int") - 1)
+
+    def line(metric: str) -> Column:
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            *(F.col(metric)[place].alias(f"mean_{name}") for place, name in enumerate(strategies)),
+            F.get(names, winner(metric)).alias("best_strategy"),
+            F.get(metric, winner(metric)).alias("best_value"),
         )
-        .unpivot([], list(REPORTED_METRICS), "metric", "means")
-        .select("metric", "means.*")
+
+    winners = F.array_distinct(F.array_compact(F.array(*map(winner, DECIDING_METRICS))))
+    lines = F.inline(F.array(*map(line, REPORTED_METRICS)))
+    return results.agg(*means_by_metric).select(lines, (F.size(winners) == 1).alias("clear_winner"))
+
+
+def best_settings(results: DataFrame, name: str, settings: Sequence[int]) -> DataFrame:
+    """The mean of each deciding metric per setting in column ``name``, with the best marked.
+
+    Means that agree to four decimals tie, and the smaller setting wins.
+    """
+    means_found = (
+        results.unpivot(name, list(DECIDING_METRICS), "metric", "value")
+        .groupBy(name, "metric")
+        .agg(F.count("*").alias("questions"), F.avg("value").alias("mean_value"))
     )
-    known = F.array_compact(F.array(*mean_of.values()))
-    best = F.when(
-        F.col("metric").isin(list(DECIDING_METRICS)) & (F.size(known) > 1),
-        first_rule(
-            (tie_key(mean) == tie_key(F.array_max(known)), F.struct(F.lit(name).alias("name"), mean.alias("mean")))
-            for name, mean in mean_of.items()
-        ),
+    cases = [{name: setting, "metric": metric} for setting in settings for metric in DECIDING_METRICS]
+    place = F.row_number().over(Window.partitionBy("metric").orderBy(F.round("mean_value", 4).desc(), name))
+    return (
+        small_frame(results.sparkSession, cases, f"{name} int, metric string")
+        .join(means_found, [name, "metric"], "left")
+        .fillna(0, ["questions"])
+        .withColumn("is_best", place == 1)
     )
-    winners = F.collect_set("best_strategy").over(Window.partitionBy())
-    decided = table.withColumns({"best_strategy": best["name"], "best_value": best["mean"]})
-    return decided.withColumn("clear_winner", F.size(winners) == 1)

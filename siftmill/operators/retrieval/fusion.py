@@ -47,3 +47,14 @@ def fuse(
 
     scored = paired.withColumn("score", vote(alpha, "semantic_rank") + vote(1 - alpha, "keyword_rank"))
     return top_per_group(scored, keys, [tie_key(F.col("score")).desc(), F.col("chunk_id")], limit)
+
+
+def fuse_at_depths(paired: DataFrame, depths: Sequence[int], name: str) -> DataFrame:
+    """For each depth, given in column ``name``, the fused list of that length from sides of that length."""
+    depth, sides = F.col(name), ["semantic_rank", "keyword_rank"]
+    fetched = (
+        paired.withColumn(name, F.explode(F.lit(list(depths))))
+        .withColumns({side: F.when(F.col(side) <= depth, F.col(side)) for side in sides})
+        .dropna("all", subset=sides)
+    )
+    return fuse(fetched, max(depths), keys=[*SEARCH_KEY, name]).where(F.col("rank") <= depth)

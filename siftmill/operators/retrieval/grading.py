@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.functions.columns import first_rule
+from siftmill.functions.columns import first_rule, total
 from siftmill.functions.text import SPACE, WORD_CHARACTER, fill_template, has_text, strip
 from siftmill.operators.retrieval.hit_lists import enrich_hits
 from siftmill.operators.retrieval.language_models import ModelLoader, call_model
@@ -109,7 +109,8 @@ def grading_prompts(answers: DataFrame, questions: DataFrame, passages: DataFram
         shown.join(questions.select("question_no", "question"), "question_no", "left")
         .withColumn("context", F.substring(F.array_join("hits.content", "\n\n"), 1, CONTEXT_LENGTH))
         .select("*", F.explode(rubrics).alias("criterion", "rubric"))
-        .select("answer_id", "strategy", "criterion", "context", fill_template(GRADING_TEMPLATE, **fields).alias("prompt"))
+        .withColumn("prompt", fill_template(GRADING_TEMPLATE, **fields))
+        .select("answer_id", "strategy", "criterion", "context", "prompt")
     )
 
 
@@ -176,16 +177,14 @@ def summarize_verdicts(answers: DataFrame) -> DataFrame:
 
     A missing verdict counts as 0 for its criterion, but stays out of its answer's 'average'.
     """
-    verdicts = {name: F.col("judge_replies")[name] for name in CRITERIA}
-    scores = answers.where(F.coalesce(*verdicts.values()).isNotNull()).select(
-        "strategy", *(F.when(text.isNotNull(), read_score(text)["score"]).alias(name) for name, text in verdicts.items())
-    )
-    total = sum(F.coalesce(name, F.lit(0.0)) for name in CRITERIA)
-    given = sum(F.col(name).isNotNull().cast("int") for name in CRITERIA)
+    verdicts = [F.col("judge_replies")[name] for name in CRITERIA]
+    scores = F.transform(F.array(*verdicts), lambda text: F.when(text.isNull(), 0.0).otherwise(read_score(text).score))
+    average = total(F.col("scores")) / F.size(F.array_remove("scores", 0.0))
+    by_criterion = F.map_from_arrays(F.lit([*CRITERIA, "average"]), F.array_append("scores", average))
     return (
-        scores.withColumn("average", total / given)
-        .fillna(0.0)
-        .unpivot("strategy", [*CRITERIA, "average"], "criterion", "score")
+        answers.where(F.coalesce(*verdicts).isNotNull())
+        .select("strategy", scores.alias("scores"))
+        .select("strategy", F.explode(by_criterion).alias("criterion", "score"))
         .groupBy("strategy", "criterion")
         .agg(
             F.count("*").alias("answers"),

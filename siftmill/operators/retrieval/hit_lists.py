@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import or_empty
+from siftmill.operators.groups import look_up
+
+PASSAGE_KEY = ("strategy", "chunk_id")
 
 
 def collect_hits(ranked: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -26,10 +29,13 @@ def explode_hits(searches: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns, (F.col("pos") + 1).alias("rank"), "col.*")
 
 
-def with_texts(ranked: DataFrame, passages: DataFrame) -> DataFrame:
-    """Add each passage's ``content`` and its length, ``text_length``; an unknown passage is empty."""
-    texts = passages.select("strategy", "chunk_id", "content", F.length("content").alias("text_length"))
-    return ranked.join(texts, ["strategy", "chunk_id"], "left").fillna({"content": "", "text_length": 0})
+def with_texts(ranked: DataFrame, keys: Sequence[str], passages: DataFrame) -> DataFrame:
+    """Add each passage's ``content`` and its length, ``text_length``; an unknown passage is empty.
+
+    ``ranked`` is read twice, so a costly one should be materialized.
+    """
+    texts = passages.select(*PASSAGE_KEY, "content", F.length("content").alias("text_length"))
+    return look_up(ranked, texts, PASSAGE_KEY, keys, "left").fillna({"content": "", "text_length": 0})
 
 
 def enrich_hits(answers: DataFrame, passages: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -37,5 +43,5 @@ def enrich_hits(answers: DataFrame, passages: DataFrame, fields: Sequence[str])
 
     Only the named fields are shuffled, so a job that needs lengths moves no texts.
     """
-    ranked = with_texts(explode_hits(answers, ["answer_id", "strategy"]), passages)
+    ranked = with_texts(explode_hits(answers, ["answer_id", "strategy"]), ["answer_id"], passages)
     return attach_hits(answers, ranked, ["answer_id"], fields)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from siftmill.functions.columns import once
 from siftmill.functions.stemming import stems
 from siftmill.functions.text import count_values, tokens
+from siftmill.operators.groups import look_up
 from siftmill.operators.retrieval.sharding import NO_MATCH, top_matches
 from siftmill.runtime import broadcast_if_small, materialize
 
@@ -143,7 +144,7 @@ class KeywordIndex:
         asked = queries.select("query_id", "strategy", "depth", F.inline(count_values(self.analyzer(F.col("text")))))
         weight = F.struct("term", (F.col("tf") * F.col("idf")).alias("weight"))
         weighted = (
-            asked.join(self.weights, ["strategy", "term"])
+            look_up(asked, self.weights, ["strategy", "term"], ["query_id"], "inner")
             .groupBy("query_id", "strategy", "depth", "mean_length")
             .agg(F.sort_array(F.collect_list(weight)).alias("terms"))
         )

@@ -123,4 +123,7 @@ def merge_into_cache(cache: Output, searches: DataFrame, size: int = CACHE_SIZE)
         writes = writes.unionByName(cache.read().drop("recency"))
     newest_first = [F.desc("written_at"), F.desc("query_id")]
     kept = top_per_group(writes, ["cache_key"], newest_first, 1).orderBy(*newest_first).limit(size)
-    return cache.write(top_per_group(kept, [], newest_first, size).withColumnRenamed("rank", "recency"))
+    entries = F.sort_array(F.collect_list(F.struct("written_at", "query_id", "cache_key", "rewritten")), asc=False)
+    numbered = kept.agg(entries.alias("entries")).select(F.posexplode("entries"))
+    columns = (F.col("col")[name].alias(name) for name in writes.columns)
+    return cache.write(numbered.select(*columns, (F.col("pos") + 1).alias("recency")))

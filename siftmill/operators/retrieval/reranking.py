@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.columns import or_empty
 from siftmill.functions.text import or_blank, tokens
-from siftmill.operators.groups import top_per_group
+from siftmill.operators.groups import look_up, top_per_group
+from siftmill.operators.retrieval.hit_lists import PASSAGE_KEY
 
 RERANK_LIMIT = 10
 
@@ -61,12 +62,12 @@ def rerank(
 
     ``candidates`` has ``keys``, strategy, chunk_id, rank and ``query``, the query's text as prepared
     by the scorer. Ties keep the earlier order, which stays in ``old_rank``. A list with a failed
-    score keeps that order altogether, with null scores and ``reranked`` false.
+    score keeps that order altogether, with null scores and ``reranked`` false. ``candidates`` is
+    read twice, so a costly one should be materialized.
     """
-    prepared = passages.select("strategy", "chunk_id", scorer.prepare(F.col("content")).alias("passage"))
+    prepared = passages.select(*PASSAGE_KEY, scorer.prepare(F.col("content")).alias("passage"))
     scored = (
-        candidates.withColumnRenamed("rank", "old_rank")
-        .join(prepared, ["strategy", "chunk_id"], "left")
+        look_up(candidates.withColumnRenamed("rank", "old_rank"), prepared, PASSAGE_KEY, keys, "left")
         .withColumn("score", scorer.score(F.col("query"), F.col("passage")))
         .drop("query", "passage")
         .withColumn("reranked", F.every(F.col("score").isNotNull()).over(Window.partitionBy(*keys)))

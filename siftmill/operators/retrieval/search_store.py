@@ -15,6 +15,7 @@ from siftmill.sources.outputs import PartitionedOutput
 MAX_STRATEGIES = 1000
 VECTORS = "vectors"
 KEYWORDS = "keywords"
+KEYWORD_SIZES = ("term_count", "posting_count", "token_count")
 
 
 def strategy_counts(rows: DataFrame) -> dict[str, int]:
@@ -39,13 +40,17 @@ def screen_vectors(passages: DataFrame, dimension: int = DIMENSION) -> tuple[Dat
     return sound, passages.where(fault.isNotNull()).withColumn("fault", fault)
 
 
-def describe_collections(passages: DataFrame) -> DataFrame:
-    """Each collection's passages, vectors and dimension."""
-    return passages.groupBy("strategy").agg(
-        F.count("*").alias("passage_count"),
+def _collection_sizes(row_count: str) -> list[Column]:
+    return [
+        F.count("*").alias(row_count),
         F.count("embedding").alias("vector_count"),
         F.max(F.array_size("embedding")).alias("dimension"),
-    )
+    ]
+
+
+def describe_collections(passages: DataFrame) -> DataFrame:
+    """Each collection's passages, vectors and dimension."""
+    return passages.groupBy("strategy").agg(*_collection_sizes("passage_count"))
 
 
 class SearchStore:
@@ -93,6 +98,20 @@ class SearchStore:
         analyzer = Analyzer(**read_json(self.spark, f"{self.folder}/analyzer.json"))
         return KeywordIndex(analyzer, self._postings.read(), self._weights.read(), self._totals.read())
 
+    def describe(self, strategies: Sequence[str], doc_count: int) -> DataFrame:
+        """One row per strategy with the sizes of its collection and keyword index, counted from the store."""
+        wanted = [{"strategy": strategy, "doc_count": doc_count} for strategy in dict.fromkeys(strategies)]
+        chunks = self.collections.read().groupBy("strategy")
+        vectors = chunks.agg(*_collection_sizes("chunk_count"), F.avg("word_count").alias("mean_words"))
+        keywords = self._totals.read().select("strategy", *KEYWORD_SIZES)
+        return (
+            small_frame(self.spark, wanted, "strategy string, doc_count bigint")
+            .join(vectors, "strategy", "left")
+            .join(keywords, "strategy", "left")
+            .fillna(0, ["chunk_count", "vector_count", *KEYWORD_SIZES])
+            .fillna(DIMENSION, ["dimension"])
+        )
+
     def check(self, kind: str, strategies: Sequence[str]) -> list[dict]:
         """Per strategy, the recorded and the found row count of its VECTORS or KEYWORDS, and a finding.
 
@@ -110,7 +129,12 @@ class SearchStore:
             return "count_mismatch" if strategy in found else "missing"
 
         return [
-            {"strategy": name, "recorded_count": recorded.get(name), "found_count": found.get(name), "finding": finding(name)}
+            {
+                "strategy": name,
+                "recorded_count": recorded.get(name),
+                "found_count": found.get(name),
+                "finding": finding(name),
+            }
             for name in strategies
         ]
 

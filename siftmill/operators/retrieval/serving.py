@@ -1,19 +1,17 @@
 """Serving a batch of searches, each with its own strategy, mode and options."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import first_rule
-from siftmill.functions.vectors import DIMENSION
-from siftmill.operators.retrieval.chunking import DEFAULT_STRATEGY
-from siftmill.operators.retrieval.collections import strategy_counts
 from siftmill.operators.retrieval.fusion import SEARCH_KEY, fuse, pair_ranks
 from siftmill.operators.retrieval.keyword_search import KeywordIndex
 from siftmill.operators.retrieval.reranking import PairScorer, rerank
-from siftmill.operators.retrieval.vector_search import nearest_passages
+from siftmill.operators.retrieval.search_store import strategy_counts
 from siftmill.runtime import concurrently, materialize
 
-DEFAULT_TOP_K = 10
 OVERFETCH_K = 50
 OVERFETCH_FACTOR = 3
 MAX_DEPTH = 2**31 - 1
@@ -21,58 +19,48 @@ MAX_DEPTH = 2**31 - 1
 RESULT_COLUMNS = (*SEARCH_KEY, "rank", "search_mode", "chunk_id", "doc_id", "score")
 
 
-def chosen_strategy() -> Column:
-    return F.coalesce("strategy", F.lit(DEFAULT_STRATEGY))
-
-
 def _route(searches: DataFrame, indexed: list[str], hybrid_depth: Column) -> DataFrame:
-    """Settle each search's strategy, mode and depth. Without a keyword index, only vectors can serve it."""
-    asked, top_k = F.col("search_mode"), F.coalesce("top_k", F.lit(DEFAULT_TOP_K))
-    mode = first_rule(
-        [(~chosen_strategy().isin(indexed), "semantic"), (asked.isin("keyword", "semantic"), asked)], "hybrid"
+    """Settle each search's mode and depth. Without a keyword index, only vectors can serve it."""
+    mode = F.col("search_mode")
+    served_as = first_rule(
+        [(~F.col("strategy").isin(indexed), "semantic"), (mode.isin("keyword", "semantic"), mode)], "hybrid"
     )
-    settled = searches.withColumns({"strategy": chosen_strategy(), "search_mode": mode, "top_k": top_k})
-    depth = F.when(F.col("search_mode") == "hybrid", hybrid_depth).otherwise(F.col("top_k"))
-    return settled.select(*SEARCH_KEY, "text", "embedding", "alpha", "search_mode", "top_k", depth.alias("depth"))
+    depth = F.when(mode == "hybrid", hybrid_depth).otherwise(F.col("top_k"))
+    return searches.withColumn("search_mode", served_as).withColumn("depth", depth)
 
 
 def serve(
     searches: DataFrame,
     passages: DataFrame,
+    by_vector: Callable[[DataFrame], DataFrame],
     keywords: KeywordIndex | None,
     scorer: PairScorer | None,
     overfetch_k: int = OVERFETCH_K,
-    dimension: int = DIMENSION,
 ) -> DataFrame:
     """The results of searches of (query_id, text, embedding, strategy, search_mode, top_k, alpha).
 
     Keyword and semantic searches return their top_k. All others are hybrid: they fuse ``overfetch_k``
     passages from each side and return the ten that ``scorer`` likes best or, without a scorer, fuse
-    three times top_k and return top_k. Each index is searched once for all modes together.
-    ``searches`` is read several times, so a costly one should be materialized.
+    three times top_k and return top_k. ``by_vector`` and ``keywords`` are each searched once for all
+    modes together. ``searches`` is read several times, so a costly one should be materialized.
     """
     indexed = list(strategy_counts(keywords.totals)) if keywords else []
     unscored_depth = F.least(F.greatest("top_k", F.lit(0)).cast("bigint") * OVERFETCH_FACTOR, F.lit(MAX_DEPTH))
     routed = _route(searches, indexed, F.lit(overfetch_k) if scorer else unscored_depth)
     mode = F.col("search_mode")
-
-    def by_vector() -> DataFrame:
-        return nearest_passages(routed.where(mode != "keyword"), passages, dimension=dimension)
-
     if not indexed:
-        return by_vector().withColumn("search_mode", F.lit("semantic")).select(*RESULT_COLUMNS)
+        return by_vector(routed).withColumn("search_mode", F.lit("semantic")).select(*RESULT_COLUMNS)
     semantic, keyword = concurrently(
         searches.sparkSession,
-        lambda: materialize(by_vector()),
+        lambda: materialize(by_vector(routed.where(mode != "keyword"))),
         lambda: materialize(keywords.search(routed.where(mode != "semantic"))),
     )
     direct = semantic.unionByName(keyword).join(routed.where(mode != "hybrid"), list(SEARCH_KEY))
-    hybrid = routed.where(mode == "hybrid")
-    if scorer:
-        hybrid = hybrid.withColumn("query", scorer.prepare(F.col("text")))
+    query = scorer.prepare(F.col("text")) if scorer else F.col("text")
+    hybrid = routed.where(mode == "hybrid").select(*SEARCH_KEY, mode, "alpha", "top_k", query.alias("query"))
     paired = pair_ranks(semantic, keyword).join(hybrid, list(SEARCH_KEY))
     if scorer:
-        best = rerank(fuse(paired, overfetch_k, F.col("alpha")), SEARCH_KEY, passages, scorer)
+        best = rerank(materialize(fuse(paired, overfetch_k, F.col("alpha"))), SEARCH_KEY, passages, scorer)
     else:
         best = fuse(paired, MAX_DEPTH, F.col("alpha")).where(F.col("rank") <= F.col("top_k"))
     return direct.select(*RESULT_COLUMNS).unionByName(best.select(*RESULT_COLUMNS))

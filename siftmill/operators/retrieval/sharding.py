@@ -122,8 +122,8 @@ def _search_in_tiles(queries: DataFrame, passages: DataFrame, scorer: ShardScore
     )
     asked, stored = F.count_if("is_query"), F.count_if(~F.col("is_query"))
     shards = F.ceil(stored / SHARD_PASSAGES)
-    to_fill_cluster = F.least(F.ceil(asked / MIN_BLOCK_QUERIES), F.ceil(F.try_divide(F.lit(parallelism(queries)), shards)))
-    blocks = F.greatest(F.ceil(asked / MAX_BLOCK_QUERIES), to_fill_cluster)
+    cores_per_shard = F.try_divide(F.lit(parallelism(queries)), shards)
+    blocks = F.ceil(F.greatest(asked / MAX_BLOCK_QUERIES, F.least(asked / MIN_BLOCK_QUERIES, cores_per_shard)))
     grid = broadcast_if_small(
         members.groupBy("collection")
         .agg(shards.alias("shards"), blocks.alias("blocks"))

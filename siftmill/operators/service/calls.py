@@ -153,6 +153,7 @@ def predictions_by_bucket(calls: DataFrame) -> DataFrame:
         F.count_if(F.col("predicted_class") == "Yes").alias("predicted_yes"),
         F.count_if(F.col("predicted_class") == "No").alias("predicted_no"),
     )
+    upwards = Window.partitionBy("day", "model_name").orderBy("bucket_no")
     return (
         calls.where(p.between(0, 1))
         .groupBy(utc_day(F.col("ts")).alias("day"), or_unknown("model_name"), bucket.alias("bucket_no"))
@@ -163,7 +164,7 @@ def predictions_by_bucket(calls: DataFrame) -> DataFrame:
         .withColumn("counts", F.try_element_at("buckets", "bucket_no"))
         .select("day", "model_name", "bucket_no", "counts.*")
         .fillna(0)
-        .withColumn("cumulative_count", F.sum("predictions").over(Window.partitionBy("day", "model_name").orderBy("bucket_no")))
+        .withColumn("cumulative_count", F.sum("predictions").over(upwards))
     )
 
 

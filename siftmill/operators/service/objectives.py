@@ -19,7 +19,8 @@ AVAILABILITY_DAYS = 30
 
 def _probe_counts() -> list[Column]:
     is_probe = F.col("endpoint") == HEALTH
-    return [F.count_if(is_probe).alias("probes"), F.count_if(is_probe & (F.col("status_code") == 200)).alias("probes_up")]
+    is_up = is_probe & (F.col("status_code") == 200)
+    return [F.count_if(is_probe).alias("probes"), F.count_if(is_up).alias("probes_up")]
 
 
 def weekly_compliance(calls: DataFrame) -> DataFrame:

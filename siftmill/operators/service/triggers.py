@@ -44,9 +44,10 @@ def find_triggers(detections: DataFrame) -> DataFrame:
     """The triggers among detections of (model_name, log_id, ts), with how many each one suppressed."""
     micros = F.col("micros")
     timed = detections.select("model_name", "log_id", "ts", F.unix_micros("ts").alias("micros"))
+    minute_of_day = F.pmod(period_number(F.col("ts"), MINUTE), F.lit(DAY // MINUTE))
     in_order = Window.partitionBy("model_name").orderBy("micros")
     triggers = (
-        timed.groupBy("model_name", "micros", F.pmod(period_number(F.col("ts"), MINUTE), F.lit(DAY // MINUTE)).alias("lane"))
+        timed.groupBy("model_name", "micros", minute_of_day.alias("lane"))
         .agg(F.min("log_id").alias("log_id"))
         .groupBy("model_name", "lane")
         .applyInArrow(_candidates, DETECTION_SCHEMA)
@@ -80,9 +81,15 @@ def revise_triggers(triggers: DataFrame, detections: DataFrame, arrived: DataFra
     earliest = arrived.groupBy("model_name").agg(F.min("ts").alias("earliest"))
     settled = F.when(F.col("ts") < F.col("earliest"), F.struct("trigger_no", "ts"))
     anchors = broadcast_if_small(
-        earliest.join(triggers, "model_name", "left").groupBy("model_name").agg(F.max(settled).alias("anchor"))
+        earliest.join(triggers, "model_name", "left")
+        .groupBy("model_name")
+        .agg(
+            F.coalesce(F.max(settled).ts, F.min("earliest")).alias("since"),
+            F.coalesce(F.max(settled).trigger_no - 1, F.lit(0)).alias("earlier_triggers"),
+        )
     )
-    anchor = F.col("anchor")
-    recent = detections.join(anchors, "model_name").where(anchor.isNull() | (F.col("ts") >= anchor.ts))
-    number = F.col("trigger_no") + F.coalesce(anchor.trigger_no - 1, F.lit(0))
-    return find_triggers(recent).join(anchors, "model_name").withColumn("trigger_no", number).drop("anchor")
+    # The literal bound reaches the scan, so a micro-batch does not read the whole history.
+    oldest = F.timestamp_micros(F.lit(anchors.agg(F.min(F.unix_micros("since"))).first()[0] or 0))
+    recent = detections.where(F.col("ts") >= oldest).join(anchors, "model_name").where(F.col("ts") >= F.col("since"))
+    redone = find_triggers(recent).join(anchors, "model_name")
+    return redone.withColumn("trigger_no", F.col("trigger_no") + F.col("earlier_triggers")).select(*triggers.columns)

@@ -15,6 +15,12 @@ from siftmill.sources.files import read_files
 from siftmill.sources.tables import read_table
 
 
+def model_versions(spark: SparkSession, data: str, registry: str | None) -> DataFrame:
+    """The table of model versions, with the changes that jobs made to it in the folder ``registry``."""
+    versions = read_table(spark, data, "model_versions")
+    return Registry(versions, registry).versions() if registry else versions
+
+
 @dataclass(frozen=True)
 class ModelChoice:
     """Which model scores: the highest version of a name in a stage.
@@ -27,10 +33,7 @@ class ModelChoice:
     registry: str | None = None
 
     def load(self, spark: SparkSession, data: str) -> ServingModel:
-        versions = read_table(spark, data, "model_versions")
-        if self.registry:
-            versions = Registry(versions, self.registry).versions()
-        return ServingModel.load(versions, self.model_name, self.stage)
+        return ServingModel.load(model_versions(spark, data, self.registry), self.model_name, self.stage)
 
 
 def customers(spark: SparkSession, data: str) -> DataFrame:

@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.functions.clock import DAY, MICROS, instant
-from siftmill.functions.columns import first_rule
-from siftmill.operators.churn import baseline, drift, registry, requests
+from siftmill.operators.churn import baseline, drift, requests
 from siftmill.operators.churn.customers import CATEGORICAL, FEATURES, NUMERIC
 from siftmill.operators.churn.drift import Limits
+from siftmill.operators.churn.registry import MODEL_NAME, PRODUCTION, UNSTAGED, Registry
+from siftmill.operators.churn.splitting import only
 from siftmill.operators.churn.thresholds import Goals
 from siftmill.plans.churn.inputs import ModelChoice, customers, posted_records
-from siftmill.plans.churn.training import TrainingSettings, run_training
+from siftmill.plans.churn.training_run import TrainingSettings, run_training
 from siftmill.runtime import concurrently, materialize, output_folder, small_frame
 from siftmill.sources.outputs import save
 from siftmill.sources.tables import read_table
 
 BATCH = ["batch_id"]
-MIN_BATCH_RECORDS, MAX_BATCH_RECORDS = 100, 1000
 RETRAINING_PAUSE = DAY
 REPORT_TIME = "2025-04-07"
+RETRAINING_OUTCOME = """
+    model_name string, last_trained_at timestamp, drifted_batches bigint, trigger_batch_id bigint,
+    retrained boolean, new_version int, new_stage string, production_version int, roc_auc double"""
 
 
 def _batches(spark: SparkSession, data: str, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -29,12 +32,14 @@ def _batches(spark: SparkSession, data: str, features: Sequence[str] = FEATURES)
 
 def baseline_numeric(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """Compute and save the numeric features' exact moments and quartiles, for drift checks."""
-    return save(baseline.numeric_statistics(customers(spark, data)), f"{output_folder(spark, output)}/baseline/numeric")
+    statistics = baseline.numeric_statistics(customers(spark, data))
+    return save(statistics, f"{output_folder(spark, output)}/baseline/numeric")
 
 
 def baseline_categorical(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """Compute and save the categorical features' distributions, for drift checks."""
-    return save(baseline.category_shares(customers(spark, data)), f"{output_folder(spark, output)}/baseline/categorical")
+    shares = baseline.category_shares(customers(spark, data))
+    return save(shares, f"{output_folder(spark, output)}/baseline/categorical")
 
 
 def baseline_quantiles_approx(spark: SparkSession, data: str) -> DataFrame:
@@ -43,7 +48,7 @@ def baseline_quantiles_approx(spark: SparkSession, data: str) -> DataFrame:
 
 
 def drift_baseline_info(
-    spark: SparkSession, data: str, *, model_name: str = registry.MODEL_NAME, as_of: str = REPORT_TIME
+    spark: SparkSession, data: str, *, model_name: str = MODEL_NAME, as_of: str = REPORT_TIME
 ) -> DataFrame:
     """Summarize the baseline in one row, with the age at ``as_of`` of the model trained last."""
     versions = read_table(spark, data, "model_versions").where(F.col("model_name") == model_name)
@@ -119,27 +124,11 @@ def drift_report(
         return save(requests.without_raw_values(records), f"{folder}/drift_records", partition_by=["readable"])
 
     known, records = concurrently(spark, open_baseline, store_records)
-    records = records.where("readable")
-    profiles = materialize(drift.profile(records, BATCH))
-    details = save(drift.feature_drift(profiles, BATCH, known.numeric, known.categorical, limits), f"{folder}/drift_details")
-    size = F.col("n")
-    status = first_rule([(size < MIN_BATCH_RECORDS, "too_small"), (size > MAX_BATCH_RECORDS, "too_large")], "ok")
-    summary = (
-        records.groupBy(*BATCH)
-        .agg(F.min("posted_at").alias("posted_at"), *drift.prediction_drift(known.target.first().positive_rate, limits))
-        .join(drift.drifted_features(details, BATCH), BATCH, "left")
-        .fillna({"n_features_drifted": 0, "drifted_features": ""})
-        .select(
-            *BATCH,
-            "posted_at",
-            size.alias("records"),
-            status.alias("size_status"),
-            "n_features_drifted",
-            "drifted_features",
-            F.col("drifted").alias("prediction_drift"),
-            (F.col("drifted") | (F.col("n_features_drifted") > 0)).alias("overall_drift"),
-        )
-    )
+    readable = records.where("readable")
+    profiles = materialize(drift.profile(readable, BATCH))
+    features = drift.feature_drift(profiles, BATCH, known.numeric, known.categorical, limits)
+    details, target = concurrently(spark, lambda: save(features, f"{folder}/drift_details"), known.target.first)
+    summary = drift.summarize_batches(readable, BATCH, details, target.positive_rate, limits)
     return save(summary, f"{folder}/drift_summary")
 
 
@@ -148,7 +137,7 @@ def retrain_on_drift(
     data: str,
     *,
     output: str | None = None,
-    model_name: str = registry.MODEL_NAME,
+    model_name: str = MODEL_NAME,
     settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Retrain if a batch drifted over a day after the last training, and register the model undeployed.
@@ -157,16 +146,15 @@ def retrain_on_drift(
     is what keeps a rerun from training again.
     """
     folder = output_folder(spark, output)
-    source = read_table(spark, data, "model_versions")
-    versions = registry.Registry(source, folder).versions().where(F.col("model_name") == model_name)
+    registry = Registry(read_table(spark, data, "model_versions"), folder)
+    versions = registry.versions().where(F.col("model_name") == model_name)
     trained, production_version = versions.agg(
-        F.max(F.unix_micros("created_at")), F.max(F.when(F.col("stage") == registry.PRODUCTION, F.col("model_version")))
+        F.max(F.unix_micros("created_at")), F.max(F.when(F.col("stage") == PRODUCTION, F.col("model_version")))
     ).first()
     is_due = F.lit(True) if trained is None else F.unix_micros("posted_at") > trained + RETRAINING_PAUSE * MICROS
-    drifted = drift_report(spark, data, output=folder, model=ModelChoice(model_name, registry=folder)).where("overall_drift")
-    drifted_batches, trigger = drifted.agg(
-        F.count("*"), F.min(F.when(is_due, F.struct("posted_at", "batch_id")))["batch_id"]
-    ).first()
+    earliest_due = F.min(F.when(is_due, F.struct("posted_at", "batch_id")))["batch_id"]
+    report = drift_report(spark, data, output=folder, model=ModelChoice(model_name, registry=folder))
+    drifted_batches, trigger = report.where("overall_drift").agg(F.count("*"), earliest_due).first()
     outcome = {
         "model_name": model_name,
         "last_trained_at": trained,
@@ -177,9 +165,6 @@ def retrain_on_drift(
     }
     if trigger is not None:
         run = run_training(spark, data, folder, settings, Goals())
-        outcome["roc_auc"] = run.results.where(F.col("split_name") == "validation").agg(F.max("roc_auc")).first()[0]
-        outcome |= {"new_version": run.register(source, folder, model_name), "new_stage": registry.UNSTAGED}
-    schema = """
-        model_name string, last_trained_at timestamp, drifted_batches bigint, trigger_batch_id bigint,
-        retrained boolean, new_version int, new_stage string, production_version int, roc_auc double"""
-    return small_frame(spark, [outcome], schema)
+        outcome["roc_auc"] = only(run.assessment.results, "validation").agg(F.max("roc_auc")).first()[0]
+        outcome |= {"new_version": run.register(registry, model_name), "new_stage": UNSTAGED}
+    return small_frame(spark, [outcome], RETRAINING_OUTCOME)

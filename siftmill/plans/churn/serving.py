@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.operators.churn import registry, requests
-from siftmill.operators.churn.customers import FEATURES, breaks_rule, count_true
+from siftmill.functions.columns import count_true
+from siftmill.operators.churn import requests
+from siftmill.operators.churn.customers import FEATURES, breaks_rule
+from siftmill.operators.churn.registry import MODEL_NAME, VERSION_KEY, Registry, latest_per_stage, rejected_requests
 from siftmill.operators.churn.scoring import PREDICTION_COLUMNS
 from siftmill.operators.churn.thresholds import Goals, flag_highest
-from siftmill.plans.churn.inputs import ModelChoice, customers, posted_records
+from siftmill.plans.churn.inputs import ModelChoice, customers, model_versions, posted_records
 from siftmill.runtime import output_folder
 from siftmill.sources.checksums import verify_files
 from siftmill.sources.files import read_files
@@ -24,9 +26,12 @@ def _scored_customers(spark: SparkSession, data: str, choice: ModelChoice) -> Da
     return model.predict(customers(spark, data)).where(F.lit(model.exists))
 
 
-def registry_latest(spark: SparkSession, data: str) -> DataFrame:
-    """List the latest version of every model in each stage."""
-    return registry.latest_per_stage(read_table(spark, data, "model_versions"))
+def registry_latest(spark: SparkSession, data: str, *, registry: str | None = None) -> DataFrame:
+    """List the latest version of every model in each stage.
+
+    ``registry`` is the output folder of jobs that changed the registry; without it the input table is listed.
+    """
+    return latest_per_stage(model_versions(spark, data, registry))
 
 
 def registry_promote(
@@ -34,7 +39,7 @@ def registry_promote(
     data: str,
     *,
     output: str | None = None,
-    model_name: str = registry.MODEL_NAME,
+    model_name: str = MODEL_NAME,
     version: int | None = None,
     stage: str | None = None,
 ) -> DataFrame:
@@ -43,10 +48,10 @@ def registry_promote(
     Rejected requests are written as a report. ``version`` and ``stage`` add one more request.
     """
     folder = output_folder(spark, output)
-    stored = registry.Registry(read_table(spark, data, "model_versions"), folder)
-    save(registry.rejected_requests(stored.versions()), f"{folder}/rejected_stage_requests", "json")
-    return stored.promote(model_name, version, stage).select(
-        *registry.VERSION_KEY, "old_stage", F.col("stage").alias("new_stage"), "accepted", "rejected"
+    registry = Registry(read_table(spark, data, "model_versions"), folder)
+    save(rejected_requests(registry.versions()), f"{folder}/rejected_stage_requests", "json")
+    return registry.promote(model_name, version, stage).select(
+        *VERSION_KEY, "old_stage", F.col("stage").alias("new_stage"), "accepted", "rejected"
     )
 
 
@@ -83,8 +88,8 @@ def score_subscribers(
         "probability",
         "prediction",
         "risk_level",
-        count_true([F.col(name).isNull() for name in FEATURES]).alias("imputed"),
-        count_true([breaks_rule(name) for name in FEATURES]).alias("warnings"),
+        count_true(map(F.isnull, FEATURES)).alias("imputed"),
+        count_true(map(breaks_rule, FEATURES)).alias("warnings"),
         "model_version",
     )
     return save(scored, f"{output_folder(spark, output)}/customer_scores")

@@ -1,132 +1,56 @@
 """Jobs that fit, tune and compare churn models."""
 
-import json
 import logging
 import time
-from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.operators.churn import metrics
-from siftmill.operators.churn.baseline import Baseline
-from siftmill.operators.churn.customers import CATEGORICAL, NUMERIC, prepare
-from siftmill.operators.churn.encoding import MAX_LEVELS
 from siftmill.operators.churn.model_store import ModelStore
-from siftmill.operators.churn.models import BOOSTED, FAMILIES, FOREST, FULL_GRIDS, LOGISTIC, ChurnModel, settings_grid
+from siftmill.operators.churn.models import BOOSTED, FAMILIES, FOREST, FULL_GRIDS, LOGISTIC, settings_grid
 from siftmill.operators.churn.registry import MODEL_NAME, Registry
-from siftmill.operators.churn.splitting import FOLDS, SEED, split
-from siftmill.operators.churn.thresholds import CHOSEN_STRATEGY, Goals, compare_thresholds
-from siftmill.operators.churn.training import TrainingSet, Tuning, fit_model, tune
-from siftmill.plans.churn.inputs import arff_lines, customers, labelled_customers
-from siftmill.runtime import collect_bounded, concurrently, materialize, output_folder, small_frame
-from siftmill.sources.files import write_json
+from siftmill.operators.churn.splitting import FOLDS, SEED, only, split
+from siftmill.operators.churn.thresholds import Goals
+from siftmill.operators.churn.training import TrainingSet, fit_model, tune
+from siftmill.plans.churn.inputs import customers, labelled_customers
+from siftmill.plans.churn.training_run import TrainingSettings, held_out_scores, run_training
+from siftmill.runtime import concurrently, output_folder, small_frame
 from siftmill.sources.outputs import save
 from siftmill.sources.reports import write_report
 from siftmill.sources.tables import read_table
 
-VALIDATION_MEASURES = ("roc_auc", "avg_precision", *metrics.RATES)
+FAMILY_COMPARISON = """
+    model_type string, status string, cv_roc_auc double, roc_auc double, avg_precision double, accuracy double,
+    precision double, recall double, f1 double, seconds double, best_auc boolean, best_f1 boolean, fastest boolean"""
+LOGISTIC_TRIALS = "penalty string, c double, folds int, mean_auc double, std_auc double, is_best boolean"
+TREE_TRIALS = "model_type string, settings string, mean_auc double, std_auc double, is_best boolean"
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class TrainingSettings:
-    """What to train, and on what.
-
-    ``grid`` maps a setting's name to the values to try; ``full_grid`` tries the family's whole grid.
-    ``from_arff`` reads the ARFF exports instead of the table of subscribers.
-    """
-
-    model_type: str = FOREST
-    grid: dict | None = None
-    full_grid: bool = False
-    folds: int = FOLDS
-    seed: int = SEED
-    from_arff: bool = False
-
-
-@dataclass(frozen=True)
-class TrainingRun:
-    run_id: str
-    threshold: float
-    results: DataFrame
-
-    def register(self, versions: DataFrame, folder: str, model_name: str) -> int:
-        """Add the run's model to the registry's copy in ``folder``. Returns its version."""
-        artifact = ModelStore(versions.sparkSession, folder).path(self.run_id)
-        return Registry(versions, folder).register(model_name, self.run_id, artifact, self.threshold, datetime.now(UTC))
-
-
-def _only(rows: DataFrame, *split_names: str) -> DataFrame:
-    return rows.where(F.col("split_name").isin(*split_names))
-
-
-def _scores(model: ChurnModel, rows: DataFrame) -> DataFrame:
-    return model.score(rows).select("row_id", "split_name", F.col("label").alias("y"), F.col("probability").alias("p"))
-
-
-def _records(frame: DataFrame) -> list[dict]:
-    return [row.asDict() for row in collect_bounded(frame, 2 * MAX_LEVELS, "rows of run metadata")]
-
-
-def _trial_records(tuning: Tuning) -> list[dict]:
-    return [
-        {
-            **trial.settings,
-            "model_type": tuning.model.family,
-            "settings": json.dumps(trial.settings),
-            "mean_auc": trial.mean_auc,
-            "std_auc": trial.std_auc,
-            "is_best": trial is tuning.best,
-        }
-        for trial in tuning.trials
-    ]
-
-
-def run_training(spark: SparkSession, data: str, folder: str, settings: TrainingSettings, goals: Goals) -> TrainingRun:
-    """Tune, test and save a model. Its scores, reports, baseline and metadata go to ``runs/<run_id>``."""
-    family = settings.model_type
-    grid = settings_grid(family, settings.grid or (FULL_GRIDS.get(family) if settings.full_grid else None))
-    if settings.from_arff:
-        lines = materialize(arff_lines(spark, data).where(F.col("status") == "ok"))
-        population = prepare(lines.withColumn("row_id", F.xxhash64("file_path", "line_no")))
-    else:
-        population = customers(spark, data)
-    rows = split(population, settings.seed, folds=settings.folds)
-    tuning = tune(TrainingSet.of(_only(rows, "train"), settings.folds), family, grid, settings.seed)
-    store = ModelStore(spark, folder)
-    run_id = store.save(tuning.model)
-    run_folder = f"{folder}/runs/{run_id}"
-
-    scores, importances, baseline = concurrently(
-        spark,
-        lambda: save(_scores(tuning.model, _only(rows, "validation", "test")), f"{run_folder}/scores"),
-        lambda: save(tuning.model.importances(spark), f"{run_folder}/feature_importances"),
-        lambda: Baseline.build(_only(rows, "train"), run_folder),
-    )
-    ladder = metrics.score_ladder(scores, ["split_name"])
-    compared = save(compare_thresholds(_only(ladder, "validation"), ["split_name"], goals), f"{run_folder}/thresholds")
-    thresholds = {record["strategy"]: record for record in _records(compared)}
-    threshold = thresholds[CHOSEN_STRATEGY]["threshold"] if thresholds else metrics.DEFAULT_THRESHOLD
-    applied = F.when(F.col("split_name") == "test", threshold).otherwise(metrics.DEFAULT_THRESHOLD)
-    results = save(metrics.diagnose(ladder, ["split_name"], applied), f"{run_folder}/diagnostics")
-
-    sections = {"Results": results, "Thresholds": compared, "Features": importances.orderBy("rank")}
-    write_report(spark, f"{run_folder}/diagnostics.md", f"Training run {run_id}", sections)
-    metadata = {
-        "run_id": run_id,
-        "settings": asdict(settings) | {"best": tuning.best.settings},
-        "cross_validation": _trial_records(tuning),
-        "metrics": _records(results),
-        "features": {"numeric": NUMERIC, "categorical": CATEGORICAL},
-        "baseline": {name: _records(part) for name, part in vars(baseline).items()},
-        "thresholds": {"chosen": CHOSEN_STRATEGY, **thresholds},
-        "checksum": store.manifest(run_id)["checksum"],
+def _try_family(training: TrainingSet, validation: DataFrame, family: str, choices: dict | None, seed: int) -> dict:
+    """A family's line in the comparison."""
+    try:
+        started = time.perf_counter()
+        tuning = tune(training, family, settings_grid(family, choices), seed)
+        seconds = time.perf_counter() - started
+        ladder = metrics.score_ladder(held_out_scores(tuning.model, validation), ["split_name"])
+        measures = metrics.diagnose(ladder, ["split_name"]).first().asDict()
+    except Exception:
+        log.exception("Training %s failed.", family)
+        return {"model_type": family, "status": "failed"}
+    return {"model_type": family, "status": "ok", "cv_roc_auc": tuning.best.mean_auc, "seconds": seconds, **measures}
+
+
+def _mark_winners(lines: list[dict]) -> list[dict]:
+    finished = [line for line in lines if line["status"] == "ok"]
+    winners = {
+        "best_auc": max(finished, key=lambda line: line["roc_auc"] or 0, default=None),
+        "best_f1": max(finished, key=lambda line: line["f1"], default=None),
+        "fastest": min(finished, key=lambda line: line["seconds"], default=None),
     }
-    write_json(spark, f"{run_folder}/metadata.json", metadata)
-    return TrainingRun(run_id, threshold, results)
+    return [line | {mark: line is winner for mark, winner in winners.items()} for line in lines]
 
 
 def train_churn_model(
@@ -147,9 +71,9 @@ def train_churn_model(
     folder = output_folder(spark, output)
     run = run_training(spark, data, folder, settings, goals)
     if register:
-        run.register(read_table(spark, data, "model_versions"), folder, model_name)
+        run.register(Registry(read_table(spark, data, "model_versions"), folder), model_name)
     columns = ("split_name", "n", "threshold", *metrics.CONFUSION, *metrics.RATES, "roc_auc", "avg_precision")
-    return run.results.select(*columns)
+    return run.assessment.results.select(*columns)
 
 
 def compare_model_families(
@@ -162,30 +86,10 @@ def compare_model_families(
     """
     folder = output_folder(spark, output)
     rows = split(customers(spark, data), seed)
-    training = TrainingSet.of(_only(rows, "train"), FOLDS)
-
-    def assess(family: str) -> dict:
-        try:
-            started = time.perf_counter()
-            tuning = tune(training, family, settings_grid(family, (grids or {}).get(family)), seed)
-            seconds = time.perf_counter() - started
-            ladder = metrics.score_ladder(_scores(tuning.model, _only(rows, "validation")), ["split_name"])
-            measures = metrics.diagnose(ladder, ["split_name"]).first().asDict()
-        except Exception:
-            log.exception("Training %s failed.", family)
-            return {"model_type": family, "status": "failed"}
-        return {"model_type": family, "status": "ok", "cv_roc_auc": tuning.best.mean_auc, "seconds": seconds, **measures}
-
-    results = [assess(family) for family in FAMILIES]
-    finished = [result for result in results if result["status"] == "ok"]
-    marks = {"best_auc": (max, "roc_auc"), "best_f1": (max, "f1"), "fastest": (min, "seconds")}
-    for mark, (choose, measure) in marks.items():
-        winner = choose(finished, key=lambda result, measure=measure: result[measure] or 0, default=None)
-        for result in results:
-            result[mark] = result is winner
-    numbers = ", ".join(f"{name} double" for name in ("cv_roc_auc", *VALIDATION_MEASURES, "seconds"))
-    schema = f"model_type string, status string, {numbers}, {', '.join(f'{mark} boolean' for mark in marks)}"
-    table = save(small_frame(spark, results, schema), f"{folder}/model_comparison")
+    training = TrainingSet.of(only(rows, "train"), FOLDS)
+    validation, grids = only(rows, "validation"), grids or {}
+    lines = [_try_family(training, validation, family, grids.get(family), seed) for family in FAMILIES]
+    table = save(small_frame(spark, _mark_winners(lines), FAMILY_COMPARISON), f"{folder}/model_comparison")
     write_report(spark, f"{folder}/model_comparison.md", "Model families", {"Validation results": table})
     return table
 
@@ -204,18 +108,18 @@ def fit_logistic(spark: SparkSession, data: str, *, output: str | None = None) -
 def fit_boosted_trees(spark: SparkSession, data: str, *, output: str | None = None, seed: int = SEED) -> DataFrame:
     """Fit and save gradient-boosted trees on the train rows, and score all labelled customers."""
     rows = split(customers(spark, data), seed)
-    model = fit_model(TrainingSet.of(_only(rows, "train")), BOOSTED, seed=seed)
+    model = fit_model(TrainingSet.of(only(rows, "train")), BOOSTED, seed=seed)
     ModelStore(spark, output_folder(spark, output)).save(model)
     return model.score(rows).select("row_id", "label", "split_name", "probability")
 
 
 def grid_search_logistic(spark: SparkSession, data: str, *, output: str | None = None, seed: int = SEED) -> DataFrame:
     """Choose the logistic model's penalty and strength by cross-validation, and save the best refitted."""
-    training = TrainingSet.of(_only(split(customers(spark, data), seed), "train"), FOLDS)
+    training = TrainingSet.of(only(split(customers(spark, data), seed), "train"), FOLDS)
     tuning = tune(training, LOGISTIC, settings_grid(LOGISTIC, FULL_GRIDS[LOGISTIC]), seed)
     ModelStore(spark, output_folder(spark, output)).save(tuning.model)
-    records = [record | {"folds": FOLDS} for record in _trial_records(tuning)]
-    return small_frame(spark, records, "penalty string, c double, folds int, mean_auc double, std_auc double, is_best boolean")
+    records = [record | {"folds": FOLDS} for record in tuning.records()]
+    return small_frame(spark, records, LOGISTIC_TRIALS)
 
 
 def grid_search_trees(
@@ -226,14 +130,13 @@ def grid_search_trees(
     The full grids take 765 ensemble fits. ``grids`` maps a family to other settings to try.
     """
     folder = output_folder(spark, output)
-    training = TrainingSet.of(_only(split(customers(spark, data), seed), "train"), FOLDS)
+    training = TrainingSet.of(only(split(customers(spark, data), seed), "train"), FOLDS)
     records = []
     for family in (FOREST, BOOSTED):
         tuning = tune(training, family, settings_grid(family, (FULL_GRIDS | (grids or {}))[family]), seed)
         ModelStore(spark, f"{folder}/{family}").save(tuning.model)
-        records += _trial_records(tuning)
-    schema = "model_type string, settings string, mean_auc double, std_auc double, is_best boolean"
-    return save(small_frame(spark, records, schema), f"{folder}/tree_trials")
+        records += tuning.records()
+    return save(small_frame(spark, records, TREE_TRIALS), f"{folder}/tree_trials")
 
 
 def feature_importance(spark: SparkSession, data: str, *, seed: int = SEED) -> DataFrame:

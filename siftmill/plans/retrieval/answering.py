@@ -7,7 +7,7 @@ from siftmill.operators.retrieval import answers, grading
 from siftmill.operators.retrieval.hit_lists import enrich_hits
 from siftmill.operators.retrieval.language_models import ModelLoader
 from siftmill.operators.retrieval.offline_models import extractive_answerer, overlap_grader
-from siftmill.plans.retrieval.search import SearchSettings, serve_log
+from siftmill.plans.retrieval.search_log import SearchSettings, serve_log
 from siftmill.runtime import output_folder
 from siftmill.sources.outputs import save
 from siftmill.sources.tables import read_table

@@ -3,12 +3,12 @@
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.operators.retrieval import evaluation
 from siftmill.operators.retrieval.chunking import DEFAULT_STRATEGY, STRATEGIES
-from siftmill.operators.retrieval.fusion import SEARCH_KEY, fuse, pair_ranks
+from siftmill.operators.retrieval.fusion import SEARCH_KEY, fuse, fuse_at_depths, pair_ranks
 from siftmill.operators.retrieval.hit_lists import enrich_hits
 from siftmill.operators.retrieval.reranking import PairScorer, overlap_scorer, rerank
 from siftmill.operators.retrieval.serving import OVERFETCH_FACTOR
@@ -98,14 +98,12 @@ def evaluate_retrieval(
     skipped = questions.where(~question_sets.is_complete()).select(
         "question_no", question_sets.missing_fields().alias("missing_fields")
     )
-    as_one_set = questions.withColumns(
-        {"file_path": F.lit(test_set or data), "file_fault": F.lit(None).cast("string"), "item_no": F.col("question_no")}
-    )
+    findings = question_sets.validate_table(questions, test_set or data)
     results, *_ = concurrently(
         spark,
         lambda: save(_question_results(spark, data, questions, strategies), f"{folder}/question_results"),
         lambda: save(skipped, f"{folder}/skipped_questions", "json"),
-        lambda: save(question_sets.validate_sets(as_one_set), f"{folder}/test_set_findings", "json"),
+        lambda: save(findings, f"{folder}/test_set_findings", "json"),
     )
     return results.drop("error", "retrieved_doc_ids")
 
@@ -182,34 +180,18 @@ def overfetch_sweep(
     folder, settings = output_folder(spark, output), sorted(set(settings))
     scorer = scorer or overlap_scorer(read_stop_words(spark, data))
     searches = evaluation.as_queries(_searchable_questions(spark, data), [strategy], settings[-1])
+    texts, keys = passage_texts(spark, data, [strategy]), [*SEARCH_KEY, "overfetch_k"]
+
     started = time.perf_counter()
+    fused = fuse_at_depths(pair_ranks(*_both_rankings(spark, data, searches, [strategy])), settings, "overfetch_k")
     prepared = searches.select(*SEARCH_KEY, scorer.prepare(F.col("text")).alias("query"))
-    paired = pair_ranks(*_both_rankings(spark, data, searches, [strategy]))
-    paired = materialize(paired.join(prepared, list(SEARCH_KEY)))
+    candidates = materialize(fused.join(prepared, list(SEARCH_KEY)))
     searched = time.perf_counter()
 
-    k, each_setting, keys = F.col("overfetch_k"), F.explode(F.lit(settings)), [*SEARCH_KEY, "overfetch_k"]
-    sides = ["semantic_rank", "keyword_rank"]
-    fetched = (
-        paired.withColumn("overfetch_k", each_setting)
-        .withColumns({side: F.when(F.col(side) <= k, F.col(side)) for side in sides})
-        .dropna("all", subset=sides)
-    )
-    texts = passage_texts(spark, data, [strategy])
-    best = rerank(fuse(fetched, settings[-1], keys=keys).where(F.col("rank") <= k), keys, texts, scorer)
-    measured = evaluation.measure(searches.withColumn("overfetch_k", each_setting), best, keys, texts)
-    metrics = list(evaluation.DECIDING_METRICS)
-    per_question = save(measured.select("overfetch_k", "question_no", *metrics), f"{folder}/overfetch_questions")
+    at_each_setting = searches.withColumn("overfetch_k", F.explode(F.lit(settings)))
+    measured = evaluation.measure(at_each_setting, rerank(candidates, keys, texts, scorer), keys, texts)
+    results = measured.select("overfetch_k", "question_no", *evaluation.DECIDING_METRICS)
+    per_question = save(results, f"{folder}/overfetch_questions")
     timings = {"search_seconds": searched - started, "rerank_and_measure_seconds": time.perf_counter() - searched}
     write_json(spark, f"{folder}/overfetch_timings.json", {"settings": settings, **timings})
-
-    means = (
-        per_question.unpivot("overfetch_k", metrics, "metric", "value")
-        .groupBy("overfetch_k", "metric")
-        .agg(F.count("*").alias("questions"), F.avg("value").alias("mean_value"))
-    )
-    cases = [{"overfetch_k": setting, "metric": metric} for setting in settings for metric in metrics]
-    every_case = small_frame(spark, cases, "overfetch_k int, metric string")
-    place = F.row_number().over(Window.partitionBy("metric").orderBy(F.round("mean_value", 4).desc(), k))
-    comparison = every_case.join(means, every_case.columns, "left").fillna(0, ["questions"])
-    return save(comparison.withColumn("is_best", place == 1), f"{folder}/overfetch_comparison")
+    return save(evaluation.best_settings(per_question, "overfetch_k", settings), f"{folder}/overfetch_comparison")

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.functions.clock import instant
-from siftmill.functions.vectors import DIMENSION, is_usable
+from siftmill.functions.vectors import is_usable
 from siftmill.operators.retrieval import chunking
 from siftmill.operators.retrieval.chunk_store import ChunkStore, chunk_changes
-from siftmill.operators.retrieval.collections import (
+from siftmill.operators.retrieval.corpus import latest_revisions
+from siftmill.operators.retrieval.embedding import Encoder, hashing_encoder
+from siftmill.operators.retrieval.keyword_search import Analyzer, passage_postings, weigh_terms
+from siftmill.operators.retrieval.search_store import (
     KEYWORDS,
     VECTORS,
     SearchStore,
@@ -18,9 +21,6 @@ from siftmill.operators.retrieval.collections import (
     repair_collections,
     screen_vectors,
 )
-from siftmill.operators.retrieval.corpus import latest_revisions
-from siftmill.operators.retrieval.embedding import Encoder, hashing_encoder
-from siftmill.operators.retrieval.keyword_search import Analyzer, passage_postings, weigh_terms
 from siftmill.plans.retrieval.inputs import passage_texts
 from siftmill.runtime import concurrently, output_folder, spread
 from siftmill.sources.outputs import save
@@ -114,6 +114,13 @@ def keyword_term_weights(spark: SparkSession, data: str, *, stem: bool = False)
     return weights
 
 
+def keyword_index_stats(spark: SparkSession, data: str, *, stem: bool = False) -> DataFrame:
+    """Size up each strategy's keyword index: its passages, distinct terms, postings and tokens."""
+    postings = passage_postings(passage_texts(spark, data), Analyzer(read_stop_words(spark, data), stem))
+    _, totals = weigh_terms(postings)
+    return totals
+
+
 def build_search_index(
     spark: SparkSession,
     data: str,
@@ -139,20 +146,7 @@ def build_search_index(
     collections = store.collections.read().where(F.col("strategy").isin(list(strategies)))
     if unbuilt := store.pending(KEYWORDS, strategies):
         store.write_keywords(spread(collections), Analyzer(stop_words, stem), unbuilt)
-
-    read = documents.agg(F.count("*").alias("doc_count")).withColumn("strategy", F.explode(F.lit(sorted(set(strategies)))))
-    chunks = collections.groupBy("strategy").agg(
-        F.count("*").alias("chunk_count"),
-        F.count("embedding").alias("vector_count"),
-        F.max(F.array_size("embedding")).alias("dimension"),
-        F.avg("word_count").alias("mean_words"),
-    )
-    keyword_counts = ("term_count", "posting_count", "token_count")
-    return (
-        read.join(chunks, "strategy", "left")
-        .join(store.keywords().totals.select("strategy", *keyword_counts), "strategy", "left")
-        .fillna({"dimension": DIMENSION, **dict.fromkeys(("chunk_count", "vector_count", *keyword_counts), 0)})
-    )
+    return store.describe(strategies, documents.count())
 
 
 def refresh_search_index(

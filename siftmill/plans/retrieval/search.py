@@ -1,91 +1,28 @@
 """Jobs that prepare queries and rank passages for them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.functions.text import excerpt, has_text
-from siftmill.functions.vectors import DIMENSION
-from siftmill.operators.retrieval import queries, serving
+from siftmill.operators.retrieval import queries
 from siftmill.operators.retrieval.chunking import DEFAULT_STRATEGY
-from siftmill.operators.retrieval.cluster_index import ClusterIndex
-from siftmill.operators.retrieval.collections import SearchStore, strategy_counts
-from siftmill.operators.retrieval.embedding import Encoder, hashing_encoder
+from siftmill.operators.retrieval.cluster_index import TARGET_RECALL, ClusterIndex
 from siftmill.operators.retrieval.evaluation import as_queries
 from siftmill.operators.retrieval.fusion import DEFAULT_ALPHA, fuse, pair_ranks
-from siftmill.operators.retrieval.hit_lists import attach_hits, explode_hits, with_texts
-from siftmill.operators.retrieval.keyword_search import KeywordIndex
+from siftmill.operators.retrieval.hit_lists import explode_hits
 from siftmill.operators.retrieval.language_models import ModelLoader
 from siftmill.operators.retrieval.reranking import RERANK_LIMIT, PairScorer, overlap_scorer, rerank
+from siftmill.operators.retrieval.search_store import strategy_counts
+from siftmill.operators.retrieval.serving import OVERFETCH_FACTOR
 from siftmill.operators.retrieval.vector_search import nearest_of_type, nearest_passages
 from siftmill.plans.retrieval.inputs import keyword_index, passage_texts
-from siftmill.runtime import concurrently, materialize, output_folder, small_frame
+from siftmill.plans.retrieval.search_log import SearchSettings, read_searches, serve_log
+from siftmill.runtime import concurrently, output_folder
 from siftmill.sources.outputs import Output, save
-from siftmill.sources.tables import SCHEMAS, read_stop_words, read_table
+from siftmill.sources.tables import read_stop_words, read_table
 
 VECTOR_TOP_K = 20
 KEYWORD_TOP_K = 50
-SEARCH_OPTIONS = ("strategy", "search_mode", "top_k", "alpha")
-
-
-@dataclass(frozen=True)
-class SearchSettings:
-    """Which searches are served, and how.
-
-    ``index`` is the output folder of an indexing job; without it, the table of passages is indexed
-    for this run. ``ask`` gives texts to search for instead of the search log. Those, and with
-    ``encode_queries`` the logged ones too, go through ``encoder``, which must be the index's.
-    ``strategy``, ``search_mode``, ``top_k`` and ``alpha`` apply where a search does not set its own.
-    """
-
-    index: str | None = None
-    ask: Sequence[str] = ()
-    strategy: str = DEFAULT_STRATEGY
-    search_mode: str = "hybrid"
-    top_k: int = serving.DEFAULT_TOP_K
-    alpha: float = DEFAULT_ALPHA
-    rewrite: bool = True
-    rerank: bool = True
-    overfetch_k: int = serving.OVERFETCH_K
-    encode_queries: bool = False
-    dimension: int = DIMENSION
-    encoder: Encoder | None = None
-    scorer: PairScorer | None = None
-    rewrite_model: ModelLoader | None = None
-
-
-def _searches(spark: SparkSession, data: str, settings: SearchSettings) -> DataFrame:
-    typed = [{"query_id": number, "asked_at": 0, "query_text": text} for number, text in enumerate(settings.ask, 1)]
-    searches = small_frame(spark, typed, SCHEMAS["search_log"]) if typed else read_table(spark, data, "search_log")
-    return searches.fillna({name: getattr(settings, name) for name in SEARCH_OPTIONS})
-
-
-def serve_log(spark: SparkSession, data: str, settings: SearchSettings) -> tuple[DataFrame, DataFrame]:
-    """The ranked results of the search log, and its searches with those results and their texts as hits."""
-    stop_words = read_stop_words(spark, data)
-
-    def prepare_searches() -> DataFrame:
-        rewritten = queries.rewrite(_searches(spark, data, settings), settings.rewrite, settings.rewrite_model)
-        searches = rewritten.withColumn("text", queries.normalized(F.col("rewritten")))
-        if settings.encode_queries or settings.ask:
-            encoder = settings.encoder or hashing_encoder(stop_words)
-            searches = searches.withColumn("embedding", encoder(F.col("text")))
-        return materialize(searches.select("query_id", "query_text", "text", "embedding", *SEARCH_OPTIONS))
-
-    def open_indexes() -> tuple[DataFrame, KeywordIndex | None]:
-        if settings.index is None:
-            return read_table(spark, data, "passages"), keyword_index(spark, data)
-        store = SearchStore(spark, settings.index)
-        return store.collections.read(), store.keywords()
-
-    searches, (passages, keywords) = concurrently(spark, prepare_searches, open_indexes)
-    scorer = (settings.scorer or overlap_scorer(stop_words)) if settings.rerank else None
-    results = materialize(serving.serve(searches, passages, keywords, scorer, settings.overfetch_k, settings.dimension))
-    fields = ["rank", "search_mode", "chunk_id", "doc_id", "score", "content", "text_length"]
-    asked = searches.select("query_id", "strategy", "query_text", F.col("text").alias("searched_text"))
-    return results, attach_hits(asked, with_texts(results, passages), ["query_id"], fields)
 
 
 def _questions_everywhere(spark: SparkSession, data: str, depth: int) -> DataFrame:
@@ -118,26 +55,21 @@ def vector_search(spark: SparkSession, data: str, *, top_k: int = VECTOR_TOP_K)
 
 def vector_search_filtered(spark: SparkSession, data: str) -> DataFrame:
     """Serve the logged searches that ask for one document type, down to their minimum similarity."""
-    searches = (
-        read_table(spark, data, "search_log")
-        .where(F.col("doc_type").isNotNull())
-        .withColumns({"strategy": serving.chosen_strategy(), "depth": F.coalesce("top_k", F.lit(VECTOR_TOP_K))})
-    )
+    logged = read_table(spark, data, "search_log").fillna({"strategy": DEFAULT_STRATEGY, "top_k": VECTOR_TOP_K})
+    searches = logged.where(F.col("doc_type").isNotNull()).withColumnRenamed("top_k", "depth")
     return nearest_of_type(searches, read_table(spark, data, "passages")).drop("strategy")
 
 
 def vector_search_approx(
-    spark: SparkSession, data: str, *, output: str | None = None, top_k: int = 10, recall: float = 0.96
+    spark: SparkSession, data: str, *, output: str | None = None, top_k: int = 10, recall: float = TARGET_RECALL
 ) -> DataFrame:
     """Build and save a cluster index, then find near passages for the whole search log through it.
 
     Each search reads as many clusters as it takes to find about ``recall`` of the true neighbours.
     """
-    index = ClusterIndex.build(read_table(spark, data, "passages"), f"{output_folder(spark, output)}/cluster_index")
-    searches = read_table(spark, data, "search_log").withColumns(
-        {"strategy": serving.chosen_strategy(), "depth": F.lit(top_k)}
-    )
-    found = index.search(searches, index.probes_for(searches, recall))
+    index = ClusterIndex.build(read_table(spark, data, "passages"), output_folder(spark, output))
+    searches = read_table(spark, data, "search_log").fillna({"strategy": DEFAULT_STRATEGY})
+    found = index.search(searches.withColumn("depth", F.lit(top_k)), recall)
     return found.select("query_id", "chunk_id", "rank", "doc_id", "score")
 
 
@@ -145,7 +77,7 @@ def hybrid_search(
     spark: SparkSession, data: str, *, top_k: int = VECTOR_TOP_K, alpha: float = DEFAULT_ALPHA
 ) -> DataFrame:
     """Fuse each test question's vector and keyword rankings; ``alpha`` weighs the vector side."""
-    questions = _questions_everywhere(spark, data, serving.OVERFETCH_FACTOR * top_k)
+    questions = _questions_everywhere(spark, data, OVERFETCH_FACTOR * top_k)
     semantic, keyword = concurrently(
         spark,
         lambda: nearest_passages(questions, read_table(spark, data, "passages")),
@@ -219,7 +151,7 @@ def search_batch(
     """
     folder = output_folder(spark, output)
     results, searches = serve_log(spark, data, settings)
-    blank = _searches(spark, data, settings).where(~has_text(F.col("query_text")))
+    blank = read_searches(spark, data, settings).where(~has_text(F.col("query_text")))
     concurrently(
         spark,
         lambda: save(searches, f"{folder}/search_results", "json"),

@@ -79,5 +79,6 @@ def slo_weekly_report(
     if any(day.weekday() for day in mondays):
         raise ValueError("Name each week by its Monday.")
     start, end = instant(str(mondays[0])), instant(str(mondays[-1] + timedelta(weeks=1)))
-    report.replace(map(str, mondays), objectives.weekly_compliance(logged.where((logged.ts >= start) & (logged.ts < end))))
+    in_range = logged.where((F.col("ts") >= start) & (F.col("ts") < end))
+    report.replace(map(str, mondays), objectives.weekly_compliance(in_range))
     return report.read()

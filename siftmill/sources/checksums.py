@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import first_rule, once
-from siftmill.functions.json_values import json_object, json_string, utf8_text
+from siftmill.functions.json_values import is_string, json_object, utf8_text
 from siftmill.runtime import collect_bounded
 from siftmill.sources.files import read_state, scan_files, write_json
 
@@ -27,14 +27,14 @@ def verify_files(files: DataFrame) -> DataFrame:
 
     Files are digested where they are read, so only digests and paths are shuffled.
     """
-    path, content = F.col("file_path"), F.col("content")
+    path, content, stated = F.col("file_path"), F.col("content"), F.col("manifest.checksum")
     digests = {"sha256": F.sha2(content, 256), "sha1": F.sha1(content), "md5": F.md5(content)}
     manifests = (
         files.where(path.endswith(MANIFEST_SUFFIX))
         .select(path, once(json_object(utf8_text(content), "checksum variant, algorithm string")).alias("manifest"))
         .select(
             F.left(path, F.length(path) - len(MANIFEST_SUFFIX)).alias("file_path"),
-            json_string(F.col("manifest.checksum")).alias("checksum"),
+            F.when(is_string(stated), stated.cast("string")).alias("checksum"),
             F.coalesce("manifest.algorithm", F.lit("sha256")).alias("algorithm"),
         )
     )

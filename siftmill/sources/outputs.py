@@ -77,7 +77,7 @@ class Output:
 
 
 class PartitionedOutput(Output):
-    """A table with one folder per value of a column, whose partitions are replaced one by one."""
+    """A table with one folder per value of a non-null column, whose partitions are replaced one by one."""
 
     def __init__(self, spark: SparkSession, folder: str, column: str):
         super().__init__(spark, folder)
@@ -94,6 +94,10 @@ class PartitionedOutput(Output):
     def drop(self, value: str) -> None:
         self.replace([value], self.read().limit(0))
 
+    def _load(self, version: dict) -> DataFrame:
+        # Spark reads the partition of an empty text back as null.
+        return super()._load(version).fillna("", [self.column])
+
     def _combine(self, versions: list[dict]) -> DataFrame:
         column, replaced, parts = F.col(self.column), set(), []
         for version in versions:

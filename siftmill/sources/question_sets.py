@@ -90,3 +90,9 @@ def validate_sets(items: DataFrame) -> DataFrame:
         .agg(*(count.cast("int").alias(name) for name, count in findings.items()))
         .select("file_path", status.alias("status"), *findings)
     )
+
+
+def validate_table(questions: DataFrame, name: str) -> DataFrame:
+    """The findings of ``validate_sets`` for a table of questions, taken as one file of this name."""
+    place = {"file_path": F.lit(name), "file_fault": F.lit(None).cast("string"), "item_no": F.col("question_no")}
+    return validate_sets(questions.withColumns(place))

@@ -14,7 +14,12 @@ from siftmill.streaming.feeds import Feed
 
 
 def score_requests_stream(
-    spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed(), model: ModelChoice = ModelChoice()
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    feed: Feed = Feed(),
+    model: ModelChoice = ModelChoice(),
 ) -> DataFrame:
     """Validate and score prediction requests as they arrive, answering each exactly once.
 

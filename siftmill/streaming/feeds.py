@@ -72,7 +72,8 @@ class Feed:
 
         After a stop it may see a batch again, so it must be idempotent.
         """
-        self._start(changes, changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), folder)
+        writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+        self._start(changes, writer, folder)
         if not list_names(changes.sparkSession, f"{folder}/checkpoint/commits"):
             apply(changes.sparkSession.createDataFrame([], changes.schema))
 

@@ -9,7 +9,9 @@ from siftmill.sources.tables import read_stop_words
 from siftmill.streaming.feeds import Feed
 
 
-def index_documents_stream(spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def index_documents_stream(
+    spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Keep the chunk store and its postings current as document revisions arrive, in any order."""
     folder = f"{output_folder(spark, output)}/live_index"
     store = ChunkStore(spark, folder, Analyzer(read_stop_words(spark, data)))

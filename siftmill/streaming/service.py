@@ -9,10 +9,12 @@ from siftmill.sources.outputs import KeyedOutput, Output
 from siftmill.streaming.feeds import Feed
 
 
-def _calls(spark: SparkSession, data: str, feed: Feed, *columns: str | Column, wanted: Column | None = None) -> DataFrame:
+def _calls(
+    spark: SparkSession, data: str, feed: Feed, *columns: str | Column, wanted: Column | bool = True
+) -> DataFrame:
     """Each wanted call once. Filtering comes first, so the other calls leave no state."""
-    log = feed.read(spark, data, "service_log")
-    return feed.once_each((log if wanted is None else log.where(wanted)).select("log_id", "ts", *columns), "log_id", "ts")
+    log = feed.read(spark, data, "service_log").where(F.lit(wanted))
+    return feed.once_each(log.select("log_id", "ts", *columns), "log_id", "ts")
 
 
 def request_rate_stream(spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
@@ -24,14 +26,21 @@ def request_rate_stream(spark: SparkSession, data: str, *, output: str | None =
 def error_rate_stream(spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Track the rolling five-minute server-error rate of predictions against the 0.1% objective."""
     predictions = _calls(spark, data, feed, "status_code", wanted=F.col("endpoint") == calls.PREDICT)
-    return feed.upsert(calls.rolling_error_rates(predictions), f"{output_folder(spark, output)}/error_rates", ["window_start"])
+    rates = calls.rolling_error_rates(predictions)
+    return feed.upsert(rates, f"{output_folder(spark, output)}/error_rates", ["window_start"])
 
 
 def slow_requests_stream(
-    spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed(), seconds: float = calls.SLOW_SECONDS
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    feed: Feed = Feed(),
+    seconds: float = calls.SLOW_SECONDS,
 ) -> DataFrame:
     """Append every call that took too long to a stored log, as it arrives."""
-    slow = _calls(spark, data, feed, "endpoint", "client_ip", "status_code", "duration_s", wanted=calls.is_slow(seconds))
+    columns = ("endpoint", "client_ip", "status_code", "duration_s")
+    slow = _calls(spark, data, feed, *columns, wanted=calls.is_slow(seconds))
     return feed.append(slow, f"{output_folder(spark, output)}/slow_requests")
 
 
@@ -44,7 +53,9 @@ def over_limit_clients_stream(
     return feed.upsert(calls.clients_over_limit(identified), f"{output_folder(spark, output)}/clients_over_limit", keys)
 
 
-def alert_episodes_stream(spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def alert_episodes_stream(
+    spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Keep a table of the episodes in which high latency or errors persisted, or drift was detected.
 
     Each micro-batch evaluates again only the days that its calls reach, so a late call can still
@@ -62,7 +73,8 @@ def alert_episodes_stream(spark: SparkSession, data: str, *, output: str | None
         spans.upsert(alerts.true_spans(recent).join(days, spans.keys, "semi"), clearing=days)
         episodes.write(alerts.episodes(spans.read()))
 
-    feed.run(alerts.tick_counts(_calls(spark, data, feed, "endpoint", "error_type", "duration_s", "drift")), folder, apply)
+    logged = _calls(spark, data, feed, "endpoint", "error_type", "duration_s", "drift")
+    feed.run(alerts.tick_counts(logged), folder, apply)
     return episodes.read()
 
 

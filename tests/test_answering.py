@@ -10,14 +10,14 @@ from tests.support import assert_same_rows, by_key, rows, stated_rows
 
 VERDICTS = {
     "Score: 4\nExplanation: It follows the text.\n\nMore.": (4, "score", "It follows the text."),
-    "subSCORE :: 4.5 because it is well put": (4.5, "score", ".5 because it is well put"),
+    "subSCORE\u00a0:: 4.5 because it is well put": (4.5, "score", ".5 because it is well put"),
     "Rating 2, or 3.5 out of 5": (3.5, "fraction", "Rating 2, or 3.5 out of 5"),
     "10/50": (5, "fraction", "10/50"),
     "accurate 0": (1, "rating", "accurate 0"),
     "v2 é3 6 (4)": (4, "digit", "v2 é3 6 (4)"),
     " Score: 2\nExplanation: Thin. ": (2, "score", "Score: 2\nExplanation: Thin."),
     "No idea.": (3, "default", "No idea."),
-    " \n": (3, "default", "Empty LLM response"),
+    "\u2003\n": (3, "default", "Empty LLM response"),
 }
 
 
@@ -53,7 +53,9 @@ def test_grading_prompts_hold_question_context_and_reply(spark, any_data):
     assert len(endings) == len({ending for _, ending in endings}) == 4
 
 
-@pytest.mark.parametrize("name", ["resolve_citations", "format_answers", "ranking_metrics", "topic_coverage", "rerank_hits"])
+@pytest.mark.parametrize(
+    "name", ["resolve_citations", "format_answers", "ranking_metrics", "topic_coverage", "rerank_hits"]
+)
 def test_odd_hits_and_marks(spark, tables, data, name):
     texts = {"a": "x" * 1966 + " Spans", "b": "two", "c": None, "long": "y" * 3000}
     tables.add("passages", [{"chunk_id": key, "strategy": "s", "content": text} for key, text in texts.items()])
@@ -63,7 +65,14 @@ def test_odd_hits_and_marks(spark, tables, data, name):
     lists = [None, [], [None, b], [a, b, c], [long, b], [b | {"doc_id": ""}, {"chunk_id": "gone", "doc_id": "E"}, b, b]]
     replies = [(None, None), ("[02][1] [1, 2] [0] [2] [1234567890] [3]", None), ("[1]", "")]
     log = [
-        {"answer_id": 10 * i + j, "question_no": 1 + j // 2, "strategy": "s", "hits": hits, "reply": text, "error_text": error}
+        {
+            "answer_id": 10 * i + j,
+            "question_no": 1 + j // 2,
+            "strategy": "s",
+            "hits": hits,
+            "reply": text,
+            "error_text": error,
+        }
         for i, hits in enumerate(lists)
         for j, (text, error) in enumerate(replies)
     ]

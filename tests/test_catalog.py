@@ -8,7 +8,13 @@ from siftmill.sources.tables import SCHEMAS
 from siftmill.statements import FILES
 from tests.support import Tables, assert_same_rows, rows, stated_rows
 
-NEED_TRAINING_ROWS = {"train_churn_model", "fit_boosted_trees", "grid_search_logistic", "grid_search_trees", "feature_importance"}
+NEED_TRAINING_ROWS = {
+    "train_churn_model",
+    "fit_boosted_trees",
+    "grid_search_logistic",
+    "grid_search_trees",
+    "feature_importance",
+}
 
 
 @pytest.fixture(scope="module")

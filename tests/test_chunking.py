@@ -35,7 +35,13 @@ def ids(row, index):
 
 def semantic_chunks(data, limit):
     return [
-        {"method": method, **ids(row, index), "content": text, "unit_count": len(units), "word_count": len(text.split())}
+        {
+            "method": method,
+            **ids(row, index),
+            "content": text,
+            "unit_count": len(units),
+            "word_count": len(text.split()),
+        }
         for row in current(data)
         for method in ("sentence", "paragraph")
         for index, units in enumerate(packed(row["content"], method, limit))
@@ -68,7 +74,9 @@ def hierarchical_chunks(data, limit):
 @pytest.fixture
 def jumbled(tables):
     draw = random.Random(7)
-    pieces = ["Aa", "b", "(c+)", "É", "\U0001f331", ".", "!", " ", " ", " ", "\n", "\r\n", "\n \n", " ", ". Z"]
+    pieces = [
+        "Aa", "b", "(c+)", "É", "\U0001f331", ".", "!", " ", " ", "\u00a0", "\n", "\r\n", "\n \n", "\u2003", ". Z"
+    ]
     headings = ["Aa", "b", "(c+)", "absent", "", None, "\U0001f331"]
     documents = [
         document(f"d{number}", "".join(draw.choices(pieces, k=number % 60)), draw.choices(headings, k=number % 5))

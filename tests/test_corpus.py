@@ -14,8 +14,16 @@ PAGE_TEXTS = {
     "priority": ("<article>a</article><main>m<div class='wide body'>b</div></main>", "div.body", "b"),
     "first": ("<MAIN>one</MAIN><main>two</main>", "main", "one"),
     "removed_container": ("<body><nav><main>menu</main></nav><article>a</article></body>", "article", "a"),
-    "whole_words": ("<main><div class=sidebar-wide>a</div><div class='x sidebar'>b</div><p class=sidebar>c", "main", "a c"),
-    "both_classes": ("<main><div class=admonition>a</div><div class='sphx-glr-download-link-note admonition'>b", "main", "a"),
+    "whole_words": (
+        "<main><div class=sidebar-wide>a</div><div class='x sidebar'>b</div><p class=sidebar>c",
+        "main",
+        "a c",
+    ),
+    "both_classes": (
+        "<main><div class=admonition>a</div><div class='sphx-glr-download-link-note admonition'>b",
+        "main",
+        "a",
+    ),
     "nested": ("<main><div class=related><div>x</div>y</div>z</main>", "main", "z"),
     "unclosed": ("<main><section><nav>menu</section>text<p>more", "main", "text more"),
     "breaks": ("<main>a<!-- <b>x</b> -->b<script>if (a < 2) f('<p>')</script>c<br>d</i>e</main>", "main", "a b c d e"),
@@ -29,7 +37,11 @@ PAGE_TEXTS = {
 }
 OUTLINES = {
     "link_mark": ("<h1>Fit <b>it</b><a class=headerlink>#</a></h1>", "Fit it#", "Fit it"),
-    "menu": ("<nav><h1>Menu</h1></nav><main><h2> A  b </h2></main><h3>Out</h3><h2>Out</h2><h4>x</h4>", "Menu", "A b\nOut\nOut"),
+    "menu": (
+        "<nav><h1>Menu</h1></nav><main><h2> A  b </h2></main><h3>Out</h3><h2>Out</h2><h4>x</h4>",
+        "Menu",
+        "A b\nOut\nOut",
+    ),
     "empty_h1": ("<title>t</title><h1> </h1>", "", ""),
     "suffix": ("<title>A | b &#8212; ZORVIK 1.0 | docs</title>", "A | b", ""),
     "lengths": (f"<h2>{'x' * 199}</h2><h2>{'y' * 200}</h2>", "Untitled Document", "x" * 199),
@@ -90,7 +102,9 @@ def test_preprocessing_types_filters_and_counts(spark, tables, output):
     assert state["pages"] == 8 and state["documents"] == len(documents) == 7 - state["failed_pages"]
     assert {path: documents[path]["doc_type"] for path in types} == types
     assert documents["apis/a.html.html"]["doc_id"] == documents["apis\\a.html.html"]["doc_id"] == "apis__a.html"
-    assert {path.name for path in Path(output).glob("processed/*/doc_type=*")} == {f"doc_type={t}" for t in types.values()}
+    assert {
+        path.name for path in Path(output).glob("processed/*/doc_type=*")
+    } == {f"doc_type={t}" for t in types.values()}
 
 
 def test_preprocessing_skips_finished_work_and_redoes_damaged_work(spark, small_data, output):
@@ -124,8 +138,20 @@ def json_files(data, folder):
 
 
 def test_document_store_against_plain_parsing(spark, tables, data):
-    odd = ["{}", '{"doc_id": "a"} x', '{"doc_id": "a"}{}', "[{}]", "null", "{'doc_id': 'a'}", '{"title": "a", "title": "b"}']
-    odd += ['{"content": "\\ud83c\\udf31", "metadata": {"sections": null}, "more": {"a": 1, "a": 2}}', '{"doc_id": "a",', "{},{}"]
+    odd = [
+        "{}",
+        '{"doc_id": "a"} x',
+        '{"doc_id": "a"}{}',
+        "[{}]",
+        "null",
+        "{'doc_id': 'a'}",
+        '{"title": "a", "title": "b"}',
+    ]
+    odd += [
+        '{"content": "\\ud83c\\udf31", "metadata": {"sections": null}, "more": {"a": 1, "a": 2}}',
+        '{"doc_id": "a",',
+        "{},{}",
+    ]
     tables.add_files({f"processed/odd/{number}.json": text for number, text in enumerate(odd)})
     expected = []
     for path, document in json_files(tables.copy(data, "data_files"), "processed/"):
@@ -177,7 +203,7 @@ def test_test_set_validation(spark, tables, output):
         "no_questions": ({"questions": {"id": "a"}, "version": 1}, [0, 0, 0, 0, 0, 0]),
         "empty": ({"questions": [None, 7, item(category=None)]}, [0, 3, 0, 0, 0, 0]),
         "duplicate_ids": ({"questions": [item(), item(question=""), item(id="A")]}, [3, 0, 1, 1, 0, 0]),
-        "blank_question": ({"questions": [item(question=" \n")]}, [1, 0, 0, 1, 0, 0]),
+        "blank_question": ({"questions": [item(question="\u00a0\n")]}, [1, 0, 0, 1, 0, 0]),
         "valid": ({"questions": [item(expected_topics=[], relevant_doc_ids=[]), {}]}, [1, 1, 0, 0, 1, 1]),
     }
     data = tables.add_files({f"evaluation/{status}.json": json.dumps(value) for status, (value, _) in sets.items()})

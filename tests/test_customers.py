@@ -35,9 +35,13 @@ REQUESTS = {
     body(total_charges=600.01): "total_charges:too_high",
     body(total_charges=1e9, tenure=1.5): "tenure:type",
     body(total_charges=1e9, monthly_charges=0): "monthly_charges:value",
-    body(tenure="12", gender=7, partner=True, contract=["One year"]): "contract:type,gender:type,partner:type,tenure:type",
+    body(
+        tenure="12", gender=7, partner=True, contract=["One year"]
+    ): "contract:type,gender:type,partner:type,tenure:type",
     body(senior_citizen=True, monthly_charges="NaN"): "monthly_charges:type,senior_citizen:type",
-    body(gender="male", payment_method="Cash", senior_citizen=2): "gender:value,payment_method:value,senior_citizen:value",
+    body(
+        gender="male", payment_method="Cash", senior_citizen=2
+    ): "gender:value,payment_method:value,senior_citizen:value",
     body(gender=None).replace('"partner"', '"Partner"'): "gender:missing,partner:missing",
     **dict.fromkeys([None, "", "null", "7", f"[{body()}]", body()[:-1], body() + "x", body() * 2], "body:malformed"),
     body().replace('"', "'"): "body:malformed",
@@ -75,9 +79,11 @@ def test_alignment_warns_once_per_finding(spark, any_data, output):
 
 def test_charges_as_text(spark, tables):
     cases = {" 12.5 ": 12.5, "-3": -3, "+.5e1": 5, "7.": 7}
-    cases |= dict.fromkeys(["", " ", "NaN", "inf", "1,000", "$5", "1e999", "0x1p3", "5d", "5\n", "\t5", "٥", None])
+    cases |= dict.fromkeys(["", " ", "NaN", "inf", "1,000", "$5", "1e999", "0x1p3", "5d", "5\n", "\t5", "\u0665", None])
     data = tables.add("subscribers", [{"row_id": number, "total_charges": text} for number, text in enumerate(cases)])
-    assert [row["total_charges"] for row in rows(preparation.prepare_subscribers(spark, data), "row_id")] == [*cases.values()]
+    assert [
+        row["total_charges"] for row in rows(preparation.prepare_subscribers(spark, data), "row_id")
+    ] == [*cases.values()]
 
 
 def test_a_missing_column_is_a_failure_of_its_own(spark, small_data):
@@ -109,7 +115,9 @@ x,1,month-to-month,c"""
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_arff_quoting_and_bad_lines(spark, tables, output, monkeypatch, line_end):
     monkeypatch.setattr(arff, "LINES_PER_BLOCK", 3)
-    data = tables.add_files({"dataset/a.arff": ARFF.replace("\n", line_end), "dataset/b.arff": "@relation r", "dataset/c.arff": ""})
+    data = tables.add_files(
+        {"dataset/a.arff": ARFF.replace("\n", line_end), "dataset/b.arff": "@relation r", "dataset/c.arff": ""}
+    )
     found = preparation.load_arff_files(spark, data, output=output).orderBy("line_no")
     assert list(map(tuple, found.select("line_no", "status", "tenure", "contract", "customer_id").collect())) == [
         (9, "ok", 15, "One year", "a, 'b' \\"),
@@ -171,7 +179,9 @@ def test_the_split_depends_only_on_rows_and_seed(spark, tables, data):
 
 def test_encoding_odd_columns(spark, tables):
     common = {"monthly_charges": 0.1, "churn": "No"}
-    subscribers = [common | {"gender": gender, "tenure": tenure} for gender, tenure in [("b", 1), ("", 2), (None, None)]]
+    subscribers = [
+        common | {"gender": gender, "tenure": tenure} for gender, tenure in [("b", 1), ("", 2), (None, None)]
+    ]
     subscribers.append({"gender": "unseen", "partner": "Yes", "senior_citizen": 1, "monthly_charges": 2.1})
     data = tables.add("subscribers", [row | {"row_id": number} for number, row in enumerate(subscribers)])
     found = rows(preparation.encode_features(spark, data), "row_id")

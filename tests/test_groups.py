@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from siftmill.operators.groups import exact_quantile, running_totals, with_group_minimum
+from siftmill.operators.groups import exact_quantile, look_up, running_totals, with_group_minimum
 from tests.support import by_key, rows
 
 
@@ -15,7 +15,9 @@ from tests.support import by_key, rows
 def counts():
     draw = random.Random(1)
     sizes = {"hot": 3000, "pair": 2, "single": 1}
-    return [(group, draw.lognormvariate(0, 4), draw.randint(1, 9)) for group, size in sizes.items() for _ in range(size)]
+    return [
+        (group, draw.lognormvariate(0, 4), draw.randint(1, 9)) for group, size in sizes.items() for _ in range(size)
+    ]
 
 
 def test_running_totals_match_a_plain_scan(spark, many_partitions, counts):
@@ -29,11 +31,24 @@ def test_running_totals_match_a_plain_scan(spark, many_partitions, counts):
 
 @pytest.mark.parametrize("q", [0, 0.25, 0.5, 0.99, 1])
 def test_quantiles_match_numpy(spark, many_partitions, counts, q):
-    ladder = running_totals(spark.createDataFrame(counts, "name string, value double, n long"), ["name"], F.col("value"), ["n"])
-    for group, found in by_key(ladder.groupBy("name").agg(exact_quantile("value", "n", q).alias("q")), "name", "q").items():
+    ladder = running_totals(
+        spark.createDataFrame(counts, "name string, value double, n long"), ["name"], F.col("value"), ["n"]
+    )
+    for group, found in by_key(
+        ladder.groupBy("name").agg(exact_quantile("value", "n", q).alias("q")), "name", "q"
+    ).items():
         assert found == pytest.approx(np.quantile([v for name, v, n in counts if name == group for _ in range(n)], q))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_spreads_a_hot_key_and_loses_nothing(spark, many_partitions, how):
+    facts = spark.range(9000).withColumn("key", F.when(F.col("id") < 4000, 0).when(F.col("id") < 8990, F.col("id")))
+    table = spark.range(8000).select(F.col("id").alias("key"), (-F.col("id")).alias("value")).hint("merge")
+    joined = look_up(facts, table, ["key"], ["id"], how)
+    assert by_key(joined, "id", "value") == by_key(facts.join(table, "key", how), "id", "value")
+    assert max(row["count"] for row in rows(joined.groupBy(F.spark_partition_id()).count())) < 3000
+
+
 def test_every_row_gets_its_groups_minimum(spark):
     frame = spark.range(500).withColumn("name", F.when(F.col("id") < 400, "hot").otherwise("void"))
     marked = with_group_minimum(frame, "name", F.when(F.col("id").between(123, 399), F.col("id")), "least", "id")

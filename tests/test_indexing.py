@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftmill.operators.retrieval.chunk_store import ChunkStore
-from siftmill.operators.retrieval.collections import SearchStore
 from siftmill.operators.retrieval.embedding import hashing_encoder, model_encoder
+from siftmill.operators.retrieval.search_store import SearchStore
 from siftmill.plans.retrieval import indexing
 from siftmill.sources.outputs import load
 from siftmill.sources.tables import read_table
@@ -84,7 +84,9 @@ def test_index_counts_match_the_chunks(spark, any_data):
     expected = []
     for strategy, chunks in chunkings.items():
         texts = [chunk["content"] for chunk in rows(chunks)]
-        terms = [[w for w in re.findall(r"\w\w+", text.lower()) if w.isascii() and w not in stop_words] for text in texts]
+        terms = [
+            [w for w in re.findall(r"\w\w+", text.lower()) if w.isascii() and w not in stop_words] for text in texts
+        ]
         expected.append(
             {
                 "strategy": strategy,
@@ -156,6 +158,7 @@ def test_a_stopped_merge_can_be_run_again(spark, data, output, monkeypatch):
         patch.setattr(store.documents, "upsert", stop)
         store.merge(revisions)
     store.merge(revisions)
-    assert_same_rows(store.chunks.read().drop("overlap").select(*stated_rows(data, "chunk_fixed")[0]), stated_rows(data, "chunk_fixed"))
+    expected = stated_rows(data, "chunk_fixed")
+    assert_same_rows(store.chunks.read().select(*expected[0]), expected)
     assert {row["action"] for row in rows(indexing.refresh_search_index(spark, data, output=output))} == {"unchanged"}
     assert spark.read.parquet(str(max(Path(output, "chunks").iterdir()))).isEmpty()

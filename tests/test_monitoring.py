@@ -18,13 +18,17 @@ from tests.support import assert_same_rows, at, by_key, rows, stated_rows
 def post_batches(tables, batches):
     bodies = [(batch, body) for batch, records in enumerate(batches) for body in records]
     common = {"endpoint": "/drift", "posted_at": at()}
-    records = [common | {"record_id": n, "batch_id": batch, "body": json.dumps(body)} for n, (batch, body) in enumerate(bodies)]
+    records = [
+        common | {"record_id": n, "batch_id": batch, "body": json.dumps(body)} for n, (batch, body) in enumerate(bodies)
+    ]
     return tables.add("posted_records", records)
 
 
 def test_stability_index(spark, tables):
     tables.add("subscribers", [{"row_id": number, "gender": value} for number, value in enumerate("AAAAB")])
-    data = post_batches(tables, [[{"gender": value} for value in batch] for batch in ("AAAAB", "ABBBB", "A", ["A", None])])
+    data = post_batches(
+        tables, [[{"gender": value} for value in batch] for batch in ("AAAAB", "ABBBB", "A", ["A", None])]
+    )
     found = by_key(monitoring.drift_categorical(spark, data), "batch_id")
     assert (found[0]["psi"], found[0]["reason"]) == (pytest.approx(0, abs=1e-12), "stable")
     assert (found[1]["psi"], found[1]["drifted"]) == (pytest.approx(1.2 * math.log(4)), True)
@@ -42,7 +46,9 @@ def test_numeric_drift_by_moments_and_by_shape(spark, many_partitions, tables):
         "drift_detected_by_relative_change": [61],
         "insufficient_data": [None, "50"],
     }
-    data = post_batches(tables, [*([{"monthly_charges": value} for value in batch] for batch in batches.values()), [{}, []]])
+    data = post_batches(
+        tables, [*([{"monthly_charges": value} for value in batch] for batch in batches.values()), [{}, []]]
+    )
     assert by_key(monitoring.drift_ks_test(spark, data), "batch_id", "reason") == dict(enumerate(list(batches)[:4]))
     assert by_key(monitoring.drift_numeric(spark, data), "batch_id", "reason")[4] == "insufficient_data"
     tables.add("model_versions", [])
@@ -79,14 +85,23 @@ def test_sketched_latency_percentiles(spark, data_root):
         if call["seconds"] is not None:
             durations[call["client_ip"] or "unknown", call["endpoint"]].append(call["seconds"])
     found = rows(reports.latency_percentiles_approx(spark, data))
-    assert {(row["client_ip"], row["endpoint"]): row["calls"] for row in found} == {k: len(v) for k, v in durations.items()}
+    assert {
+        (row["client_ip"], row["endpoint"]): row["calls"] for row in found
+    } == {k: len(v) for k, v in durations.items()}
     for row in found:
         estimates = {0.5: row["p50"], 0.95: row["p95"], 0.99: row["p99"]}
         assert_within_rank_error(durations[row["client_ip"], row["endpoint"]], estimates)
 
 
 @pytest.mark.parametrize(
-    "name", ["latency_histogram", "latency_bucket_quantiles", "latency_percentiles", "prediction_distribution", "slo_weekly_report"]
+    "name",
+    [
+        "latency_histogram",
+        "latency_bucket_quantiles",
+        "latency_percentiles",
+        "prediction_distribution",
+        "slo_weekly_report",
+    ],
 )
 def test_values_on_bucket_and_window_edges(spark, tables, name):
     values = [0.0, -0.0, 0.005, 0.1, 0.3, 0.1 + 0.2, 1.0, 10.0, 11.0, -1.0, math.inf, math.nan, None]

@@ -14,11 +14,11 @@ from siftmill.catalog import JOBS
 from siftmill.functions.stemming import stem
 from siftmill.operators.retrieval import sharding
 from siftmill.operators.retrieval.cluster_index import ClusterIndex
-from siftmill.operators.retrieval.collections import SearchStore
 from siftmill.operators.retrieval.keyword_search import Analyzer
 from siftmill.operators.retrieval.reranking import model_scorer
+from siftmill.operators.retrieval.search_store import SearchStore
 from siftmill.plans.retrieval import indexing, search
-from siftmill.plans.retrieval.search import SearchSettings
+from siftmill.plans.retrieval.search_log import SearchSettings
 from siftmill.sources.outputs import load
 from siftmill.sources.tables import read_stop_words, read_table
 from siftmill.statements import expand
@@ -41,7 +41,13 @@ def passage(number, content, embedding=None, strategy="fixed"):
 
 
 def logged(query_id, text, reply=None, **options):
-    return {"query_id": query_id, "asked_at": at(minutes=query_id), "query_text": text, "rewrite_reply": reply, **options}
+    return {
+        "query_id": query_id,
+        "asked_at": at(minutes=query_id),
+        "query_text": text,
+        "rewrite_reply": reply,
+        **options,
+    }
 
 
 @pytest.fixture
@@ -55,7 +61,10 @@ def tiny_tiles(monkeypatch):
 def copies(tables, data):
     """A third of the passages are one text and vector, and the common word's weight is negative."""
     vectors = np.random.default_rng(3).normal(size=(300, 64)).tolist()
-    passages = [passage(n, "common twin", vectors[0]) if n % 3 == 0 else passage(n, f"common w{n % 7}", vectors[n]) for n in range(300)]
+    passages = [
+        passage(n, "common twin", vectors[0]) if n % 3 == 0 else passage(n, f"common w{n % 7}", vectors[n])
+        for n in range(300)
+    ]
     tables.add("passages", [*passages, passage(0, "common", vectors[1], "lone"), passage(0, None, None, "void")])
     searches = [
         logged(len(mode) * 100 + n, text, embedding=vectors[n], search_mode=mode, doc_type="api", **options)
@@ -75,7 +84,10 @@ def copies(tables, data):
 
 
 @settings(deadline=None, database=None)
-@given(arrays(float, (4, 9), elements=st.sampled_from([-np.inf, -1, 0, 0.5, 0.5 + 2e-10, 0.5 + 9e-10, 3e6])), st.integers(1, 12))
+@given(
+    arrays(float, (4, 9), elements=st.sampled_from([-np.inf, -1, 0, 0.5, 0.5 + 2e-10, 0.5 + 9e-10, 3e6])),
+    st.integers(1, 12),
+)
 def test_a_shard_keeps_exactly_the_best_cells(scores, depth):
     expected = {
         (row, column)
@@ -133,7 +145,17 @@ def test_approximate_search_finds_most_true_neighbours(spark, any_data, output):
     assert all(row["score"] == pytest.approx(cosines[row["query_id"], row["chunk_id"]]) for row in found)
     assert max(Counter(row["query_id"] for row in found).values()) == 10
     assert sum(row["score"] >= tenth[row["query_id"]] - 1e-9 for row in found) >= 0.9 * 10 * len(tenth)
-    assert ClusterIndex.load(spark, f"{output}/cluster_index").passages.count() == len(stated_rows(any_data, "usable_passages"))
+    assert ClusterIndex.load(spark, output).passages.count() == len(stated_rows(any_data, "usable_passages"))
+
+
+def test_a_log_can_be_served_through_the_cluster_index(spark, data, output):
+    def semantic_hits(results):
+        return {(row["query_id"], row["chunk_id"]) for row in results if row["search_mode"] == "semantic"}
+
+    ClusterIndex.build(read_table(spark, data, "passages"), output)
+    exact = semantic_hits(stated_rows(data, "search_batch"))
+    found = semantic_hits(rows(search.search_batch(spark, data, settings=SearchSettings(cluster_index=output))))
+    assert len(found & exact) >= 0.9 * len(exact)
 
 
 def test_stored_indexes_serve_and_fall_back_to_vectors(spark, data, output):
@@ -147,7 +169,9 @@ def test_stored_indexes_serve_and_fall_back_to_vectors(spark, data, output):
     expected = [row for row in stated_rows(data, "search_batch") if row["query_id"] in fixed]
     assert_same_rows([row for row in found if row["query_id"] in fixed], expected)
     assert {row["search_mode"] for row in found if row["query_id"] not in fixed} == {"semantic"}
-    saved, rejected = (rows(load(spark, f"{output}/{name}", "json")) for name in ("search_results", "rejected_searches"))
+    saved, rejected = (
+        rows(load(spark, f"{output}/{name}", "json")) for name in ("search_results", "rejected_searches")
+    )
     assert rejected and len(saved) + len(rejected) == len(table_rows(data, "search_log"))
     assert sum(len(row["hits"]) for row in saved) == len(found)
 
@@ -171,7 +195,9 @@ def test_a_failing_scorer_affects_only_its_own_answer(spark, tables):
     tables.add("passages", [passage(number, "x" * number) for number in (1, 3)])
     tables.add("eval_questions", [{"question_no": 1, "question": "fine"}, {"question_no": 2, "question": "fail"}])
     tables.add("answer_log", [{"answer_id": n, "question_no": n, "strategy": "fixed", "hits": hits} for n in (1, 2, 3)])
-    found = rows(search.rerank_hits(spark, tables.folder, top_k=2, scorer=model_scorer(lambda: by_length)), "answer_id", "rank")
+    found = rows(
+        search.rerank_hits(spark, tables.folder, top_k=2, scorer=model_scorer(lambda: by_length)), "answer_id", "rank"
+    )
     assert [(row["old_rank"], row["score"], row["reranked"]) for row in found] == [
         (3, 3.0, True),
         (1, 1.0, True),
@@ -211,7 +237,9 @@ def test_a_live_model_is_asked_only_on_cache_misses(spark, tables, tmp_path, out
 def test_the_cache_is_the_same_in_any_order_of_instalments(spark, data, tmp_path, output):
     log = table_rows(data, "search_log")
     for number, instalment in enumerate([log[2::3], log[::3], log[1::3], log[::3]]):
-        cache = search.rewrite_cache_merge(spark, Tables(tmp_path / str(number)).add("search_log", instalment), output=output)
+        cache = search.rewrite_cache_merge(
+            spark, Tables(tmp_path / str(number)).add("search_log", instalment), output=output
+        )
     assert_same_rows(cache, stated_rows(data, "rewrite_cache_merge"))
 
 
@@ -222,8 +250,10 @@ def test_excerpts_at_their_boundaries(spark, tables):
         ("x" * 701 + ". " + "y" * 400, "sentence"),
         ("x" * 998 + ". y", "sentence"),
         ("x" * 999 + ". y", "hard"),
-        (" " + "x " * 600, "hard"),
+        (" " + "x\u00a0" * 600, "hard"),
     ]
     data = tables.add("passages", [passage(number, text) for number, (text, _) in enumerate(cases)])
-    assert by_key(search.passage_excerpts(spark, data), "chunk_id", "cut") == {f"c{n}": c[1] for n, c in enumerate(cases)}
+    assert by_key(
+        search.passage_excerpts(spark, data), "chunk_id", "cut"
+    ) == {f"c{n}": c[1] for n, c in enumerate(cases)}
     assert_same_rows(search.passage_excerpts(spark, data), stated_rows(data, "passage_excerpts"))

@@ -7,8 +7,10 @@ import random
 import pytest
 
 from siftmill.catalog import JOBS
+from siftmill.operators.churn.registry import Registry
 from siftmill.plans.churn import assessment, serving
 from siftmill.sources.outputs import load
+from siftmill.sources.tables import read_table
 from tests.support import assert_same_rows, at, by_key, rows, stated_rows, table_rows
 
 STAGES = ["None", "Staging", "Production", "Archived"]
@@ -19,7 +21,11 @@ def replayed(versions):
     result, queue = {}, []
     for row in versions:
         key, requests = (row["model_name"], row["model_version"]), row["stage_requests"] or []
-        good = [(r["requested_at"], key, place, r["stage"]) for place, r in enumerate(requests) if r and r["requested_at"] and r["stage"] in STAGES]
+        good = [
+            (r["requested_at"], key, place, r["stage"])
+            for place, r in enumerate(requests)
+            if r and r["requested_at"] and r["stage"] in STAGES
+        ]
         stages = {"old_stage": row["stage"], "new_stage": row["stage"]}
         counts = {"accepted": len(good), "rejected": len(requests) - len(good)}
         result[key] = {"model_name": key[0], "model_version": key[1], **stages, **counts}
@@ -39,10 +45,20 @@ def version(number, name="churn_model", stage="Production", **fields):
 
 def test_promotions_match_a_replay(spark, tables, any_data, output):
     draw = random.Random(5)
-    choices = [None, *({"requested_at": when, "stage": s} for when in (None, at(), at(days=1)) for s in (*STAGES, "production", None))]
+    choices = [
+        None,
+        *(
+            {"requested_at": when, "stage": s}
+            for when in (None, at(), at(days=1))
+            for s in (*STAGES, "production", None)
+        ),
+    ]
     tables.add(
         "model_versions",
-        [version(n % 4, f"m{n // 4}", draw.choice(STAGES), stage_requests=draw.choices(choices, k=n % 5)) for n in range(400)],
+        [
+            version(n % 4, f"m{n // 4}", draw.choice(STAGES), stage_requests=draw.choices(choices, k=n % 5))
+            for n in range(400)
+        ],
     )
     data = tables.copy(any_data, "model_versions")
     expected = replayed(table_rows(data, "model_versions"))
@@ -54,6 +70,18 @@ def test_promotions_match_a_replay(spark, tables, any_data, output):
         serving.registry_promote(spark, data, output=output, version=1, stage="Live")
 
 
+def test_a_deleted_version_stays_gone_and_keeps_its_number(spark, tables, output):
+    data = tables.add("model_versions", [version(1), version(2)])
+    registry = Registry(read_table(spark, data, "model_versions"), output)
+    registry.delete("churn_model", 2)
+    assert registry.promote().count() == 1
+    assert registry.register("churn_model", "run", "folder", 0.3, at()) == 3
+    latest = by_key(serving.registry_latest(spark, data, registry=output), "stage", "model_version")
+    assert latest == {"Production": 1, "None": 3}
+    with pytest.raises(ValueError, match="no version 2"):
+        registry.delete("churn_model", 2)
+
+
 def test_checksum_statuses(spark, tables, caplog):
     content = b"made-up model bytes"
     sha256, md5 = hashlib.sha256(content).hexdigest(), hashlib.md5(content).hexdigest()
@@ -75,7 +103,14 @@ def test_checksum_statuses(spark, tables, caplog):
     assert [record.levelname for record in caplog.records if "model files" in record.message] == ["ERROR", "WARNING"]
 
 
-SCORING_JOBS = ["score_subscribers", "score_requests", "score_requests_stream", "flag_top_risk", "drift_prediction", "drift_report"]
+SCORING_JOBS = [
+    "score_subscribers",
+    "score_requests",
+    "score_requests_stream",
+    "flag_top_risk",
+    "drift_prediction",
+    "drift_report",
+]
 
 
 @pytest.mark.parametrize("name", SCORING_JOBS)
@@ -98,7 +133,13 @@ def test_odd_terms_or_no_production_model(spark, tables, small_data, stage, name
 
 def test_a_budget_is_a_count_or_a_share(spark, small_data):
     assert serving.flag_top_risk(spark, small_data, count=7, share=None).count() == 7
-    for budget in ({"count": 7}, {"share": None}, {"share": 1.0}, {"count": 0, "share": None}, {"count": 300, "share": None}):
+    for budget in (
+        {"count": 7},
+        {"share": None},
+        {"share": 1.0},
+        {"count": 0, "share": None},
+        {"count": 300, "share": None},
+    ):
         with pytest.raises(ValueError):
             serving.flag_top_risk(spark, small_data, **budget)
 
@@ -112,7 +153,12 @@ def odd_scores(tables):
         "no_positives": [(0, 0.7), (0, -0.0), (0, 0.0)],
         "near_ties": [(1, 0.6), (0, 0.6 - 5e-11), (0, 0.1), (1, 0.1), (0, 0.1)],
     }
-    scores = [{"run_id": run, "split_name": name, "y": y, "p": p} for run in runs for y, p in runs[run] for name in ("validation", "test")]
+    scores = [
+        {"run_id": run, "split_name": name, "y": y, "p": p}
+        for run in runs
+        for y, p in runs[run]
+        for name in ("validation", "test")
+    ]
     return tables.add("holdout_scores", [*scores, {"run_id": "untuned", "split_name": "test", "y": 1, "p": 0.5}])
 
 

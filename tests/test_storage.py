@@ -37,10 +37,10 @@ def test_a_failed_write_leaves_the_last_good_version(spark, output):
 
 def test_partitions_are_replaced_and_dropped_one_by_one(spark, output):
     table = PartitionedOutput(spark, output, "key")
-    table.write(pairs(spark, ("a", 1), ("b/c=d", 2), ("e", 3)))
+    table.write(pairs(spark, ("a", 1), ("b/c=d", 2), ("e", 3), ("", 4)))
     table.replace(["b/c=d"], pairs(spark, ("b/c=d", 20), ("a", 10)))
     table.drop("e")
-    assert contents(table) == [("a", 1), ("b/c=d", 20)]
+    assert contents(table) == [("", 4), ("a", 1), ("b/c=d", 20)]
 
 
 def test_upserts_replace_whole_keys_and_survive_compaction(spark, output, monkeypatch):

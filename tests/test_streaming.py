@@ -61,14 +61,18 @@ def test_late_calls_extend_and_cancel_an_episode_across_midnight(spark, tables,
         return [(row["started_at"], row["fired_at"], row["last_true_at"]) for row in found]
 
     assert episodes([call(1, at(minutes=-2), error_type="boom")]) == []
-    assert episodes([call(2, at(minutes=-2, microseconds=1), error_type="boom")]) == [(at(minutes=-2), at(minutes=3), at(minutes=3))]
+    assert episodes(
+        [call(2, at(minutes=-2, microseconds=1), error_type="boom")]
+    ) == [(at(minutes=-2), at(minutes=3), at(minutes=3))]
     assert episodes([call(number, at(minutes=1)) for number in range(3, 201)]) == []
 
 
 def test_a_late_detection_moves_all_later_triggers(spark, tables, output):
     def triggers(times):
         calls = [call(log_id, ts, drift={"prediction": True}) for log_id, ts in times.items()]
-        found = rows(service.retrain_triggers_stream(spark, tables.add("service_log", calls), output=output), "trigger_no")
+        found = rows(
+            service.retrain_triggers_stream(spark, tables.add("service_log", calls), output=output), "trigger_no"
+        )
         assert_same_rows(found, stated_rows(tables.folder, "retrain_triggers_stream"))
         return [(row["log_id"], row["suppressed"]) for row in found]
 
@@ -85,4 +89,6 @@ def test_a_lateness_bound_changes_nothing_for_rows_within_it(spark, tables, smal
     for part in (arriving[: len(arriving) // 2], arriving[len(arriving) // 2 - 5 :]):
         tables.add(SOURCES[name], part)
     data = tables.copy(small_data, "subscribers", "model_versions")
-    assert_same_rows(JOBS[name](spark, data, feed=Feed(files_per_batch=1, max_lateness="4 days")), stated_rows(data, name))
+    assert_same_rows(
+        JOBS[name](spark, data, feed=Feed(files_per_batch=1, max_lateness="4 days")), stated_rows(data, name)
+    )

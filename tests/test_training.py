@@ -13,7 +13,7 @@ from siftmill.operators.churn.splitting import split
 from siftmill.operators.churn.training import TrainingSet, fit_model
 from siftmill.plans.churn import monitoring, serving, training
 from siftmill.plans.churn.inputs import ModelChoice, customers, labelled_customers
-from siftmill.plans.churn.training import TrainingSettings
+from siftmill.plans.churn.training_run import TrainingSettings
 from siftmill.sources.checksums import ChecksumMismatch
 from siftmill.sources.outputs import load
 from tests.support import by_key, rows, stated_rows, table_rows
@@ -97,7 +97,9 @@ def test_training_end_to_end(spark, data, output):
     assert metadata["checksum"] == store.manifest()["checksum"] and len(metadata["thresholds"]) == 6
     assert metadata["baseline"]["target"][0]["n_samples"] + len(scores) == labelled_customers(spark, data).count()
 
-    version = 1 + max(row["model_version"] for row in table_rows(data, "model_versions") if row["model_name"] == "churn_model")
+    version = 1 + max(
+        row["model_version"] for row in table_rows(data, "model_versions") if row["model_name"] == "churn_model"
+    )
     serving.registry_promote(spark, data, output=output, version=version, stage="Production")
     served = by_key(serving.score_subscribers(spark, data, model=ModelChoice(registry=output)), "row_id")
     assert [served[row_id]["probability"] for row_id in scores.row_id] == list(scores.p)
@@ -162,9 +164,15 @@ def test_drift_retrains_once_and_deploys_nothing(spark, data, output):
     first, again = run(LOGISTIC), run(LOGISTIC)
     versions = [row for row in table_rows(data, "model_versions") if row["model_name"] == "churn_model"]
     trained = max(row["created_at"] for row in versions)
-    drifted = sorted((row["posted_at"], row["batch_id"]) for row in stated_rows(data, "drift_report") if row["overall_drift"])
+    drifted = sorted(
+        (row["posted_at"], row["batch_id"]) for row in stated_rows(data, "drift_report") if row["overall_drift"]
+    )
     due = [batch for posted, batch in drifted if (posted - trained.replace(tzinfo=None)).total_seconds() > 86_400]
-    assert (first["last_trained_at"], first["drifted_batches"], first["trigger_batch_id"]) == (trained, len(drifted), due[0])
+    assert (
+        first["last_trained_at"],
+        first["drifted_batches"],
+        first["trigger_batch_id"],
+    ) == (trained, len(drifted), due[0])
     assert (first["new_version"], first["new_stage"]) == (1 + max(row["model_version"] for row in versions), "None")
     assert first["retrained"] and first["roc_auc"] >= 0.78
     assert not again["retrained"] and again["new_version"] is None
