@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siftmill.functions.columns import bind, first_rule, or_empty
+from siftmill.functions.columns import bind, finite, first_rule, or_empty
 
 # Unicode's White_Space characters, as text and as Java pattern classes.
 WHITE_SPACE = (
@@ -122,6 +122,12 @@ def excerpt(text: Column, max_length: int = 1000) -> Column:
     )
 
 
+def two_decimals(number: Column) -> Column:
+    """A double as C's '%.2f' prints it. Java's own format rounds the shortest decimal form instead."""
+    special = first_rule([(F.isnan(number), "nan"), (number > 0, "inf"), (number < 0, "-inf")])
+    return F.coalesce(F.call_function("format_number", finite(number), F.lit("0.00")), special)
+
+
 def fill_template(template: str, **fields: Column) -> Column:
     """Put columns into the ``{name}`` places of a template. Null reads as empty."""
     parts = []

@@ -1,5 +1,6 @@
 """Per-group operations that stay spread out when one group holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from siftmill.functions.columns import constant
 from siftmill.runtime import materialize, shuffle_width
 
-HOT_KEY_SHARE = 0.005
+MAX_HOT_KEYS = 1000
+SALTS_PER_PARTITION = 4
+MIN_ROWS_PER_SALT = 100
 FIRST, LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -24,14 +27,18 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str) -> DataFrame:
     """An inner or left join of ``rows`` to a ``table`` that may be too large to broadcast.
 
-    A first pass over the keys, in bounded memory, finds all that hold over HOT_KEY_SHARE of the rows.
-    Those rows are salted by the columns ``salt_by``, and only their partners are repeated per salt.
+    A first pass sketches the most frequent keys. Their rows are salted by the columns ``salt_by``
+    into portions well below a partition's size, and only their partners are repeated per salt.
     """
-    key, salts = F.xxhash64(*keys), shuffle_width(rows)
-    frequent = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = F.array_contains(constant(frequent, "array<bigint>"), key)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*salt_by), F.lit(salts))).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    key = F.xxhash64(*keys)
+    frequent, total = rows.agg(F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS)), F.count("*")).first()
+    portion = max(total / (SALTS_PER_PARTITION * shuffle_width(rows)), MIN_ROWS_PER_SALT)
+    hot = [{"key": item, "salts": math.ceil(count / portion)} for item, count in frequent if count > portion]
+    if not hot:
+        return rows.join(table, list(keys), how)
+    salts = F.coalesce(F.map_from_entries(constant(hot, "array<struct<key bigint, salts int>>"))[key], F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -40,7 +47,7 @@ def with_group_minimum(rows: DataFrame, key: str, value: Column, name: str, row_
 
     Rows are salted by ``row_id``; only one partial minimum per salt meets the others of its key.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(4 * shuffle_width(rows))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS_PER_PARTITION * shuffle_width(rows))))
     partial = salted.groupBy(key, "_salt").agg(F.min(value).alias(name))
     minima = partial.withColumn(name, F.min(name).over(Window.partitionBy(key)))
     return salted.join(minima, [key, "_salt"]).drop("_salt")

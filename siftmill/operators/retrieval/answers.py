@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import bind, first_rule
-from siftmill.functions.text import fill_template, or_blank
+from siftmill.functions.text import fill_template, or_blank, two_decimals
 from siftmill.operators.retrieval.language_models import ModelLoader, call_model
 from siftmill.runtime import shuffle_width
 
@@ -14,7 +14,7 @@ CITATION_MARK = r"\[([0-9]{1,9})\]"
 # The fixed wording of source headers and final answers.
 SOURCE_HEADER = "[{number}] (Source: {doc_id})\n"
 SOURCES_HEADING = "\n\nSources:"
-SOURCE_LINE = "\n[%d] %s (strategy: %s, relevance: %.2f)"
+SOURCE_LINE = "\n[%d] %s (strategy: %s, relevance: %s)"
 ERROR_PREFIX = "Error: Failed to generate answer. "
 UNKNOWN_DOCUMENT = "unknown"
 
@@ -102,7 +102,7 @@ def with_final_answers(answers: DataFrame) -> DataFrame:
     known = F.filter(cited, lambda citation: citation.known)
 
     def source_line(citation: Column) -> Column:
-        score = F.coalesce(citation.score, F.lit(0.0))
+        score = two_decimals(F.coalesce(citation.score, F.lit(0.0)))
         return F.format_string(SOURCE_LINE, citation.citation_no, _document_name(citation), "strategy", score)
 
     source_list = F.concat(F.lit(SOURCES_HEADING), F.array_join(F.transform(known, source_line), ""))

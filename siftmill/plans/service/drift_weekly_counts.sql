@@ -1,5 +1,7 @@
 WITH checks AS (
-    SELECT *, coalesce(drift.numeric_features, 0) AS numbers, coalesce(drift.categorical_features, 0) AS categories
+    SELECT
+        *, coalesce(drift.numeric_features, 0)::BIGINT AS numbers,
+        coalesce(drift.categorical_features, 0) AS categories
     FROM {{distinct_calls}}
     WHERE drift IS NOT NULL
 )

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from siftmill.session import build_session
+from tests.mangling import mangled_copy
 from tests.support import Tables
 
 
@@ -38,9 +39,11 @@ def small_data(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def any_data(request, data_root) -> str:
-    """The usual tables and, where they are at hand, their copy with nulls and repeats."""
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "mangled"])
+def any_data(request, spark, data_root, tmp_path_factory) -> str:
+    """The usual tables, their copy with nulls and repeats where that is at hand, and a mangled copy."""
+    if request.param == "mangled":
+        return mangled_copy(str(data_root / "sf0.01"), Tables(tmp_path_factory.mktemp("mangled")))
     folder = data_root / request.param
     if request.param == "odd" and not folder.is_dir():
         pytest.skip("There is no folder of odd tables.")

@@ -61,7 +61,7 @@ def test_odd_hits_and_marks(spark, tables, data, name):
     tables.add("passages", [{"chunk_id": key, "strategy": "s", "content": text} for key, text in texts.items()])
     judged = {"expected_topics": ["spans TWO", "", None, "two", "two"], "relevant_doc_ids": ["D", "D", None, "", "E"]}
     tables.add("eval_questions", [{"question_no": 1, "question": "two two spans", **judged}])
-    a, b, c, long = ({"chunk_id": key, "doc_id": "D", "score": 0.126} for key in texts)
+    a, b, c, long = ({"chunk_id": key, "doc_id": "D", "score": 0.745} for key in texts)
     lists = [None, [], [None, b], [a, b, c], [long, b], [b | {"doc_id": ""}, {"chunk_id": "gone", "doc_id": "E"}, b, b]]
     replies = [(None, None), ("[02][1] [1, 2] [0] [2] [1234567890] [3]", None), ("[1]", "")]
     log = [
