@@ -29,12 +29,16 @@ BY_RELATIVE_CHANGE = "drift_detected_by_relative_change"
 
 @dataclass(frozen=True)
 class Limits:
-    """From where a change counts as drift."""
+    """From where a change counts as drift.
+
+    Changes are relative to the signed baseline, so a negative mean never drifts unless ``by_magnitude`` is set.
+    """
 
     relative_change: float = 0.2
     psi: float = PSI_BANDS["moderate_drift"]
     rate_change: float = 0.1
     p_value: float = 0.05
+    by_magnitude: bool = False
 
 
 def profile(records: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
@@ -71,7 +75,8 @@ def numeric_drift(profiles: DataFrame, keys: Sequence[str], moments: DataFrame,
     """How far each batch's means and deviations lie from the baseline's, relative to those."""
 
     def change(name: str) -> Column:
-        return F.try_divide(F.abs(F.col(f"current_{name}") - F.col(name)), F.col(name) + ZERO_GUARD)
+        scale = F.abs(name) if limits.by_magnitude else F.col(name)
+        return F.try_divide(F.abs(F.col(f"current_{name}") - F.col(name)), scale + ZERO_GUARD)
 
     drifted = F.coalesce(F.greatest(change("mean"), change("std")) > limits.relative_change, F.lit(False))
     reason = first_rule([(F.col("n") == 0, "insufficient_data"), (drifted, BY_RELATIVE_CHANGE)], "stable")

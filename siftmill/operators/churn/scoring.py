@@ -63,7 +63,9 @@ class ServingModel:
     def load(cls, versions: DataFrame, model_name: str = MODEL_NAME, stage: str = PRODUCTION) -> "ServingModel":
         """The highest version of a model in a stage: its saved artifact, or else the terms in its entry."""
         candidates = versions.where((F.col("model_name") == model_name) & (F.col("stage") == stage))
-        entry = candidates.orderBy(F.desc("model_version"), F.desc("run_id")).first()
+        entry = candidates.drop("created_at", "stage_requests").orderBy(
+            F.desc("model_version"), F.desc("run_id")
+        ).first()
         if entry is None:
             return cls(None, DEFAULT_THRESHOLD, lambda rows: rows.withColumn("probability", F.lit(None).cast("double")))
         threshold = DEFAULT_THRESHOLD if entry.threshold is None else entry.threshold

@@ -10,6 +10,7 @@ from siftmill.functions.columns import constant
 from siftmill.runtime import materialize, shuffle_width
 
 MAX_HOT_KEYS = 1000
+MAX_FILTER_HASHES = 1_000_000
 SALTS_PER_PARTITION = 4
 MIN_ROWS_PER_SALT = 100
 FIRST, LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -29,9 +30,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Seq
 
     A first pass sketches the most frequent keys. Their rows are salted by the columns ``salt_by``
     into portions well below a partition's size, and only their partners are repeated per salt.
+    If that pass finds few rows, their key hashes filter the table first, so the rest of it never moves.
     """
     key = F.xxhash64(*keys)
     frequent, total = rows.agg(F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS)), F.count("*")).first()
+    if total <= MAX_FILTER_HASHES:
+        table = table.join(F.broadcast(rows.select(key.alias("_wanted"))), key == F.col("_wanted"), "semi")
     portion = max(total / (SALTS_PER_PARTITION * shuffle_width(rows)), MIN_ROWS_PER_SALT)
     hot = [{"key": item, "salts": math.ceil(count / portion)} for item, count in frequent if count > portion]
     if not hot:

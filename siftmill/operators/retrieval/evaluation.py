@@ -20,9 +20,9 @@ REPORTED_METRICS = ("recall_5", "recall_10", "recall_20", "mrr", "ndcg_10", "top
 DECIDING_METRICS = ("recall_10", "mrr", "ndcg_10", "topic_coverage")
 
 
-def question_error() -> Column:
+def question_error(dimension: int) -> Column:
     """Why a question cannot be searched; null if it can."""
-    faulty = F.concat(F.lit("faulty embedding: "), vector_fault(F.col("embedding")))
+    faulty = F.concat(F.lit("faulty embedding: "), vector_fault(F.col("embedding"), dimension))
     return F.when(~has_text(F.col("question")), "blank question").otherwise(faulty)
 
 

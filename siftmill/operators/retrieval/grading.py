@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.columns import first_rule, total
 from siftmill.functions.text import SPACE, WORD_CHARACTER, fill_template, has_text, strip
-from siftmill.operators.retrieval.hit_lists import enrich_hits
 from siftmill.operators.retrieval.language_models import ModelLoader, call_model
 from siftmill.runtime import shuffle_width
 
@@ -99,15 +98,18 @@ LABELLED_EXPLANATION = rf"(?is)explanation{GAP}(.*?)(?:\n\n|\z)"
 TEXT_AFTER_SCORE = rf"(?is)score{GAP}[0-9]++(.*)"
 
 
-def grading_prompts(answers: DataFrame, questions: DataFrame, passages: DataFrame) -> DataFrame:
-    """One row of (answer_id, strategy, criterion, context, prompt) per gradable answer and criterion."""
-    gradable = answers.where(F.col("error_text").isNull() & (F.size("hits") > 0) & (F.col("reply") != ""))
-    shown = enrich_hits(gradable.withColumn("hits", F.slice("hits", 1, CONTEXT_HITS)), passages, ["content"])
+def gradable(answers: DataFrame) -> DataFrame:
+    """The answers that have a reply and sources, with only the hits that a judge is shown."""
+    answered = answers.where(F.col("error_text").isNull() & (F.size("hits") > 0) & (F.col("reply") != ""))
+    return answered.withColumn("hits", F.slice("hits", 1, CONTEXT_HITS))
+
+
+def grading_prompts(answers: DataFrame) -> DataFrame:
+    """One prompt per criterion for ``gradable`` answers that have their question and their hits' content."""
     rubrics = F.create_map(*(F.lit(text) for pair in RUBRICS.items() for text in pair))
     fields = {name: F.col(name) for name in ("question", "context", "reply", "criterion", "rubric")}
     return (
-        shown.join(questions.select("question_no", "question"), "question_no", "left")
-        .withColumn("context", F.substring(F.array_join("hits.content", "\n\n"), 1, CONTEXT_LENGTH))
+        answers.withColumn("context", F.substring(F.array_join("hits.content", "\n\n"), 1, CONTEXT_LENGTH))
         .select("*", F.explode(rubrics).alias("criterion", "rubric"))
         .withColumn("prompt", fill_template(GRADING_TEMPLATE, **fields))
         .select("answer_id", "strategy", "criterion", "context", "prompt")

@@ -33,7 +33,7 @@ def serve(
     searches: DataFrame,
     passages: DataFrame,
     by_vector: Callable[[DataFrame], DataFrame],
-    keywords: KeywordIndex | None,
+    keywords: KeywordIndex,
     scorer: PairScorer | None,
     overfetch_k: int = OVERFETCH_K,
 ) -> DataFrame:
@@ -44,12 +44,10 @@ def serve(
     three times top_k and return top_k. ``by_vector`` and ``keywords`` are each searched once for all
     modes together. ``searches`` is read several times, so a costly one should be materialized.
     """
-    indexed = list(strategy_counts(keywords.totals)) if keywords else []
+    indexed = list(strategy_counts(keywords.totals))
     unscored_depth = F.least(F.greatest("top_k", F.lit(0)).cast("bigint") * OVERFETCH_FACTOR, F.lit(MAX_DEPTH))
     routed = _route(searches, indexed, F.lit(overfetch_k) if scorer else unscored_depth)
     mode = F.col("search_mode")
-    if not indexed:
-        return by_vector(routed).withColumn("search_mode", F.lit("semantic")).select(*RESULT_COLUMNS)
     semantic, keyword = concurrently(
         searches.sparkSession,
         lambda: materialize(by_vector(routed.where(mode != "keyword"))),

@@ -11,8 +11,7 @@ from siftmill.operators.churn.registry import MODEL_NAME, PRODUCTION, Registry
 from siftmill.operators.churn.requests import parse_records
 from siftmill.operators.churn.scoring import ServingModel
 from siftmill.sources.arff import read_arff
-from siftmill.sources.files import read_files
-from siftmill.sources.tables import read_table
+from siftmill.sources.tables import read_files, read_table
 
 
 def model_versions(spark: SparkSession, data: str, registry: str | None) -> DataFrame:

@@ -14,9 +14,8 @@ from siftmill.operators.churn.thresholds import Goals, flag_highest
 from siftmill.plans.churn.inputs import ModelChoice, customers, model_versions, posted_records
 from siftmill.runtime import output_folder
 from siftmill.sources.checksums import verify_files
-from siftmill.sources.files import read_files
 from siftmill.sources.outputs import save
-from siftmill.sources.tables import read_table
+from siftmill.sources.tables import read_files, read_table
 
 log = logging.getLogger(__name__)
 

@@ -7,9 +7,10 @@ from siftmill.operators.retrieval import answers, grading
 from siftmill.operators.retrieval.hit_lists import enrich_hits
 from siftmill.operators.retrieval.language_models import ModelLoader
 from siftmill.operators.retrieval.offline_models import extractive_answerer, overlap_grader
+from siftmill.plans.retrieval.inputs import Collection
 from siftmill.plans.retrieval.search_log import SearchSettings, serve_log
 from siftmill.runtime import output_folder
-from siftmill.sources.outputs import save
+from siftmill.sources.outputs import load, save
 from siftmill.sources.tables import read_table
 
 
@@ -21,10 +22,14 @@ def _answers_with_sources(spark: SparkSession, data: str, budget: int) -> DataFr
     return answers.fit_sources(_logged_answers(spark, data, "chunk_id", "doc_id", "score", "text_length"), budget)
 
 
-def _grading_prompts(spark: SparkSession, data: str) -> DataFrame:
-    return grading.grading_prompts(
-        *(read_table(spark, data, name) for name in ("answer_log", "eval_questions", "passages"))
-    )
+def _with_questions(spark: SparkSession, data: str, logged: DataFrame) -> DataFrame:
+    questions = read_table(spark, data, "eval_questions").select("question_no", "question")
+    return logged.join(questions, "question_no", "left")
+
+
+def _gradable_answers(spark: SparkSession, data: str) -> DataFrame:
+    logged = grading.gradable(read_table(spark, data, "answer_log"))
+    return _with_questions(spark, data, enrich_hits(logged, read_table(spark, data, "passages"), ["content"]))
 
 
 def build_prompts(
@@ -34,8 +39,7 @@ def build_prompts(
 
     ``template`` has the places {context} and {question}.
     """
-    questions = read_table(spark, data, "eval_questions").select("question_no", "question")
-    asked = _logged_answers(spark, data, "doc_id", "content", "text_length").join(questions, "question_no", "left")
+    asked = _with_questions(spark, data, _logged_answers(spark, data, "doc_id", "content", "text_length"))
     prompts = answers.with_prompts(asked, template, budget)
     return prompts.select("answer_id", "chunks_used", "context_length", "context", "prompt")
 
@@ -63,6 +67,7 @@ def generate_answers(
     calls_per_task: int = 1,
     template: str = answers.ANSWER_TEMPLATE,
     budget: int = answers.CONTEXT_BUDGET,
+    collection: Collection = Collection(),
     settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
     """Retrieve passages for every logged search and have a model answer from them, with citations.
@@ -70,7 +75,7 @@ def generate_answers(
     A failed call gives an error row. The default model is an extractive stand-in that needs no
     weights; pass a real one as ``model``.
     """
-    _, searches = serve_log(spark, data, settings)
+    _, searches = serve_log(spark, data, collection, settings)
     answered = answers.answer_questions(
         searches.withColumnRenamed("query_text", "question"), model, template, budget, calls_per_task
     )
@@ -88,13 +93,14 @@ def generate_answers(
         "error_text",
         "reply",
         "citations",
+        "hits",
     )
-    return save(record, f"{output_folder(spark, output)}/answers", "json").drop("reply", "citations")
+    return save(record, f"{output_folder(spark, output)}/answers", "json").drop("reply", "citations", "hits")
 
 
 def build_judge_prompts(spark: SparkSession, data: str) -> DataFrame:
     """Prepare one grading prompt, with rubric and examples, per logged answer and criterion."""
-    return _grading_prompts(spark, data).drop("strategy")
+    return grading.grading_prompts(_gradable_answers(spark, data)).drop("strategy")
 
 
 def judge_answers(
@@ -102,14 +108,22 @@ def judge_answers(
     data: str,
     *,
     output: str | None = None,
+    generated: str | None = None,
     model: ModelLoader = overlap_grader,
     calls_per_task: int = 1,
 ) -> DataFrame:
     """Have a model grade each logged answer on four criteria; a failed call scores 3.
 
+    ``generated`` is an output folder of ``generate_answers`` to grade instead of the answer log.
     The default model is a word-overlap stand-in that needs no weights; pass a real one as ``model``.
     """
-    grades = grading.grade(_grading_prompts(spark, data), model, calls_per_task)
+    if generated:
+        written = grading.gradable(
+            load(spark, f"{generated}/answers", "json").withColumnRenamed("query_id", "answer_id")
+        )
+    else:
+        written = _gradable_answers(spark, data)
+    grades = grading.grade(grading.grading_prompts(written), model, calls_per_task)
     return save(grades, f"{output_folder(spark, output)}/grades")
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from siftmill.operators.retrieval import corpus
 from siftmill.operators.retrieval.corpus import Site
+from siftmill.plans.retrieval.inputs import document_store, listed_questions
 from siftmill.runtime import concurrently, materialize, output_folder, spread
 from siftmill.sources import question_sets
 from siftmill.sources.documents import read_documents
-from siftmill.sources.files import read_files, read_state, write_json
-from siftmill.sources.outputs import Output, save
-from siftmill.sources.tables import read_table
+from siftmill.sources.files import read_state, write_json
+from siftmill.sources.outputs import save
+from siftmill.sources.tables import read_files, read_table
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +26,6 @@ def _all_pages(spark: SparkSession, data: str, site: Site) -> DataFrame:
     return corpus.parse_pages(spread(_corpus_files(spark, data, ".html")), site)
 
 
-def _test_set_items(spark: SparkSession, data: str) -> DataFrame:
-    return question_sets.read_items(read_files(spark, data, "evaluation", ".json"))
-
-
 def prune_corpus_paths(spark: SparkSession, data: str, *, site: Site = Site()) -> DataFrame:
     """Decide by its path whether each file of the site belongs in the corpus. No file is touched."""
     reason = corpus.prune_reason(F.col("source_path"), site)
@@ -64,7 +61,7 @@ def preprocess_corpus(
     holds its recorded number of documents is left as it is.
     """
     folder = output_folder(spark, output)
-    store = Output(spark, f"{folder}/processed", "json")
+    store = document_store(spark, folder)
     state_path = f"{folder}/preprocessing_state.json"
     state = {} if force else read_state(spark, state_path)
     if not (state.get("completed") and store.exists() and store.read().count() == state.get("documents")):
@@ -124,7 +121,7 @@ def load_test_sets(
     Rejected files, skipped items and the question counts are written as reports.
     """
     folder = output_folder(spark, output)
-    items = save(_test_set_items(spark, data), f"{folder}/test_set_items")
+    items = save(listed_questions(spark, data), f"{folder}/test_set_items")
     questions = items.where(question_sets.is_complete())
     set_aside = items.where(~question_sets.is_complete()).select(
         "file_path",
@@ -151,9 +148,9 @@ def load_test_sets(
 
 def count_test_questions(spark: SparkSession, data: str) -> DataFrame:
     """Count the loadable questions of all test sets by category and by difficulty, to show their balance."""
-    return question_sets.count_questions(_test_set_items(spark, data).where(question_sets.is_complete()))
+    return question_sets.count_questions(listed_questions(spark, data).where(question_sets.is_complete()))
 
 
 def validate_test_sets(spark: SparkSession, data: str) -> DataFrame:
     """Check each test-set file for emptiness, repeated ids, blank questions and missing judgments."""
-    return question_sets.validate_sets(_test_set_items(spark, data))
+    return question_sets.validate_sets(listed_questions(spark, data))

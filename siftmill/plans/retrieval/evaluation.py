@@ -13,7 +13,7 @@ from siftmill.operators.retrieval.hit_lists import enrich_hits
 from siftmill.operators.retrieval.reranking import PairScorer, overlap_scorer, rerank
 from siftmill.operators.retrieval.serving import OVERFETCH_FACTOR
 from siftmill.operators.retrieval.vector_search import nearest_passages
-from siftmill.plans.retrieval.inputs import keyword_index, passage_texts
+from siftmill.plans.retrieval.inputs import Collection
 from siftmill.runtime import concurrently, materialize, output_folder, small_frame
 from siftmill.sources import question_sets
 from siftmill.sources.files import write_json
@@ -24,18 +24,20 @@ from siftmill.sources.tables import read_stop_words, read_table
 DEPTH = max(evaluation.CUTOFFS)
 
 
-def _searchable_questions(spark: SparkSession, data: str) -> DataFrame:
-    questions = read_table(spark, data, "eval_questions")
-    return questions.where(question_sets.is_complete() & evaluation.question_error().isNull())
+def _searchable_questions(spark: SparkSession, data: str, collection: Collection) -> DataFrame:
+    is_sound = evaluation.question_error(collection.dimension).isNull()
+    return collection.questions(spark, data).where(question_sets.is_complete() & is_sound)
 
 
-def _both_rankings(spark: SparkSession, data: str, searches: DataFrame, strategies: Sequence[str]) -> list[DataFrame]:
-    passages = read_table(spark, data, "passages").where(F.col("strategy").isin(list(strategies)))
-    return concurrently(
+def _paired_ranks(searches: DataFrame, data: str, collection: Collection, strategies: Sequence[str]) -> DataFrame:
+    spark = searches.sparkSession
+    passages = collection.passages(spark, data, strategies)
+    semantic, keyword = concurrently(
         spark,
-        lambda: nearest_passages(searches, passages),
-        lambda: keyword_index(spark, data, strategies=strategies).search(searches),
+        lambda: nearest_passages(searches, passages, dimension=collection.dimension),
+        lambda: collection.keywords(spark, data, strategies).search(searches),
     )
+    return pair_ranks(semantic, keyword)
 
 
 def _with_judgments(spark: SparkSession, data: str, answers: DataFrame) -> DataFrame:
@@ -48,12 +50,12 @@ def _answers_with_texts(spark: SparkSession, data: str, *hit_fields: str) -> Dat
     return _with_judgments(spark, data, answers)
 
 
-def _question_results(spark: SparkSession, data: str, questions: DataFrame, strategies: Sequence[str]) -> DataFrame:
-    complete = questions.where(question_sets.is_complete()).withColumn("error", evaluation.question_error())
+def _question_results(questions: DataFrame, data: str, collection: Collection, strategies: Sequence[str]) -> DataFrame:
+    error, success = evaluation.question_error(collection.dimension), F.col("error").isNull()
+    complete = questions.where(question_sets.is_complete()).withColumn("error", error)
     searches = evaluation.as_queries(complete, strategies, DEPTH)
-    passages = read_table(spark, data, "passages").where(F.col("strategy").isin(list(strategies)))
-    success = F.col("error").isNull()
-    ranked = nearest_passages(searches.where(success), passages)
+    passages = collection.passages(questions.sparkSession, data, strategies)
+    ranked = nearest_passages(searches.where(success), passages, dimension=collection.dimension)
     return evaluation.measure(searches, ranked, SEARCH_KEY, passages).select(
         "strategy",
         "question_no",
@@ -86,22 +88,23 @@ def evaluate_retrieval(
     output: str | None = None,
     test_set: str | None = None,
     strategies: Sequence[str] = STRATEGIES,
+    collection: Collection = Collection(),
 ) -> DataFrame:
     """Search every test question by vector in each strategy and measure what comes back.
 
-    ``test_set`` is a folder with other eval_questions than those of ``data``. A question that cannot
+    ``test_set`` is a folder with other test questions than those of ``data``. A question that cannot
     be searched fails alone and keeps its error in the saved results. Incomplete questions and the
     test set's validation findings are written as reports.
     """
     folder = output_folder(spark, output)
-    questions = read_table(spark, test_set or data, "eval_questions")
+    questions = collection.questions(spark, data, test_set)
     skipped = questions.where(~question_sets.is_complete()).select(
         "question_no", question_sets.missing_fields().alias("missing_fields")
     )
     findings = question_sets.validate_table(questions, test_set or data)
     results, *_ = concurrently(
         spark,
-        lambda: save(_question_results(spark, data, questions, strategies), f"{folder}/question_results"),
+        lambda: save(_question_results(questions, data, collection, strategies), f"{folder}/question_results"),
         lambda: save(skipped, f"{folder}/skipped_questions", "json"),
         lambda: save(findings, f"{folder}/test_set_findings", "json"),
     )
@@ -109,11 +112,16 @@ def evaluate_retrieval(
 
 
 def evaluation_report(
-    spark: SparkSession, data: str, *, output: str | None = None, strategies: Sequence[str] = STRATEGIES
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    strategies: Sequence[str] = STRATEGIES,
+    collection: Collection = Collection(),
 ) -> DataFrame:
     """Report each strategy's mean retrieval quality: overall, by question category and by difficulty."""
     folder = output_folder(spark, output)
-    results = _question_results(spark, data, read_table(spark, data, "eval_questions"), strategies)
+    results = _question_results(collection.questions(spark, data), data, collection, strategies)
     summary = save(evaluation.summarize_by_group(results), f"{folder}/evaluation_summary", "json")
     headings = {"Overall": "all", "By category": "category", "By difficulty": "difficulty"}
     tables = {
@@ -139,10 +147,14 @@ def compare_strategies(spark: SparkSession, data: str, *, output: str | None = N
     return table
 
 
-def compare_search_modes(spark: SparkSession, data: str, *, strategies: Sequence[str] = STRATEGIES) -> DataFrame:
+def compare_search_modes(
+    spark: SparkSession, data: str, *, strategies: Sequence[str] = STRATEGIES, collection: Collection = Collection()
+) -> DataFrame:
     """Measure keyword, vector and hybrid search on the test set, with one search of each index for all three."""
-    searches = evaluation.as_queries(_searchable_questions(spark, data), strategies, OVERFETCH_FACTOR * DEPTH)
-    fused = fuse(pair_ranks(*_both_rankings(spark, data, searches, strategies)), 2 * OVERFETCH_FACTOR * DEPTH)
+    searches = evaluation.as_queries(
+        _searchable_questions(spark, data, collection), strategies, OVERFETCH_FACTOR * DEPTH
+    )
+    fused = fuse(_paired_ranks(searches, data, collection, strategies), 2 * OVERFETCH_FACTOR * DEPTH)
     modes = {"keyword_rank": "keyword", "semantic_rank": "semantic", "rank": "hybrid"}
     ranked = (
         fused.withColumnsRenamed(modes)
@@ -172,6 +184,7 @@ def overfetch_sweep(
     settings: Sequence[int] = (30, 50, 60),
     strategy: str = DEFAULT_STRATEGY,
     scorer: PairScorer | None = None,
+    collection: Collection = Collection(),
 ) -> DataFrame:
     """Find how many candidates hybrid search should fetch before reranking, by its quality at each setting.
 
@@ -179,11 +192,11 @@ def overfetch_sweep(
     """
     folder, settings = output_folder(spark, output), sorted(set(settings))
     scorer = scorer or overlap_scorer(read_stop_words(spark, data))
-    searches = evaluation.as_queries(_searchable_questions(spark, data), [strategy], settings[-1])
-    texts, keys = passage_texts(spark, data, [strategy]), [*SEARCH_KEY, "overfetch_k"]
+    searches = evaluation.as_queries(_searchable_questions(spark, data, collection), [strategy], settings[-1])
+    texts, keys = collection.texts(spark, data, [strategy]), [*SEARCH_KEY, "overfetch_k"]
 
     started = time.perf_counter()
-    fused = fuse_at_depths(pair_ranks(*_both_rankings(spark, data, searches, [strategy])), settings, "overfetch_k")
+    fused = fuse_at_depths(_paired_ranks(searches, data, collection, [strategy]), settings, "overfetch_k")
     prepared = searches.select(*SEARCH_KEY, scorer.prepare(F.col("text")).alias("query"))
     candidates = materialize(fused.join(prepared, list(SEARCH_KEY)))
     searched = time.perf_counter()

@@ -10,7 +10,6 @@ from siftmill.functions.clock import instant
 from siftmill.functions.vectors import is_usable
 from siftmill.operators.retrieval import chunking
 from siftmill.operators.retrieval.chunk_store import ChunkStore, chunk_changes
-from siftmill.operators.retrieval.corpus import latest_revisions
 from siftmill.operators.retrieval.embedding import Encoder, hashing_encoder
 from siftmill.operators.retrieval.keyword_search import Analyzer, passage_postings, weigh_terms
 from siftmill.operators.retrieval.search_store import (
@@ -21,7 +20,7 @@ from siftmill.operators.retrieval.search_store import (
     repair_collections,
     screen_vectors,
 )
-from siftmill.plans.retrieval.inputs import passage_texts
+from siftmill.plans.retrieval.inputs import Collection, current_documents
 from siftmill.runtime import concurrently, output_folder, spread
 from siftmill.sources.outputs import save
 from siftmill.sources.tables import read_stop_words, read_table
@@ -29,20 +28,20 @@ from siftmill.sources.tables import read_stop_words, read_table
 FIRST_REFRESH = "2025-03-24"
 
 
-def _documents(spark: SparkSession, data: str) -> DataFrame:
-    return latest_revisions(read_table(spark, data, "parsed_docs"))
+def _postings(spark: SparkSession, data: str, stem: bool) -> DataFrame:
+    return passage_postings(Collection().texts(spark, data), Analyzer(read_stop_words(spark, data), stem))
 
 
 def chunk_fixed(spark: SparkSession, data: str, *, size: int = 384, overlap: int = 37) -> DataFrame:
     """Cut the current documents into overlapping chunks of a fixed number of words."""
-    return chunking.fixed_chunks(_documents(spark, data), size, overlap).select(
+    return chunking.fixed_chunks(current_documents(spark, data), size, overlap).select(
         "doc_id", "chunk_index", "chunk_id", "content", "word_count", "char_count", *chunking.DOCUMENT_COLUMNS
     )
 
 
 def chunk_semantic(spark: SparkSession, data: str, *, max_words: int = chunking.MAX_CHUNK_WORDS) -> DataFrame:
     """Pack the current documents into chunks twice: by whole sentences and by whole paragraphs."""
-    documents = _documents(spark, data)
+    documents = current_documents(spark, data)
     columns = ("doc_id", "chunk_index", "chunk_id", "content", "unit_count", "word_count")
     by_method = (
         chunking.semantic_chunks(documents, method, max_words).select(F.lit(method).alias("method"), *columns)
@@ -53,14 +52,14 @@ def chunk_semantic(spark: SparkSession, data: str, *, max_words: int = chunking.
 
 def chunk_hierarchical(spark: SparkSession, data: str, *, max_words: int = chunking.MAX_CHUNK_WORDS) -> DataFrame:
     """Cut the current documents at their section headings, and long sections by paragraph."""
-    return chunking.hierarchical_chunks(_documents(spark, data), max_words).drop(*chunking.DOCUMENT_COLUMNS)
+    return chunking.hierarchical_chunks(current_documents(spark, data), max_words).drop(*chunking.DOCUMENT_COLUMNS)
 
 
 def embed_chunks(spark: SparkSession, data: str, *, encoder: Encoder | None = None) -> DataFrame:
     """Encode each fixed-size chunk as a unit vector, by default without any outside model."""
     encoder = encoder or hashing_encoder(read_stop_words(spark, data))
     return (
-        chunking.fixed_chunks(_documents(spark, data))
+        chunking.fixed_chunks(current_documents(spark, data))
         .withColumn("embedding", encoder(F.col("content")))
         .select("chunk_id", "doc_id", F.size("embedding").alias("dimension"), "embedding")
     )
@@ -87,15 +86,15 @@ def write_vector_collections(spark: SparkSession, data: str, *, output: str | No
     ).unionByName(quarantined.select("strategy", "chunk_id", F.col("fault").alias("status")), allowMissingColumns=True)
 
 
-def collection_stats(spark: SparkSession, data: str) -> DataFrame:
+def collection_stats(spark: SparkSession, data: str, *, collection: Collection = Collection()) -> DataFrame:
     """Show each strategy's size and health: passages, documents, searchable vectors and mean text length."""
     return (
-        read_table(spark, data, "passages")
+        collection.passages(spark, data)
         .groupBy("strategy")
         .agg(
             F.count("*").alias("passage_count"),
             F.count_distinct("doc_id").alias("doc_count"),
-            F.count_if(is_usable(F.col("embedding"))).alias("usable_vectors"),
+            F.count_if(is_usable(F.col("embedding"), collection.dimension)).alias("usable_vectors"),
             F.avg(F.length("content")).alias("mean_length"),
         )
     )
@@ -104,20 +103,19 @@ def collection_stats(spark: SparkSession, data: str) -> DataFrame:
 def keyword_postings(spark: SparkSession, data: str, *, output: str | None = None, stem: bool = False) -> DataFrame:
     """Build and store each strategy's keyword index, and list its postings."""
     store = SearchStore(spark, output_folder(spark, output))
-    return store.write_keywords(passage_texts(spark, data), Analyzer(read_stop_words(spark, data), stem)).inverted()
+    analyzer = Analyzer(read_stop_words(spark, data), stem)
+    return store.write_keywords(Collection().texts(spark, data), analyzer).inverted()
 
 
 def keyword_term_weights(spark: SparkSession, data: str, *, stem: bool = False) -> DataFrame:
     """Compute the BM25 weight of every term, and the collection statistics, for each strategy."""
-    postings = passage_postings(passage_texts(spark, data), Analyzer(read_stop_words(spark, data), stem))
-    weights, _ = weigh_terms(postings)
+    weights, _ = weigh_terms(_postings(spark, data, stem))
     return weights
 
 
 def keyword_index_stats(spark: SparkSession, data: str, *, stem: bool = False) -> DataFrame:
     """Size up each strategy's keyword index: its passages, distinct terms, postings and tokens."""
-    postings = passage_postings(passage_texts(spark, data), Analyzer(read_stop_words(spark, data), stem))
-    _, totals = weigh_terms(postings)
+    _, totals = weigh_terms(_postings(spark, data, stem))
     return totals
 
 
@@ -126,6 +124,7 @@ def build_search_index(
     data: str,
     *,
     output: str | None = None,
+    preprocessed: str | None = None,
     strategies: Sequence[str] = chunking.STRATEGIES,
     force: bool = False,
     stem: bool = False,
@@ -133,12 +132,13 @@ def build_search_index(
 ) -> DataFrame:
     """Chunk and encode the current documents into a vector collection and a keyword index per strategy.
 
+    ``preprocessed`` is an output folder of ``preprocess_corpus`` to index instead of parsed_docs.
     Unless ``force`` is set, an index that still holds its recorded number of rows is not built again.
     """
     chunking.check_strategies(strategies)
     store = SearchStore(spark, output_folder(spark, output))
     stop_words = read_stop_words(spark, data)
-    documents = _documents(spark, data)
+    documents = current_documents(spark, data, preprocessed)
     if unbuilt := list(strategies) if force else store.pending(VECTORS, strategies):
         store.forget(unbuilt)
         vectors = (encoder or hashing_encoder(stop_words))(F.col("content"))

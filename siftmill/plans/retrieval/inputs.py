@@ -1,23 +1,87 @@
-"""Inputs that several retrieval jobs derive from the tables."""
+"""Where retrieval jobs get their documents, passages and questions: the tables, or earlier jobs' outputs."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftmill.functions.vectors import DIMENSION
+from siftmill.operators.groups import top_per_group
+from siftmill.operators.retrieval.corpus import latest_revisions
+from siftmill.operators.retrieval.embedding import Encoder, hashing_encoder
 from siftmill.operators.retrieval.keyword_search import Analyzer, KeywordIndex
-from siftmill.runtime import spread
-from siftmill.sources.tables import read_stop_words, read_table
+from siftmill.operators.retrieval.search_store import SearchStore
+from siftmill.runtime import materialize, spread
+from siftmill.sources import question_sets
+from siftmill.sources.outputs import Output
+from siftmill.sources.tables import has_table, read_files, read_stop_words, read_table
 
 
-def passage_texts(spark: SparkSession, data: str, strategies: Sequence[str] | None = None) -> DataFrame:
-    """The passages' ids and texts, shared among all cores for tokenizing."""
-    texts = read_table(spark, data, "passages").select("strategy", "chunk_id", "doc_id", "content")
-    return spread(texts if strategies is None else texts.where(F.col("strategy").isin(list(strategies))))
+def document_store(spark: SparkSession, folder: str) -> Output:
+    """The JSON documents that preprocessing keeps under its output folder."""
+    return Output(spark, f"{folder}/processed", "json")
 
 
-def keyword_index(
-    spark: SparkSession, data: str, stem: bool = False, strategies: Sequence[str] | None = None
-) -> KeywordIndex:
-    """A keyword index over the table of passages, for this run."""
-    return KeywordIndex.build(passage_texts(spark, data, strategies), Analyzer(read_stop_words(spark, data), stem))
+def current_documents(spark: SparkSession, data: str, preprocessed: str | None = None) -> DataFrame:
+    """One row per doc_id: its latest revision, or its page in the output folder of ``preprocess_corpus``."""
+    if preprocessed is None:
+        return latest_revisions(read_table(spark, data, "parsed_docs"))
+    pages = document_store(spark, preprocessed).read()
+    return top_per_group(pages, ["doc_id"], [F.col("source_path")], 1).drop("rank")
+
+
+def listed_questions(spark: SparkSession, data: str) -> DataFrame:
+    """The items of all test-set files."""
+    return question_sets.read_items(read_files(spark, data, "evaluation", ".json"))
+
+
+def _within(rows: DataFrame, strategies: Sequence[str] | None) -> DataFrame:
+    return rows if strategies is None else rows.where(F.col("strategy").isin(list(strategies)))
+
+
+@dataclass(frozen=True)
+class Collection:
+    """The passages that a job searches, and how texts become vectors that are comparable with theirs.
+
+    ``index`` is the output folder of an indexing job; without it, the table of passages is indexed
+    for this run. Queries bring their own embeddings unless they have none or ``encode_queries`` is
+    set. They then go through ``encoder``, which must be the one that the index was built with.
+    """
+
+    index: str | None = None
+    encode_queries: bool = False
+    encoder: Encoder | None = None
+    dimension: int = DIMENSION
+
+    def passages(self, spark: SparkSession, data: str, strategies: Sequence[str] | None = None) -> DataFrame:
+        rows = SearchStore(spark, self.index).collections.read() if self.index else read_table(spark, data, "passages")
+        return _within(rows, strategies)
+
+    def texts(self, spark: SparkSession, data: str, strategies: Sequence[str] | None = None) -> DataFrame:
+        """The passages' ids and texts, shared among all cores for tokenizing."""
+        return spread(self.passages(spark, data, strategies).select("strategy", "chunk_id", "doc_id", "content"))
+
+    def keywords(
+        self, spark: SparkSession, data: str, strategies: Sequence[str] | None = None, stem: bool = False
+    ) -> KeywordIndex:
+        """The keyword index. A stored one keeps its own analyzer and may lack some strategies, or all."""
+        if self.index and (stored := SearchStore(spark, self.index).keywords()):
+            return replace(stored, postings=_within(stored.postings, strategies))
+        unindexed = self.texts(spark, data, [] if self.index else strategies)
+        return KeywordIndex.build(unindexed, Analyzer(read_stop_words(spark, data), stem))
+
+    def embed(self, queries: DataFrame, text: str, data: str) -> DataFrame:
+        """Give queries an ``embedding`` of their column ``text``, unless they are to keep their own."""
+        if "embedding" in queries.columns and not self.encode_queries:
+            return queries
+        encoder = self.encoder or hashing_encoder(read_stop_words(queries.sparkSession, data))
+        return materialize(queries.withColumn("embedding", encoder(F.col(text))))
+
+    def questions(self, spark: SparkSession, data: str, test_set: str | None = None) -> DataFrame:
+        """The test questions of a folder, by default ``data``: its table of them, or else its JSON test sets."""
+        folder = test_set or data
+        if has_table(spark, folder, "eval_questions"):
+            return self.embed(read_table(spark, folder, "eval_questions"), "question", data)
+        items = listed_questions(spark, folder).where(F.col("item_no").isNotNull())
+        return self.embed(items.withColumn("question_no", F.xxhash64("file_path", "item_no")), "question", data)

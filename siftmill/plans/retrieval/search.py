@@ -15,7 +15,7 @@ from siftmill.operators.retrieval.reranking import RERANK_LIMIT, PairScorer, ove
 from siftmill.operators.retrieval.search_store import strategy_counts
 from siftmill.operators.retrieval.serving import OVERFETCH_FACTOR
 from siftmill.operators.retrieval.vector_search import nearest_of_type, nearest_passages
-from siftmill.plans.retrieval.inputs import keyword_index, passage_texts
+from siftmill.plans.retrieval.inputs import Collection
 from siftmill.plans.retrieval.search_log import SearchSettings, read_searches, serve_log
 from siftmill.runtime import concurrently, output_folder
 from siftmill.sources.outputs import Output, save
@@ -37,7 +37,7 @@ def _by_question(ranked: DataFrame) -> DataFrame:
 def keyword_search(spark: SparkSession, data: str, *, top_k: int = KEYWORD_TOP_K, stem: bool = False) -> DataFrame:
     """Rank each strategy's passages for every test question by BM25."""
     index, questions = concurrently(
-        spark, lambda: keyword_index(spark, data, stem), lambda: _questions_everywhere(spark, data, top_k)
+        spark, lambda: Collection().keywords(spark, data, stem=stem), lambda: _questions_everywhere(spark, data, top_k)
     )
     return _by_question(index.search(questions))
 
@@ -81,7 +81,7 @@ def hybrid_search(
     semantic, keyword = concurrently(
         spark,
         lambda: nearest_passages(questions, read_table(spark, data, "passages")),
-        lambda: keyword_index(spark, data).search(questions),
+        lambda: Collection().keywords(spark, data).search(questions),
     )
     return _by_question(fuse(pair_ranks(semantic, keyword), top_k, alpha)).select(
         "question_no", "strategy", "rank", "chunk_id", "doc_id", "semantic_rank", "keyword_rank", "score"
@@ -132,7 +132,7 @@ def rerank_hits(
         questions.select("question_no", scorer.prepare(F.col("question")).alias("query")), "question_no", "left"
     )
     candidates = explode_hits(asked, ["answer_id", "strategy", "query"])
-    best = rerank(candidates, ["answer_id"], passage_texts(spark, data), scorer, top_k)
+    best = rerank(candidates, ["answer_id"], Collection().texts(spark, data), scorer, top_k)
     return best.select("answer_id", "rank", "old_rank", "chunk_id", "score", "reranked")
 
 
@@ -143,14 +143,19 @@ def passage_excerpts(spark: SparkSession, data: str, *, max_length: int = 1000)
 
 
 def search_batch(
-    spark: SparkSession, data: str, *, output: str | None = None, settings: SearchSettings = SearchSettings()
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    collection: Collection = Collection(),
+    settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
     """Serve the whole search log: rewrite, route by mode and strategy, fuse, rerank and save as JSON.
 
     Blank searches are set aside as rejected.
     """
     folder = output_folder(spark, output)
-    results, searches = serve_log(spark, data, settings)
+    results, searches = serve_log(spark, data, collection, settings)
     blank = read_searches(spark, data, settings).where(~has_text(F.col("query_text")))
     concurrently(
         spark,

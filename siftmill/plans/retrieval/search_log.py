@@ -6,21 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.functions.vectors import DIMENSION
 from siftmill.operators.retrieval import queries, serving
 from siftmill.operators.retrieval.chunking import DEFAULT_STRATEGY
 from siftmill.operators.retrieval.cluster_index import ClusterIndex
-from siftmill.operators.retrieval.embedding import Encoder, hashing_encoder
 from siftmill.operators.retrieval.fusion import DEFAULT_ALPHA
 from siftmill.operators.retrieval.hit_lists import attach_hits, with_texts
-from siftmill.operators.retrieval.keyword_search import KeywordIndex
 from siftmill.operators.retrieval.language_models import ModelLoader
 from siftmill.operators.retrieval.reranking import PairScorer, overlap_scorer
-from siftmill.operators.retrieval.search_store import SearchStore
 from siftmill.operators.retrieval.vector_search import nearest_passages
-from siftmill.plans.retrieval.inputs import keyword_index
+from siftmill.plans.retrieval.inputs import Collection
 from siftmill.runtime import concurrently, materialize, small_frame
-from siftmill.sources.tables import SCHEMAS, read_stop_words, read_table
+from siftmill.sources.tables import SCHEMAS, read_table
 
 SEARCH_OPTIONS = ("strategy", "search_mode", "top_k", "alpha")
 HIT_FIELDS = ("rank", "search_mode", "chunk_id", "doc_id", "score", "content", "text_length")
@@ -30,14 +26,11 @@ HIT_FIELDS = ("rank", "search_mode", "chunk_id", "doc_id", "score", "content", "
 class SearchSettings:
     """Which searches are served, and how.
 
-    ``index`` is the output folder of an indexing job; without it, the table of passages is indexed
-    for this run. ``cluster_index`` is that of ``vector_search_approx``, and trades exactness of the
-    vector side for speed. ``ask`` gives texts to search for instead of the search log. Those, and
-    with ``encode_queries`` the logged ones too, go through ``encoder``, which must be the index's.
-    ``strategy``, ``search_mode``, ``top_k`` and ``alpha`` apply where a search does not set its own.
+    ``ask`` gives texts to search for instead of the search log. ``strategy``, ``search_mode``, ``top_k``
+    and ``alpha`` apply where a search does not set its own. ``cluster_index`` is an output folder of
+    ``vector_search_approx``, and trades exactness of the vector side for speed.
     """
 
-    index: str | None = None
     cluster_index: str | None = None
     ask: Sequence[str] = ()
     strategy: str = DEFAULT_STRATEGY
@@ -47,51 +40,41 @@ class SearchSettings:
     rewrite: bool = True
     rerank: bool = True
     overfetch_k: int = serving.OVERFETCH_K
-    encode_queries: bool = False
-    dimension: int = DIMENSION
-    encoder: Encoder | None = None
     scorer: PairScorer | None = None
     rewrite_model: ModelLoader | None = None
 
 
 def read_searches(spark: SparkSession, data: str, settings: SearchSettings) -> DataFrame:
     """The searches to serve, with their unset options filled in."""
-    typed = [{"query_id": number, "asked_at": 0, "query_text": text} for number, text in enumerate(settings.ask, 1)]
-    searches = small_frame(spark, typed, SCHEMAS["search_log"]) if typed else read_table(spark, data, "search_log")
+    if settings.ask:
+        typed = [{"query_id": number, "asked_at": 0, "query_text": text} for number, text in enumerate(settings.ask, 1)]
+        searches = small_frame(spark, typed, SCHEMAS["search_log"]).drop("embedding")
+    else:
+        searches = read_table(spark, data, "search_log")
     return searches.fillna({name: getattr(settings, name) for name in SEARCH_OPTIONS})
 
 
-def _prepare(searches: DataFrame, settings: SearchSettings, stop_words: list[str]) -> DataFrame:
-    rewritten = queries.rewrite(searches, settings.rewrite, settings.rewrite_model)
-    prepared = rewritten.withColumn("text", queries.normalized(F.col("rewritten")))
-    if settings.encode_queries or settings.ask:
-        encoder = settings.encoder or hashing_encoder(stop_words)
-        prepared = prepared.withColumn("embedding", encoder(F.col("text")))
+def _prepare(spark: SparkSession, data: str, collection: Collection, settings: SearchSettings) -> DataFrame:
+    rewritten = queries.rewrite(read_searches(spark, data, settings), settings.rewrite, settings.rewrite_model)
+    prepared = collection.embed(rewritten.withColumn("text", queries.normalized(F.col("rewritten"))), "text", data)
     return materialize(prepared.select("query_id", "query_text", "text", "embedding", *SEARCH_OPTIONS))
 
 
-def _open_indexes(spark: SparkSession, data: str, index: str | None) -> tuple[DataFrame, KeywordIndex | None]:
-    if index is None:
-        return read_table(spark, data, "passages"), keyword_index(spark, data)
-    store = SearchStore(spark, index)
-    return store.collections.read(), store.keywords()
-
-
-def serve_log(spark: SparkSession, data: str, settings: SearchSettings) -> tuple[DataFrame, DataFrame]:
+def serve_log(
+    spark: SparkSession, data: str, collection: Collection, settings: SearchSettings
+) -> tuple[DataFrame, DataFrame]:
     """The ranked results, and the searches that are not blank with those results and their texts as hits."""
-    stop_words = read_stop_words(spark, data)
-    searches, (passages, keywords) = concurrently(
-        spark,
-        lambda: _prepare(read_searches(spark, data, settings), settings, stop_words),
-        lambda: _open_indexes(spark, data, settings.index),
+    passages = collection.passages(spark, data)
+    searches, keywords = concurrently(
+        spark, lambda: _prepare(spark, data, collection, settings), lambda: collection.keywords(spark, data)
     )
 
     def by_vector(routed: DataFrame) -> DataFrame:
         if settings.cluster_index:
-            return ClusterIndex.load(spark, settings.cluster_index, settings.dimension).search(routed)
-        return nearest_passages(routed, passages, dimension=settings.dimension)
+            return ClusterIndex.load(spark, settings.cluster_index, collection.dimension).search(routed)
+        return nearest_passages(routed, passages, dimension=collection.dimension)
 
-    scorer = (settings.scorer or overlap_scorer(stop_words)) if settings.rerank else None
+    scorer = (settings.scorer or overlap_scorer(keywords.analyzer.stop_words)) if settings.rerank else None
     results = materialize(serving.serve(searches, passages, by_vector, keywords, scorer, settings.overfetch_k))
     asked = searches.select("query_id", "strategy", "query_text", F.col("text").alias("searched_text"))
     return results, attach_hits(asked, with_texts(results, ["query_id"], passages), ["query_id"], HIT_FIELDS)

@@ -7,8 +7,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.sources.tables import read_table
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -96,14 +94,3 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
             F.col("modificationTime").alias("modified_at"),
         )
     )
-
-
-def read_files(spark: SparkSession, data: str, top_folder: str, suffix: str = "") -> DataFrame:
-    """The files of one top folder, from the table ``data_files`` or, without it, from ``data`` itself."""
-    path = F.col("file_path")
-    if exists(spark, f"{data}/data_files.parquet"):
-        files = read_table(spark, data, "data_files").where(path.startswith(f"{top_folder}/"))
-    else:
-        files = scan_files(spark, f"{data}/{top_folder}")
-        files = files.withColumn("file_path", F.concat(F.lit(f"{top_folder}/"), path))
-    return files.where(path.endswith(suffix)) if suffix else files

@@ -8,6 +8,7 @@ Each output expects one writer at a time.
 
 import json
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,16 @@ REMOVED = "output_removed"
 MAX_PENDING_VERSIONS = 32
 
 
+@dataclass(frozen=True)
+class Version:
+    """A marker: the folder's name and schema, the earlier folders still in use, and the partitions it replaces."""
+
+    name: str
+    schema: dict
+    builds_on: list[str] = field(default_factory=list)
+    partitions: list[str] = field(default_factory=list)
+
+
 class Output:
     """A table that each write replaces whole."""
 
@@ -30,49 +41,55 @@ class Output:
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` and return them as read back."""
-        return self._load(self._add_version(rows, partition_by, whole=True))
+        return self._load(self._add_version(rows, partition_by))
 
     def exists(self) -> bool:
         return bool(self._versions())
 
     def read(self) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned frame."""
         versions = self._versions()
         if not versions:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}.")
         return self._combine(versions)
 
     def superseded(self) -> list[str]:
-        """The folders that readers no longer use."""
-        oldest = min((version["path"] for version in self._versions()), default="")
-        return [path for path in self._paths() if path < oldest]
-
-    def _paths(self) -> list[str]:
-        return [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder) if name.startswith(VERSION)]
-
-    def _versions(self) -> list[dict]:
-        """The markers of the complete versions, newest first, back to the last whole one."""
-        versions = []
-        for path in reversed(self._paths()):
-            marker = read_text(self.spark, f"{path}/{MARKER}")
-            if marker:
-                versions.append(json.loads(marker) | {"path": path})
-                if versions[-1]["whole"]:
-                    break
-        return versions
-
-    def _add_version(self, rows: DataFrame, partition_by: Sequence[str] = (), **facts) -> dict:
-        number = 1 + max((int(path.rpartition("=")[2]) for path in self._paths()), default=0)
-        path = f"{self.folder}/{VERSION}={number:09d}"
-        rows.write.format(self.file_format).partitionBy(*partition_by).save(path)
-        marker = {"schema": rows.schema.toNullable().jsonValue(), **facts}
-        publish_text(self.spark, f"{path}/{MARKER}", json.dumps(marker))
-        return marker | {"path": path}
-
-    def _load(self, version: dict) -> DataFrame:
-        schema = StructType.fromJson(version["schema"])
-        return self.spark.read.format(self.file_format).schema(schema).load(version["path"]).select(*schema.names)
-
-    def _combine(self, versions: list[dict]) -> DataFrame:
+        """The folders that new readers no longer use."""
+        live = {version.name for version in self._versions()}
+        return [f"{self.folder}/{name}" for name in self._names() if name not in live and name < max(live, default="")]
+
+    def _names(self) -> list[str]:
+        return [name for name in list_names(self.spark, self.folder) if name.startswith(VERSION)]
+
+    def _marker(self, name: str) -> Version | None:
+        text = read_text(self.spark, f"{self.folder}/{name}/{MARKER}")
+        return Version(**json.loads(text)) if text else None
+
+    def _versions(self) -> list[Version]:
+        """The newest complete version and those it builds on, newest first."""
+        newest = next(filter(None, map(self._marker, reversed(self._names()))), None)
+        return [newest, *map(self._marker, newest.builds_on)] if newest else []
+
+    def _add_version(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        builds_on: Sequence[Version] = (),
+        partitions: Sequence[str] = (),
+    ) -> Version:
+        number = 1 + max((int(name.partition("=")[2]) for name in self._names()), default=0)
+        schema = rows.schema.toNullable().jsonValue()
+        version = Version(f"{VERSION}={number:09d}", schema, [older.name for older in builds_on], list(partitions))
+        rows.write.format(self.file_format).partitionBy(*partition_by).save(f"{self.folder}/{version.name}")
+        publish_text(self.spark, f"{self.folder}/{version.name}/{MARKER}", json.dumps(asdict(version)))
+        return version
+
+    def _load(self, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.format(self.file_format).schema(schema)
+        return reader.load(f"{self.folder}/{version.name}").select(*schema.names)
+
+    def _combine(self, versions: list[Version]) -> DataFrame:
         return self._load(versions[0])
 
 
@@ -89,26 +106,27 @@ class PartitionedOutput(Output):
     def replace(self, values: Iterable[str], rows: DataFrame) -> None:
         """Replace the named partitions by their ``rows``; one without rows ceases to exist."""
         values = sorted(values)
-        self._add_version(rows.where(F.col(self.column).isin(values)), [self.column], whole=False, values=values)
+        kept = [older for older in self._versions() if not older.partitions or set(older.partitions) - set(values)]
+        self._add_version(rows.where(F.col(self.column).isin(values)), [self.column], kept, values)
 
     def drop(self, value: str) -> None:
         self.replace([value], self.read().limit(0))
 
-    def _load(self, version: dict) -> DataFrame:
+    def _load(self, version: Version) -> DataFrame:
         # Spark reads the partition of an empty text back as null.
         return super()._load(version).fillna("", [self.column])
 
-    def _combine(self, versions: list[dict]) -> DataFrame:
-        column, replaced, parts = F.col(self.column), set(), []
+    def _combine(self, versions: list[Version]) -> DataFrame:
+        replaced, parts = set(), []
         for version in versions:
             rows = self._load(version)
-            parts.append(rows.where(~column.isin(sorted(replaced))) if replaced else rows)
-            replaced.update(version.get("values", ()))
+            parts.append(rows.where(~F.col(self.column).isin(sorted(replaced))) if replaced else rows)
+            replaced.update(version.partitions)
         return reduce(DataFrame.unionByName, parts)
 
 
 class KeyedOutput(Output):
-    """A table that takes upserts. A write costs only its own rows; readers keep each key's newest."""
+    """A table that takes upserts: a base, and the changes since. A write costs only its own rows."""
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
         super().__init__(spark, folder)
@@ -121,27 +139,43 @@ class KeyedOutput(Output):
         Returns ``rows`` as read back.
         """
         versions = self._versions()
+        if not versions:
+            return self.write(rows)
         if len(versions) >= MAX_PENDING_VERSIONS:
-            self.write(self._combine(versions))
-        changes = rows.withColumn(REMOVED, F.lit(None).cast("boolean"))
-        if clearing is not None and versions:
+            versions = self._compact(versions)
+        changes = rows.withColumn(REMOVED, F.lit(False))
+        if clearing is not None:
             removals = clearing.select(*self.keys, F.lit(True).alias(REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        return self._load(self._add_version(changes, whole=not versions))
-
-    def _load(self, version: dict) -> DataFrame:
-        rows = super()._load(version)
-        return rows.where(F.col(REMOVED).isNull()).drop(REMOVED) if REMOVED in rows.columns else rows
-
-    def _combine(self, versions: list[dict]) -> DataFrame:
-        if len(versions) == 1:
-            return self._load(versions[0])
-        fields = [field for field in StructType.fromJson(versions[0]["schema"]) if field.name != REMOVED]
-        schema = StructType(list(fields)).add(REMOVED, "boolean").add(VERSION, "long")
-        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*(v["path"] for v in versions))
+        return self._present(self._load(self._add_version(changes, builds_on=versions)))
+
+    def _compact(self, versions: list[Version]) -> list[Version]:
+        """Merge the changes into one version. The base is rewritten only once they have outgrown it."""
+        *changes, base = versions
+        versions = [self._add_version(self._latest(changes), builds_on=[base]), base]
+        if self._load(versions[0]).count() > self._load(base).count():
+            return [self._add_version(self._combine(versions))]
+        return versions
+
+    def _latest(self, changes: list[Version]) -> DataFrame:
+        """Each key's rows and removal marks from the newest change that has any."""
+        schema = StructType.fromJson(changes[0].schema).add(VERSION, "long")
+        paths = [f"{self.folder}/{version.name}" for version in changes]
+        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
-        newest = rows.withColumn(VERSION, age).where((F.col(VERSION) == 1) & F.col(REMOVED).isNull())
-        return newest.select(*(field.name for field in fields))
+        return rows.withColumn(VERSION, age).where(F.col(VERSION) == 1).drop(VERSION)
+
+    def _combine(self, versions: list[Version]) -> DataFrame:
+        *changes, base = versions
+        if not changes:
+            return self._load(base)
+        latest, key = self._latest(changes), F.struct(*self.keys)
+        untouched = self._load(base).join(latest.select(key.alias("changed")), key == F.col("changed"), "anti")
+        return untouched.unionByName(self._present(latest))
+
+    @staticmethod
+    def _present(changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col(REMOVED)).drop(REMOVED)
 
 
 def save(rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
@@ -150,5 +184,5 @@ def save(rows: DataFrame, folder: str, file_format: str = "parquet", partition_b
 
 
 def load(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
-    """The rows last saved in ``folder``."""
+    """The rows that ``save`` last stored in ``folder``."""
     return Output(spark, folder, file_format).read()

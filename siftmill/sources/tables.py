@@ -1,8 +1,11 @@
 """The input tables and their declared schemas. Each is ``<folder>/<name>.parquet``, a file or a folder."""
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siftmill.runtime import collect_bounded
+from siftmill.sources.files import exists, scan_files
 
 MAX_STOP_WORDS = 100_000
 
@@ -47,6 +50,10 @@ SCHEMAS = {
 }
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return exists(spark, f"{folder}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
@@ -60,6 +67,20 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def read_files(spark: SparkSession, data: str, top_folder: str, suffix: str = "") -> DataFrame:
+    """The files of one top folder, from the table ``data_files`` or, without it, from ``data`` itself."""
+    path = F.col("file_path")
+    if has_table(spark, data, "data_files"):
+        files = read_table(spark, data, "data_files").where(path.startswith(f"{top_folder}/"))
+    else:
+        files = scan_files(spark, f"{data}/{top_folder}")
+        files = files.withColumn("file_path", F.concat(F.lit(f"{top_folder}/"), path))
+    return files.where(path.endswith(suffix)) if suffix else files
+
+
 def read_stop_words(spark: SparkSession, folder: str) -> list[str]:
+    """The words that keyword search ignores: the table's or, without one, MLlib's English list."""
+    if not has_table(spark, folder, "stop_words"):
+        return sorted(StopWordsRemover.loadDefaultStopWords("english"))
     rows = collect_bounded(read_table(spark, folder, "stop_words").dropna(), MAX_STOP_WORDS, "stop words")
     return sorted(row.word for row in rows)

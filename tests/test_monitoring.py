@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from siftmill.catalog import JOBS
+from siftmill.operators.churn.drift import Limits
 from siftmill.plans.churn import monitoring
 from siftmill.plans.service import reports
 from siftmill.sources.outputs import load
@@ -56,6 +57,13 @@ def test_numeric_drift_by_moments_and_by_shape(spark, many_partitions, tables):
         assert_same_rows(JOBS[name](spark, data), stated_rows(data, name))
 
 
+def test_a_negative_mean_drifts_only_by_magnitude(spark, tables):
+    tables.add("subscribers", [{"row_id": 1, "tenure": -10}])
+    data = post_batches(tables, [[{"tenure": -20}]])
+    assert not monitoring.drift_numeric(spark, data).first().drifted
+    assert monitoring.drift_numeric(spark, data, limits=Limits(by_magnitude=True)).first().drifted
+
+
 def test_a_saved_baseline_outlives_its_population(spark, tables, small_data, output):
     expected = rows(monitoring.drift_report(spark, small_data, output=output))
     data = tables.copy(small_data, "posted_records", "model_versions")

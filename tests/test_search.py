@@ -18,6 +18,7 @@ from siftmill.operators.retrieval.keyword_search import Analyzer
 from siftmill.operators.retrieval.reranking import model_scorer
 from siftmill.operators.retrieval.search_store import SearchStore
 from siftmill.plans.retrieval import indexing, search
+from siftmill.plans.retrieval.inputs import Collection
 from siftmill.plans.retrieval.search_log import SearchSettings
 from siftmill.sources.outputs import load
 from siftmill.sources.tables import read_stop_words, read_table
@@ -161,10 +162,10 @@ def test_a_log_can_be_served_through_the_cluster_index(spark, data, output):
 def test_stored_indexes_serve_and_fall_back_to_vectors(spark, data, output):
     store, passages = SearchStore(spark, f"{output}/index"), read_table(spark, data, "passages")
     store.write_collections(passages)
-    stored = SearchSettings(index=store.folder)
-    assert {row["search_mode"] for row in rows(search.search_batch(spark, data, settings=stored))} == {"semantic"}
+    stored = Collection(index=store.folder)
+    assert {row["search_mode"] for row in rows(search.search_batch(spark, data, collection=stored))} == {"semantic"}
     store.write_keywords(passages, Analyzer(read_stop_words(spark, data)), ["fixed"])
-    found = rows(search.search_batch(spark, data, output=output, settings=stored))
+    found = rows(search.search_batch(spark, data, output=output, collection=stored))
     fixed = {row["query_id"] for row in table_rows(data, "search_log") if row["strategy"] in (None, "fixed")}
     expected = [row for row in stated_rows(data, "search_batch") if row["query_id"] in fixed]
     assert_same_rows([row for row in found if row["query_id"] in fixed], expected)
@@ -180,8 +181,8 @@ def test_stored_indexes_serve_and_fall_back_to_vectors(spark, data, output):
 def test_a_typed_question_finds_its_chunk_in_a_built_index(spark, small_data, output, mode):
     indexing.build_search_index(spark, small_data, output=output, strategies=["fixed"], stem=True)
     chunk = indexing.chunk_fixed(spark, small_data).where("word_count > 30").orderBy("word_count").first()
-    asked = SearchSettings(index=output, ask=[chunk.content], search_mode=mode, top_k=3, rerank=False)
-    found = rows(search.search_batch(spark, small_data, settings=asked), "rank")
+    asked = SearchSettings(ask=[chunk.content], search_mode=mode, top_k=3, rerank=False)
+    found = rows(search.search_batch(spark, small_data, collection=Collection(output), settings=asked), "rank")
     assert len(found) == 3 and found[0]["chunk_id"] == chunk.chunk_id
 
 

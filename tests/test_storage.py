@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from siftmill import runtime
 from siftmill.sources import outputs
-from siftmill.sources.files import read_files, read_state
+from siftmill.sources.files import read_state
 from siftmill.sources.outputs import KeyedOutput, Output, PartitionedOutput
 from siftmill.sources.reports import markdown_table
+from siftmill.sources.tables import read_files
 from tests.support import by_key
 
 
@@ -50,7 +51,11 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, output, monkey
     for _ in range(4):
         table.upsert(pairs(spark, ("a", 5), (None, 6)), clearing=pairs(spark, ("a", 0), ("b", 0)))
         assert contents(table) == [("a", 5), (None, 6)]
-    assert table.superseded()
+    base = str(min(Path(output).iterdir()))
+    assert table.superseded() and base not in table.superseded()
+    for key in "vwxyz":
+        table.upsert(pairs(spark, (key, 0)))
+    assert len(contents(table)) == 7 and base in table.superseded()
 
 
 def test_a_folder_reads_like_the_file_table(spark, tmp_path):
