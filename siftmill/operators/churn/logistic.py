@@ -22,7 +22,7 @@ MAX_PASSES = 1000
 STEP_TOLERANCE = 1e-3
 DAMPING = 1e-11
 RARE_SHARE = 0.01
-MAX_COLLECTED_BYTES = 128 << 20
+MAX_COLLECTED_BYTES = 16 << 20
 SUMS_SCHEMA = "model bigint, sums array<double>"
 
 

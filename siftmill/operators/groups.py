@@ -57,32 +57,42 @@ def with_group_minimum(rows: DataFrame, key: str, value: Column, name: str, row_
     return salted.join(minima, [key, "_salt"]).drop("_salt")
 
 
+def _sums(amounts: Sequence[str], window: WindowSpec) -> dict[str, Column]:
+    running = {f"running_{name}": F.sum(name).over(window.rowsBetween(FIRST, 0)) for name in amounts}
+    return running | {f"total_{name}": F.sum(name).over(window.rowsBetween(FIRST, LAST)) for name in amounts}
+
+
+def _other_slices(sliced: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """What a group's other slices add to the sums of each. Only a cut splits a group: two rows per cut at most."""
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    beyond_own = ((value - F.col(name.partition("_")[2])).alias(name) for name, value in _sums(amounts, slices).items())
+    is_split = F.count("*").over(slices.rowsBetween(FIRST, LAST)) > 1
+    return (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .select(*keys, "_slice", F.when(is_split, F.struct(*beyond_own)).alias("_others"))
+        .where(F.col("_others").isNotNull())
+    )
+
+
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Column, amounts: Sequence[str]) -> DataFrame:
     """Add ``running_<amount>`` and ``total_<amount>`` per group, without giving a group to one task.
 
     ``rows`` has non-null keys and one row per group and value of ``order``. They are cut into
-    ordered slices of even size, which are summed apart and then offset by the slices before them.
+    ordered slices of even size, which are summed apart and then offset by the slices around them.
     The cuts come from a sample, so they are frozen before two branches depend on them.
     """
     sliced = materialize(rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id()))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
-    running = {f"running_{name}": F.sum(name).over(in_slice.rowsBetween(FIRST, 0)) for name in amounts}
-
-    def totals(window: WindowSpec) -> dict[str, Column]:
-        return {f"total_{name}": F.sum(name).over(window.rowsBetween(FIRST, LAST)) for name in amounts}
-
-    if sliced.rdd.getNumPartitions() <= 1:
-        return sliced.withColumns(running | totals(in_slice)).drop("_slice")
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = {f"running_{name}": F.sum(name).over(slices) - F.col(name) for name in amounts}
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumns(earlier | totals(slices))
-        .drop(*amounts)
+    slice_count = max(sliced.rdd.getNumPartitions(), 1)
+    own = _sums(amounts, Window.partitionBy("_slice", *keys).orderBy(order))
+    summed = sliced.repartitionById(slice_count, "_slice").withColumns(own)
+    if slice_count == 1:
+        return summed.drop("_slice")
+    return (
+        summed.join(F.broadcast(_other_slices(sliced, keys, amounts)), [*keys, "_slice"], "left")
+        .withColumns({name: F.col(name) + F.coalesce(f"_others.{name}", F.lit(0)) for name in own})
+        .drop("_slice", "_others")
     )
-    shifted = {name: F.col(name) + own for name, own in running.items()}
-    return sliced.join(offsets, [*keys, "_slice"]).withColumns(shifted).drop("_slice")
 
 
 def exact_quantile(value: str, amount: str, q: float) -> Column:

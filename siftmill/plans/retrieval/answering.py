@@ -9,7 +9,7 @@ from siftmill.operators.retrieval.language_models import ModelLoader
 from siftmill.operators.retrieval.offline_models import extractive_answerer, overlap_grader
 from siftmill.plans.retrieval.inputs import Collection
 from siftmill.plans.retrieval.search_log import SearchSettings, serve_log
-from siftmill.runtime import output_folder
+from siftmill.runtime import broadcast_if_small, output_folder
 from siftmill.sources.outputs import load, save
 from siftmill.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def _answers_with_sources(spark: SparkSession, data: str, budget: int) -> DataFr
 
 def _with_questions(spark: SparkSession, data: str, logged: DataFrame) -> DataFrame:
     questions = read_table(spark, data, "eval_questions").select("question_no", "question")
-    return logged.join(questions, "question_no", "left")
+    return logged.join(broadcast_if_small(questions), "question_no", "left")
 
 
 def _gradable_answers(spark: SparkSession, data: str) -> DataFrame:

@@ -14,7 +14,7 @@ from siftmill.operators.retrieval.reranking import PairScorer, overlap_scorer, r
 from siftmill.operators.retrieval.serving import OVERFETCH_FACTOR
 from siftmill.operators.retrieval.vector_search import nearest_passages
 from siftmill.plans.retrieval.inputs import Collection
-from siftmill.runtime import concurrently, materialize, output_folder, small_frame
+from siftmill.runtime import broadcast_if_small, concurrently, materialize, output_folder, small_frame
 from siftmill.sources import question_sets
 from siftmill.sources.files import write_json
 from siftmill.sources.outputs import save
@@ -42,7 +42,7 @@ def _paired_ranks(searches: DataFrame, data: str, collection: Collection, strate
 
 def _with_judgments(spark: SparkSession, data: str, answers: DataFrame) -> DataFrame:
     judgments = read_table(spark, data, "eval_questions").select("question_no", "relevant_doc_ids", "expected_topics")
-    return answers.join(judgments, "question_no", "left")
+    return answers.join(broadcast_if_small(judgments), "question_no", "left")
 
 
 def _answers_with_texts(spark: SparkSession, data: str, *hit_fields: str) -> DataFrame:

@@ -17,7 +17,7 @@ from siftmill.operators.retrieval.serving import OVERFETCH_FACTOR
 from siftmill.operators.retrieval.vector_search import nearest_of_type, nearest_passages
 from siftmill.plans.retrieval.inputs import Collection
 from siftmill.plans.retrieval.search_log import SearchSettings, read_searches, serve_log
-from siftmill.runtime import concurrently, output_folder
+from siftmill.runtime import broadcast_if_small, concurrently, output_folder
 from siftmill.sources.outputs import Output, save
 from siftmill.sources.tables import read_stop_words, read_table
 
@@ -128,9 +128,8 @@ def rerank_hits(
     """Rescore each logged answer's passages against its question and keep the best."""
     scorer = scorer or overlap_scorer(read_stop_words(spark, data))
     questions = read_table(spark, data, "eval_questions")
-    asked = read_table(spark, data, "answer_log").join(
-        questions.select("question_no", scorer.prepare(F.col("question")).alias("query")), "question_no", "left"
-    )
+    prepared = questions.select("question_no", scorer.prepare(F.col("question")).alias("query"))
+    asked = read_table(spark, data, "answer_log").join(broadcast_if_small(prepared), "question_no", "left")
     candidates = explode_hits(asked, ["answer_id", "strategy", "query"])
     best = rerank(candidates, ["answer_id"], Collection().texts(spark, data), scorer, top_k)
     return best.select("answer_id", "rank", "old_rank", "chunk_id", "score", "reranked")
