@@ -42,6 +42,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job. A settings object among its arguments gives one option per field."""
     parser = argparse.ArgumentParser(prog="siftmill", description="Spark jobs for search, churn and service data.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():

@@ -17,6 +17,7 @@ def period_number(time: Column, seconds: int) -> Column:
 
 
 def period_start(time: Column, seconds: int) -> Column:
+    """The start of the clock-aligned period of this length that holds ``time``."""
     return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 

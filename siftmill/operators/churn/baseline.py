@@ -97,6 +97,8 @@ def target_statistics(customers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Baseline:
+    """The rows of ``numeric_statistics``, ``category_shares`` and ``target_statistics`` for one population."""
+
     numeric: DataFrame
     categorical: DataFrame
     target: DataFrame

@@ -75,6 +75,7 @@ def breaks_rule(feature: str) -> Column:
 
 
 def rule_issue(feature: str) -> str:
+    """The name under which a broken rule of this feature is reported."""
     return "invalid_range" if feature in RANGE_CHECKED else "invalid_category"
 
 

@@ -29,6 +29,7 @@ class FeatureEncoder:
 
     @property
     def slot_names(self) -> list[str]:
+        """A numeric feature's name, or 'feature=level', for every slot."""
         by_feature = zip(CATEGORICAL, self.vocabularies, strict=True)
         return [*NUMERIC, *(f"{name}={level}" for name, known in by_feature for level in known["levels"])]
 
@@ -38,6 +39,7 @@ class FeatureEncoder:
 
     @property
     def first_slots(self) -> list[int]:
+        """The slot of each categorical feature's first level."""
         return list(accumulate((len(known["levels"]) for known in self.vocabularies[:-1]), initial=len(NUMERIC)))
 
     def numbers(self) -> Column:

@@ -32,4 +32,5 @@ class ModelStore:
         return run_id
 
     def load(self, run_id: str = LATEST) -> ChurnModel:
+        """A version, by default the latest, checked against its manifest."""
         return ChurnModel.load(self.spark, self.path(self.manifest()["file"] if run_id == LATEST else run_id))

@@ -112,6 +112,7 @@ class ChurnModel:
     predictor: np.ndarray | Model
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
+        """Add ``probability`` to rows that this model's encoder has encoded."""
         if self.family == LOGISTIC:
             weights = constant(self.predictor.tolist(), "array<double>")
             return encoded.withColumn("probability", once(logistic.probability(weights)))

@@ -37,6 +37,7 @@ def parse_records(posted: DataFrame, features: Sequence[str] = FEATURES) -> Data
 
 
 def is_readable() -> Column:
+    """Whether a parsed record's body was a JSON object."""
     return F.col("fields").isNotNull()
 
 

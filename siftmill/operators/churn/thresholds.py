@@ -38,6 +38,7 @@ def _score_with_highest(merit: Column) -> Column:
 
 
 def best_f1_threshold() -> Column:
+    """An aggregate over a ladder: the score at which F1 is highest, the lowest on ties."""
     return _score_with_highest(rates(*step_confusion())["f1"])
 
 

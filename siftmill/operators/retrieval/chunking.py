@@ -93,8 +93,9 @@ def semantic_chunks(documents: DataFrame, method: str = "sentence", max_words: i
     return _chunk_rows(documents, _pack(UNITS[method](F.col("content")), max_words, " "))
 
 
-def _sections(content: Column, headings: Column) -> Column:
+def _sections(content: Column, headings: Column, keep_preamble: bool) -> Column:
     """Structs of (heading, text): from each heading's first occurrence to that of the next listed."""
+    untitled = F.lit(None).cast("string")
 
     def section(heading: Column, text: Column) -> Column:
         return F.struct(heading.alias("heading"), text.alias("text"))
@@ -104,19 +105,23 @@ def _sections(content: Column, headings: Column) -> Column:
             end = F.when(F.get(starts, i + 1) > 0, F.get(starts, i + 1)).otherwise(F.length(content) + 1)
             return F.when(starts[i] > 0, section(heading, strip(F.substr(content, starts[i], end - starts[i]))))
 
-        return F.array_compact(F.transform(headings, under))
+        sections = F.array_compact(F.transform(headings, under))
+        preamble = F.left(content, F.coalesce(F.array_min(F.array_remove(starts, 0)) - 1, F.length(content)))
+        return F.array_prepend(sections, section(untitled, preamble)) if keep_preamble else sections
 
-    whole = F.array(section(F.lit(None).cast("string"), content))
+    whole = F.array(section(untitled, content))
     return F.when(F.size(headings) == 0, whole).otherwise(
         bind(F.transform(headings, lambda heading: F.position(heading, content)), cut)
     )
 
 
-def hierarchical_chunks(documents: DataFrame, max_words: int = MAX_CHUNK_WORDS) -> DataFrame:
+def hierarchical_chunks(
+    documents: DataFrame, max_words: int = MAX_CHUNK_WORDS, keep_preamble: bool = False
+) -> DataFrame:
     """One chunk per section under a heading of ``metadata.sections``.
 
-    Longer sections, and documents without headings, are packed by paragraph. Text under no heading
-    is left out, and a section whose successor starts before it is empty.
+    Longer sections, and documents without headings, are packed by paragraph. A section whose
+    successor starts before it is empty. Text before the first heading is left out unless ``keep_preamble``.
     """
 
     def section_chunks(section: Column) -> Column:
@@ -136,7 +141,8 @@ def hierarchical_chunks(documents: DataFrame, max_words: int = MAX_CHUNK_WORDS)
     outlined = documents.where(has_text(F.col("content"))).withColumn(
         "headings", or_empty(F.array_compact("metadata.sections"))
     )
-    return _chunk_rows(outlined, F.flatten(F.transform(_sections(F.col("content"), F.col("headings")), section_chunks)))
+    sections = _sections(F.col("content"), F.col("headings"), keep_preamble)
+    return _chunk_rows(outlined, F.flatten(F.transform(sections, section_chunks)))
 
 
 CHUNKERS = {"fixed": fixed_chunks, "semantic": semantic_chunks, "hierarchical": hierarchical_chunks}

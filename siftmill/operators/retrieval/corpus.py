@@ -22,12 +22,15 @@ class Site:
     """The layout of a documentation site: which folders matter and which markup is boilerplate."""
 
     name: str = "zorvik"
+    # Top folders of assets, sources and project news.
     dropped_folders: tuple[str, ...] = (
         "_images", "_static", "_sphinx_design_static", "_downloads", "_sources", "lite", "developers",
         "datasets", "computing", "notebooks", "testimonials", "tutorial", "whats_new", "binder",
     )
+    # The subjects whose examples and generated API pages are kept.
     example_topics: tuple[str, ...] = ("preprocessing", "model_selection", "linear_model", "impute")
     api_modules: tuple[str, ...] = (*example_topics, "metrics")
+    # CSS selectors of the elements to remove, and of the main text in order of preference.
     boilerplate: tuple[str, ...] = (
         "nav", "header.page-header", "footer", "div.sidebar", "div.sphinxsidebar", "div.related",
         "div.navigation", "script", "style", "noscript", ".headerlink", ".viewcode-link",
@@ -58,6 +61,7 @@ def prune_reason(source_path: Column, site: Site = Site()) -> Column:
 
 
 def doc_id(source_path: Column) -> Column:
+    """A page's path without its extension, with '__' between the folders."""
     return F.regexp_replace(F.regexp_replace(source_path, r"\.html\z", ""), r"[/\\]", "__")
 
 
@@ -99,6 +103,7 @@ def parse_pages(files: DataFrame, site: Site = Site()) -> DataFrame:
 
 
 def has_enough_text() -> Column:
+    """False for redirect stubs and other pages that are not worth indexing."""
     return F.length("content") >= MIN_CONTENT_LENGTH
 
 

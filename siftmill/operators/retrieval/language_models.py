@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 
 class Completion(NamedTuple):
+    """A model's reply with its token counts. A model that does not count may return the text alone."""
+
     text: str
     prompt_tokens: int = 0
     generated_tokens: int = 0

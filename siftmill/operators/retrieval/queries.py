@@ -32,6 +32,7 @@ def normalized(text: Column) -> Column:
 
 
 def is_truncated(text: Column) -> Column:
+    """Whether ``normalized`` had to cut the text; null if it is blank."""
     return F.length(_squeezed(text)) > MAX_QUERY_LENGTH
 
 

@@ -19,6 +19,7 @@ KEYWORD_SIZES = ("term_count", "posting_count", "token_count")
 
 
 def strategy_counts(rows: DataFrame) -> dict[str, int]:
+    """How many rows each strategy has."""
     return dict(collect_bounded(rows.groupBy("strategy").count(), MAX_STRATEGIES, "strategies"))
 
 

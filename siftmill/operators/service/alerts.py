@@ -14,6 +14,7 @@ from siftmill.functions.clock import DAY, HOUR, MICROS, MINUTE
 from siftmill.functions.columns import first_rule
 from siftmill.operators.service.calls import WINDOW, is_detection
 from siftmill.operators.service.latency import EDGES, bucket_counts, bucket_quantile
+from siftmill.runtime import parallelism
 
 TICK = 15
 TICKS_PER_DAY = DAY // TICK
@@ -23,6 +24,8 @@ LOOKBACKS = {WINDOW: ["calls", "errors", *BUCKETS], HOUR: ["detections"]}
 
 
 class Rule(NamedTuple):
+    """An alert fires once its condition has held for ``wait`` seconds."""
+
     condition: Column
     wait: int
     severity: str
@@ -84,7 +87,7 @@ def _changes(ticks: DataFrame) -> DataFrame:
     return (
         ticks.withColumn("length", F.explode(F.array(*lengths)))
         .withColumn("day", F.explode(F.sequence(_day_of(tick), _day_of(tick + length - 1))))
-        .repartition("endpoint", "day")
+        .repartition(parallelism(ticks), "endpoint", "day")
         .select("*", F.inline(F.array(enters, leaves)))
         .groupBy("endpoint", "day", "first")
         .agg(*signed)

@@ -47,11 +47,13 @@ def is_detection() -> Column:
 
 
 def is_slow(seconds: float = SLOW_SECONDS) -> Column:
+    """Whether a call took too long. Scrapes of the metrics endpoint never count."""
     duration = F.col("duration_s")
     return (duration > seconds) & (duration < float("inf")) & (F.col("endpoint") != METRICS)
 
 
 def meets_error_objective(server_errors: Column, calls: Column) -> Column:
+    """Whether under 0.1% of the calls failed on the server, compared in whole numbers."""
     return server_errors * CALLS_PER_ALLOWED_ERROR < calls
 
 

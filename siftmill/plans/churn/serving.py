@@ -33,6 +33,15 @@ def registry_latest(spark: SparkSession, data: str, *, registry: str | None = No
     return latest_per_stage(model_versions(spark, data, registry))
 
 
+def registry_versions(
+    spark: SparkSession, data: str, *, model_name: str = MODEL_NAME, registry: str | None = None
+) -> DataFrame:
+    """List one model's versions, newest first, with their stage, run and threshold."""
+    versions = model_versions(spark, data, registry).where(F.col("model_name") == model_name)
+    details = ("stage", "run_id", "created_at", "threshold", "description")
+    return versions.select(*VERSION_KEY, *details).orderBy(F.desc("model_version"))
+
+
 def registry_promote(
     spark: SparkSession,
     data: str,

@@ -39,6 +39,7 @@ class TrainingSettings:
     from_arff: bool = False
 
     def to_try(self) -> list[dict]:
+        """The settings to cross-validate."""
         whole = FULL_GRIDS.get(self.model_type) if self.full_grid else None
         return settings_grid(self.model_type, self.grid or whole)
 
@@ -54,6 +55,8 @@ class Assessment:
 
 @dataclass(frozen=True)
 class TrainingRun:
+    """A finished run: its id, its model's folder and how the model did."""
+
     run_id: str
     artifact: str
     assessment: Assessment
@@ -64,6 +67,7 @@ class TrainingRun:
 
 
 def held_out_scores(model: ChurnModel, rows: DataFrame) -> DataFrame:
+    """The true label ``y`` and predicted ``p`` of each row, as the metrics read them."""
     return model.score(rows).select("row_id", "split_name", F.col("label").alias("y"), F.col("probability").alias("p"))
 
 

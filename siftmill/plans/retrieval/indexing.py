@@ -50,9 +50,12 @@ def chunk_semantic(spark: SparkSession, data: str, *, max_words: int = chunking.
     return reduce(DataFrame.unionByName, by_method)
 
 
-def chunk_hierarchical(spark: SparkSession, data: str, *, max_words: int = chunking.MAX_CHUNK_WORDS) -> DataFrame:
+def chunk_hierarchical(
+    spark: SparkSession, data: str, *, max_words: int = chunking.MAX_CHUNK_WORDS, keep_preamble: bool = False
+) -> DataFrame:
     """Cut the current documents at their section headings, and long sections by paragraph."""
-    return chunking.hierarchical_chunks(current_documents(spark, data), max_words).drop(*chunking.DOCUMENT_COLUMNS)
+    chunks = chunking.hierarchical_chunks(current_documents(spark, data), max_words, keep_preamble)
+    return chunks.drop(*chunking.DOCUMENT_COLUMNS)
 
 
 def embed_chunks(spark: SparkSession, data: str, *, encoder: Encoder | None = None) -> DataFrame:

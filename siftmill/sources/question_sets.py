@@ -19,6 +19,7 @@ def missing_fields() -> Column:
 
 
 def is_complete() -> Column:
+    """Whether a question has all the required fields."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED))
 
 

@@ -10,8 +10,10 @@ FILES = {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql")
 
 
 def expand(text: str) -> str:
+    """SQL text with every ``{{name}}`` replaced."""
     return re.sub(r"\{\{(\w+)\}\}", lambda mark: f"(\n{statement(mark.group(1))})", text)
 
 
 def statement(name: str) -> str:
+    """The self-contained SQL of the file with this name."""
     return expand(FILES[name].read_text())

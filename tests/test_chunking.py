@@ -103,6 +103,13 @@ def test_fixed_chunks_at_the_size_limits(spark, tables):
     assert {words: [c["word_count"] for c in chunks if c["doc_id"] == str(words)] for words in expected} == expected
 
 
+def test_text_before_the_first_heading_can_be_kept(spark, tables):
+    data = tables.add("parsed_docs", [document("a", "intro Use it", ["Use"]), document("b", "all of it", ["absent"])])
+    assert [row["content"] for row in rows(indexing.chunk_hierarchical(spark, data))] == ["Use it"]
+    kept = rows(indexing.chunk_hierarchical(spark, data, keep_preamble=True), "chunk_id")
+    assert [row["content"] for row in kept] == ["intro", "Use it", "all of it"]
+
+
 def test_overlap_must_leave_room_to_advance(spark, small_data):
     with pytest.raises(ValueError, match="overlap"):
         indexing.chunk_fixed(spark, small_data, size=10, overlap=10)

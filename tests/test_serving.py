@@ -78,6 +78,7 @@ def test_a_deleted_version_stays_gone_and_keeps_its_number(spark, tables, output
     assert registry.register("churn_model", "run", "folder", 0.3, at()) == 3
     latest = by_key(serving.registry_latest(spark, data, registry=output), "stage", "model_version")
     assert latest == {"Production": 1, "None": 3}
+    assert [row["model_version"] for row in rows(serving.registry_versions(spark, data, registry=output))] == [3, 1]
     with pytest.raises(ValueError, match="no version 2"):
         registry.delete("churn_model", 2)
 
