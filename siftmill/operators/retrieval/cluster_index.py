@@ -1,26 +1,38 @@
-"""Approximate vector search: passages are filed under centroids, and a query reads only the nearest few."""
+"""Approximate vector search: passages are filed in cells around centroids, and a query reads only the nearest.
+
+Cells are bundled into regions of about a shard's size. A query travels once to each region in which
+it reads a cell, so reading many small cells costs arithmetic but no more shuffling.
+"""
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siftmill.functions.columns import constant
+from siftmill.functions.selection import Pairs, indexes_by_value
 from siftmill.functions.vectors import DIMENSION, is_usable, to_lists, to_matrix, unit_rows
-from siftmill.operators.retrieval.search_store import MAX_STRATEGIES
+from siftmill.operators.retrieval.search_store import strategy_counts
+from siftmill.operators.retrieval.sharding import SHARD_PASSAGES, Search, top_matches
 from siftmill.operators.retrieval.vector_search import nearest_passages
 from siftmill.runtime import collect_bounded, materialize, small_frame
 from siftmill.sources.outputs import load, save
 
 TARGET_RECALL = 0.96
 MAX_CELLS = 16_384
+REGION_PASSAGES = SHARD_PASSAGES * 3 // 4
 TRAINING_ROWS_PER_CELL = 48
 TRAINING_PASSES = 8
 CALIBRATION_QUERIES = 500
 SLAB_ROWS = 512
 
+CENTROID_SCHEMA = "strategy string, regions int, cell int, centroid array<float>"
+
 
 def _nearest_cells(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
     """For each vector, the numbers of its ``count`` nearest centroids, nearest first."""
@@ -42,76 +54,106 @@ def _fit_centroids(sample: pa.Table) -> pa.Table:
         sums = np.column_stack([np.bincount(cells, axis) for axis in vectors.T])
         centroids = unit_rows(sums[np.unique(cells)]).astype(np.float32)
     numbers = np.arange(len(centroids), dtype=np.int32)
-    return pa.table({"strategy": sample["strategy"].take(numbers), "cell": numbers, "centroid": to_lists(centroids)})
+    common = {name: sample[name].take(numbers) for name in ("strategy", "regions")}
+    return pa.table({**common, "cell": numbers, "centroid": to_lists(centroids)})
 
 
 def _train(passages: DataFrame) -> DataFrame:
     """About the square root of its size in centroids for each strategy, within MAX_CELLS for all."""
-    sizes = collect_bounded(passages.groupBy("strategy").count(), MAX_STRATEGIES, "strategies")
-    budgets = []
-    for strategy, size in sizes:
+    sizes, budgets = strategy_counts(passages), []
+    for strategy, size in sizes.items():
         cells = min(math.isqrt(size), MAX_CELLS // len(sizes))
-        budgets.append({"strategy": strategy, "cells": cells, "share": cells * TRAINING_ROWS_PER_CELL / size})
-    budget = small_frame(passages.sparkSession, budgets, "strategy string, cells int, share double")
+        regions, share = math.ceil(size / REGION_PASSAGES), cells * TRAINING_ROWS_PER_CELL / size
+        budgets.append({"strategy": strategy, "cells": cells, "regions": regions, "share": share})
+    budget = small_frame(passages.sparkSession, budgets, "strategy string, cells int, regions int, share double")
     return (
         passages.join(F.broadcast(budget), "strategy")
         .withColumn("draw", F.xxhash64("chunk_id") / 2.0**64 + 0.5)
         .where(F.col("draw") <= F.col("share"))
         .groupBy("strategy")
-        .applyInArrow(_fit_centroids, "strategy string, cell int, centroid array<float>")
+        .applyInArrow(_fit_centroids, CENTROID_SCHEMA)
     )
 
 
-def _load_centroids(spark: SparkSession, folder: str) -> dict[str, np.ndarray]:
-    stored = collect_bounded(load(spark, f"{folder}/cluster_centroids"), MAX_CELLS, "centroids")
-    centroids = {}
-    for strategy, _, centroid in sorted(stored):
-        centroids.setdefault(strategy, []).append(centroid)
-    return {strategy: np.array(rows, np.float32) for strategy, rows in centroids.items()}
+def _open_cells(passages: pa.Table) -> Search:
+    """Search a shard cell by cell, with all the queries that read a cell at once and in single precision."""
+    directions = unit_rows(to_matrix(passages["embedding"]))
+    members = indexes_by_value(passages["cell"].to_numpy())
+
+    def search(queries: pa.Table, depth: int) -> Pairs:
+        vectors = unit_rows(to_matrix(queries["embedding"]))
+        rough, owners = vectors.astype(np.float32), pc.list_parent_indices(queries["cells"]).to_numpy()
+        visits = indexes_by_value(pc.list_flatten(queries["cells"]).to_numpy())
+        best_scores, found = np.full((len(vectors), depth), -np.inf, np.float32), []
+        for cell in visits.keys() & members.keys():
+            readers = owners[visits[cell]]
+            scores = rough[readers] @ directions[members[cell]].astype(np.float32).T
+            gains = scores.max(axis=1) >= best_scores[readers, 0]
+            readers, scores = readers[gains], scores[gains]
+            best_scores[readers] = np.partition(np.hstack([best_scores[readers], scores]), -depth)[:, -depth:]
+            rows, columns = np.nonzero(scores >= best_scores[readers, :1])
+            found.append(Pairs(readers[rows], members[cell][columns], scores[rows, columns]))
+        seen = Pairs.concatenate(found)
+        rows, columns, _ = (values[seen.scores >= best_scores[seen.rows, 0]] for values in seen)
+        return Pairs(rows, columns, np.einsum("ij,ij->i", vectors[rows], directions[columns])).best(depth)
+
+    return search
+
+
+@dataclass(frozen=True)
+class Centroids:
+    """Each strategy's centroids, as broadcast matrices, and its number of regions."""
+
+    matrices: Broadcast
+    regions: dict[str, int]
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> "Centroids":
+        rows, vectors = sorted(collect_bounded(stored, MAX_CELLS, "centroids")), {}
+        for row in rows:
+            vectors.setdefault(row.strategy, []).append(row.centroid)
+        matrices = {strategy: np.array(own, np.float32) for strategy, own in vectors.items()}
+        return cls(stored.sparkSession.sparkContext.broadcast(matrices), {row.strategy: row.regions for row in rows})
 
+    def nearest(self, count: int) -> Column:
+        """The ``count`` cells nearest to a row's embedding, nearest first, or all that its strategy has."""
+        matrices = self.matrices
 
-def _cells(centroids: dict[str, np.ndarray], count: int) -> Column:
-    """The ``count`` cells nearest to a row's embedding; -1 fills up where its strategy has fewer."""
+        def route(strategies: pa.Array, embeddings: pa.Array) -> pa.Array:
+            vectors, names = unit_rows(to_matrix(embeddings)).astype(np.float32), strategies.dictionary_encode()
+            routes = np.full((len(vectors), min(count, max(map(len, matrices.value.values())))), -1, np.int32)
+            for code, own in indexes_by_value(names.indices.to_numpy()).items():
+                nearest = _nearest_cells(vectors[own], matrices.value[names.dictionary[code].as_py()], count)
+                routes[own, : nearest.shape[1]] = nearest
+            return to_lists(routes)
 
-    def route(strategies: pa.Array, embeddings: pa.Array) -> pa.Array:
-        vectors = unit_rows(to_matrix(embeddings)).astype(np.float32)
-        names = strategies.to_numpy(zero_copy_only=False)
-        routes = np.full((len(names), count), -1, np.int32)
-        for strategy in centroids.keys() & set(names):
-            nearest = _nearest_cells(vectors[names == strategy], centroids[strategy], count)
-            routes[names == strategy, : nearest.shape[1]] = nearest
-        return to_lists(routes)
+        return F.array_remove(F.arrow_udf(route, "array<int>")("strategy", "embedding"), -1)
 
-    return F.arrow_udf(route, "array<int>")("strategy", "embedding")
+    def region(self, cell: Column) -> Column:
+        return cell % constant(self.regions, "map<string, int>")[F.col("strategy")]
 
 
 @dataclass(frozen=True)
 class ClusterIndex:
-    """Each strategy's centroids, and its passages with the ``cell`` of the nearest one."""
+    """The centroids, and all usable passages with their ``cell`` and ``region``."""
 
-    centroids: dict[str, np.ndarray]
+    centroids: Centroids
     passages: DataFrame
     dimension: int = DIMENSION
 
     @classmethod
     def build(cls, passages: DataFrame, folder: str, dimension: int = DIMENSION) -> "ClusterIndex":
         """Index every usable passage and save the index in ``folder``."""
-        spark = passages.sparkSession
         usable = passages.where(is_usable(F.col("embedding"), dimension))
         usable = usable.select("strategy", "chunk_id", "doc_id", "embedding")
-        save(_train(usable), f"{folder}/cluster_centroids")
-        centroids = _load_centroids(spark, folder)
-        filed = usable.withColumn("cell", _cells(centroids, 1)[0])
+        centroids = Centroids.of(save(_train(usable), f"{folder}/cluster_centroids"))
+        filed = usable.withColumn("cell", centroids.nearest(1)[0]).withColumn("region", centroids.region(F.col("cell")))
         return cls(centroids, save(filed, f"{folder}/cluster_cells"), dimension)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, dimension: int = DIMENSION) -> "ClusterIndex":
-        return cls(_load_centroids(spark, folder), load(spark, f"{folder}/cluster_cells"), dimension)
-
-    def _searchable(self, queries: DataFrame) -> DataFrame:
-        known = F.col("strategy").isin(list(self.centroids))
-        usable = is_usable(F.col("embedding"), self.dimension)
-        return queries.where(known & usable).select("query_id", "strategy", "depth", "embedding")
+        centroids = Centroids.of(load(spark, f"{folder}/cluster_centroids"))
+        return cls(centroids, load(spark, f"{folder}/cluster_cells"), dimension)
 
     def probes_for(self, queries: DataFrame, recall: float) -> int:
         """How many cells these queries must read to find the share ``recall`` of their true neighbours.
@@ -121,16 +163,25 @@ class ClusterIndex:
         sample = materialize(self._searchable(queries).orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES))
         # The cell stands in for doc_id, so that it comes back with each neighbour without a join.
         labelled = self.passages.withColumn("doc_id", F.col("cell").cast("string"))
-        all_cells = max(map(len, self.centroids.values()), default=1)
-        routes = sample.select("query_id", "strategy", _cells(self.centroids, all_cells).alias("route"))
+        routes = sample.select("query_id", "strategy", self.centroids.nearest(MAX_CELLS).alias("route"))
         neighbours = nearest_passages(sample, labelled, dimension=self.dimension).join(routes, ["query_id", "strategy"])
         needed = F.array_position("route", F.col("doc_id").cast("int"))
         return neighbours.agg(F.percentile_approx(needed, recall)).first()[0] or 1
 
     def search(self, queries: DataFrame, recall: float = TARGET_RECALL) -> DataFrame:
-        """Rank the passages in each query's nearest cells strictly by their true cosine."""
-        cells = F.explode(_cells(self.centroids, self.probes_for(queries, recall)))
-        routed = self._searchable(queries).withColumn("cell", cells).where(F.col("cell") >= 0)
+        """Rank the passages in each query's nearest cells by their true cosine; a negative one is shown as 0."""
+        region = self.centroids.region
+        routed = (
+            self._searchable(queries)
+            .withColumn("cells", self.centroids.nearest(self.probes_for(queries, recall)))
+            .withColumn("region", F.explode(F.array_distinct(F.transform("cells", region))))
+            .withColumn("cells", F.filter("cells", lambda cell: region(cell) == F.col("region")))
+        )
         by_score = Window.partitionBy("query_id", "strategy").orderBy(F.desc("score"), "rank")
-        found = nearest_passages(routed, self.passages, ["cell"], self.dimension)
-        return found.withColumn("rank", F.row_number().over(by_score))
+        found = top_matches(routed, self.passages, _open_cells, ["region"])
+        return found.withColumns({"rank": F.row_number().over(by_score), "score": F.greatest("score", F.lit(0.0))})
+
+    def _searchable(self, queries: DataFrame) -> DataFrame:
+        known = F.col("strategy").isin(list(self.centroids.regions))
+        usable = is_usable(F.col("embedding"), self.dimension)
+        return queries.where(known & usable).select("query_id", "strategy", "depth", "embedding")

@@ -1,6 +1,6 @@
 """The keyword index and its search by Okapi BM25."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import once
+from siftmill.functions.selection import NO_MATCH, Pairs, best_in_slabs
 from siftmill.functions.stemming import stems
 from siftmill.functions.text import count_values, tokens
 from siftmill.operators.groups import look_up
-from siftmill.operators.retrieval.sharding import NO_MATCH, top_matches
+from siftmill.operators.retrieval.sharding import Search, top_matches
 from siftmill.runtime import broadcast_if_small, materialize
 
 # BM25's term saturation, its length normalization, and the share of the mean idf that very common terms get.
@@ -86,7 +87,7 @@ def weigh_terms(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return weights, totals
 
 
-def _bm25_scorer(passages: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+def _open_postings(passages: pa.Table) -> Search:
     """Invert a shard's postings, so that a query touches only the passages that hold its terms."""
     postings = pc.list_flatten(passages["postings"]).combine_chunks()
     terms = postings.field("term").dictionary_encode()
@@ -106,9 +107,9 @@ def _bm25_scorer(passages: pa.Table) -> Callable[[pa.Table], np.ndarray]:
             return places, saturated
         return slice(None), np.bincount(places, saturated, len(lengths))
 
-    def score(queries: pa.Table) -> np.ndarray:
-        scores = np.zeros((queries.num_rows, len(lengths)))
-        for row, query in zip(scores, queries.select(["terms", "mean_length"]).to_pylist(), strict=True):
+    def score(queries: list[dict]) -> np.ndarray:
+        scores = np.zeros((len(queries), len(lengths)))
+        for row, query in zip(scores, queries, strict=True):
             for asked in query["terms"]:
                 if asked["term"] in spans:
                     places, saturated = impacts(asked["term"], query["mean_length"])
@@ -116,7 +117,11 @@ def _bm25_scorer(passages: pa.Table) -> Callable[[pa.Table], np.ndarray]:
             np.putmask(row, row <= 0, NO_MATCH)
         return scores
 
-    return score
+    def search(queries: pa.Table, depth: int) -> Pairs:
+        asked = queries.select(["terms", "mean_length"]).to_pylist()
+        return best_in_slabs(lambda rows: score(asked[rows]), len(asked), len(lengths), depth)
+
+    return search
 
 
 @dataclass(frozen=True)
@@ -148,4 +153,4 @@ class KeywordIndex:
             .groupBy("query_id", "strategy", "depth", "mean_length")
             .agg(F.sort_array(F.collect_list(weight)).alias("terms"))
         )
-        return top_matches(weighted, self.postings, _bm25_scorer)
+        return top_matches(weighted, self.postings, _open_postings)

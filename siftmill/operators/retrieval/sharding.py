@@ -18,73 +18,47 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import tie_key
+from siftmill.functions.selection import Pairs, first_of_each, indexes_by_value
 from siftmill.operators.groups import top_per_group
 from siftmill.runtime import arrow_if_small, broadcast_if_small, materialize, parallelism, shuffle_width
 
-# Given a shard's passages, returns a function from queries to a score matrix; NO_MATCH bars a pair.
-ShardScorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
+# Finds each query's best pairs in one shard, down to a depth. A Searcher makes one from the shard's passages.
+Search = Callable[[pa.Table, int], Pairs]
+Searcher = Callable[[pa.Table], Search]
 
-NO_MATCH = -np.inf
 MAX_BROADCAST_QUERIES = 4096
 SHARD_PASSAGES = 1 << 16
 MIN_BLOCK_QUERIES = 1 << 9
 MAX_BLOCK_QUERIES = 1 << 14
-MATRIX_CELLS = 1 << 22
 TASKS_PER_CORE = 4
 
 QUERY_FIELDS = ["query_id", "strategy", "depth"]
 MATCH_SCHEMA = "query_id bigint, strategy string, depth int, chunk_id string, doc_id string, score double"
 
 
-def _first_of_each(groups: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """The first ``limit`` indexes of every group, given an ``order`` that sorts by group."""
-    in_order = groups[order]
-    return order[np.arange(len(order)) - np.searchsorted(in_order, in_order) < limit]
-
-
-def _best_cells(scores: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and column numbers of each row's ``depth`` best scores. The leftmost wins a tie.
-
-    The maxima of disjoint sets of columns give a floor that few other scores pass; only those are sorted.
-    """
-    height, width = scores.shape
-    depth = min(int(depth), width)
-    stripes = max(1, width // (16 * depth))
-    peaks = scores[:, : width - width % stripes].reshape(height, stripes, -1).max(axis=1)
-    floor = np.maximum(np.partition(peaks, -depth, axis=1)[:, -depth] - 2e-9, np.finfo(float).min)
-    rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), width)
-    best = _first_of_each(rows, np.lexsort((-np.rint(scores[rows, columns] * 1e9), rows)), depth)
-    return rows[best], columns[best]
-
-
 def _thin_copies(table: pa.Table, limit: int) -> pa.Table:
     """The table without the rows that repeat ``limit`` earlier ones."""
     prints = table["fingerprint"].to_numpy()
-    return table.take(np.sort(_first_of_each(prints, np.argsort(prints, kind="stable"), limit))).combine_chunks()
+    return table.take(np.sort(first_of_each(prints, np.argsort(prints, kind="stable"), limit))).combine_chunks()
 
 
-def _split_by(table: pa.Table, column: str) -> Iterator[tuple[object, pa.Table]]:
-    numbered = pa.table({"value": table[column], "row": np.arange(table.num_rows)})
-    groups = numbered.group_by("value", use_threads=False).aggregate([("row", "list")])
-    for value, rows in zip(groups["value"], groups["row_list"], strict=True):
-        yield value.as_py(), table.take(rows.values)
+def _by_collection(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    names = table["collection"].combine_chunks().dictionary_encode()
+    for code, rows in indexes_by_value(names.indices.to_numpy()).items():
+        yield names.dictionary[code].as_py(), table.take(rows)
 
 
-def _search_shard(queries: pa.Table, passages: pa.Table, scorer: ShardScorer) -> pa.Table:
-    distinct = _thin_copies(queries.sort_by("depth"), 1)
-    depths = distinct["depth"].to_numpy()
-    passages = _thin_copies(passages.sort_by("chunk_id"), depths.max(initial=0))
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+def _search_shard(queries: pa.Table, passages: pa.Table, searcher: Searcher) -> pa.Table:
+    distinct = _thin_copies(queries, 1)
+    by_depth = indexes_by_value(distinct["depth"].to_numpy())
+    passages = _thin_copies(passages.sort_by("chunk_id"), max(by_depth, default=0))
+    found = []
     if passages.num_rows:
-        score, start = scorer(passages), 0
-        while start < len(depths):
-            same_depth = np.searchsorted(depths, depths[start], "right")
-            end = min(same_depth, start + max(1, MATRIX_CELLS // passages.num_rows))
-            scores = score(distinct[start:end])
-            rows, columns = _best_cells(scores, depths[start])
-            found.append((rows + start, columns, scores[rows, columns]))
-            start = end
-    rows, columns, scores = map(np.concatenate, zip(*found, strict=True))
+        search = searcher(passages)
+        for depth, asking in by_depth.items():
+            pairs = search(distinct.take(asking), min(depth, passages.num_rows))
+            found.append(pairs._replace(rows=asking[pairs.rows]))
+    rows, columns, scores = Pairs.concatenate(found)
     ids = {name: passages[name].take(columns) for name in ("chunk_id", "doc_id")}
     matches = pa.table({"fingerprint": distinct["fingerprint"].take(rows), **ids, "score": scores})
     answered = matches.join(queries.select(["fingerprint", *QUERY_FIELDS]), "fingerprint", use_threads=False)
@@ -102,21 +76,21 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _search_in_place(queries: pa.Table, passages: DataFrame, scorer: ShardScorer) -> DataFrame:
+def _search_in_place(queries: pa.Table, passages: DataFrame, searcher: Searcher) -> DataFrame:
     shared = passages.sparkSession.sparkContext.broadcast(queries)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = dict(_split_by(shared.value, "collection"))
+        asked = dict(_by_collection(shared.value))
         for shard in _shards(batches):
-            for collection, members in _split_by(shard, "collection"):
+            for collection, members in _by_collection(shard):
                 if collection in asked:
-                    yield from _search_shard(asked[collection], members, scorer).to_batches()
+                    yield from _search_shard(asked[collection], members, searcher).to_batches()
 
     # Each task hands on one list per query, so the merge grows with the cluster and not with the data.
     return passages.coalesce(TASKS_PER_CORE * shuffle_width(passages)).mapInArrow(search, MATCH_SCHEMA)
 
 
-def _search_in_tiles(queries: DataFrame, passages: DataFrame, scorer: ShardScorer) -> DataFrame:
+def _search_in_tiles(queries: DataFrame, passages: DataFrame, searcher: Searcher) -> DataFrame:
     members = queries.select("collection", F.lit(True).alias("is_query")).unionAll(
         passages.select("collection", F.lit(False))
     )
@@ -146,19 +120,19 @@ def _search_in_tiles(queries: DataFrame, passages: DataFrame, scorer: ShardScore
         )
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, scorer)
+        return _search_shard(block, shard, searcher)
 
     tiles = tiled(queries, "query_id", "block", "shard").cogroup(tiled(passages, "chunk_id", "shard", "block"))
     return tiles.applyInArrow(search, MATCH_SCHEMA)
 
 
 def top_matches(
-    queries: DataFrame, passages: DataFrame, scorer: ShardScorer, within: Sequence[str] = ()
+    queries: DataFrame, passages: DataFrame, searcher: Searcher, within: Sequence[str] = ()
 ) -> DataFrame:
     """Each query's ``depth`` best passages, as (query_id, strategy, rank, chunk_id, doc_id, score).
 
     ``queries`` has query_id, strategy and depth; ``passages`` has strategy, chunk_id and doc_id. Both
-    also have what ``scorer`` reads. A query sees the passages that agree with it in strategy and in
+    also have what ``searcher`` reads. A query sees the passages that agree with it in strategy and in
     the columns ``within``. Scores equal to nine decimals tie, and the smaller chunk_id wins.
     """
 
@@ -173,10 +147,10 @@ def top_matches(
     passages = labelled(passages).drop("strategy", *within)
     few = arrow_if_small(queries, MAX_BROADCAST_QUERIES)
     if few is not None:
-        matches, deepest = _search_in_place(few, passages, scorer), pc.max(few["depth"]).as_py() or 1
+        matches, deepest = _search_in_place(few, passages, searcher), pc.max(few["depth"]).as_py() or 1
     else:
         queries = materialize(queries)
-        matches, deepest = _search_in_tiles(queries, passages, scorer), queries.agg(F.max("depth")).first()[0]
+        matches, deepest = _search_in_tiles(queries, passages, searcher), queries.agg(F.max("depth")).first()[0]
     order = [tie_key(F.col("score")).desc(), F.col("chunk_id")]
     return (
         top_per_group(matches, ["query_id", "strategy"], order, deepest)

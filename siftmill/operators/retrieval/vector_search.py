@@ -6,13 +6,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftmill.functions.selection import Pairs, best_in_slabs
 from siftmill.functions.vectors import DIMENSION, is_usable, to_matrix, unit_rows
-from siftmill.operators.retrieval.sharding import top_matches
+from siftmill.operators.retrieval.sharding import Search, top_matches
 
 
-def _cosine_scorer(passages: pa.Table):
-    directions = unit_rows(to_matrix(passages["embedding"])).T
-    return lambda queries: unit_rows(to_matrix(queries["embedding"])) @ directions
+def _open_vectors(passages: pa.Table) -> Search:
+    directions = unit_rows(to_matrix(passages["embedding"]))
+
+    def search(queries: pa.Table, depth: int) -> Pairs:
+        vectors = unit_rows(to_matrix(queries["embedding"]))
+        return best_in_slabs(lambda rows: vectors[rows] @ directions.T, len(vectors), len(directions), depth)
+
+    return search
 
 
 def nearest_passages(
@@ -26,7 +32,7 @@ def nearest_passages(
     return top_matches(
         queries.where(usable).select("query_id", "strategy", "depth", "embedding", *within),
         passages.where(usable).select("strategy", "chunk_id", "doc_id", "embedding", *within),
-        _cosine_scorer,
+        _open_vectors,
         within,
     ).withColumn("score", F.greatest("score", F.lit(0.0)))
 

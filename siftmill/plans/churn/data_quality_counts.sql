@@ -10,7 +10,9 @@ WITH records AS (
         if(reordered, 'reordered_columns', NULL)
     ]) FROM {{record_alignment}}
     UNION
-    SELECT id, CASE WHEN kind = 'NULL' THEN 'missing_value' WHEN number IS NULL AND text IS NULL THEN 'wrong_type' ELSE issue END
+    SELECT
+        id, CASE WHEN kind = 'NULL' THEN 'missing_value' WHEN number IS NULL AND text IS NULL THEN 'wrong_type'
+            ELSE issue END
     FROM {{record_cells}}
     WHERE kind IS NOT NULL
 )

@@ -1,7 +1,10 @@
 WITH judged AS (
-    SELECT * FROM model_versions LEFT JOIN (SELECT * FROM {{diagnostics_report}} WHERE split_name = 'validation') USING (run_id)
+    SELECT * FROM model_versions LEFT JOIN (SELECT * FROM {{diagnostics_report}} WHERE split_name = 'validation')
+    USING (run_id)
 ), production AS (
-    SELECT model_name, max(model_version) AS production_version, first(roc_auc ORDER BY model_version DESC) AS production_auc
+    SELECT
+        model_name, max(model_version) AS production_version,
+        first(roc_auc ORDER BY model_version DESC) AS production_auc
     FROM judged
     WHERE stage = 'Production'
     GROUP BY model_name

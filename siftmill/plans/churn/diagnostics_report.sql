@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT
-        *, rank() OVER (PARTITION BY run_id, split_name ORDER BY p) + (count(*) OVER (PARTITION BY run_id, split_name, p) - 1) / 2
+        *, rank() OVER (PARTITION BY run_id,
+            split_name ORDER BY p) + (count(*) OVER (PARTITION BY run_id, split_name, p) - 1) / 2
             AS mid_rank,
         avg(y) OVER (PARTITION BY run_id, split_name ORDER BY p DESC) AS precision_here
     FROM {{countable_scores}}
@@ -13,5 +14,6 @@ WITH ranked AS (
 )
 SELECT
     run_id, split_name, n, tp, fp, fn, tn, accuracy, precision, recall, f1, churn_rate, roc_auc, avg_precision,
-    CASE WHEN roc_auc > 0.8 THEN 'good' WHEN roc_auc > 0.7 THEN 'fair' WHEN roc_auc >= 0 THEN 'needs improvement' END AS quality
+    CASE WHEN roc_auc > 0.8 THEN 'good' WHEN roc_auc > 0.7 THEN 'fair' WHEN roc_auc >= 0 THEN 'needs improvement' END
+        AS quality
 FROM {{confusion_rates}}

@@ -19,7 +19,8 @@ WITH checked AS (
 )
 SELECT
     batch_id, feature, n, ks_statistic,
-    if(l < 0.1, 1, least(1, greatest(1e-12, 2 * list_sum([(-1) ** (k - 1) * exp(-2 * (k * l) ** 2) FOR k IN range(1, 200)]))))
+    if(l < 0.1, 1, least(1,
+        greatest(1e-12, 2 * list_sum([(-1) ** (k - 1) * exp(-2 * (k * l) ** 2) FOR k IN range(1, 200)]))))
         AS p_value,
     p_value < 0.05 AS ks_drift, drifted AS relative_drift,
     CASE

@@ -5,5 +5,7 @@ WITH inputs AS (SELECT * FROM {{record_cells}} WHERE endpoint = '/drift'), rates
     FROM {{production_scores}} JOIN {{distinct_records}} ON id = record_id
     GROUP BY batch_id
 )
-SELECT *, abs(positive_rate - baseline_rate) AS absolute_change, coalesce(round(absolute_change, 9) > 0.1, false) AS drifted
+SELECT
+    *, abs(positive_rate - baseline_rate) AS absolute_change,
+    coalesce(round(absolute_change, 9) > 0.1, false) AS drifted
 FROM rates

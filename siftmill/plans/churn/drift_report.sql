@@ -10,7 +10,8 @@ WITH batches AS (
     GROUP BY batch_id
 )
 SELECT
-    batches.*, CASE WHEN records < 100 THEN 'too_small' WHEN records > 1000 THEN 'too_large' ELSE 'ok' END AS size_status,
+    batches.*, CASE WHEN records < 100 THEN 'too_small' WHEN records > 1000 THEN 'too_large' ELSE 'ok' END
+        AS size_status,
     coalesce(how_many, 0) AS n_features_drifted, coalesce(which, '') AS drifted_features,
     coalesce(drifted, false) AS prediction_drift, prediction_drift OR n_features_drifted > 0 AS overall_drift
 FROM batches LEFT JOIN features USING (batch_id) LEFT JOIN {{drift_prediction}} USING (batch_id)

@@ -13,7 +13,8 @@ WITH all_cells AS (
 ), scaled AS (
     SELECT id, feature, slot, coalesce((number - mean) / if(deviation = 0, 1, deviation), 0) AS z
     FROM filled
-    LEFT JOIN (SELECT feature, avg(number) AS mean, stddev_pop(number) AS deviation FROM filled WHERE fitted GROUP BY ALL)
+    LEFT JOIN (SELECT feature, avg(number) AS mean, stddev_pop(number) AS deviation FROM filled
+        WHERE fitted GROUP BY ALL)
         USING (feature)
     LEFT JOIN levels USING (feature, text)
 )

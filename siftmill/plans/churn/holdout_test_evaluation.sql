@@ -4,4 +4,5 @@ WITH cuts AS (
     LEFT JOIN (SELECT * FROM {{threshold_report}} WHERE strategy = 'f1_maximization') USING (run_id)
     WHERE split_name = 'test'
 )
-SELECT run_id, threshold, n, tp, fp, fn, tn, accuracy, precision, recall, f1, f1_default, roc_auc FROM {{confusion_rates}}
+SELECT run_id, threshold, n, tp, fp, fn, tn, accuracy, precision, recall, f1, f1_default, roc_auc
+FROM {{confusion_rates}}

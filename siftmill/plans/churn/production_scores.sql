@@ -1,6 +1,7 @@
 -- The production model's prediction for each id in `inputs` (id, feature, number, text).
 WITH model AS (
-    SELECT * FROM model_versions WHERE model_name = 'churn_model' AND stage = 'Production' ORDER BY model_version DESC LIMIT 1
+    SELECT * FROM model_versions
+    WHERE model_name = 'churn_model' AND stage = 'Production' ORDER BY model_version DESC LIMIT 1
 ), terms AS (
     SELECT id, m, unnest(m.terms || [NULL]) AS term, generate_subscripts(m.terms || [NULL], 1) AS turn
     FROM (SELECT id, (SELECT model FROM model) AS m FROM inputs GROUP BY id)
@@ -14,5 +15,6 @@ WITH model AS (
 )
 SELECT
     id, 1 / (1 + exp(-z)) AS probability, if(probability >= threshold, 'Yes', 'No') AS prediction,
-    CASE WHEN probability >= 0.7 THEN 'High' WHEN probability >= 0.4 THEN 'Medium' ELSE 'Low' END AS risk_level, model_version
+    CASE WHEN probability >= 0.7 THEN 'High' WHEN probability >= 0.4 THEN 'Medium' ELSE 'Low' END AS risk_level,
+    model_version
 FROM logits

@@ -5,7 +5,8 @@ WITH keyed AS (
     FROM {{distinct_records}}
     WHERE object IS NOT NULL
 ), compared AS (
-    SELECT *, [k FOR k IN expected IF k NOT IN keys] AS missing, [k FOR k IN keys IF k NOT IN expected] AS extra FROM keyed
+    SELECT *, [k FOR k IN expected IF k NOT IN keys] AS missing, [k FOR k IN keys IF k NOT IN expected] AS extra
+    FROM keyed
 )
 SELECT
     record_id,

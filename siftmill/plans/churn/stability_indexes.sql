@@ -6,9 +6,11 @@ WITH checked AS (
     FROM batch_cells JOIN checked USING (batch_id, feature)
     GROUP BY batch_id, feature, n, text
     UNION ALL
-    SELECT batch_id, feature, checked.n, category, NULL, share FROM checked JOIN {{baseline_categorical}} USING (feature)
+    SELECT batch_id, feature, checked.n, category, NULL, share FROM checked JOIN {{baseline_categorical}}
+    USING (feature)
 ), shares AS (
-    SELECT batch_id, feature, n, category, coalesce(max(a), 0.0001) AS a, coalesce(max(e), 0.0001) AS e FROM sides GROUP BY ALL
+    SELECT batch_id, feature, n, category, coalesce(max(a), 0.0001) AS a, coalesce(max(e), 0.0001) AS e
+    FROM sides GROUP BY ALL
 )
 SELECT
     batch_id, feature, n, sum((a - e) * ln(a / e)) AS psi, psi >= 0.25 AS drifted,

@@ -15,7 +15,8 @@ WITH coded AS (
     FROM coded
     GROUP BY record_id
 ), joined AS (
-    SELECT record_id, if(object IS NULL, 'body:malformed', coalesce(array_to_string(list_sort(found), ','), '')) AS reasons
+    SELECT
+        record_id, if(object IS NULL, 'body:malformed', coalesce(array_to_string(list_sort(found), ','), '')) AS reasons
     FROM {{distinct_records}} LEFT JOIN faults USING (record_id)
     WHERE endpoint = '/predict'
 )

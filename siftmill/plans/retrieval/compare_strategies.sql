@@ -1,5 +1,7 @@
 WITH means AS (
-    SELECT metric, strategy, avg(value) AS mean, list_position(['fixed', 'semantic', 'hierarchical'], strategy) AS preference
+    SELECT
+        metric, strategy, avg(value) AS mean,
+        list_position(['fixed', 'semantic', 'hierarchical'], strategy) AS preference
     FROM (
         UNPIVOT (SELECT * FROM {{answer_metrics}})
         ON recall_5, recall_10, recall_20, mrr, ndcg_10, topic_coverage INTO NAME metric VALUE value

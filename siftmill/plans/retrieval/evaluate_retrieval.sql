@@ -6,5 +6,7 @@ WITH searches AS (
 ), ranked AS (
     SELECT * FROM {{vector_ranking}} WHERE rank <= 20
 )
-SELECT strategy, question_no, category, difficulty, success, measured.* EXCLUDE (query_id, retrieved_docs, topics, topics_found)
+SELECT
+    strategy, question_no, category, difficulty, success,
+    measured.* EXCLUDE (query_id, retrieved_docs, topics, topics_found)
 FROM searches LEFT JOIN {{list_metrics}} AS measured USING (query_id)

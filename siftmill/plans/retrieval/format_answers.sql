@@ -1,7 +1,8 @@
 WITH lists AS (
     SELECT answer_id, count(*) FILTER (known)::INT AS sources, string_agg(
         chr(10) || printf(
-            '[%d] %s (strategy: %s, relevance: %.2f)', citation_no, coalesce(doc_id, 'unknown'), strategy, coalesce(score, 0)
+            '[%d] %s (strategy: %s, relevance: %.2f)', citation_no, coalesce(doc_id, 'unknown'), strategy,
+            coalesce(score, 0)
         ), '' ORDER BY first_seen
     ) FILTER (known) AS lines
     FROM {{resolve_citations}} JOIN answer_log USING (answer_id)

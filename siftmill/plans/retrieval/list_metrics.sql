@@ -6,7 +6,8 @@ WITH places AS (
     GROUP BY query_id, doc_id
 ), matches AS (
     SELECT
-        query_id, count(place)::INT AS retrieved_docs, coalesce(list_unique(any_value(relevant_doc_ids)), 0)::INT AS wanted,
+        query_id, count(place)::INT AS retrieved_docs,
+        coalesce(list_unique(any_value(relevant_doc_ids)), 0)::INT AS wanted,
         coalesce(list(place) FILTER (list_contains(relevant_doc_ids, doc_id)), []) AS found
     FROM judged LEFT JOIN places USING (query_id)
     GROUP BY query_id
@@ -15,12 +16,15 @@ WITH places AS (
         'recall': coalesce(len([p FOR p IN found IF p <= k]) / nullif(wanted, 0), 0),
         'precision': coalesce(len([p FOR p IN found IF p <= k]) / nullif(least(k, retrieved_docs), 0), 0),
         'ndcg': coalesce(
-            list_sum([1 / log2(p + 1) FOR p IN found IF p <= k]) / list_sum([1 / log2(p + 2) FOR p IN range(least(k, wanted))]), 0
+            list_sum([1 / log2(p + 1) FOR p IN found IF p <= k])
+                / list_sum([1 / log2(p + 2) FOR p IN range(least(k, wanted))]), 0
         )
     } FOR k IN [5, 10, 20]] AS m
     FROM matches
 ), joined_texts AS (
-    SELECT query_id, count(*)::INT AS hit_count, lower(string_agg(coalesce(passages.content, ''), ' ' ORDER BY rank)) AS joined
+    SELECT
+        query_id, count(*)::INT AS hit_count,
+        lower(string_agg(coalesce(passages.content, ''), ' ' ORDER BY rank)) AS joined
     FROM ranked LEFT JOIN passages USING (strategy, chunk_id)
     GROUP BY query_id
 )

@@ -12,14 +12,17 @@ WITH verdicts AS (
             {'rule': 'default', 'n': '3'}
         ] IF found.n <> ''][1] AS reading,
         coalesce(
-            string_split(regexp_extract_all(verdict, '(?is)explanation[:\t-\r\x{85}\pZ]+(.*)', 1)[1], chr(10) || chr(10))[1],
+            string_split(regexp_extract_all(verdict, '(?is)explanation[:\t-\r\x{85}\pZ]+(.*)', 1)[1],
+                chr(10) || chr(10))[1],
             regexp_extract_all(verdict, '(?is)score[:\t-\r\x{85}\pZ]+\d+(.*)', 1)[1]
         ) AS stated,
-        [regexp_replace(text, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') FOR text IN [stated, verdict]] AS trimmed
+        [regexp_replace(text, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') FOR text IN [stated, verdict]]
+            AS trimmed
     FROM verdicts
 )
 SELECT
     answer_id, criterion, least(greatest(reading.n::DOUBLE, 1), 5) AS score, reading.rule AS rule,
-    CASE WHEN trimmed[2] = '' THEN 'Empty LLM response' WHEN length(trimmed[1]) >= 10 THEN trimmed[1] ELSE trimmed[2] END
+    CASE WHEN trimmed[2] = '' THEN 'Empty LLM response' WHEN length(trimmed[1]) >= 10 THEN trimmed[1]
+        ELSE trimmed[2] END
         AS explanation
 FROM matched

@@ -11,4 +11,5 @@ WITH searches AS (
 )
 SELECT query_id, rank, chunk_id, doc_id, score
 FROM of_type
-WHERE rank <= coalesce(top_k, 20) AND (min_similarity IS NULL OR isnan(min_similarity) OR round(score, 4) >= min_similarity)
+WHERE rank <= coalesce(top_k, 20)
+    AND (min_similarity IS NULL OR isnan(min_similarity) OR round(score, 4) >= min_similarity)

@@ -1,5 +1,7 @@
 WITH totals AS (
-    SELECT DISTINCT day, count(*) OVER last_month AS probes, count(*) FILTER (status_code = 200) OVER last_month AS probes_up
+    SELECT
+        DISTINCT day, count(*) OVER last_month AS probes,
+        count(*) FILTER (status_code = 200) OVER last_month AS probes_up
     FROM {{distinct_calls}}
     WHERE endpoint = '/health'
     WINDOW last_month AS (ORDER BY day RANGE INTERVAL 29 DAY PRECEDING)

@@ -13,6 +13,8 @@ WITH spans AS (
     FROM (SELECT *, unnest([0.50, 0.95, 0.99]) AS q FROM spans)
     GROUP BY series, n, q
 )
-SELECT series, n, max(value) FILTER (q = 0.5) AS p50, max(value) FILTER (q = 0.95) AS p95, max(value) FILTER (q = 0.99) AS p99
+SELECT
+    series, n, max(value) FILTER (q = 0.5) AS p50, max(value) FILTER (q = 0.95) AS p95,
+    max(value) FILTER (q = 0.99) AS p99
 FROM quantiles
 GROUP BY series, n

@@ -1,5 +1,7 @@
 WITH compared AS (
-    SELECT *, probability <= bucket_no / 10 AS within, within AND (bucket_no = 1 OR probability > (bucket_no - 1) / 10) AS own
+    SELECT
+        *, probability <= bucket_no / 10 AS within,
+        within AND (bucket_no = 1 OR probability > (bucket_no - 1) / 10) AS own
     FROM (SELECT *, unnest(range(1, 11))::INT AS bucket_no FROM {{distinct_calls}} WHERE probability BETWEEN 0 AND 1)
 )
 SELECT

@@ -16,7 +16,8 @@ WITH targets (measure, percent, target) AS (VALUES
     SELECT window_start, 'availability', status_code = 200 FROM {{distinct_calls}} WHERE endpoint = '/health'
 )
 SELECT
-    date_trunc('week', window_start)::DATE AS week_start, objective, count(*) AS checks, count(*) FILTER (met) AS checks_met,
+    date_trunc('week', window_start)::DATE AS week_start, objective, count(*) AS checks,
+    count(*) FILTER (met) AS checks_met,
     avg(met::INT) AS share_met
 FROM checks
 GROUP BY ALL

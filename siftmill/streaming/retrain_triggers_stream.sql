@@ -9,6 +9,7 @@ WITH RECURSIVE detections AS (
     GROUP BY model_name, trigger_no
 )
 SELECT
-    model_name, trigger_no, first(log_id ORDER BY detections.ts) AS log_id, triggers.ts, (sum(n) - 1)::BIGINT AS suppressed
+    model_name, trigger_no, first(log_id ORDER BY detections.ts) AS log_id, triggers.ts,
+    (sum(n) - 1)::BIGINT AS suppressed
 FROM detections ASOF JOIN triggers USING (model_name, ts)
 GROUP BY model_name, trigger_no, triggers.ts

@@ -11,8 +11,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from siftmill.catalog import JOBS
+from siftmill.functions import selection
+from siftmill.functions.selection import best_in_matrix
 from siftmill.functions.stemming import stem
-from siftmill.operators.retrieval import sharding
+from siftmill.operators.retrieval import cluster_index, sharding
 from siftmill.operators.retrieval.cluster_index import ClusterIndex
 from siftmill.operators.retrieval.keyword_search import Analyzer
 from siftmill.operators.retrieval.reranking import model_scorer
@@ -56,6 +58,8 @@ def tiny_tiles(monkeypatch):
     limits = {"MAX_BROADCAST_QUERIES": 0, "SHARD_PASSAGES": 50, "MIN_BLOCK_QUERIES": 8, "MAX_BLOCK_QUERIES": 40}
     for name, value in limits.items():
         monkeypatch.setattr(sharding, name, value)
+    monkeypatch.setattr(cluster_index, "REGION_PASSAGES", 70)
+    monkeypatch.setattr(selection, "MATRIX_CELLS", 300)
 
 
 @pytest.fixture
@@ -95,7 +99,7 @@ def test_a_shard_keeps_exactly_the_best_cells(scores, depth):
         for row, values in enumerate(scores)
         for column in sorted(np.flatnonzero(values > -np.inf), key=lambda c, v=values: -round(v[c], 9))[:depth]
     }
-    assert set(zip(*sharding._best_cells(scores, depth), strict=True)) == expected
+    assert set(zip(*best_in_matrix(scores, depth)[:2], strict=True)) == expected
 
 
 @pytest.mark.parametrize("name", ["hybrid_search", "vector_search_filtered", "search_batch"])
@@ -137,7 +141,10 @@ def test_fusion_weighs_the_two_ranks(spark, small_data):
         search.hybrid_search(spark, small_data, alpha=1.5)
 
 
-def test_approximate_search_finds_most_true_neighbours(spark, any_data, output):
+@pytest.mark.parametrize("tiled", [False, True])
+def test_approximate_search_finds_most_true_neighbours(spark, any_data, output, request, tiled):
+    if tiled:
+        request.getfixturevalue("tiny_tiles")
     searches = "SELECT query_id, coalesce(strategy, 'fixed') AS strategy, embedding FROM search_log"
     exact = run_sql(any_data, expand(f"WITH searches AS ({searches}) " + "FROM {{vector_ranking}}")).to_pylist()
     cosines = {(row["query_id"], row["chunk_id"]): row["score"] for row in exact}
