@@ -52,16 +52,23 @@ def settings_grid(family: str, choices: dict[str, tuple] | None = None) -> list[
     return [defaults | dict(zip(choices, values, strict=True)) for values in product(*choices.values())]
 
 
-def estimator(family: str, settings: dict, seed: int, rows: int) -> Estimator:
-    """The MLlib estimator for a setting.
+def as_fitted(family: str, settings: dict) -> dict:
+    """What MLlib is given for a setting. Settings that agree in this give the same model.
 
     MLlib bounds a node's children and not the node, so min_split is kept by asking half of it of each child.
     """
+    if family != FOREST:
+        return settings
+    return settings | {"min_split": 2, "min_leaf": max(settings["min_leaf"], math.ceil(settings["min_split"] / 2))}
+
+
+def estimator(family: str, settings: dict, seed: int, rows: int) -> Estimator:
+    """The MLlib estimator for a setting and a number of training rows."""
     if family == FOREST:
         return mllib.RandomForestClassifier(
             numTrees=settings["trees"],
             maxDepth=settings["max_depth"],
-            minInstancesPerNode=max(settings["min_leaf"], math.ceil(settings["min_split"] / 2)),
+            minInstancesPerNode=as_fitted(family, settings)["min_leaf"],
             cacheNodeIds=True,
             seed=seed,
         )

@@ -15,7 +15,15 @@ from siftmill.operators.churn import logistic
 from siftmill.operators.churn.customers import FEATURES
 from siftmill.operators.churn.encoding import NO_FOLD, FeatureEncoder, fit_encoders
 from siftmill.operators.churn.metrics import roc_auc, score_ladder
-from siftmill.operators.churn.models import BOOSTED, LOGISTIC, ChurnModel, estimator, settings_grid, with_vectors
+from siftmill.operators.churn.models import (
+    BOOSTED,
+    LOGISTIC,
+    ChurnModel,
+    as_fitted,
+    estimator,
+    settings_grid,
+    with_vectors,
+)
 from siftmill.operators.churn.splitting import SEED
 from siftmill.runtime import collect_bounded, concurrently, materialize, parallelism
 
@@ -185,12 +193,15 @@ def tune(training: TrainingSet, family: str, grid: list[dict], seed: int = SEED)
         scored = _fit_with_mllib(training, family, grid[setting], seed, fit).score_encoded(held_out)
         return _fold_aucs(scored.withColumn("setting", F.lit(setting)), 1)
 
+    fitted = [as_fitted(family, settings) for settings in grid]
+    stand_ins = [fitted.index(settings) for settings in fitted]
     # With a single setting the final fit need not wait for the folds.
     model, *results = concurrently(
         training.rows.sparkSession,
         lambda: fit_model(training, family, grid[0], seed) if len(grid) == 1 else None,
-        *(partial(validate, setting, fit) for setting in range(len(grid)) for fit in training.folds),
+        *(partial(validate, setting, fit) for setting in sorted(set(stand_ins)) for fit in training.folds),
     )
-    trials = _trials(grid, {case: auc for result in results for case, auc in result.items()})
+    tried = _trials(grid, {case: auc for result in results for case, auc in result.items()})
+    trials = [Trial(settings, tried[stand_in].aucs) for settings, stand_in in zip(grid, stand_ins, strict=True)]
     best = _best_of(trials)
     return Tuning(trials, best, model or fit_model(training, family, best.settings, seed))

@@ -15,6 +15,7 @@ CORPUS_FOLDER = "corpus"
 MIN_CONTENT_LENGTH = 50
 MAX_HEADING_LENGTH = 199
 UNTITLED = "Untitled Document"
+STORED = "stored"
 
 
 @dataclass(frozen=True)
@@ -102,21 +103,22 @@ def parse_pages(files: DataFrame, site: Site = Site()) -> DataFrame:
     )
 
 
-def has_enough_text() -> Column:
-    """False for redirect stubs and other pages that are not worth indexing."""
-    return F.length("content") >= MIN_CONTENT_LENGTH
-
-
 def to_documents(pages: DataFrame) -> DataFrame:
-    """The parsed pages that have enough text, in the shape of the document store."""
+    """Parsed pages in the shape of the document store, each with its ``outcome``.
+
+    That is STORED, 'failed' with the parser's error, or 'too_short' for stubs not worth indexing.
+    """
     path = F.col("source_path")
-    return pages.where(has_enough_text()).select(
+    set_aside = [(F.col("error").isNotNull(), "failed"), (F.length("content") < MIN_CONTENT_LENGTH, "too_short")]
+    return pages.select(
         doc_id(path).alias("doc_id"),
         path,
         "title",
         "content",
         doc_type(path).alias("doc_type"),
         F.struct(F.substring_index(path, "/", -1).alias("file_name"), "file_size", "sections").alias("metadata"),
+        first_rule(set_aside, STORED).alias("outcome"),
+        "error",
     )
 
 

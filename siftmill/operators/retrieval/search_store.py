@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from siftmill.sources.outputs import PartitionedOutput
 MAX_STRATEGIES = 1000
 VECTORS = "vectors"
 KEYWORDS = "keywords"
+TABLES = {VECTORS: ["collections"], KEYWORDS: ["postings", "term_weights", "keyword_totals"]}
 KEYWORD_SIZES = ("term_count", "posting_count", "token_count")
 
 
@@ -23,6 +25,11 @@ def strategy_counts(rows: DataFrame) -> dict[str, int]:
     return dict(collect_bounded(rows.groupBy("strategy").count(), MAX_STRATEGIES, "strategies"))
 
 
+def within(rows: DataFrame, strategies: Sequence[str] | None) -> DataFrame:
+    """The rows of the named strategies; None means all."""
+    return rows if strategies is None else rows.where(F.col("strategy").isin(list(strategies)))
+
+
 def flat_metadata(passages: DataFrame) -> Column:
     """doc_id, chunk_index and the fields of ``metadata`` as a map of texts, by key, without nulls."""
     values = {name: F.col("metadata")[name] for name in passages.schema["metadata"].dataType.names}
@@ -63,14 +70,13 @@ class SearchStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.collections, self._postings, self._weights, self._totals = (
-            PartitionedOutput(spark, f"{folder}/{name}", "strategy")
-            for name in ("collections", "postings", "term_weights", "keyword_totals")
-        )
+        [self.collections] = self._outputs(VECTORS)
+        self._postings, self._weights, self._totals = self._outputs(KEYWORDS)
 
     def write_collections(self, passages: DataFrame, strategies: Sequence[str] | None = None) -> DataFrame:
         """Store the named strategies' passages, or replace all collections; returns all as stored."""
-        self._record(VECTORS, self._store(self.collections, passages, strategies), strategies)
+        self._store(self.collections, passages, strategies)
+        self._record(VECTORS, strategies)
         return self.collections.read()
 
     def write_keywords(
@@ -89,7 +95,7 @@ class SearchStore:
             lambda: self._store(self._totals, totals, strategies),
         )
         write_json(self.spark, f"{self.folder}/analyzer.json", settings)
-        self._record(KEYWORDS, postings, strategies)
+        self._record(KEYWORDS, strategies)
         return self.keywords()
 
     def keywords(self) -> KeywordIndex | None:
@@ -119,8 +125,7 @@ class SearchStore:
         The finding is 'complete', 'missing', 'count_mismatch' or, without a record, 'unrecorded'.
         """
         recorded = self._state().get(kind, {})
-        parts = [self.collections] if kind == VECTORS else [self._postings, self._weights, self._totals]
-        found = strategy_counts(parts[0].read()) if all(part.exists() for part in parts) else {}
+        found = self._count(kind, strategies)
 
         def finding(strategy: str) -> str:
             if strategy not in recorded:
@@ -155,17 +160,30 @@ class SearchStore:
         state = read_state(self.spark, f"{self.folder}/state.json")
         return {kind: counts for kind, counts in state.items() if isinstance(counts, dict)}
 
-    def _record(self, kind: str, stored: DataFrame, strategies: Sequence[str] | None) -> None:
+    def _outputs(self, kind: str, **read_options: str) -> list[PartitionedOutput]:
+        folders = (f"{self.folder}/{name}" for name in TABLES[kind])
+        return [PartitionedOutput(self.spark, folder, "strategy", **read_options) for folder in folders]
+
+    def _count(self, kind: str, strategies: Sequence[str] | None) -> dict[str, int]:
+        """The readable rows per strategy in all tables of one kind of index."""
+        tables = [output.read() for output in self._outputs(kind, ignoreCorruptFiles="true") if output.exists()]
+        if not tables:
+            return {}
+        return strategy_counts(
+            within(reduce(DataFrame.union, (rows.select("strategy") for rows in tables)), strategies)
+        )
+
+    def _record(self, kind: str, strategies: Sequence[str] | None) -> None:
         state = self._state()
         others = {} if strategies is None else state.get(kind, {}) | dict.fromkeys(strategies, 0)
-        write_json(self.spark, f"{self.folder}/state.json", state | {kind: others | strategy_counts(stored)})
+        write_json(self.spark, f"{self.folder}/state.json", state | {kind: others | self._count(kind, strategies)})
 
     @staticmethod
     def _store(output: PartitionedOutput, rows: DataFrame, strategies: Sequence[str] | None) -> DataFrame:
         if strategies is None:
             return output.write(rows)
         output.replace(strategies, rows)
-        return output.read().where(F.col("strategy").isin(list(strategies)))
+        return within(output.read(), strategies)
 
 
 def repair_collections(store: SearchStore, passages: DataFrame) -> DataFrame:

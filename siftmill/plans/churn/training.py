@@ -127,7 +127,7 @@ def grid_search_trees(
 ) -> DataFrame:
     """Tune the forest and the boosted trees by cross-validation, and save the best of each refitted.
 
-    The full grids take 765 ensemble fits. ``grids`` maps a family to other settings to try.
+    The full grids take 585 ensemble fits. ``grids`` maps a family to other settings to try.
     """
     folder = output_folder(spark, output)
     training = TrainingSet.of(only(split(customers(spark, data), seed), "train"), FOLDS)

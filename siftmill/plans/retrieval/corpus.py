@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from siftmill.operators.retrieval import corpus
 from siftmill.operators.retrieval.corpus import Site
-from siftmill.plans.retrieval.inputs import document_store, listed_questions
-from siftmill.runtime import concurrently, materialize, output_folder, spread
+from siftmill.plans.retrieval.inputs import listed_questions, page_store, stored_documents
+from siftmill.runtime import concurrently, output_folder, spread
 from siftmill.sources import question_sets
 from siftmill.sources.documents import read_documents
 from siftmill.sources.files import read_state, write_json
@@ -57,25 +57,24 @@ def preprocess_corpus(
 ) -> DataFrame:
     """Prune, parse and filter the site's pages into a JSON document store with a folder per type.
 
-    A page that cannot be parsed is counted and skipped. Unless ``force`` is set, a store that still
-    holds its recorded number of documents is left as it is.
+    Pages that are too short or cannot be parsed are counted and set aside. Unless ``force`` is set,
+    a store that still holds its recorded numbers of pages is left as it is.
     """
     folder = output_folder(spark, output)
-    store = document_store(spark, folder)
-    state_path = f"{folder}/preprocessing_state.json"
-    state = {} if force else read_state(spark, state_path)
-    if not (state.get("completed") and store.exists() and store.read().count() == state.get("documents")):
+    store, state_path = page_store(spark, folder), f"{folder}/preprocessing_state.json"
+
+    def found_state() -> dict:
+        outcomes = {"documents": corpus.STORED, "short_pages": "too_short", "failed_pages": "failed"}
+        counts = (F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in outcomes.items())
+        return {"completed": True, **store.read().agg(*counts).first().asDict()}
+
+    if force or not store.exists() or read_state(spark, state_path) != found_state():
         kept = _corpus_files(spark, data, ".html").where(corpus.prune_reason(F.col("source_path"), site).isNull())
-        pages = materialize(corpus.parse_pages(spread(kept), site))
-        tally = pages.agg(
-            F.count("*").alias("pages"),
-            F.count("error").alias("failed_pages"),
-            F.count_if(corpus.has_enough_text()).alias("documents"),
-        )
-        counts, _ = concurrently(spark, tally.first, lambda: store.write(corpus.to_documents(pages), ["doc_type"]))
-        write_json(spark, state_path, {"completed": True, **counts.asDict()})
-        log.info("Preprocessed the corpus: %s", counts.asDict())
-    return store.read().select(
+        store.write(corpus.to_documents(corpus.parse_pages(spread(kept), site)), ["outcome", "doc_type"])
+        state = found_state()
+        write_json(spark, state_path, state)
+        log.info("Preprocessed the corpus: %s", state)
+    return stored_documents(spark, folder).select(
         "source_path",
         "doc_id",
         "doc_type",

@@ -19,6 +19,7 @@ from siftmill.operators.retrieval.search_store import (
     describe_collections,
     repair_collections,
     screen_vectors,
+    within,
 )
 from siftmill.plans.retrieval.inputs import Collection, current_documents
 from siftmill.runtime import concurrently, output_folder, spread
@@ -146,9 +147,8 @@ def build_search_index(
         store.forget(unbuilt)
         vectors = (encoder or hashing_encoder(stop_words))(F.col("content"))
         store.write_collections(chunking.to_passages(documents, unbuilt).withColumn("embedding", vectors), unbuilt)
-    collections = store.collections.read().where(F.col("strategy").isin(list(strategies)))
     if unbuilt := store.pending(KEYWORDS, strategies):
-        store.write_keywords(spread(collections), Analyzer(stop_words, stem), unbuilt)
+        store.write_keywords(spread(within(store.collections.read(), unbuilt)), Analyzer(stop_words, stem), unbuilt)
     return store.describe(strategies, documents.count())
 
 

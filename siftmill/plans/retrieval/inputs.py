@@ -8,26 +8,31 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.vectors import DIMENSION
 from siftmill.operators.groups import top_per_group
-from siftmill.operators.retrieval.corpus import latest_revisions
+from siftmill.operators.retrieval.corpus import STORED, latest_revisions
 from siftmill.operators.retrieval.embedding import Encoder, hashing_encoder
 from siftmill.operators.retrieval.keyword_search import Analyzer, KeywordIndex
-from siftmill.operators.retrieval.search_store import SearchStore
+from siftmill.operators.retrieval.search_store import SearchStore, within
 from siftmill.runtime import materialize, spread
 from siftmill.sources import question_sets
 from siftmill.sources.outputs import Output
 from siftmill.sources.tables import has_table, read_files, read_stop_words, read_table
 
 
-def document_store(spark: SparkSession, folder: str) -> Output:
-    """The JSON documents that preprocessing keeps under its output folder."""
+def page_store(spark: SparkSession, folder: str) -> Output:
+    """The pages that preprocessing keeps as JSON under its output folder, by outcome and type."""
     return Output(spark, f"{folder}/processed", "json")
 
 
+def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages of ``page_store`` that became documents."""
+    return page_store(spark, folder).read().where(F.col("outcome") == STORED)
+
+
 def current_documents(spark: SparkSession, data: str, preprocessed: str | None = None) -> DataFrame:
     """One row per doc_id: its latest revision, or its page in the output folder of ``preprocess_corpus``."""
     if preprocessed is None:
         return latest_revisions(read_table(spark, data, "parsed_docs"))
-    pages = document_store(spark, preprocessed).read()
+    pages = stored_documents(spark, preprocessed)
     return top_per_group(pages, ["doc_id"], [F.col("source_path")], 1).drop("rank")
 
 
@@ -36,10 +41,6 @@ def listed_questions(spark: SparkSession, data: str) -> DataFrame:
     return question_sets.read_items(read_files(spark, data, "evaluation", ".json"))
 
 
-def _within(rows: DataFrame, strategies: Sequence[str] | None) -> DataFrame:
-    return rows if strategies is None else rows.where(F.col("strategy").isin(list(strategies)))
-
-
 @dataclass(frozen=True)
 class Collection:
     """The passages that a job searches, and how texts become vectors that are comparable with theirs.
@@ -56,7 +57,7 @@ class Collection:
 
     def passages(self, spark: SparkSession, data: str, strategies: Sequence[str] | None = None) -> DataFrame:
         rows = SearchStore(spark, self.index).collections.read() if self.index else read_table(spark, data, "passages")
-        return _within(rows, strategies)
+        return within(rows, strategies)
 
     def texts(self, spark: SparkSession, data: str, strategies: Sequence[str] | None = None) -> DataFrame:
         """The passages' ids and texts, shared among all cores for tokenizing."""
@@ -67,7 +68,7 @@ class Collection:
     ) -> KeywordIndex:
         """The keyword index. A stored one keeps its own analyzer and may lack some strategies, or all."""
         if self.index and (stored := SearchStore(spark, self.index).keywords()):
-            return replace(stored, postings=_within(stored.postings, strategies))
+            return replace(stored, postings=within(stored.postings, strategies))
         unindexed = self.texts(spark, data, [] if self.index else strategies)
         return KeywordIndex.build(unindexed, Analyzer(read_stop_words(spark, data), stem))
 

@@ -36,8 +36,8 @@ class Version:
 class Output:
     """A table that each write replaces whole."""
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
-        self.spark, self.folder, self.file_format = spark, folder, file_format
+    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet", **read_options: str):
+        self.spark, self.folder, self.file_format, self.read_options = spark, folder, file_format, read_options
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` and return them as read back."""
@@ -86,7 +86,7 @@ class Output:
 
     def _load(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.format(self.file_format).schema(schema)
+        reader = self.spark.read.format(self.file_format).options(**self.read_options).schema(schema)
         return reader.load(f"{self.folder}/{version.name}").select(*schema.names)
 
     def _combine(self, versions: list[Version]) -> DataFrame:
@@ -96,8 +96,8 @@ class Output:
 class PartitionedOutput(Output):
     """A table with one folder per value of a non-null column, whose partitions are replaced one by one."""
 
-    def __init__(self, spark: SparkSession, folder: str, column: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, column: str, **read_options: str):
+        super().__init__(spark, folder, **read_options)
         self.column = column
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

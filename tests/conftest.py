@@ -14,6 +14,9 @@ from tests.support import Tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "8g",
+        # Thousands of tiny jobs gain more from quick compilation than from the best code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "10000",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
@@ -39,15 +42,10 @@ def small_data(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd", "mangled"])
-def any_data(request, spark, data_root, tmp_path_factory) -> str:
-    """The usual tables, their copy with nulls and repeats where that is at hand, and a mangled copy."""
-    if request.param == "mangled":
-        return mangled_copy(str(data_root / "sf0.01"), Tables(tmp_path_factory.mktemp("mangled")))
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("There is no folder of odd tables.")
-    return str(folder)
+@pytest.fixture(scope="session", params=["usual", "mangled"])
+def any_data(request, spark, data, tmp_path_factory) -> str:
+    """The usual tables, and a copy of them with nulls and strange values throughout."""
+    return data if request.param == "usual" else mangled_copy(data, Tables(tmp_path_factory.mktemp("mangled")))
 
 
 @pytest.fixture

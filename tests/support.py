@@ -32,7 +32,9 @@ class Tables:
         table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows, arrow_schema(name))
         target = self.path / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, target / f"part-{len(list(target.iterdir())):03d}.parquet")
+        draft = target / f"_part-{len(list(target.iterdir())):03d}.parquet"
+        pq.write_table(table, draft)
+        draft.rename(target / draft.name.lstrip("_"))
         return self.folder
 
     def add_files(self, files: dict[str, str | bytes]) -> str:

@@ -99,11 +99,11 @@ def test_preprocessing_types_filters_and_counts(spark, tables, output):
     files |= {"corpus/short.html": f"<main>{'x' * 49}</main>", "corpus/broken.html": f"<![bogus[ x ]]>{page}"}
     documents = by_key(corpus.preprocess_corpus(spark, tables.add_files(files), output=output), "source_path")
     state = json.loads(Path(output, "preprocessing_state.json").read_text())
-    assert state["pages"] == 8 and state["documents"] == len(documents) == 7 - state["failed_pages"]
+    assert state["short_pages"] == 1 and state["documents"] == len(documents) == 7 - state["failed_pages"]
     assert {path: documents[path]["doc_type"] for path in types} == types
     assert documents["apis/a.html.html"]["doc_id"] == documents["apis\\a.html.html"]["doc_id"] == "apis__a.html"
     assert {
-        path.name for path in Path(output).glob("processed/*/doc_type=*")
+        path.name for path in Path(output).glob("processed/*/outcome=stored/doc_type=*")
     } == {f"doc_type={t}" for t in types.values()}
 
 

@@ -12,7 +12,7 @@ from siftmill.operators.retrieval.chunk_store import ChunkStore
 from siftmill.operators.retrieval.embedding import hashing_encoder, model_encoder
 from siftmill.operators.retrieval.search_store import SearchStore
 from siftmill.plans.retrieval import indexing
-from siftmill.sources.outputs import load
+from siftmill.sources.outputs import PartitionedOutput, load
 from siftmill.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, rows, stated_rows, table_rows
 
@@ -119,6 +119,9 @@ def test_indexing_resumes_where_it_stopped(spark, small_data, output, monkeypatc
     assert (versions(output, "collections"), versions(output, "postings")) == (2, 2)
     assert build(force=True) == whole
     assert (versions(output, "collections"), versions(output, "postings")) == (3, 3)
+    PartitionedOutput(spark, f"{output}/term_weights", "strategy").drop("semantic")
+    assert build() == whole
+    assert (versions(output, "collections"), versions(output, "postings")) == (3, 4)
     with pytest.raises(ValueError, match="Unknown strategy"):
         build(strategies=["sliding"])
     with pytest.raises(ValueError, match="another analyzer"):
@@ -144,6 +147,9 @@ def test_repair_rebuilds_only_what_is_damaged(spark, small_data, output):
     assert findings() == ["missing", "complete", "count_mismatch"]
     assert len(list(Path(output).glob("collections/*/strategy=hierarchical"))) == 1
     assert findings() == ["complete"] * 3
+    for path in Path(output).glob("collections/*/strategy=hierarchical/*.parquet"):
+        path.write_text("made-up damage")
+    assert findings() == ["complete", "missing", "complete"]
     Path(output, "state.json").write_text("made-up damage")
     assert findings() == ["unrecorded"] * 3
 

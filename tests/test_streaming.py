@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order of arrival, the batches and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -54,6 +56,22 @@ def test_a_batch_that_fails_after_writing_is_replayed_harmlessly(spark, small_da
     assert_same_rows(JOBS[name](spark, small_data, output=output), stated_rows(small_data, name))
 
 
+def test_a_polling_job_keeps_running_until_it_is_stopped(spark, tables, output):
+    data = tables.add("service_log", [call(1, at())])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(service.request_rate_stream, spark, data, output=output, feed=Feed(poll_seconds=1))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            tables.add("service_log", [call(1, at()), call(2, at(seconds=1))])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert [row["calls"] for row in rows(job.result())] == [2]
+
+
 def test_late_calls_extend_and_cancel_an_episode_across_midnight(spark, tables, output):
     def episodes(calls):
         found = rows(service.alert_episodes_stream(spark, tables.add("service_log", calls), output=output))

@@ -137,12 +137,16 @@ def test_one_failing_family_does_not_stop_the_comparison(spark, small_data, outp
 
 def test_tree_grids(spark, small_data, output):
     assert [len(settings_grid(family, FULL_GRIDS[family])) for family in (FOREST, BOOSTED, LOGISTIC)] == [81, 72, 10]
-    grids = {FOREST: {"trees": [1, 20]}, BOOSTED: {"trees": [3], "max_depth": [2], "feature_share": [0.8, 1.0]}}
+    grids = {
+        FOREST: {"trees": [1, 20], "min_leaf": [4], "min_split": [2, 5]},
+        BOOSTED: {"trees": [3], "max_depth": [2], "feature_share": [0.8, 1.0]},
+    }
     trials = rows(training.grid_search_trees(spark, small_data, output=output, grids=grids))
     for family in grids:
         own = [trial for trial in trials if trial["model_type"] == family]
         [best] = [trial for trial in own if trial["is_best"]]
-        assert len(own) == 2 and best["mean_auc"] == max(trial["mean_auc"] for trial in own)
+        assert len(own) == len(settings_grid(family, grids[family]))
+        assert best["mean_auc"] == max(trial["mean_auc"] for trial in own)
         assert ModelStore(spark, f"{output}/{family}").load().settings == json.loads(best["settings"])
 
 
