@@ -16,11 +16,16 @@ def utf8_text(content: Column) -> Column:
 def json_object(text: Column, fields: str) -> Column:
     """A struct of the given fields; null unless the text is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the text as the first item of a
-    two-item list makes such leftovers an error.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first item of
+    a list, whose second must come out as the text's own hash, which no leftover can supply.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", STRICT)
-    return bind(items, lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), pair[0]))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+
+    def first_if_sealed(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal), items[0].dropFields("_seal"))
+
+    return bind(F.from_json(sealed, f"array<struct<{fields}, _seal bigint>>", STRICT), first_if_sealed)
 
 
 def has_value(value: Column) -> Column:

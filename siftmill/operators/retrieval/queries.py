@@ -78,7 +78,8 @@ def rewrite(
 
     A key's entry in ``cache``, or else its first good rewrite in order of time, serves all its later
     searches. A search without either keeps its own text. Replies come from ``model`` or, without
-    one, from the column ``rewrite_reply``.
+    one, from the column ``rewrite_reply``. A model that failed REWRITE_ATTEMPTS times on a key is not
+    asked about it again in this run.
     """
     searches = _keyed(searches)
     if not enabled:

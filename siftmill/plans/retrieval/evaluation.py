@@ -151,10 +151,9 @@ def compare_search_modes(
     spark: SparkSession, data: str, *, strategies: Sequence[str] = STRATEGIES, collection: Collection = Collection()
 ) -> DataFrame:
     """Measure keyword, vector and hybrid search on the test set, with one search of each index for all three."""
-    searches = evaluation.as_queries(
-        _searchable_questions(spark, data, collection), strategies, OVERFETCH_FACTOR * DEPTH
-    )
-    fused = fuse(_paired_ranks(searches, data, collection, strategies), 2 * OVERFETCH_FACTOR * DEPTH)
+    fetched = OVERFETCH_FACTOR * DEPTH
+    searches = evaluation.as_queries(_searchable_questions(spark, data, collection), strategies, fetched)
+    fused = fuse(_paired_ranks(searches, data, collection, strategies), 2 * fetched)
     modes = {"keyword_rank": "keyword", "semantic_rank": "semantic", "rank": "hybrid"}
     ranked = (
         fused.withColumnsRenamed(modes)

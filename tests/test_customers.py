@@ -45,6 +45,7 @@ REQUESTS = {
     body(gender=None).replace('"partner"', '"Partner"'): "gender:missing,partner:missing",
     **dict.fromkeys([None, "", "null", "7", f"[{body()}]", body()[:-1], body() + "x", body() * 2], "body:malformed"),
     body().replace('"', "'"): "body:malformed",
+    body() + ',{"_seal": 0}]': "body:malformed",
 }
 
 
