@@ -157,21 +157,24 @@ class KeyedOutput(Output):
             return [self._add_version(self._combine(versions))]
         return versions
 
-    def _latest(self, changes: list[Version]) -> DataFrame:
-        """Each key's rows and removal marks from the newest change that has any."""
+    def _load_all(self, changes: list[Version]) -> DataFrame:
         schema = StructType.fromJson(changes[0].schema).add(VERSION, "long")
         paths = [f"{self.folder}/{version.name}" for version in changes]
-        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+
+    def _latest(self, changes: list[Version]) -> DataFrame:
+        """Each key's rows and removal marks from the newest change that has any."""
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
-        return rows.withColumn(VERSION, age).where(F.col(VERSION) == 1).drop(VERSION)
+        return self._load_all(changes).withColumn(VERSION, age).where(F.col(VERSION) == 1).drop(VERSION)
 
     def _combine(self, versions: list[Version]) -> DataFrame:
         *changes, base = versions
         if not changes:
             return self._load(base)
-        latest, key = self._latest(changes), F.struct(*self.keys)
-        untouched = self._load(base).join(latest.select(key.alias("changed")), key == F.col("changed"), "anti")
-        return untouched.unionByName(self._present(latest))
+        key = F.struct(*self.keys)
+        changed = self._load_all(changes).select(key.alias("changed"))
+        untouched = self._load(base).join(changed, key == F.col("changed"), "anti")
+        return untouched.unionByName(self._present(self._latest(changes)))
 
     @staticmethod
     def _present(changes: DataFrame) -> DataFrame:

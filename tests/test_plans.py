@@ -10,6 +10,7 @@ from siftmill.operators.churn.splitting import split
 from siftmill.operators.groups import look_up
 from siftmill.operators.retrieval.search_store import SearchStore
 from siftmill.plans.churn.inputs import customers
+from siftmill.sources.outputs import KeyedOutput
 from siftmill.sources.tables import read_table
 
 
@@ -69,3 +70,11 @@ def test_a_small_lookup_filters_the_table_before_any_shuffle(spark, plan):
     table = spark.range(10**12).withColumn("value", -F.col("id"))
     text = plan(look_up(spark.range(10), table, ["id"], ["id"], "left"))
     assert text.index("LeftSemi", text.index("(1) ")) < text.rindex(") Exchange")
+
+
+def test_reading_upserts_shuffles_the_changes_and_not_the_base(spark, output, plan):
+    table = KeyedOutput(spark, output, ["id"])
+    table.upsert(spark.range(1000))
+    table.upsert(spark.range(3))
+    found = operators(plan(table.read()))
+    assert found.count("Exchange") == 1 and "BroadcastHashJoin" in found
