@@ -75,7 +75,7 @@ def _links_across_blocks(members: DataFrame, linker: Linker) -> DataFrame:
     probes = rows.where(~F.col("anchored")).withColumns(
         {"probe": F.lit(True), "strip": F.pmod(F.hash("node"), "strips"), "block": every_block(F.col("blocks"))}
     )
-    merged = _merge_tiles(targets.unionByName(probes), ("group", "block", "strip"), linker)
+    merged = _merge_tiles(targets.unionByName(probes).drop("merged", "anchored"), ("group", "block", "strip"), linker)
     return merged.select(F.col("root").alias("a"), F.col("merged").alias("b"))
 
 
