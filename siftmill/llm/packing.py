@@ -21,6 +21,7 @@ from siftmill.operators.groups import running_totals
 from siftmill.runtime import broadcast_if_small, collect_bounded, materialize, shuffle_width
 
 FRACTION_BITS = 20
+MIN_QUANTUM = 1 << FRACTION_BITS - 4
 # A source with less than one part in this many of the corpus's bytes waits in the common queue, unless it is named.
 SMALLEST_OWN_QUEUE = 256
 COMMON_QUEUE = 0
@@ -39,9 +40,9 @@ class Schedule:
 
     @classmethod
     def of_shares(cls, totals: np.ndarray, shares: np.ndarray, window: int) -> "Schedule":
-        """Quanta in proportion to ``shares`` that add up to one window. None is zero, so every queue drains."""
+        """Quanta in proportion to ``shares`` that add up to one window, but are large enough to drain each queue."""
         earned = np.rint(np.cumsum(shares) / shares.sum() * (window << FRACTION_BITS)).astype(np.int64)
-        return cls(totals, np.maximum(np.diff(earned, prepend=0), 1))
+        return cls(totals, np.maximum(np.diff(earned, prepend=0), MIN_QUANTUM))
 
     def sent(self, queue: np.ndarray | int, passes: np.ndarray) -> np.ndarray:
         """The tokens that a queue has sent after so many passes."""
@@ -50,8 +51,7 @@ class Schedule:
 
     def pass_of(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
         """The pass in which a queue sends its token of this number."""
-        near = (token / self.quanta[queue] * (1 << FRACTION_BITS) + (1 << FRACTION_BITS) / self.quanta[queue]) // 1
-        near = near.astype(np.int64)
+        near = ((token + 1) / self.quanta[queue] * (1 << FRACTION_BITS)).astype(np.int64)
         return near - (self.sent(queue, near) > token) + (self.sent(queue, near + 1) <= token)
 
     def turn_start(self, queue: np.ndarray, passes: np.ndarray) -> np.ndarray:
@@ -61,6 +61,8 @@ class Schedule:
     def place(self, queue: np.ndarray, first: np.ndarray, size: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
         """Cut documents, given by their spans in their queues, into (document, start, length, output position)."""
         document, passes = _each_between(self.pass_of(queue, first), self.pass_of(queue, first + size - 1))
+        sends = self.sent(queue[document], passes + 1) > self.sent(queue[document], passes)
+        document, passes = document[sends], passes[sends]
         queue, first, end = queue[document], first[document], (first + size)[document]
         before = self.sent(queue, passes)
         low, high = np.maximum(before, first), np.minimum(self.sent(queue, passes + 1), end)
