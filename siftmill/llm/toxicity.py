@@ -40,12 +40,6 @@ WIDE_MARK_LEAD = byte_class([0xE2, 0xE3])
 VERDICT = "struct<score double, offending array<struct<start bigint, end bigint, score double, sentence string>>>"
 
 
-def _fold_case(texts: pa.Array) -> pa.Array:
-    """Lower case, but only of A-Z in the rare text whose length in bytes would change."""
-    lowered = pc.utf8_lower(texts)
-    return pc.if_else(pc.equal(pc.binary_length(lowered), pc.binary_length(texts)), lowered, pc.ascii_lower(texts))
-
-
 class Sentences:
     """The sentences of some texts, and their features as parallel arrays ``features`` and ``holders``.
 
@@ -53,7 +47,7 @@ class Sentences:
     """
 
     def __init__(self, column: pa.Array):
-        texts = Texts(_fold_case(column))
+        self.texts = texts = Texts(pc.utf8_lower(column))
         in_word = texts.where(WORD_BYTE).copy()
         leads = np.flatnonzero(texts.where(WIDE_MARK_LEAD))
         in_word[leads[texts.bytes[leads + 1] == 0x80, None] + np.arange(3)] = False
@@ -73,6 +67,12 @@ class Sentences:
             holders.append(sentence[reaching])
         self.features, self.holders = np.concatenate(features), np.concatenate(holders)
 
+    def spans(self, chosen: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Two rows: the starts and ends of chosen sentences in their ``text``, in code points, which case keeps."""
+        characters = np.flatnonzero(self.texts.where(CHARACTER_START))
+        edges = np.searchsorted(characters, [self.starts[chosen], self.ends[chosen]])
+        return edges - np.searchsorted(characters, self.texts.bounds[text])
+
     def holding(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and a position in the sorted ``known`` features."""
         positions, found = find_sorted(known, self.features)
@@ -97,12 +97,9 @@ class ToxicityModel:
         worst = np.zeros(len(column))
         np.maximum.at(worst, text, chances)
         blamed = np.flatnonzero((scores[text] >= threshold) & (chances >= np.minimum(worst[text], threshold)))
-        original = Texts(column)
-        characters = np.flatnonzero(original.where(CHARACTER_START))
-        starts, ends = sentences.starts[blamed], sentences.ends[blamed]
-        origin = np.searchsorted(characters, original.bounds[text[blamed]])
-        quoted = [original.raw[start:end].decode(errors="replace") for start, end in zip(starts, ends)]
-        spans = [np.searchsorted(characters, edge) - origin for edge in (starts, ends)]
+        spans = sentences.spans(blamed, text[blamed])
+        originals = {number: column[number].as_py() for number in np.unique(text[blamed])}
+        quoted = [originals[number][start:end] for number, start, end in zip(text[blamed], *spans)]
         found = pa.StructArray.from_arrays(
             [*spans, chances[blamed], pa.array(quoted, pa.string())], ["start", "end", "score", "sentence"]
         )
