@@ -27,16 +27,17 @@ STEPS_PER_NAT = 100
 class QualityRules:
     """The limits of the counts, and the width of the bands.
 
-    A band reaches ``ranges_below`` and ``ranges_above`` interquartile ranges of log perplexity beyond the language's
-    quartiles, where a range counts as ``min_range`` nats at least. Unlike fixed percentiles, that rejects nothing
-    in a language whose texts are all alike. A language with fewer than ``min_documents`` texts has no band.
+    A band reaches ``ranges`` interquartile ranges of log perplexity beyond the language's quartiles, where a range
+    counts as ``min_range`` nats at least. Unlike fixed percentiles, that rejects nothing in a language whose texts
+    are all alike. A good text with many copies is easy to predict too, so the band also reaches one range below the
+    quantile ``copied_share``. A language with fewer than ``min_documents`` texts has no band.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    ranges_below: float = 6.0
-    ranges_above: float = 3.0
+    ranges: float = 3.0
     min_range: float = 0.25
+    copied_share: float = 0.01
     min_documents: int = 10
 
 
@@ -67,12 +68,15 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     steps = steps.withColumns(
         {"so_far": F.sum(passing).over(language.orderBy("step")), "passing": F.sum(passing).over(language)}
     )
-    lower, upper = (F.min(F.when(F.col("so_far") >= F.col("passing") * q, F.col("step"))) for q in (0.25, 0.75))
+    copied, lower, upper = (
+        F.min(F.when(F.col("so_far") >= F.col("passing") * share, F.col("step")))
+        for share in (rules.copied_share, 0.25, 0.75)
+    )
     spread = F.when(F.max("passing") >= rules.min_documents, F.greatest(upper - lower, F.lit(rules.min_range)))
     return steps.groupBy("language").agg(
         F.sum("count").alias("size"),
-        F.exp(lower - rules.ranges_below * spread).alias("min_perplexity"),
-        F.exp(upper + rules.ranges_above * spread).alias("max_perplexity"),
+        F.exp(F.least(lower - rules.ranges * spread, copied - spread)).alias("min_perplexity"),
+        F.exp(upper + rules.ranges * spread).alias("max_perplexity"),
     )
 
 
