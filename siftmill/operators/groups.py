@@ -35,7 +35,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Seq
     key = F.xxhash64(*keys)
     frequent, total = rows.agg(F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS)), F.count("*")).first()
     if total <= MAX_FILTER_HASHES:
-        table = table.join(F.broadcast(rows.select(key.alias("_wanted"))), key == F.col("_wanted"), "semi")
+        wanted = rows.select(key.alias("_wanted")).distinct()
+        table = table.join(F.broadcast(wanted), key == F.col("_wanted"), "semi")
     portion = max(total / (SALTS_PER_PARTITION * shuffle_width(rows)), MIN_ROWS_PER_SALT)
     hot = [{"key": item, "salts": math.ceil(count / portion)} for item, count in frequent if count > portion]
     if not hot:

@@ -1,5 +1,7 @@
 """Shared scratch space, lineage cuts and the size checks in front of every collect and broadcast."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -7,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +22,7 @@ MAX_CONCURRENT_ACTIONS = 8
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -28,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="siftmill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -72,9 +75,15 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
 
 
 def arrow_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
-    """All rows of ``frame`` if they are few enough to broadcast, else None."""
-    head = frame.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES else None
+    """All rows of ``frame`` if they are few and light enough to broadcast, else None.
+
+    A task measures them, by their length as JSON, and sends only nulls if they are too much.
+    """
+    head, whole = frame.limit(max_rows + 1), Window.partitionBy(F.spark_partition_id())
+    size = F.sum(F.octet_length(F.to_json(F.struct("*")))).over(whole)
+    fits = (F.count("*").over(whole) <= max_rows) & (size <= MAX_BROADCAST_BYTES)
+    rows = head.select(F.when(fits, F.struct("*")).cast(head.schema.toNullable())).toArrow()
+    return None if rows[0].null_count else rows.flatten().rename_columns(head.columns)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siftmill.functions.columns import first_rule, once
 from siftmill.functions.json_values import is_string, json_object, utf8_text
 from siftmill.runtime import collect_bounded
-from siftmill.sources.files import read_state, scan_files, write_json
+from siftmill.sources.files import read_state, scan_data_files, write_json
 
 MANIFEST_SUFFIX = ".sha256"
 MAX_MODEL_FILES = 100_000
@@ -50,7 +50,7 @@ def verify_files(files: DataFrame) -> DataFrame:
 
 def _folder_checksum(spark: SparkSession, folder: str) -> tuple[str, int]:
     """One SHA-256 over the names and digests of a folder's files, and their size in bytes."""
-    digests = scan_files(spark, folder).select("file_path", F.sha2("content", 256), F.length("content"))
+    digests = scan_data_files(spark, folder).select("file_path", F.sha2("content", 256), F.length("content"))
     files = sorted(collect_bounded(digests, MAX_MODEL_FILES, "files in a model"))
     listing = "".join(f"{digest}  {path}\n" for path, digest, _ in files)
     return hashlib.sha256(listing.encode()).hexdigest(), sum(size for _, _, size in files)

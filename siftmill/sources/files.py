@@ -1,11 +1,26 @@
 """File scans, and small text files such as state and reports, on any file system that Spark reads."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from siftmill.functions.selection import indexes_by_value
+from siftmill.runtime import materialize, parallelism, small_frame
+
+BYTES_PER_TASK = 128 << 20
+BYTES_PER_BATCH = 16 << 20
+LISTING = pa.schema(
+    {"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,11 +41,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str | Iterable[str]) -> None:
+    """Write a text, or its parts one after another."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        for part in [text] if isinstance(text, str) else text:
+            stream.write(part.encode())
     finally:
         stream.close()
 
@@ -76,12 +93,60 @@ def read_state(spark: SparkSession, path: str) -> dict:
     return state if isinstance(state, dict) else {}
 
 
-def scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder as (file_path, content, modified_at), with paths relative to it.
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """The ``LISTING`` of all files under a folder. Tasks list the folders of one depth at a time."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri)
+        for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            entries = [
+                dict(zip(LISTING.names, (f"{folder}/{found.base_name}", not found.is_file, found.size, found.mtime)))
+                for found in store.get_file_info(FileSelector(root + folder))
+                if found.type in (FileType.File, FileType.Directory)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, LISTING)
+
+    folders, count, depths = small_frame(spark, [{"file_path": ""}], "file_path string"), 1, []
+    while count:
+        tasks = folders.repartition(min(count, parallelism(folders)), "file_path")
+        depths.append(materialize(tasks.mapInArrow(list_folders, from_arrow_schema(LISTING))))
+        folders = depths[-1].where("is_folder")
+        count = folders.count()
+    return reduce(DataFrame.union, depths).where(~F.col("is_folder"))
 
-    As in any Spark scan, empty files and names that start with '_' or '.' are not listed.
+
+def scan_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """Every file under a folder that ends in ``suffix``, as (file_path, content, modified_at), by its relative path.
+
+    Spark's own scans skip empty files and names that start with '_' or '.'. So tasks list and read through Arrow's
+    file systems instead, and a store that those do not know is an error rather than a partial result.
     """
     file_system, location = _locate(spark, folder)
+    uri = re.sub("^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri)
+
+        def content(path: str) -> bytes:
+            with store.open_input_stream(root + path, compression=None) as stream:
+                return stream.readall()
+
+        for batch in batches:
+            for rows in indexes_by_value(batch["size"].to_numpy().cumsum() // BYTES_PER_BATCH).values():
+                paths, times = batch["file_path"].take(rows), batch["modified_at"].take(rows)
+                contents = pa.array([content(path) for path in paths.to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_pydict({"file_path": paths, "content": contents, "modified_at": times})
+
+    listed = _list_files(spark, uri).where(F.col("file_path").endswith(suffix))
+    tasks = max(parallelism(listed), (listed.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK)
+    schema = "file_path string, content binary, modified_at timestamp"
+    files = listed.repartition(tasks, "file_path").mapInArrow(read, schema)
+    return files.withColumn("file_path", F.substr("file_path", F.lit(2)))
+
+
+def scan_data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``scan_files``, for a folder that Spark wrote: only its data, without markers and checksum files."""
+    file_system, location = _locate(spark, folder)
     root = file_system.makeQualified(location).toUri().getPath().rstrip("/")
     path = F.regexp_replace("path", r"^[^/]*:(?://[^/]*)?", "")
     return (

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftmill.sources.files import list_names, publish_text, read_text
+from siftmill.sources.files import list_names, publish_text, read_state, read_text, write_json
 
 VERSION = "output_version"
 MARKER = "_complete.json"
 REMOVED = "output_removed"
 MAX_PENDING_VERSIONS = 32
+# From this many versions on, a file names the last one begun, so that no write has to list them all.
+POINTER, POINTER_FROM = "_last_begun.json", 32
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,10 @@ class Version:
     partitions: list[str] = field(default_factory=list)
 
 
+def _version_name(number: int) -> str:
+    return f"{VERSION}={number:09d}"
+
+
 class Output:
     """A table that each write replaces whole."""
 
@@ -61,13 +67,18 @@ class Output:
     def _names(self) -> list[str]:
         return [name for name in list_names(self.spark, self.folder) if name.startswith(VERSION)]
 
+    def _last_begun(self) -> int:
+        noted = read_state(self.spark, f"{self.folder}/{POINTER}").get("number")
+        return noted or max((int(name.partition("=")[2]) for name in self._names()), default=0)
+
     def _marker(self, name: str) -> Version | None:
         text = read_text(self.spark, f"{self.folder}/{name}/{MARKER}")
         return Version(**json.loads(text)) if text else None
 
     def _versions(self) -> list[Version]:
         """The newest complete version and those it builds on, newest first."""
-        newest = next(filter(None, map(self._marker, reversed(self._names()))), None)
+        markers = (self._marker(_version_name(number)) for number in range(self._last_begun(), 0, -1))
+        newest = next(filter(None, markers), None)
         return [newest, *map(self._marker, newest.builds_on)] if newest else []
 
     def _add_version(
@@ -77,9 +88,11 @@ class Output:
         builds_on: Sequence[Version] = (),
         partitions: Sequence[str] = (),
     ) -> Version:
-        number = 1 + max((int(name.partition("=")[2]) for name in self._names()), default=0)
+        number = self._last_begun() + 1
+        if number >= POINTER_FROM:
+            write_json(self.spark, f"{self.folder}/{POINTER}", {"number": number})
         schema = rows.schema.toNullable().jsonValue()
-        version = Version(f"{VERSION}={number:09d}", schema, [older.name for older in builds_on], list(partitions))
+        version = Version(_version_name(number), schema, [older.name for older in builds_on], list(partitions))
         rows.write.format(self.file_format).partitionBy(*partition_by).save(f"{self.folder}/{version.name}")
         publish_text(self.spark, f"{self.folder}/{version.name}/{MARKER}", json.dumps(asdict(version)))
         return version

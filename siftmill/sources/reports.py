@@ -1,10 +1,13 @@
-"""Markdown reports for people, written beside the complete tables that they summarize."""
+"""Markdown reports for people, written beside the tables that they summarize."""
+
+from collections.abc import Iterator
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.sources.files import write_text
 
-MAX_TABLE_LINES = 500
+LINES_PER_WRITE = 1000
 
 
 def _cell(value: object) -> str:
@@ -14,17 +17,19 @@ def _cell(value: object) -> str:
     return " ".join(text.replace("|", r"\|").split())
 
 
-def markdown_table(frame: DataFrame) -> str:
-    """A frame as a Markdown table. One too long to read ends with a pointer to the stored table."""
-    rows = frame.take(MAX_TABLE_LINES + 1)
-    lines = [frame.columns, ["---"] * len(frame.columns), *(map(_cell, row) for row in rows[:MAX_TABLE_LINES])]
-    table = "\n".join(f"| {' | '.join(line)} |" for line in lines)
-    return table + ("\n\nThe stored table has the remaining rows." if len(rows) > MAX_TABLE_LINES else "")
+def markdown_lines(frame: DataFrame) -> Iterator[str]:
+    """All rows of a summary as the lines of a Markdown table, fetched one partition at a time."""
+    body = (map(_cell, row) for row in frame.toLocalIterator())
+    return (f"| {' | '.join(line)} |" for line in chain([frame.columns, ["---"] * len(frame.columns)], body))
 
 
 def write_report(spark: SparkSession, path: str, title: str, sections: dict[str, DataFrame | str]) -> None:
     """Write a report with one section per heading, each a table or a text."""
-    parts = [f"# {title}"]
-    for heading, body in sections.items():
-        parts += [f"## {heading}", body if isinstance(body, str) else markdown_table(body)]
-    write_text(spark, path, "\n\n".join(parts) + "\n")
+
+    def lines() -> Iterator[str]:
+        yield f"# {title}"
+        for heading, body in sections.items():
+            yield f"\n## {heading}\n"
+            yield from [body] if isinstance(body, str) else markdown_lines(body)
+
+    write_text(spark, path, ("\n".join(part) + "\n" for part in batched(lines(), LINES_PER_WRITE)))

@@ -25,6 +25,7 @@ SCHEMAS = {
     "search_log": """
         query_id bigint, asked_at timestamp, query_text string, strategy string, search_mode string, top_k int,
         alpha double, doc_type string, min_similarity double, embedding array<float>, rewrite_reply string""",
+    "search_replies": "query_id bigint, reply string, error_text string, prompt_tokens int, generated_tokens int",
     "answer_log": """
         answer_id bigint, question_no bigint, strategy string, answered_at timestamp,
         hits array<struct<chunk_id string, doc_id string, score double>>, reply string, error_text string,
@@ -73,7 +74,7 @@ def read_files(spark: SparkSession, data: str, top_folder: str, suffix: str = ""
     if has_table(spark, data, "data_files"):
         files = read_table(spark, data, "data_files").where(path.startswith(f"{top_folder}/"))
     else:
-        files = scan_files(spark, f"{data}/{top_folder}")
+        files = scan_files(spark, f"{data}/{top_folder}", suffix)
         files = files.withColumn("file_path", F.concat(F.lit(f"{top_folder}/"), path))
     return files.where(path.endswith(suffix)) if suffix else files
 

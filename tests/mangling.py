@@ -19,6 +19,7 @@ GUARANTEED = {
     "stop_words": "word",
     "eval_questions": "question_no",
     "search_log": "query_id asked_at",
+    "search_replies": "query_id",
     "answer_log": "answer_id answered_at question_no strategy",
     "subscribers": "row_id",
     "posted_records": "record_id batch_id endpoint posted_at",

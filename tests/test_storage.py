@@ -6,12 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftmill import runtime
+from siftmill.catalog import JOBS
 from siftmill.sources import outputs
 from siftmill.sources.files import read_state
 from siftmill.sources.outputs import KeyedOutput, Output, PartitionedOutput
-from siftmill.sources.reports import markdown_table
+from siftmill.sources.reports import markdown_lines, write_report
 from siftmill.sources.tables import read_files
-from tests.support import by_key
+from tests.support import assert_same_rows, by_key, rows, table_rows
+
+FILE_JOBS = [
+    "prune_corpus_paths",
+    "extract_page_text",
+    "extract_page_outline",
+    "preprocess_corpus",
+    "load_document_store",
+    "load_test_sets",
+    "validate_test_sets",
+    "load_arff_files",
+    "verify_model_checksums",
+]
 
 
 def pairs(spark, *records):
@@ -59,13 +72,49 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, output, monkey
 
 
 def test_a_folder_reads_like_the_file_table(spark, tmp_path):
-    names = ["corpus/a b+c%20.html", "corpus/api/café.html", "corpus/_static/x.html", "corpus/empty.html"]
+    names = ["corpus/a b+c%20.html", "corpus/api/café.html", "corpus/_static/.x.html", "corpus/empty.html"]
     for name in [*names, "corpus/notes.txt", "models/m.html"]:
         path = tmp_path / "my data" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("" if "empty" in name else name)
     found = by_key(read_files(spark, str(tmp_path / "my data"), "corpus", ".html"), "file_path", "content")
-    assert found == {name: name.encode() for name in names[:2]}
+    assert found == {name: b"" if "empty" in name else name.encode() for name in names}
+
+
+@pytest.fixture(scope="module")
+def files_on_disk(data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("files")
+    for file in table_rows(data, "data_files"):
+        (folder / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
+        (folder / file["file_path"]).write_bytes(file["content"])
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", FILE_JOBS)
+def test_file_jobs_give_the_same_rows_from_a_folder(spark, data, files_on_disk, name):
+    assert_same_rows(JOBS[name](spark, files_on_disk), rows(JOBS[name](spark, data)))
+
+
+def test_a_model_cut_to_nothing_is_a_mismatch(spark, tmp_path):
+    (tmp_path / "models").mkdir()
+    (tmp_path / "models/m.bin").touch()
+    (tmp_path / "models/m.bin.sha256").write_text('{"checksum": "made up"}')
+    assert by_key(JOBS["verify_model_checksums"](spark, str(tmp_path)), "file_path", "status") == {
+        "models/m.bin": "mismatch"
+    }
+
+
+def test_a_long_history_of_versions_is_not_listed(spark, output, monkeypatch):
+    monkeypatch.setattr(outputs, "POINTER_FROM", 2)
+    table = Output(spark, output)
+    for value in (1, 2):
+        table.write(pairs(spark, ("a", value)))
+    with monkeypatch.context() as patch:
+        patch.delattr(outputs, "list_names")
+        table.write(pairs(spark, ("a", 3)))
+        assert contents(table) == [("a", 3)]
+    Path(output, outputs.POINTER).unlink()
+    assert contents(table) == [("a", 3)]
 
 
 @pytest.mark.parametrize("content", [b"", b'{"cut": ', b"[1]", b"\xff\xfe"])
@@ -80,6 +129,8 @@ def test_only_small_frames_are_collected_or_broadcast(spark, monkeypatch):
     small, large = spark.range(5), spark.range(6)
     assert runtime.broadcast_if_small(large) is large
     assert runtime.broadcast_if_small(small).collect() == small.collect()
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
+    assert runtime.arrow_if_small(small.withColumn("text", F.lit("x" * 300)), 5) is None
     assert len(runtime.collect_bounded(small, 5, "numbers")) == 5
     with pytest.raises(ValueError, match="at most 5 numbers"):
         runtime.collect_bounded(large, 5, "numbers")
@@ -91,4 +142,10 @@ def test_scratch_output_lies_in_the_shared_folder(spark):
 
 
 def test_markdown_cells_cannot_break_the_table(spark):
-    assert markdown_table(pairs(spark, ("a|b\nc", None))).splitlines()[2] == r"| a\|b c |  |"
+    assert list(markdown_lines(pairs(spark, ("a|b\nc", None))))[2] == r"| a\|b c |  |"
+
+
+def test_a_report_has_every_row(spark, tmp_path):
+    write_report(spark, str(tmp_path / "report.md"), "Numbers", {"All": spark.range(2600), "Note": "The end."})
+    lines = (tmp_path / "report.md").read_text().splitlines()
+    assert lines[6:] == [*(f"| {number} |" for number in range(2600)), "", "## Note", "", "The end."]
