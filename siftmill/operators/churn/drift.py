@@ -7,7 +7,7 @@ its size does not matter to the checks.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import first_rule
@@ -45,7 +45,7 @@ def profile(records: DataFrame, keys: Sequence[str], features: Sequence[str] = F
     """One row per batch and numeric feature, with its moments, and one per batch, feature and category.
 
     ``present`` tells whether any of the row's records had the feature's key. That is read from the
-    ``fields`` of parsed records, and is true for rows of a table. Works on streams as well.
+    ``fields`` of parsed records, and is true for rows of a table.
     """
     is_parsed = "fields" in records.columns
 
@@ -71,6 +71,21 @@ def profile(records: DataFrame, keys: Sequence[str], features: Sequence[str] = F
     )
 
 
+def merge_profiles(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The profile of all records from the profiles of some parts of them. ``keys`` include feature and category."""
+    n, mean, whole = F.col("n"), F.col("current_mean"), Window.partitionBy(*keys)
+    pooled = parts.withColumn("pooled_mean", F.try_divide(F.sum(n * mean).over(whole), F.sum(n).over(whole)))
+    within = F.coalesce((n - 1) * F.col("current_std") ** 2, F.lit(0.0))
+    squares = F.sum(within + n * (mean - F.col("pooled_mean")) ** 2)
+    return pooled.groupBy(*keys).agg(
+        F.sum("records").alias("records"),
+        F.bool_or("present").alias("present"),
+        F.sum(n).alias("n"),
+        F.max("pooled_mean").alias("current_mean"),
+        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("current_std"),
+    )
+
+
 def numeric_drift(profiles: DataFrame, keys: Sequence[str], moments: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """How far each batch's means and deviations lie from the baseline's, relative to those."""
 

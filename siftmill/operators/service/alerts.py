@@ -46,7 +46,7 @@ def rules() -> dict[str, Rule]:
 
 
 def tick_counts(calls: DataFrame) -> DataFrame:
-    """Counts per endpoint and ``tick``, the number of the first evaluation that sees a call. Works on streams."""
+    """Counts per endpoint and ``tick``, the number of the first evaluation that sees a call."""
     # Ticks include their end and not their start, hence the shift by one microsecond.
     tick = F.window("ts", f"{TICK} seconds", startTime="1 microsecond")
     return (

@@ -1,9 +1,9 @@
 """What a row of the service log means, and traffic counts over such rows.
 
-The counts take each call once. Those by clock window work on streams as well as on tables.
+The counts take each call once. Those by clock window can be added up, so a stream keeps them batch by batch.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from siftmill.functions.clock import HOUR, MINUTE, period_number, utc_day, utc_week
@@ -57,52 +57,49 @@ def meets_error_objective(server_errors: Column, calls: Column) -> Column:
     return server_errors * CALLS_PER_ALLOWED_ERROR < calls
 
 
-def request_rates(calls: DataFrame) -> DataFrame:
-    """Calls, their rate and their mean duration per five-minute window, endpoint and outcome."""
+def _by_window(calls: DataFrame, window: Column, *keys: str | Column, name: str = "window_start") -> GroupedData:
+    return calls.withColumn("window", window).groupBy(F.col("window.start").alias(name), *keys)
+
+
+def request_counts(calls: DataFrame) -> DataFrame:
+    """Calls, timed calls and their seconds per five-minute window, endpoint and outcome."""
     status = F.when(succeeded(), "success").otherwise("error").alias("status")
-    return (
-        calls.groupBy(F.window("ts", f"{WINDOW} seconds"), "endpoint", status)
-        .agg(F.count("*").alias("calls"), F.avg(valid_seconds()).alias("mean_duration_s"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            "endpoint",
-            "status",
-            "calls",
-            (F.col("calls") / WINDOW).alias("rate_per_s"),
-            "mean_duration_s",
-        )
+    return _by_window(calls, F.window("ts", f"{WINDOW} seconds"), "endpoint", status).agg(
+        F.count("*").alias("calls"), F.count(valid_seconds()).alias("timed"), F.sum(valid_seconds()).alias("seconds")
     )
 
 
-def rolling_error_rates(calls: DataFrame) -> DataFrame:
-    """Errors in five-minute windows that start every minute. Only server errors count against the objective."""
-    total, server_errors = F.count("*"), F.count_if(is_server_error())
-    rates = calls.groupBy(F.window("ts", f"{WINDOW} seconds", "1 minute")).agg(
-        total.alias("calls"),
+def request_rates(counts: DataFrame) -> DataFrame:
+    """The rate and mean duration of the calls in ``request_counts``."""
+    rates = {"rate_per_s": F.col("calls") / WINDOW, "mean_duration_s": F.try_divide("seconds", "timed")}
+    return counts.withColumns(rates).drop("timed", "seconds")
+
+
+def rolling_error_counts(calls: DataFrame) -> DataFrame:
+    """Calls and errors in five-minute windows that start every minute."""
+    return _by_window(calls, F.window("ts", f"{WINDOW} seconds", "1 minute")).agg(
+        F.count("*").alias("calls"),
         F.count_if(F.col("status_code").between(400, 499)).alias("client_errors"),
-        server_errors.alias("server_errors"),
-        (server_errors / total).alias("error_rate"),
-        meets_error_objective(server_errors, total).alias("objective_met"),
+        F.count_if(is_server_error()).alias("server_errors"),
     )
-    return rates.select(F.col("window.start").alias("window_start"), *rates.columns[1:])
 
 
-def clients_over_limit(calls: DataFrame) -> DataFrame:
-    """The minutes in which a client called an endpoint more often than its limit allows."""
+def error_rates(counts: DataFrame) -> DataFrame:
+    """The rate of server errors in ``rolling_error_counts``. Client errors do not count against the objective."""
+    errors, calls = F.col("server_errors"), F.col("calls")
+    return counts.withColumns({"error_rate": errors / calls, "objective_met": meets_error_objective(errors, calls)})
+
+
+def client_counts(calls: DataFrame) -> DataFrame:
+    """Calls per minute, client and endpoint."""
+    minutes = _by_window(calls, F.window("ts", "1 minute"), "client_ip", "endpoint", name="minute_start")
+    return minutes.agg(F.count("*").alias("calls"))
+
+
+def clients_over_limit(counts: DataFrame) -> DataFrame:
+    """The ``client_counts`` that exceed their endpoint's limit."""
     limit = first_rule([(F.col("endpoint") == name, most) for name, most in CALL_LIMITS.items()], DEFAULT_CALL_LIMIT)
-    return (
-        calls.groupBy(F.window("ts", "1 minute"), "client_ip", "endpoint")
-        .agg(F.count("*").alias("calls"))
-        .where(F.col("calls") > limit)
-        .select(
-            F.col("window.start").alias("minute_start"),
-            "client_ip",
-            "endpoint",
-            "calls",
-            limit.alias("call_limit"),
-            (F.col("calls") - limit).alias("excess"),
-        )
-    )
+    return counts.where(F.col("calls") > limit).withColumns({"call_limit": limit, "excess": F.col("calls") - limit})
 
 
 def trailing_totals(calls: DataFrame) -> DataFrame:

@@ -8,9 +8,12 @@ from siftmill.operators.churn import drift, requests
 from siftmill.operators.churn.baseline import Baseline
 from siftmill.operators.churn.drift import Limits
 from siftmill.plans.churn.inputs import ModelChoice, customers
-from siftmill.runtime import output_folder
+from siftmill.runtime import materialize, output_folder
 from siftmill.sources.outputs import KeyedOutput
 from siftmill.streaming.feeds import Feed
+from siftmill.streaming.history import RunningTotals
+
+IDENTITY = ("record_id", "posted_at")
 
 
 def score_requests_stream(
@@ -23,13 +26,20 @@ def score_requests_stream(
 ) -> DataFrame:
     """Validate and score prediction requests as they arrive, answering each exactly once.
 
-    Predictions are stored under status=scored and invalid requests under status=rejected. The model
+    Predictions are stored under scored/ and the other requests, with their reasons, under rejected/. The model
     is looked up at every start.
     """
+    folder, serving = f"{output_folder(spark, output)}/answered_requests", model.load(spark, data)
+    scored, rejected = (KeyedOutput(spark, f"{folder}/{name}", ["record_id"]) for name in ("scored", "rejected"))
+
+    def apply(new: DataFrame, _: int) -> None:
+        outcomes = materialize(serving.answer(requests.validate(requests.parse_records(new))))
+        scored.upsert(outcomes.where(F.col("status") == "scored"))
+        rejected.upsert(outcomes.where(F.col("status") != "scored"))
+
     posted = feed.read(spark, data, "posted_records").where(F.col("endpoint") == requests.PREDICT)
-    checked = requests.validate(requests.parse_records(feed.once_each(posted, "record_id", "posted_at")))
-    outcomes = model.load(spark, data).answer(checked)
-    return feed.append(outcomes, f"{output_folder(spark, output)}/answered_requests", ["status"]).drop("body")
+    feed.run_once_each(posted, folder, *IDENTITY, apply)
+    return scored.read().unionByName(rejected.read()).drop("body")
 
 
 def drift_monitor_stream(
@@ -54,14 +64,15 @@ def drift_monitor_stream(
             raise
         known = Baseline.build(customers(spark, data), folder)
     profiles = KeyedOutput(spark, f"{folder}/profiles", ["day", "feature", "category"])
+    totals = RunningTotals(folder, profiles.keys, F.col("day"), drift.merge_profiles)
     table = KeyedOutput(spark, f"{folder}/table", ["day", "feature"])
 
-    def apply(changed: DataFrame) -> None:
-        first_day = profiles.upsert(changed).agg(F.min("day")).first()[0]
-        recent = profiles.read().where(F.col("day") >= F.lit(first_day))
-        table.upsert(drift.feature_drift(recent, ["day"], known.numeric, known.categorical, limits))
+    def apply(new: DataFrame, batch_no: int) -> None:
+        records = requests.parse_records(new).where(requests.is_readable())
+        part = drift.profile(records.withColumn("day", utc_day(F.col("posted_at"))), ["day"])
+        first, last = profiles.upsert(totals.add(part, batch_no)).agg(F.min("day"), F.max("day")).first()
+        touched = profiles.read().where(F.col("day").between(F.lit(first), F.lit(last)))
+        table.upsert(drift.feature_drift(touched, ["day"], known.numeric, known.categorical, limits))
 
-    posted = feed.once_each(feed.read(spark, data, "posted_records"), "record_id", "posted_at")
-    records = requests.parse_records(posted).where(requests.is_readable())
-    feed.run(drift.profile(records.withColumn("day", utc_day(F.col("posted_at"))), ["day"]), folder, apply)
+    feed.run_once_each(feed.read(spark, data, "posted_records"), folder, *IDENTITY, apply)
     return table.read()

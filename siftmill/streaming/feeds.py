@@ -1,99 +1,42 @@
 """Reading a table as a stream, and handing its micro-batches to an idempotent writer."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from siftmill.runtime import small_frame
 from siftmill.sources.files import list_names
-from siftmill.sources.outputs import KeyedOutput
 from siftmill.sources.tables import stream_table
+from siftmill.streaming.history import FirstArrivals
 
-STATE_STORE = "spark.sql.streaming.stateStore"
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Keep state on disk and in one partition per core, unless the session says otherwise."""
-    defaults = {
-        f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+# Takes a micro-batch and its number. After a stop it may see the last one again, so it must be idempotent.
+Writer = Callable[[DataFrame, int], object]
 
 
 @dataclass(frozen=True)
 class Feed:
-    """How a stream is read.
-
-    ``poll_seconds`` keeps the job running and looks for new files that often. ``max_lateness``, such
-    as '4 days', bounds the state by ignoring rows that come later than that. Without it no row is
-    ever dropped, and the ids seen stay in the state store.
-    """
+    """How a stream is read. ``poll_seconds`` keeps the job running and looks for new files that often."""
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
-    max_lateness: str | None = None
 
     def read(self, spark: SparkSession, data: str, table: str) -> DataFrame:
         return stream_table(spark, data, table, self.files_per_batch)
 
-    def once_each(self, rows: DataFrame, key: str, time: str) -> DataFrame:
-        """Drop the copies of rows, across micro-batches and restarts.
-
-        The state store has no map-side combine, so each task first drops the copies that it can see.
-        A row that arrives a great many times then cannot flood one partition.
-        """
-
-        def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-        rows = rows.mapInArrow(thin, rows.schema)
-        if self.max_lateness:
-            return rows.withWatermark(time, self.max_lateness).dropDuplicates([key, time])
-        return rows.dropDuplicates([key])
-
-    def run(self, changes: DataFrame, folder: str, apply: Callable[[DataFrame], object]) -> None:
-        """Call ``apply`` with each micro-batch's new and updated rows, and at least once.
-
-        After a stop it may see a batch again, so it must be idempotent.
-        """
-        writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-        self._start(changes, writer, folder)
-        if not list_names(changes.sparkSession, f"{folder}/checkpoint/commits"):
-            apply(changes.sparkSession.createDataFrame([], changes.schema))
-
-    def upsert(self, changes: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
-        """Keep the latest row per key in a stored table, and return that table."""
-        table = KeyedOutput(changes.sparkSession, f"{folder}/table", keys)
-        self.run(changes, folder, table.upsert)
-        return table.read()
-
-    def append(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add each row exactly once to a stored table, and return that table."""
-        writer = rows.writeStream.format("parquet").option("path", f"{folder}/table").partitionBy(*partition_by)
-        self._start(rows, writer, folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table").select(*rows.columns)
-
-    def _start(self, rows: DataFrame, writer: DataStreamWriter, folder: str) -> None:
+    def run(self, rows: DataFrame, folder: str, write: Writer) -> None:
+        """Call ``write`` with each micro-batch, and with an empty one if there has never been any."""
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        with _stream_defaults(rows.sparkSession):
-            query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
+        query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        if not list_names(rows.sparkSession, f"{folder}/checkpoint/commits"):
+            write(small_frame(rows.sparkSession, [], rows.schema.toNullable().toDDL()), 0)
+
+    def run_once_each(self, rows: DataFrame, folder: str, key: str, time: str, write: Writer) -> None:
+        """Like ``run``, without the copies of rows, however much later they arrive."""
+        arrivals = FirstArrivals(folder, key, time)
+        self.run(rows, folder, lambda batch, batch_no: write(arrivals.admit(batch, batch_no), batch_no))

@@ -15,5 +15,5 @@ def index_documents_stream(
     """Keep the chunk store and its postings current as document revisions arrive, in any order."""
     folder = f"{output_folder(spark, output)}/live_index"
     store = ChunkStore(spark, folder, Analyzer(read_stop_words(spark, data)))
-    feed.run(feed.read(spark, data, "parsed_docs"), folder, store.merge)
+    feed.run(feed.read(spark, data, "parsed_docs"), folder, lambda revisions, _: store.merge(revisions))
     return store.describe()

@@ -1,33 +1,48 @@
 """Streams over the service log: rates, errors, slow calls, rate limits, alerts and retraining triggers."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftmill.functions.clock import utc_day
 from siftmill.operators.service import alerts, calls, triggers
 from siftmill.runtime import output_folder
 from siftmill.sources.outputs import KeyedOutput, Output
 from siftmill.streaming.feeds import Feed
+from siftmill.streaming.history import RunningTotals
+
+IDENTITY = ("log_id", "ts")
+Step = Callable[[DataFrame], DataFrame]
 
 
 def _calls(
     spark: SparkSession, data: str, feed: Feed, *columns: str | Column, wanted: Column | bool = True
 ) -> DataFrame:
-    """Each wanted call once. Filtering comes first, so the other calls leave no state."""
-    log = feed.read(spark, data, "service_log").where(F.lit(wanted))
-    return feed.once_each(log.select("log_id", "ts", *columns), "log_id", "ts")
+    """The stream of wanted calls. Filtering comes first, so the other calls leave no history."""
+    return feed.read(spark, data, "service_log").where(F.lit(wanted)).select(*IDENTITY, *columns)
+
+
+def _keep_windows(feed: Feed, logged: DataFrame, folder: str, keys: Sequence[str], count: Step, show: Step) -> DataFrame:
+    """Add each batch's ``count`` to the windows that start at the first key, and store what ``show`` makes of them."""
+    totals = RunningTotals(folder, keys, utc_day(F.col(keys[0])))
+    table = KeyedOutput(logged.sparkSession, f"{folder}/table", keys)
+    feed.run_once_each(logged, folder, *IDENTITY, lambda new, number: table.upsert(show(totals.add(count(new), number))))
+    return table.read()
 
 
 def request_rate_stream(spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Keep the five-minute request rate and mean latency of each endpoint and outcome up to date."""
-    rates = calls.request_rates(_calls(spark, data, feed, "endpoint", "status_code", "duration_s"))
-    return feed.upsert(rates, f"{output_folder(spark, output)}/request_rates", ["window_start", "endpoint", "status"])
+    logged = _calls(spark, data, feed, "endpoint", "status_code", "duration_s")
+    folder, keys = f"{output_folder(spark, output)}/request_rates", ["window_start", "endpoint", "status"]
+    return _keep_windows(feed, logged, folder, keys, calls.request_counts, calls.request_rates)
 
 
 def error_rate_stream(spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Track the rolling five-minute server-error rate of predictions against the 0.1% objective."""
     predictions = _calls(spark, data, feed, "status_code", wanted=F.col("endpoint") == calls.PREDICT)
-    rates = calls.rolling_error_rates(predictions)
-    return feed.upsert(rates, f"{output_folder(spark, output)}/error_rates", ["window_start"])
+    folder = f"{output_folder(spark, output)}/error_rates"
+    return _keep_windows(feed, predictions, folder, ["window_start"], calls.rolling_error_counts, calls.error_rates)
 
 
 def slow_requests_stream(
@@ -39,9 +54,11 @@ def slow_requests_stream(
     seconds: float = calls.SLOW_SECONDS,
 ) -> DataFrame:
     """Append every call that took too long to a stored log, as it arrives."""
-    columns = ("endpoint", "client_ip", "status_code", "duration_s")
-    slow = _calls(spark, data, feed, *columns, wanted=calls.is_slow(seconds))
-    return feed.append(slow, f"{output_folder(spark, output)}/slow_requests")
+    folder, columns = f"{output_folder(spark, output)}/slow_requests", ("endpoint", "client_ip", "status_code")
+    slow = _calls(spark, data, feed, *columns, "duration_s", wanted=calls.is_slow(seconds))
+    table = KeyedOutput(spark, f"{folder}/table", ["log_id"])
+    feed.run_once_each(slow, folder, *IDENTITY, lambda new, _: table.upsert(new))
+    return table.read()
 
 
 def over_limit_clients_stream(
@@ -49,8 +66,8 @@ def over_limit_clients_stream(
 ) -> DataFrame:
     """Record the clients that exceed an endpoint's limit of calls per minute. Nothing is blocked."""
     identified = _calls(spark, data, feed, "client_ip", "endpoint", wanted=F.col("client_ip").isNotNull())
-    keys = ["minute_start", "client_ip", "endpoint"]
-    return feed.upsert(calls.clients_over_limit(identified), f"{output_folder(spark, output)}/clients_over_limit", keys)
+    folder, keys = f"{output_folder(spark, output)}/clients_over_limit", ["minute_start", "client_ip", "endpoint"]
+    return _keep_windows(feed, identified, folder, keys, calls.client_counts, calls.clients_over_limit)
 
 
 def alert_episodes_stream(
@@ -63,18 +80,19 @@ def alert_episodes_stream(
     """
     folder = f"{output_folder(spark, output)}/alerts"
     ticks = KeyedOutput(spark, f"{folder}/ticks", ["endpoint", "tick"])
+    totals = RunningTotals(folder, ticks.keys, utc_day(F.timestamp_seconds(F.col("tick") * alerts.TICK)))
     spans = KeyedOutput(spark, f"{folder}/true_spans", ["endpoint", "day"])
     episodes = Output(spark, f"{folder}/table")
 
-    def apply(changed_ticks: DataFrame) -> None:
-        days = alerts.days_seeing(ticks.upsert(changed_ticks))
-        first_day = days.agg(F.min("day")).first()[0] or 0
-        recent = ticks.read().where(F.col("tick") >= (first_day - 1) * alerts.TICKS_PER_DAY)
-        spans.upsert(alerts.true_spans(recent).join(days, spans.keys, "semi"), clearing=days)
+    def apply(new: DataFrame, batch_no: int) -> None:
+        days = alerts.days_seeing(ticks.upsert(totals.add(alerts.tick_counts(new), batch_no)))
+        first, last = (day or 0 for day in days.agg(F.min("day"), F.max("day")).first())
+        reached = F.col("tick").between((first - 1) * alerts.TICKS_PER_DAY, (last + 1) * alerts.TICKS_PER_DAY)
+        spans.upsert(alerts.true_spans(ticks.read().where(reached)).join(days, spans.keys, "semi"), clearing=days)
         episodes.write(alerts.episodes(spans.read()))
 
     logged = _calls(spark, data, feed, "endpoint", "error_type", "duration_s", "drift")
-    feed.run(alerts.tick_counts(logged), folder, apply)
+    feed.run_once_each(logged, folder, *IDENTITY, apply)
     return episodes.read()
 
 
@@ -89,12 +107,13 @@ def retrain_triggers_stream(
     detections = KeyedOutput(spark, f"{folder}/detections", ["model_name", "ts", "log_id"])
     table = KeyedOutput(spark, f"{folder}/table", ["model_name", "trigger_no"])
 
-    def apply(batch: DataFrame) -> None:
-        arrived = detections.upsert(batch)
+    def apply(new: DataFrame, _: int) -> None:
+        arrived = detections.upsert(new)
         if table.exists():
             table.upsert(triggers.revise_triggers(table.read(), detections.read(), arrived))
         else:
             table.upsert(triggers.find_triggers(detections.read()))
 
-    feed.run(_calls(spark, data, feed, calls.or_unknown("model_name"), wanted=calls.is_detection()), folder, apply)
+    logged = _calls(spark, data, feed, calls.or_unknown("model_name"), wanted=calls.is_detection())
+    feed.run_once_each(logged, folder, *IDENTITY, apply)
     return table.read()

@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -102,11 +103,22 @@ def test_a_late_detection_moves_all_later_triggers(spark, tables, output):
 
 
 @pytest.mark.parametrize("name", [name for name in SOURCES if name != "index_documents_stream"])
-def test_a_lateness_bound_changes_nothing_for_rows_within_it(spark, tables, small_data, name):
+def test_copies_that_come_a_month_late_count_once(spark, tables, small_data, name):
     arriving = table_rows(small_data, SOURCES[name])
-    for part in (arriving[: len(arriving) // 2], arriving[len(arriving) // 2 - 5 :]):
+    for part in (arriving[5:], arriving[: len(arriving) // 10]):
         tables.add(SOURCES[name], part)
     data = tables.copy(small_data, "subscribers", "model_versions")
-    assert_same_rows(
-        JOBS[name](spark, data, feed=Feed(files_per_batch=1, max_lateness="4 days")), stated_rows(data, name)
-    )
+    assert_same_rows(JOBS[name](spark, data, feed=FILE_BY_FILE), stated_rows(small_data, name))
+
+
+def test_a_batch_reads_only_the_history_of_its_own_days(spark, tables, output):
+    def rates(calls):
+        found = rows(service.request_rate_stream(spark, tables.add("service_log", calls), output=output), "window_start")
+        return [(row["calls"], row["mean_duration_s"]) for row in found]
+
+    assert rates([call(1, at(), duration_s=1.0), call(2, at(days=30), duration_s=5.0)]) == [(1, 1.0), (1, 5.0)]
+    other_day = list(Path(output).glob(f"*/*/event_day={int(at(days=30).timestamp()) // 86_400}/*.parquet"))
+    for file in other_day:
+        file.write_bytes(b"corrupted for this test")
+    assert len(other_day) == 2
+    assert rates([call(1, at(), duration_s=1.0), call(3, at(), duration_s=2.0)]) == [(2, 1.5), (1, 5.0)]
