@@ -1,11 +1,15 @@
 """Strict reading of JSON texts that may be broken or mistyped."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import bind
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRING_MARK, JSON_NULL = "'", "null"
+JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 
 def utf8_text(content: Column) -> Column:
@@ -28,16 +32,28 @@ def json_object(text: Column, fields: str) -> Column:
     return bind(F.from_json(sealed, f"array<struct<{fields}, _seal bigint>>", STRICT), first_if_sealed)
 
 
-def has_value(value: Column) -> Column:
-    """Whether a variant field is neither absent nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def json_spellings(text: Column, names: Sequence[str]) -> Column:
+    """A struct of how a JSON object spells the values of these keys; null unless the text is exactly one object.
+
+    A string is ``STRING_MARK`` and its content, any other value its JSON, and an absent key null. Marking the
+    strings beforehand lets one parse tell both type and value, also of objects that repeat a key, which variants refuse.
+    """
+    marked = F.regexp_replace(text, JSON_STRING, f'"{STRING_MARK}$1')
+    fields = ", ".join(f"`{STRING_MARK}{name}` string" for name in names)
+
+    def spell(values: Column) -> Column:
+        found = {name: values[STRING_MARK + name] for name in names}
+        has_gap = F.exists(F.array(*found.values()), lambda value: value.isNull())
+
+        def with_nulls(keys: Column) -> Column:
+            nulls = {name: F.when(F.array_contains(keys, name), JSON_NULL) for name in names}
+            return F.struct(*(F.coalesce(found[name], nulls[name]).alias(name) for name in names))
+
+        return F.when(values.isNotNull(), bind(F.when(has_gap, F.json_object_keys(text)), with_nulls))
+
+    return bind(bind(marked, lambda body: json_object(body, fields)), spell)
 
 
 def is_string(value: Column) -> Column:
     """Whether a variant is a JSON string."""
     return F.schema_of_variant(value) == "STRING"
-
-
-def is_number(value: Column) -> Column:
-    """Whether a variant is a JSON number. A quoted number is a string."""
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import constant, count_true, first_rule, once
-from siftmill.functions.json_values import has_value, is_number, is_string, json_object
+from siftmill.functions.json_values import JSON_NULL, STRING_MARK, json_spellings
 from siftmill.operators.churn.customers import FEATURES, LEVELS, NUMERIC, breaks_rule, rule_issue
 
 PREDICT, DRIFT = "/predict", "/drift"
@@ -15,25 +15,24 @@ MAX_MISSING_FEATURES = 5
 
 
 def parse_records(posted: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add the typed features of each body, and ``fields``, its raw values, null if it is no JSON object.
+    """Add the typed features of each body, and ``fields``, its ``json_spellings``, null if it is no JSON object.
 
     A feature is null unless its key holds a value of the right JSON type.
     """
 
-    def layout(data_type: str) -> str:
-        return ", ".join(f"{name} {data_type}" for name in features)
-
     def typed(name: str) -> Column:
-        raw, text = F.col(f"fields.{name}"), F.col(f"texts.{name}")
-        return F.when(is_number(raw), text.try_cast("double")) if name in NUMERIC else F.when(is_string(raw), text)
+        spelling = F.col(f"fields.{name}")
+        if name in NUMERIC:
+            return spelling.try_cast("double")
+        return F.when(spelling.startswith(STRING_MARK), F.substr(spelling, F.lit(2)))
 
-    # Variants tell the JSON types. Parsing a second time for the values is cheaper than casting those.
-    return (
-        posted.withColumn("fields", once(json_object(F.col("body"), layout("variant"))))
-        .withColumn("texts", F.when(is_readable(), F.from_json("body", layout("string"))))
-        .withColumns({name: typed(name) for name in features})
-        .drop("texts")
-    )
+    parsed = posted.withColumn("fields", once(json_spellings(F.col("body"), features)))
+    return parsed.withColumns({name: typed(name) for name in features})
+
+
+def _has_value(feature: str) -> Column:
+    """Whether a parsed record's key is neither absent nor JSON null."""
+    return F.coalesce(F.col(f"fields.{feature}") != JSON_NULL, F.lit(False))
 
 
 def is_readable() -> Column:
@@ -57,7 +56,7 @@ def _request_fault(feature: str) -> Column:
     value = F.col(feature)
     mistyped = value.isNull() | (value != F.rint(value)) if feature == "tenure" else value.isNull()
     unknown = ~value.isin(*LEVELS[feature]) if feature in LEVELS else breaks_rule(feature)
-    rules = [(~has_value(F.col(f"fields.{feature}")), "missing"), (mistyped, "type"), (unknown, "value")]
+    rules = [(~_has_value(feature), "missing"), (mistyped, "type"), (unknown, "value")]
     if feature == "total_charges":
         comparable = _request_fault("tenure").isNull() & _request_fault("monthly_charges").isNull()
         rules.append((comparable & (value > F.col("tenure") * F.col("monthly_charges") * MAX_CHARGE_RATIO), "too_high"))
@@ -108,7 +107,6 @@ def align(records: DataFrame) -> DataFrame:
 
 def count_issues(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and kind of issue, how many parsed records show it and what share of the group that is."""
-    raw = {name: F.col(f"fields.{name}") for name in FEATURES}
 
     def any_broken(issue: str) -> Column:
         return count_true(breaks_rule(name) for name in FEATURES if rule_issue(name) == issue) > 0
@@ -117,8 +115,8 @@ def count_issues(records: DataFrame, keys: Sequence[str]) -> DataFrame:
         "missing_columns": F.size("missing") > 0,
         "extra_columns": F.size("extra") > 0,
         "reordered_columns": F.col("reordered"),
-        "missing_value": count_true(map(F.is_variant_null, raw.values())) > 0,
-        "wrong_type": count_true(F.isnull(name) & has_value(value) for name, value in raw.items()) > 0,
+        "missing_value": count_true(F.col(f"fields.{name}") == JSON_NULL for name in FEATURES) > 0,
+        "wrong_type": count_true(F.isnull(name) & _has_value(name) for name in FEATURES) > 0,
         "invalid_range": any_broken("invalid_range"),
         "invalid_category": any_broken("invalid_category"),
     }
