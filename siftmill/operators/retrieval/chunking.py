@@ -1,7 +1,6 @@
 """Three ways to cut documents into chunks. Each works within a row, so none needs a shuffle."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +9,22 @@ from siftmill.functions.columns import bind, first_rule, or_empty
 from siftmill.functions.text import has_text, paragraphs, sentences, strip, word_count, words
 
 MAX_CHUNK_WORDS = 1000
+# 512 and 50 model tokens, at three words to four tokens.
+FIXED_WORDS, FIXED_OVERLAP = 384, 37
 UNITS = {"sentence": sentences, "paragraph": paragraphs}
 DOCUMENT_COLUMNS = ("source_path", "doc_type", "title")
 
 
+def _chunk_id() -> Column:
+    return F.concat("doc_id", F.lit("__chunk_"), "chunk_index").alias("chunk_id")
+
+
 def _chunk_rows(documents: DataFrame, chunks: Column) -> DataFrame:
     """One row per element of ``chunks``, an array of structs, with its ids and its document's columns."""
     return documents.select("doc_id", *DOCUMENT_COLUMNS, F.posexplode(chunks).alias("chunk_index", "chunk")).select(
         "doc_id",
         "chunk_index",
-        F.concat("doc_id", F.lit("__chunk_"), "chunk_index").alias("chunk_id"),
+        _chunk_id(),
         "chunk.*",
         *DOCUMENT_COLUMNS,
     )
@@ -63,14 +68,7 @@ def _pack(units: Column, max_words: int, separator: str) -> Column:
     return bind(units, chunks)
 
 
-def fixed_chunks(documents: DataFrame, size: int = 384, overlap: int = 37) -> DataFrame:
-    """Chunks of ``size`` words, of which neighbours share ``overlap``.
-
-    The defaults are 512 and 50 model tokens at three words to four tokens.
-    """
-    if not 0 <= overlap < size:
-        raise ValueError("overlap must be at least 0 and below size.")
-
+def _fixed(size: int = FIXED_WORDS, overlap: int = FIXED_OVERLAP) -> Column:
     def windows(all_words: Column) -> Column:
         count = F.size(all_words)
         starts = F.sequence(F.lit(0), F.greatest(count - overlap - 1, F.lit(0)), F.lit(size - overlap))
@@ -82,15 +80,26 @@ def fixed_chunks(documents: DataFrame, size: int = 384, overlap: int = 37) -> Da
             ),
         )
 
-    chunks = _chunk_rows(documents, bind(words(F.col("content")), windows))
+    return bind(words(F.col("content")), windows)
+
+
+def fixed_chunks(documents: DataFrame, size: int = FIXED_WORDS, overlap: int = FIXED_OVERLAP) -> DataFrame:
+    """Chunks of ``size`` words, of which neighbours share ``overlap``."""
+    if not 0 <= overlap < size:
+        raise ValueError("overlap must be at least 0 and below size.")
+    chunks = _chunk_rows(documents, _fixed(size, overlap))
     return chunks.withColumns({"char_count": F.length("content"), "overlap": F.lit(overlap)})
 
 
+def _semantic(method: str = "sentence", max_words: int = MAX_CHUNK_WORDS) -> Column:
+    return _pack(UNITS[method](F.col("content")), max_words, " ")
+
+
 def semantic_chunks(documents: DataFrame, method: str = "sentence", max_words: int = MAX_CHUNK_WORDS) -> DataFrame:
     """Whole sentences or paragraphs packed up to ``max_words``. A longer unit stands alone, uncut."""
     if method not in UNITS:
         raise ValueError(f"Unknown method {method!r}; choose from {list(UNITS)}.")
-    return _chunk_rows(documents, _pack(UNITS[method](F.col("content")), max_words, " "))
+    return _chunk_rows(documents, _semantic(method, max_words))
 
 
 def _sections(content: Column, headings: Column, keep_preamble: bool) -> Column:
@@ -115,15 +124,7 @@ def _sections(content: Column, headings: Column, keep_preamble: bool) -> Column:
     )
 
 
-def hierarchical_chunks(
-    documents: DataFrame, max_words: int = MAX_CHUNK_WORDS, keep_preamble: bool = False
-) -> DataFrame:
-    """One chunk per section under a heading of ``metadata.sections``.
-
-    Longer sections, and documents without headings, are packed by paragraph. A section whose
-    successor starts before it is empty. Text before the first heading is left out unless ``keep_preamble``.
-    """
-
+def _hierarchical(max_words: int = MAX_CHUNK_WORDS, keep_preamble: bool = False) -> Column:
     def section_chunks(section: Column) -> Column:
         def chunk(content: Column, size: Column) -> Column:
             heading = section.heading.alias("section_heading")
@@ -138,14 +139,29 @@ def hierarchical_chunks(
             ),
         )
 
-    outlined = documents.where(has_text(F.col("content"))).withColumn(
-        "headings", or_empty(F.array_compact("metadata.sections"))
-    )
-    sections = _sections(F.col("content"), F.col("headings"), keep_preamble)
-    return _chunk_rows(outlined, F.flatten(F.transform(sections, section_chunks)))
+    def chunks(headings: Column) -> Column:
+        return F.flatten(F.transform(_sections(F.col("content"), headings, keep_preamble), section_chunks))
+
+    return F.when(has_text(F.col("content")), bind(or_empty(F.array_compact("metadata.sections")), chunks))
 
 
-CHUNKERS = {"fixed": fixed_chunks, "semantic": semantic_chunks, "hierarchical": hierarchical_chunks}
+def hierarchical_chunks(
+    documents: DataFrame, max_words: int = MAX_CHUNK_WORDS, keep_preamble: bool = False
+) -> DataFrame:
+    """One chunk per section under a heading of ``metadata.sections``.
+
+    Longer sections, and documents without headings, are packed by paragraph. A section whose
+    successor starts before it is empty. Text before the first heading is left out unless ``keep_preamble``.
+    """
+    return _chunk_rows(documents, _hierarchical(max_words, keep_preamble))
+
+
+# Each strategy's chunks of a document, and the detail that it adds to their metadata.
+CHUNKERS = {
+    "fixed": (_fixed, lambda chunk: {"overlap": F.lit(FIXED_OVERLAP)}),
+    "semantic": (_semantic, lambda chunk: {"unit_count": chunk.unit_count}),
+    "hierarchical": (_hierarchical, lambda chunk: {"section_heading": chunk.section_heading}),
+}
 STRATEGIES = tuple(CHUNKERS)
 DEFAULT_STRATEGY = "fixed"
 
@@ -156,21 +172,21 @@ def check_strategies(strategies: Sequence[str]) -> None:
 
 
 def to_passages(documents: DataFrame, strategies: Sequence[str] = STRATEGIES) -> DataFrame:
-    """The chunks of several strategies in one shape, with a ``metadata`` struct."""
+    """The chunks of several strategies in one shape, with a ``metadata`` struct, from one pass over the documents."""
     check_strategies(strategies)
-    optional = {"section_heading": "string", "overlap": "int", "unit_count": "int"}
-
-    def passages(strategy: str) -> DataFrame:
-        chunks = CHUNKERS[strategy](documents)
-        absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in chunks.columns}
-        return chunks.withColumns(absent).select(
-            F.lit(strategy).alias("strategy"),
-            "chunk_id",
-            "doc_id",
-            "chunk_index",
-            "content",
-            "word_count",
-            F.struct(*DOCUMENT_COLUMNS, *optional).alias("metadata"),
-        )
+    details = {"section_heading": "string", "overlap": "int", "unit_count": "int"}
+
+    def passages(strategy: str) -> Column:
+        chunks, own_details = CHUNKERS[strategy]
+
+        def passage(chunk: Column, index: Column) -> Column:
+            fields = {"strategy": F.lit(strategy), "chunk_index": index}
+            fields |= {name: chunk[name] for name in ("content", "word_count")}
+            fields |= {name: F.lit(None).cast(kind) for name, kind in details.items()} | own_details(chunk)
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        return or_empty(F.transform(chunks(), passage))
 
-    return reduce(DataFrame.unionByName, map(passages, dict.fromkeys(strategies)))
+    rows = documents.select("doc_id", *DOCUMENT_COLUMNS, F.inline(F.concat(*map(passages, dict.fromkeys(strategies)))))
+    metadata = F.struct(*DOCUMENT_COLUMNS, *details).alias("metadata")
+    return rows.select("strategy", _chunk_id(), "doc_id", "chunk_index", "content", "word_count", metadata)

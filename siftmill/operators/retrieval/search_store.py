@@ -16,6 +16,7 @@ from siftmill.sources.outputs import PartitionedOutput
 MAX_STRATEGIES = 1000
 VECTORS = "vectors"
 KEYWORDS = "keywords"
+DOCUMENTS = "documents"
 TABLES = {VECTORS: ["collections"], KEYWORDS: ["postings", "term_weights", "keyword_totals"]}
 KEYWORD_SIZES = ("term_count", "posting_count", "token_count")
 
@@ -73,6 +74,12 @@ class SearchStore:
         [self.collections] = self._outputs(VECTORS)
         self._postings, self._weights, self._totals = self._outputs(KEYWORDS)
 
+    def note_documents(self, strategies: Sequence[str], count: int) -> None:
+        """Record how many documents the named strategies are being built from, those without chunks too."""
+        state = self._state()
+        counts = state.get(DOCUMENTS, {}) | dict.fromkeys(strategies, count)
+        write_json(self.spark, f"{self.folder}/state.json", state | {DOCUMENTS: counts})
+
     def write_collections(self, passages: DataFrame, strategies: Sequence[str] | None = None) -> DataFrame:
         """Store the named strategies' passages, or replace all collections; returns all as stored."""
         self._store(self.collections, passages, strategies)
@@ -105,9 +112,10 @@ class SearchStore:
         analyzer = Analyzer(**read_json(self.spark, f"{self.folder}/analyzer.json"))
         return KeywordIndex(analyzer, self._postings.read(), self._weights.read(), self._totals.read())
 
-    def describe(self, strategies: Sequence[str], doc_count: int) -> DataFrame:
+    def describe(self, strategies: Sequence[str]) -> DataFrame:
         """One row per strategy with the sizes of its collection and keyword index, counted from the store."""
-        wanted = [{"strategy": strategy, "doc_count": doc_count} for strategy in dict.fromkeys(strategies)]
+        documents = self._state().get(DOCUMENTS, {})
+        wanted = [{"strategy": name, "doc_count": documents.get(name)} for name in dict.fromkeys(strategies)]
         chunks = self.collections.read().groupBy("strategy")
         vectors = chunks.agg(*_collection_sizes("chunk_count"), F.avg("word_count").alias("mean_words"))
         keywords = self._totals.read().select("strategy", *KEYWORD_SIZES)

@@ -142,14 +142,15 @@ def build_search_index(
     chunking.check_strategies(strategies)
     store = SearchStore(spark, output_folder(spark, output))
     stop_words = read_stop_words(spark, data)
-    documents = current_documents(spark, data, preprocessed)
     if unbuilt := list(strategies) if force else store.pending(VECTORS, strategies):
+        documents = current_documents(spark, data, preprocessed)
         store.forget(unbuilt)
+        store.note_documents(unbuilt, documents.count())
         vectors = (encoder or hashing_encoder(stop_words))(F.col("content"))
         store.write_collections(chunking.to_passages(documents, unbuilt).withColumn("embedding", vectors), unbuilt)
     if unbuilt := store.pending(KEYWORDS, strategies):
         store.write_keywords(spread(within(store.collections.read(), unbuilt)), Analyzer(stop_words, stem), unbuilt)
-    return store.describe(strategies, documents.count())
+    return store.describe(strategies)
 
 
 def refresh_search_index(

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from siftmill.catalog import JOBS
 from siftmill.operators.churn.splitting import split
 from siftmill.operators.groups import look_up
+from siftmill.operators.retrieval.chunking import to_passages
 from siftmill.operators.retrieval.search_store import SearchStore
 from siftmill.plans.churn.inputs import customers
+from siftmill.plans.retrieval.inputs import current_documents
 from siftmill.sources.outputs import KeyedOutput
 from siftmill.sources.tables import read_table
 
@@ -78,3 +80,8 @@ def test_reading_upserts_shuffles_the_changes_and_not_the_base(spark, output, pl
     table.upsert(spark.range(3))
     found = operators(plan(table.read()))
     assert found.count("Exchange") == 1 and "BroadcastHashJoin" in found
+
+
+def test_all_chunkings_share_one_scan_and_one_shuffle_of_the_texts(spark, small_data, plan):
+    found = operators(plan(to_passages(current_documents(spark, small_data))))
+    assert (found.count("Scan"), found.count("Exchange")) == (1, 1)
