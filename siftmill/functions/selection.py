@@ -24,7 +24,9 @@ class Pairs(NamedTuple):
     def best(self, depth: int) -> "Pairs":
         """Each row's ``depth`` best pairs. Scores equal to nine decimals tie, and the leftmost wins."""
         order = np.lexsort((self.columns, -np.rint(self.scores * 1e9), self.rows))
-        kept = first_of_each(self.rows, order, depth)
+        return self.where(first_of_each(self.rows, order, depth))
+
+    def where(self, kept: np.ndarray) -> "Pairs":
         return Pairs(*(values[kept] for values in self))
 
 

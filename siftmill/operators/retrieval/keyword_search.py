@@ -11,18 +11,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import once
-from siftmill.functions.selection import NO_MATCH, Pairs, best_in_slabs
+from siftmill.functions.selection import MATRIX_CELLS, NO_MATCH, Pairs, best_in_matrix, indexes_by_value
 from siftmill.functions.stemming import stems
 from siftmill.functions.text import count_values, tokens
 from siftmill.operators.groups import look_up
 from siftmill.operators.retrieval.sharding import Search, top_matches
-from siftmill.runtime import broadcast_if_small, materialize
+from siftmill.runtime import arrow_if_small, broadcast_if_small, concurrently, materialize
 
 # BM25's term saturation, its length normalization, and the share of the mean idf that very common terms get.
 K1 = 1.5
 B = 0.75
 COMMON_TERM_SHARE = 0.25
 
+DENSE_FROM_ONE_IN = 16
+MAX_LISTED_TERMS = 20_000
+
 
 @dataclass(frozen=True)
 class Analyzer:
@@ -87,41 +90,81 @@ def weigh_terms(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return weights, totals
 
 
+class _InvertedShard:
+    """A shard's postings by term, each with its saturated frequency. Scoring costs in proportion to the matches.
+
+    A query with a term that many of the passages hold is summed in a dense row, the others posting by posting.
+    """
+
+    def __init__(self, passages: pa.Table, mean_length: float):
+        postings = pc.list_flatten(passages["postings"]).combine_chunks()
+        terms = postings.field("term").dictionary_encode()
+        by_term = np.argsort(terms.indices.to_numpy())
+        self.terms, self.width = terms.dictionary, passages.num_rows
+        self.holders = pc.list_parent_indices(passages["postings"]).to_numpy()[by_term]
+        tf, lengths = postings.field("tf").to_numpy()[by_term], passages["chunk_length"].to_numpy()[self.holders]
+        self.impacts = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths / mean_length))
+        self.counts = np.bincount(terms.indices.to_numpy())
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.is_common = self.counts * DENSE_FROM_ONE_IN >= self.width
+
+    def _postings(self, asked: Pairs) -> Pairs:
+        """What each posting adds to a score, for pairs of a row and a term with its weight."""
+        counts = self.counts[asked.columns]
+        places = np.arange(counts.sum()) + np.repeat(self.starts[asked.columns] - np.cumsum(counts) + counts, counts)
+        shares = np.repeat(asked.scores, counts) * self.impacts[places]
+        return Pairs(np.repeat(asked.rows, counts), self.holders[places], shares)
+
+    def _sum_sparse(self, asked: Pairs, depth: int) -> Pairs:
+        rows, columns, shares = self._postings(asked)
+        cells, cell = np.unique(rows * self.width + columns, return_inverse=True)
+        return Pairs(*np.divmod(cells, self.width), np.bincount(cell, shares)).best(depth)
+
+    def _sum_dense(self, asked: Pairs, depth: int) -> Pairs:
+        queries, rows = np.unique(asked.rows, return_inverse=True)
+        asked, is_common = asked._replace(rows=rows), self.is_common[asked.columns]
+        terms, term = np.unique(asked.columns[is_common], return_inverse=True)
+        weights, impacts = np.zeros((len(queries), len(terms))), np.zeros((len(terms), self.width))
+        weights[rows[is_common], term] = asked.scores[is_common]
+        held = self._postings(Pairs(np.arange(len(terms)), terms, np.ones(len(terms))))
+        impacts[held.rows, held.columns] = held.scores
+        scores, rare = weights @ impacts, self._postings(asked.where(~is_common))
+        np.add.at(scores.reshape(-1), rare.rows * self.width + rare.columns, rare.scores)
+        best = best_in_matrix(np.where(scores > 0, scores, NO_MATCH), depth)
+        return best._replace(rows=queries[best.rows])
+
+    def search(self, terms: pa.ChunkedArray, depth: int) -> Pairs:
+        """The best passages for queries that are lists of (term, weight)."""
+        listed = pc.list_flatten(terms).combine_chunks()
+        term = pc.index_in(listed.field("term"), self.terms).fill_null(-1).to_numpy()
+        asked = Pairs(pc.list_parent_indices(terms).to_numpy(), term, listed.field("weight").to_numpy()).where(term >= 0)
+        is_dense = np.bincount(asked.rows, self.is_common[asked.columns], len(terms)) > 0
+        cells = np.where(is_dense, self.width, 0) + np.bincount(asked.rows, self.counts[asked.columns], len(terms))
+        slab = (np.cumsum(cells) // MATRIX_CELLS).astype(int) * 2 + is_dense
+        found = Pairs.concatenate(
+            (self._sum_dense if number % 2 else self._sum_sparse)(asked.where(members), depth)
+            for number, members in indexes_by_value(slab[asked.rows]).items()
+        )
+        return found.where(found.scores > 0)
+
+
 def _open_postings(passages: pa.Table) -> Search:
-    """Invert a shard's postings, so that a query touches only the passages that hold its terms."""
-    postings = pc.list_flatten(passages["postings"]).combine_chunks()
-    terms = postings.field("term").dictionary_encode()
-    by_term = np.argsort(terms.indices.to_numpy())
-    holders = pc.list_parent_indices(passages["postings"]).to_numpy()[by_term]
-    frequencies = postings.field("tf").to_numpy()[by_term]
-    lengths = passages["chunk_length"].to_numpy()
-    ends = np.cumsum(np.bincount(terms.indices.to_numpy())).tolist()
-    spans = dict(zip(terms.dictionary.to_pylist(), map(slice, [0, *ends], ends), strict=True))
-
-    @cache
-    def impacts(term: str, mean_length: float) -> tuple[np.ndarray | slice, np.ndarray]:
-        """Where a term counts and how much. A common term gets a dense row, which is quicker to add."""
-        places, tf = holders[spans[term]], frequencies[spans[term]]
-        saturated = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[places] / mean_length))
-        if 8 * len(places) < len(lengths):
-            return places, saturated
-        return slice(None), np.bincount(places, saturated, len(lengths))
-
-    def score(queries: list[dict]) -> np.ndarray:
-        scores = np.zeros((len(queries), len(lengths)))
-        for row, query in zip(scores, queries, strict=True):
-            for asked in query["terms"]:
-                if asked["term"] in spans:
-                    places, saturated = impacts(asked["term"], query["mean_length"])
-                    row[places] += asked["weight"] * saturated
-            np.putmask(row, row <= 0, NO_MATCH)
-        return scores
-
-    def search(queries: pa.Table, depth: int) -> Pairs:
-        asked = queries.select(["terms", "mean_length"]).to_pylist()
-        return best_in_slabs(lambda rows: score(asked[rows]), len(asked), len(lengths), depth)
-
-    return search
+    invert = cache(lambda mean_length: _InvertedShard(passages, mean_length))
+    return lambda queries, depth: invert(queries["mean_length"][0].as_py()).search(queries["terms"], depth)
+
+
+def postings_of(postings: DataFrame, asked: DataFrame) -> DataFrame:
+    """The passages that hold any of the ``asked`` terms, with only the postings of those."""
+    terms = asked.select("term").distinct()
+    few = arrow_if_small(terms, MAX_LISTED_TERMS)
+    if few is None:
+        others = [name for name in postings.columns if name != "postings"]
+        wanted = postings.select(*others, F.inline("postings")).join(broadcast_if_small(terms), "term", "semi")
+        return wanted.groupBy(*others).agg(F.sort_array(F.collect_list(F.struct("term", "tf"))).alias("postings"))
+    # As SQL the list reaches the JVM in one call and becomes a hash set. Terms hold no quotes or backslashes.
+    listed = "', '".join(few["term"].to_pylist())
+    wanted = once(F.expr(f"filter(postings, posting -> posting.term IN ('{listed}'))"))
+    return postings.withColumn("postings", wanted).where(F.size("postings") > 0)
 
 
 @dataclass(frozen=True)
@@ -146,11 +189,13 @@ class KeywordIndex:
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Rank the passages that score above 0 for queries of (query_id, strategy, depth, text)."""
-        asked = queries.select("query_id", "strategy", "depth", F.inline(count_values(self.analyzer(F.col("text")))))
+        terms = F.inline(count_values(self.analyzer(F.col("text"))))
+        asked = materialize(queries.select("query_id", "strategy", "depth", terms))
         weight = F.struct("term", (F.col("tf") * F.col("idf")).alias("weight"))
-        weighted = (
-            look_up(asked, self.weights, ["strategy", "term"], ["query_id"], "inner")
-            .groupBy("query_id", "strategy", "depth", "mean_length")
-            .agg(F.sort_array(F.collect_list(weight)).alias("terms"))
+        weights, postings = concurrently(
+            queries.sparkSession,
+            lambda: look_up(asked, self.weights, ["strategy", "term"], ["query_id"], "inner"),
+            lambda: postings_of(self.postings, asked),
         )
-        return top_matches(weighted, self.postings, _open_postings)
+        by_query = weights.groupBy("query_id", "strategy", "depth", "mean_length")
+        return top_matches(by_query.agg(F.sort_array(F.collect_list(weight)).alias("terms")), postings, _open_postings)

@@ -6,7 +6,7 @@ that loses within its shard, and no task's share depends on how the keys are dis
 a query are scored once, and of a passage's copies only as many as can be returned.
 
 A batch of queries that is measured to be small is broadcast, so the passages stay where they are.
-A larger one is cut into blocks, and blocks and shards meet in a shuffle.
+Of a larger one the distinct queries are cut into blocks, and blocks and shards meet in a shuffle.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -126,6 +126,11 @@ def _search_in_tiles(queries: DataFrame, passages: DataFrame, searcher: Searcher
     return tiles.applyInArrow(search, MATCH_SCHEMA)
 
 
+def _ranked(matches: DataFrame, deepest: int) -> DataFrame:
+    order = [tie_key(F.col("score")).desc(), F.col("chunk_id")]
+    return top_per_group(matches, ["query_id", "strategy"], order, deepest).where(F.col("rank") <= F.col("depth"))
+
+
 def top_matches(
     queries: DataFrame, passages: DataFrame, searcher: Searcher, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -145,15 +150,13 @@ def top_matches(
     typed = {"query_id": F.col("query_id").cast("bigint"), "depth": F.col("depth").cast("int")}
     queries = labelled(queries.where(F.col("depth") > 0).withColumns(typed))
     passages = labelled(passages).drop("strategy", *within)
-    few = arrow_if_small(queries, MAX_BROADCAST_QUERIES)
+    few, found = arrow_if_small(queries, MAX_BROADCAST_QUERIES), ("strategy", "rank", "chunk_id", "doc_id", "score")
     if few is not None:
-        matches, deepest = _search_in_place(few, passages, searcher), pc.max(few["depth"]).as_py() or 1
-    else:
-        queries = materialize(queries)
-        matches, deepest = _search_in_tiles(queries, passages, searcher), queries.agg(F.max("depth")).first()[0]
-    order = [tie_key(F.col("score")).desc(), F.col("chunk_id")]
-    return (
-        top_per_group(matches, ["query_id", "strategy"], order, deepest)
-        .where(F.col("rank") <= F.col("depth"))
-        .select("query_id", "strategy", "rank", "chunk_id", "doc_id", "score")
-    )
+        matches = _search_in_place(few, passages, searcher)
+        return _ranked(matches, pc.max(few["depth"]).as_py() or 1).select("query_id", *found)
+    queries = materialize(queries)
+    distinct = materialize(queries.withColumn("query_id", F.col("fingerprint")).distinct())
+    ranked = _ranked(_search_in_tiles(distinct, passages, searcher), distinct.agg(F.max("depth")).first()[0])
+    answers = ranked.select(F.col("query_id").alias("fingerprint"), *found)
+    asking = queries.select("query_id", "fingerprint")
+    return look_up(asking, answers, ["fingerprint"], ["query_id"], "inner").select("query_id", *found)

@@ -2,35 +2,45 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.selection import Pairs, best_in_slabs
 from siftmill.functions.vectors import DIMENSION, is_usable, to_matrix, unit_rows
 from siftmill.operators.retrieval.sharding import Search, top_matches
 
+SHOWN_DECIMALS = 4
+
 
 def _open_vectors(passages: pa.Table) -> Search:
     directions = unit_rows(to_matrix(passages["embedding"]))
 
     def search(queries: pa.Table, depth: int) -> Pairs:
         vectors = unit_rows(to_matrix(queries["embedding"]))
-        return best_in_slabs(lambda rows: vectors[rows] @ directions.T, len(vectors), len(directions), depth)
+        best = best_in_slabs(lambda rows: vectors[rows] @ directions.T, len(vectors), len(directions), depth)
+        shown = np.floor(np.maximum(best.scores, 0) * 10**SHOWN_DECIMALS + 0.5) / 10**SHOWN_DECIMALS
+        return best.where(shown >= queries["minimum"].to_numpy()[best.rows])
 
     return search
 
 
 def nearest_passages(
-    queries: DataFrame, passages: DataFrame, within: Sequence[str] = (), dimension: int = DIMENSION
+    queries: DataFrame,
+    passages: DataFrame,
+    within: Sequence[str] = (),
+    dimension: int = DIMENSION,
+    minimum: Column | float = 0.0,
 ) -> DataFrame:
     """Rank passages for queries of (query_id, strategy, depth, embedding), as ``top_matches`` does.
 
-    Rows with a faulty vector take no part. Negative cosines keep their order but are shown as 0.
+    Rows with a faulty vector take no part. Negative cosines keep their order but are shown as 0. A passage
+    whose shown score, at four decimals, is below the query's ``minimum`` never leaves the task that scored it.
     """
-    usable = is_usable(F.col("embedding"), dimension)
+    usable, floor = is_usable(F.col("embedding"), dimension), F.lit(minimum).alias("minimum")
     return top_matches(
-        queries.where(usable).select("query_id", "strategy", "depth", "embedding", *within),
+        queries.where(usable).select("query_id", "strategy", "depth", "embedding", floor, *within),
         passages.where(usable).select("strategy", "chunk_id", "doc_id", "embedding", *within),
         _open_vectors,
         within,
@@ -41,9 +51,4 @@ def nearest_of_type(queries: DataFrame, passages: DataFrame, dimension: int = DI
     """Like ``nearest_passages``, among the passages of each query's doc_type and above its min_similarity."""
     typed = passages.where(F.col("metadata.doc_type").isNotNull()).withColumn("doc_type", F.col("metadata.doc_type"))
     minimum = F.coalesce(F.nanvl("min_similarity", F.lit(0.0)), F.lit(0.0))
-    return (
-        nearest_passages(queries, typed, ["doc_type"], dimension)
-        .join(queries.select("query_id", "strategy", minimum.alias("minimum")), ["query_id", "strategy"])
-        .where(F.round("score", 4) >= F.col("minimum"))
-        .drop("minimum")
-    )
+    return nearest_passages(queries, typed, ["doc_type"], dimension, minimum)
