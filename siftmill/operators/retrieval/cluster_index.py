@@ -1,78 +1,91 @@
 """Approximate vector search: passages are filed in cells around centroids, and a query reads only the nearest.
 
-Cells are bundled into regions of about a shard's size. A query travels once to each region in which
-it reads a cell, so reading many small cells costs arithmetic but no more shuffling.
+K-means over all passages makes the cells, whose number grows with the square root of the collection. Neighbouring
+cells are bundled into regions of about a shard's size. A query travels once to each region in which it reads a
+cell, so reading many small cells costs arithmetic but no more shuffling.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import constant
 from siftmill.functions.selection import Pairs, indexes_by_value
-from siftmill.functions.vectors import DIMENSION, is_usable, to_lists, to_matrix, unit_rows
+from siftmill.functions.vectors import DIMENSION, is_usable, to_lists, to_matrix, unit_rows, unit_vector
 from siftmill.operators.retrieval.search_store import strategy_counts
 from siftmill.operators.retrieval.sharding import SHARD_PASSAGES, Search, top_matches
-from siftmill.operators.retrieval.vector_search import nearest_passages
-from siftmill.runtime import collect_bounded, materialize, small_frame
+from siftmill.runtime import collect_bounded, concurrently, materialize, small_frame
 from siftmill.sources.outputs import load, save
 
-TARGET_RECALL = 0.96
-MAX_CELLS = 16_384
 REGION_PASSAGES = SHARD_PASSAGES * 3 // 4
-TRAINING_ROWS_PER_CELL = 48
-TRAINING_PASSES = 8
-CALIBRATION_QUERIES = 500
+TRAINING_ROWS_PER_TASK = 20_000
+# More centroids than this, which takes billions of passages, are refused rather than broadcast.
+MAX_BROADCAST_CENTROIDS = 500_000
 SLAB_ROWS = 512
 
-CENTROID_SCHEMA = "strategy string, regions int, cell int, centroid array<float>"
+CENTROID_SCHEMA = "strategy string, cells_per_region int, cell int, centroid array<float>"
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """A strategy of n passages gets ``cell_factor`` * sqrt(n) cells, from at most ``passes`` passes of k-means."""
+
+    cell_factor: float = 4.0
+    passes: int = 8
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class Probing:
+    """A query reads the nearest ``probe_share`` of its strategy's cells, and ``min_probes`` of them at least.
+
+    Vectors that cluster well need a far smaller share than the default; a share of 1 is exact.
+    """
+
+    probe_share: float = 0.25
+    min_probes: int = 32
+
+    def of(self, cells: int) -> int:
+        return min(max(math.ceil(self.probe_share * cells), self.min_probes), cells)
 
 
 def _nearest_cells(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, the numbers of its ``count`` nearest centroids, nearest first."""
-
-    def rank(slab: np.ndarray) -> np.ndarray:
-        distances = -slab @ centroids.T
-        return distances.argmin(axis=1)[:, None] if count == 1 else distances.argsort(axis=1)[:, :count].copy()
-
-    return np.vstack([rank(vectors[start : start + SLAB_ROWS]) for start in range(0, len(vectors), SLAB_ROWS)])
-
-
-def _fit_centroids(sample: pa.Table) -> pa.Table:
-    """Spherical k-means on one strategy's training sample, whose size the cell budget bounds."""
-    sample = sample.sort_by([("draw", "ascending"), ("chunk_id", "ascending")])
-    vectors = unit_rows(to_matrix(sample["embedding"])).astype(np.float32)
-    centroids = vectors[: sample["cells"][0].as_py()]
-    for _ in range(TRAINING_PASSES):
-        cells = _nearest_cells(vectors, centroids, 1)[:, 0]
-        sums = np.column_stack([np.bincount(cells, axis) for axis in vectors.T])
-        centroids = unit_rows(sums[np.unique(cells)]).astype(np.float32)
-    numbers = np.arange(len(centroids), dtype=np.int32)
-    common = {name: sample[name].take(numbers) for name in ("strategy", "regions")}
-    return pa.table({**common, "cell": numbers, "centroid": to_lists(centroids)})
-
-
-def _train(passages: DataFrame) -> DataFrame:
-    """About the square root of its size in centroids for each strategy, within MAX_CELLS for all."""
-    sizes, budgets = strategy_counts(passages), []
-    for strategy, size in sizes.items():
-        cells = min(math.isqrt(size), MAX_CELLS // len(sizes))
-        regions, share = math.ceil(size / REGION_PASSAGES), cells * TRAINING_ROWS_PER_CELL / size
-        budgets.append({"strategy": strategy, "cells": cells, "regions": regions, "share": share})
-    budget = small_frame(passages.sparkSession, budgets, "strategy string, cells int, regions int, share double")
-    return (
-        passages.join(F.broadcast(budget), "strategy")
-        .withColumn("draw", F.xxhash64("chunk_id") / 2.0**64 + 0.5)
-        .where(F.col("draw") <= F.col("share"))
-        .groupBy("strategy")
-        .applyInArrow(_fit_centroids, CENTROID_SCHEMA)
-    )
+    """For each vector, the numbers of its ``count`` nearest centroids."""
+    slabs = (-vectors[start : start + SLAB_ROWS] @ centroids.T for start in range(0, len(vectors), SLAB_ROWS))
+    return np.vstack([distances.argpartition(count - 1, axis=1)[:, :count].copy() for distances in slabs])
+
+
+def _in_neighbourhoods(centroids: np.ndarray, size: int) -> np.ndarray:
+    """The centroids ordered so that each run of ``size`` lies together, by halving along the widest direction."""
+    if len(centroids) <= size:
+        return centroids
+    widest = np.linalg.eigh(np.atleast_2d(np.cov(centroids.T))).eigenvectors[:, -1]
+    halves = np.split(centroids[np.argsort(centroids @ widest)], [math.ceil(len(centroids) / size) // 2 * size])
+    return np.vstack([_in_neighbourhoods(half, size) for half in halves])
+
+
+def _train(passages: DataFrame, strategy: str, size: int, clustering: Clustering) -> list[dict]:
+    """One strategy's centroids. The rows are laid out by the data alone, so one seed gives one index on any cluster."""
+    own = passages.where(F.col("strategy") == strategy).repartition(math.ceil(size / TRAINING_ROWS_PER_TASK), "chunk_id")
+    features = array_to_vector(unit_vector(F.col("embedding"))).alias("features")
+    cells = max(round(clustering.cell_factor * math.sqrt(size)), 2)
+    means = KMeans(k=cells, initMode="random", maxIter=clustering.passes, seed=clustering.seed)
+    fitted = means.fit(materialize(own.sortWithinPartitions("chunk_id").select(features)))
+    centroids = unit_rows(np.array(fitted.clusterCenters()))
+    per_region = math.ceil(len(centroids) / math.ceil(size / REGION_PASSAGES))
+    return [
+        {"strategy": strategy, "cells_per_region": per_region, "cell": cell, "centroid": centroid}
+        for cell, centroid in enumerate(_in_neighbourhoods(centroids, per_region).tolist())
+    ]
 
 
 def _open_cells(passages: pa.Table) -> Search:
@@ -102,35 +115,37 @@ def _open_cells(passages: pa.Table) -> Search:
 
 @dataclass(frozen=True)
 class Centroids:
-    """Each strategy's centroids, as broadcast matrices, and its number of regions."""
+    """Each strategy's centroids, as broadcast matrices, and how many consecutive cells make one of its regions."""
 
     matrices: Broadcast
-    regions: dict[str, int]
+    cells_per_region: dict[str, int]
 
     @classmethod
     def of(cls, stored: DataFrame) -> "Centroids":
-        rows, vectors = sorted(collect_bounded(stored, MAX_CELLS, "centroids")), {}
+        rows, vectors = sorted(collect_bounded(stored, MAX_BROADCAST_CENTROIDS, "centroids")), {}
         for row in rows:
             vectors.setdefault(row.strategy, []).append(row.centroid)
         matrices = {strategy: np.array(own, np.float32) for strategy, own in vectors.items()}
-        return cls(stored.sparkSession.sparkContext.broadcast(matrices), {row.strategy: row.regions for row in rows})
+        per_region = {row.strategy: row.cells_per_region for row in rows}
+        return cls(stored.sparkSession.sparkContext.broadcast(matrices), per_region)
 
-    def nearest(self, count: int) -> Column:
-        """The ``count`` cells nearest to a row's embedding, nearest first, or all that its strategy has."""
+    def nearest(self, probing: Probing) -> Column:
+        """The cells nearest to a row's embedding."""
         matrices = self.matrices
 
         def route(strategies: pa.Array, embeddings: pa.Array) -> pa.Array:
             vectors, names = unit_rows(to_matrix(embeddings)).astype(np.float32), strategies.dictionary_encode()
-            routes = np.full((len(vectors), min(count, max(map(len, matrices.value.values())))), -1, np.int32)
+            routes = np.full((len(vectors), probing.of(max(map(len, matrices.value.values())))), -1, np.int32)
             for code, own in indexes_by_value(names.indices.to_numpy()).items():
-                nearest = _nearest_cells(vectors[own], matrices.value[names.dictionary[code].as_py()], count)
+                centroids = matrices.value[names.dictionary[code].as_py()]
+                nearest = _nearest_cells(vectors[own], centroids, probing.of(len(centroids)))
                 routes[own, : nearest.shape[1]] = nearest
             return to_lists(routes)
 
         return F.array_remove(F.arrow_udf(route, "array<int>")("strategy", "embedding"), -1)
 
     def region(self, cell: Column) -> Column:
-        return cell % constant(self.regions, "map<string, int>")[F.col("strategy")]
+        return F.floor(cell / constant(self.cells_per_region, "map<string, int>")[F.col("strategy")])
 
 
 @dataclass(frozen=True)
@@ -142,12 +157,17 @@ class ClusterIndex:
     dimension: int = DIMENSION
 
     @classmethod
-    def build(cls, passages: DataFrame, folder: str, dimension: int = DIMENSION) -> "ClusterIndex":
-        """Index every usable passage and save the index in ``folder``."""
-        usable = passages.where(is_usable(F.col("embedding"), dimension))
+    def build(
+        cls, passages: DataFrame, folder: str, clustering: Clustering = Clustering(), dimension: int = DIMENSION
+    ) -> "ClusterIndex":
+        """Train on every usable passage, index them all and save the index in ``folder``."""
+        spark, usable = passages.sparkSession, passages.where(is_usable(F.col("embedding"), dimension))
         usable = usable.select("strategy", "chunk_id", "doc_id", "embedding")
-        centroids = Centroids.of(save(_train(usable), f"{folder}/cluster_centroids"))
-        filed = usable.withColumn("cell", centroids.nearest(1)[0]).withColumn("region", centroids.region(F.col("cell")))
+        fits = (partial(_train, usable, strategy, size, clustering) for strategy, size in strategy_counts(usable).items())
+        trained = small_frame(spark, [row for rows in concurrently(spark, *fits) for row in rows], CENTROID_SCHEMA)
+        centroids = Centroids.of(save(trained, f"{folder}/cluster_centroids"))
+        filed = usable.withColumn("cell", centroids.nearest(Probing(0, 1))[0])
+        filed = filed.withColumn("region", centroids.region(F.col("cell")))
         return cls(centroids, save(filed, f"{folder}/cluster_cells"), dimension)
 
     @classmethod
@@ -155,33 +175,18 @@ class ClusterIndex:
         centroids = Centroids.of(load(spark, f"{folder}/cluster_centroids"))
         return cls(centroids, load(spark, f"{folder}/cluster_cells"), dimension)
 
-    def probes_for(self, queries: DataFrame, recall: float) -> int:
-        """How many cells these queries must read to find the share ``recall`` of their true neighbours.
-
-        A sample of them is searched exactly, so the answer fits however the vectors are distributed.
-        """
-        sample = materialize(self._searchable(queries).orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES))
-        # The cell stands in for doc_id, so that it comes back with each neighbour without a join.
-        labelled = self.passages.withColumn("doc_id", F.col("cell").cast("string"))
-        routes = sample.select("query_id", "strategy", self.centroids.nearest(MAX_CELLS).alias("route"))
-        neighbours = nearest_passages(sample, labelled, dimension=self.dimension).join(routes, ["query_id", "strategy"])
-        needed = F.array_position("route", F.col("doc_id").cast("int"))
-        return neighbours.agg(F.percentile_approx(needed, recall)).first()[0] or 1
-
-    def search(self, queries: DataFrame, recall: float = TARGET_RECALL) -> DataFrame:
-        """Rank the passages in each query's nearest cells by their true cosine; a negative one is shown as 0."""
-        region = self.centroids.region
-        routed = (
-            self._searchable(queries)
-            .withColumn("cells", self.centroids.nearest(self.probes_for(queries, recall)))
+    def route(self, queries: DataFrame, probing: Probing = Probing()) -> DataFrame:
+        """One row per searchable query and ``region``, with the ``cells`` that it reads there."""
+        region, known = self.centroids.region, F.col("strategy").isin(list(self.centroids.cells_per_region))
+        return (
+            queries.where(known & is_usable(F.col("embedding"), self.dimension))
+            .select("query_id", "strategy", "depth", "embedding", self.centroids.nearest(probing).alias("cells"))
             .withColumn("region", F.explode(F.array_distinct(F.transform("cells", region))))
             .withColumn("cells", F.filter("cells", lambda cell: region(cell) == F.col("region")))
         )
+
+    def search(self, queries: DataFrame, probing: Probing = Probing()) -> DataFrame:
+        """Rank the passages in each query's nearest cells by their true cosine; a negative one is shown as 0."""
         by_score = Window.partitionBy("query_id", "strategy").orderBy(F.desc("score"), "rank")
-        found = top_matches(routed, self.passages, _open_cells, ["region"])
+        found = top_matches(self.route(queries, probing), self.passages, _open_cells, ["region"])
         return found.withColumns({"rank": F.row_number().over(by_score), "score": F.greatest("score", F.lit(0.0))})
-
-    def _searchable(self, queries: DataFrame) -> DataFrame:
-        known = F.col("strategy").isin(list(self.centroids.regions))
-        usable = is_usable(F.col("embedding"), self.dimension)
-        return queries.where(known & usable).select("query_id", "strategy", "depth", "embedding")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,11 +22,20 @@ class Completion(NamedTuple):
 # Called once per task to load a model or open a connection; the result is called once per prompt.
 ModelLoader = Callable[[], Callable[[str], Completion | str]]
 
+NOT_RECORDED = "no recorded reply"
 CALL = pa.struct(
     {"text": pa.string(), "prompt_tokens": pa.int32(), "generated_tokens": pa.int32(), "error": pa.string()}
 )
 
 
+def _call(model: Callable[[str], Completion | str], prompt: str) -> tuple:
+    try:
+        reply = model(prompt)
+        return (reply, 0, 0, None) if isinstance(reply, str) else (*reply, None)
+    except Exception as error:
+        return None, None, None, str(error) or type(error).__name__
+
+
 def call_model(load_model: ModelLoader, prompt: Column, calls_per_task: int = 1) -> Column:
     """Put each prompt to a model: a struct of text, prompt_tokens, generated_tokens and error.
 
@@ -34,15 +44,7 @@ def call_model(load_model: ModelLoader, prompt: Column, calls_per_task: int = 1)
     """
 
     def call_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load_model()
-
-        def call(text: str) -> tuple:
-            try:
-                reply = model(text)
-                return (reply, 0, 0, None) if isinstance(reply, str) else (*reply, None)
-            except Exception as error:
-                return None, None, None, str(error) or type(error).__name__
-
+        call = partial(_call, load_model())
         with ThreadPoolExecutor(calls_per_task) as pool:
             run = pool.map if calls_per_task > 1 else map
             for prompts in batches:
@@ -50,3 +52,31 @@ def call_model(load_model: ModelLoader, prompt: Column, calls_per_task: int = 1)
 
     # Nondeterministic, so that the optimizer never repeats a call to evaluate a filter.
     return F.arrow_udf(call_all, from_arrow_type(CALL)).asNondeterministic()(prompt)
+
+
+def call_until(load_model: ModelLoader, prompts: Column, is_good: Callable[[str], bool]) -> Column:
+    """Put a row's prompts to a model in turn until a reply is good: the replies so far, null for a failed call."""
+
+    def call_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = load_model()
+
+        def replies(turns: list[str]) -> Iterator[str | None]:
+            for prompt in turns:
+                yield (text := _call(model, prompt)[0])
+                if text is not None and is_good(text):
+                    return
+
+        for batch in batches:
+            yield pa.array([list(replies(turns)) for turns in batch.to_pylist()], pa.list_(pa.string()))
+
+    return F.arrow_udf(call_all, "array<string>").asNondeterministic()(prompts)
+
+
+def recorded_call(text: Column, error: Column, tokens: tuple[Column | None, ...] = (None, None)) -> Column:
+    """A logged call in the form of ``call_model``. ``tokens`` are its prompt and generated tokens."""
+    return F.struct(text, *map(F.lit, tokens), error).cast(from_arrow_type(CALL))
+
+
+def or_unrecorded(call: Column) -> Column:
+    """A ``recorded_call``, or a failed call in the place of a missing one."""
+    return F.coalesce(call, recorded_call(F.lit(None), F.lit(NOT_RECORDED)))

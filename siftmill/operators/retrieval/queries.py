@@ -1,18 +1,22 @@
 """Cleaning search texts, rewriting them with a language model and caching the rewrites."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.functions.text import SPACE, fill_template, has_text, strip
-from siftmill.operators.groups import top_per_group, with_group_minimum
-from siftmill.operators.retrieval.language_models import ModelLoader, call_model
-from siftmill.runtime import materialize, shuffle_width
+from siftmill.functions.clock import utc_day
+from siftmill.functions.text import SPACE, WHITE_SPACE, fill_template, has_text, strip
+from siftmill.operators.groups import running_totals, top_per_group, with_group_minimum
+from siftmill.operators.retrieval.language_models import ModelLoader, call_until
+from siftmill.runtime import broadcast_if_small, materialize, shuffle_width
 from siftmill.sources.outputs import Output
 
 MAX_QUERY_LENGTH = 1000
 MAX_REWRITE_LENGTH = 512
 CACHE_SIZE = 128
-REWRITE_ATTEMPTS = 3
+QUOTES = "'\""
+TURN_GROWTH, MAX_TURNS = 4, 1000
 
 REWRITE_TEMPLATE = """Turn this search into one line of keywords for searching a software manual.
 Spell out abbreviations, add close synonyms and leave out filler. Reply with that line only.
@@ -43,7 +47,7 @@ def cache_key(text: Column) -> Column:
 
 def usable_rewrite(reply: Column) -> Column:
     """A model's reply without its outer quotes; null if it is then empty or overlong."""
-    cleaned = strip(strip(strip(reply), "'\""))
+    cleaned = strip(strip(strip(reply), QUOTES))
     return F.when(F.length(cleaned).between(1, MAX_REWRITE_LENGTH), cleaned)
 
 
@@ -52,19 +56,38 @@ def _keyed(searches: DataFrame) -> DataFrame:
     return searches.where(has_text(text)).withColumn("cache_key", cache_key(text))
 
 
+def _is_usable(reply: str) -> bool:
+    """Tells a task when to stop asking; ``usable_rewrite`` has the last word."""
+    return 0 < len(reply.strip(WHITE_SPACE).strip(QUOTES).strip(WHITE_SPACE)) <= MAX_REWRITE_LENGTH
+
+
+def _ask_in_turn(waiting: DataFrame, model: ModelLoader, template: str, turns: int) -> DataFrame:
+    """(cache_key, query_id, rewrite_reply) for each key's next searches, up to its first success or ``turns``."""
+    first = top_per_group(waiting, ["cache_key"], [F.col("asked_at"), F.col("query_id")], turns)
+    turn = F.struct("rank", "query_id", fill_template(template, query=F.col("query_text")).alias("prompt"))
+    return (
+        first.groupBy("cache_key")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .repartition(shuffle_width(waiting), F.xxhash64("cache_key"))
+        .select("cache_key", "turns.query_id", call_until(model, F.col("turns.prompt"), _is_usable).alias("replies"))
+        .select("cache_key", "query_id", F.posexplode("replies").alias("turn", "rewrite_reply"))
+        .select("cache_key", F.col("query_id")[F.col("turn")].alias("query_id"), "rewrite_reply")
+    )
+
+
 def _with_live_replies(searches: DataFrame, model: ModelLoader, template: str) -> DataFrame:
-    """Fill ``rewrite_reply`` by asking about each uncached key's first search, and its next if that fails."""
-    uncached = searches.where(F.col("stored").isNull()).select("cache_key", "asked_at", "query_id", "query_text")
-    waiting = top_per_group(uncached, ["cache_key"], [F.col("asked_at"), F.col("query_id")], REWRITE_ATTEMPTS)
-    waiting = materialize(waiting.repartition(shuffle_width(waiting), "cache_key"))
-    reply = call_model(model, fill_template(template, query=F.col("query_text")))["text"]
-    replies = None
-    for attempt in range(1, REWRITE_ATTEMPTS + 1):
-        asked = waiting.where(F.col("rank") == attempt)
-        asked = materialize(asked.select("cache_key", "query_id", reply.alias("rewrite_reply")))
-        replies = asked if replies is None else replies.unionByName(asked)
-        waiting = waiting.join(asked.where(usable_rewrite(F.col("rewrite_reply")).isNotNull()), "cache_key", "anti")
-    return searches.drop("rewrite_reply").join(replies.drop("cache_key"), "query_id", "left")
+    """Fill ``rewrite_reply`` by asking about each uncached key's searches in order, until one succeeds or none is left.
+
+    Each pass takes a growing but bounded number of a key's searches, so a popular key never fills a task.
+    """
+    waiting = searches.where(F.col("stored").isNull()).select("cache_key", "asked_at", "query_id", "query_text")
+    passes, turns = [], TURN_GROWTH
+    while not passes or not waiting.isEmpty():
+        passes.append(materialize(_ask_in_turn(waiting, model, template, turns)))
+        solved = passes[-1].where(usable_rewrite(F.col("rewrite_reply")).isNotNull()).select("cache_key")
+        unsolved = waiting.join(broadcast_if_small(solved), "cache_key", "anti")
+        waiting, turns = materialize(unsolved.join(passes[-1], "query_id", "anti")), min(turns * TURN_GROWTH, MAX_TURNS)
+    return searches.drop("rewrite_reply").join(reduce(DataFrame.union, passes).drop("cache_key"), "query_id", "left")
 
 
 def rewrite(
@@ -78,8 +101,7 @@ def rewrite(
 
     A key's entry in ``cache``, or else its first good rewrite in order of time, serves all its later
     searches. A search without either keeps its own text. Replies come from ``model`` or, without
-    one, from the column ``rewrite_reply``. A model that failed REWRITE_ATTEMPTS times on a key is not
-    asked about it again in this run.
+    one, from the column ``rewrite_reply``.
     """
     searches = _keyed(searches)
     if not enabled:
@@ -88,7 +110,8 @@ def rewrite(
     if cache is None:
         searches = searches.withColumn("stored", F.lit(None).cast("string"))
     else:
-        searches = searches.join(cache.select("cache_key", F.col("rewritten").alias("stored")), "cache_key", "left")
+        entries = broadcast_if_small(cache.select("cache_key", F.col("rewritten").alias("stored")))
+        searches = searches.join(entries, "cache_key", "left")
     if model is not None:
         searches = _with_live_replies(searches, model, template)
     own, turn = usable_rewrite(F.col("rewrite_reply")), F.struct("asked_at", "query_id")
@@ -109,18 +132,46 @@ def rewrite(
     )
 
 
-def merge_into_cache(cache: Output, searches: DataFrame, size: int = CACHE_SIZE) -> DataFrame:
-    """Upsert the searches' good rewrites and keep the ``size`` entries written last, numbered by recency.
-
-    Entries carry the time of their search, so instalments may be merged in any order.
-    """
+def _cache_writes(searches: DataFrame) -> DataFrame:
     writes = _keyed(searches).select(
         "cache_key",
         usable_rewrite(F.col("rewrite_reply")).alias("rewritten"),
         "query_id",
         F.col("asked_at").alias("written_at"),
     )
-    writes = writes.where(F.col("rewritten").isNotNull())
+    return writes.where(F.col("rewritten").isNotNull())
+
+
+def cache_fill(entries: Column, size: int) -> list[Column]:
+    """cache_size, max_cache_size and cache_utilization of a cache of ``size`` that holds so many entries."""
+    utilization = F.try_divide(entries, F.lit(size)).alias("cache_utilization")
+    return [entries.cast("int").alias("cache_size"), F.lit(size).alias("max_cache_size"), utilization]
+
+
+def cache_fill_by_day(searches: DataFrame, size: int = CACHE_SIZE) -> DataFrame:
+    """For each day with a search: its writes, and the keys written and held by its end, starting from an empty cache.
+
+    Evictions happen only in a full cache, so the day on which each key was first written tells all.
+    """
+    written = _cache_writes(searches).select("cache_key", utc_day(F.col("written_at")).alias("day"))
+    events = [
+        searches.select(utc_day(F.col("asked_at")).alias("day"), F.lit(0).alias("writes"), F.lit(0).alias("keys")),
+        written.select("day", F.lit(1), F.lit(0)),
+        written.groupBy("cache_key").agg(F.min("day").alias("day")).select("day", F.lit(0), F.lit(1)),
+    ]
+    days = reduce(DataFrame.union, events).groupBy("day").agg(*(F.sum(name).alias(name) for name in ("writes", "keys")))
+    keys = F.col("running_keys")
+    return running_totals(days, [], F.col("day"), ["keys"]).select(
+        "day", "writes", keys.alias("keys_written"), *cache_fill(F.least(keys, F.lit(size)), size)
+    )
+
+
+def merge_into_cache(cache: Output, searches: DataFrame, size: int = CACHE_SIZE) -> DataFrame:
+    """Upsert the searches' good rewrites and keep the ``size`` entries written last, numbered by recency.
+
+    Entries carry the time of their search, so instalments may be merged in any order.
+    """
+    writes = _cache_writes(searches)
     if cache.exists():
         writes = writes.unionByName(cache.read().drop("recency"))
     newest_first = [F.desc("written_at"), F.desc("query_id")]

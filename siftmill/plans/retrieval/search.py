@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siftmill.functions.text import excerpt, has_text
 from siftmill.operators.retrieval import queries
 from siftmill.operators.retrieval.chunking import DEFAULT_STRATEGY
-from siftmill.operators.retrieval.cluster_index import TARGET_RECALL, ClusterIndex
+from siftmill.operators.retrieval.cluster_index import ClusterIndex, Clustering, Probing
 from siftmill.operators.retrieval.evaluation import as_queries
 from siftmill.operators.retrieval.fusion import DEFAULT_ALPHA, fuse, pair_ranks
 from siftmill.operators.retrieval.hit_lists import explode_hits
@@ -61,15 +61,21 @@ def vector_search_filtered(spark: SparkSession, data: str) -> DataFrame:
 
 
 def vector_search_approx(
-    spark: SparkSession, data: str, *, output: str | None = None, top_k: int = 10, recall: float = TARGET_RECALL
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    top_k: int = 10,
+    clustering: Clustering = Clustering(),
+    probing: Probing = Probing(),
 ) -> DataFrame:
     """Build and save a cluster index, then find near passages for the whole search log through it.
 
-    Each search reads as many clusters as it takes to find about ``recall`` of the true neighbours.
+    ``probing`` says how many cells a search reads, which trades recall for time.
     """
-    index = ClusterIndex.build(read_table(spark, data, "passages"), output_folder(spark, output))
+    index = ClusterIndex.build(read_table(spark, data, "passages"), output_folder(spark, output), clustering)
     searches = read_table(spark, data, "search_log").fillna({"strategy": DEFAULT_STRATEGY})
-    found = index.search(searches.withColumn("depth", F.lit(top_k)), recall)
+    found = index.search(searches.withColumn("depth", F.lit(top_k)), probing)
     return found.select("query_id", "chunk_id", "rank", "doc_id", "score")
 
 
@@ -122,6 +128,23 @@ def rewrite_cache_merge(
     return queries.merge_into_cache(cache, read_table(spark, data, "search_log"), size)
 
 
+def rewrite_cache_stats(
+    spark: SparkSession, data: str, *, output: str | None = None, size: int = queries.CACHE_SIZE, clear: bool = False
+) -> DataFrame:
+    """Report day by day how full the log's rewrites make an empty cache.
+
+    The size, limit and utilization of the cache that ``rewrite_cache_merge`` stored in ``output`` are saved beside
+    it. ``clear`` empties that cache first, so that later searches miss.
+    """
+    folder = output_folder(spark, output)
+    cache = Output(spark, f"{folder}/rewrite_cache")
+    if clear and cache.exists():
+        cache.write(cache.read().limit(0))
+    stored = cache.read() if cache.exists() else spark.range(0)
+    save(stored.agg(*queries.cache_fill(F.count("*"), size)), f"{folder}/rewrite_cache_state", "json")
+    return queries.cache_fill_by_day(read_table(spark, data, "search_log"), size)
+
+
 def rerank_hits(
     spark: SparkSession, data: str, *, top_k: int = RERANK_LIMIT, scorer: PairScorer | None = None
 ) -> DataFrame:

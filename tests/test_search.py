@@ -1,5 +1,6 @@
 """Ranking at its edges: shards, ties, stems, the approximate index, stored indexes and outside models."""
 
+import math
 import re
 from collections import Counter
 from pathlib import Path
@@ -14,9 +15,9 @@ from siftmill.catalog import JOBS
 from siftmill.functions import selection
 from siftmill.functions.selection import best_in_matrix
 from siftmill.functions.stemming import stem
-from siftmill.operators.retrieval import cluster_index, sharding
+from siftmill.operators.retrieval import cluster_index, keyword_search, sharding
 from siftmill.operators.retrieval.cluster_index import ClusterIndex
-from siftmill.operators.retrieval.keyword_search import Analyzer
+from siftmill.operators.retrieval.keyword_search import Analyzer, KeywordIndex, postings_of
 from siftmill.operators.retrieval.reranking import model_scorer
 from siftmill.operators.retrieval.search_store import SearchStore
 from siftmill.plans.retrieval import indexing, search
@@ -24,8 +25,7 @@ from siftmill.plans.retrieval.inputs import Collection
 from siftmill.plans.retrieval.search_log import SearchSettings
 from siftmill.sources.outputs import load
 from siftmill.sources.tables import read_stop_words, read_table
-from siftmill.statements import expand
-from tests.support import Tables, assert_same_rows, at, by_key, rows, run_sql, stated_rows, table_rows
+from tests.support import Tables, assert_same_rows, at, by_key, rows, stated_rows, table_rows
 
 # Words and their stems, from the examples in Porter's paper.
 STEMS = """
@@ -53,6 +53,12 @@ def logged(query_id, text, reply=None, **options):
     }
 
 
+def directions(data, table):
+    """The rows that have a usable embedding, each with its unit vector."""
+    vectors = ((row, np.array(row["embedding"] or [], float)) for row in table_rows(data, table))
+    return [(row, v / np.linalg.norm(v)) for row, v in vectors if len(v) == 64 and np.isfinite(v).all() and v.any()]
+
+
 @pytest.fixture
 def tiny_tiles(monkeypatch):
     limits = {"MAX_BROADCAST_QUERIES": 0, "SHARD_PASSAGES": 50, "MIN_BLOCK_QUERIES": 8, "MAX_BLOCK_QUERIES": 40}
@@ -60,6 +66,8 @@ def tiny_tiles(monkeypatch):
         monkeypatch.setattr(sharding, name, value)
     monkeypatch.setattr(cluster_index, "REGION_PASSAGES", 70)
     monkeypatch.setattr(selection, "MATRIX_CELLS", 300)
+    monkeypatch.setattr(keyword_search, "MATRIX_CELLS", 300)
+    monkeypatch.setattr(keyword_search, "MAX_LISTED_TERMS", 0)
 
 
 @pytest.fixture
@@ -115,6 +123,26 @@ def test_many_copies_and_odd_options(spark, copies, request, tiled, name):
     assert_same_rows(JOBS[name](spark, copies), stated_rows(copies, name))
 
 
+@pytest.mark.parametrize("others", [3, 98])
+def test_bm25_by_hand_for_common_and_for_rare_terms(spark, tables, others):
+    texts = ["cat cat dog dog", "cat bird", *["fish fish fish"] * others]
+    tables.add("passages", [passage(number, text) for number, text in enumerate(texts)])
+    tables.add("eval_questions", [{"question_no": 1, "question": "Cat, cat or dog?"}])
+    found = by_key(search.keyword_search(spark, tables.add("stop_words", [{"word": "or"}])), "chunk_id", "score")
+    # The mean length is 3, so the length factors are 1.875 and 1.125.
+    cat, dog = math.log((others + 0.5) / 2.5), math.log((others + 1.5) / 1.5)
+    assert found == pytest.approx({"c0": (2 * cat + dog) * 5 / 3.875, "c1": 2 * cat * 2.5 / 2.125})
+
+
+@pytest.mark.parametrize("listed", [0, 10])
+def test_only_postings_of_asked_terms_go_to_the_scorer(spark, tables, monkeypatch, listed):
+    monkeypatch.setattr(keyword_search, "MAX_LISTED_TERMS", listed)
+    data = tables.add("passages", [passage(0, "cat cat dog"), passage(1, "fish"), passage(2, None)])
+    index = KeywordIndex.build(read_table(spark, data, "passages"), Analyzer([]))
+    [row] = rows(postings_of(index.postings, spark.sql("SELECT explode(array('cat', 'cat', 'owl')) AS term")))
+    assert (row["chunk_id"], row["chunk_length"], row["postings"]) == ("c0", 3, [{"term": "cat", "tf": 2}])
+
+
 def test_stems():
     expected = dict(pair.split(":") for pair in STEMS.split()) | {"is": "is", "x_2s": "x_2", "analogi": "analogi"}
     assert {word: stem(word) for word in expected} == expected
@@ -145,15 +173,24 @@ def test_fusion_weighs_the_two_ranks(spark, small_data):
 def test_approximate_search_finds_most_true_neighbours(spark, any_data, output, request, tiled):
     if tiled:
         request.getfixturevalue("tiny_tiles")
-    searches = "SELECT query_id, coalesce(strategy, 'fixed') AS strategy, embedding FROM search_log"
-    exact = run_sql(any_data, expand(f"WITH searches AS ({searches}) " + "FROM {{vector_ranking}}")).to_pylist()
-    cosines = {(row["query_id"], row["chunk_id"]): row["score"] for row in exact}
-    tenth = {row["query_id"]: row["score"] for row in exact if row["rank"] == 10}
+    stored, cosines, tenth = directions(any_data, "passages"), {}, {}
+    for query, direction in directions(any_data, "search_log"):
+        strategy = "fixed" if query["strategy"] is None else query["strategy"]
+        own = {row["chunk_id"]: max(vector @ direction, 0) for row, vector in stored if row["strategy"] == strategy}
+        cosines |= {(query["query_id"], chunk_id): cosine for chunk_id, cosine in own.items()}
+        tenth |= {query["query_id"]: cosine for cosine in sorted(own.values())[-10:-9]}
     found = rows(search.vector_search_approx(spark, any_data, output=output))
     assert all(row["score"] == pytest.approx(cosines[row["query_id"], row["chunk_id"]]) for row in found)
     assert max(Counter(row["query_id"] for row in found).values()) == 10
     assert sum(row["score"] >= tenth[row["query_id"]] - 1e-9 for row in found) >= 0.9 * 10 * len(tenth)
-    assert ClusterIndex.load(spark, output).passages.count() == len(stated_rows(any_data, "usable_passages"))
+    assert ClusterIndex.load(spark, output).passages.count() == len(stored)
+
+
+def test_regions_are_made_of_neighbouring_cells():
+    corners = np.repeat([[9, 1], [9, -1], [-9, 1], [-9, -1]], 5, axis=0)
+    centroids = np.random.default_rng(1).permutation(corners + np.linspace(0, 0.1, 20)[:, None])
+    regions = np.sign(cluster_index._in_neighbourhoods(centroids, 5)).reshape(4, 5, 2)
+    assert (regions == regions[:, :1]).all()
 
 
 def test_a_log_can_be_served_through_the_cluster_index(spark, data, output):
@@ -242,6 +279,35 @@ def test_a_live_model_is_asked_only_on_cache_misses(spark, tables, tmp_path, out
     assert [(row["rewritten"], row["rewrite_skipped"]) for row in skipped] == [(text, True) for text in texts[:-1]]
 
 
+def test_a_live_model_is_asked_again_however_long_it_has_failed(spark, tables):
+    def model(prompt):
+        return "recovered" if prompt.split("\n")[-2] == "flaky" else "''"
+
+    texts = ["FLAKY"] * 22 + ["flaky", "FLAKY"]
+    data = tables.add("search_log", [logged(n, text, model(f"{text}\n")) for n, text in enumerate(texts)])
+    live = rows(search.rewrite_queries(spark, data, model=lambda: model), "query_id")
+    assert [row["rewritten"] for row in live] == ["FLAKY"] * 22 + ["recovered"] * 2
+    assert_same_rows(search.rewrite_queries(spark, data), live)
+
+
+def test_cache_statistics_by_day_and_clearing(spark, tables, output):
+    days = [(0, "a b", "x"), (0, " A B", "y"), (0, "c", None), (1, " ", "x"), (3, "a  b", "x"), (4, "c", "x")]
+    log = [logged(n, text, reply) | {"asked_at": at(days=day, hours=23)} for n, (day, text, reply) in enumerate(days)]
+    data = tables.add("search_log", log)
+    search.rewrite_cache_merge(spark, data, output=output, size=2)
+    found = search.rewrite_cache_stats(spark, data, output=output, size=2).orderBy("day").collect()
+    assert [(row.day.day, *row[1:]) for row in found] == [
+        (3, 2, 1, 1, 2, 0.5),
+        (4, 0, 1, 1, 2, 0.5),
+        (6, 1, 2, 2, 2, 1.0),
+        (7, 1, 3, 2, 2, 1.0),
+    ]
+    assert tuple(load(spark, f"{output}/rewrite_cache_state", "json").first()) == (2, 2, 1.0)
+    search.rewrite_cache_stats(spark, data, output=output, size=2, clear=True)
+    assert tuple(load(spark, f"{output}/rewrite_cache_state", "json").first()) == (0, 2, 0.0)
+    assert not by_key(search.rewrite_queries(spark, data, cache=output), "query_id", "from_cache")[5]
+
+
 def test_the_cache_is_the_same_in_any_order_of_instalments(spark, data, tmp_path, output):
     log = table_rows(data, "search_log")
     for number, instalment in enumerate([log[2::3], log[::3], log[1::3], log[::3]]):
