@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.columns import bind, first_rule
 from siftmill.functions.text import fill_template, or_blank, two_decimals
-from siftmill.operators.retrieval.language_models import ModelLoader, call_model
+from siftmill.operators.retrieval.language_models import ModelLoader, call_model, or_unrecorded
 from siftmill.runtime import shuffle_width
 
 CONTEXT_BUDGET = 2000
@@ -120,13 +120,19 @@ def with_final_answers(answers: DataFrame) -> DataFrame:
 
 def answer_questions(
     questions: DataFrame,
-    model: ModelLoader,
+    model: ModelLoader | None,
     template: str = ANSWER_TEMPLATE,
     budget: int = CONTEXT_BUDGET,
     calls_per_task: int = 1,
 ) -> DataFrame:
-    """Have a model answer rows of (query_id, strategy, question, hits). A failed call gives an error row."""
-    prompted = with_prompts(questions.repartition(shuffle_width(questions), "query_id"), template, budget)
-    called = prompted.withColumn("call", call_model(model, F.col("prompt"), calls_per_task))
+    """Have a model answer rows of (query_id, strategy, question, hits). A failed call gives an error row.
+
+    Without a model, the ``recorded_call`` in the column ``call`` stands for it, and a row without one fails.
+    """
+    if model is None:
+        called = fit_sources(questions, budget).withColumn("call", or_unrecorded(F.col("call")))
+    else:
+        prompted = with_prompts(questions.repartition(shuffle_width(questions), "query_id"), template, budget)
+        called = prompted.withColumn("call", call_model(model, F.col("prompt"), calls_per_task))
     replies = called.select("*", "call.*").drop("call").withColumnsRenamed({"text": "reply", "error": "error_text"})
     return with_final_answers(replies)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.columns import first_rule, total
 from siftmill.functions.text import SPACE, WORD_CHARACTER, fill_template, has_text, strip
-from siftmill.operators.retrieval.language_models import ModelLoader, call_model
+from siftmill.operators.retrieval.language_models import ModelLoader, call_model, or_unrecorded, recorded_call
 from siftmill.runtime import shuffle_width
 
 CONTEXT_HITS = 10
@@ -104,12 +104,16 @@ def gradable(answers: DataFrame) -> DataFrame:
     return answered.withColumn("hits", F.slice("hits", 1, CONTEXT_HITS))
 
 
+def _context() -> Column:
+    return F.substring(F.array_join(F.slice("hits.content", 1, CONTEXT_HITS), "\n\n"), 1, CONTEXT_LENGTH)
+
+
 def grading_prompts(answers: DataFrame) -> DataFrame:
     """One prompt per criterion for ``gradable`` answers that have their question and their hits' content."""
     rubrics = F.create_map(*(F.lit(text) for pair in RUBRICS.items() for text in pair))
     fields = {name: F.col(name) for name in ("question", "context", "reply", "criterion", "rubric")}
     return (
-        answers.withColumn("context", F.substring(F.array_join("hits.content", "\n\n"), 1, CONTEXT_LENGTH))
+        answers.withColumn("context", _context())
         .select("*", F.explode(rubrics).alias("criterion", "rubric"))
         .withColumn("prompt", fill_template(GRADING_TEMPLATE, **fields))
         .select("answer_id", "strategy", "criterion", "context", "prompt")
@@ -157,20 +161,49 @@ def parse_verdicts(answers: DataFrame) -> DataFrame:
     )
 
 
+def _grade_of(call: Column) -> Column:
+    """A struct of score, explanation and failed. A failed call gets the neutral score."""
+    return F.struct(
+        read_score(call.text)["score"].alias("score"),
+        F.coalesce(F.concat(F.lit(FAILED_CALL), call.error), read_explanation(call.text)).alias("explanation"),
+        call.error.isNotNull().alias("failed"),
+    )
+
+
 def grade(prompts: DataFrame, model: ModelLoader, calls_per_task: int = 1) -> DataFrame:
     """Put the rows of ``grading_prompts`` to a model. A failed call gets the neutral score."""
-    call = F.col("call")
     return (
         prompts.repartition(shuffle_width(prompts), "answer_id")
         .withColumn("call", call_model(model, F.col("prompt"), calls_per_task))
-        .select(
-            "answer_id",
-            "strategy",
-            "criterion",
-            read_score(call.text)["score"].alias("score"),
-            F.coalesce(F.concat(F.lit(FAILED_CALL), call.error), read_explanation(call.text)).alias("explanation"),
-            call.error.isNotNull().alias("failed"),
-        )
+        .select("answer_id", "strategy", "criterion", F.inline(F.array(_grade_of(F.col("call")))))
+    )
+
+
+def with_grades(answers: DataFrame, model: ModelLoader | None, calls_per_task: int = 1) -> DataFrame:
+    """Add ``grades``, one per criterion in order, to rows of question, answer and hits with content.
+
+    Without a model, the verdicts in judge_replies stand for it, and a missing one is a failed call.
+    """
+
+    def call(criterion: str) -> Column:
+        if model is None:
+            verdict = F.col("judge_replies")[criterion]
+            return or_unrecorded(F.when(verdict.isNotNull(), recorded_call(verdict, F.lit(None))))
+        shown = {"question": F.col("question"), "context": _context(), "reply": F.col("answer")}
+        prompt = fill_template(GRADING_TEMPLATE, **shown, criterion=F.lit(criterion), rubric=F.lit(RUBRICS[criterion]))
+        return call_model(model, prompt, calls_per_task)
+
+    called = answers.withColumn("grades", F.array(*map(call, CRITERIA)))
+    return called.withColumn("grades", F.transform("grades", _grade_of))
+
+
+def summarize_grades(grades: DataFrame) -> DataFrame:
+    """The number of answers and their mean, lowest and highest ``score`` per strategy and criterion."""
+    return grades.groupBy("strategy", "criterion").agg(
+        F.count("score").alias("answers"),
+        F.avg("score").alias("mean_score"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
     )
 
 
@@ -183,15 +216,5 @@ def summarize_verdicts(answers: DataFrame) -> DataFrame:
     scores = F.transform(F.array(*verdicts), lambda text: F.when(text.isNull(), 0.0).otherwise(read_score(text).score))
     average = total(F.col("scores")) / F.size(F.array_remove("scores", 0.0))
     by_criterion = F.map_from_arrays(F.lit([*CRITERIA, "average"]), F.array_append("scores", average))
-    return (
-        answers.where(F.coalesce(*verdicts).isNotNull())
-        .select("strategy", scores.alias("scores"))
-        .select("strategy", F.explode(by_criterion).alias("criterion", "score"))
-        .groupBy("strategy", "criterion")
-        .agg(
-            F.count("*").alias("answers"),
-            F.avg("score").alias("mean_score"),
-            F.min("score").alias("min_score"),
-            F.max("score").alias("max_score"),
-        )
-    )
+    judged = answers.where(F.coalesce(*verdicts).isNotNull()).select("strategy", scores.alias("scores"))
+    return summarize_grades(judged.select("strategy", F.explode(by_criterion).alias("criterion", "score")))

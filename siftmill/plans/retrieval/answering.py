@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siftmill.operators.retrieval import answers, grading
 from siftmill.operators.retrieval.hit_lists import enrich_hits
-from siftmill.operators.retrieval.language_models import ModelLoader
+from siftmill.operators.retrieval.language_models import ModelLoader, recorded_call
 from siftmill.operators.retrieval.offline_models import extractive_answerer, overlap_grader
 from siftmill.plans.retrieval.inputs import Collection
 from siftmill.plans.retrieval.search_log import SearchSettings, serve_log
@@ -63,7 +63,7 @@ def generate_answers(
     data: str,
     *,
     output: str | None = None,
-    model: ModelLoader = extractive_answerer,
+    model: ModelLoader | None = extractive_answerer,
     calls_per_task: int = 1,
     template: str = answers.ANSWER_TEMPLATE,
     budget: int = answers.CONTEXT_BUDGET,
@@ -73,9 +73,13 @@ def generate_answers(
     """Retrieve passages for every logged search and have a model answer from them, with citations.
 
     A failed call gives an error row. The default model is an extractive stand-in that needs no
-    weights; pass a real one as ``model``.
+    weights; pass a real one as ``model``, or none to replay the table search_replies.
     """
     _, searches = serve_log(spark, data, collection, settings)
+    if model is None:
+        call = recorded_call(F.col("reply"), F.col("error_text"), (F.col("prompt_tokens"), F.col("generated_tokens")))
+        replies = read_table(spark, data, "search_replies").select("query_id", call.alias("call"))
+        searches = searches.join(replies, "query_id", "left")
     answered = answers.answer_questions(
         searches.withColumnRenamed("query_text", "question"), model, template, budget, calls_per_task
     )
@@ -132,6 +136,11 @@ def parse_judgments(spark: SparkSession, data: str) -> DataFrame:
     return grading.parse_verdicts(read_table(spark, data, "answer_log"))
 
 
-def judgment_summary(spark: SparkSession, data: str) -> DataFrame:
-    """Summarize the recorded grades of answers per strategy and criterion."""
+def judgment_summary(spark: SparkSession, data: str, *, graded: str | None = None) -> DataFrame:
+    """Summarize the recorded grades of answers per strategy and criterion.
+
+    ``graded`` is an output folder of ``judge_answers`` to summarize instead of the answer log.
+    """
+    if graded:
+        return grading.summarize_grades(load(spark, f"{graded}/grades"))
     return grading.summarize_verdicts(read_table(spark, data, "answer_log"))

@@ -2,14 +2,19 @@
 
 import time
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.operators.retrieval import evaluation
+from siftmill.functions.columns import total
+from siftmill.operators.groups import top_per_group
+from siftmill.operators.retrieval import evaluation, grading
+from siftmill.operators.retrieval.answers import answer_questions
 from siftmill.operators.retrieval.chunking import DEFAULT_STRATEGY, STRATEGIES
 from siftmill.operators.retrieval.fusion import SEARCH_KEY, fuse, fuse_at_depths, pair_ranks
-from siftmill.operators.retrieval.hit_lists import enrich_hits
+from siftmill.operators.retrieval.hit_lists import attach_hits, enrich_hits, with_texts
+from siftmill.operators.retrieval.language_models import ModelLoader, recorded_call
 from siftmill.operators.retrieval.reranking import PairScorer, overlap_scorer, rerank
 from siftmill.operators.retrieval.serving import OVERFETCH_FACTOR
 from siftmill.operators.retrieval.vector_search import nearest_passages
@@ -19,9 +24,10 @@ from siftmill.sources import question_sets
 from siftmill.sources.files import write_json
 from siftmill.sources.outputs import save
 from siftmill.sources.reports import write_report
-from siftmill.sources.tables import read_stop_words, read_table
+from siftmill.sources.tables import SCHEMAS, read_stop_words, read_table
 
 DEPTH = max(evaluation.CUTOFFS)
+HIT_FIELDS = ("chunk_id", "doc_id", "score", "content", "text_length")
 
 
 def _searchable_questions(spark: SparkSession, data: str, collection: Collection) -> DataFrame:
@@ -50,12 +56,28 @@ def _answers_with_texts(spark: SparkSession, data: str, *hit_fields: str) -> Dat
     return _with_judgments(spark, data, answers)
 
 
-def _question_results(questions: DataFrame, data: str, collection: Collection, strategies: Sequence[str]) -> DataFrame:
-    error, success = evaluation.question_error(collection.dimension), F.col("error").isNull()
+def _retrieve(
+    questions: DataFrame, data: str, collection: Collection, strategies: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The complete questions' searches, each with its ``error`` if any, their ranked hits, and the passages."""
+    error = evaluation.question_error(collection.dimension)
     complete = questions.where(question_sets.is_complete()).withColumn("error", error)
     searches = evaluation.as_queries(complete, strategies, DEPTH)
     passages = collection.passages(questions.sparkSession, data, strategies)
-    ranked = nearest_passages(searches.where(success), passages, dimension=collection.dimension)
+    ranked = nearest_passages(searches.where(F.col("error").isNull()), passages, dimension=collection.dimension)
+    return searches, ranked, passages
+
+
+def _latest_replies(logged: DataFrame) -> DataFrame:
+    """The last logged ``call`` and judge_replies of each question and strategy."""
+    keys, newest_first = ["question_no", "strategy"], [F.desc("answered_at"), F.desc("answer_id")]
+    latest = top_per_group(logged, keys, newest_first, 1)
+    return latest.select(*keys, recorded_call(F.col("reply"), F.col("error_text")).alias("call"), "judge_replies")
+
+
+def _question_results(questions: DataFrame, data: str, collection: Collection, strategies: Sequence[str]) -> DataFrame:
+    searches, ranked, passages = _retrieve(questions, data, collection, strategies)
+    success = F.col("error").isNull()
     return evaluation.measure(searches, ranked, SEARCH_KEY, passages).select(
         "strategy",
         "question_no",
@@ -69,6 +91,19 @@ def _question_results(questions: DataFrame, data: str, collection: Collection, s
     )
 
 
+def _answer_results(rows: DataFrame) -> DataFrame:
+    success, grades = F.col("error").isNull(), F.col("grades")
+    by_criterion = F.map_from_arrays(F.lit(list(grading.CRITERIA)), grades).alias("grades")
+    return rows.select(
+        *("strategy", "question_no", success.alias("success")),
+        F.when(success, F.size("hits")).alias("retrieved_count"),
+        *("failed", "chunks_used", "answer", "sources"),
+        *(grades[index]["score"].alias(name) for index, name in enumerate(grading.CRITERIA)),
+        (total(grades["score"]) / len(grading.CRITERIA)).alias("average_score"),
+        F.struct("question", "citations", by_criterion, F.coalesce("error", "error_text").alias("error")).alias("details"),
+    )
+
+
 def ranking_metrics(spark: SparkSession, data: str) -> DataFrame:
     """Measure each logged ranking against its question's judged documents: recall, precision, NDCG, MRR."""
     answers = _with_judgments(spark, data, read_table(spark, data, "answer_log"))
@@ -111,6 +146,49 @@ def evaluate_retrieval(
     return results.drop("error", "retrieved_doc_ids")
 
 
+def evaluate_answers(
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    test_set: str | None = None,
+    strategies: Sequence[str] = STRATEGIES,
+    model: ModelLoader | None = None,
+    judge_model: ModelLoader | None = None,
+    judge: bool = True,
+    calls_per_task: int = 1,
+    collection: Collection = Collection(),
+) -> DataFrame:
+    """Measure answer quality on the test set: retrieve, answer, grade and summarize for every strategy.
+
+    Where ``model`` or ``judge_model`` is not given, the latest logged replies to that question stand for it. A
+    question without hits is not answered, an empty answer is not graded, and a failed grading call scores 3. The
+    saved results also hold citations, explanations and errors, and each strategy's summary is saved beside them.
+    """
+    folder = output_folder(spark, output)
+    searches, ranked, passages = _retrieve(collection.questions(spark, data, test_set), data, collection, strategies)
+    hits = with_texts(materialize(ranked), SEARCH_KEY, passages)
+    asked = attach_hits(searches.select(*SEARCH_KEY, "question_no", "question", "error"), hits, SEARCH_KEY, HIT_FIELDS)
+    if model is None or judge_model is None:
+        is_read = model is None or judge
+        logged = read_table(spark, data, "answer_log") if is_read else small_frame(spark, [], SCHEMAS["answer_log"])
+        asked = asked.join(_latest_replies(logged), ["question_no", "strategy"], "left")
+    asked, has_hits, is_judged = materialize(asked), F.size("hits") > 0, F.lit(judge) & (F.col("answer") != "")
+    answered = materialize(answer_questions(asked.where(has_hits), model, calls_per_task=calls_per_task))
+    rows = (
+        grading.with_grades(answered.where(is_judged), judge_model, calls_per_task)
+        .unionByName(answered.where(~is_judged), allowMissingColumns=True)
+        .unionByName(asked.where(~has_hits), allowMissingColumns=True)
+    )
+    results = save(_answer_results(rows), f"{folder}/answer_results")
+    scores = results.withColumnRenamed("average_score", "average").unpivot(
+        "strategy", [*grading.CRITERIA, "average"], "criterion", "score"
+    )
+    summary = save(grading.summarize_grades(scores), f"{folder}/answer_summary")
+    means = summary.where(F.col("criterion") == "average").select("strategy", F.col("mean_score").alias("strategy_score"))
+    return results.drop("details").join(broadcast_if_small(means), "strategy")
+
+
 def evaluation_report(
     spark: SparkSession,
     data: str,
@@ -188,6 +266,7 @@ def overfetch_sweep(
     """Find how many candidates hybrid search should fetch before reranking, by its quality at each setting.
 
     The indexes are searched once at the largest setting, whose rankings begin with those of the others.
+    Each setting is then reranked and timed by itself, so the saved timings show what a deeper fetch costs.
     """
     folder, settings = output_folder(spark, output), sorted(set(settings))
     scorer = scorer or overlap_scorer(read_stop_words(spark, data))
@@ -198,12 +277,15 @@ def overfetch_sweep(
     fused = fuse_at_depths(_paired_ranks(searches, data, collection, [strategy]), settings, "overfetch_k")
     prepared = searches.select(*SEARCH_KEY, scorer.prepare(F.col("text")).alias("query"))
     candidates = materialize(fused.join(prepared, list(SEARCH_KEY)))
-    searched = time.perf_counter()
+    timings, reranked = {"search_seconds": time.perf_counter() - started, "rerank_seconds": {}}, []
+    for setting in settings:
+        started = time.perf_counter()
+        reranked.append(materialize(rerank(candidates.where(F.col("overfetch_k") == setting), keys, texts, scorer)))
+        timings["rerank_seconds"][setting] = time.perf_counter() - started
 
     at_each_setting = searches.withColumn("overfetch_k", F.explode(F.lit(settings)))
-    measured = evaluation.measure(at_each_setting, rerank(candidates, keys, texts, scorer), keys, texts)
+    measured = evaluation.measure(at_each_setting, reduce(DataFrame.unionByName, reranked), keys, texts)
     results = measured.select("overfetch_k", "question_no", *evaluation.DECIDING_METRICS)
     per_question = save(results, f"{folder}/overfetch_questions")
-    timings = {"search_seconds": searched - started, "rerank_and_measure_seconds": time.perf_counter() - searched}
     write_json(spark, f"{folder}/overfetch_timings.json", {"settings": settings, **timings})
     return save(evaluation.best_settings(per_question, "overfetch_k", settings), f"{folder}/overfetch_comparison")

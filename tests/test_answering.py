@@ -5,8 +5,9 @@ import re
 import pytest
 
 from siftmill.catalog import JOBS
-from siftmill.plans.retrieval import answering
-from tests.support import assert_same_rows, by_key, rows, stated_rows
+from siftmill.plans.retrieval import answering, evaluation
+from siftmill.sources.outputs import load
+from tests.support import assert_same_rows, at, by_key, rows, stated_rows, table_rows
 
 VERDICTS = {
     "Score: 4\nExplanation: It follows the text.\n\nMore.": (4, "score", "It follows the text."),
@@ -126,3 +127,66 @@ def test_the_default_grader_prefers_a_grounded_answer(spark, tables):
     tables.add("answer_log", [common | {"answer_id": score, "reply": reply} for score, reply in replies.items()])
     grades = rows(answering.judge_answers(spark, tables.folder))
     assert len(grades) == 8 and all(row["score"] == row["answer_id"] for row in grades)
+
+
+def test_recorded_replies_can_stand_for_the_model(spark, small_data):
+    recorded = {row["query_id"]: row for row in table_rows(small_data, "search_replies")}
+    for row in rows(answering.generate_answers(spark, small_data, model=None)):
+        call = recorded.get(row["query_id"], {"error_text": "no recorded reply", "prompt_tokens": None})
+        assert (row["error_text"], row["prompt_tokens"]) == (call["error_text"], call["prompt_tokens"])
+
+
+@pytest.fixture
+def asked(tables):
+    """Five questions, of which the last is blank, and one passage that all of them find."""
+    vector, texts = [1.0] + [0.0] * 63, ["good", "failing", "silent", "unlogged", " "]
+    tables.add("passages", [{"chunk_id": "c", "doc_id": "d", "strategy": "fixed", "content": "Facts.", "embedding": vector}])
+    common = {"question_id": "q", "expected_topics": [], "relevant_doc_ids": [], "difficulty": "easy", "category": "x"}
+    questions = [common | {"question_no": n, "question": text, "embedding": vector} for n, text in enumerate(texts)]
+    return tables.add("eval_questions", questions)
+
+
+def test_answers_to_the_test_set_from_the_latest_recorded_replies(spark, tables, asked, output):
+    verdicts = {"faithfulness": "Score: 5", "relevance": "4/5", "completeness": "Score: 2"}
+    calls = [
+        {"question_no": 0, "reply": "stale", "answered_at": at(days=1)},
+        {"question_no": 0, "reply": "Yes [1][2].", "answered_at": at(days=1), "judge_replies": verdicts},
+        {"question_no": 0, "reply": "older"},
+        {"question_no": 1, "error_text": "boom", "judge_replies": {"overall": "Score: 1"}},
+        {"question_no": 2, "judge_replies": verdicts},
+    ]
+    tables.add("answer_log", [{"answer_id": n, "strategy": "fixed", "answered_at": at()} | c for n, c in enumerate(calls)])
+    found = evaluation.evaluate_answers(spark, asked, output=output, strategies=["fixed", "semantic"])
+    cited, error = "Yes [1][2].\n\nSources:\n[1] d (strategy: fixed, relevance: 1.00)", "Error: Failed to generate answer. "
+    assert [tuple(row)[2:] for row in found.orderBy("strategy", "question_no").collect()] == [
+        (True, 1, False, 1, cited, 1, 5, 4, 2, 3, 3.5, 3.0),
+        (True, 1, True, 1, f"{error}boom", 0, 3, 3, 3, 1, 2.5, 3.0),
+        (True, 1, False, 1, "", 0, *[None] * 5, 3.0),
+        (True, 1, True, 1, f"{error}no recorded reply", 0, 3, 3, 3, 3, 3.0, 3.0),
+        (False, *[None] * 10, 3.0),
+        *[(True, 0, *[None] * 10)] * 4,
+        (False, *[None] * 11),
+    ]
+    summary = by_key(load(spark, f"{output}/answer_summary").where("strategy = 'fixed'"), "criterion")
+    assert list(summary["faithfulness"].values())[2:] == [3, 11 / 3, 3, 5]
+
+
+def test_answers_to_the_test_set_from_scripted_models(spark, asked, output):
+    def answer(prompt):
+        return {"good": "From [1].", "silent": ""}[prompt.split("<question>\n")[1].split("\n")[0]]
+
+    def grade(prompt):
+        if "<criterion>\noverall" in prompt:
+            raise TimeoutError("too slow")
+        return f"Score: {5 if 'Facts.' in prompt and 'From [1].' in prompt else 1}\nExplanation: It is scripted."
+
+    options = {"output": output, "strategies": ["fixed"], "model": lambda: answer}
+    found = rows(evaluation.evaluate_answers(spark, asked, judge_model=lambda: grade, **options), "question_no")
+    assert [(row["failed"], row["average_score"]) for row in found[:3]] == [(False, 4.5), (True, 1.5), (False, None)]
+    grades = dict(by_key(load(spark, f"{output}/answer_results"), "question_no")[0]["details"]["grades"])
+    assert [grades[name]["explanation"] for name in ("relevance", "overall")] == [
+        "It is scripted.",
+        "Error during judgment: too slow",
+    ]
+    unjudged = rows(evaluation.evaluate_answers(spark, asked, judge=False, **options), "question_no")
+    assert [(row["answer"], row["strategy_score"]) for row in unjudged] == [(row["answer"], None) for row in found]
