@@ -31,6 +31,10 @@ class ModelStore:
         write_json(self.spark, self.path(LATEST) + MANIFEST_SUFFIX, self.manifest(run_id))
         return run_id
 
+    def note_threshold(self, run_id: str, threshold: float) -> None:
+        """Keep the threshold that was tuned for a version in its manifest."""
+        write_json(self.spark, self.path(run_id) + MANIFEST_SUFFIX, self.manifest(run_id) | {"threshold": threshold})
+
     def load(self, run_id: str = LATEST) -> ChurnModel:
         """A version, by default the latest, checked against its manifest."""
         return ChurnModel.load(self.spark, self.path(self.manifest()["file"] if run_id == LATEST else run_id))

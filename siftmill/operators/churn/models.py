@@ -1,10 +1,11 @@
 """The three model families, and a fitted model that can score, explain itself, be saved and be loaded."""
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import product
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as mllib
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -63,12 +64,12 @@ def as_fitted(family: str, settings: dict) -> dict:
 
 
 def estimator(family: str, settings: dict, seed: int, rows: int) -> Estimator:
-    """The MLlib estimator for a setting and a number of training rows."""
+    """The MLlib estimator for a setting ``as_fitted`` and a number of training rows."""
     if family == FOREST:
         return mllib.RandomForestClassifier(
             numTrees=settings["trees"],
             maxDepth=settings["max_depth"],
-            minInstancesPerNode=as_fitted(family, settings)["min_leaf"],
+            minInstancesPerNode=settings["min_leaf"],
             cacheNodeIds=True,
             seed=seed,
         )
@@ -130,6 +131,17 @@ class ChurnModel:
         """Add ``probability``, the chance of churn, to prepared rows."""
         return self.score_encoded(self.encoder.encode(customers)).drop("numbers", "slots")
 
+    def first_trees(self, count: int) -> "ChurnModel":
+        """The smaller ensemble that is made of this one's first trees."""
+        whole, java = self.predictor._java_obj, SparkContext.getOrCreate()._jvm
+        trees, kind = java.java.util.Arrays.copyOf(whole.trees(), count), TREE_MODELS[self.family]
+        if self.family == FOREST:
+            shape = (whole.numFeatures(), whole.numClasses())
+        else:
+            shape = (java.java.util.Arrays.copyOf(whole.treeWeights(), count), whole.numFeatures())
+        smaller = getattr(java.org.apache.spark.ml.classification, kind.__name__)(whole.uid(), trees, *shape)
+        return replace(self, settings=self.settings | {"trees": count}, predictor=kind(smaller))
+
     def importances(self, spark: SparkSession) -> DataFrame:
         """Every slot ranked by its absolute weight or, for trees, its share of the decrease in impurity."""
         is_linear = self.family == LOGISTIC

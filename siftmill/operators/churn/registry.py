@@ -132,6 +132,12 @@ class Registry:
         settled = apply_requests(versions).withColumns({"handled": handled, "stage_requests": _no_requests()})
         return self._write(settled)
 
+    def deploy(self, model_name: str, version: int) -> None:
+        """Put one version in Production and archive the model's others there. Pending requests stay pending."""
+        is_live = (F.col("model_name") == model_name) & (F.col("stage") == PRODUCTION)
+        stage = F.when(self._find(model_name, version), PRODUCTION).when(is_live, ARCHIVED).otherwise(F.col("stage"))
+        self._write(self.versions().withColumn("stage", stage))
+
     def delete(self, model_name: str, version: int) -> None:
         """Take a version out of the registry. Its number is not given again and its files stay."""
         self._write(self.versions().withColumn("deleted", self._find(model_name, version)))

@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import constant, first_rule, total
@@ -12,6 +12,8 @@ from siftmill.operators.churn.customers import CATEGORICAL, FEATURES, NUMERIC
 from siftmill.operators.churn.metrics import DEFAULT_THRESHOLD
 from siftmill.operators.churn.models import ChurnModel
 from siftmill.operators.churn.registry import MODEL_NAME, PRODUCTION
+from siftmill.sources.checksums import MANIFEST_SUFFIX
+from siftmill.sources.files import read_state
 
 # The probability from which each risk level applies.
 RISK_LEVELS = {"High": 0.7, "Medium": 0.4, "Low": 0.0}
@@ -53,11 +55,12 @@ def _logit(intercept: float, terms: list[Row]) -> Column:
 
 @dataclass(frozen=True)
 class ServingModel:
-    """A registered version ready to score. Where none qualifies, ``version`` and all its scores are null."""
+    """A model ready to score. Where none qualifies, ``version`` and all its scores are null."""
 
     version: int | None
     threshold: float
     score: Callable[[DataFrame], DataFrame]
+    exists: bool = True
 
     @classmethod
     def load(cls, versions: DataFrame, model_name: str = MODEL_NAME, stage: str = PRODUCTION) -> "ServingModel":
@@ -67,16 +70,19 @@ class ServingModel:
             F.desc("model_version"), F.desc("run_id")
         ).first()
         if entry is None:
-            return cls(None, DEFAULT_THRESHOLD, lambda rows: rows.withColumn("probability", F.lit(None).cast("double")))
+            unknown = F.lit(None).cast("double")
+            return cls(None, DEFAULT_THRESHOLD, lambda rows: rows.withColumn("probability", unknown), exists=False)
         threshold = DEFAULT_THRESHOLD if entry.threshold is None else entry.threshold
         if artifact := entry.asDict().get("artifact"):
             return cls(entry.model_version, threshold, ChurnModel.load(versions.sparkSession, artifact).score)
         probability = 1 / (1 + F.exp(-_logit(entry.intercept, entry.terms)))
         return cls(entry.model_version, threshold, lambda rows: rows.withColumn("probability", probability))
 
-    @property
-    def exists(self) -> bool:
-        return self.version is not None
+    @classmethod
+    def from_path(cls, spark: SparkSession, path: str) -> "ServingModel":
+        """A saved model with the threshold in its manifest, and without a version."""
+        threshold = read_state(spark, path + MANIFEST_SUFFIX).get("threshold", DEFAULT_THRESHOLD)
+        return cls(None, threshold, ChurnModel.load(spark, path).score)
 
     def predict(self, customers: DataFrame) -> DataFrame:
         """Add probability, prediction, risk_level and model_version to rows with typed features."""

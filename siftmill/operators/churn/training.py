@@ -4,7 +4,7 @@ import json
 import math
 import statistics
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,18 +25,22 @@ from siftmill.operators.churn.models import (
     with_vectors,
 )
 from siftmill.operators.churn.splitting import SEED
-from siftmill.runtime import collect_bounded, concurrently, materialize, parallelism
+from siftmill.runtime import collect_bounded, concurrently, materialize
 
-# Newton steps need a square matrix per model; wider models go to MLlib's quasi-Newton solver.
-MAX_NEWTON_WIDTH = 512
+# Newton steps fit all folds and settings in about ten shared passes, but need a square matrix for each model.
+# MLlib's quasi-Newton solver reaches the same minimum for a model of any width, in hundreds of passes each.
+NEWTON, QUASI_NEWTON = SOLVERS = ("newton", "lbfgs")
+MAX_NEWTON_WIDTH = 4096
 MAX_ROWS_PER_TASK = 1_000_000
-MIN_ROWS_PER_TASK = 2_000
+MIN_ROWS_PER_TASK = 2_500
 # Boosting runs hundreds of light jobs, which more tasks would only slow down.
 MIN_ROWS_PER_BOOSTING_TASK = 5_000
+MAX_LIGHT_TASKS = 16
 
 
-def _task_count(rows: int, cores: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
-    return max(math.ceil(rows / MAX_ROWS_PER_TASK), min(math.ceil(rows / min_rows), cores), 1)
+def _task_count(rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
+    """It depends on the rows alone: MLlib draws its samples per partition, and one seed must give one model."""
+    return max(math.ceil(rows / MAX_ROWS_PER_TASK), min(math.ceil(rows / min_rows), MAX_LIGHT_TASKS), 1)
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,7 @@ class TrainingSet:
             for fit, encoder in encoders.items()
         )
         rows = (
-            source.repartition(_task_count(sum(sizes.values()), parallelism(source)), "row_id")
+            source.repartition(_task_count(sum(sizes.values())), "row_id")
             .select("row_id", "label", "fold", F.inline(F.array(*encodings)))
             .withColumn("held_out", F.col("fold") == F.col("fit"))
         )
@@ -81,10 +85,15 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Trial:
-    """A setting and its ROC AUC on each fold that holds both labels."""
+    """The ``settings`` that were really fitted for those ``asked``, and their ROC AUC on each fold with both labels.
+
+    A trial ``is_repeat`` if an earlier one was fitted with the same settings, whose results it then shares.
+    """
 
     settings: dict
     aucs: list[float]
+    asked: dict
+    is_repeat: bool
 
     @property
     def mean_auc(self) -> float | None:
@@ -110,6 +119,8 @@ class Tuning:
                 **trial.settings,
                 "model_type": self.model.family,
                 "settings": json.dumps(trial.settings),
+                "asked": json.dumps(trial.asked),
+                "is_repeat": trial.is_repeat,
                 "mean_auc": trial.mean_auc,
                 "std_auc": trial.std_auc,
                 "is_best": trial is self.best,
@@ -122,10 +133,15 @@ def _best_of(trials: list[Trial]) -> Trial:
     return max(trials, key=lambda trial: trial.mean_auc or 0)
 
 
-def _uses_newton(training: TrainingSet, family: str) -> bool:
+def _uses_newton(training: TrainingSet, family: str, solver: str) -> bool:
     if not training.has_both_labels:
         raise ValueError("Training needs customers who left and customers who stayed.")
-    return family == LOGISTIC and training.encoders[NO_FOLD].width <= MAX_NEWTON_WIDTH
+    if solver not in SOLVERS:
+        raise ValueError(f"Unknown solver {solver!r}; choose from {list(SOLVERS)}.")
+    by_newton = family == LOGISTIC and solver == NEWTON
+    if by_newton and training.encoders[NO_FOLD].width > MAX_NEWTON_WIDTH:
+        raise ValueError(f"A model of over {MAX_NEWTON_WIDTH} slots needs the solver {QUASI_NEWTON!r}.")
+    return by_newton
 
 
 def _solve(training: TrainingSet, fits: list[int], grid: list[dict]) -> dict[int, list[np.ndarray]]:
@@ -134,27 +150,34 @@ def _solve(training: TrainingSet, fits: list[int], grid: list[dict]) -> dict[int
     return {fit: [next(weights) for _ in grid] for fit in fits}
 
 
-def _fit_with_mllib(training: TrainingSet, family: str, settings: dict, seed: int, fit: int) -> ChurnModel:
-    encoder, size = training.encoders[fit], training.sizes[fit]
+def _vectors(training: TrainingSet, family: str, fit: int) -> DataFrame:
+    """A fit's rows as MLlib reads them, in a fixed order, so that a retried task draws the same bootstrap sample."""
     rows = training.rows.where((F.col("fit") == fit) & ~F.col("held_out"))
     min_rows = MIN_ROWS_PER_BOOSTING_TASK if family == BOOSTED else MIN_ROWS_PER_TASK
-    # A fixed row order makes a retried task draw the same bootstrap sample.
-    ordered = rows.repartition(_task_count(size, parallelism(rows), min_rows), "row_id").sortWithinPartitions("row_id")
-    vectors = materialize(with_vectors(ordered, encoder).select("label", "features"))
-    fitted = estimator(family, settings, seed, size).fit(vectors)
+    ordered = rows.repartition(_task_count(training.sizes[fit], min_rows), "row_id").sortWithinPartitions("row_id")
+    return materialize(with_vectors(ordered, training.encoders[fit]).select("label", "features"))
+
+
+def _fit_with_mllib(
+    training: TrainingSet, vectors: DataFrame, family: str, settings: dict, seed: int, fit: int
+) -> ChurnModel:
+    encoder = training.encoders[fit]
+    fitted = estimator(family, settings, seed, training.sizes[fit]).fit(vectors)
     if family == LOGISTIC:
         return ChurnModel(family, settings, encoder, np.append(fitted.coefficients.toArray(), fitted.intercept))
     # A copy has no training summary, which holds the session and may keep tasks from being serialized.
     return ChurnModel(family, settings, encoder, fitted.copy())
 
 
-def fit_model(training: TrainingSet, family: str, settings: dict | None = None, seed: int = SEED) -> ChurnModel:
-    """Fit one setting, by default the family's usual one, on all rows."""
-    settings = settings or settings_grid(family)[0]
-    if _uses_newton(training, family):
+def fit_model(
+    training: TrainingSet, family: str, settings: dict | None = None, seed: int = SEED, solver: str = NEWTON
+) -> ChurnModel:
+    """Fit one setting, by default the family's usual one, on all rows. ``solver`` concerns logistic models."""
+    settings = as_fitted(family, settings or settings_grid(family)[0])
+    if _uses_newton(training, family, solver):
         weights = _solve(training, [NO_FOLD], [settings])[NO_FOLD][0]
         return ChurnModel(family, settings, training.encoders[NO_FOLD], weights)
-    return _fit_with_mllib(training, family, settings, seed, NO_FOLD)
+    return _fit_with_mllib(training, _vectors(training, family, NO_FOLD), family, settings, seed, NO_FOLD)
 
 
 def _fold_aucs(scored: DataFrame, cases: int) -> dict[tuple[int, int], float]:
@@ -163,11 +186,16 @@ def _fold_aucs(scored: DataFrame, cases: int) -> dict[tuple[int, int], float]:
     return {(setting, fit): auc for setting, fit, auc in rows}
 
 
-def _trials(grid: list[dict], aucs: dict[tuple[int, int], float]) -> list[Trial]:
-    trials = [Trial(settings, []) for settings in grid]
-    for (setting, _), auc in sorted(aucs.items()):
-        trials[setting].aucs.append(auc)
-    return trials
+def _trials(family: str, grid: list[dict], aucs: dict[tuple[int, int], float]) -> list[Trial]:
+    """``aucs`` is by setting and fold, and has only the first of the settings that are fitted alike."""
+    fitted = [as_fitted(family, asked) for asked in grid]
+
+    def trial(number: int) -> Trial:
+        first = fitted.index(fitted[number])
+        own = [auc for (setting, _), auc in sorted(aucs.items()) if setting == first]
+        return Trial(fitted[number], own, grid[number], first < number)
+
+    return [trial(number) for number in range(len(grid))]
 
 
 def _tune_by_newton(training: TrainingSet, grid: list[dict]) -> Tuning:
@@ -177,31 +205,44 @@ def _tune_by_newton(training: TrainingSet, grid: list[dict]) -> Tuning:
     scored = training.rows.where("held_out").select(
         "fit", "label", F.posexplode(F.transform(own_weights, logistic.probability)).alias("setting", "probability")
     )
-    trials = _trials(grid, _fold_aucs(scored, len(grid) * len(training.folds)))
+    trials = _trials(LOGISTIC, grid, _fold_aucs(scored, len(grid) * len(training.folds)))
     best = _best_of(trials)
     final = weights[NO_FOLD][trials.index(best)]
     return Tuning(trials, best, ChurnModel(LOGISTIC, best.settings, training.encoders[NO_FOLD], final))
 
 
-def tune(training: TrainingSet, family: str, grid: list[dict], seed: int = SEED) -> Tuning:
-    """Cross-validate every setting of ``grid`` by ROC AUC and refit the best; the first wins a tie."""
-    if _uses_newton(training, family):
+def _nested_settings(family: str, grid: list[dict]) -> list[dict[int, dict]]:
+    """The distinct fitted settings by their place in the grid, in groups that differ only in the number of trees."""
+    fitted, groups = [as_fitted(family, asked) for asked in grid], {}
+    for settings in fitted:
+        groups.setdefault(tuple((settings | {"trees": None}).items()), {})[fitted.index(settings)] = settings
+    return list(groups.values())
+
+
+def tune(training: TrainingSet, family: str, grid: list[dict], seed: int = SEED, solver: str = NEWTON) -> Tuning:
+    """Cross-validate every setting of ``grid`` by ROC AUC and refit the best; the first wins a tie.
+
+    Each fold is prepared once, and a smaller ensemble is scored as the first trees of the largest one like it.
+    """
+    if _uses_newton(training, family, solver):
         return _tune_by_newton(training, grid)
+    spark = training.rows.sparkSession
+    vectors = concurrently(spark, *(partial(_vectors, training, family, fit) for fit in training.folds))
 
-    def validate(setting: int, fit: int) -> dict[tuple[int, int], float]:
+    def validate(nested: dict[int, dict], fit: int) -> dict[tuple[int, int], float]:
         held_out = training.rows.where((F.col("fit") == fit) & F.col("held_out"))
-        scored = _fit_with_mllib(training, family, grid[setting], seed, fit).score_encoded(held_out)
-        return _fold_aucs(scored.withColumn("setting", F.lit(setting)), 1)
+        largest = max(nested.values(), key=lambda settings: settings.get("trees", 0))
+        whole = _fit_with_mllib(training, vectors[fit], family, largest, seed, fit)
+        models = {place: whole if own == largest else whole.first_trees(own["trees"]) for place, own in nested.items()}
+        scored = (model.score_encoded(held_out).withColumn("setting", F.lit(place)) for place, model in models.items())
+        return _fold_aucs(reduce(DataFrame.unionByName, scored), len(nested))
 
-    fitted = [as_fitted(family, settings) for settings in grid]
-    stand_ins = [fitted.index(settings) for settings in fitted]
     # With a single setting the final fit need not wait for the folds.
     model, *results = concurrently(
-        training.rows.sparkSession,
-        lambda: fit_model(training, family, grid[0], seed) if len(grid) == 1 else None,
-        *(partial(validate, setting, fit) for setting in sorted(set(stand_ins)) for fit in training.folds),
+        spark,
+        lambda: fit_model(training, family, grid[0], seed, solver) if len(grid) == 1 else None,
+        *(partial(validate, nested, fit) for nested in _nested_settings(family, grid) for fit in training.folds),
     )
-    tried = _trials(grid, {case: auc for result in results for case, auc in result.items()})
-    trials = [Trial(settings, tried[stand_in].aucs) for settings, stand_in in zip(grid, stand_ins, strict=True)]
+    trials = _trials(family, grid, {case: auc for result in results for case, auc in result.items()})
     best = _best_of(trials)
-    return Tuning(trials, best, model or fit_model(training, family, best.settings, seed))
+    return Tuning(trials, best, model or fit_model(training, family, best.settings, seed, solver))

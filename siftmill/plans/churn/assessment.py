@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from siftmill.operators.churn import metrics, registry
 from siftmill.operators.churn.thresholds import CHOSEN_STRATEGY, Goals, best_f1_threshold, compare_thresholds
+from siftmill.operators.groups import top_per_group
 from siftmill.runtime import broadcast_if_small, output_folder
 from siftmill.sources.outputs import save
 from siftmill.sources.tables import read_table
 
 RUN_AND_SPLIT = ["run_id", "split_name"]
+SPLIT_PREFIXES = {"validation": "val", "test": "test"}
 
 
 def _ladder(spark: SparkSession, data: str, *split_names: str) -> DataFrame:
@@ -36,15 +38,47 @@ def threshold_report(spark: SparkSession, data: str, *, output: str | None = Non
     return save(marked, f"{output_folder(spark, output)}/thresholds").drop("chosen")
 
 
+def _held_out_results(spark: SparkSession, data: str) -> DataFrame:
+    """Each run's validation rows judged at 0.5, and its test rows at the threshold with the best validation F1."""
+    ladder, is_test = _ladder(spark, data, *SPLIT_PREFIXES), F.col("split_name") == "test"
+    tuned = ladder.where(~is_test).groupBy("run_id").agg(best_f1_threshold().alias("tuned"))
+    threshold = F.coalesce(F.when(is_test, F.col("tuned")), F.lit(metrics.DEFAULT_THRESHOLD))
+    return metrics.diagnose(ladder.join(broadcast_if_small(tuned), "run_id", "left"), RUN_AND_SPLIT, threshold)
+
+
 def holdout_test_evaluation(spark: SparkSession, data: str) -> DataFrame:
     """Judge each run on its test rows, at the threshold that gave the best F1 on its validation rows."""
-    ladder, is_test = _ladder(spark, data, "validation", "test"), F.col("split_name") == "test"
-    tuned = ladder.where(~is_test).groupBy("run_id").agg(best_f1_threshold().alias("tuned"))
-    tested = ladder.where(is_test).join(broadcast_if_small(tuned), "run_id", "left")
-    results = metrics.diagnose(tested, ["run_id"], F.coalesce("tuned", F.lit(metrics.DEFAULT_THRESHOLD)))
+    results = _held_out_results(spark, data).where(F.col("split_name") == "test")
     return results.select("run_id", "threshold", "n", *metrics.CONFUSION, *metrics.RATES, "f1_default", "roc_auc")
 
 
+def registry_version_metrics(
+    spark: SparkSession,
+    data: str,
+    *,
+    model_name: str | None = None,
+    version: int | None = None,
+    stage: str | None = None,
+) -> DataFrame:
+    """List the registered versions with the validation and test metrics of their training runs.
+
+    ``model_name`` and ``version`` narrow the list; ``stage`` leaves each model's latest version in that stage.
+    """
+    versions = read_table(spark, data, "model_versions")
+    for name, wanted in {"model_name": model_name, "model_version": version, "stage": stage}.items():
+        versions = versions if wanted is None else versions.where(F.col(name) == wanted)
+    if stage is not None:
+        versions = top_per_group(versions, ["model_name"], [F.desc("model_version")], 1)
+    measures = (
+        F.max(F.when(F.col("split_name") == split_name, F.col(name))).alias(f"{prefix}_{name}")
+        for split_name, prefix in SPLIT_PREFIXES.items()
+        for name in ("n", "threshold", *metrics.RATES, "roc_auc", "avg_precision")
+    )
+    by_run = _held_out_results(spark, data).groupBy("run_id").agg(*measures).drop("val_threshold")
+    listed = versions.select("run_id", *registry.VERSION_KEY, "stage", "created_at", "description")
+    return listed.join(by_run, "run_id", "left").fillna(0, ["val_n", "test_n"])
+
+
 def deployment_gate(spark: SparkSession, data: str, *, min_auc: float = registry.MIN_DEPLOYABLE_AUC) -> DataFrame:
     """Decide by validation ROC AUC whether each scored version may be deployed and beats production."""
     validation = metrics.diagnose(_ladder(spark, data, "validation"), ["run_id"]).select("run_id", "n", "roc_auc")

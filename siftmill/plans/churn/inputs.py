@@ -22,7 +22,7 @@ def model_versions(spark: SparkSession, data: str, registry: str | None) -> Data
 
 @dataclass(frozen=True)
 class ModelChoice:
-    """Which model scores: the highest version of a name in a stage.
+    """Which model scores: the highest version of a name in a stage, or the saved model in ``model_path``.
 
     ``registry`` is the output folder of jobs that changed the registry; without it the input table decides.
     """
@@ -30,8 +30,11 @@ class ModelChoice:
     model_name: str = MODEL_NAME
     stage: str = PRODUCTION
     registry: str | None = None
+    model_path: str | None = None
 
     def load(self, spark: SparkSession, data: str) -> ServingModel:
+        if self.model_path:
+            return ServingModel.from_path(spark, self.model_path.rstrip("/"))
         return ServingModel.load(model_versions(spark, data, self.registry), self.model_name, self.stage)
 
 

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from siftmill.functions.columns import count_true
 from siftmill.operators.churn import requests
 from siftmill.operators.churn.customers import FEATURES, breaks_rule
-from siftmill.operators.churn.registry import MODEL_NAME, VERSION_KEY, Registry, latest_per_stage, rejected_requests
-from siftmill.operators.churn.scoring import PREDICTION_COLUMNS
+from siftmill.operators.churn.registry import (
+    MIN_DEPLOYABLE_AUC,
+    MODEL_NAME,
+    VERSION_KEY,
+    Registry,
+    latest_per_stage,
+    rejected_requests,
+)
+from siftmill.operators.churn.scoring import PREDICTION_COLUMNS, ServingModel
 from siftmill.operators.churn.thresholds import Goals, flag_highest
 from siftmill.plans.churn.inputs import ModelChoice, customers, model_versions, posted_records
+from siftmill.plans.churn.training_run import TrainingSettings, run_training
 from siftmill.runtime import output_folder
 from siftmill.sources.checksums import verify_files
 from siftmill.sources.outputs import save
@@ -25,6 +33,12 @@ def _scored_customers(spark: SparkSession, data: str, choice: ModelChoice) -> Da
     return model.predict(customers(spark, data)).where(F.lit(model.exists))
 
 
+def _answer_requests(spark: SparkSession, data: str, model: ServingModel, folder: str) -> DataFrame:
+    outcomes = model.answer(requests.validate(posted_records(spark, data, requests.PREDICT)))
+    stored = save(outcomes, f"{folder}/request_outcomes", partition_by=["status"])
+    return stored.where(F.col("status") == "scored").select("record_id", *PREDICTION_COLUMNS)
+
+
 def registry_latest(spark: SparkSession, data: str, *, registry: str | None = None) -> DataFrame:
     """List the latest version of every model in each stage.
 
@@ -82,9 +96,38 @@ def score_requests(
 
     Predictions are stored under status=scored and invalid requests, with their reasons, under status=rejected.
     """
-    outcomes = model.load(spark, data).answer(requests.validate(posted_records(spark, data, requests.PREDICT)))
-    stored = save(outcomes, f"{output_folder(spark, output)}/request_outcomes", partition_by=["status"])
-    return stored.where(F.col("status") == "scored").select("record_id", *PREDICTION_COLUMNS)
+    return _answer_requests(spark, data, model.load(spark, data), output_folder(spark, output))
+
+
+def release_model(
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    settings: TrainingSettings = TrainingSettings(),
+    goals: Goals = Goals(),
+    model_name: str = MODEL_NAME,
+    min_auc: float = MIN_DEPLOYABLE_AUC,
+) -> DataFrame:
+    """Train and register a model, promote it if its validation ROC AUC is above ``min_auc``, and score the requests.
+
+    Scoring loads whatever is then in production from the written registry, as ``score_requests`` does on its own.
+    """
+    folder = output_folder(spark, output)
+    run = run_training(spark, data, folder, settings, goals)
+    registry = Registry(read_table(spark, data, "model_versions"), folder)
+    version = run.register(registry, model_name)
+    auc = run.assessment.results.agg(F.max(F.when(F.col("split_name") == "validation", F.col("roc_auc")))).first()[0]
+    if promoted := auc is not None and auc > min_auc:
+        registry.deploy(model_name, version)
+    serving = ModelChoice(model_name, registry=folder).load(spark, data)
+    return _answer_requests(spark, data, serving, folder).select(
+        *("record_id", "probability", F.lit(serving.threshold).alias("threshold")),
+        *("prediction", "risk_level", "model_version"),
+        F.lit(version).alias("new_version"),
+        F.lit(auc).cast("double").alias("roc_auc"),
+        F.lit(promoted).alias("promoted"),
+    )
 
 
 def score_subscribers(
@@ -109,13 +152,20 @@ def flag_top_risk(
     *,
     output: str | None = None,
     count: int | None = None,
-    share: float | None = Goals.top_share,
+    share: float | None = None,
     model: ModelChoice = ModelChoice(),
 ) -> DataFrame:
     """List the customers most likely to leave, for a retention campaign with a fixed budget.
 
-    The budget is either a ``share`` of all customers or, with the share unset, a ``count``.
+    The budget is either a ``count`` or a ``share`` of all customers.
     """
     flagged = flag_highest(_scored_customers(spark, data, model), count, share)
     columns = ("row_id", "customer_id", "probability", "risk_level", "threshold")
     return save(flagged.select(*columns), f"{output_folder(spark, output)}/top_risk")
+
+
+def flag_top_fifth(
+    spark: SparkSession, data: str, *, output: str | None = None, model: ModelChoice = ModelChoice()
+) -> DataFrame:
+    """List the fifth of all customers most likely to leave, which is the usual campaign's budget."""
+    return flag_top_risk(spark, data, output=output, share=Goals.top_share, model=model)

@@ -12,7 +12,7 @@ from siftmill.operators.churn.models import BOOSTED, FAMILIES, FOREST, FULL_GRID
 from siftmill.operators.churn.registry import MODEL_NAME, Registry
 from siftmill.operators.churn.splitting import FOLDS, SEED, only, split
 from siftmill.operators.churn.thresholds import Goals
-from siftmill.operators.churn.training import TrainingSet, fit_model, tune
+from siftmill.operators.churn.training import NEWTON, TrainingSet, fit_model, tune
 from siftmill.plans.churn.inputs import customers, labelled_customers
 from siftmill.plans.churn.training_run import TrainingSettings, held_out_scores, run_training
 from siftmill.runtime import concurrently, output_folder, small_frame
@@ -22,25 +22,32 @@ from siftmill.sources.tables import read_table
 
 FAMILY_COMPARISON = """
     model_type string, status string, cv_roc_auc double, roc_auc double, avg_precision double, accuracy double,
-    precision double, recall double, f1 double, seconds double, best_auc boolean, best_f1 boolean, fastest boolean"""
+    precision double, recall double, f1 double, seconds double, best_auc boolean, best_f1 boolean, fastest boolean,
+    combinations int, seconds_per_combination double"""
 LOGISTIC_TRIALS = "penalty string, c double, folds int, mean_auc double, std_auc double, is_best boolean"
-TREE_TRIALS = "model_type string, settings string, mean_auc double, std_auc double, is_best boolean"
+TREE_TRIALS = """
+    model_type string, asked string, settings string, is_repeat boolean,
+    mean_auc double, std_auc double, is_best boolean"""
 
 log = logging.getLogger(__name__)
 
 
-def _try_family(training: TrainingSet, validation: DataFrame, family: str, choices: dict | None, seed: int) -> dict:
+def _try_family(
+    training: TrainingSet, validation: DataFrame, family: str, choices: dict | None, seed: int, solver: str
+) -> dict:
     """A family's line in the comparison."""
     try:
         started = time.perf_counter()
-        tuning = tune(training, family, settings_grid(family, choices), seed)
+        tuning = tune(training, family, settings_grid(family, choices), seed, solver)
         seconds = time.perf_counter() - started
         ladder = metrics.score_ladder(held_out_scores(tuning.model, validation), ["split_name"])
         measures = metrics.diagnose(ladder, ["split_name"]).first().asDict()
     except Exception:
         log.exception("Training %s failed.", family)
         return {"model_type": family, "status": "failed"}
-    return {"model_type": family, "status": "ok", "cv_roc_auc": tuning.best.mean_auc, "seconds": seconds, **measures}
+    tried = len(tuning.trials)
+    times = {"seconds": seconds, "combinations": tried, "seconds_per_combination": seconds / tried}
+    return {"model_type": family, "status": "ok", "cv_roc_auc": tuning.best.mean_auc, **times, **measures}
 
 
 def _mark_winners(lines: list[dict]) -> list[dict]:
@@ -77,30 +84,37 @@ def train_churn_model(
 
 
 def compare_model_families(
-    spark: SparkSession, data: str, *, output: str | None = None, seed: int = SEED, grids: dict | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    seed: int = SEED,
+    grids: dict | None = None,
+    solver: str = NEWTON,
 ) -> DataFrame:
     """Cross-validate and fit three model families on one split, and compare their quality and time.
 
     They run one after the other, so that their times can be compared. One that fails is marked and
-    does not stop the rest. ``grids`` maps a family to other settings to try.
+    does not stop the rest. ``grids`` maps a family to other settings to try. The stored table and the report
+    also give the number of combinations tried and the time for each.
     """
     folder = output_folder(spark, output)
     rows = split(customers(spark, data), seed)
     training = TrainingSet.of(only(rows, "train"), FOLDS)
     validation, grids = only(rows, "validation"), grids or {}
-    lines = [_try_family(training, validation, family, grids.get(family), seed) for family in FAMILIES]
+    lines = [_try_family(training, validation, family, grids.get(family), seed, solver) for family in FAMILIES]
     table = save(small_frame(spark, _mark_winners(lines), FAMILY_COMPARISON), f"{folder}/model_comparison")
     write_report(spark, f"{folder}/model_comparison.md", "Model families", {"Validation results": table})
-    return table
+    return table.drop("combinations", "seconds_per_combination")
 
 
-def fit_logistic(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
+def fit_logistic(spark: SparkSession, data: str, *, output: str | None = None, solver: str = NEWTON) -> DataFrame:
     """Fit and save an L2-regularized logistic regression on all labelled customers, and score everyone."""
     everyone = customers(spark, data)
     training = TrainingSet.of(labelled_customers(spark, data))
     if not training.has_both_labels:
         return everyone.select("row_id", "label", F.lit(None).cast("double").alias("probability")).limit(0)
-    model = fit_model(training, LOGISTIC)
+    model = fit_model(training, LOGISTIC, solver=solver)
     ModelStore(spark, output_folder(spark, output)).save(model)
     return model.score(everyone).select("row_id", "label", "probability")
 
@@ -113,10 +127,12 @@ def fit_boosted_trees(spark: SparkSession, data: str, *, output: str | None = No
     return model.score(rows).select("row_id", "label", "split_name", "probability")
 
 
-def grid_search_logistic(spark: SparkSession, data: str, *, output: str | None = None, seed: int = SEED) -> DataFrame:
+def grid_search_logistic(
+    spark: SparkSession, data: str, *, output: str | None = None, seed: int = SEED, solver: str = NEWTON
+) -> DataFrame:
     """Choose the logistic model's penalty and strength by cross-validation, and save the best refitted."""
     training = TrainingSet.of(only(split(customers(spark, data), seed), "train"), FOLDS)
-    tuning = tune(training, LOGISTIC, settings_grid(LOGISTIC, FULL_GRIDS[LOGISTIC]), seed)
+    tuning = tune(training, LOGISTIC, settings_grid(LOGISTIC, FULL_GRIDS[LOGISTIC]), seed, solver)
     ModelStore(spark, output_folder(spark, output)).save(tuning.model)
     records = [record | {"folds": FOLDS} for record in tuning.records()]
     return small_frame(spark, records, LOGISTIC_TRIALS)
@@ -127,7 +143,8 @@ def grid_search_trees(
 ) -> DataFrame:
     """Tune the forest and the boosted trees by cross-validation, and save the best of each refitted.
 
-    The full grids take 585 ensemble fits. ``grids`` maps a family to other settings to try.
+    Each row names the settings asked for and those really fitted, and marks a repeat of an earlier row's fit.
+    The full grids take 255 ensemble fits. ``grids`` maps a family to other settings to try.
     """
     folder = output_folder(spark, output)
     training = TrainingSet.of(only(split(customers(spark, data), seed), "train"), FOLDS)
@@ -139,10 +156,10 @@ def grid_search_trees(
     return save(small_frame(spark, records, TREE_TRIALS), f"{folder}/tree_trials")
 
 
-def feature_importance(spark: SparkSession, data: str, *, seed: int = SEED) -> DataFrame:
+def feature_importance(spark: SparkSession, data: str, *, seed: int = SEED, solver: str = NEWTON) -> DataFrame:
     """Rank the encoded features by their importance in a logistic model and in a random forest."""
     training = TrainingSet.of(labelled_customers(spark, data))
     linear, forest = concurrently(
-        spark, lambda: fit_model(training, LOGISTIC), lambda: fit_model(training, FOREST, seed=seed)
+        spark, lambda: fit_model(training, LOGISTIC, solver=solver), lambda: fit_model(training, FOREST, seed=seed)
     )
     return linear.importances(spark).unionByName(forest.importances(spark))

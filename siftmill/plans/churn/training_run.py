@@ -15,7 +15,7 @@ from siftmill.operators.churn.models import FOREST, FULL_GRIDS, ChurnModel, sett
 from siftmill.operators.churn.registry import Registry
 from siftmill.operators.churn.splitting import FOLDS, SEED, only, split
 from siftmill.operators.churn.thresholds import CHOSEN_STRATEGY, Goals, compare_thresholds
-from siftmill.operators.churn.training import TrainingSet, tune
+from siftmill.operators.churn.training import NEWTON, TrainingSet, tune
 from siftmill.plans.churn.inputs import arff_lines, customers
 from siftmill.runtime import collect_bounded, concurrently, materialize
 from siftmill.sources.files import write_json
@@ -28,6 +28,7 @@ class TrainingSettings:
     """What to train, and on what.
 
     ``grid`` maps a setting's name to the values to try; ``full_grid`` tries the family's whole grid.
+    ``solver`` fits logistic models: 'newton', or 'lbfgs' for very wide ones.
     ``from_arff`` reads the ARFF exports instead of the table of subscribers.
     """
 
@@ -36,6 +37,7 @@ class TrainingSettings:
     full_grid: bool = False
     folds: int = FOLDS
     seed: int = SEED
+    solver: str = NEWTON
     from_arff: bool = False
 
     def to_try(self) -> list[dict]:
@@ -98,7 +100,8 @@ def run_training(spark: SparkSession, data: str, folder: str, settings: Training
     """Tune, test and save a model. Its scores, reports, baseline and metadata go to ``runs/<run_id>``."""
     grid = settings.to_try()
     rows = split(_population(spark, data, settings.from_arff), settings.seed, folds=settings.folds)
-    tuning = tune(TrainingSet.of(only(rows, "train"), settings.folds), settings.model_type, grid, settings.seed)
+    training = TrainingSet.of(only(rows, "train"), settings.folds)
+    tuning = tune(training, settings.model_type, grid, settings.seed, settings.solver)
     store = ModelStore(spark, folder)
     run_id = store.save(tuning.model)
     run_folder = f"{folder}/runs/{run_id}"
@@ -108,6 +111,7 @@ def run_training(spark: SparkSession, data: str, folder: str, settings: Training
         lambda: save(tuning.model.importances(spark), f"{run_folder}/feature_importances"),
         lambda: Baseline.build(only(rows, "train"), run_folder),
     )
+    store.note_threshold(run_id, assessment.threshold)
 
     sections = {
         "Results": assessment.results,

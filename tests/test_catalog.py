@@ -10,11 +10,13 @@ from tests.support import Tables, assert_same_rows, rows, stated_rows
 
 NEED_TRAINING_ROWS = {
     "train_churn_model",
+    "release_model",
     "fit_boosted_trees",
     "grid_search_logistic",
     "grid_search_trees",
     "feature_importance",
 }
+REQUIRED_OPTIONS = {"flag_top_risk": ["--share", "0.1"]}
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +29,7 @@ def empty_data(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_from_the_command_line(spark, empty_data, name):
-    arguments = cli.build_parser().parse_args([name, "--data", empty_data])
+    arguments = cli.build_parser().parse_args([name, "--data", empty_data, *REQUIRED_OPTIONS.get(name, [])])
     if name in NEED_TRAINING_ROWS:
         with pytest.raises(ValueError, match="Training needs"):
             cli.run(spark, arguments)
@@ -41,7 +43,7 @@ def test_options_reach_the_job(spark, small_data):
     def run(line):
         return rows(cli.run(spark, cli.build_parser().parse_args([*line.split(), "--data", small_data])))
 
-    assert len(run("flag_top_risk --count 3 --share none --stage Staging")) == 3
+    assert len(run("flag_top_risk --count 3 --stage Staging")) == 3
     assert {row["overfetch_k"] for row in run("overfetch_sweep --settings 5 8")} == {5, 8}
     assert all(row["rewrite_skipped"] for row in run("rewrite_queries --no-rewrite"))
     answerer = "siftmill.operators.retrieval.offline_models:extractive_answerer"

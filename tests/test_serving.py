@@ -108,7 +108,7 @@ SCORING_JOBS = [
     "score_subscribers",
     "score_requests",
     "score_requests_stream",
-    "flag_top_risk",
+    "flag_top_fifth",
     "drift_prediction",
     "drift_report",
 ]
@@ -133,14 +133,8 @@ def test_odd_terms_or_no_production_model(spark, tables, small_data, stage, name
 
 
 def test_a_budget_is_a_count_or_a_share(spark, small_data):
-    assert serving.flag_top_risk(spark, small_data, count=7, share=None).count() == 7
-    for budget in (
-        {"count": 7},
-        {"share": None},
-        {"share": 1.0},
-        {"count": 0, "share": None},
-        {"count": 300, "share": None},
-    ):
+    assert serving.flag_top_risk(spark, small_data, count=7).count() == 7
+    for budget in ({}, {"count": 7, "share": 0.2}, {"share": 1.0}, {"count": 0}, {"count": 300}):
         with pytest.raises(ValueError):
             serving.flag_top_risk(spark, small_data, **budget)
 

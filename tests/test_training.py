@@ -54,13 +54,39 @@ def test_lasso_fit_is_the_minimum(spark, data, c):
     assert np.allclose(slopes * np.abs(np.sign(weights[:-1])), -np.sign(weights[:-1]), atol=1e-3)
 
 
-def test_wide_models_get_the_same_fit_from_mllib(spark, small_data, monkeypatch):
+def test_both_solvers_reach_the_same_fit_and_width_chooses_neither(spark, small_data, monkeypatch):
     prepared = TrainingSet.of(labelled_customers(spark, small_data))
     by_newton = fit_model(prepared, LOGISTIC).predictor
     monkeypatch.setattr(fitting.logistic, "MAX_COLLECTED_BYTES", 0)
     assert np.allclose(fit_model(prepared, LOGISTIC).predictor, by_newton)
     monkeypatch.setattr(fitting, "MAX_NEWTON_WIDTH", 0)
-    assert np.allclose(fit_model(prepared, LOGISTIC).predictor, by_newton, atol=0.01)
+    assert np.allclose(fit_model(prepared, LOGISTIC, solver="lbfgs").predictor, by_newton, atol=0.01)
+    with pytest.raises(ValueError, match="lbfgs"):
+        fit_model(prepared, LOGISTIC)
+
+
+def test_one_seed_gives_one_forest_at_any_core_count(spark, data, monkeypatch):
+    monkeypatch.setattr(fitting, "MIN_ROWS_PER_TASK", 500)
+
+    def scores(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        labelled = labelled_customers(spark, data).repartition(cores)
+        forest = fit_model(TrainingSet.of(labelled), FOREST, settings_grid(FOREST, {"trees": [3], "max_depth": [4]})[0])
+        return by_key(forest.score(labelled), "row_id", "probability")
+
+    assert scores(2) == scores(5)
+
+
+@pytest.mark.parametrize("family", [FOREST, BOOSTED])
+def test_the_first_trees_of_an_ensemble_are_a_model_of_their_own(spark, small_data, family):
+    labelled = labelled_customers(spark, small_data)
+    prepared = TrainingSet.of(labelled)
+    small, large = (fit_model(prepared, family, own) for own in settings_grid(family, {"trees": [2, 4], "max_depth": [2]}))
+    cut = large.first_trees(2)
+    assert [tree.toDebugString for tree in cut.predictor.trees] == [tree.toDebugString for tree in large.predictor.trees[:2]]
+    chances = [by_key(model.score(labelled), "row_id", "probability") for model in (cut, small, large)]
+    assert cut.settings == small.settings and chances[0] != chances[2]
+    assert family == FOREST or chances[0] == chances[1]
 
 
 def test_one_label_alone_gives_no_logistic_model(spark, tables):
@@ -135,6 +161,36 @@ def test_one_failing_family_does_not_stop_the_comparison(spark, small_data, outp
     assert "random_forest" in Path(output, "model_comparison.md").read_text()
 
 
+def test_every_family_clears_the_quality_floor(spark, data, output):
+    grids = {FOREST: {"trees": [10, 20], "max_depth": [6]}, BOOSTED: {"trees": [8], "max_depth": [3]}}
+    table = rows(training.compare_model_families(spark, data, output=output, grids=grids))
+    assert len(table) == 3 and all(row["status"] == "ok" and row["roc_auc"] >= 0.75 for row in table)
+    stored = by_key(load(spark, f"{output}/model_comparison"), "model_type")[FOREST]
+    assert (stored["combinations"], stored["seconds_per_combination"]) == (2, stored["seconds"] / 2)
+    assert "combinations" not in table[0]
+
+
+def test_a_release_serves_the_new_model_only_if_it_is_good_enough(spark, data, output):
+    def release(min_auc):
+        released = serving.release_model(spark, data, output=output, settings=TrainingSettings(LOGISTIC), min_auc=min_auc)
+        return by_key(released, "record_id")
+
+    before, held_back, promoted = by_key(serving.score_requests(spark, data), "record_id"), release(0.99), release(0.8)
+    assert all(held_back[key].items() >= row.items() and not held_back[key]["promoted"] for key, row in before.items())
+    assert promoted.keys() == held_back.keys() == before.keys()
+    assert np.corrcoef([[rows[key]["probability"] for key in before] for rows in (before, promoted)])[0, 1] >= 0.85
+    version = next(iter(held_back.values()))["new_version"] + 1
+    for row in promoted.values():
+        assert (row["model_version"], row["new_version"], row["promoted"]) == (version, version, True)
+        assert (row["prediction"] == "Yes") == (row["probability"] >= row["threshold"]) and row["threshold"] != 0.5
+    latest = serving.registry_latest(spark, data, registry=output)
+    [live] = rows(latest.where("model_name = 'churn_model' AND stage = 'Production'"))
+    assert (live["versions"], live["model_version"]) == (1, version)
+    by_path = ModelChoice(model_path=ModelStore(spark, output).path(live["run_id"]))
+    alone = by_key(serving.score_requests(spark, data, model=by_path), "record_id", "prediction")
+    assert alone == {key: row["prediction"] for key, row in promoted.items()}
+
+
 def test_tree_grids(spark, small_data, output):
     assert [len(settings_grid(family, FULL_GRIDS[family])) for family in (FOREST, BOOSTED, LOGISTIC)] == [81, 72, 10]
     grids = {
@@ -148,6 +204,9 @@ def test_tree_grids(spark, small_data, output):
         assert len(own) == len(settings_grid(family, grids[family]))
         assert best["mean_auc"] == max(trial["mean_auc"] for trial in own)
         assert ModelStore(spark, f"{output}/{family}").load().settings == json.loads(best["settings"])
+    for trial in (trial for trial in trials if trial["model_type"] == FOREST):
+        assert json.loads(trial["settings"])["min_split"] == 2
+        assert trial["is_repeat"] == (json.loads(trial["asked"])["min_split"] == 5)
 
 
 def test_feature_importance(spark, data):
