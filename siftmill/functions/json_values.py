@@ -36,7 +36,7 @@ def json_spellings(text: Column, names: Sequence[str]) -> Column:
     """A struct of how a JSON object spells the values of these keys; null unless the text is exactly one object.
 
     A string is ``STRING_MARK`` and its content, any other value its JSON, and an absent key null. Marking the
-    strings beforehand lets one parse tell both type and value, also of objects that repeat a key, which variants refuse.
+    strings beforehand lets one parse tell type and value, even of objects with a repeated key, which variants refuse.
     """
     marked = F.regexp_replace(text, JSON_STRING, f'"{STRING_MARK}$1')
     fields = ", ".join(f"`{STRING_MARK}{name}` string" for name in names)

@@ -134,5 +134,5 @@ def answer_questions(
     else:
         prompted = with_prompts(questions.repartition(shuffle_width(questions), "query_id"), template, budget)
         called = prompted.withColumn("call", call_model(model, F.col("prompt"), calls_per_task))
-    replies = called.select("*", "call.*").drop("call").withColumnsRenamed({"text": "reply", "error": "error_text"})
-    return with_final_answers(replies)
+    fields = F.inline(F.array("call")).alias("reply", "prompt_tokens", "generated_tokens", "error_text")
+    return with_final_answers(called.select("*", fields).drop("call"))

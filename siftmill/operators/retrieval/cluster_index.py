@@ -75,7 +75,8 @@ def _in_neighbourhoods(centroids: np.ndarray, size: int) -> np.ndarray:
 
 def _train(passages: DataFrame, strategy: str, size: int, clustering: Clustering) -> list[dict]:
     """One strategy's centroids. The rows are laid out by the data alone, so one seed gives one index on any cluster."""
-    own = passages.where(F.col("strategy") == strategy).repartition(math.ceil(size / TRAINING_ROWS_PER_TASK), "chunk_id")
+    tasks = math.ceil(size / TRAINING_ROWS_PER_TASK)
+    own = passages.where(F.col("strategy") == strategy).repartition(tasks, "chunk_id")
     features = array_to_vector(unit_vector(F.col("embedding"))).alias("features")
     cells = max(round(clustering.cell_factor * math.sqrt(size)), 2)
     means = KMeans(k=cells, initMode="random", maxIter=clustering.passes, seed=clustering.seed)
@@ -163,7 +164,7 @@ class ClusterIndex:
         """Train on every usable passage, index them all and save the index in ``folder``."""
         spark, usable = passages.sparkSession, passages.where(is_usable(F.col("embedding"), dimension))
         usable = usable.select("strategy", "chunk_id", "doc_id", "embedding")
-        fits = (partial(_train, usable, strategy, size, clustering) for strategy, size in strategy_counts(usable).items())
+        fits = (partial(_train, usable, name, size, clustering) for name, size in strategy_counts(usable).items())
         trained = small_frame(spark, [row for rows in concurrently(spark, *fits) for row in rows], CENTROID_SCHEMA)
         centroids = Centroids.of(save(trained, f"{folder}/cluster_centroids"))
         filed = usable.withColumn("cell", centroids.nearest(Probing(0, 1))[0])

@@ -137,7 +137,8 @@ class _InvertedShard:
         """The best passages for queries that are lists of (term, weight)."""
         listed = pc.list_flatten(terms).combine_chunks()
         term = pc.index_in(listed.field("term"), self.terms).fill_null(-1).to_numpy()
-        asked = Pairs(pc.list_parent_indices(terms).to_numpy(), term, listed.field("weight").to_numpy()).where(term >= 0)
+        rows = pc.list_parent_indices(terms).to_numpy()
+        asked = Pairs(rows, term, listed.field("weight").to_numpy()).where(term >= 0)
         is_dense = np.bincount(asked.rows, self.is_common[asked.columns], len(terms)) > 0
         cells = np.where(is_dense, self.width, 0) + np.bincount(asked.rows, self.counts[asked.columns], len(terms))
         slab = (np.cumsum(cells) // MATRIX_CELLS).astype(int) * 2 + is_dense

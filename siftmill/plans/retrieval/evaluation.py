@@ -94,13 +94,14 @@ def _question_results(questions: DataFrame, data: str, collection: Collection, s
 def _answer_results(rows: DataFrame) -> DataFrame:
     success, grades = F.col("error").isNull(), F.col("grades")
     by_criterion = F.map_from_arrays(F.lit(list(grading.CRITERIA)), grades).alias("grades")
+    error = F.coalesce("error", "error_text").alias("error")
     return rows.select(
         *("strategy", "question_no", success.alias("success")),
         F.when(success, F.size("hits")).alias("retrieved_count"),
         *("failed", "chunks_used", "answer", "sources"),
         *(grades[index]["score"].alias(name) for index, name in enumerate(grading.CRITERIA)),
         (total(grades["score"]) / len(grading.CRITERIA)).alias("average_score"),
-        F.struct("question", "citations", by_criterion, F.coalesce("error", "error_text").alias("error")).alias("details"),
+        F.struct("question", "citations", by_criterion, error).alias("details"),
     )
 
 
@@ -185,7 +186,8 @@ def evaluate_answers(
         "strategy", [*grading.CRITERIA, "average"], "criterion", "score"
     )
     summary = save(grading.summarize_grades(scores), f"{folder}/answer_summary")
-    means = summary.where(F.col("criterion") == "average").select("strategy", F.col("mean_score").alias("strategy_score"))
+    averages = summary.where(F.col("criterion") == "average")
+    means = averages.select("strategy", F.col("mean_score").alias("strategy_score"))
     return results.drop("details").join(broadcast_if_small(means), "strategy")
 
 

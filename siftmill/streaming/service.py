@@ -1,6 +1,6 @@
 """Streams over the service log: rates, errors, slow calls, rate limits, alerts and retraining triggers."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,15 @@ def _calls(
     return feed.read(spark, data, "service_log").where(F.lit(wanted)).select(*IDENTITY, *columns)
 
 
-def _keep_windows(feed: Feed, logged: DataFrame, folder: str, keys: Sequence[str], count: Step, show: Step) -> DataFrame:
+def _keep_windows(feed: Feed, logged: DataFrame, folder: str, keys: list[str], count: Step, show: Step) -> DataFrame:
     """Add each batch's ``count`` to the windows that start at the first key, and store what ``show`` makes of them."""
     totals = RunningTotals(folder, keys, utc_day(F.col(keys[0])))
     table = KeyedOutput(logged.sparkSession, f"{folder}/table", keys)
-    feed.run_once_each(logged, folder, *IDENTITY, lambda new, number: table.upsert(show(totals.add(count(new), number))))
+
+    def apply(new: DataFrame, batch_no: int) -> None:
+        table.upsert(show(totals.add(count(new), batch_no)))
+
+    feed.run_once_each(logged, folder, *IDENTITY, apply)
     return table.read()
 
 

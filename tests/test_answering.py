@@ -140,7 +140,8 @@ def test_recorded_replies_can_stand_for_the_model(spark, small_data):
 def asked(tables):
     """Five questions, of which the last is blank, and one passage that all of them find."""
     vector, texts = [1.0] + [0.0] * 63, ["good", "failing", "silent", "unlogged", " "]
-    tables.add("passages", [{"chunk_id": "c", "doc_id": "d", "strategy": "fixed", "content": "Facts.", "embedding": vector}])
+    passage = {"chunk_id": "c", "doc_id": "d", "strategy": "fixed", "content": "Facts.", "embedding": vector}
+    tables.add("passages", [passage])
     common = {"question_id": "q", "expected_topics": [], "relevant_doc_ids": [], "difficulty": "easy", "category": "x"}
     questions = [common | {"question_no": n, "question": text, "embedding": vector} for n, text in enumerate(texts)]
     return tables.add("eval_questions", questions)
@@ -155,9 +156,11 @@ def test_answers_to_the_test_set_from_the_latest_recorded_replies(spark, tables,
         {"question_no": 1, "error_text": "boom", "judge_replies": {"overall": "Score: 1"}},
         {"question_no": 2, "judge_replies": verdicts},
     ]
-    tables.add("answer_log", [{"answer_id": n, "strategy": "fixed", "answered_at": at()} | c for n, c in enumerate(calls)])
+    common = {"strategy": "fixed", "answered_at": at()}
+    tables.add("answer_log", [common | {"answer_id": number} | call for number, call in enumerate(calls)])
     found = evaluation.evaluate_answers(spark, asked, output=output, strategies=["fixed", "semantic"])
-    cited, error = "Yes [1][2].\n\nSources:\n[1] d (strategy: fixed, relevance: 1.00)", "Error: Failed to generate answer. "
+    cited = "Yes [1][2].\n\nSources:\n[1] d (strategy: fixed, relevance: 1.00)"
+    error = "Error: Failed to generate answer. "
     assert [tuple(row)[2:] for row in found.orderBy("strategy", "question_no").collect()] == [
         (True, 1, False, 1, cited, 1, 5, 4, 2, 3, 3.5, 3.0),
         (True, 1, True, 1, f"{error}boom", 0, 3, 3, 3, 1, 2.5, 3.0),

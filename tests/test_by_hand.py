@@ -126,7 +126,8 @@ def test_a_skipped_index_build_reports_the_documents_that_were_indexed(run, outp
 
 
 def test_value_rules_of_subscribers(run):
-    people = [(1, 0, 0.0, " -1e0 ", "male", 2), (2, -1, math.nan, "minus one", "Male", None), (3, None, 0.01, "0", None, 1)]
+    people = [(1, 0, 0.0, " -1e0 ", "male", 2), (2, -1, math.nan, "minus one", "Male", None)]
+    people.append((3, None, 0.01, "0", None, 1))
     columns = "row_id tenure monthly_charges total_charges gender senior_citizen"
     assert run("validate_subscribers", subscribers=[columns, *people]) == [
         (1, "gender", "invalid_category", "male", None),
@@ -156,7 +157,8 @@ def test_baselines(run):
 
 
 def test_curves_the_gate_and_version_metrics(run):
-    scores = [("a", "validation", y, p) for y, p in [(1, 0.9), (1, 0.4), (0, 0.4), (0, 0.1), (None, 0.2), (1, math.nan)]]
+    scores = [("a", "validation", y, p) for y, p in [(1, 0.9), (1, 0.4), (0, 0.4), (0, 0.1)]]
+    scores += [("a", "validation", None, 0.2), ("a", "validation", 1, math.nan)]
     scores += [("b", "validation", y, p) for y, p in [(1, 0.5), (0, 0.6), *[(0, 0.3)] * 4]]
     scores += [("a", "test", 1, 0.4), ("a", "test", 1, 0.3), ("unregistered", "test", 1, 0.5)]
     versions = [("a", "m", 1, "Staging"), ("b", "m", 2, "Production"), ("c", "m", 3, "Staging")]
@@ -206,7 +208,8 @@ def test_errors_by_kind(run):
 
 
 def test_drift_detections_by_week(run):
-    checks = [(1, at(), {"numeric_features": 2, "categorical_features": 3}), (2, at(days=7, seconds=-1), {"prediction": True})]
+    checks = [(1, at(), {"numeric_features": 2, "categorical_features": 3})]
+    checks += [(2, at(days=7, seconds=-1), {"prediction": True})]
     checks += [(3, at(days=1), {"numeric_features": 0}), (4, at(days=7), {"prediction": False}), (5, at(days=14), None)]
     assert run("drift_weekly_counts", service_log=["log_id ts drift", *checks, checks[0]]) == [
         (date(2025, 3, 3), "unknown", 3, 2, 2, 3, 1, 5, False),
@@ -225,9 +228,12 @@ def test_availability_at_the_target_and_after_thirty_days(run):
 
 
 def test_a_value_that_is_an_object_with_a_repeated_key_is_mistyped(run):
-    body = '{"gender": {"a": 1, "a": 2}, "tenure": [{"b": {"c": 1, "c": 1}, "d": 0}], "partner": null, "contract": "null"}'
-    posted = ["record_id batch_id endpoint posted_at body", (1, 1, "/predict", at(), body), (2, 2, "/drift", at(), body)]
-    [(_, _, reasons)] = run("validate_requests", posted_records=posted, subscribers=["row_id tenure gender", (1, 5, "Male")])
+    repeating = '"gender": {"a": 1, "a": 2}, "tenure": [{"b": {"c": 1, "c": 1}, "d": 0}]'
+    body = f'{{{repeating}, "partner": null, "contract": "null"}}'
+    posted = ["record_id batch_id endpoint posted_at body", (1, 1, "/predict", at(), body)]
+    posted.append((2, 2, "/drift", at(), body))
+    baseline = ["row_id tenure gender", (1, 5, "Male")]
+    [(_, _, reasons)] = run("validate_requests", posted_records=posted, subscribers=baseline)
     assert {"gender:type", "tenure:type", "partner:missing", "contract:value"} <= set(reasons.split(","))
     assert {"wrong_type", "missing_value"} <= {row[2] for row in run("data_quality_counts")}
     assert [row[:3] for row in run("drift_numeric")] == [(2, "tenure", 0)]
@@ -239,7 +245,8 @@ def test_known_shifts_pass_only_if_exactly_they_are_flagged(spark, tables):
     cases = F.expr("inline(array(('large', 'tenure', 1.5D), ('slight', 'tenure', 1.1D), ('none', '', 1D)))")
     scenarios = people.select("*", cases.alias("scenario", "altered", "factor"))
     shifted = scenarios.withColumn("tenure", F.col("tenure") * F.col("factor"))
-    assert sorted(map(tuple, check_known_shifts(shifted, numeric_moments(people), category_shares(people)).collect())) == [
+    found = check_known_shifts(shifted, numeric_moments(people), category_shares(people))
+    assert sorted(map(tuple, found.collect())) == [
         ("large", 1, "tenure", True),
         ("none", 0, "", True),
         ("slight", 0, "", False),

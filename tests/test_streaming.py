@@ -113,7 +113,8 @@ def test_copies_that_come_a_month_late_count_once(spark, tables, small_data, nam
 
 def test_a_batch_reads_only_the_history_of_its_own_days(spark, tables, output):
     def rates(calls):
-        found = rows(service.request_rate_stream(spark, tables.add("service_log", calls), output=output), "window_start")
+        table = service.request_rate_stream(spark, tables.add("service_log", calls), output=output)
+        found = rows(table, "window_start")
         return [(row["calls"], row["mean_duration_s"]) for row in found]
 
     assert rates([call(1, at(), duration_s=1.0), call(2, at(days=30), duration_s=5.0)]) == [(1, 1.0), (1, 5.0)]

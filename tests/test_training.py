@@ -81,9 +81,11 @@ def test_one_seed_gives_one_forest_at_any_core_count(spark, data, monkeypatch):
 def test_the_first_trees_of_an_ensemble_are_a_model_of_their_own(spark, small_data, family):
     labelled = labelled_customers(spark, small_data)
     prepared = TrainingSet.of(labelled)
-    small, large = (fit_model(prepared, family, own) for own in settings_grid(family, {"trees": [2, 4], "max_depth": [2]}))
+    grid = settings_grid(family, {"trees": [2, 4], "max_depth": [2]})
+    small, large = (fit_model(prepared, family, settings) for settings in grid)
     cut = large.first_trees(2)
-    assert [tree.toDebugString for tree in cut.predictor.trees] == [tree.toDebugString for tree in large.predictor.trees[:2]]
+    kept, grown = ([tree.toDebugString for tree in model.predictor.trees] for model in (cut, large))
+    assert kept == grown[:2]
     chances = [by_key(model.score(labelled), "row_id", "probability") for model in (cut, small, large)]
     assert cut.settings == small.settings and chances[0] != chances[2]
     assert family == FOREST or chances[0] == chances[1]
@@ -172,7 +174,8 @@ def test_every_family_clears_the_quality_floor(spark, data, output):
 
 def test_a_release_serves_the_new_model_only_if_it_is_good_enough(spark, data, output):
     def release(min_auc):
-        released = serving.release_model(spark, data, output=output, settings=TrainingSettings(LOGISTIC), min_auc=min_auc)
+        settings = TrainingSettings(LOGISTIC)
+        released = serving.release_model(spark, data, output=output, settings=settings, min_auc=min_auc)
         return by_key(released, "record_id")
 
     before, held_back, promoted = by_key(serving.score_requests(spark, data), "record_id"), release(0.99), release(0.8)
