@@ -31,7 +31,7 @@ CUT_CONTEXT = 2
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks are about 2^``size_bits`` bytes long. Those under ``min_shared_bytes`` cost less to encode than to share."""
+    """Chunks are about 2^``size_bits`` bytes long. One under ``min_shared_bytes`` is not worth sharing."""
 
     size_bits: int = 9
     min_shared_bytes: int = 128
@@ -102,7 +102,8 @@ def _chunk_uses(texts: DataFrame, chunking: Chunking) -> DataFrame:
             offsets = pa.array(np.searchsorted(starts, flat.bounds), pa.int32())
             yield pa.RecordBatch.from_pydict({"row": batch["row"], "chunks": pa.ListArray.from_arrays(offsets, chunks)})
 
-    schema = f"row {texts.schema['row'].dataType.simpleString()}, chunks array<struct<start int, end int, digest binary>>"
+    row = texts.schema["row"].dataType.simpleString()
+    schema = f"row {row}, chunks array<struct<start int, end int, digest binary>>"
     return materialize(texts.mapInArrow(cut, schema)).select("row", F.inline("chunks"))
 
 

@@ -52,7 +52,7 @@ class GraphSearch:
 
 
 def _graph(placed: DataFrame, settings: GraphSearch) -> DataFrame:
-    """``placed`` with each node's ``home`` cell, the cells it ``visits``, its united ``neighbours`` and medoid marks."""
+    """``placed`` with each node's ``home``, the cells it ``visits``, its united ``neighbours`` and ``is_medoid``."""
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
@@ -98,7 +98,7 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = jumped
 
 
-def _verified_hits(queries: pa.Table, shard: pa.Table, settings: GraphSearch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _verified_hits(queries: pa.Table, shard: pa.Table, settings: GraphSearch) -> Iterator[tuple[np.ndarray, ...]]:
     """Rows of ``queries`` and of ``shard`` that are linked, the second being at home there, block by block."""
     nodes, exact, asking = shard["node"].to_numpy(), unit_rows(matrix(shard["vector"])), queries["node"].to_numpy()
     vectors, exact_queries = exact.astype(np.float32), unit_rows(matrix(queries["vector"]))
@@ -222,7 +222,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
         .join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .select("digest", F.col("weight").alias("size"), "links", F.coalesce("leader", "first").alias("leader"))
     )
-    alone = rows.where(F.col("digest").isNull()).select("vec_id", F.lit(1).alias("size"), F.col("vec_id").alias("leader"))
+    alone = rows.where(F.col("digest").isNull()).withColumns({"size": F.lit(1), "leader": F.col("vec_id")})
     joined = join_groups(sound.select("vec_id", "digest"), materialize(classes), "digest", "vec_id")
     return joined.unionByName(alone, allowMissingColumns=True).select(
         "vec_id",

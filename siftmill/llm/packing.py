@@ -91,7 +91,7 @@ def _queues(documents: DataFrame, named: Mapping[str, float]) -> dict[str, int]:
 
 
 def _queued_tokens(documents: DataFrame, vocabulary: Vocabulary, queues: dict, end_id: int, seed: int) -> DataFrame:
-    """The documents' ids in the order of a hash, in ranges called lanes, with the tokens ``ahead`` in lane and queue."""
+    """The documents' ids in hash order, in ranges called lanes, with the tokens ``ahead`` in lane and queue."""
     lanes = shuffle_width(documents)
     shared = share(documents.sparkSession, vocabulary)
     stored = _stored_type(vocabulary, end_id)

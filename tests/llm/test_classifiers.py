@@ -18,7 +18,8 @@ INSULTS = ("zorgblat", "Wuxfiend", "grömbly")
 
 
 def labels(spark, name: str, values: dict):
-    return small_frame(spark, [{"doc_id": key, name: value} for key, value in values.items()], f"doc_id long, {name} int")
+    records = [{"doc_id": key, name: value} for key, value in values.items()]
+    return small_frame(spark, records, f"doc_id bigint, {name} int")
 
 
 def insulting(seed: int) -> str:
@@ -82,9 +83,11 @@ def test_grades_with_gaps_are_learnt_in_order(spark):
 @pytest.mark.parametrize("known, expected_grade", [({}, None), ({1: 0}, 0.0)])
 def test_without_contrasting_labels_nothing_is_rejected(spark, known, expected_grade):
     corpus, nothing = documents(spark, [(1, prose(1, 200))]), documents(spark, [])
-    toxicity, quality = fit_toxicity(corpus, labels(spark, "toxic", known)), fit_quality(corpus, labels(spark, "grade", known))
+    toxicity = fit_toxicity(corpus, labels(spark, "toxic", known))
+    quality = fit_quality(corpus, labels(spark, "grade", known))
     [row] = rows(with_quality(with_toxicity(corpus, toxicity), quality, min_grade=0))
-    assert row["toxicity"]["score"] < 0.1 and row["quality"]["kept"] and row["quality"]["expected_grade"] == expected_grade
+    assert row["toxicity"]["score"] < 0.1 and row["quality"]["kept"]
+    assert row["quality"]["expected_grade"] == expected_grade
     assert with_quality(with_toxicity(nothing, toxicity), quality, min_grade=0).collect() == []
 
 
@@ -97,7 +100,8 @@ def test_the_sample_keeps_its_bounds_and_whole_texts(spark):
 
 
 @pytest.mark.parametrize(
-    "job, verdict, label, floor", [(score_toxicity, "predicted", "toxic", 0.85), (grade_quality, "kept", "quality", 0.95)]
+    "job, verdict, label, floor",
+    [(score_toxicity, "predicted", "toxic", 0.85), (grade_quality, "kept", "quality", 0.95)],
 )
 def test_the_jobs_are_accurate_on_both_held_out_classes(spark, data_root, job, verdict, label, floor):
     folder = str(data_root / "sf0.1")
@@ -109,6 +113,7 @@ def test_the_jobs_are_accurate_on_both_held_out_classes(spark, data_root, job, v
 
 def test_held_out_labels_change_no_score(spark, small_data, tables):
     before = by_key(score_toxicity(spark, small_data), "doc_id")
-    flipped = [row | {"toxic": row["toxic"] ^ before[row["doc_id"]]["held_out"]} for row in table_rows(small_data, "labels")]
+    known = table_rows(small_data, "labels")
+    flipped = [row | {"toxic": row["toxic"] ^ before[row["doc_id"]]["held_out"]} for row in known]
     tables.add("labels", small_frame(spark, flipped, "doc_id bigint, quality int, toxic int").toArrow())
     assert by_key(score_toxicity(spark, tables.copy(small_data, "documents")), "doc_id") == before

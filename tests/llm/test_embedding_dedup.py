@@ -58,7 +58,8 @@ def test_labels_the_threshold_and_odd_rows(spark):
         return [cosine, (1 - cosine**2) ** 0.5]
 
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]] * 2
-    triples = [(5, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (None, [3.0, 0.0], 1), (4, turned(0.9301), 1), (3, turned(0.8), 1)]
+    triples = [(5, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (None, [3.0, 0.0], 1)]
+    triples += [(4, turned(0.9301), 1), (3, turned(0.8), 1)]
     triples += [(6, [1.0, 0.0], 2), (7, turned(0.9299), 2), (8, [1.0, 0.0, 0.0], 2), (1, [1.0], None), (2, [1.0], None)]
     triples += [(number, vector, 1) for number, vector in enumerate(unusable, 20)]
     linked = [(5, 3, 3, False), (5, 3, 3, False), (None, 3, 3, False), (4, 4, 3, False), (3, 1, 3, True)]

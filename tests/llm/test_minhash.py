@@ -32,7 +32,8 @@ def numbered(first: int, last: int) -> str:
 def test_estimates_are_unbiased_despite_chance_collisions():
     settings = MinHash(shingle_words=1)
     for shift, similarity in [(0, 1.0), (10, 0.8), (30, 0.5), (90, 0.0)]:
-        texts = [numbered(start + offset, start + offset + 90) for start in range(0, 20_000, 200) for offset in (0, shift)]
+        firsts = (start + offset for start in range(0, 20_000, 200) for offset in (0, shift))
+        texts = [numbered(first, first + 90) for first in firsts]
         signatures = settings.signatures(settings.minima(settings.shingle_sets(pa.array(texts))))
         estimates = settings.estimate(signatures[::2], signatures[1::2])
         assert np.mean(estimates) == pytest.approx(similarity, abs=0.015) and np.std(estimates) < 0.05

@@ -37,7 +37,9 @@ def assert_gapless(pieces: list[dict], window: int) -> None:
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(
-    queues=strategies.lists(strategies.tuples(strategies.integers(2, 90), strategies.integers(1, 30)), min_size=1, max_size=5),
+    queues=strategies.lists(
+        strategies.tuples(strategies.integers(2, 90), strategies.integers(1, 30)), min_size=1, max_size=5
+    ),
     window=strategies.integers(1, 24),
 )
 def test_the_closed_form_equals_playing_the_turns(queues, window):
@@ -55,7 +57,8 @@ def test_the_closed_form_equals_playing_the_turns(queues, window):
 
 def test_every_window_holds_the_target_mixture_until_a_source_runs_dry(spark, byte_vocabulary, many_partitions):
     sources = random.Random(1).choices(["web", "code", "books"], [6, 3, 1], k=90)
-    corpus = table(spark, "documents", [{"doc_id": n, "text": prose(n, 30), "source": s} for n, s in enumerate(sources)])
+    records = [{"doc_id": number, "text": prose(number, 30), "source": name} for number, name in enumerate(sources)]
+    corpus = table(spark, "documents", records)
     mixture = {"web": 0.3, "code": 0.45, "books": 0.25}
     pieces = rows(pack_documents(corpus, byte_vocabulary, end_id=1, window=64, mixture=mixture))
     assert_gapless(pieces, 64)
@@ -88,7 +91,8 @@ def test_odd_rows_are_packed_whole_and_alike_in_any_partitioning(spark, byte_voc
 
 
 def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
-    pieces = spark.createDataFrame([(0, 0, 4, bytes(16)), (1, 0, 3, bytes(12))], ["sequence_id", "offset", "length", "ids"])
+    columns = ["sequence_id", "offset", "length", "ids"]
+    pieces = spark.createDataFrame([(0, 0, 4, bytes(16)), (1, 0, 3, bytes(12))], columns)
     assert [len(row["ids"]) for row in rows(assemble_sequences(pieces, pad_id=9, window=8), "sequence_id")] == [16, 32]
 
 

@@ -62,7 +62,10 @@ def test_discounts_follow_the_counts_of_counts():
 
 @pytest.mark.parametrize(
     "settings",
-    [NgramSettings(order=2, word_bits=30, min_count=3, head_entries=40), NgramSettings(order=3, word_bits=21, min_count=1)],
+    [
+        NgramSettings(order=2, word_bits=30, min_count=3, head_entries=40),
+        NgramSettings(order=3, word_bits=21, min_count=1),
+    ],
 )
 def test_perplexities_equal_those_of_the_book(spark, settings):
     texts = [prose(seed, 70, vocabulary=90) for seed in range(40)] + ["", prose(0, 70, vocabulary=90)]
@@ -79,7 +82,8 @@ def test_counts_of_odd_rows_and_at_the_limits(spark):
     distinct = [f"w{number}" for number in range(60)]
     halves = [" ".join(distinct[:45] + distinct[:15]), " ".join(distinct[:44] + distinct[:16])]
     lines = "a #b\n \na #b\n \nA #b\na #b \n<é>|\n\n\na #b"
-    pairs = with_odd_rows([" ".join(distinct[:49]), " ".join(distinct[:50]), *halves, lines, "a a a a", prose(1, 250_000)])
+    short = [" ".join(distinct[:49]), " ".join(distinct[:50])]
+    pairs = with_odd_rows([*short, *halves, lines, "a a a a", prose(1, 250_000)])
     corpus = documents(spark, pairs)
     found = tuples(apply_quality_rules(corpus, fit_ngram_model(corpus)), "doc_id", *COUNTS, "base_failed", "kept")
     assert found == in_order((key, *(counts := plain_counts(text)), not counts[-1]) for key, text in pairs)
@@ -90,9 +94,11 @@ def test_each_language_has_its_own_two_limits(spark):
         return " ".join(f"n{number}" for number in random.Random(seed).sample(range(10**6), 60))
 
     template = " ".join(f"t{number}" for number in range(60))
-    kinds = [("plain", prose(seed, 120), True) for seed in range(600)] + [(None, noise(seed), True) for seed in range(20)]
+    kinds = [("plain", prose(seed, 120), True) for seed in range(600)]
+    kinds += [(None, noise(seed), True) for seed in range(20)]
     kinds += [("plain", noise(99), False), *[("plain", template, False)] * 5, ("rare", noise(98), True)]
-    corpus = table(spark, "documents", [{"doc_id": n, "lang": lang, "text": text} for n, (lang, text, _) in enumerate(kinds)])
+    records = [{"doc_id": number, "lang": lang, "text": text} for number, (lang, text, _) in enumerate(kinds)]
+    corpus = table(spark, "documents", records)
     found = by_key(apply_quality_rules(corpus, fit_ngram_model(corpus)), "doc_id", "kept")
     assert found == {number: kept for number, (*_, kept) in enumerate(kinds)}
 

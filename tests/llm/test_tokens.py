@@ -66,12 +66,14 @@ def test_a_tokenizer_that_cannot_be_cut_is_refused(byte_vocabulary):
 def test_counts_of_odd_rows(spark, word_vocabulary, word_tokenizer):
     pairs = with_odd_rows([prose(1, 50), prose(2, 250_000)])
     found = with_token_counts(documents(spark, pairs), word_vocabulary)
-    assert tuples(found, "doc_id", "n_tokens") == in_order((key, len(ids_of(word_tokenizer, text))) for key, text in pairs)
+    expected = [(key, len(ids_of(word_tokenizer, text))) for key, text in pairs]
+    assert tuples(found, "doc_id", "n_tokens") == in_order(expected)
 
 
 def test_shared_passages_are_reused_and_round_trip(spark, byte_vocabulary, byte_tokenizer):
     passage = " ".join([prose(3, 300), *ODD_TEXTS[2:], prose(4, 300)])
-    pairs = with_odd_rows([*(f"{prose(seed, 9 * seed)}{passage}{prose(-seed, 7)}" for seed in range(6)), prose(9, 200_000)])
+    sharing = [f"{prose(seed, 9 * seed)}{passage}{prose(-seed, 7)}" for seed in range(6)]
+    pairs = with_odd_rows([*sharing, prose(9, 200_000)])
     encoded = encode_documents(documents(spark, pairs), byte_vocabulary, Chunking(size_bits=4, min_shared_bytes=8))
     found = encoded.withColumn("text", decoded_text(spark, "ids", byte_vocabulary)).collect()
     expected = [(key, packed(ids_of(byte_tokenizer, text)), text or "") for key, text in pairs]

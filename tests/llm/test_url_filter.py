@@ -75,6 +75,8 @@ def test_the_job_judges_every_page(spark, small_data):
     found = by_key(filter_urls(spark, small_data), "page_id")
     assert found.keys() == {row["page_id"] for row in table_rows(small_data, "pages")}
     for row in found.values():
-        fitting = [rule for rule in URL_RULES if f".{row['host']}".endswith(f".{rule.host}") and row["path"].startswith(rule.path)]
+        for_host = (rule for rule in URL_RULES if f".{row['host']}".endswith(f".{rule.host}"))
+        fitting = [rule for rule in for_host if row["path"].startswith(rule.path)]
         longest = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
-        assert (row["rule"], row["verdict"]) == ((longest.host + longest.path, longest.verdict) if longest else (None, "allow"))
+        expected = (longest.host + longest.path, longest.verdict) if longest else (None, "allow")
+        assert (row["rule"], row["verdict"]) == expected
