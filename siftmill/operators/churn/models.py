@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass, replace
 from itertools import product
 
 import numpy as np
+from py4j.java_collections import JavaArray
 from pyspark import SparkContext
 from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as mllib
@@ -133,13 +134,16 @@ class ChurnModel:
 
     def first_trees(self, count: int) -> "ChurnModel":
         """The smaller ensemble that is made of this one's first trees."""
-        whole, java = self.predictor._java_obj, SparkContext.getOrCreate()._jvm
-        trees, kind = java.java.util.Arrays.copyOf(whole.trees(), count), TREE_MODELS[self.family]
-        if self.family == FOREST:
-            shape = (whole.numFeatures(), whole.numClasses())
-        else:
-            shape = (java.java.util.Arrays.copyOf(whole.treeWeights(), count), whole.numFeatures())
-        smaller = getattr(java.org.apache.spark.ml.classification, kind.__name__)(whole.uid(), trees, *shape)
+        whole, java, kind = self.predictor._java_obj, SparkContext.getOrCreate()._jvm, TREE_MODELS[self.family]
+
+        def first(items: JavaArray) -> JavaArray:
+            head = java.java.lang.reflect.Array.newInstance(items.getClass().getComponentType(), count)
+            java.java.lang.System.arraycopy(items, 0, head, 0, count)
+            return head
+
+        shape = (whole.numFeatures(), 2) if self.family == FOREST else (first(whole.treeWeights()), whole.numFeatures())
+        build = getattr(java.org.apache.spark.ml.classification, kind.__name__)
+        smaller = build(whole.uid(), first(whole.trees()), *shape)
         return replace(self, settings=self.settings | {"trees": count}, predictor=kind(smaller))
 
     def importances(self, spark: SparkSession) -> DataFrame:

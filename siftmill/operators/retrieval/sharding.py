@@ -156,7 +156,8 @@ def top_matches(
         return _ranked(matches, pc.max(few["depth"]).as_py() or 1).select("query_id", *found)
     queries = materialize(queries)
     distinct = materialize(queries.withColumn("query_id", F.col("fingerprint")).distinct())
-    ranked = _ranked(_search_in_tiles(distinct, passages, searcher), distinct.agg(F.max("depth")).first()[0])
-    answers = ranked.select(F.col("query_id").alias("fingerprint"), *found)
-    asking = queries.select("query_id", "fingerprint")
-    return look_up(asking, answers, ["fingerprint"], ["query_id"], "inner").select("query_id", *found)
+    deepest = distinct.agg(F.max("depth")).first()[0]
+    best = _ranked(_search_in_tiles(distinct, passages, searcher), deepest).withColumnRenamed("query_id", "fingerprint")
+    matches = look_up(queries.select("query_id", "fingerprint"), best, ["fingerprint"], ["query_id"], "inner")
+    # A query may have been sent to several collections, whose lists are merged here.
+    return _ranked(matches, deepest).select("query_id", *found)
