@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,8 @@ from siftmill.plans.retrieval import answering, corpus, evaluation, indexing, se
 from siftmill.plans.service import reports
 from siftmill.streaming import churn, retrieval, service
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 RETRIEVAL_MODULES = (corpus, indexing, search, answering, evaluation, retrieval)
 CHURN_MODULES = (preparation, training, assessment, serving, monitoring, churn)
 SERVICE_MODULES = (reports, service)
@@ -21,9 +24,14 @@ def _is_job(function: Callable) -> bool:
     return positional == ["spark", "data"] and not function.__name__.startswith("_")
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in RETRIEVAL_MODULES + CHURN_MODULES + SERVICE_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
-}
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of a session and a data folder that the modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
+    }
+
+
+JOBS = jobs_in(*RETRIEVAL_MODULES, *CHURN_MODULES, *SERVICE_MODULES)

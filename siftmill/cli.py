@@ -12,7 +12,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftmill.catalog import JOBS
+from siftmill.catalog import JOBS, Jobs
 from siftmill.session import build_session
 from siftmill.sources.outputs import save
 
@@ -41,13 +41,14 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
         parser.add_argument(flag, type=value, default=default, help=shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job. A settings object among its arguments gives one option per field."""
     parser = argparse.ArgumentParser(prog="siftmill", description="Spark jobs for search, churn and service data.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, description=description, help=description.split("\n")[0].replace("%", "%%"))
+        command.set_defaults(function=job)
         command.add_argument("--data", required=True, help="the folder of input tables or files")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument("--save-result", metavar="FOLDER", help="store the result instead of showing it")
@@ -62,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the job that parsed arguments name."""
-    job, given, options = JOBS[arguments.job], vars(arguments), {}
+    job, given, options = arguments.function, vars(arguments), {}
     for option in _keywords(job):
         if dataclasses.is_dataclass(option.default):
             fields = {field.name: given[field.name] for field in dataclasses.fields(option.default)}
@@ -72,8 +73,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return job(spark, arguments.data, **options)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("siftmill").setLevel(logging.INFO)
     result = run(build_session(arguments.master), arguments)
