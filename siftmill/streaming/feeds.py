@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftmill.runtime import small_frame
+from siftmill.runtime import concurrently, small_frame
 from siftmill.sources.files import list_names
 from siftmill.sources.tables import stream_table
 from siftmill.streaming.history import FirstArrivals
@@ -39,4 +39,9 @@ class Feed:
     def run_once_each(self, rows: DataFrame, folder: str, key: str, time: str, write: Writer) -> None:
         """Like ``run``, without the copies of rows, however much later they arrive."""
         arrivals = FirstArrivals(folder, key, time)
-        self.run(rows, folder, lambda batch, batch_no: write(arrivals.admit(batch, batch_no), batch_no))
+
+        def write_new(batch: DataFrame, batch_no: int) -> None:
+            new = arrivals.among(batch, batch_no)
+            concurrently(new.sparkSession, lambda: write(new, batch_no), lambda: arrivals.remember(new, batch_no))
+
+        self.run(rows, folder, write_new)

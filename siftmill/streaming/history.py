@@ -47,12 +47,13 @@ class FirstArrivals:
     def __init__(self, folder: str, key: str, time: str):
         self.key, self.time, self.seen = key, time, DailyLog(f"{folder}/seen", utc_day(F.col(time)))
 
-    def admit(self, batch: DataFrame, batch_no: int) -> DataFrame:
+    def among(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Once each, the rows that no earlier batch had."""
         seen = self.seen.earlier(batch.select(self.key, self.time), batch_no)
-        fresh = materialize(batch.distinct().join(seen, self.key, "anti"))
-        self.seen.append(fresh.select(self.key, self.time), batch_no)
-        return fresh
+        return materialize(batch.distinct().join(seen, self.key, "anti"))
+
+    def remember(self, new: DataFrame, batch_no: int) -> None:
+        self.seen.append(new.select(self.key, self.time), batch_no)
 
 
 def add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
