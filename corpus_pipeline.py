@@ -8,6 +8,7 @@ others. A stage treats nulls, repeated rows and empty input as its operator's do
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftmill import cli
 from siftmill.llm import jobs
 from siftmill.llm.line_dedup import drop_repeated_lines
 from siftmill.llm.minhash import drop_near_duplicates
@@ -65,3 +66,7 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
         stage(spark, docs, sf_dir).write.option("compression", "zstd").parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})

@@ -101,7 +101,7 @@ def find_near_vectors(spark: SparkSession, data: str) -> DataFrame:
 def grade_quality(spark: SparkSession, data: str) -> DataFrame:
     """Give every document its expected grade, and keep those that are likelier than not to be better than junk."""
     rated = with_quality(_documents(spark, data), quality_model(spark, data), min_grade=TAINTED)
-    return rated.select("doc_id", _held_out(), "quality.*")
+    return rated.select("doc_id", "quality.*")
 
 
 def check_quality_rules(spark: SparkSession, data: str) -> DataFrame:

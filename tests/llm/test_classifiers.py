@@ -1,6 +1,7 @@
 """The toxicity and quality classifiers on held-out documents."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -106,7 +107,7 @@ def test_the_sample_keeps_its_bounds_and_whole_texts(spark):
 def test_the_jobs_are_accurate_on_both_held_out_classes(spark, data_root, job, verdict, label, floor):
     folder = str(data_root / "sf0.1")
     found = by_key(job(spark, folder), "doc_id")
-    held_out = [row for row in table_rows(folder, "labels") if found[row["doc_id"]]["held_out"]]
+    held_out = [row for row in table_rows(folder, "labels") if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0]
     for value in (0, 1):
         assert np.mean([found[row["doc_id"]][verdict] == value for row in held_out if row[label] == value]) >= floor
 
