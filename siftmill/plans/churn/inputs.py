@@ -10,8 +10,8 @@ from siftmill.operators.churn.customers import EXPORT_COLUMNS, FEATURES, prepare
 from siftmill.operators.churn.registry import MODEL_NAME, PRODUCTION, Registry
 from siftmill.operators.churn.requests import parse_records
 from siftmill.operators.churn.scoring import ServingModel
-from siftmill.sources.arff import read_arff
-from siftmill.sources.tables import read_files, read_table
+from siftmill.sources.arff import arff_files, read_arff
+from siftmill.sources.tables import read_table
 
 
 def model_versions(spark: SparkSession, data: str, registry: str | None) -> DataFrame:
@@ -49,7 +49,7 @@ def labelled_customers(spark: SparkSession, data: str) -> DataFrame:
 
 def arff_lines(spark: SparkSession, data: str) -> DataFrame:
     """The data lines of all ARFF customer exports, good and bad."""
-    return read_arff(read_files(spark, data, "dataset", ".arff"), EXPORT_COLUMNS)
+    return read_arff(arff_files(spark, data, "dataset"), EXPORT_COLUMNS)
 
 
 def posted_records(

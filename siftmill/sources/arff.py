@@ -1,11 +1,15 @@
 """ARFF files: a header that declares the attributes, then comma-separated lines."""
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import first_rule, once, parse_number
 from siftmill.functions.text import strip
 from siftmill.runtime import shuffle_width
+from siftmill.sources.tables import has_table, read_files
+from siftmill.sources.text_parts import scan_text_parts
 
 LINES_PER_BLOCK = 1000
 BLANKS = " \t"
@@ -14,6 +18,7 @@ QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 VALUE = rf"(?s)\G[ \t]*+({QUOTED}(?=[ \t]*,)|[^,]*+)[ \t]*,"
 ATTRIBUTE = rf"(?is)^[ \t]*@attribute[ \t]+({QUOTED}|[^ \t{{]+)[ \t]*(.*?)[ \t]*\z"
 DATA_MARK = r"(?imd)^[ \t]*@data[ \t]*\r?$"
+DATA_MARK_BYTES = re.compile(rb"(?i)(?:\xef\xbb\xbf)?[ \t]*@data[ \t]*\r?$")
 IGNORED_LINE = r"^\s*(?:%|\z)"
 NUMERIC_TYPE = r"(?i)^(?:numeric|real|integer)\z"
 
@@ -51,16 +56,17 @@ def _line_blocks(files: DataFrame) -> DataFrame:
     blocks = F.transform(
         starts,
         lambda start: F.struct(
-            (F.size(header) + start).alias("first_line_no"), F.slice(lines, start + 1, LINES_PER_BLOCK).alias("block")
+            (F.size(header) + F.col("lines_before") + start).cast("int").alias("first_line_no"),
+            F.slice(lines, start + 1, LINES_PER_BLOCK).alias("block"),
         ),
     )
     attributes = F.transform(F.filter(header, lambda line: line.rlike(ATTRIBUTE)), _attribute)
     text = F.ltrim(F.make_valid_utf8(F.col("content").cast("string")), F.lit("\ufeff"))
     return (
-        files.select("file_path", once(F.split(text, DATA_MARK, 2)).alias("halves"))
+        files.select("file_path", "lines_before", once(F.split(text, DATA_MARK, 2)).alias("halves"))
         .where(F.size("halves") == 2)
         .select(
-            "file_path",
+            *("file_path", "lines_before"),
             F.split(F.get("halves", 0), r"\r?\n").alias("header"),
             F.split(F.get("halves", 1), r"\r?\n").alias("lines"),
         )
@@ -69,6 +75,14 @@ def _line_blocks(files: DataFrame) -> DataFrame:
     )
 
 
+def arff_files(spark: SparkSession, data: str, top_folder: str) -> DataFrame:
+    """The ARFF files of one top folder, for ``read_arff``. Those on disk come in parts, so they may be of any size."""
+    if has_table(spark, data, "data_files"):
+        return read_files(spark, data, top_folder, ".arff").withColumn("lines_before", F.lit(0))
+    parts = scan_text_parts(spark, f"{data}/{top_folder}", ".arff", DATA_MARK_BYTES)
+    return parts.withColumn("file_path", F.concat(F.lit(f"{top_folder}/"), "file_path"))
+
+
 def read_arff(files: DataFrame, columns: dict[str, str]) -> DataFrame:
     """One row per data line: file_path, line_no, status, the wanted ``columns`` and bad_line.
 

@@ -93,8 +93,14 @@ def read_state(spark: SparkSession, path: str) -> dict:
     return state if isinstance(state, dict) else {}
 
 
-def _list_files(spark: SparkSession, uri: str) -> DataFrame:
-    """The ``LISTING`` of all files under a folder. Tasks list the folders of one depth at a time."""
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """A folder as Arrow's file systems name it."""
+    file_system, location = _locate(spark, folder)
+    return re.sub("^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+
+def list_files(spark: SparkSession, uri: str, suffix: str) -> DataFrame:
+    """The ``LISTING`` of the files under a folder, by paths that start with '/'. Tasks list one depth at a time."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
@@ -112,7 +118,7 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
         depths.append(materialize(tasks.mapInArrow(list_folders, from_arrow_schema(LISTING))))
         folders = depths[-1].where("is_folder")
         count = folders.count()
-    return reduce(DataFrame.union, depths).where(~F.col("is_folder"))
+    return reduce(DataFrame.union, depths).where(~F.col("is_folder") & F.col("file_path").endswith(suffix))
 
 
 def scan_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
@@ -121,8 +127,7 @@ def scan_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     Spark's own scans skip empty files and names that start with '_' or '.'. So tasks list and read through Arrow's
     file systems instead, and a store that those do not know is an error rather than a partial result.
     """
-    file_system, location = _locate(spark, folder)
-    uri = re.sub("^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+    uri = arrow_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
@@ -137,7 +142,7 @@ def scan_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
                 contents = pa.array([content(path) for path in paths.to_pylist()], pa.binary())
                 yield pa.RecordBatch.from_pydict({"file_path": paths, "content": contents, "modified_at": times})
 
-    listed = _list_files(spark, uri).where(F.col("file_path").endswith(suffix))
+    listed = list_files(spark, uri, suffix)
     tasks = max(parallelism(listed), (listed.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK)
     schema = "file_path string, content binary, modified_at timestamp"
     files = listed.repartition(tasks, "file_path").mapInArrow(read, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siftmill import runtime
 from siftmill.catalog import JOBS
-from siftmill.sources import outputs
+from siftmill.sources import outputs, text_parts
 from siftmill.sources.files import read_state
 from siftmill.sources.outputs import KeyedOutput, Output, PartitionedOutput
 from siftmill.sources.reports import markdown_lines, write_report
@@ -95,6 +95,11 @@ def test_file_jobs_give_the_same_rows_from_a_folder(spark, data, files_on_disk,
     assert_same_rows(JOBS[name](spark, files_on_disk), rows(JOBS[name](spark, data)))
 
 
+def test_an_export_that_is_read_in_parts_keeps_its_lines_and_their_numbers(spark, data, files_on_disk, monkeypatch):
+    monkeypatch.setattr(text_parts, "PART_BYTES", 101)
+    assert_same_rows(JOBS["load_arff_files"](spark, files_on_disk), rows(JOBS["load_arff_files"](spark, data)))
+
+
 def test_a_model_cut_to_nothing_is_a_mismatch(spark, tmp_path):
     (tmp_path / "models").mkdir()
     (tmp_path / "models/m.bin").touch()
