@@ -6,6 +6,7 @@ The deficit after any number of passes has a closed form, so each task resumes t
 documents stand, and deficits carry across windows and partitions with no sequential step.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -70,7 +71,10 @@ class Schedule:
         turn, sequence = _each_between((low + shift) // window, (high - 1 + shift) // window)
         position = np.maximum((low + shift)[turn], sequence * window)
         length = np.minimum((high + shift)[turn], (sequence + 1) * window) - position
-        return document[turn], position - (shift + first)[turn], length, position
+        document, start = document[turn], position - (shift + first)[turn]
+        # Once the other queues are dry, a document's turns follow each other and make one piece per window.
+        opens = np.flatnonzero((start == 0) | (position % window == 0) | (position != np.roll(position + length, 1)))
+        return document[opens], start[opens], np.add.reduceat(length, opens), position[opens]
 
 
 def _each_between(lowest: np.ndarray, highest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,14 +101,14 @@ def _queued_tokens(documents: DataFrame, vocabulary: Vocabulary, queues: dict, e
     stored = _stored_type(vocabulary, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = [0] * (len(queues) + 1)
+        waiting = Counter()
         for batch in sliced(batches):
             ids = [np.append(shared.value.encode(text), end_id).astype(stored) for text in batch["text"].to_pylist()]
             queue, ahead = [queues.get(source, COMMON_QUEUE) for source in batch["source"].to_pylist()], []
-            for number, tokens in zip(queue, ids):
-                ahead.append(waiting[number])
-                waiting[number] += len(tokens)
             sizes = [len(tokens) for tokens in ids]
+            for lane, number, size in zip(batch["lane"].to_pylist(), queue, sizes):
+                ahead.append(waiting[lane, number])
+                waiting[lane, number] += size
             columns = {name: batch[name] for name in ("doc_id", "source", "lane")}
             tokens = binary_runs(np.concatenate(ids), bounds_of(sizes))
             yield pa.RecordBatch.from_pydict(columns | {"queue": queue, "ahead": ahead, "size": sizes, "ids": tokens})
