@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from siftmill.llm import sorted_arrays as arrays
 from siftmill.llm.joins import every_block, join_groups
-from siftmill.llm.sharing import settle
+from siftmill.llm.sharing import Store, interim_store, settle
 from siftmill.llm.texts import Texts, find_sorted, owners, run_sums, sliced, text_slices
-from siftmill.runtime import materialize, shuffle_width
+from siftmill.runtime import materialize
 
 BOUNDARY = 1
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -45,7 +45,7 @@ class NgramSettings:
     order: int = 2
     word_bits: int = 20
     min_count: int = 5
-    head_entries: int = 1 << 20
+    head_entries: int = 1 << 17
 
     def __post_init__(self):
         if self.order < 2 or self.order * self.word_bits > 63:
@@ -95,7 +95,7 @@ def _count_longest(documents: DataFrame, settings: NgramSettings, shards: int) -
         for block in arrays.in_blocks(settings.ngrams(batch["text"])[0][None] for batch in sliced(batches)):
             yield arrays.deal(np.stack(np.unique(block, return_counts=True)), shards)
 
-    return settle(arrays.merge_shards(documents.select("text").mapInArrow(count, arrays.PARTS), shards))
+    return arrays.merge_shards(documents.select("text").mapInArrow(count, arrays.PARTS), shards)
 
 
 def _count_shorter(longer: DataFrame, length: int, settings: NgramSettings, shards: int) -> DataFrame:
@@ -114,7 +114,7 @@ def _count_shorter(longer: DataFrame, length: int, settings: NgramSettings, shar
         shorter = (part for entries in arrays.read_parts(batches, shards) for part in shorten(entries))
         return arrays.deal_sums(shorter, shards)
 
-    return settle(arrays.merge_shards(longer.mapInArrow(count, arrays.PARTS), shards))
+    return arrays.merge_shards(longer.mapInArrow(count, arrays.PARTS), shards)
 
 
 def _count_counts(level: DataFrame, shards: int) -> list[int]:
@@ -139,17 +139,17 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
 
 
-def _discounted_levels(documents: DataFrame, settings: NgramSettings) -> tuple[list[DataFrame], int]:
+def _discounted_levels(documents: DataFrame, settings: NgramSettings, store: Store) -> tuple[list[DataFrame], int]:
     """Rows (key, seen, total, mass) of the kept n-grams from single words up, and the sum of all word counts."""
     shards = arrays.shard_count(documents, _text_bytes(documents), TEXT_BYTES_PER_SHARD)
     levels = []
     for length in range(settings.order, 0, -1):
         if length == settings.order:
-            level = _count_longest(documents, settings, shards)
+            level = store(_count_longest(documents, settings, shards))
             rows = arrays.as_rows(level, shards, ["seen"], settings.min_count)
             rows = rows.withColumns({"total": F.lit(0), "count": F.col("seen")})
         else:
-            level = _count_shorter(level, length, settings, shards)
+            level = store(_count_shorter(level, length, settings, shards))
             rows = arrays.as_rows(level, shards, ["seen", "total", "count"], settings.min_count)
         *counts_of_counts, total = _count_counts(level, shards)
         discount = F.lit(list(discounts(*counts_of_counts)))[(F.least("count", F.lit(3)) - 1).cast("int")]
@@ -157,7 +157,7 @@ def _discounted_levels(documents: DataFrame, settings: NgramSettings) -> tuple[l
     return levels, total
 
 
-def _weights(levels: list[DataFrame], total: int, settings: NgramSettings) -> tuple[DataFrame, float]:
+def _weights(levels: list[DataFrame], total: int, settings: NgramSettings, store: Store) -> tuple[DataFrame, float]:
     """Rows (key, seen, weight) of all kept n-grams, and the model's floor."""
     unknown = (1 - (levels[0].agg(F.sum("mass")).first()[0] or 0) / max(total, 1)) / settings.mask(1)
     context = F.shiftright("key", settings.word_bits).alias("context")
@@ -183,9 +183,9 @@ def _weights(levels: list[DataFrame], total: int, settings: NgramSettings) -> tu
         chance = F.col("mass") / F.col("context_total") + F.col("backed_off")
         weight = F.round(F.log(chance / F.col("backed_off") * F.col("backoff")) * WEIGHT_SCALE).cast("bigint")
         level = level.select("key", "seen", "total", "backoff", chance.alias("chance"), weight.alias("weight"))
-        shorter = settle(level) if length < settings.order else level
+        shorter = store(level) if length < settings.order else level
         weighted.append(shorter.select("key", "seen", "weight"))
-    return reduce(DataFrame.unionByName, weighted), math.log(unknown)
+    return store(reduce(DataFrame.unionByName, weighted)), math.log(unknown)
 
 
 def _as_entries(batch: pa.RecordBatch | pa.Table) -> arrays.Entries:
@@ -204,16 +204,16 @@ def fit_ngram_model(documents: DataFrame, settings: NgramSettings = NgramSetting
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. No rows give the uniform model.
     """
-    weights, floor = _weights(*_discounted_levels(documents, settings), settings)
-    entries = arrays.as_rows(settle(_to_shards(weights, 1)), 1, ["seen", "weight"])
-    # Quarter octaves of the count: at most 256 of them.
-    octave = F.floor(F.log2("seen") * 4)
-    sizes = dict(entries.groupBy(octave).count().collect())
-    too_many = (low for low in sizes if sum(n for high, n in sizes.items() if high >= low) > settings.head_entries)
-    in_head = octave > max(too_many, default=-1)
-    head = _as_entries(entries.where(in_head).select("key", "weight").toArrow().sort_by("key"))
-    shards = arrays.shard_count(documents, sum(sizes.values()) - head.shape[1], MODEL_ENTRIES_PER_SHARD)
-    tail = settle(arrays.merge_shards(_to_shards(entries.where(~in_head).select("key", "weight"), shards), shards))
+    with interim_store(documents.sparkSession) as store:
+        entries, floor = _weights(*_discounted_levels(documents, settings, store), settings, store)
+        # Quarter octaves of the count: at most 256 of them.
+        octave = F.floor(F.log2("seen") * 4)
+        sizes = dict(entries.groupBy(octave).count().collect())
+        from_octave = {low: sum(size for high, size in sizes.items() if high >= low) for low in sizes}
+        in_head = octave > max((low for low, size in from_octave.items() if size > settings.head_entries), default=-1)
+        head = _as_entries(entries.where(in_head).select("key", "weight").toArrow().sort_by("key"))
+        shards = arrays.shard_count(documents, sum(sizes.values()) - head.shape[1], MODEL_ENTRIES_PER_SHARD)
+        tail = settle(arrays.merge_shards(_to_shards(entries.where(~in_head).select("key", "weight"), shards), shards))
     return NgramModel(settings, floor, documents.sparkSession.sparkContext.broadcast(head), tail, shards)
 
 
@@ -262,12 +262,12 @@ def _tail_sums(documents: DataFrame, model: NgramModel, text_count: int) -> Data
         return pa.Table.from_batches(arrays.deal_sums(found, text_shards), arrays.PARTS_LAYOUT)
 
     questions = documents.select(_text_key().alias("key"), "text").mapInArrow(ask, arrays.PARTS)
-    sides = (
-        questions.withColumn("lane", F.pmod(F.hash("arrays"), F.lit(lanes))),
-        model.tail.withColumn("lane", every_block(F.lit(lanes))),
+    sides = ((questions, F.pmod(F.hash("arrays"), F.lit(lanes))), (model.tail, every_block(F.lit(lanes))))
+    task = F.col("shard") * lanes + F.col("lane")
+    asked, known = (
+        side.withColumn("lane", lane).withColumn("task", task).repartitionById(shards * lanes, "task").groupBy("task")
+        for side, lane in sides
     )
-    width = max(shards * lanes, shuffle_width(documents))
-    asked, known = (side.repartition(width, "shard", "lane").groupBy("shard", "lane") for side in sides)
     sums = arrays.merge_shards(asked.cogroup(known).applyInArrow(answer, arrays.PARTS), text_shards)
     return arrays.as_rows(sums, text_shards, ["tail"])
 
@@ -291,8 +291,8 @@ def perplexities(documents: DataFrame, model: NgramModel, carried: Column) -> Da
         for texts in batches:
             yield pa.concat_arrays([head_sums(texts[part]) for part in text_slices(texts)])
 
-    rows = materialize(documents.select(carried.alias("carried"), _text_key().alias("key"), score("text").alias("head")))
-    weight = F.col("head.weight")
+    scored = documents.select(carried.alias("carried"), _text_key().alias("key"), score("text").alias("head"))
+    rows, weight = materialize(scored), F.col("head.weight")
     if not model.tail.isEmpty():
         copies = rows.groupBy("key").agg(F.count("*").alias("size"))
         tails = settle(copies.join(_tail_sums(documents, model, rows.count()), "key", "left"))

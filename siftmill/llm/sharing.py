@@ -1,12 +1,17 @@
 """Handing objects to the executors, and keeping intermediate results where they outlive any of them."""
 
 import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.runtime import materialize
 
+# Computes a frame once and returns it as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 
 class _WithClass:
     """Unpickles as the wrapped object, whose class travels along as task code does."""
@@ -19,7 +24,7 @@ class _WithClass:
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of bounded size to executors that need not have this package. Workers keep it between tasks."""
+    """Broadcast an object of bounded size. Executors need not have this package, and keep it between tasks."""
     return spark.sparkContext.broadcast(_WithClass(value))
 
 
@@ -28,3 +33,20 @@ def settle(frame: DataFrame) -> DataFrame:
     stored = materialize(frame)
     frame.rdd.cleanShuffleDependencies(blocking=True)
     return stored
+
+
+@contextmanager
+def interim_store(spark: SparkSession) -> Iterator[Store]:
+    """A ``settle`` for results that only the block needs. The checkpoints that it wrote are removed at its end."""
+    written = []
+
+    def store(frame: DataFrame) -> DataFrame:
+        stored = settle(frame)
+        written.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+        return stored
+
+    try:
+        yield store
+    finally:
+        for location in map(spark._jvm.org.apache.hadoop.fs.Path, written):
+            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
