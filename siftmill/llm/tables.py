@@ -1,7 +1,10 @@
 """The corpus tables and their declared schemas. Each is ``<folder>/<name>.parquet``, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 SCHEMAS = {
@@ -13,5 +16,12 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of a table; any others in its files are left unread."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The declared columns of a table, in their declared types; any others in its files are left unread.
+
+    Unless the session has a setting of its own, Python tasks get their rows in small batches from now on. Ten thousand
+    documents at once, the default, would take most of a worker's memory.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    declared = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name]))
+    return spark.read.parquet(f"{folder}/{name}.parquet").select(*declared)

@@ -112,7 +112,7 @@ class Vocabulary:
         if not self.is_byte_level:
             raise ValueError("Only the ids of a byte-level vocabulary stand for the bytes of a text.")
         byte_of, spelled = _byte_of_symbol(), [b""] * self.size
-        for token, index in self.tokenizer.get_vocab().items():
+        for token, index in (json.loads(self.definition)["model"]["vocab"] | self.added).items():
             spelled[index] = token.encode() if token in self.added else bytes(map(byte_of.__getitem__, token))
         return pa.array(spelled, pa.large_binary())
 
