@@ -262,7 +262,8 @@ def _tail_sums(documents: DataFrame, model: NgramModel, text_count: int) -> Data
         return pa.Table.from_batches(arrays.deal_sums(found, text_shards), arrays.PARTS_LAYOUT)
 
     questions = documents.select(_text_key().alias("key"), "text").mapInArrow(ask, arrays.PARTS)
-    sides = ((questions, F.pmod(F.hash("arrays"), F.lit(lanes))), (model.tail, every_block(F.lit(lanes))))
+    # A retried task may cut its blocks differently, so the lane depends on the partition and not on the block.
+    sides = ((questions, F.spark_partition_id() % lanes), (model.tail, every_block(F.lit(lanes))))
     task = F.col("shard") * lanes + F.col("lane")
     asked, known = (
         side.withColumn("lane", lane).withColumn("task", task).repartitionById(shards * lanes, "task").groupBy("task")
