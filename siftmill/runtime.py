@@ -79,7 +79,8 @@ def arrow_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
 
     A task measures them, by their length as JSON, and sends only nulls if they are too much.
     """
-    head, whole = frame.limit(max_rows + 1).coalesce(1), Window.partitionBy(F.spark_partition_id())
+    # One window over the bounded head, by a constant that Spark does not fold and so does not warn about.
+    head, whole = frame.limit(max_rows + 1), Window.partitionBy(F.spark_partition_id() < 0)
     size = F.sum(F.octet_length(F.to_json(F.struct("*")))).over(whole)
     fits = (F.count("*").over(whole) <= max_rows) & (size <= MAX_BROADCAST_BYTES)
     rows = head.select(F.when(fits, F.struct("*")).cast(head.schema.toNullable())).toArrow()
