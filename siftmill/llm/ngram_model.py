@@ -28,7 +28,8 @@ BOUNDARY = 1
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole numbers of this many parts of a nat, so their sums do not depend on the order of adding.
 WEIGHT_SCALE = 1 << 12
-TEXT_BYTES_PER_SHARD = 16 << 20
+TEXT_BYTES_PER_SHARD = 8 << 20
+TEXT_BYTES_PER_LANE = 16 << 20
 MODEL_ENTRIES_PER_SHARD = 1 << 18
 TEXTS_PER_SHARD = 1 << 19
 
@@ -240,7 +241,7 @@ def _tail_sums(documents: DataFrame, model: NgramModel, text_count: int) -> Data
     lanes, so the work of one task is bounded however small the model is beside the corpus.
     """
     settings, head, shards = model.settings, model.head, model.shards
-    lanes = math.ceil(max(_text_bytes(documents) / TEXT_BYTES_PER_SHARD, 1) / shards)
+    lanes = math.ceil(max(_text_bytes(documents) / TEXT_BYTES_PER_LANE, 1) / shards)
     text_shards = arrays.shard_count(documents, text_count, TEXTS_PER_SHARD)
 
     def misses(batches: Iterator[pa.RecordBatch]) -> Iterator[arrays.Entries]:

@@ -16,7 +16,7 @@ from siftmill.runtime import parallelism
 # A shard holds the keys with one remainder; ``arrays`` packs the gaps between their quotients, then each column.
 PARTS = "shard int, arrays array<array<binary>>"
 PARTS_LAYOUT = pa.schema({"shard": pa.int32(), "arrays": pa.list_(pa.list_(pa.binary()))})
-BLOCK_ENTRIES = 1 << 20
+BLOCK_BYTES = 12 << 20
 
 # Parallel int64 arrays as the rows of a matrix. The first holds the keys, which are not negative.
 Entries = np.ndarray
@@ -76,12 +76,12 @@ def read_parts(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[Entri
 
 
 def in_blocks(parts: Iterable[Entries]) -> Iterator[Entries]:
-    """The parts, put end to end in blocks of about ``BLOCK_ENTRIES``."""
+    """The parts, put end to end in blocks of about ``BLOCK_BYTES``."""
     held, size = [], 0
     for entries in parts:
         held.append(entries)
-        size += entries.shape[1]
-        if size >= BLOCK_ENTRIES:
+        size += entries.nbytes
+        if size >= BLOCK_BYTES:
             held, size = [np.concatenate(held, axis=1)], 0
             yield held.pop()
     if size:
