@@ -11,17 +11,20 @@ Links are counted and connected inside the tasks, so a dense group never turns i
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from siftmill.functions.columns import finite
 from siftmill.llm import flat_graph
 from siftmill.llm.components import connected_components
 from siftmill.llm.joins import apply_in_blocks, join_groups
+from siftmill.llm.sharing import settle
 from siftmill.llm.texts import bounds_of, find_sorted
 from siftmill.llm.vector_shards import HOME, VISITOR, matrix, overlapping_shards, unit_rows
 from siftmill.runtime import materialize, shuffle_width
@@ -123,8 +126,6 @@ def _search_shard(queries: pa.Table, shard: pa.Table, settings: GraphSearch) ->
     Two nodes may each visit the other's home. The link then belongs to the search of the smaller, so that it counts
     once, and for both ends.
     """
-    if not len(queries):
-        return FINDINGS.empty_table()
     shard = shard.sort_by("node")
     ends = [table["node"].to_numpy() for table in (queries, shard)]
     nodes, position = np.unique(np.concatenate(ends), return_inverse=True)
@@ -146,14 +147,10 @@ def _search_shard(queries: pa.Table, shard: pa.Table, settings: GraphSearch) ->
 
 def _search(nodes: DataFrame, settings: GraphSearch) -> DataFrame:
     distance = math.sqrt(2 - 2 * settings.min_cosine)
-    graph = materialize(_graph(overlapping_shards(nodes, settings.shard_size, distance, settings.reach), settings))
-
-    def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(queries, shard, settings)
-
+    graph = settle(_graph(overlapping_shards(nodes, settings.shard_size, distance, settings.reach), settings))
     queries, shards = graph.select("cell", "node", "weight", "vector", "home"), graph.where(F.col("role") != VISITOR)
-    schema = "node bigint, links bigint, partner bigint"
-    return materialize(apply_in_blocks(queries, shards, "cell", "node", settings.shard_size, search, schema))
+    search, schema = partial(_search_shard, settings=settings), from_arrow_schema(FINDINGS)
+    return settle(apply_in_blocks(queries, shards, "cell", "node", settings.shard_size, search, schema))
 
 
 def _true_links(nodes: DataFrame, settings: GraphSearch) -> DataFrame:
@@ -200,11 +197,12 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
     non-finite number. Repeated rows are copies like any others: linked, and each with a result. A null id comes after
     all others. Other columns are ignored. No rows give no rows.
     """
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     is_sound = F.forall(vector, lambda value: finite(value).isNotNull()) & F.exists(vector, lambda value: value != 0)
     point = F.when(F.col("label").isNotNull() & is_sound, F.struct("label", vector.alias("vector")))
     rows = embeddings.select("vec_id", point.alias("point"))
-    rows = materialize(rows.withColumn("digest", F.unhex(F.md5(F.col("point").cast("string")))))
+    digest = F.struct(F.xxhash64("point").alias("low"), F.xxhash64(F.size("point.vector"), "point").alias("high"))
+    rows = materialize(rows.withColumn("digest", F.when(F.col("point").isNotNull(), digest)))
     sound = rows.where(F.col("digest").isNotNull())
     copies = sound.groupBy("digest").agg(
         F.count("*").alias("weight"), F.min("vec_id").alias("first"), F.first("point").alias("point")
@@ -212,7 +210,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
     cell = F.xxhash64("point.label", F.size("point.vector")).alias("cell")
     # The checkpoint freezes the node numbers.
     node = F.monotonically_increasing_id().alias("node")
-    nodes = materialize(copies.select(cell, node, "weight", "point.vector", "digest", "first"))
+    nodes = settle(copies.select(cell, node, "weight", "point.vector", "digest", "first"))
     findings, recall = _audited_search(nodes.select("cell", "node", "weight", "vector"), settings)
     components = connected_components(findings.select(F.col("node").alias("a"), F.col("partner").alias("b")))
     linked = nodes.select("node", "first").join(components, "node")

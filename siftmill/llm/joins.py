@@ -5,8 +5,10 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from siftmill.runtime import materialize, shuffle_width
+from siftmill.runtime import broadcast_if_small, materialize, shuffle_width
 
 MAX_SALTED_KEYS = 10_000
 MIN_ROWS_PER_SALT = 100
@@ -18,21 +20,34 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def salt_counts(groups: DataFrame, key: str) -> DataFrame:
+    """The largest keys by ``size``, each with the number of ``_salts`` to spread it over, marked for broadcast.
+
+    There are at most ``MAX_SALTED_KEYS`` of them, so no other key holds more than that fraction of all rows.
+    """
+    wanted = F.least(F.ceil(F.col("size") / MIN_ROWS_PER_SALT), F.lit(shuffle_width(groups)))
+    largest = groups.where(F.col("size") > MIN_ROWS_PER_SALT).select(key, "size").orderBy(F.desc("size"), key)
+    return F.broadcast(largest.limit(MAX_SALTED_KEYS).select(key, wanted.alias("_salts")))
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``groups``, which has one row per key and counts that key's rows in ``size``.
 
-    The largest keys are salted by the column ``salt_by``. Their list is broadcast and has at most
-    ``MAX_SALTED_KEYS`` rows, so no unsalted key holds more than that fraction of all rows.
+    The largest keys are salted by the column ``salt_by``. ``groups`` is read twice, so it should be materialized.
     """
-    wanted = F.least(F.ceil(F.col("size") / MIN_ROWS_PER_SALT), F.lit(shuffle_width(rows)))
-    largest = groups.where(F.col("size") > MIN_ROWS_PER_SALT).select(key, "size").orderBy(F.desc("size"), key)
-    hot = F.broadcast(largest.limit(MAX_SALTED_KEYS).select(key, wanted.alias("_salts")))
+    hot = salt_counts(groups, key)
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
     repeated = groups.join(hot, key, "left").withColumn("_salt", every_block(salts))
     return salted.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
+def join_few_groups(rows: DataFrame, groups: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
+    """``join_groups`` for groups that are usually few: if they are measured to be, ``rows`` are not shuffled."""
+    few = broadcast_if_small(groups)
+    return join_groups(rows, materialize(groups), key, salt_by, how) if few is groups else rows.join(few, key, how)
+
+
 def every_block(blocks: Column) -> Column:
     """Repeats a row for each of the block numbers 0 to ``blocks`` - 1."""
     return F.explode(F.sequence(F.lit(0), blocks - 1))
@@ -66,7 +81,7 @@ def apply_in_blocks(
     row_id: str,
     block_size: int,
     function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: StructType,
 ) -> DataFrame:
     """Call ``function`` on blocks of about ``block_size`` rows of one key, each with all ``shared`` rows of that key.
 
@@ -76,7 +91,11 @@ def apply_in_blocks(
     blocks = F.ceil(F.col("size") / block_size)
     left = join_groups(rows, sizes, key, row_id).withColumn("_block", F.pmod(F.xxhash64(row_id, key), blocks))
     right = shared.join(sizes, key).withColumn("_block", every_block(blocks))
-    width = shuffle_width(rows)
+    width, nothing = shuffle_width(rows), to_arrow_schema(schema).empty_table()
+
+    def apply(block: pa.Table, common: pa.Table) -> pa.Table:
+        return function(block, common) if len(block) else nothing
+
     # Both sides may stem from one frame, so each gets columns of its own.
     left, right = (side.toDF(*side.columns).repartition(width, key, "_block") for side in (left, right))
-    return left.groupBy(key, "_block").cogroup(right.groupBy(key, "_block")).applyInArrow(function, schema)
+    return left.groupBy(key, "_block").cogroup(right.groupBy(key, "_block")).applyInArrow(apply, schema)

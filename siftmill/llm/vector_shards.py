@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from siftmill.llm.flat_graph import cluster_centres, squared_distances
 from siftmill.llm.joins import apply_in_blocks, join_groups
+from siftmill.llm.sharing import settle
 from siftmill.llm.texts import ODD, mix
 from siftmill.runtime import materialize
 
@@ -20,12 +21,11 @@ HOME, GUEST, VISITOR = 0, 1, 2
 MAX_BRANCHES = 64
 # A cluster's centres are fitted on a sample of about this many of its vectors for each.
 SAMPLE_PER_BRANCH = 64
-PLACED = "cell bigint, node bigint, weight bigint, vector array<double>, role int"
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """Lists of one length as the rows of a matrix."""
-    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+    """Lists of one length as the rows of a matrix in double precision."""
+    return column.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -60,16 +60,17 @@ def _split(crowded: DataFrame, shard_size: int, distance: float, reach: float) -
         return pa.table({"cell": rows["cell"][: len(centres)], "branch": range(len(centres)), "centre": list(centres)})
 
     def route(rows: pa.Table, centres: pa.Table) -> pa.Table:
-        roles = _roles(rows, matrix(centres.sort_by("branch")["centre"]), distance, reach) if len(rows) else [[]]
-        row, branch = np.nonzero(np.asarray(roles) >= 0)
+        roles = _roles(rows, matrix(centres.sort_by("branch")["centre"]), distance, reach)
+        row, branch = np.nonzero(roles >= 0)
         placed = rows.select(["cell", "node", "weight", "vector"]).take(row)
-        placed = placed.append_column("role", pa.array(np.asarray(roles, np.int32)[row, branch]))
+        placed = placed.append_column("role", pa.array(roles[row, branch], pa.int32()))
         return placed.append_column("branch", pa.array(branch))
 
     fitted = sample.select("cell", "vector", branches.alias("branches"), F.xxhash64("vector").alias("draw"))
     centres = materialize(fitted.groupBy("cell").applyInArrow(fit, "cell bigint, branch bigint, centre array<double>"))
-    rows = crowded.drop("size", "indexed")
-    routed = apply_in_blocks(rows, centres, "cell", "node", shard_size, route, f"{PLACED}, branch bigint")
+    rows = crowded.select("cell", "node", "weight", "vector", "role")
+    schema = rows.schema.toNullable().add("branch", "long")
+    routed = apply_in_blocks(rows, centres, "cell", "node", shard_size, route, schema)
     return routed.withColumn("cell", F.xxhash64("cell", "branch")).drop("branch")
 
 
@@ -85,7 +86,7 @@ def overlapping_shards(nodes: DataFrame, shard_size: int, distance: float, reach
         cells, is_crowded = materialize(pending.groupBy("cell").agg(*counts)), F.col("indexed") > shard_size
         if cells.where(is_crowded).count() == 0:
             return pending if finished is None else finished.unionByName(pending)
-        sized = materialize(join_groups(pending, cells, "cell", "node"))
+        sized = settle(join_groups(pending, cells, "cell", "node"))
         fitting = sized.where(~is_crowded).drop("size", "indexed")
         finished = fitting if finished is None else finished.unionByName(fitting)
-        pending = materialize(_split(sized.where(is_crowded), shard_size, distance, reach))
+        pending = settle(_split(sized.where(is_crowded), shard_size, distance, reach))
