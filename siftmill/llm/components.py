@@ -1,44 +1,38 @@
 """Connected components in DataFrame operations alone.
 
 Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
-The number of edges never grows, and a chain of n nodes takes about log n passes.
+An edge points from its ``high`` end to its ``low`` one. The number of edges never grows, a chain of n nodes takes
+about log n passes, and a hub's edges are salted in both steps.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftmill.runtime import materialize, shuffle_width
+from siftmill.llm.joins import join_groups, salt_counts
+from siftmill.runtime import materialize
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    """Add ``least``, the smallest ``other`` of each ``node``. A hub's edges are salted and never meet in one task."""
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(shuffle_width(edges))))
-    partial = salted.groupBy("node", "salt").agg(F.min("other").alias("least"))
-    whole = partial.withColumn("least", F.min("least").over(Window.partitionBy("node")))
-    return salted.join(whole, ["node", "salt"])
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """For each ``node``: the ``least`` of it and its neighbours, and how many of these are ``below`` and ``above``."""
+    node, is_high = F.col("node"), F.col("node") == F.col("high")
+    ends = edges.withColumn("node", F.explode(F.array("high", "low")))
+    counts = (F.count_if(is_high).alias("below"), F.count_if(~is_high).alias("above"))
+    return ends.groupBy(node).agg(F.min("low").alias("least"), *counts)
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    backward = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return edges.select(F.inline(F.array(F.struct("node", "other"), backward)))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, around: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node around it."""
-    upward = _with_least_neighbour(_both_ways(edges)).where(F.col("other") > F.col("node"))
-    return upward.select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours at the smallest of them."""
-    moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return _with_least_neighbour(edges).select(moved.alias("node"), F.col("least").alias("other")).distinct()
+    lows = around.where(F.col("above") > 0).select("node", "above", "least").toDF("low", "size", "least")
+    return join_groups(edges, lows, "low", "high").select("high", F.col("least").alias("low"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node that has a smaller neighbour has any other."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
-    return degrees.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).count() == 0
+def _small_star(edges: DataFrame, around: DataFrame) -> DataFrame:
+    """Point each node and its smaller neighbours at the smallest of them; for a hub, portion by portion."""
+    hubs = salt_counts(around.select("node", "below").toDF("high", "size"), "high")
+    portion = Window.partitionBy("high", F.pmod(F.xxhash64("low"), "_salts"))
+    gathered = edges.join(hubs, "high", "left").withColumn("least", F.min("low").over(portion))
+    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return gathered.select(moved.alias("high"), F.col("least").alias("low"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -46,11 +40,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes may be of any ordered type. Loops and links with a null end are ignored, repeated links count once.
     """
-    oriented = links.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
-    )
-    edges = materialize(oriented.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    roots = edges.select("other").distinct().select(F.col("other").alias("node"), "other")
-    return edges.unionByName(roots).withColumnRenamed("other", "root")
+    edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b")).toDF("high", "low")
+    is_unsettled = (F.col("below") > 0) & (F.col("below") + F.col("above") > 1)
+    while True:
+        edges = materialize(edges.distinct())
+        around = materialize(_neighbourhoods(edges))
+        if around.where(is_unsettled).count() == 0:
+            return around.select("node", F.col("least").alias("root"))
+        edges = _small_star(_large_star(edges, around), around)
