@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.llm.joins import every_block, join_groups
+from siftmill.llm.joins import every_block, join_few_groups
 from siftmill.runtime import materialize, shuffle_width
 
 # Given the sketches of some members, a test of one of them against others that returns those it links with.
@@ -68,7 +68,7 @@ def _links_across_blocks(members: DataFrame, linker: Linker) -> DataFrame:
     """Try the members that missed the pivot, in strips of bounded load, against every block of their group."""
     strays = F.ceil(F.sum(F.when(~F.col("anchored"), F.col("load"))))
     groups = members.groupBy("group").agg(F.count("*").alias("size"), strays.alias("strips"))
-    rows = join_groups(members, materialize(groups.where(F.col("strips") > 0)), "group", "node").withColumn(
+    rows = join_few_groups(members, groups.where(F.col("strips") > 0), "group", "node").withColumn(
         "root", F.when(F.col("anchored"), F.col("pivot")).otherwise(F.col("merged"))
     )
     targets = rows.withColumns({"probe": F.lit(False), "strip": every_block(F.col("strips"))})
@@ -90,15 +90,15 @@ def link_within_groups(members: DataFrame, linker: Linker) -> DataFrame:
         F.ceil(F.sum("load")).alias("blocks"),
         F.max(F.struct("centrality", "node"))["node"].alias("pivot"),
     )
-    groups = materialize(groups)
+    is_split = F.col("blocks") > 1
+    sized = join_few_groups(members, groups.where(is_split), "group", "node", "left").fillna({"blocks": 1, "pivot": -1})
     everywhere, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(F.pmod(F.xxhash64("node"), "blocks"))
-    placed = join_groups(members, groups, "group", "node").select(
+    placed = sized.select(
         *("group", "node", "load", "sketch", "blocks", "pivot"),
         F.col("node").alias("root"),
         F.lit(True).alias("probe"),
         F.explode(F.when(F.col("node") == F.col("pivot"), everywhere).otherwise(own)).alias("block"),
     )
-    is_split = F.col("blocks") > 1
     merged = _merge_tiles(placed, ("group", "block"), linker).where(is_split | (F.col("merged") != F.col("node")))
     merged = materialize(merged.withColumn("sketch", F.when(is_split, F.col("sketch"))))
     links = merged.select(F.col("node").alias("a"), F.col("merged").alias("b"))

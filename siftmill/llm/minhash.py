@@ -20,19 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.llm.components import connected_components
-from siftmill.llm.joins import join_groups, join_sparse, row_key, split_by_partner
+from siftmill.llm.joins import join_few_groups, join_groups, join_sparse, row_key, split_by_partner
 from siftmill.llm.linking import link_within_groups
-from siftmill.llm.texts import (
-    ODD,
-    Texts,
-    binary_runs,
-    bounds_of,
-    find_sorted,
-    mix,
-    run_sums,
-    sliced,
-    window_hashes,
-)
+from siftmill.llm.sharing import settle
+from siftmill.llm.texts import ODD, Texts, binary_runs, bounds_of, find_sorted, mix, run_sums, sliced, window_hashes
 from siftmill.runtime import materialize
 
 # A pair is passed over only if its estimate lies this many standard errors below the threshold.
@@ -161,9 +152,9 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", F.explode("buckets").alias("group"))
     counted = entries.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("content"))
     distinct = counted.where(F.col("size") > 1).groupBy("size", "content")
-    buckets = materialize(distinct.agg(F.min("group").alias("group"), F.sum("size").alias("company")))
+    buckets = settle(distinct.agg(F.min("group").alias("group"), F.sum("size").alias("company")))
     likely, _ = split_by_partner(entries, buckets, "group")
-    placed = join_groups(likely, buckets, "group", "node").groupBy("node")
+    placed = join_few_groups(likely, buckets, "group", "node").groupBy("node")
     members = placed.agg(F.collect_list("group").alias("groups"), F.sum("company").alias("centrality"))
     return members.join(nodes.select("node", "row", "n_shingles", "signature"), "node")
 
@@ -180,7 +171,8 @@ def _with_shingles(members: DataFrame, texts: DataFrame, settings: MinHash) -> D
     return fetched.mapInArrow(shingle, fetched.drop("text").schema.toNullable().add("shingles", "binary"))
 
 
-def _confirmed_links(nodes: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+def _linked_nodes(nodes: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """(node, root) for the nodes that have a confirmed link."""
     members = materialize(_bucket_members(nodes))
     by_count, by_size = F.lit(1 / settings.block_nodes), F.col("n_shingles") / settings.block_shingles
     bucketed = members.select(
@@ -197,28 +189,27 @@ def _confirmed_links(nodes: DataFrame, texts: DataFrame, settings: MinHash) -> D
         F.greatest(by_count, by_size).alias("load"),
         F.struct("signature", "shingles").alias("sketch"),
     )
-    return link_within_groups(complete, settings.confirmed)
+    return connected_components(link_within_groups(complete, settings.confirmed))
 
 
 def _components(documents: DataFrame, settings: MinHash) -> DataFrame:
     """(row, n_shingles, component_id, keeper) per document; the keeper is the first row key of its component."""
     texts = documents.select(row_key().alias("row"), "text")
-    # The checkpoint freezes the node numbers.
-    sketched = materialize(_sketch(texts, settings).withColumn("node", F.monotonically_increasing_id()))
-    precedence = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row")
+    sketched = materialize(_sketch(texts, settings))
+    first = F.min(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row")).alias("first")
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "signature", "buckets"))
     equal_sets = sketched.where(F.col("digest").isNotNull()).groupBy("digest")
-    classes = materialize(
-        equal_sets.agg(F.count("*").alias("size"), F.min("node").alias("node"), F.min(precedence).alias("first"))
-    )
-    nodes = materialize(sketched.join(classes, "node", "semi"))
-    linked = classes.join(connected_components(_confirmed_links(nodes, texts, settings)), "node")
+    numbered = {"row": F.col("first.row"), "node": F.monotonically_increasing_id()}
+    # The checkpoint freezes the node numbers.
+    classes = settle(equal_sets.agg(F.count("*").alias("size"), first, *alike).withColumns(numbered))
+    linked = settle(classes.select("node", "digest", "first").join(_linked_nodes(classes, texts, settings), "node"))
     leaders = materialize(linked.groupBy("root").agg(F.count("*").alias("size"), F.min("first").alias("leader")))
     led = join_groups(linked.select("digest", "root"), leaders, "root", "digest").select("digest", "leader")
     keeper = F.coalesce("leader", "first")["row"].alias("keeper")
     keepers = materialize(classes.join(led, "digest", "left").select("digest", "size", keeper))
-    rows = sketched.select("row", "n_shingles", "digest", "node")
+    rows = sketched.select("row", "n_shingles", "digest")
     return (
-        join_groups(rows.where(F.col("digest").isNotNull()), keepers, "digest", "node")
+        join_groups(rows.where(F.col("digest").isNotNull()), keepers, "digest", "row")
         .unionByName(rows.where(F.col("digest").isNull()).withColumn("keeper", F.col("row")), allowMissingColumns=True)
         .select("row", "n_shingles", F.col("keeper.doc_id").alias("component_id"), "keeper")
     )

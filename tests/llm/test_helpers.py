@@ -4,8 +4,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from siftmill import runtime
 from siftmill.llm import joins, sorted_arrays
 from siftmill.llm.components import connected_components
 from siftmill.llm.linking import link_within_groups
@@ -41,7 +43,10 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     assert tuples(found) == in_order(smallest_reachable({node for link in links for node in link}, links).items())
 
 
-def test_tiles_lose_no_link_when_most_members_miss_the_pivot(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_tiles_lose_no_link_when_most_members_miss_the_pivot(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
+
     def within_two(sketches):
         places = sketches.field("place").to_numpy()
         return lambda one, others: others[abs(places[others] - places[one]) <= 2]
