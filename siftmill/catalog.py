@@ -19,13 +19,14 @@ SERVICE_MODULES = (reports, service)
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    positional = [parameter.name for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY]
-    return positional == ["spark", "data"] and not function.__name__.startswith("_")
+    signature = inspect.signature(function)
+    positional = [name for name, option in signature.parameters.items() if option.kind is not option.KEYWORD_ONLY]
+    is_public = not function.__name__.startswith("_")
+    return is_public and positional == ["spark", "data"] and signature.return_annotation is DataFrame
 
 
 def jobs_in(*modules: ModuleType) -> Jobs:
-    """The public functions of a session and a data folder that the modules define."""
+    """The public functions from a session and a data folder to a DataFrame that the modules define."""
     return {
         name: member
         for module in modules
