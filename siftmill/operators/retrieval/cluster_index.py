@@ -79,7 +79,8 @@ def _train(passages: DataFrame, strategy: str, size: int, clustering: Clustering
     own = passages.where(F.col("strategy") == strategy).repartition(tasks, "chunk_id")
     features = array_to_vector(unit_vector(F.col("embedding"))).alias("features")
     cells = max(round(clustering.cell_factor * math.sqrt(size)), 2)
-    means = KMeans(k=cells, initMode="random", maxIter=clustering.passes, seed=clustering.seed)
+    # The block solver fails where copies of a vector leave fewer starting centroids than cells.
+    means = KMeans(k=cells, initMode="random", solver="row", maxIter=clustering.passes, seed=clustering.seed)
     fitted = means.fit(materialize(own.sortWithinPartitions("chunk_id").select(features)))
     centroids = unit_rows(np.array(fitted.clusterCenters()))
     per_region = math.ceil(len(centroids) / math.ceil(size / REGION_PASSAGES))

@@ -186,6 +186,11 @@ def test_approximate_search_finds_most_true_neighbours(spark, any_data, output,
     assert ClusterIndex.load(spark, output).passages.count() == len(stored)
 
 
+def test_the_cluster_index_takes_copies_and_a_collection_of_one(spark, copies):
+    found = Counter(row["query_id"] for row in rows(search.vector_search_approx(spark, copies)))
+    assert [found[query_id] for query_id in range(600, 605)] == [10, 10, 10, 1, 0]
+
+
 def test_regions_are_made_of_neighbouring_cells():
     corners = np.repeat([[9, 1], [9, -1], [-9, 1], [-9, -1]], 5, axis=0)
     centroids = np.random.default_rng(1).permutation(corners + np.linspace(0, 0.1, 20)[:, None])
