@@ -24,7 +24,7 @@ from siftmill.functions.columns import finite
 from siftmill.llm import flat_graph
 from siftmill.llm.components import connected_components
 from siftmill.llm.joins import apply_in_blocks, join_groups
-from siftmill.llm.sharing import settle
+from siftmill.llm.sharing import interim_store, settle
 from siftmill.llm.texts import bounds_of, find_sorted
 from siftmill.llm.vector_shards import HOME, VISITOR, matrix, overlapping_shards, unit_rows
 from siftmill.runtime import materialize, shuffle_width
@@ -32,6 +32,7 @@ from siftmill.runtime import materialize, shuffle_width
 SINGLE_PRECISION_SLACK = 1e-4
 MAX_WIDENINGS = 4
 MIN_SHARD_SIZE = 16
+QUERY_COLUMNS = ["node", "weight", "home", "vector"]
 FINDINGS = pa.schema({"node": pa.int64(), "links": pa.int64(), "partner": pa.int64()})
 
 
@@ -55,7 +56,7 @@ class GraphSearch:
 
 
 def _graph(placed: DataFrame, settings: GraphSearch) -> DataFrame:
-    """``placed`` with each node's ``home``, the cells it ``visits``, its united ``neighbours`` and ``is_medoid``."""
+    """One row per node: its ``home``, its ``places`` (cell, role, is_medoid) and its united ``neighbours``."""
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
@@ -72,17 +73,10 @@ def _graph(placed: DataFrame, settings: GraphSearch) -> DataFrame:
     built = indexed.repartition(shuffle_width(placed), "cell").groupBy("cell").applyInArrow(build, schema)
     visitors = placed.where(F.col("role") == VISITOR).select("cell", "node", "role")
     by_node = built.unionByName(visitors, allowMissingColumns=True).groupBy("node")
-    united = by_node.agg(
+    return by_node.agg(
         F.max(F.when(F.col("role") == HOME, F.col("cell"))).alias("home"),
-        F.collect_list("cell").alias("visits"),
+        F.collect_list(F.struct("cell", "role", "is_medoid")).alias("places"),
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
-        F.collect_list(F.when(F.col("is_medoid"), F.col("cell"))).alias("medoid_of"),
-    )
-    is_indexed = F.col("role") != VISITOR
-    return placed.join(united, "node").select(
-        *(*placed.columns, "home"),
-        *(F.when(is_indexed, F.col(name)).alias(name) for name in ("visits", "neighbours")),
-        F.array_contains("medoid_of", F.col("cell")).alias("is_medoid"),
     )
 
 
@@ -120,6 +114,13 @@ def _verified_hits(queries: pa.Table, shard: pa.Table, settings: GraphSearch) ->
         yield start + rows[verified], hits[verified]
 
 
+def _with_vectors(queries: pa.Table, shard: pa.Table) -> pa.Table:
+    """Only visitors bring their vectors; the other queries take theirs from the shard that indexes them."""
+    visitors = queries.filter(pc.is_valid(queries["vector"]))
+    residents = shard.filter(pc.is_in(shard["node"], queries["node"].combine_chunks()))
+    return pa.concat_tables([side.select(QUERY_COLUMNS) for side in (residents, visitors)], promote_options="default")
+
+
 def _search_shard(queries: pa.Table, shard: pa.Table, settings: GraphSearch) -> pa.Table:
     """The ``FINDINGS`` of one block of queries: the links that each node gains, and a node it is connected with.
 
@@ -127,6 +128,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, settings: GraphSearch) ->
     once, and for both ends.
     """
     shard = shard.sort_by("node")
+    queries = _with_vectors(queries, shard)
     ends = [table["node"].to_numpy() for table in (queries, shard)]
     nodes, position = np.unique(np.concatenate(ends), return_inverse=True)
     homes, home_number = np.unique(queries["home"].to_numpy(), return_inverse=True)
@@ -146,11 +148,19 @@ def _search_shard(queries: pa.Table, shard: pa.Table, settings: GraphSearch) ->
 
 
 def _search(nodes: DataFrame, settings: GraphSearch) -> DataFrame:
-    distance = math.sqrt(2 - 2 * settings.min_cosine)
-    graph = settle(_graph(overlapping_shards(nodes, settings.shard_size, distance, settings.reach), settings))
-    queries, shards = graph.select("cell", "node", "weight", "vector", "home"), graph.where(F.col("role") != VISITOR)
-    search, schema = partial(_search_shard, settings=settings), from_arrow_schema(FINDINGS)
-    return settle(apply_in_blocks(queries, shards, "cell", "node", settings.shard_size, search, schema))
+    """The findings of all nodes. The graph holds each vector once; it is copied only on its way to a search."""
+    spark, distance = nodes.sparkSession, math.sqrt(2 - 2 * settings.min_cosine)
+    with interim_store(spark) as store_graph:
+        with interim_store(spark) as store_shards:
+            placed = overlapping_shards(nodes, settings.shard_size, distance, settings.reach, store_shards)
+            united = store_graph(_graph(placed, settings))
+        graph = store_graph(nodes.drop("cell").join(united, "node"))
+        places = graph.select(*QUERY_COLUMNS, "neighbours", F.col("places.cell").alias("visits"), F.inline("places"))
+        is_visitor = F.col("role") == VISITOR
+        queries = places.withColumn("vector", F.when(is_visitor, F.col("vector"))).select("cell", *QUERY_COLUMNS)
+        search, schema = partial(_search_shard, settings=settings), from_arrow_schema(FINDINGS)
+        shards = places.where(~is_visitor)
+        return settle(apply_in_blocks(queries, shards, "cell", "node", settings.shard_size, search, schema))
 
 
 def _true_links(nodes: DataFrame, settings: GraphSearch) -> DataFrame:
@@ -202,9 +212,9 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
     point = F.when(F.col("label").isNotNull() & is_sound, F.struct("label", vector.alias("vector")))
     rows = embeddings.select("vec_id", point.alias("point"))
     digest = F.struct(F.xxhash64("point").alias("low"), F.xxhash64(F.size("point.vector"), "point").alias("high"))
-    rows = materialize(rows.withColumn("digest", F.when(F.col("point").isNotNull(), digest)))
-    sound = rows.where(F.col("digest").isNotNull())
-    copies = sound.groupBy("digest").agg(
+    rows, has_point = rows.withColumn("digest", F.when(F.col("point").isNotNull(), digest)), F.isnotnull("digest")
+    members = materialize(rows.select("vec_id", "digest"))
+    copies = rows.where(has_point).groupBy("digest").agg(
         F.count("*").alias("weight"), F.min("vec_id").alias("first"), F.first("point").alias("point")
     )
     cell = F.xxhash64("point.label", F.size("point.vector")).alias("cell")
@@ -220,8 +230,8 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
         .join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .select("digest", F.col("weight").alias("size"), "links", F.coalesce("leader", "first").alias("leader"))
     )
-    alone = rows.where(F.col("digest").isNull()).withColumns({"size": F.lit(1), "leader": F.col("vec_id")})
-    joined = join_groups(sound.select("vec_id", "digest"), materialize(classes), "digest", "vec_id")
+    alone = members.where(~has_point).withColumns({"size": F.lit(1), "leader": F.col("vec_id")})
+    joined = join_groups(members.where(has_point), materialize(classes), "digest", "vec_id")
     return joined.unionByName(alone, allowMissingColumns=True).select(
         "vec_id",
         (F.col("size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

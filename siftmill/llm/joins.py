@@ -89,8 +89,10 @@ def apply_in_blocks(
     """
     sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("size")).join(shared, key, "semi"))
     blocks = F.ceil(F.col("size") / block_size)
-    left = join_groups(rows, sizes, key, row_id).withColumn("_block", F.pmod(F.xxhash64(row_id, key), blocks))
-    right = shared.join(sizes, key).withColumn("_block", every_block(blocks))
+    few = broadcast_if_small(sizes)
+    sized = join_groups(rows, sizes, key, row_id) if few is sizes else rows.join(few, key)
+    left = sized.withColumn("_block", F.pmod(F.xxhash64(row_id, key), blocks))
+    right = shared.join(few, key).withColumn("_block", every_block(blocks))
     width, nothing = shuffle_width(rows), to_arrow_schema(schema).empty_table()
 
     def apply(block: pa.Table, common: pa.Table) -> pa.Table:

@@ -5,6 +5,7 @@ vector close to it. Homes and guests are indexed; all three roles search. No cen
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from siftmill.llm.flat_graph import cluster_centres, squared_distances
 from siftmill.llm.joins import apply_in_blocks, join_groups
-from siftmill.llm.sharing import settle
+from siftmill.llm.sharing import Store
 from siftmill.llm.texts import ODD, mix
-from siftmill.runtime import materialize
+from siftmill.runtime import broadcast_if_small, materialize
 
 HOME, GUEST, VISITOR = 0, 1, 2
 MAX_BRANCHES = 64
@@ -62,31 +63,36 @@ def _split(crowded: DataFrame, shard_size: int, distance: float, reach: float) -
     def route(rows: pa.Table, centres: pa.Table) -> pa.Table:
         roles = _roles(rows, matrix(centres.sort_by("branch")["centre"]), distance, reach)
         row, branch = np.nonzero(roles >= 0)
-        placed = rows.select(["cell", "node", "weight", "vector"]).take(row)
+        placed = rows.select(["cell", "node", "vector"]).take(row)
         placed = placed.append_column("role", pa.array(roles[row, branch], pa.int32()))
         return placed.append_column("branch", pa.array(branch))
 
     fitted = sample.select("cell", "vector", branches.alias("branches"), F.xxhash64("vector").alias("draw"))
     centres = materialize(fitted.groupBy("cell").applyInArrow(fit, "cell bigint, branch bigint, centre array<double>"))
-    rows = crowded.select("cell", "node", "weight", "vector", "role")
+    rows = crowded.select("cell", "node", "vector", "role")
     schema = rows.schema.toNullable().add("branch", "long")
     routed = apply_in_blocks(rows, centres, "cell", "node", shard_size, route, schema)
     return routed.withColumn("cell", F.xxhash64("cell", "branch")).drop("branch")
 
 
-def overlapping_shards(nodes: DataFrame, shard_size: int, distance: float, reach: float) -> DataFrame:
-    """Place ``nodes`` (cell, node, weight, vector) in cells that index at most ``shard_size`` vectors.
+def overlapping_shards(nodes: DataFrame, shard_size: int, distance: float, reach: float, store: Store) -> DataFrame:
+    """Place ``nodes`` (cell, node, vector) in cells that index at most ``shard_size`` vectors, each with its ``role``.
 
     Nodes of different starting cells never meet. Each node has exactly one home. It visits a cluster whose centre
     is within ``distance``, or into which a step of that length from home leads within ``reach`` standard deviations.
+    The result reads the copies of the vectors that ``store`` wrote.
     """
-    pending, finished = nodes.select("cell", "node", "weight", "vector", F.lit(HOME).alias("role")), None
+    pending, finished = nodes.select("cell", "node", "vector", F.lit(HOME).alias("role")), []
+    counts = (F.count("*").alias("size"), F.count_if(F.col("role") != VISITOR).alias("indexed"))
+    is_crowded = F.coalesce(F.col("indexed") > shard_size, F.lit(False))
     while True:
-        counts = (F.count("*").alias("size"), F.count_if(F.col("role") != VISITOR).alias("indexed"))
-        cells, is_crowded = materialize(pending.groupBy("cell").agg(*counts)), F.col("indexed") > shard_size
-        if cells.where(is_crowded).count() == 0:
-            return pending if finished is None else finished.unionByName(pending)
-        sized = settle(join_groups(pending, cells, "cell", "node"))
-        fitting = sized.where(~is_crowded).drop("size", "indexed")
-        finished = fitting if finished is None else finished.unionByName(fitting)
-        pending = settle(_split(sized.where(is_crowded), shard_size, distance, reach))
+        cells = materialize(pending.groupBy("cell").agg(*counts))
+        crowded = cells.where(is_crowded)
+        if crowded.count() == 0:
+            return reduce(DataFrame.unionByName, finished, pending)
+        if (few := broadcast_if_small(crowded)) is crowded:
+            sized = store(join_groups(pending, cells, "cell", "node"))
+        else:
+            sized = pending.join(few, "cell", "left")
+        finished.append(sized.where(~is_crowded).drop("size", "indexed"))
+        pending = store(_split(sized.where(is_crowded), shard_size, distance, reach))

@@ -1,7 +1,9 @@
 """Near-duplicate vectors against all pairs."""
 
 import numpy as np
+import pytest
 
+from siftmill import runtime
 from siftmill.llm import flat_graph
 from siftmill.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
 from siftmill.llm.jobs import find_near_vectors
@@ -33,7 +35,9 @@ def test_the_search_walks_a_whole_dense_group_and_little_else():
     assert np.sum(gaps <= 0.07) == 300 and np.isinf(gaps).sum() > 300
 
 
-def test_recall_across_shards_with_a_group_larger_than_a_shard(spark):
+@pytest.mark.parametrize("broadcast_rows", [runtime.MAX_BROADCAST_ROWS, 0], ids=["few_cells", "too_many_to_broadcast"])
+def test_recall_across_shards_with_a_group_larger_than_a_shard(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
     dice = np.random.default_rng(2)
     vectors = dice.normal(size=(1500, 32))
     vectors[:400] = vectors[0] + 0.1 * dice.normal(size=(400, 32))
