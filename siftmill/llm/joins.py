@@ -42,6 +42,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, salt_by: str, how:
     return salted.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
+def join_hot_keys(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """An inner ``join_groups`` to a ``table`` with one row per key and no sizes. ``rows`` is read twice."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
+    return join_groups(rows, materialize(sizes.join(table, key)), key, salt_by).drop("size")
+
+
 def join_few_groups(rows: DataFrame, groups: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
     """``join_groups`` for groups that are usually few: if they are measured to be, ``rows`` are not shuffled."""
     few = broadcast_if_small(groups)

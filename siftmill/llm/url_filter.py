@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.columns import constant, first_rule
 from siftmill.llm.components import connected_components
-from siftmill.llm.joins import join_groups
+from siftmill.llm.joins import join_groups, join_hot_keys
 from siftmill.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -117,19 +117,24 @@ def _alias_links(pages: DataFrame, redirects: DataFrame | None) -> DataFrame:
 
 
 def _with_longest_rule(nodes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the ``rule`` and its verdict, ``ruled``. Rules meet each host once, however many addresses it has."""
-    labels = F.split("host", r"\.")
+    """Add the ``rule`` and its verdict, ``ruled``.
+
+    An address looks up its path's prefixes of those lengths that the rules of its domains have. A domain's rules
+    are never gathered, so a block list may name millions of paths on one host.
+    """
+    labels, path = F.split("node.host", r"\."), F.col("node.path")
     domains = F.transform(labels, lambda _, index: F.array_join(F.slice(labels, index + 1, F.size(labels)), "."))
-    name = F.concat("domain", "path")
-    ranked = F.struct(F.length(name), F.col("verdict") == ALLOW, name.alias("name"), "path", "verdict")
     listed = rules.select("verdict", _ascii_lower("host").alias("domain"), "path").dropna()
-    addresses = nodes.withColumn("host", F.col("node.host"))
-    hosts = addresses.groupBy("host").agg(F.count("*").alias("size"))
-    fitting = hosts.withColumn("domain", F.explode(domains)).join(listed, "domain")
-    by_host = fitting.groupBy("host").agg(F.collect_set(ranked).alias("rules"))
-    longest = F.array_max(F.filter("rules", lambda rule: F.col("node.path").startswith(rule["path"])))
-    joined = join_groups(addresses, materialize(hosts.join(by_host, "host", "left")), "host", "node")
-    return joined.select(*nodes.columns, longest["name"].alias("rule"), longest["verdict"].alias("ruled"))
+    lengths = listed.groupBy("domain").agg(F.collect_set(F.length("path")).alias("lengths"))
+    verdict = F.max_by("verdict", F.col("verdict") == ALLOW).alias("ruled")
+    scopes = listed.groupBy(F.struct("domain", "path").alias("scope")).agg(verdict)
+    governed = join_hot_keys(nodes.select("node", F.explode(domains).alias("domain")), lengths, "domain", "node")
+    prefixes = governed.withColumn("length", F.explode("lengths")).where(F.col("length") <= F.length(path))
+    asked = prefixes.select("node", F.struct("domain", F.left(path, "length").alias("path")).alias("scope"))
+    name = F.concat("scope.domain", "scope.path")
+    ranked = F.struct(F.length(name), F.col("ruled") == ALLOW, name.alias("rule"), "ruled")
+    longest = join_hot_keys(asked, scopes, "scope", "node").groupBy("node").agg(F.max(ranked).alias("longest"))
+    return nodes.join(longest, "node", "left").select(*nodes.columns, "longest.rule", "longest.ruled")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:

@@ -67,6 +67,22 @@ def test_allow_wins_a_tie_and_unknown_verdicts_are_refused(spark):
         rule_table(spark, [Rule("deny", "test")])
 
 
+def test_a_long_list_of_paths_on_one_host(spark):
+    fields = ("if(id % 2 = 0, 'block', 'allow') verdict", "'big.test' host", "'/é' || id path")
+    rules = spark.range(200_000).selectExpr(*fields)
+    paths = ["/é7", "/é78/x", "/é199998", "/é1999990", "/é200001", "/é", ""]
+    pages = table(spark, "pages", [{"url": f"http://u{user}.big.test{path}"} for user in range(150) for path in paths])
+    assert set(tuples(judge_urls(pages, rules), "path", "rule", "verdict")) == {
+        ("/é7", "big.test/é7", "allow"),
+        ("/é78/x", "big.test/é78", "block"),
+        ("/é199998", "big.test/é199998", "block"),
+        ("/é1999990", "big.test/é199999", "allow"),
+        ("/é200001", "big.test/é20000", "block"),
+        ("/é", None, "allow"),
+        ("", None, "allow"),
+    }
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(table(spark, "pages", []), rule_table(spark, [])).collect() == []
 
