@@ -141,3 +141,20 @@ def episodes(spans: DataFrame) -> DataFrame:
             first_rule((alert == name, rule.severity) for name, rule in rules().items()).alias("severity"),
         )
     )
+
+
+def touches(first_day: int, last_day: int) -> Column:
+    """Whether an episode lies on these days or borders on them, so that their evaluations can change it."""
+    before, after = (F.timestamp_seconds(F.lit(second)) for second in (first_day * DAY - TICK, (last_day + 1) * DAY))
+    return (F.col("last_true_at") >= before) & (F.col("started_at") <= after)
+
+
+def revise_episodes(stale: DataFrame, spans: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    """The episodes that touch some days whose ``spans`` changed, given the ``stale`` ones that touched them before.
+
+    Outside those days a run is part of a stale episode, or was too short to fire and so is shorter than a day.
+    No spans further away are read.
+    """
+    ends = stale.agg(F.unix_seconds(F.min("started_at")), F.unix_seconds(F.max("last_true_at"))).first()
+    days = [first_day - 1, last_day + 1, *(second // DAY for second in ends if second is not None)]
+    return episodes(spans.where(F.col("day").between(min(days), max(days)))).where(touches(first_day, last_day))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siftmill.functions.clock import utc_day
 from siftmill.operators.service import alerts, calls, triggers
 from siftmill.runtime import output_folder
-from siftmill.sources.outputs import KeyedOutput, Output
+from siftmill.sources.outputs import KeyedOutput
 from siftmill.streaming.feeds import Feed
 from siftmill.streaming.history import RunningTotals
 
@@ -80,20 +80,24 @@ def alert_episodes_stream(
     """Keep a table of the episodes in which high latency or errors persisted, or drift was detected.
 
     Each micro-batch evaluates again only the days that its calls reach, so a late call can still
-    start, extend, split or cancel an episode.
+    start, extend, split or cancel an episode. Only the episodes that touch those days are written again.
     """
     folder = f"{output_folder(spark, output)}/alerts"
     ticks = KeyedOutput(spark, f"{folder}/ticks", ["endpoint", "tick"])
     totals = RunningTotals(folder, ticks.keys, utc_day(F.timestamp_seconds(F.col("tick") * alerts.TICK)))
     spans = KeyedOutput(spark, f"{folder}/true_spans", ["endpoint", "day"])
-    episodes = Output(spark, f"{folder}/table")
+    episodes = KeyedOutput(spark, f"{folder}/table", ["alert", "endpoint", "started_at"])
 
     def apply(new: DataFrame, batch_no: int) -> None:
         days = alerts.days_seeing(ticks.upsert(totals.add(alerts.tick_counts(new), batch_no)))
         first, last = (day or 0 for day in days.agg(F.min("day"), F.max("day")).first())
         reached = F.col("tick").between((first - 1) * alerts.TICKS_PER_DAY, (last + 1) * alerts.TICKS_PER_DAY)
         spans.upsert(alerts.true_spans(ticks.read().where(reached)).join(days, spans.keys, "semi"), clearing=days)
-        episodes.write(alerts.episodes(spans.read()))
+        if episodes.exists():
+            stale = episodes.read().where(alerts.touches(first, last))
+            episodes.upsert(alerts.revise_episodes(stale, spans.read(), first, last), clearing=stale)
+        else:
+            episodes.upsert(alerts.episodes(spans.read()))
 
     logged = _calls(spark, data, feed, "endpoint", "error_type", "duration_s", "drift")
     feed.run_once_each(logged, folder, *IDENTITY, apply)

@@ -86,6 +86,21 @@ def test_late_calls_extend_and_cancel_an_episode_across_midnight(spark, tables,
     assert episodes([call(number, at(minutes=1)) for number in range(3, 201)]) == []
 
 
+def test_a_late_call_joins_episodes_of_many_days_and_leaves_the_others_unwritten(spark, tables, output):
+    def episodes(hours):
+        calls = [call(hour, at(hours=hour), drift={"prediction": True}) for hour in hours]
+        found = rows(service.alert_episodes_stream(spark, tables.add("service_log", calls), output=output))
+        return sorted((row["started_at"], row["last_true_at"]) for row in found)
+
+    def lasting(*runs):
+        return [(at(hours=start), at(hours=end, seconds=-15)) for start, end in runs]
+
+    assert episodes([*range(108), *range(109, 240), 900]) == lasting((0, 108), (109, 240), (900, 901))
+    assert episodes([108]) == lasting((0, 240), (900, 901))
+    written = spark.read.parquet(str(max(Path(output).glob("alerts/table/output_version=*"))))
+    assert {row["started_at"] for row in rows(written)} == {at(), at(hours=109)}
+
+
 def test_a_late_detection_moves_all_later_triggers(spark, tables, output):
     def triggers(times):
         calls = [call(log_id, ts, drift={"prediction": True}) for log_id, ts in times.items()]
