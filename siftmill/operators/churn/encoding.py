@@ -1,6 +1,7 @@
 """Imputation, standard scaling and one-hot encoding of the customer features."""
 
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -14,9 +15,20 @@ from siftmill.operators.groups import exact_quantile, running_totals
 from siftmill.runtime import collect_bounded, concurrently
 
 MAX_LEVELS = 100_000
+LEVELS_PER_BUCKET = 8
 NO_FOLD = -1
 
 
+def _hash_table(levels: Sequence[str], first_slot: int) -> list[dict]:
+    """Levels and their slots in buckets by CRC-32. Spark searches a constant array or map from end to end."""
+    buckets = [{"levels": [], "slots": []} for _ in range(len(levels) // LEVELS_PER_BUCKET + 1)]
+    for slot, level in enumerate(levels, first_slot):
+        bucket = buckets[zlib.crc32(level.encode()) % len(buckets)]
+        bucket["levels"].append(level)
+        bucket["slots"].append(slot)
+    return buckets
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
     """What was fitted per feature: median, mean and deviation in ``scales``; mode and levels in ``vocabularies``.
@@ -53,14 +65,19 @@ class FeatureEncoder:
 
     def slots(self) -> Column:
         """The slot of each categorical feature's value, after filling; -1 for a value not seen in fitting."""
-        entries = [known | {"first": first} for known, first in zip(self.vocabularies, self.first_slots, strict=True)]
+        entries = [
+            {"mode": known["mode"], "buckets": _hash_table(known["levels"], first)}
+            for known, first in zip(self.vocabularies, self.first_slots, strict=True)
+        ]
 
         def slot(value: Column, known: Column) -> Column:
-            place = F.array_position(known["levels"], F.coalesce(value, known["mode"])).cast("int")
-            return F.when(place > 0, known["first"] + place - 1).otherwise(-1)
+            level, buckets = F.coalesce(value, known["mode"]), known["buckets"]
+            bucket = F.get(buckets, (F.crc32(level) % F.size(buckets)).cast("int"))
+            place = F.array_position(bucket["levels"], level).cast("int")
+            return F.coalesce(F.get(bucket["slots"], place - 1), F.lit(-1))
 
-        vocabularies = constant(entries, "array<struct<mode string, levels array<string>, first int>>")
-        return F.zip_with(F.array(*CATEGORICAL), vocabularies, slot)
+        layout = "array<struct<mode string, buckets array<struct<levels array<string>, slots array<int>>>>>"
+        return F.zip_with(F.array(*CATEGORICAL), constant(entries, layout), slot)
 
     def encode(self, customers: DataFrame) -> DataFrame:
         """Add ``numbers`` and ``slots``, the compact form in which the models read a row."""

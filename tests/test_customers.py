@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from siftmill.operators.churn.customers import EXPORT_COLUMNS, FEATURES, LEVELS, rule_failures
-from siftmill.operators.churn.encoding import fit_encoder, fit_encoders
+from siftmill.operators.churn.customers import CATEGORICAL, EXPORT_COLUMNS, FEATURES, LEVELS, rule_failures
+from siftmill.operators.churn.encoding import FeatureEncoder, fit_encoder, fit_encoders
 from siftmill.operators.churn.splitting import split
 from siftmill.plans.churn import preparation
 from siftmill.plans.churn.inputs import customers
@@ -191,6 +191,15 @@ def test_encoding_odd_columns(spark, tables):
     assert_same_rows(found, stated_rows(data, "encode_features"))
 
 
+def test_each_of_many_levels_finds_its_slot(spark):
+    many = {"mode": "é7", "levels": [f"é{number}" for number in range(50_000)]}
+    encoder = FeatureEncoder([], [many, *[{"mode": None, "levels": []}] * (len(CATEGORICAL) - 1)])
+    level = F.when(F.col("id") >= 0, F.concat(F.lit("é"), "id"))
+    found = spark.range(-1, 50_001).withColumns(dict.fromkeys(CATEGORICAL, level)).withColumn("slots", encoder.slots())
+    slots = np.array([row["slots"] for row in rows(found.select("id", "slots"), "id")])
+    assert slots[:, 0].tolist() == [11, *range(4, 50_004), -1] and (slots[:, 1:] == -1).all()
+
+
 def test_a_folds_encoder_never_sees_that_fold(spark, small_data):
     train = split(customers(spark, small_data)).where("split_name = 'train'")
     shared, alone = fit_encoders(train, range(5))[3], fit_encoder(train.where("fold <> 3"))
