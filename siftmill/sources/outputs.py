@@ -59,6 +59,10 @@ class Output:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}.")
         return self._combine(versions)
 
+    def newest_folder(self) -> str:
+        """Where the files of the last complete write lie."""
+        return f"{self.folder}/{self._versions()[0].name}"
+
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use."""
         live = {version.name for version in self._versions()}

@@ -10,24 +10,31 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.clock import utc_day
 from siftmill.runtime import collect_bounded, materialize
-from siftmill.sources.files import exists
+from siftmill.sources.files import exists, list_names
+from siftmill.sources.outputs import Output
 
-DAY, BATCH = "event_day", "micro_batch"
+DAY, SEGMENT, BATCH = "event_day", "log_segment", "micro_batch"
 MAX_DAYS_PER_BATCH = 100_000
+BATCHES_PER_SEGMENT = 64
+MIN_FILES_TO_MERGE = 8
 
 
 class DailyLog:
     """Rows that micro-batches append, in one folder per ``day``, a date.
 
     A batch that is replayed appends its rows again. It sees only those of earlier batches, and so what it saw before.
+
+    Consecutive batches share a segment of the day. Once it is closed, its small files are merged and the merged copy
+    is read instead: at four batches a minute, a day is about 150 files and not 5,760.
     """
 
     def __init__(self, folder: str, day: Column):
         self.folder, self.day = folder, F.unix_date(day).alias(DAY)
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        marked = rows.select("*", self.day, F.lit(batch_no).cast("bigint").alias(BATCH))
-        marked.hint("rebalance", DAY).write.partitionBy(DAY).parquet(self.folder, mode="append")
+        marks = (F.lit(batch_no // BATCHES_PER_SEGMENT).alias(SEGMENT), F.lit(batch_no).cast("bigint").alias(BATCH))
+        marked = rows.select("*", self.day, *marks)
+        marked.hint("rebalance", DAY).write.partitionBy(DAY, SEGMENT).parquet(self.folder, mode="append")
 
     def earlier(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """What earlier batches appended on the days of ``rows``, in the columns of ``rows`` and ``BATCH``."""
@@ -35,11 +42,24 @@ class DailyLog:
         if not exists(spark, self.folder):
             return nothing
         days = collect_bounded(rows.select(self.day).distinct(), MAX_DAYS_PER_BATCH, "days in a micro-batch")
-        folders = [folder for (day,) in days if exists(spark, folder := f"{self.folder}/{DAY}={day}")]
+        parts = (f"{DAY}={day}/{name}" for (day,) in days for name in list_names(spark, f"{self.folder}/{DAY}={day}"))
+        folders = [self._files_of(part, nothing, batch_no) for part in parts if SEGMENT in part]
         if not folders:
             return nothing
         return spark.read.schema(nothing.schema).parquet(*folders).where(F.col(BATCH) < batch_no)
 
+    def _files_of(self, segment: str, like: DataFrame, batch_no: int) -> str:
+        """The folder to read a segment from. One that is closed and has many files is merged on first use."""
+        spark, appended = like.sparkSession, f"{self.folder}/{segment}"
+        if int(segment.rpartition("=")[2]) >= batch_no // BATCHES_PER_SEGMENT:
+            return appended
+        merged = Output(spark, f"{self.folder}_merged/{segment}")
+        if not merged.exists():
+            if sum(name.endswith(".parquet") for name in list_names(spark, appended)) < MIN_FILES_TO_MERGE:
+                return appended
+            merged.write(spark.read.schema(like.schema).parquet(appended).hint("rebalance"))
+        return merged.newest_folder()
+
 
 class FirstArrivals:
     """Tells new rows from copies by their ``key``. Copies share their event ``time``, and so their day."""
