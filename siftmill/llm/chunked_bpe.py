@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from siftmill.llm.joins import join_groups, join_sparse, row_key, split_by_partner
 from siftmill.llm.sharing import settle, share
 from siftmill.llm.texts import CHARACTER_START, ODD, Texts, bounds_of, mix, sliced, utf8_bytes
-from siftmill.llm.vocabulary import Vocabulary, safe_cuts
+from siftmill.llm.vocabulary import Vocabulary
 from siftmill.runtime import materialize
 
 GEAR = mix(np.arange(1, 257, dtype=np.uint64) * ODD).astype(np.uint32)
@@ -53,7 +53,7 @@ def repair_joins(vocabulary: Vocabulary, text: bytes, ids: np.ndarray, joins: li
     safe cuts, so agreement proves the result exact and is not merely likely to.
     """
     edges = bounds_of(vocabulary.token_lengths[ids])
-    cuts = np.concatenate([[0], np.flatnonzero(safe_cuts(text)), [len(text)]])
+    cuts = np.concatenate([[0], np.flatnonzero(vocabulary.safe_cuts(text)), [len(text)]])
     parts, done = [], 0
     for join in joins:
         if join <= edges[done]:

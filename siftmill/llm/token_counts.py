@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from siftmill.llm.sharing import share
 from siftmill.llm.texts import binary_runs, bounds_of, run_sums, text_slices, utf8_bytes
-from siftmill.llm.vocabulary import Vocabulary, safe_cuts
+from siftmill.llm.vocabulary import Vocabulary
 
 MAX_REMEMBERED_SEGMENTS = 600_000
 MAX_REMEMBERED_BYTES = 48
@@ -55,7 +55,7 @@ class TokenCounter:
             self.known = dict(islice(self.known.items(), MAX_REMEMBERED_SEGMENTS // 2))
         parts = utf8_bytes(texts)
         raw, bounds = b"".join(parts), bounds_of([len(part) for part in parts])
-        cuts = np.append(safe_cuts(raw), True)
+        cuts = np.append(self.vocabulary.safe_cuts(raw), True)
         # A cut before a text's last byte was judged by the first byte of the next text.
         cuts[bounds[bounds > 0] - 1] = False
         cuts[bounds] = True

@@ -33,25 +33,11 @@ WORD_END_STEPS = [
 # The bytes that begin white space beyond ASCII in UTF-8.
 WIDE_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
 SPACE = byte_class(WHITESPACE.encode())
-NEVER_SPACE = byte_class(set(range(0x21, 256)) - WIDE_SPACE_LEADS)
+NEVER_SPACE = set(range(0x21, 256)) - WIDE_SPACE_LEADS
 LETTER = byte_class(value for value in range(128) if chr(value).isalpha())
 CLAUSE_MARK = byte_class(b".,;:!?")
 
 
-def safe_cuts(text: bytes) -> np.ndarray:
-    """Marks the bytes before which a text can be cut so that its two parts encode to the ids of the whole.
-
-    They are the last white space before a visible character, and a clause mark after a letter.
-    """
-    space, visible, letter, mark = (
-        np.frombuffer(text.translate(table), np.bool_) for table in (SPACE, NEVER_SPACE, LETTER, CLAUSE_MARK)
-    )
-    cuts = np.zeros(len(text), np.bool_)
-    cuts[:-1] = space[:-1] & visible[1:]
-    cuts[1:] |= letter[:-1] & mark[1:]
-    return cuts
-
-
 def _steps(stage: dict | None, key: str) -> list[dict]:
     steps = stage.get(key, [stage]) if stage else []
     return [{name: value for name, value in step.items() if name != "trim_offsets"} for step in steps]
@@ -77,8 +63,10 @@ class Vocabulary:
         self.is_byte_level = splitting == BYTE_LEVEL_STEPS and not normalizing and not self.word_end
         has_word_ends = splitting == WORD_END_STEPS and all(step in LOCAL_NORMALIZERS for step in normalizing)
         is_plain_bpe = model["type"] == "BPE" and not model["dropout"] and not model["continuing_subword_prefix"]
+        self.plain_start = byte_class(NEVER_SPACE - {token.encode()[0] for token in self.added})
         reaches_out = any(
-            safe_cuts(token["content"].encode()).any()
+            self.safe_cuts(token["content"].encode()).any()
+            or token["content"][-1] in WHITESPACE
             or any(token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
             for token in spec["added_tokens"]
         )
@@ -90,6 +78,19 @@ class Vocabulary:
         # If every token encodes as itself, neighbours that spell a token are always a listed merge.
         self.merges_by_id = merged == sorted(merged) and set(model["vocab"]) <= self.whole_tokens | set(self.added)
 
+    def safe_cuts(self, text: bytes) -> np.ndarray:
+        """Marks the bytes before which a text can be cut so that its two parts encode to the ids of the whole.
+
+        They are the last white space before a visible character, and a clause mark after a letter. A character that
+        may begin an added token does not count, since a run of white space before such a token stays in one piece.
+        """
+        tables = (SPACE, self.plain_start, LETTER, CLAUSE_MARK)
+        space, visible, letter, mark = (np.frombuffer(text.translate(table), np.bool_) for table in tables)
+        cuts = np.zeros(len(text), np.bool_)
+        cuts[:-1] = space[:-1] & visible[1:]
+        cuts[1:] |= letter[:-1] & mark[1:]
+        return cuts
+
     def _prove_whole_tokens(self, ids: dict[str, int]) -> frozenset[str]:
         """The pre-tokens that the merges turn into one token. Being in the vocabulary does not imply that."""
         model = Tokenizer.from_str(self.definition).model

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import example, given, settings, strategies
 
 from siftmill.llm.chunked_bpe import Chunking, decoded_text, encode_documents, repair_joins
 from siftmill.llm.jobs import count_tokens, encode_and_decode
@@ -29,6 +29,7 @@ def packed(ids: list[int]) -> bytes:
 
 @thorough
 @given(texts=strategies.lists(tricky_texts, min_size=1, max_size=4))
+@example(texts=["a\n\n<|endoftext|>"])
 def test_counts_equal_the_library(word_vocabulary, word_tokenizer, byte_vocabulary, byte_tokenizer, texts):
     for vocabulary, tokenizer in ((word_vocabulary, word_tokenizer), (byte_vocabulary, byte_tokenizer)):
         expected = [len(ids_of(tokenizer, text)) for text in texts]
@@ -37,6 +38,7 @@ def test_counts_equal_the_library(word_vocabulary, word_tokenizer, byte_vocabula
 
 @thorough
 @given(text=tricky_texts, places=strategies.sets(strategies.integers(1, 60)))
+@example(text="the\x0bZ<=\n\n<|endoftext|>", places={3, 6, 12, 15})
 def test_joins_anywhere_are_repaired(byte_vocabulary, byte_tokenizer, text, places):
     edges = [0, *sorted(place for place in places if place < len(text)), len(text)]
     apart = np.concatenate([byte_vocabulary.encode(text[start:end]) for start, end in pairwise(edges)])
