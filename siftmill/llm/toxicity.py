@@ -3,6 +3,9 @@
 A sentence's probability is logistic in the words and word beginnings that it holds. The document's is their
 noisy-or, 1 - prod(1 - p), so labels of whole documents are enough to learn which sentences offend. Weights are
 never negative: harmless words around an insult cannot talk it away.
+
+In fitting, every sentence has a small background chance, which accounts for labels that no known word explains.
+Scores leave it out, or a harmless text would become toxic by its length alone.
 """
 
 from collections.abc import Iterator
@@ -92,8 +95,9 @@ class ToxicityModel:
         sentences = Sentences(column)
         holder, feature = sentences.holding(self.features)
         logits = self.bias + np.bincount(holder, self.weights[feature], len(sentences.starts))
-        scores = -np.expm1(-run_sums(np.logaddexp(0, logits), sentences.bounds))
-        text, chances = owners(sentences.bounds), sigmoid(logits)
+        hazards = np.logaddexp(0, logits) - np.logaddexp(0, self.bias)
+        scores = -np.expm1(-run_sums(hazards, sentences.bounds))
+        text, chances = owners(sentences.bounds), -np.expm1(-hazards)
         worst = np.zeros(len(column))
         np.maximum.at(worst, text, chances)
         blamed = np.flatnonzero((scores[text] >= threshold) & (chances >= np.minimum(worst[text], threshold)))

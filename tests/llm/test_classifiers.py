@@ -57,6 +57,14 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, toxicity):
     assert whole == pytest.approx(1 - np.prod(1 - np.array(parts)))
 
 
+def test_length_alone_makes_no_text_toxic(spark, toxicity):
+    harmless = "Ka lo mi.\n" * 200_000
+    scored = with_toxicity(documents(spark, enumerate([harmless, f"{harmless}Ka {INSULTS[0]}."])), toxicity)
+    clean, toxic = (row["toxicity"] for row in rows(scored.select("doc_id", "toxicity"), "doc_id"))
+    assert clean["score"] < 0.01 and toxic["score"] > 0.5
+    assert [found["start"] for found in toxic["offending"]] == [len(harmless)]
+
+
 def test_toxicity_of_odd_rows(spark, toxicity):
     pairs = with_odd_rows([insulting(800), prose(801, 300_000)])
     found = rows(with_toxicity(documents(spark, pairs), toxicity))
