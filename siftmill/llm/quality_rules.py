@@ -3,24 +3,37 @@
 A text far above its language's usual perplexity is noise; one far below it is a template or a loop.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.llm.joins import join_groups
 from siftmill.llm.ngram_model import NgramModel, perplexities
-from siftmill.llm.texts import CHARACTER_START, NOT_SPACE, Texts, byte_class, in_repeated_window, run_sums, text_slices
+from siftmill.llm.texts import (
+    CHARACTER_START,
+    NOT_SPACE,
+    Texts,
+    bounds_of,
+    byte_class,
+    in_repeated_window,
+    run_sums,
+    text_slices,
+)
 from siftmill.runtime import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+LIMITS = ("min_perplexity", "max_perplexity")
 SYMBOL = byte_class(b"#*$%&|<>")
 REPEAT_WIDTH = 3
 # Quartiles are taken on steps of one percent of perplexity, so a language has a few thousand rows at most.
 STEPS_PER_NAT = 100
+# High scores that more than this share of a language's distinct texts have are usual for it.
+MAX_NOISE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -59,25 +72,49 @@ def _counts(column: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(counts, COUNTS)
 
 
+def _fences(steps: np.ndarray, texts: np.ndarray, share: float, rules: QualityRules) -> tuple[float, float]:
+    """The fences of the highest-scoring body of texts that is more than ``share`` of an ascending histogram.
+
+    The body grows downwards from the top until the next step lies under its own lower fence. What scores lower
+    still has no part in its quartiles, and so cannot widen the fences.
+    """
+    bounds = bounds_of(texts)
+    sizes = bounds[-1] - bounds[:-1]
+    lower, upper = (steps[np.searchsorted(bounds[1:], bounds[:-1] + part * sizes)] for part in (0.25, 0.75))
+    reach = rules.ranges * np.maximum(upper - lower, rules.min_range)
+    first_inside = np.searchsorted(steps, lower - reach)
+    is_whole = first_inside >= np.arange(len(steps))
+    body = np.flatnonzero(is_whole & (sizes[first_inside] > share * bounds[-1]) & (sizes >= rules.min_documents))[-1]
+    return lower[body] - reach[body], upper[body] + reach[body]
+
+
+def _band(histogram: pa.StructArray, rules: QualityRules) -> tuple[float | None, float | None]:
+    steps, texts = (field.to_numpy() for field in histogram.flatten())
+    if texts.sum() < max(rules.min_documents, 1):
+        return None, None
+    shares = np.array([rules.copied_share, 0.25, 0.75])
+    copied, lower, upper = steps[np.searchsorted(texts.cumsum(), shares * texts.sum())]
+    spread = max(upper - lower, rules.min_range)
+    lowest = min(lower - rules.ranges * spread, copied - spread)
+    _, highest = _fences(steps, texts, MAX_NOISE_SHARE, rules)
+    return math.exp(lowest), math.exp(highest)
+
+
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """(language, size, min_perplexity, max_perplexity), from all texts that pass the counts."""
+    """(language, size, min_perplexity, max_perplexity), from all distinct texts that pass the counts."""
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in LIMITS))
+    def band(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        layout = pa.struct(dict.fromkeys(LIMITS, pa.float64()))
+        for histograms in batches:
+            yield pa.array([_band(histogram.values, rules) for histogram in histograms], layout)
+
     step = F.when(~F.col("base_failed"), F.round(F.log("perplexity") * STEPS_PER_NAT) / STEPS_PER_NAT).alias("step")
-    passing = F.when(F.col("step").isNotNull(), F.col("count"))
-    language = Window.partitionBy("language")
-    steps = scored.groupBy("language", step).count()
-    steps = steps.withColumns(
-        {"so_far": F.sum(passing).over(language.orderBy("step")), "passing": F.sum(passing).over(language)}
-    )
-    copied, lower, upper = (
-        F.min(F.when(F.col("so_far") >= F.col("passing") * share, F.col("step")))
-        for share in (rules.copied_share, 0.25, 0.75)
-    )
-    spread = F.when(F.max("passing") >= rules.min_documents, F.greatest(upper - lower, F.lit(rules.min_range)))
-    return steps.groupBy("language").agg(
-        F.sum("count").alias("size"),
-        F.exp(F.least(lower - rules.ranges * spread, copied - spread)).alias("min_perplexity"),
-        F.exp(upper + rules.ranges * spread).alias("max_perplexity"),
-    )
+    copies = scored.groupBy("language", step, "text_hash").count()
+    steps = copies.groupBy("language", "step").agg(F.count("*").alias("texts"), F.sum("count").alias("size"))
+    histogram = F.array_sort(F.collect_list(F.when(F.isnotnull("step"), F.struct("step", "texts"))))
+    languages = steps.groupBy("language").agg(F.sum("size").alias("size"), histogram.alias("histogram"))
+    return languages.withColumn("band", band("histogram")).select("language", "size", "band.*")
 
 
 def apply_quality_rules(documents: DataFrame, model: NgramModel, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -88,8 +125,8 @@ def apply_quality_rules(documents: DataFrame, model: NgramModel, rules: QualityR
     words in three-word windows that the text holds twice. Too few words or too many repeated ones fail the base.
     Any other document is kept if its perplexity under ``model`` lies in the band of its ``lang``, ends included.
 
-    A null or empty text has no words and fails. Null is a language of its own. Each repeated row gets a result and
-    counts towards the band; a null id is carried along. Other columns are ignored. No rows give no rows.
+    A null or empty text has no words and fails. Null is a language of its own. Each repeated row gets a result, but
+    a text counts once towards its band; a null id is carried along. Other columns are ignored. No rows give no rows.
     """
 
     @F.arrow_udf(", ".join(f"{name} bigint" for name in COUNTS))
@@ -97,7 +134,8 @@ def apply_quality_rules(documents: DataFrame, model: NgramModel, rules: QualityR
         for texts in batches:
             yield pa.concat_arrays([_counts(texts[part]) for part in text_slices(texts)])
 
-    carried = F.struct("doc_id", F.struct("lang").alias("language"), count("text").alias("counts"))
+    language, text_hash = F.struct("lang").alias("language"), F.xxhash64("text").alias("text_hash")
+    carried = F.struct("doc_id", language, text_hash, count("text").alias("counts"))
     words = F.col("counts.n_words")
     failed = (words < rules.min_words) | (100 * F.col("counts.n_repeat_words") > rules.max_repeat_percent * words)
     scored = materialize(perplexities(documents, model, carried).withColumn("base_failed", failed))

@@ -55,6 +55,20 @@ def plain_counts(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def noise(seed: int) -> str:
+    """Deliberate gibberish, made up for the tests."""
+    return " ".join(f"n{number}" for number in random.Random(seed).sample(range(10**6), 60))
+
+
+def kept_of_each(spark, **kinds: list[str]) -> dict[str, int]:
+    """How many texts of each kind are kept when together they are one language."""
+    named = [(kind, text) for kind, texts in kinds.items() for text in texts]
+    corpus = documents(spark, enumerate(text for _, text in named))
+    found = by_key(apply_quality_rules(corpus, fit_ngram_model(corpus)), "doc_id", "kept")
+    kept = Counter(kind for number, (kind, _) in enumerate(named) if found[number])
+    return {kind: kept[kind] for kind in kinds}
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert discounts(100, 50, 20, 10) == pytest.approx((0.5, 1.4, 2.0))
     assert discounts(100, 0, 20, 10) == discounts(100, 1, 90, 1) == (0.5, 1.0, 1.5)
@@ -90,9 +104,6 @@ def test_counts_of_odd_rows_and_at_the_limits(spark):
 
 
 def test_each_language_has_its_own_two_limits(spark):
-    def noise(seed: int) -> str:
-        return " ".join(f"n{number}" for number in random.Random(seed).sample(range(10**6), 60))
-
     template = " ".join(f"t{number}" for number in range(60))
     kinds = [("plain", prose(seed, 120), True) for seed in range(600)]
     kinds += [(None, noise(seed), True) for seed in range(20)]
@@ -103,6 +114,14 @@ def test_each_language_has_its_own_two_limits(spark):
     assert found == {number: kept for number, (*_, kept) in enumerate(kinds)}
 
 
+@pytest.mark.parametrize(("ending", "count"), [("", 310), (" v{}", 310), ("", 6000), (" v{}", 1200)])
+def test_noise_is_rejected_beside_many_exact_or_near_copies(spark, ending, count):
+    clean = [prose(seed, 120) for seed in range(600)]
+    copies = [clean[0] + ending.format(number) for number in range(count)]
+    kept = kept_of_each(spark, clean=clean, copies=copies, noise=[noise(seed) for seed in range(20)])
+    assert (kept["clean"] >= 599, kept["noise"]) == (True, 0)
+
+
 def test_no_documents(spark):
     corpus = documents(spark, [])
     assert apply_quality_rules(corpus, fit_ngram_model(corpus)).collect() == []
