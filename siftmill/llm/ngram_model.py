@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.llm import sorted_arrays as arrays
-from siftmill.llm.joins import every_block, join_groups
+from siftmill.llm.joins import every_block, join_groups, join_sparse, split_by_partner
 from siftmill.llm.sharing import Store, interim_store, settle
-from siftmill.llm.texts import Texts, find_sorted, owners, run_sums, sliced, text_slices
+from siftmill.llm.texts import Texts, bounds_of, find_sorted, owners, run_sums, sliced, text_slices, window_hashes
 from siftmill.runtime import materialize
 
 BOUNDARY = 1
@@ -32,6 +32,7 @@ TEXT_BYTES_PER_SHARD = 8 << 20
 TEXT_BYTES_PER_LANE = 16 << 20
 MODEL_ENTRIES_PER_SHARD = 1 << 18
 TEXTS_PER_SHARD = 1 << 19
+PASSAGE_WORDS, SKETCH_BINS = 5, 16
 
 
 @dataclass(frozen=True)
@@ -41,12 +42,17 @@ class NgramSettings:
     All n-grams are counted and shape the discounts and contexts. Those seen fewer than ``min_count`` times then give
     their mass to the backoff, so that a text cannot vouch for itself. Up to ``head_entries`` of the most frequent are
     broadcast and the rest are looked up in their shards, which changes no score.
+
+    Near copies are revisions of one text while there are at most ``max_revisions`` of them and they are at most
+    ``max_revision_share`` of the distinct texts. More are a template.
     """
 
     order: int = 2
     word_bits: int = 20
     min_count: int = 5
     head_entries: int = 1 << 17
+    max_revisions: int = 100
+    max_revision_share: float = 0.01
 
     def __post_init__(self):
         if self.order < 2 or self.order * self.word_bits > 63:
@@ -89,6 +95,50 @@ def _text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def _sketches(column: pa.Array) -> pa.ListArray:
+    """For each text, the smallest hash of a passage in each bin that has one. Near copies share most of them."""
+    texts, empty = Texts(column), np.iinfo(np.int64).max
+    words = texts.words()
+    passages, text = window_hashes(texts.hashes(words), PASSAGE_WORDS).view(np.int64), owners(words.bounds)
+    inside = np.flatnonzero(text[: len(passages)] == text[PASSAGE_WORDS - 1 :])
+    smallest = np.full((len(column), SKETCH_BINS), empty)
+    np.minimum.at(smallest.reshape(-1), text[inside] * SKETCH_BINS + passages[inside] % SKETCH_BINS, passages[inside])
+    filled = smallest != empty
+    return pa.ListArray.from_arrays(pa.array(bounds_of(filled.sum(axis=1)), pa.int32()), smallest[filled])
+
+
+def _repeats(texts: DataFrame, settings: NgramSettings, store: Store) -> DataFrame:
+    """(key, is_revision) of the texts that have copies or are revisions of a text with a smaller key."""
+
+    @F.arrow_udf("array<bigint>")
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            yield pa.concat_arrays([_sketches(column[part]) for part in text_slices(column)])
+
+    sketched = texts.select("key", sketch("text").alias("sketch"))
+    distinct = store(sketched.groupBy("key").agg(F.count("*").alias("copies"), F.first("sketch").alias("sketch")))
+    most = min(settings.max_revisions, settings.max_revision_share * distinct.count())
+    passages = distinct.select("key", F.size("sketch").alias("bins"), F.explode("sketch").alias("passage"))
+    holders = passages.groupBy("passage").agg(F.count("*").alias("holders"), F.min("key").alias("original"))
+    shared = store(holders.where(F.col("holders").between(2, most)))
+    borrowed = join_sparse(passages, shared, "passage").where(F.col("key") > F.col("original"))
+    # Texts that share half of their passages agree in a third of the bins; a quarter allows for chance.
+    revisions = borrowed.groupBy("key", "bins", "original").count().where(4 * F.col("count") >= F.col("bins"))
+    copied = distinct.where(F.col("copies") > 1).select("key", F.lit(False).alias("is_revision"))
+    repeats = copied.unionByName(revisions.select("key", F.lit(True).alias("is_revision")))
+    return repeats.groupBy("key").agg(F.max("is_revision").alias("is_revision"))
+
+
+def _original_texts(documents: DataFrame, settings: NgramSettings, store: Store) -> DataFrame:
+    """Each ``text`` once, without its revisions. Only those that may be repeated are shuffled."""
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("key", _text_key())
+    with interim_store(documents.sparkSession) as store_sketches:
+        repeats = store(_repeats(texts, settings, store_sketches))
+    likely, alone = split_by_partner(texts, repeats, "key")
+    originals = likely.distinct().join(repeats.where("is_revision"), "key", "anti")
+    return alone.unionByName(originals).select("text")
+
+
 def _count_longest(documents: DataFrame, settings: NgramSettings, shards: int) -> DataFrame:
     """Sorted arrays of how often each n-gram of the highest order was seen."""
 
@@ -143,10 +193,10 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
 def _discounted_levels(documents: DataFrame, settings: NgramSettings, store: Store) -> tuple[list[DataFrame], int]:
     """Rows (key, seen, total, mass) of the kept n-grams from single words up, and the sum of all word counts."""
     shards = arrays.shard_count(documents, _text_bytes(documents), TEXT_BYTES_PER_SHARD)
-    levels = []
+    levels, texts = [], _original_texts(documents, settings, store)
     for length in range(settings.order, 0, -1):
         if length == settings.order:
-            level = store(_count_longest(documents, settings, shards))
+            level = store(_count_longest(texts, settings, shards))
             rows = arrays.as_rows(level, shards, ["seen"], settings.min_count)
             rows = rows.withColumns({"total": F.lit(0), "count": F.col("seen")})
         else:
@@ -203,6 +253,9 @@ def _to_shards(rows: DataFrame, shards: int) -> DataFrame:
 def fit_ngram_model(documents: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramModel:
     """Count the n-grams of every whole ``text`` and estimate the model. Null texts are empty.
 
+    A text counts once with all its copies and revisions, so that they do not make it look like a template. A revision
+    shares about half of its passages or more with the text. Every variant of a template counts.
+
     Words are runs of anything but ASCII white space, with A-Z in lower case. No rows give the uniform model.
     """
     with interim_store(documents.sparkSession) as store:

@@ -32,8 +32,8 @@ SYMBOL = byte_class(b"#*$%&|<>")
 REPEAT_WIDTH = 3
 # Quartiles are taken on steps of one percent of perplexity, so a language has a few thousand rows at most.
 STEPS_PER_NAT = 100
-# High scores that more than this share of a language's distinct texts have are usual for it.
-MAX_NOISE_SHARE = 0.25
+# High or low scores that more than these shares of a language's distinct texts have are usual for it.
+MAX_NOISE_SHARE, MAX_TEMPLATE_SHARE = 0.25, 0.5
 
 
 @dataclass(frozen=True)
@@ -42,15 +42,14 @@ class QualityRules:
 
     A band reaches ``ranges`` interquartile ranges of log perplexity beyond the language's quartiles, where a range
     counts as ``min_range`` nats at least. Unlike fixed percentiles, that rejects nothing in a language whose texts
-    are all alike. A good text with many copies is easy to predict too, so the band also reaches one range below the
-    quantile ``copied_share``. A language with fewer than ``min_documents`` texts has no band.
+    are all alike. The quartiles count each distinct text once and leave out those far below the rest. A language
+    with fewer than ``min_documents`` distinct texts has no band.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     ranges: float = 3.0
     min_range: float = 0.25
-    copied_share: float = 0.01
     min_documents: int = 10
 
 
@@ -92,10 +91,7 @@ def _band(histogram: pa.StructArray, rules: QualityRules) -> tuple[float | None,
     steps, texts = (field.to_numpy() for field in histogram.flatten())
     if texts.sum() < max(rules.min_documents, 1):
         return None, None
-    shares = np.array([rules.copied_share, 0.25, 0.75])
-    copied, lower, upper = steps[np.searchsorted(texts.cumsum(), shares * texts.sum())]
-    spread = max(upper - lower, rules.min_range)
-    lowest = min(lower - rules.ranges * spread, copied - spread)
+    lowest, _ = _fences(steps, texts, MAX_TEMPLATE_SHARE, rules)
     _, highest = _fences(steps, texts, MAX_NOISE_SHARE, rules)
     return math.exp(lowest), math.exp(highest)
 

@@ -17,7 +17,7 @@ from tests.support import by_key, table_rows
 class PlainKneserNey:
     def __init__(self, texts: list[str], settings: NgramSettings):
         self.settings = settings
-        longest = Counter(gram for text in texts for gram in self.grams(text))
+        longest = Counter(gram for text in set(texts) for gram in self.grams(text))
         self.counts, seen = {settings.order: longest}, Counter(longest)
         for length in range(settings.order - 1, 0, -1):
             self.counts[length] = Counter(gram[1:] for gram in self.counts[length + 1])
@@ -122,6 +122,30 @@ def test_noise_is_rejected_beside_many_exact_or_near_copies(spark, ending, count
     assert (kept["clean"] >= 599, kept["noise"]) == (True, 0)
 
 
+@pytest.mark.parametrize("percent", [5, 30, 45])
+def test_variants_of_a_common_template_are_rejected(spark, percent):
+    # A form letter made up for the test, with one word that varies.
+    template = " ".join(f"t{number}" for number in range(60))
+    variants = [f"{template} v{number}" for number in range(math.ceil(600 * percent / (100 - percent)))]
+    clean = [prose(seed, 120) for seed in range(600)]
+    assert kept_of_each(spark, clean=clean, variants=variants) == {"clean": 600, "variants": 0}
+
+
+def test_a_few_revisions_of_a_good_text_are_no_template(spark):
+    clean = [prose(seed, 120) for seed in range(1500)]
+    revisions = [f"{clean[0]} v{number}" for number in range(12)]
+    assert kept_of_each(spark, clean=clean, revisions=revisions) == {"clean": 1500, "revisions": 12}
+
+
+def test_copies_of_a_text_change_no_score_and_no_band(spark):
+    def judged(texts: list[str]) -> set[tuple]:
+        corpus = documents(spark, enumerate(texts))
+        return set(tuples(apply_quality_rules(corpus, fit_ngram_model(corpus)).drop("doc_id")))
+
+    clean = [prose(seed, 120) for seed in range(100)]
+    assert judged(clean + clean[:1] * 500) == judged(clean)
+
+
 def test_no_documents(spark):
     corpus = documents(spark, [])
     assert apply_quality_rules(corpus, fit_ngram_model(corpus)).collect() == []
