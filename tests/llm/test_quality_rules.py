@@ -4,12 +4,14 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from siftmill.llm.jobs import check_quality_rules
 from siftmill.llm.ngram_model import NgramSettings, discounts, fit_ngram_model, perplexities
 from siftmill.llm.quality_rules import COUNTS, apply_quality_rules
+from siftmill.llm.tables import DOCUMENT_COLUMNS
 from tests.llm.support import ascii_lower, documents, in_order, prose, table, tuples, with_odd_rows, words_of
 from tests.support import by_key, table_rows
 
@@ -157,3 +159,16 @@ def test_the_job_keeps_good_documents(spark, data):
         assert tuple(found[row["doc_id"]][name] for name in (*COUNTS, "base_failed")) == plain_counts(row["text"])
     good = [found[row["doc_id"]] for row in table_rows(data, "labels") if row["quality"]]
     assert sum(row["kept"] for row in good) >= 0.97 * sum(not row["base_failed"] for row in good)
+
+
+def test_the_job_does_not_take_a_rare_word_for_a_common_one(spark, tmp_path):
+    words = [f"w{number}" for number in range(5000)]
+    keys, bounds = NgramSettings(word_bits=20).ngrams(pa.array(words))
+    classes = defaultdict(list)
+    for word, key in zip(words, keys[bounds[:-1]]):
+        classes[key].append(word)
+    common, rare, *_ = max(classes.values(), key=len)
+    texts = [rare, "unheard", *(f"{common} {prose(seed, 20)} {common}" for seed in range(30))]
+    documents(spark, enumerate(texts)).select(*DOCUMENT_COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_key(check_quality_rules(spark, str(tmp_path)), "doc_id", "perplexity")
+    assert found[0] == found[1]
