@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,6 +31,9 @@ from siftmill.runtime import materialize, shuffle_width
 
 SINGLE_PRECISION_SLACK = 1e-4
 MAX_WIDENINGS = 4
+# A sample that meets fewer groups of linked vectors than this is drawn again, up to so many times as large.
+AUDITED_GROUPS, MAX_AUDIT_GROWTH = 200, 16
+AUDIT_BLOCK_ROWS = 1024
 MIN_SHARD_SIZE = 16
 QUERY_COLUMNS = ["node", "weight", "home", "vector"]
 FINDINGS = pa.schema({"node": pa.int64(), "links": pa.int64(), "partner": pa.int64()})
@@ -163,9 +166,9 @@ def _search(nodes: DataFrame, settings: GraphSearch) -> DataFrame:
         return settle(apply_in_blocks(queries, shards, "cell", "node", settings.shard_size, search, schema))
 
 
-def _true_links(nodes: DataFrame, settings: GraphSearch) -> DataFrame:
-    """(node, expected): the links of ``audit_queries`` nodes, by brute force against all nodes."""
-    chosen = nodes.orderBy(F.xxhash64("vector", "cell")).limit(settings.audit_queries).toArrow()
+def _true_links(nodes: DataFrame, size: int, settings: GraphSearch) -> DataFrame:
+    """(node, expected) for those of ``size`` sampled nodes that have links, by brute force against all nodes."""
+    chosen = nodes.orderBy(F.xxhash64("vector", "cell")).limit(size).toArrow()
     by_cell = {cell: chosen.filter(pc.field("cell") == cell) for cell in set(chosen["cell"].to_pylist())}
     sample = nodes.sparkSession.sparkContext.broadcast(
         {cell: (rows["node"].to_numpy(), unit_rows(matrix(rows["vector"]))) for cell, rows in by_cell.items()}
@@ -175,22 +178,51 @@ def _true_links(nodes: DataFrame, settings: GraphSearch) -> DataFrame:
         for batch in (part for whole in batches for part in pa.table(whole).to_batches(settings.shard_size)):
             for cell in sample.value.keys() & batch["cell"].to_pylist():
                 rows, (asking, queries) = pa.table(batch).filter(pc.field("cell") == cell), sample.value[cell]
-                linked = queries @ unit_rows(matrix(rows["vector"])).T >= settings.min_cosine
-                linked &= asking[:, None] != rows["node"].to_numpy()
-                yield pa.RecordBatch.from_pydict({"node": asking, "links": linked @ rows["weight"].to_numpy()})
+                units, weights = unit_rows(matrix(rows["vector"])), rows["weight"].to_numpy()
+                for start in range(0, len(asking), AUDIT_BLOCK_ROWS):
+                    block = slice(start, start + AUDIT_BLOCK_ROWS)
+                    linked = queries[block] @ units.T >= settings.min_cosine
+                    linked &= asking[block, None] != rows["node"].to_numpy()
+                    hit = linked.any(axis=1)
+                    yield pa.RecordBatch.from_pydict({"node": asking[block][hit], "links": linked[hit] @ weights})
 
     counts = nodes.mapInArrow(count, "node bigint, links bigint")
-    return counts.groupBy("node").agg(F.sum("links").alias("expected"))
+    return materialize(counts.groupBy("node").agg(F.sum("links").alias("expected")))
+
+
+def _group_share() -> Column:
+    """The part that an audited node is of itself and its partners, so that a group of any size adds up to one."""
+    return 1 / (F.col("expected") + 1)
+
+
+def _audit_sample(nodes: DataFrame, settings: GraphSearch) -> DataFrame:
+    """The ``_true_links`` of ``audit_queries`` nodes, or of more where links are rare or lie in a few large groups."""
+    audited = _true_links(nodes, settings.audit_queries, settings)
+    groups = audited.agg(F.sum(_group_share())).first()[0] or 0
+    if groups >= AUDITED_GROUPS or nodes.count() <= settings.audit_queries:
+        return audited
+    growth = min(math.ceil(AUDITED_GROUPS / max(groups, 1)), MAX_AUDIT_GROWTH)
+    return _true_links(nodes, growth * settings.audit_queries, settings)
+
+
+def _recall(findings: DataFrame, audited: DataFrame) -> float:
+    """The share of their links that audited nodes found: the lowest of its means per node, per group and per link.
+
+    A dense group is easy to find and may hold most links and most linked nodes, but it is only one of the groups.
+    """
+    found = findings.join(F.broadcast(audited), "node", "semi").groupBy("node").agg(F.sum("links").alias("links"))
+    share = F.coalesce("links", F.lit(0)) / F.col("expected")
+    means = (F.sum(weight * share) / F.sum(weight) for weight in (F.lit(1), _group_share(), F.col("expected")))
+    return audited.join(F.broadcast(found), "node", "left").agg(F.least(*means, F.lit(1.0))).first()[0]
 
 
 def _audited_search(nodes: DataFrame, settings: GraphSearch) -> tuple[DataFrame, float]:
     """The findings and their recall. Every found link is verified, so counts alone tell how many were missed."""
-    audited = materialize(_true_links(nodes, settings))
-    expected = audited.agg(F.sum("expected")).first()[0]
+    audited = _audit_sample(nodes, settings)
     for _ in range(MAX_WIDENINGS + 1):
         findings = _search(nodes, settings)
-        found = findings.join(F.broadcast(audited), "node").agg(F.sum("links")).first()[0] or 0
-        recall = found / expected if expected else 1.0
+        # Rounded, so that the order of adding does not show.
+        recall = round(_recall(findings, audited), 9)
         if recall >= settings.min_recall:
             return findings, recall
         settings = replace(settings, beam=2 * settings.beam, reach=2 * settings.reach)

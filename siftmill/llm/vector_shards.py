@@ -44,7 +44,7 @@ def _roles(rows: pa.Table, centres: np.ndarray, distance: float, reach: float) -
     # A step of this length in a random direction moves about length / sqrt(dimensions) towards any one border.
     apart = np.sqrt(np.maximum(squared_distances(centres, centres), 0))[nearest]
     near_border = squared - squared[order, nearest, None] <= 2 * apart * reach * distance / math.sqrt(units.shape[1])
-    roles = np.where(near_border & (role == HOME)[:, None] | (squared <= distance**2), VISITOR, -1)
+    roles = np.where(near_border | (squared <= distance**2), VISITOR, -1)
     roles[order[role == HOME], second[role == HOME]] = GUEST
     roles[order, nearest] = role
     return roles
@@ -79,7 +79,8 @@ def overlapping_shards(nodes: DataFrame, shard_size: int, distance: float, reach
     """Place ``nodes`` (cell, node, vector) in cells that index at most ``shard_size`` vectors, each with its ``role``.
 
     Nodes of different starting cells never meet. Each node has exactly one home. It visits a cluster whose centre
-    is within ``distance``, or into which a step of that length from home leads within ``reach`` standard deviations.
+    is within ``distance``, or into which a step of that length leads within ``reach`` standard deviations. That holds
+    at every split and in every role, since a partner may lie across a border inside a cluster that it only visits.
     The result reads the copies of the vectors that ``store`` wrote.
     """
     pending, finished = nodes.select("cell", "node", "vector", F.lit(HOME).alias("role")), []

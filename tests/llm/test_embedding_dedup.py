@@ -1,13 +1,15 @@
 """Near-duplicate vectors against all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from siftmill import runtime
-from siftmill.llm import flat_graph
+from siftmill.llm import flat_graph, vector_shards
 from siftmill.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
 from siftmill.llm.jobs import find_near_vectors
-from siftmill.llm.vector_shards import unit_rows
+from siftmill.llm.sharing import settle
+from siftmill.llm.vector_shards import GUEST, HOME, VISITOR, overlapping_shards, unit_rows
 from tests.llm.support import in_order, smallest_reachable, table, tuples
 from tests.support import rows, table_rows
 
@@ -16,6 +18,13 @@ def embeddings(spark, triples):
     return table(spark, "embeddings", [dict(zip(("vec_id", "embedding", "label"), triple)) for triple in triples])
 
 
+def planted_pairs(dice: np.random.Generator, count: int, cosine: float) -> np.ndarray:
+    """Random unit vectors, of which rows i and ``count`` + i have the given cosine."""
+    first, aside = unit_rows(dice.normal(size=(count, 64))), dice.normal(size=(count, 64))
+    aside = unit_rows(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    return np.vstack([first, cosine * first + (1 - cosine**2) ** 0.5 * aside])
+
+
 def test_pruning_drops_a_neighbour_that_a_nearer_one_leads_to():
     angles = np.radians([0, 10, 12, -40])
     vectors = np.column_stack([np.cos(angles), np.sin(angles)])
@@ -57,6 +66,31 @@ def test_recall_across_shards_with_a_group_larger_than_a_shard(spark, monkeypatc
     assert np.mean([row["component_id"] == roots[row["vec_id"]] for row in found]) >= 0.99
 
 
+def test_pairs_near_the_threshold_meet_after_several_splits(spark, monkeypatch):
+    monkeypatch.setattr(vector_shards, "MAX_BRANCHES", 8)
+    vectors = planted_pairs(np.random.default_rng(3), 3000, 0.935)
+    nodes = spark.createDataFrame(pa.table({"cell": [0] * 6000, "node": range(6000), "vector": list(vectors)}))
+    placed = tuples(overlapping_shards(nodes, 128, 0.14**0.5, 1.0, settle), "node", "cell", "role")
+    places = {(node, cell) for node, cell, _ in placed}
+    met = {node % 3000 for node, cell, role in placed if role == HOME and ((node + 3000) % 6000, cell) in places}
+    assert len(met) >= 0.97 * 3000
+
+
+def test_a_dense_group_does_not_hide_lost_pairs_from_the_audit(spark):
+    dice = np.random.default_rng(4)
+    vectors = np.vstack([planted_pairs(dice, 500, 0.935), dice.normal(size=64) + 0.1 * dice.normal(size=(300, 64))])
+    frame = embeddings(spark, [(number, vector.tolist(), 1) for number, vector in enumerate(vectors)])
+    too_narrow = GraphSearch(shard_size=64, reach=0.25, audit_queries=100)
+    found = rows(near_duplicate_vectors(frame, too_narrow), "vec_id")
+    recall = np.mean([row["n_links"] for row in found[:1000]])
+    assert recall >= 0.95 and found[0]["audited_recall"] == pytest.approx(recall, abs=0.02)
+
+
+def test_guests_and_visitors_at_a_border_search_both_sides():
+    placed = pa.table({"cell": [0, 0], "node": [1, 2], "role": [GUEST, VISITOR], "vector": [[1.0, 0.99]] * 2})
+    assert vector_shards._roles(placed, np.eye(2), 0.14**0.5, 1.0).tolist() == [[GUEST, VISITOR], [VISITOR, VISITOR]]
+
+
 def test_labels_the_threshold_and_odd_rows(spark):
     def turned(cosine: float) -> list[float]:
         return [cosine, (1 - cosine**2) ** 0.5]
