@@ -3,21 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftmill.llm.alignment import Aligner, load_piece_model
 from siftmill.llm.chunked_bpe import decoded_text, encode_documents
 from siftmill.llm.embedding_dedup import near_duplicate_vectors
+from siftmill.llm.fingerprints import as_text, with_fingerprint
 from siftmill.llm.line_dedup import drop_repeated_lines
 from siftmill.llm.minhash import MinHash, near_duplicates
 from siftmill.llm.ngram_model import NgramSettings, fit_ngram_model
 from siftmill.llm.packing import pack_documents
+from siftmill.llm.prefix_trie import build_prefix_trie
 from siftmill.llm.quality_classifier import QualityModel, fit_quality, with_quality
 from siftmill.llm.quality_rules import apply_quality_rules
+from siftmill.llm.sharing import settle
 from siftmill.llm.tables import read_corpus_table
 from siftmill.llm.token_counts import with_token_counts
 from siftmill.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from siftmill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table
 from siftmill.llm.vocabulary import load_vocabulary
+from siftmill.runtime import spread
 
-BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_VOCABULARY, WORD_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 WINDOW, END_ID = 2048, 1
 TOXIC_FROM = 0.5
 JUNK, TAINTED, CLEAN = 0, 1, 2
@@ -125,3 +130,27 @@ def encode_and_decode(spark: SparkSession, data: str, *, tokenizers: str | None
         F.sha2(decoded_text(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
         "reused_bytes",
     )
+
+
+def align_tokenizers(spark: SparkSession, data: str, *, tokenizers: str | None = None) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and weigh its links by their counts in the corpus."""
+    sides = load_vocabulary(spark, BYTE_VOCABULARY, tokenizers), load_piece_model(spark, PIECE_MODEL, tokenizers)
+    aligner = Aligner(spark, *sides)
+    aligned = aligner.with_alignment(spread(_documents(spark, data).select("doc_id", "text")))
+    summarized = aligned.select("doc_id", aligner.summary(F.col("alignment")).alias("summary"))
+    summaries = settle(summarized.select("doc_id", "summary.*"))
+    supported = aligner.with_link_support(summaries, aligner.count_links(summaries))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "support.*", "groups_sha256")
+
+
+def share_prefixes(spark: SparkSession, data: str) -> DataFrame:
+    """List every distinct beginning of a conversation, with its last turn and the bytes saved by processing it once."""
+    turns = read_corpus_table(spark, data, "conversations")
+    return build_prefix_trie(turns).with_last_turns(turns)
+
+
+def fingerprint_documents(spark: SparkSession, data: str) -> DataFrame:
+    """Give every document a fingerprint from which its containment in any other text can be estimated."""
+    size = F.size("fingerprint.hashes").alias("n_hashes")
+    written = as_text(F.col("fingerprint")).alias("fingerprint")
+    return with_fingerprint(_documents(spark, data)).select("doc_id", size, written)

@@ -2,6 +2,7 @@
 
 import json
 import os
+from contextlib import suppress
 from functools import cached_property
 from pathlib import Path
 
@@ -139,6 +140,19 @@ class Vocabulary:
                 pass  # Its pattern matcher gives up on runs of about a million characters of one kind.
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    @cached_property
+    def _plain_tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.tokenizer.to_str())
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode_plain(self, text: str) -> np.ndarray:
+        """Like ``encode``, with the strings of special tokens read as plain text."""
+        if self.is_byte_level and self.merges_by_id:
+            with suppress(ValueError):
+                return self._ranked.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._plain_tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of byte-level ids, special tokens included. Bytes that are no UTF-8 become U+FFFD."""
         spelled = self.token_bytes.take(ids)
