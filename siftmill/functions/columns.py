@@ -1,12 +1,16 @@
 """Small general expressions: safe arithmetic, rule cascades and single evaluation."""
 
 import json
+import re
 from collections.abc import Callable, Iterable
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+# Parquet tests its pages against each value of a list this short, and only against the range of a longer one.
+VALUES_PER_LIST, MAX_SEPARATE_VALUES = 10, 200
 
 
 def finite(number: Column) -> Column:
@@ -71,3 +75,20 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def once(value: Column) -> Column:
     """Select a costly value so that later filters use its result instead of computing it again."""
     return F.explode(F.array(value))
+
+
+def sql_literal(value: str | int) -> str:
+    """A text or whole number as SQL. Texts with any special character are spelled in hexadecimal."""
+    if not isinstance(value, str):
+        return f"{value:d}"
+    return f"'{value}'" if re.fullmatch(r"[\w .-]*", value) else f"CAST(X'{value.encode().hex()}' AS STRING)"
+
+
+def one_of(name: str, values: Iterable[str | int]) -> Column:
+    """Whether a column has one of the values, put so that a scan of a table sorted by it skips the other pages."""
+    literals = [sql_literal(value) for value in sorted(values)]
+    size = VALUES_PER_LIST if len(literals) <= MAX_SEPARATE_VALUES else len(literals)
+    tests = [f"{name} IN ({', '.join(some)})" for some in batched(literals, size)] or ["false"]
+    while len(tests) > 1:
+        tests = [f"({' OR '.join(pair)})" for pair in batched(tests, 2)]
+    return F.expr(tests[0])

@@ -59,3 +59,24 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow column of lists."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def directions(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of usable vectors as unit rows, in double precision."""
+    return unit_rows(to_matrix(lists))
+
+
+def cosine(one: Column, other: Column) -> Column:
+    """The cosine of two usable vectors, in double precision."""
+
+    def multiply(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(np.einsum("ij,ij->i", directions(left), directions(right)))
+
+    return F.arrow_udf(multiply, "double")(one, other)
+
+
+def sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, matrix: np.ndarray, height: int
+) -> np.ndarray:
+    """A matrix of ``height`` rows, given by its cells that are not 0, times a dense one."""
+    return np.stack([np.bincount(rows, values * axis[columns], height) for axis in matrix.T], dtype=np.float64).T

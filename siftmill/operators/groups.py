@@ -1,16 +1,19 @@
 """Per-group operations that stay spread out when one group holds much of the data."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from siftmill.functions.columns import constant
-from siftmill.runtime import materialize, shuffle_width
+from siftmill.functions.columns import constant, one_of
+from siftmill.runtime import arrow_if_small, materialize, shuffle_width
 
 MAX_HOT_KEYS = 1000
 MAX_FILTER_HASHES = 1_000_000
+MAX_LISTED_VALUES = 2000
+FILTER_WORD_BITS = 20
 SALTS_PER_PARTITION = 4
 MIN_ROWS_PER_SALT = 100
 FIRST, LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -25,6 +28,39 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
+def add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of every other column per key."""
+    return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in parts.columns if name not in keys))
+
+
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys occur in ``wanted``, and a few others. No row is shuffled.
+
+    The test is a Bloom filter, broadcast as at most 2^FILTER_WORD_BITS words, in one of which a key sets three bits.
+    Of the other rows it passes one in 500 beside a million wanted keys, and one in 17 beside ten million.
+    """
+    code = F.xxhash64(*keys)
+    word, one = F.shiftrightunsigned(code, 64 - FILTER_WORD_BITS), F.lit(1).cast("bigint")
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), (F.call_function("shiftleft", one, at) for at in places))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
+def listed_values(rows: DataFrame, name: str) -> list | None:
+    """The distinct values of a column that is never null, if they are few enough to list in a filter."""
+    few = arrow_if_small(rows.select(name).distinct(), MAX_LISTED_VALUES)
+    return None if few is None else few[name].to_pylist()
+
+
+def restriction(wanted: DataFrame, name: str) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the rows of a table whose column ``name`` has a value of ``wanted``: in its scan, if these are few."""
+    listed = listed_values(wanted, name)
+    if listed is None:
+        return lambda rows: screen(rows, wanted, [name]).join(wanted.select(name).distinct(), name, "semi")
+    return lambda rows: rows.where(one_of(name, listed))
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str) -> DataFrame:
     """An inner or left join of ``rows`` to a ``table`` that may be too large to broadcast.
 

@@ -42,8 +42,8 @@ def _version_name(number: int) -> str:
 class Output:
     """A table that each write replaces whole."""
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet", **read_options: str):
-        self.spark, self.folder, self.file_format, self.read_options = spark, folder, file_format, read_options
+    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet", **options: str):
+        self.spark, self.folder, self.file_format, self.options = spark, folder, file_format, options
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` and return them as read back."""
@@ -97,13 +97,15 @@ class Output:
             write_json(self.spark, f"{self.folder}/{POINTER}", {"number": number})
         schema = rows.schema.toNullable().jsonValue()
         version = Version(_version_name(number), schema, [older.name for older in builds_on], list(partitions))
-        rows.write.format(self.file_format).partitionBy(*partition_by).save(f"{self.folder}/{version.name}")
+        rows.write.save(
+            f"{self.folder}/{version.name}", self.file_format, partitionBy=list(partition_by), **self.options
+        )
         publish_text(self.spark, f"{self.folder}/{version.name}/{MARKER}", json.dumps(asdict(version)))
         return version
 
     def _load(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.format(self.file_format).options(**self.read_options).schema(schema)
+        reader = self.spark.read.format(self.file_format).options(**self.options).schema(schema)
         return reader.load(f"{self.folder}/{version.name}").select(*schema.names)
 
     def _combine(self, versions: list[Version]) -> DataFrame:
@@ -113,8 +115,8 @@ class Output:
 class PartitionedOutput(Output):
     """A table with one folder per value of a non-null column, whose partitions are replaced one by one."""
 
-    def __init__(self, spark: SparkSession, folder: str, column: str, **read_options: str):
-        super().__init__(spark, folder, **read_options)
+    def __init__(self, spark: SparkSession, folder: str, column: str, **options: str):
+        super().__init__(spark, folder, **options)
         self.column = column
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
