@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftmill.functions.columns import once
+from siftmill.functions.columns import once, one_of, sql_literal
 from siftmill.functions.selection import MATRIX_CELLS, NO_MATCH, Pairs, best_in_matrix, indexes_by_value
 from siftmill.functions.stemming import stems
 from siftmill.functions.text import count_values, tokens
-from siftmill.operators.groups import look_up
+from siftmill.operators.groups import listed_values, look_up, top_per_group
 from siftmill.operators.retrieval.sharding import Search, top_matches
+from siftmill.operators.retrieval.term_blocks import BLOCK_BITS, postings_in
 from siftmill.runtime import arrow_if_small, broadcast_if_small, concurrently, materialize
 
 # BM25's term saturation, its length normalization, and the share of the mean idf that very common terms get.
@@ -25,6 +26,14 @@ COMMON_TERM_SHARE = 0.25
 
 DENSE_FROM_ONE_IN = 16
 MAX_LISTED_TERMS = 20_000
+# Blocks are skipped by their bounds only where a bound stands for this many postings on average.
+MIN_POSTINGS_PER_BOUND = 8
+TIE_MARGIN = 2e-9
+
+SEARCH = ["query_id", "strategy", "depth"]
+TOTALS = """
+    strategy string, passage_count bigint, term_count bigint, posting_count bigint, token_count bigint,
+    mean_idf double"""
 
 
 @dataclass(frozen=True)
@@ -38,22 +47,30 @@ class Analyzer:
         found = tokens(text, self.stop_words)
         return stems(found) if self.stem else found
 
+    def settings(self) -> dict:
+        """What a stored index records, to analyze its queries alike."""
+        return {"stop_words": list(self.stop_words), "stem": self.stem}
+
+
+def with_postings(passages: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Add each passage's ``chunk_length`` in terms and its ``postings`` of (term, tf)."""
+    analyzed = passages.withColumn("terms", once(analyzer(F.col("content"))))
+    counted = analyzed.withColumns({"chunk_length": F.size("terms"), "postings": count_values(F.col("terms"))})
+    return counted.drop("terms")
+
 
 def passage_postings(passages: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """One row per passage, with its ``postings`` of (term, tf) and its ``chunk_length`` in terms.
+    """The passages' ids ``with_postings``.
 
     Postings are partitioned by passage, not by term, so a term that occurs everywhere has no long
     list that one task would have to hold.
     """
-    analyzed = passages.select("strategy", "chunk_id", "doc_id", once(analyzer(F.col("content"))).alias("terms"))
-    return analyzed.withColumns({"chunk_length": F.size("terms"), "postings": count_values(F.col("terms"))}).drop(
-        "terms"
-    )
+    return with_postings(passages.select("strategy", "chunk_id", "doc_id", "content"), analyzer).drop("content")
 
 
-def weigh_terms(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The weights of each strategy's terms, and each strategy's totals, from one pass over the postings."""
-    counts = materialize(
+def count_terms(postings: DataFrame) -> DataFrame:
+    """Each strategy's terms with their ``df`` and ``tokens``. Every passage is in the ``passages`` of one row."""
+    return (
         postings.select("strategy", F.posexplode_outer("postings"))
         .groupBy("strategy", "col.term")
         .agg(
@@ -62,32 +79,53 @@ def weigh_terms(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("passages"),
         )
     )
-    # The mean idf needs only how many terms have each df, which takes no join to the passage count.
-    by_df = counts.groupBy("strategy", "df").agg(
-        F.count("term").alias("terms"), F.sum("tokens").alias("tokens"), F.sum("passages").alias("passages")
-    )
-    df, size = F.col("df"), F.col("passage_count")
-    raw_idf = F.log((size - df + 0.5) / (df + 0.5))
-    totals = broadcast_if_small(
+
+
+def _raw_idf() -> Column:
+    return F.log((F.col("passage_count") - F.col("df") + 0.5) / (F.col("df") + 0.5))
+
+
+def collection_totals(by_df: DataFrame) -> DataFrame:
+    """Each strategy's ``TOTALS``, from how many ``terms`` have each df, with their ``tokens`` and ``passages``."""
+    return (
         by_df.withColumn("passage_count", F.sum("passages").over(Window.partitionBy("strategy")))
         .groupBy("strategy", "passage_count")
         .agg(
             F.sum("terms").alias("term_count"),
-            F.sum(F.col("terms") * df).alias("posting_count"),
+            F.sum(F.col("terms") * F.col("df")).alias("posting_count"),
             F.coalesce(F.sum("tokens"), F.lit(0)).alias("token_count"),
-            F.try_divide(F.sum(F.col("terms") * raw_idf), F.sum("terms")).alias("mean_idf"),
+            F.try_divide(F.sum(F.col("terms") * _raw_idf()), F.sum("terms")).alias("mean_idf"),
         )
     )
-    weights = counts.where(df > 0).join(totals, "strategy").select(
+
+
+def term_weights(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """The idf of every term that some passage holds, beside its strategy's size and mean length."""
+    raw_idf, size = _raw_idf(), F.col("passage_count")
+    return counts.where(F.col("df") > 0).join(totals, "strategy").select(
         "strategy",
         "term",
-        df,
+        "df",
         raw_idf.alias("raw_idf"),
         F.when(raw_idf < 0, COMMON_TERM_SHARE * F.col("mean_idf")).otherwise(raw_idf).alias("idf"),
         size,
         (F.col("token_count") / size).alias("mean_length"),
     )
-    return weights, totals
+
+
+def weigh_terms(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The weights of each strategy's terms, and each strategy's totals, from one pass over the postings."""
+    counts = materialize(count_terms(postings))
+    by_df = counts.groupBy("strategy", "df").agg(
+        F.count("term").alias("terms"), F.sum("tokens").alias("tokens"), F.sum("passages").alias("passages")
+    )
+    totals = broadcast_if_small(collection_totals(by_df))
+    return term_weights(counts, totals), totals
+
+
+def _impact[Numbers: (np.ndarray, Column)](tf: Numbers, length: Numbers, mean_length: Numbers | float) -> Numbers:
+    """A term's saturated frequency. It rises with ``tf`` and falls with ``length``."""
+    return tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean_length))
 
 
 class _InvertedShard:
@@ -103,7 +141,7 @@ class _InvertedShard:
         self.terms, self.width = terms.dictionary, passages.num_rows
         self.holders = pc.list_parent_indices(passages["postings"]).to_numpy()[by_term]
         tf, lengths = postings.field("tf").to_numpy()[by_term], passages["chunk_length"].to_numpy()[self.holders]
-        self.impacts = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths / mean_length))
+        self.impacts = _impact(tf, lengths, mean_length)
         self.counts = np.bincount(terms.indices.to_numpy())
         self.starts = np.cumsum(self.counts) - self.counts
         self.is_common = self.counts * DENSE_FROM_ONE_IN >= self.width
@@ -162,20 +200,54 @@ def postings_of(postings: DataFrame, asked: DataFrame) -> DataFrame:
         others = [name for name in postings.columns if name != "postings"]
         wanted = postings.select(*others, F.inline("postings")).join(broadcast_if_small(terms), "term", "semi")
         return wanted.groupBy(*others).agg(F.sort_array(F.collect_list(F.struct("term", "tf"))).alias("postings"))
-    # As SQL the list reaches the JVM in one call and becomes a hash set. Terms hold no quotes or backslashes.
-    listed = "', '".join(few["term"].to_pylist())
-    wanted = once(F.expr(f"filter(postings, posting -> posting.term IN ('{listed}'))"))
+    # As SQL the list reaches the JVM in one call and becomes a hash set.
+    listed = ", ".join(map(sql_literal, few["term"].to_pylist())) or "null"
+    wanted = once(F.expr(f"filter(postings, posting -> posting.term IN ({listed}))"))
     return postings.withColumn("postings", wanted).where(F.size("postings") > 0)
 
 
+def _rank(weighted: DataFrame, postings: DataFrame) -> DataFrame:
+    """The best of some passages for searches that have one row per term, with its ``weight``."""
+    terms = F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("terms")
+    return top_matches(weighted.groupBy(*SEARCH, "mean_length").agg(terms), postings, _open_postings)
+
+
+def _bounds_pay(weighted: DataFrame) -> bool:
+    """Whether the searches have far fewer bounds to add up than postings to read. Many searches together do not."""
+    blocks = F.least("df", F.ceil(F.col("passage_count") / (1 << BLOCK_BITS)))
+    terms = weighted.groupBy("strategy", "term", "df").agg(F.sum(blocks).alias("bounds"))
+    return bool(terms.agg(F.sum("df") >= MIN_POSTINGS_PER_BOUND * F.sum("bounds")).first()[0])
+
+
+def promising_blocks(weighted: DataFrame, blocks: DataFrame, passages: DataFrame) -> DataFrame:
+    """The blocks that may hold a result of some search.
+
+    A search first scores as many of its highest-bounded blocks as it wants results. Its last result there is a floor,
+    and no block whose bound lies under that can hold a better passage.
+    """
+    bound = F.greatest("weight", F.lit(0.0)) * _impact(F.col("tf"), F.col("min_length"), F.col("mean_length"))
+    by_term = blocks.join(broadcast_if_small(weighted), ["strategy", "term"]).groupBy(*SEARCH, "block", "term")
+    by_block = by_term.agg(F.max(bound).alias("bound")).groupBy(*SEARCH, "block")
+    bounds = materialize(by_block.agg(F.sum("bound").alias("bound")).where("bound > 0"))
+    highest = top_per_group(bounds, SEARCH, [F.desc("bound"), F.col("block")], weighted.agg(F.max("depth")).first()[0])
+    first = _rank(weighted, postings_in(blocks, passages, highest.where(F.col("rank") <= F.col("depth"))))
+    floors = first.groupBy("query_id", "strategy").agg(F.max("rank").alias("depth"), F.min("score").alias("floor"))
+    floored = bounds.join(broadcast_if_small(materialize(floors)), SEARCH, "left")
+    return floored.where(F.col("floor").isNull() | (F.col("bound") >= F.col("floor") - TIE_MARGIN))
+
+
 @dataclass(frozen=True)
 class KeywordIndex:
-    """The postings, term weights and totals of one or more strategies, each a collection of its own."""
+    """The postings, term weights and totals of one or more strategies, each a collection of its own.
+
+    A stored index has its postings in term order too, as the ``blocks`` of ``term_blocks``.
+    """
 
     analyzer: Analyzer
     postings: DataFrame
     weights: DataFrame
     totals: DataFrame
+    blocks: DataFrame | None = None
 
     @classmethod
     def build(cls, passages: DataFrame, analyzer: Analyzer) -> "KeywordIndex":
@@ -189,14 +261,21 @@ class KeywordIndex:
         return rows.select("strategy", "term", "chunk_id", "tf", "chunk_length")
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """Rank the passages that score above 0 for queries of (query_id, strategy, depth, text)."""
+        """Rank the passages that score above 0 for queries of (query_id, strategy, depth, text).
+
+        Queries with few terms among them read only their own blocks. A whole log scans the passages once instead.
+        """
         terms = F.inline(count_values(self.analyzer(F.col("text"))))
-        asked = materialize(queries.select("query_id", "strategy", "depth", terms))
-        weight = F.struct("term", (F.col("tf") * F.col("idf")).alias("weight"))
-        weights, postings = concurrently(
-            queries.sparkSession,
-            lambda: look_up(asked, self.weights, ["strategy", "term"], ["query_id"], "inner"),
-            lambda: postings_of(self.postings, asked),
-        )
-        by_query = weights.groupBy("query_id", "strategy", "depth", "mean_length")
-        return top_matches(by_query.agg(F.sort_array(F.collect_list(weight)).alias("terms")), postings, _open_postings)
+        asked = materialize(queries.select(*SEARCH, terms))
+
+        def weigh(weights: DataFrame) -> DataFrame:
+            known = look_up(asked, weights, ["strategy", "term"], ["query_id"], "inner")
+            return known.withColumn("weight", F.col("tf") * F.col("idf")).drop("tf")
+
+        if self.blocks is None or (listed := listed_values(asked, "term")) is None:
+            scan = partial(postings_of, self.postings.drop("block", "slot"), asked)
+            return _rank(*concurrently(asked.sparkSession, lambda: weigh(self.weights), scan))
+        is_asked = one_of("term", listed)
+        weighted, blocks = materialize(weigh(self.weights.where(is_asked))), self.blocks.where(is_asked)
+        wanted = promising_blocks(weighted, blocks, self.postings) if _bounds_pay(weighted) else blocks
+        return _rank(weighted, postings_in(blocks, self.postings, wanted))

@@ -1,7 +1,6 @@
 """The stored search indexes: per strategy, a vector collection and a keyword index, with their state."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.vectors import DIMENSION, norm, unit_vector, vector_fault
 from siftmill.operators.retrieval.keyword_search import Analyzer, KeywordIndex, passage_postings, weigh_terms
+from siftmill.operators.retrieval.term_blocks import SKIPPABLE, to_blocks, with_places
 from siftmill.runtime import collect_bounded, concurrently, small_frame
 from siftmill.sources.files import read_json, read_state, write_json
 from siftmill.sources.outputs import PartitionedOutput
@@ -17,7 +17,7 @@ MAX_STRATEGIES = 1000
 VECTORS = "vectors"
 KEYWORDS = "keywords"
 DOCUMENTS = "documents"
-TABLES = {VECTORS: ["collections"], KEYWORDS: ["postings", "term_weights", "keyword_totals"]}
+TABLES = {VECTORS: ["collections"], KEYWORDS: ["postings", "term_blocks", "term_weights", "keyword_totals"]}
 KEYWORD_SIZES = ("term_count", "posting_count", "token_count")
 
 
@@ -72,7 +72,7 @@ class SearchStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         [self.collections] = self._outputs(VECTORS)
-        self._postings, self._weights, self._totals = self._outputs(KEYWORDS)
+        self._postings, self._blocks, self._weights, self._totals = self._outputs(KEYWORDS, **SKIPPABLE)
 
     def note_documents(self, strategies: Sequence[str], count: int) -> None:
         """Record how many documents the named strategies are being built from, those without chunks too."""
@@ -90,27 +90,35 @@ class SearchStore:
         self, passages: DataFrame, analyzer: Analyzer, strategies: Sequence[str] | None = None
     ) -> KeywordIndex:
         """Index the named strategies' passages, or replace all keyword indexes; returns all as stored."""
-        settings = asdict(analyzer) | {"stop_words": list(analyzer.stop_words)}
+        settings = analyzer.settings()
         untouched = strategies is not None and self._state().get(KEYWORDS, {}).keys() - set(strategies)
         if untouched and read_state(self.spark, f"{self.folder}/analyzer.json") != settings:
             raise ValueError(f"{sorted(untouched)} were indexed with another analyzer; rebuild all strategies.")
-        postings = self._store(self._postings, passage_postings(passages, analyzer), strategies)
-        weights, totals = weigh_terms(postings)
+        postings = self._store(self._postings, with_places(passage_postings(passages, analyzer)), strategies)
+        (weights, totals), _ = concurrently(
+            self.spark, lambda: weigh_terms(postings), lambda: self._store(
+                self._blocks, to_blocks(postings), strategies
+            )
+        )
         concurrently(
             self.spark,
-            lambda: self._store(self._weights, weights, strategies),
+            lambda: self._store(self._weights, weights.sortWithinPartitions("strategy", "term"), strategies),
             lambda: self._store(self._totals, totals, strategies),
         )
         write_json(self.spark, f"{self.folder}/analyzer.json", settings)
         self._record(KEYWORDS, strategies)
         return self.keywords()
 
+    def passages(self) -> DataFrame:
+        return self.collections.read()
+
     def keywords(self) -> KeywordIndex | None:
         """The stored keyword indexes, if there are any."""
         if not self._totals.exists():
             return None
         analyzer = Analyzer(**read_json(self.spark, f"{self.folder}/analyzer.json"))
-        return KeywordIndex(analyzer, self._postings.read(), self._weights.read(), self._totals.read())
+        tables = (self._postings, self._weights, self._totals, self._blocks)
+        return KeywordIndex(analyzer, *(table.read() for table in tables))
 
     def describe(self, strategies: Sequence[str]) -> DataFrame:
         """One row per strategy with the sizes of its collection and keyword index, counted from the store."""
@@ -168,9 +176,9 @@ class SearchStore:
         state = read_state(self.spark, f"{self.folder}/state.json")
         return {kind: counts for kind, counts in state.items() if isinstance(counts, dict)}
 
-    def _outputs(self, kind: str, **read_options: str) -> list[PartitionedOutput]:
+    def _outputs(self, kind: str, **options: str) -> list[PartitionedOutput]:
         folders = (f"{self.folder}/{name}" for name in TABLES[kind])
-        return [PartitionedOutput(self.spark, folder, "strategy", **read_options) for folder in folders]
+        return [PartitionedOutput(self.spark, folder, "strategy", **options) for folder in folders]
 
     def _count(self, kind: str, strategies: Sequence[str] | None) -> dict[str, int]:
         """The readable rows per strategy in all tables of one kind of index."""
