@@ -1,194 +1,221 @@
-"""Approximate vector search: passages are filed in cells around centroids, and a query reads only the nearest.
+"""Approximate vector search: a centroid tree over quantised vectors, and an exact rerank of what it finds.
 
-K-means over all passages makes the cells, whose number grows with the square root of the collection. Neighbouring
-cells are bundled into regions of about a shard's size. A query travels once to each region in which it reads a
-cell, so reading many small cells costs arithmetic but no more shuffling.
+A query descends the tree to its nearest regions and reads the codes of a few leaves in each. Only its shortlist, a
+little longer than the result, is joined to the true vectors. How much it reads is one number, ``probes``: that many
+leaves in its nearest region, half as many in the second, a third in the third, for as long as a visit is worth it.
+``index_audit`` measures how many probes each strategy needs, and the index keeps that setting.
 """
 
 import math
-from dataclasses import dataclass
-from functools import partial
+import uuid
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
-
-from siftmill.functions.columns import constant
-from siftmill.functions.selection import Pairs, indexes_by_value
-from siftmill.functions.vectors import DIMENSION, is_usable, to_lists, to_matrix, unit_rows, unit_vector
-from siftmill.operators.retrieval.search_store import strategy_counts
-from siftmill.operators.retrieval.sharding import SHARD_PASSAGES, Search, top_matches
-from siftmill.runtime import collect_bounded, concurrently, materialize, small_frame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from siftmill.functions.columns import constant, one_of
+from siftmill.functions.vectors import DIMENSION, cosine, directions, is_usable
+from siftmill.operators.groups import look_up, top_per_group
+from siftmill.operators.retrieval import sharding
+from siftmill.operators.retrieval.centroid_tree import MAX_REGIONS, CentroidTree
+from siftmill.operators.retrieval.search_store import MAX_STRATEGIES
+from siftmill.operators.retrieval.vector_codes import LEAVES, CodedShard, encode_leaves, leaf_count
+from siftmill.runtime import collect_bounded, concurrently, materialize, parallelism, shuffle_width, small_frame
+from siftmill.sources.files import read_json, read_state, write_json
 from siftmill.sources.outputs import load, save
 
-REGION_PASSAGES = SHARD_PASSAGES * 3 // 4
-TRAINING_ROWS_PER_TASK = 20_000
-# More centroids than this, which takes billions of passages, are refused rather than broadcast.
-MAX_BROADCAST_CENTROIDS = 500_000
-SLAB_ROWS = 512
-
-CENTROID_SCHEMA = "strategy string, cells_per_region int, cell int, centroid array<float>"
+MANIFEST = "cluster_index.json"
+REGIONS_PER_SHARD = 4
+MIN_LEAVES_PER_VISIT = 4
+SEARCH = ["query_id", "strategy", "probes"]
+CANDIDATES = """
+    query_id bigint, strategy string, probes bigint, depth int,
+    key bigint, lower double, upper double, compared bigint"""
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """A strategy of n passages gets ``cell_factor`` * sqrt(n) cells, from at most ``passes`` passes of k-means."""
-
-    cell_factor: float = 4.0
-    passes: int = 8
-    seed: int = 42
-
+    """Regions hold about ``region_size`` vectors, and a shard of n vectors has ``leaf_factor`` * sqrt(n) leaves.
 
-@dataclass(frozen=True)
-class Probing:
-    """A query reads the nearest ``probe_share`` of its strategy's cells, and ``min_probes`` of them at least.
-
-    Vectors that cluster well need a far smaller share than the default; a share of 1 is exact.
+    Every k-means takes ``passes`` passes. The same passages give the same index, however they are partitioned.
     """
 
-    probe_share: float = 0.25
-    min_probes: int = 32
-
-    def of(self, cells: int) -> int:
-        return min(max(math.ceil(self.probe_share * cells), self.min_probes), cells)
-
-
-def _nearest_cells(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, the numbers of its ``count`` nearest centroids."""
-    slabs = (-vectors[start : start + SLAB_ROWS] @ centroids.T for start in range(0, len(vectors), SLAB_ROWS))
-    return np.vstack([distances.argpartition(count - 1, axis=1)[:, :count].copy() for distances in slabs])
-
-
-def _in_neighbourhoods(centroids: np.ndarray, size: int) -> np.ndarray:
-    """The centroids ordered so that each run of ``size`` lies together, by halving along the widest direction."""
-    if len(centroids) <= size:
-        return centroids
-    widest = np.linalg.eigh(np.atleast_2d(np.cov(centroids.T))).eigenvectors[:, -1]
-    halves = np.split(centroids[np.argsort(centroids @ widest)], [math.ceil(len(centroids) / size) // 2 * size])
-    return np.vstack([_in_neighbourhoods(half, size) for half in halves])
-
-
-def _train(passages: DataFrame, strategy: str, size: int, clustering: Clustering) -> list[dict]:
-    """One strategy's centroids. The rows are laid out by the data alone, so one seed gives one index on any cluster."""
-    tasks = math.ceil(size / TRAINING_ROWS_PER_TASK)
-    own = passages.where(F.col("strategy") == strategy).repartition(tasks, "chunk_id")
-    features = array_to_vector(unit_vector(F.col("embedding"))).alias("features")
-    cells = max(round(clustering.cell_factor * math.sqrt(size)), 2)
-    # The block solver fails where copies of a vector leave fewer starting centroids than cells.
-    means = KMeans(k=cells, initMode="random", solver="row", maxIter=clustering.passes, seed=clustering.seed)
-    fitted = means.fit(materialize(own.sortWithinPartitions("chunk_id").select(features)))
-    centroids = unit_rows(np.array(fitted.clusterCenters()))
-    per_region = math.ceil(len(centroids) / math.ceil(size / REGION_PASSAGES))
-    return [
-        {"strategy": strategy, "cells_per_region": per_region, "cell": cell, "centroid": centroid}
-        for cell, centroid in enumerate(_in_neighbourhoods(centroids, per_region).tolist())
-    ]
-
-
-def _open_cells(passages: pa.Table) -> Search:
-    """Search a shard cell by cell, with all the queries that read a cell at once and in single precision."""
-    directions = unit_rows(to_matrix(passages["embedding"]))
-    members = indexes_by_value(passages["cell"].to_numpy())
-
-    def search(queries: pa.Table, depth: int) -> Pairs:
-        vectors = unit_rows(to_matrix(queries["embedding"]))
-        rough, owners = vectors.astype(np.float32), pc.list_parent_indices(queries["cells"]).to_numpy()
-        visits = indexes_by_value(pc.list_flatten(queries["cells"]).to_numpy())
-        best_scores, found = np.full((len(vectors), depth), -np.inf, np.float32), []
-        for cell in visits.keys() & members.keys():
-            readers = owners[visits[cell]]
-            scores = rough[readers] @ directions[members[cell]].astype(np.float32).T
-            gains = scores.max(axis=1) >= best_scores[readers, 0]
-            readers, scores = readers[gains], scores[gains]
-            best_scores[readers] = np.partition(np.hstack([best_scores[readers], scores]), -depth)[:, -depth:]
-            rows, columns = np.nonzero(scores >= best_scores[readers, :1])
-            found.append(Pairs(readers[rows], members[cell][columns], scores[rows, columns]))
-        seen = Pairs.concatenate(found)
-        rows, columns, _ = (values[seen.scores >= best_scores[seen.rows, 0]] for values in seen)
-        return Pairs(rows, columns, np.einsum("ij,ij->i", vectors[rows], directions[columns])).best(depth)
-
-    return search
+    region_size: int = 1 << 14
+    leaf_factor: float = 4.0
+    passes: int = 8
 
 
 @dataclass(frozen=True)
-class Centroids:
-    """Each strategy's centroids, as broadcast matrices, and how many consecutive cells make one of its regions."""
-
-    matrices: Broadcast
-    cells_per_region: dict[str, int]
+class Manifest:
+    """Names the ``build`` in use. It is written last, so a rebuild that stops midway leaves the former index whole.
 
-    @classmethod
-    def of(cls, stored: DataFrame) -> "Centroids":
-        rows, vectors = sorted(collect_bounded(stored, MAX_BROADCAST_CENTROIDS, "centroids")), {}
-        for row in rows:
-            vectors.setdefault(row.strategy, []).append(row.centroid)
-        matrices = {strategy: np.array(own, np.float32) for strategy, own in vectors.items()}
-        per_region = {row.strategy: row.cells_per_region for row in rows}
-        return cls(stored.sparkSession.sparkContext.broadcast(matrices), per_region)
-
-    def nearest(self, probing: Probing) -> Column:
-        """The cells nearest to a row's embedding."""
-        matrices = self.matrices
-
-        def route(strategies: pa.Array, embeddings: pa.Array) -> pa.Array:
-            vectors, names = unit_rows(to_matrix(embeddings)).astype(np.float32), strategies.dictionary_encode()
-            routes = np.full((len(vectors), probing.of(max(map(len, matrices.value.values())))), -1, np.int32)
-            for code, own in indexes_by_value(names.indices.to_numpy()).items():
-                centroids = matrices.value[names.dictionary[code].as_py()]
-                nearest = _nearest_cells(vectors[own], centroids, probing.of(len(centroids)))
-                routes[own, : nearest.shape[1]] = nearest
-            return to_lists(routes)
-
-        return F.array_remove(F.arrow_udf(route, "array<int>")("strategy", "embedding"), -1)
+    ``sizes`` counts each strategy's passages and ``shards`` each region's shards. With ``exhaustive`` probes a search
+    is exact. ``audits`` has each strategy's probes and what they were measured to find and cost.
+    """
 
-    def region(self, cell: Column) -> Column:
-        return F.floor(cell / constant(self.cells_per_region, "map<string, int>")[F.col("strategy")])
+    build: str
+    dimension: int
+    height: int
+    sizes: dict[str, int]
+    shards: list[int]
+    exhaustive: int
+    audits: dict[str, dict] = field(default_factory=dict)
+
+
+def _encode(filed: DataFrame, shards: list[int], clustering: Clustering) -> DataFrame:
+    """The ``LEAVES`` of every region and shard."""
+
+    def encode(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("key")
+        vectors = directions(shard["embedding"])
+        leaves = encode_leaves(shard["key"].to_numpy(), vectors, clustering.leaf_factor, clustering.passes)
+        for name in ("region", "shard"):
+            leaves = leaves.append_column(name, shard[name][: len(leaves)])
+        return leaves
+
+    shard = F.pmod(F.xxhash64("key"), constant(shards, "array<bigint>")[F.col("region").cast("int")])
+    tasks = max(min(sum(shards), sharding.TASKS_PER_CORE * shuffle_width(filed)), 1)
+    placed = filed.withColumn("shard", shard).withColumn("task", (F.col("region") + F.col("shard")).cast("int"))
+    grouped = placed.repartitionById(tasks, "task").groupBy("task", "region", "shard")
+    return grouped.applyInArrow(encode, from_arrow_schema(LEAVES).add("region", "long").add("shard", "long"))
+
+
+def _scan_tile(visits: pa.Table, leaves: pa.Table) -> pa.Table:
+    """The ``CANDIDATES`` of a block of queries in one shard. A query's first says how many codes it ``compared``."""
+    if not len(visits) or not len(leaves):
+        return pa.table({})
+    shard, vectors = CodedShard(leaves), directions(visits["embedding"]).astype(np.float32)
+    wanted = -(-visits["probes"].to_numpy() // visits["nearness"].to_numpy())
+    (rows, columns, estimates), compared = shard.shortlist(vectors, wanted, visits["depth"].to_numpy())
+    errors, once_each = shard.errors[columns], np.zeros(len(rows), np.int64)
+    askers, firsts = np.unique(rows, return_index=True)
+    once_each[firsts] = compared[askers]
+    found = {"key": shard.keys[columns], "lower": estimates - errors, "upper": estimates + errors}
+    return pa.table({name: visits[name].take(rows) for name in (*SEARCH, "depth")} | found | {"compared": once_each})
+
+
+def _shortlist(candidates: DataFrame) -> DataFrame:
+    """The candidates from all shards that may still be among their search's nearest, with its total ``compared``."""
+    search = Window.partitionBy(*SEARCH)
+    is_sure = F.row_number().over(search.orderBy(F.desc("lower"))) <= F.col("depth")
+    totals = {"floor": F.min("floor").over(search), "compared": F.sum("compared").over(search)}
+    bounded = candidates.withColumn("floor", F.when(is_sure, F.col("lower"))).withColumns(totals)
+    return bounded.where(F.col("upper") >= F.col("floor")).select(*SEARCH, "depth", "key", "compared")
 
 
 @dataclass(frozen=True)
 class ClusterIndex:
-    """The centroids, and all usable passages with their ``cell`` and ``region``."""
+    """A saved index. Equal vectors of a strategy share a ``key`` and are coded once, so copies crowd no leaf."""
 
-    centroids: Centroids
+    folder: str
+    manifest: Manifest
+    tree: CentroidTree
+    leaves: DataFrame
     passages: DataFrame
-    dimension: int = DIMENSION
 
     @classmethod
     def build(
         cls, passages: DataFrame, folder: str, clustering: Clustering = Clustering(), dimension: int = DIMENSION
     ) -> "ClusterIndex":
-        """Train on every usable passage, index them all and save the index in ``folder``."""
-        spark, usable = passages.sparkSession, passages.where(is_usable(F.col("embedding"), dimension))
-        usable = usable.select("strategy", "chunk_id", "doc_id", "embedding")
-        fits = (partial(_train, usable, name, size, clustering) for name, size in strategy_counts(usable).items())
-        trained = small_frame(spark, [row for rows in concurrently(spark, *fits) for row in rows], CENTROID_SCHEMA)
-        centroids = Centroids.of(save(trained, f"{folder}/cluster_centroids"))
-        filed = usable.withColumn("cell", centroids.nearest(Probing(0, 1))[0])
-        filed = filed.withColumn("region", centroids.region(F.col("cell")))
-        return cls(centroids, save(filed, f"{folder}/cluster_cells"), dimension)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, dimension: int = DIMENSION) -> "ClusterIndex":
-        centroids = Centroids.of(load(spark, f"{folder}/cluster_centroids"))
-        return cls(centroids, load(spark, f"{folder}/cluster_cells"), dimension)
-
-    def route(self, queries: DataFrame, probing: Probing = Probing()) -> DataFrame:
-        """One row per searchable query and ``region``, with the ``cells`` that it reads there."""
-        region, known = self.centroids.region, F.col("strategy").isin(list(self.centroids.cells_per_region))
-        return (
-            queries.where(known & is_usable(F.col("embedding"), self.dimension))
-            .select("query_id", "strategy", "depth", "embedding", self.centroids.nearest(probing).alias("cells"))
-            .withColumn("region", F.explode(F.array_distinct(F.transform("cells", region))))
-            .withColumn("cells", F.filter("cells", lambda cell: region(cell) == F.col("region")))
+        """Index every usable passage and save the index in ``folder``. Until it is audited, it searches exactly."""
+        spark, build = passages.sparkSession, f"cluster_index/{uuid.uuid4().hex}"
+        usable = passages.where(is_usable(F.col("embedding"), dimension))
+        key = F.xxhash64("strategy", "embedding").alias("key")
+        keyed = usable.select("strategy", key, "chunk_id", "doc_id", "embedding")
+        copies = keyed.groupBy("strategy", "key").agg(F.first("embedding").alias("embedding"), F.count("*").alias("n"))
+        stored, points = concurrently(
+            spark, lambda: save(keyed, f"{folder}/{build}/passages"), lambda: materialize(copies)
         )
+        counted = points.groupBy("strategy").agg(F.count("*").alias("points"), F.sum("n").alias("passages"))
+        counts = sorted(collect_bounded(counted, MAX_STRATEGIES, "strategies"))
+        distinct = {row.strategy: row.points for row in counts}
+        tree, filled = CentroidTree.fit(points, distinct, clustering.region_size, clustering.passes)
+        tree.save(f"{folder}/{build}/tree")
+        shards = [math.ceil(size / (REGIONS_PER_SHARD * clustering.region_size)) or 1 for size in filled]
+        leaves = save(_encode(tree.file(points), shards, clustering), f"{folder}/{build}/leaves")
+        most_leaves = max(leaf_count(max(filled, default=0), clustering.leaf_factor), MIN_LEAVES_PER_VISIT)
+        sizes = {row.strategy: row.passages for row in counts}
+        manifest = Manifest(build, dimension, len(tree.levels), sizes, shards, tree.region_count * most_leaves)
+        return cls(folder, manifest, tree, leaves, stored).with_audits({})
+
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        return bool(read_state(spark, f"{folder}/{MANIFEST}"))
 
-    def search(self, queries: DataFrame, probing: Probing = Probing()) -> DataFrame:
-        """Rank the passages in each query's nearest cells by their true cosine; a negative one is shown as 0."""
-        by_score = Window.partitionBy("query_id", "strategy").orderBy(F.desc("score"), "rank")
-        found = top_matches(self.route(queries, probing), self.passages, _open_cells, ["region"])
-        return found.withColumns({"rank": F.row_number().over(by_score), "score": F.greatest("score", F.lit(0.0))})
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ClusterIndex":
+        manifest = Manifest(**read_json(spark, f"{folder}/{MANIFEST}"))
+        build = f"{folder}/{manifest.build}"
+        tree = CentroidTree.load(spark, f"{build}/tree", list(manifest.sizes), manifest.height)
+        return cls(folder, manifest, tree, load(spark, f"{build}/leaves"), load(spark, f"{build}/passages"))
+
+    def with_audits(self, audits: dict[str, dict]) -> "ClusterIndex":
+        """Save the audits of some strategies with the index. One that never had any has no recall and reads all."""
+        unmeasured = {"probes": self.manifest.exhaustive, "queries": 0}
+        unmeasured |= dict.fromkeys(("recall", "compared_share", "scored_share"))
+        known = dict.fromkeys(self.manifest.sizes, unmeasured) | self.manifest.audits
+        manifest = replace(self.manifest, audits=known | audits)
+        write_json(self.tree.spark, f"{self.folder}/{MANIFEST}", asdict(manifest))
+        return replace(self, manifest=manifest)
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """Rank near passages for queries of (query_id, strategy, depth, embedding); a negative cosine is shown as 0.
+
+        Each takes its strategy's audited probes, and more in proportion if it is deeper than the audit was.
+        """
+        audits = constant(self.manifest.audits, "map<string, struct<probes bigint, depth int>>")[F.col("strategy")]
+        probes = F.ceil(audits["probes"] * F.greatest(F.col("depth") / audits["depth"], F.lit(1)))
+        found = self.probe(queries, F.least(probes, F.lit(self.manifest.exhaustive)))
+        shown = F.greatest("score", F.lit(0.0)).alias("score")
+        return found.select("query_id", "strategy", "rank", "chunk_id", "doc_id", shown)
+
+    def probe(self, queries: DataFrame, probes: Column) -> DataFrame:
+        """Like ``search``, with given ``probes`` and the plain cosine.
+
+        Every row also says how many codes its search ``compared`` and how many passages it ``scored`` exactly.
+        """
+        searchable = queries.where(is_usable(F.col("embedding"), self.manifest.dimension) & (F.col("depth") > 0))
+        typed = {"query_id": F.col("query_id").cast("bigint"), "probes": probes.cast("bigint")}
+        asked = searchable.withColumns(typed).select(*SEARCH, F.col("depth").cast("int"), "embedding")
+        visits = materialize(self.tree.route(asked.withColumn("beam", F.ceil(F.col("probes") / MIN_LEAVES_PER_VISIT))))
+        by_region = visits.groupBy("region").agg(F.count("*").alias("visits"), F.max("depth").alias("depth"))
+        regions = sorted(collect_bounded(by_region, MAX_REGIONS, "regions"))
+        shortlist = materialize(_shortlist(self._scan(visits, {row.region: row.visits for row in regions})))
+
+        deepest = max((row.depth for row in regions), default=1)
+        holders = top_per_group(self.passages, ["strategy", "key"], [F.col("chunk_id")], deepest)
+        pairs = look_up(shortlist, holders, ["strategy", "key"], SEARCH, "inner").where(F.col("rank") <= F.col("depth"))
+        vectors = visits.where("nearness = 1").select(*SEARCH, F.col("embedding").alias("query"))
+        search = Window.partitionBy(*SEARCH)
+        score = cosine(F.col("query"), F.col("embedding")).alias("score")
+        scored = pairs.join(vectors, SEARCH).select(*SEARCH, "depth", "compared", "chunk_id", "doc_id", score)
+        rank = F.row_number().over(search.orderBy(F.desc("score"), "chunk_id"))
+        ranked = scored.withColumns({"rank": rank, "scored": F.count("*").over(search)})
+        return ranked.where(F.col("rank") <= F.col("depth")).drop("depth")
+
+    def _scan(self, visits: DataFrame, counts: dict[int, int]) -> DataFrame:
+        """Let each shard of a visited region meet each block of its visitors. Other regions are not read."""
+        shards, grid, tiles = self.manifest.shards, [], 0
+        cores_per_shard = parallelism(visits) / max(sum(shards[region] for region in counts), 1)
+        for region, count in counts.items():
+            spare = min(count / sharding.MIN_BLOCK_QUERIES, cores_per_shard)
+            blocks = math.ceil(max(count / sharding.MAX_BLOCK_QUERIES, spare))
+            grid.append({"region": region, "shards": shards[region], "blocks": blocks, "first_tile": tiles})
+            tiles += shards[region] * blocks
+        tasks = max(min(tiles, sharding.TASKS_PER_CORE * shuffle_width(visits)), 1)
+
+        def tiled(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+            layout = small_frame(rows.sparkSession, grid, "region bigint, shards int, blocks int, first_tile int")
+            placed = rows.join(F.broadcast(layout), "region").withColumn("shard", shard).withColumn("block", block)
+            tile = F.col("first_tile") + F.col("shard") * F.col("blocks") + F.col("block")
+            return placed.withColumn("tile", tile.cast("int")).repartitionById(tasks, "tile").groupBy("tile")
+
+        def each(count: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+        blocks = tiled(visits, each("shards"), F.pmod(F.xxhash64(*SEARCH), "blocks"))
+        stored = tiled(self.leaves.where(one_of("region", counts)), F.col("shard"), each("blocks"))
+        return blocks.cogroup(stored).applyInArrow(_scan_tile, CANDIDATES)

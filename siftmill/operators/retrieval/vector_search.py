@@ -26,7 +26,7 @@ def _open_vectors(passages: pa.Table) -> Search:
     return search
 
 
-def nearest_passages(
+def rank_by_cosine(
     queries: DataFrame,
     passages: DataFrame,
     within: Sequence[str] = (),
@@ -35,8 +35,8 @@ def nearest_passages(
 ) -> DataFrame:
     """Rank passages for queries of (query_id, strategy, depth, embedding), as ``top_matches`` does.
 
-    Rows with a faulty vector take no part. Negative cosines keep their order but are shown as 0. A passage
-    whose shown score, at four decimals, is below the query's ``minimum`` never leaves the task that scored it.
+    Rows with a faulty vector take no part. A passage whose shown score, at four decimals and 0 at least, is below the
+    query's ``minimum`` never leaves the task that scored it.
     """
     usable, floor = is_usable(F.col("embedding"), dimension), F.lit(minimum).alias("minimum")
     return top_matches(
@@ -44,7 +44,12 @@ def nearest_passages(
         passages.where(usable).select("strategy", "chunk_id", "doc_id", "embedding", *within),
         _open_vectors,
         within,
-    ).withColumn("score", F.greatest("score", F.lit(0.0)))
+    )
+
+
+def nearest_passages(queries: DataFrame, passages: DataFrame, *arguments, **options) -> DataFrame:
+    """``rank_by_cosine`` as a search shows it: negative cosines keep their order but are 0."""
+    return rank_by_cosine(queries, passages, *arguments, **options).withColumn("score", F.greatest("score", F.lit(0.0)))
 
 
 def nearest_of_type(queries: DataFrame, passages: DataFrame, dimension: int = DIMENSION) -> DataFrame:

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftmill.functions.columns import constant
 from siftmill.functions.text import excerpt, has_text
 from siftmill.operators.retrieval import queries
 from siftmill.operators.retrieval.chunking import DEFAULT_STRATEGY
-from siftmill.operators.retrieval.cluster_index import ClusterIndex, Clustering, Probing
+from siftmill.operators.retrieval.cluster_index import ClusterIndex, Clustering
 from siftmill.operators.retrieval.evaluation import as_queries
 from siftmill.operators.retrieval.fusion import DEFAULT_ALPHA, fuse, pair_ranks
 from siftmill.operators.retrieval.hit_lists import explode_hits
+from siftmill.operators.retrieval.index_audit import RecallGoal, audit_sample, widen, with_exact_cutoffs
 from siftmill.operators.retrieval.language_models import ModelLoader
 from siftmill.operators.retrieval.reranking import RERANK_LIMIT, PairScorer, overlap_scorer, rerank
 from siftmill.operators.retrieval.search_store import strategy_counts
@@ -67,16 +69,57 @@ def vector_search_approx(
     output: str | None = None,
     top_k: int = 10,
     clustering: Clustering = Clustering(),
-    probing: Probing = Probing(),
+    goal: RecallGoal = RecallGoal(),
 ) -> DataFrame:
-    """Build and save a cluster index, then find near passages for the whole search log through it.
+    """Build and save an approximate index, then find near passages for the whole search log through it.
 
-    ``probing`` says how many cells a search reads, which trades recall for time.
+    A sample of the log is also searched exactly, and each strategy's search is widened until it reaches ``goal`` there.
+    The measured recall and effort are saved with the index.
     """
-    index = ClusterIndex.build(read_table(spark, data, "passages"), output_folder(spark, output), clustering)
-    searches = read_table(spark, data, "search_log").fillna({"strategy": DEFAULT_STRATEGY})
-    found = index.search(searches.withColumn("depth", F.lit(top_k)), probing)
-    return found.select("query_id", "chunk_id", "rank", "doc_id", "score")
+    passages, folder = read_table(spark, data, "passages"), output_folder(spark, output)
+    logged = read_table(spark, data, "search_log").fillna({"strategy": DEFAULT_STRATEGY})
+    searches = logged.select("query_id", "strategy", "embedding", F.lit(top_k).alias("depth"))
+    index, known = concurrently(
+        spark,
+        lambda: ClusterIndex.build(passages, folder, clustering),
+        lambda: with_exact_cutoffs(audit_sample(searches, goal), passages),
+    )
+    index, _ = widen(index, known, goal.min_recall)
+    return index.search(searches).select("query_id", "chunk_id", "rank", "doc_id", "score")
+
+
+def audit_vector_index(
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    top_k: int = 10,
+    min_recall: float = RecallGoal.min_recall,
+    clustering: Clustering = Clustering(),
+) -> DataFrame:
+    """Measure the approximate index against exact search on the test set, question by question.
+
+    The index is the one that ``vector_search_approx`` saved in ``output``, or else is built there. A strategy whose
+    recall falls short is searched more widely from now on. ``scored`` counts the exact cosines that a search took.
+    """
+    passages, folder = read_table(spark, data, "passages"), output_folder(spark, output)
+
+    def open_index() -> ClusterIndex:
+        is_saved = ClusterIndex.exists(spark, folder)
+        return ClusterIndex.load(spark, folder) if is_saved else ClusterIndex.build(passages, folder, clustering)
+
+    index, known = concurrently(
+        spark, open_index, lambda: with_exact_cutoffs(_questions_everywhere(spark, data, top_k), passages)
+    )
+    index, measured = widen(index, known, min_recall)
+    audit = constant(
+        index.manifest.audits, "map<string, struct<recall double, scored_share double>>"
+    )[F.col("strategy")]
+    return _by_question(measured).select(
+        *("question_no", "strategy", "passages", "expected", "cutoff", "found_ids", "matched", "recall", "scored"),
+        audit["recall"].alias("strategy_recall"),
+        audit["scored_share"].alias("scored_share"),
+    )
 
 
 def hybrid_search(

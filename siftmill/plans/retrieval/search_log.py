@@ -71,7 +71,7 @@ def serve_log(
 
     def by_vector(routed: DataFrame) -> DataFrame:
         if settings.cluster_index:
-            return ClusterIndex.load(spark, settings.cluster_index, collection.dimension).search(routed)
+            return ClusterIndex.load(spark, settings.cluster_index).search(routed)
         return nearest_passages(routed, passages, dimension=collection.dimension)
 
     scorer = (settings.scorer or overlap_scorer(keywords.analyzer.stop_words)) if settings.rerank else None

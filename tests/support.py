@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -55,6 +56,12 @@ def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def directions(folder: str, name: str) -> list[tuple[dict, np.ndarray]]:
+    """The rows of a table that have a usable embedding, each with its unit vector."""
+    vectors = ((row, np.array(row["embedding"] or [], float)) for row in table_rows(folder, name))
+    return [(row, v / np.linalg.norm(v)) for row, v in vectors if len(v) == 64 and np.isfinite(v).all() and v.any()]
+
+
 def rows(frame: DataFrame, *order: str) -> list[dict]:
     return (frame.orderBy(*order) if order else frame).toArrow().to_pylist()
 

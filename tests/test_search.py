@@ -15,8 +15,8 @@ from siftmill.catalog import JOBS
 from siftmill.functions import selection
 from siftmill.functions.selection import best_in_matrix
 from siftmill.functions.stemming import stem
-from siftmill.operators.retrieval import cluster_index, keyword_search, sharding
-from siftmill.operators.retrieval.cluster_index import ClusterIndex
+from siftmill.operators.retrieval import keyword_search, sharding
+from siftmill.operators.retrieval.cluster_index import ClusterIndex, Clustering
 from siftmill.operators.retrieval.keyword_search import Analyzer, KeywordIndex, postings_of
 from siftmill.operators.retrieval.reranking import model_scorer
 from siftmill.operators.retrieval.search_store import SearchStore
@@ -25,7 +25,7 @@ from siftmill.plans.retrieval.inputs import Collection
 from siftmill.plans.retrieval.search_log import SearchSettings
 from siftmill.sources.outputs import load
 from siftmill.sources.tables import read_stop_words, read_table
-from tests.support import Tables, assert_same_rows, at, by_key, rows, stated_rows, table_rows
+from tests.support import Tables, assert_same_rows, at, by_key, directions, rows, stated_rows, table_rows
 
 # Words and their stems, from the examples in Porter's paper.
 STEMS = """
@@ -53,18 +53,11 @@ def logged(query_id, text, reply=None, **options):
     }
 
 
-def directions(data, table):
-    """The rows that have a usable embedding, each with its unit vector."""
-    vectors = ((row, np.array(row["embedding"] or [], float)) for row in table_rows(data, table))
-    return [(row, v / np.linalg.norm(v)) for row, v in vectors if len(v) == 64 and np.isfinite(v).all() and v.any()]
-
-
 @pytest.fixture
 def tiny_tiles(monkeypatch):
     limits = {"MAX_BROADCAST_QUERIES": 0, "SHARD_PASSAGES": 50, "MIN_BLOCK_QUERIES": 8, "MAX_BLOCK_QUERIES": 40}
     for name, value in limits.items():
         monkeypatch.setattr(sharding, name, value)
-    monkeypatch.setattr(cluster_index, "REGION_PASSAGES", 70)
     monkeypatch.setattr(selection, "MATRIX_CELLS", 300)
     monkeypatch.setattr(keyword_search, "MATRIX_CELLS", 300)
     monkeypatch.setattr(keyword_search, "MAX_LISTED_TERMS", 0)
@@ -179,7 +172,9 @@ def test_approximate_search_finds_most_true_neighbours(spark, any_data, output,
         own = {row["chunk_id"]: max(vector @ direction, 0) for row, vector in stored if row["strategy"] == strategy}
         cosines |= {(query["query_id"], chunk_id): cosine for chunk_id, cosine in own.items()}
         tenth |= {query["query_id"]: cosine for cosine in sorted(own.values())[-10:-9]}
-    found = rows(search.vector_search_approx(spark, any_data, output=output))
+    found = rows(
+        search.vector_search_approx(spark, any_data, output=output, clustering=Clustering(70 if tiled else 999))
+    )
     assert all(row["score"] == pytest.approx(cosines[row["query_id"], row["chunk_id"]]) for row in found)
     assert max(Counter(row["query_id"] for row in found).values()) == 10
     assert sum(row["score"] >= tenth[row["query_id"]] - 1e-9 for row in found) >= 0.9 * 10 * len(tenth)
@@ -191,18 +186,11 @@ def test_the_cluster_index_takes_copies_and_a_collection_of_one(spark, copies):
     assert [found[query_id] for query_id in range(600, 605)] == [10, 10, 10, 1, 0]
 
 
-def test_regions_are_made_of_neighbouring_cells():
-    corners = np.repeat([[9, 1], [9, -1], [-9, 1], [-9, -1]], 5, axis=0)
-    centroids = np.random.default_rng(1).permutation(corners + np.linspace(0, 0.1, 20)[:, None])
-    regions = np.sign(cluster_index._in_neighbourhoods(centroids, 5)).reshape(4, 5, 2)
-    assert (regions == regions[:, :1]).all()
-
-
 def test_a_log_can_be_served_through_the_cluster_index(spark, data, output):
     def semantic_hits(results):
         return {(row["query_id"], row["chunk_id"]) for row in results if row["search_mode"] == "semantic"}
 
-    ClusterIndex.build(read_table(spark, data, "passages"), output)
+    search.vector_search_approx(spark, data, output=output)
     exact = semantic_hits(stated_rows(data, "search_batch"))
     found = semantic_hits(rows(search.search_batch(spark, data, settings=SearchSettings(cluster_index=output))))
     assert len(found & exact) >= 0.9 * len(exact)
