@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siftmill.functions.columns import first_rule, total
 from siftmill.functions.text import count_values
 from siftmill.operators.retrieval.chunking import DOCUMENT_COLUMNS, fixed_chunks
-from siftmill.operators.retrieval.corpus import latest_revisions
+from siftmill.operators.retrieval.corpus import newer_revisions
 from siftmill.operators.retrieval.keyword_search import Analyzer
 from siftmill.runtime import concurrently, materialize, spread
 from siftmill.sources.outputs import KeyedOutput
@@ -30,7 +30,8 @@ class ChunkStore:
 
         The record is written last, so a merge that stopped midway does the same work when run again.
         """
-        newer = materialize(self._newer(revisions))
+        known = self.documents.read() if self.documents.exists() else None
+        newer = materialize(newer_revisions(revisions, known, ("content", *DOCUMENT_COLUMNS)))
         changed = spread(newer).where("changed")
         chunks = fixed_chunks(changed)
         writes = [lambda: self.chunks.upsert(chunks, clearing=changed)]
@@ -40,21 +41,6 @@ class ChunkStore:
         concurrently(self.spark, *writes)
         self.documents.upsert(newer.select("doc_id", "saved_at", "fingerprint"))
 
-    def _newer(self, revisions: DataFrame) -> DataFrame:
-        indexed = ("content", *DOCUMENT_COLUMNS)
-        latest = latest_revisions(revisions.select("doc_id", "saved_at", *indexed))
-        latest = latest.withColumn("fingerprint", F.sha2(F.to_json(F.struct(*indexed)), 256))
-        if not self.documents.exists():
-            return latest.withColumn("changed", F.lit(True))
-        concerned = self.documents.read().join(revisions.select("doc_id").distinct(), "doc_id", "semi")
-        known = concerned.select("doc_id", F.struct("saved_at", "fingerprint").alias("known"))
-        return (
-            latest.join(known, "doc_id", "left")
-            .where(F.col("known").isNull() | (F.col("saved_at") > F.col("known.saved_at")))
-            .withColumn("changed", ~F.col("fingerprint").eqNullSafe(F.col("known.fingerprint")))
-            .drop("known")
-        )
-
     def describe(self) -> DataFrame:
         """Every stored chunk with the time of its revision and the size of its postings."""
         sizes = self.postings.read().select(

@@ -1,6 +1,7 @@
 """Choosing the pages of a documentation site and turning them into documents."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from siftmill.functions.columns import first_rule, once
 from siftmill.functions.markup import read_html
 from siftmill.functions.text import SPACE, tidy, word_count
-from siftmill.operators.groups import top_per_group
+from siftmill.operators.groups import screen, top_per_group
 
 CORPUS_FOLDER = "corpus"
 MIN_CONTENT_LENGTH = 50
@@ -40,9 +41,13 @@ class Site:
     containers: tuple[str, ...] = ("div.body", "div.document", "main", "article")
 
 
+def path_in_corpus() -> Column:
+    """A row's ``file_path`` without the corpus folder."""
+    return F.substr("file_path", F.lit(len(CORPUS_FOLDER) + 2))
+
+
 def with_source_path(files: DataFrame) -> DataFrame:
-    """Add ``source_path``, a file's path within the corpus folder."""
-    return files.withColumn("source_path", F.substr("file_path", F.lit(len(CORPUS_FOLDER) + 2)))
+    return files.withColumn("source_path", path_in_corpus())
 
 
 def prune_reason(source_path: Column, site: Site = Site()) -> Column:
@@ -61,6 +66,12 @@ def prune_reason(source_path: Column, site: Site = Site()) -> Column:
     )
 
 
+def is_pruned_folder(source_path: Column, site: Site = Site()) -> Column:
+    """Whether ``prune_reason`` rejects everything under a folder, which then need not even be listed."""
+    has_kept_parts = source_path.isin("auto_examples", "modules/generated")
+    return prune_reason(F.concat(source_path, F.lit("/")), site).isNotNull() & ~has_kept_parts
+
+
 def doc_id(source_path: Column) -> Column:
     """A page's path without its extension, with '__' between the folders."""
     return F.regexp_replace(F.regexp_replace(source_path, r"\.html\z", ""), r"[/\\]", "__")
@@ -127,6 +138,24 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return top_per_group(revisions, ["doc_id"], [F.desc("saved_at")], 1).drop("rank")
 
 
+def newer_revisions(revisions: DataFrame, known: DataFrame | None, indexed: Sequence[str]) -> DataFrame:
+    """Each document's latest revision, unless ``known`` rows of (doc_id, saved_at, fingerprint) have one as late.
+
+    Its ``fingerprint`` digests the ``indexed`` columns, and ``changed`` says whether that differs from the known one.
+    """
+    latest = latest_revisions(revisions.select("doc_id", "saved_at", *indexed))
+    latest = latest.withColumn("fingerprint", F.sha2(F.to_json(F.struct(*indexed)), 256))
+    if known is None:
+        return latest.withColumn("changed", F.lit(True))
+    concerned = screen(known, revisions, ["doc_id"]).groupBy("doc_id")
+    return (
+        latest.join(concerned.agg(F.max(F.struct("saved_at", "fingerprint")).alias("known")), "doc_id", "left")
+        .where(F.col("known").isNull() | (F.col("saved_at") > F.col("known.saved_at")))
+        .withColumn("changed", ~F.col("fingerprint").eqNullSafe(F.col("known.fingerprint")))
+        .drop("known")
+    )
+
+
 def count_by_type(revisions: DataFrame) -> DataFrame:
     """Current documents and their words per type. Words are counted first, so no text is shuffled."""
     counted = revisions.select(

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.operators.retrieval import corpus
@@ -13,38 +13,32 @@ from siftmill.sources import question_sets
 from siftmill.sources.documents import read_documents
 from siftmill.sources.files import read_state, write_json
 from siftmill.sources.outputs import save
-from siftmill.sources.tables import read_files, read_table
+from siftmill.sources.tables import file_sizes, read_files, read_table
 
 log = logging.getLogger(__name__)
 
 
-def _corpus_files(spark: SparkSession, data: str, suffix: str = "") -> DataFrame:
-    return corpus.with_source_path(read_files(spark, data, corpus.CORPUS_FOLDER, suffix))
-
-
-def _all_pages(spark: SparkSession, data: str, site: Site) -> DataFrame:
-    return corpus.parse_pages(spread(_corpus_files(spark, data, ".html")), site)
+def _pages(spark: SparkSession, data: str, site: Site, **pruning: Column) -> DataFrame:
+    files = read_files(spark, data, corpus.CORPUS_FOLDER, ".html", **pruning)
+    return corpus.parse_pages(spread(corpus.with_source_path(files)), site)
 
 
 def prune_corpus_paths(spark: SparkSession, data: str, *, site: Site = Site()) -> DataFrame:
-    """Decide by its path whether each file of the site belongs in the corpus. No file is touched."""
+    """Decide by its path whether each file of the site belongs in the corpus. No file is opened or changed."""
     reason = corpus.prune_reason(F.col("source_path"), site)
-    return _corpus_files(spark, data).select(
-        "source_path",
-        reason.isNull().alias("kept"),
-        reason.alias("reason"),
-        F.length("content").cast("bigint").alias("size_bytes"),
+    return corpus.with_source_path(file_sizes(spark, data, corpus.CORPUS_FOLDER)).select(
+        "source_path", reason.isNull().alias("kept"), reason.alias("reason"), F.col("size").alias("size_bytes")
     )
 
 
 def extract_page_text(spark: SparkSession, data: str, *, site: Site = Site()) -> DataFrame:
     """Extract each HTML page's main text, without menus, scripts and other boilerplate."""
-    return _all_pages(spark, data, site).select("source_path", "container", "content")
+    return _pages(spark, data, site).select("source_path", "container", "content")
 
 
 def extract_page_outline(spark: SparkSession, data: str, *, site: Site = Site()) -> DataFrame:
     """Extract each HTML page's title and its section headings, one per line."""
-    return _all_pages(spark, data, site).select(
+    return _pages(spark, data, site).select(
         "source_path",
         "title",
         F.size("sections").alias("section_count"),
@@ -57,8 +51,8 @@ def preprocess_corpus(
 ) -> DataFrame:
     """Prune, parse and filter the site's pages into a JSON document store with a folder per type.
 
-    Pages that are too short or cannot be parsed are counted and set aside. Unless ``force`` is set,
-    a store that still holds its recorded numbers of pages is left as it is.
+    Pruned files are never opened. Pages that are too short or cannot be parsed are counted and set aside. Unless
+    ``force`` is set, a store that still holds its recorded numbers of pages is left as it is.
     """
     folder = output_folder(spark, output)
     store, state_path = page_store(spark, folder), f"{folder}/preprocessing_state.json"
@@ -69,8 +63,11 @@ def preprocess_corpus(
         return {"completed": True, **store.read().agg(*counts).first().asDict()}
 
     if force or not store.exists() or read_state(spark, state_path) != found_state():
-        kept = _corpus_files(spark, data, ".html").where(corpus.prune_reason(F.col("source_path"), site).isNull())
-        store.write(corpus.to_documents(corpus.parse_pages(spread(kept), site)), ["outcome", "doc_type"])
+        path = corpus.path_in_corpus()
+        keep, skip = corpus.prune_reason(path, site).isNull(), corpus.is_pruned_folder(path, site)
+        store.write(
+            corpus.to_documents(_pages(spark, data, site, keep=keep, skip_folder=skip)), ["outcome", "doc_type"]
+        )
         state = found_state()
         write_json(spark, state_path, state)
         log.info("Preprocessed the corpus: %s", state)

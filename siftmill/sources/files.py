@@ -1,15 +1,17 @@
 """File scans, and small text files such as state and reports, on any file system that Spark reads."""
 
 import json
+import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,6 +20,7 @@ from siftmill.runtime import materialize, parallelism, small_frame
 
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 16 << 20
+ENTRIES_PER_BATCH = 10_000
 LISTING = pa.schema(
     {"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
 )
@@ -99,58 +102,56 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 
-def list_files(spark: SparkSession, uri: str, suffix: str) -> DataFrame:
-    """The ``LISTING`` of the files under a folder, by paths that start with '/'. Tasks list one depth at a time."""
+def list_files(spark: SparkSession, uri: str, top_folder: str = "", skip_folder: Column | bool = False) -> DataFrame:
+    """(file_path, size, modified_at) of the files under ``top_folder``, by their paths within ``uri``. None is opened.
+
+    Tasks list one depth at a time, and do not enter a folder whose ``file_path`` meets ``skip_folder``. Spark's own
+    scans skip empty files and names that start with '_' or '.'. So these tasks use Arrow's file systems instead, and
+    a store that those do not know is an error rather than a partial result.
+    """
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
-        for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            entries = [
-                dict(zip(LISTING.names, (f"{folder}/{found.base_name}", not found.is_file, found.size, found.mtime)))
-                for found in store.get_file_info(FileSelector(root + folder))
-                if found.type in (FileType.File, FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, LISTING)
-
-    folders, count, depths = small_frame(spark, [{"file_path": ""}], "file_path string"), 1, []
+        entries = (
+            (posixpath.join(folder, found.base_name), not found.is_file, found.size, found.mtime)
+            for batch in batches
+            for folder in batch["file_path"].to_pylist()
+            for found in store.get_file_info(FileSelector(posixpath.join(root, folder)))
+            if found.type in (FileType.File, FileType.Directory)
+        )
+        for some in batched(entries, ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_arrays(list(zip(*some, strict=True)), schema=LISTING)
+
+    folders, count, depths = small_frame(spark, [{"file_path": top_folder}], "file_path string"), 1, []
     while count:
         tasks = folders.repartition(min(count, parallelism(folders)), "file_path")
         depths.append(materialize(tasks.mapInArrow(list_folders, from_arrow_schema(LISTING))))
-        folders = depths[-1].where("is_folder")
+        folders = depths[-1].where(F.col("is_folder") & ~F.lit(skip_folder))
         count = folders.count()
-    return reduce(DataFrame.union, depths).where(~F.col("is_folder") & F.col("file_path").endswith(suffix))
-
+    return reduce(DataFrame.union, depths).where(~F.col("is_folder")).drop("is_folder")
 
-def scan_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """Every file under a folder that ends in ``suffix``, as (file_path, content, modified_at), by its relative path.
 
-    Spark's own scans skip empty files and names that start with '_' or '.'. So tasks list and read through Arrow's
-    file systems instead, and a store that those do not know is an error rather than a partial result.
-    """
-    uri = arrow_uri(spark, folder)
+def with_contents(listed: DataFrame, uri: str) -> DataFrame:
+    """Open the files of some rows of ``list_files``, and only those, and add their ``content``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
 
         def content(path: str) -> bytes:
-            with store.open_input_stream(root + path, compression=None) as stream:
+            with store.open_input_stream(posixpath.join(root, path), compression=None) as stream:
                 return stream.readall()
 
         for batch in batches:
             for rows in indexes_by_value(batch["size"].to_numpy().cumsum() // BYTES_PER_BATCH).values():
-                paths, times = batch["file_path"].take(rows), batch["modified_at"].take(rows)
-                contents = pa.array([content(path) for path in paths.to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_pydict({"file_path": paths, "content": contents, "modified_at": times})
+                some = batch.take(rows)
+                yield some.append_column("content", pa.array(map(content, some["file_path"].to_pylist()), pa.binary()))
 
-    listed = list_files(spark, uri, suffix)
     tasks = max(parallelism(listed), (listed.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK)
-    schema = "file_path string, content binary, modified_at timestamp"
-    files = listed.repartition(tasks, "file_path").mapInArrow(read, schema)
-    return files.withColumn("file_path", F.substr("file_path", F.lit(2)))
+    return listed.repartition(tasks, "file_path").mapInArrow(read, listed.schema.toNullable().add("content", "binary"))
 
 
 def scan_data_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``scan_files``, for a folder that Spark wrote: only its data, without markers and checksum files."""
+    """(file_path, content, modified_at) of the data in a folder that Spark wrote, without markers and checksums."""
     file_system, location = _locate(spark, folder)
     root = file_system.makeQualified(location).toUri().getPath().rstrip("/")
     path = F.regexp_replace("path", r"^[^/]*:(?://[^/]*)?", "")

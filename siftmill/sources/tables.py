@@ -1,11 +1,11 @@
 """The input tables and their declared schemas. Each is ``<folder>/<name>.parquet``, a file or a folder."""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.runtime import collect_bounded
-from siftmill.sources.files import exists, scan_files
+from siftmill.sources.files import arrow_uri, exists, list_files, with_contents
 
 MAX_STOP_WORDS = 100_000
 
@@ -68,15 +68,35 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def read_files(spark: SparkSession, data: str, top_folder: str, suffix: str = "") -> DataFrame:
-    """The files of one top folder, from the table ``data_files`` or, without it, from ``data`` itself."""
-    path = F.col("file_path")
-    if has_table(spark, data, "data_files"):
-        files = read_table(spark, data, "data_files").where(path.startswith(f"{top_folder}/"))
-    else:
-        files = scan_files(spark, f"{data}/{top_folder}", suffix)
-        files = files.withColumn("file_path", F.concat(F.lit(f"{top_folder}/"), path))
-    return files.where(path.endswith(suffix)) if suffix else files
+def _file_rows(spark: SparkSession, data: str, top_folder: str, skip_folder: Column | bool = False) -> DataFrame:
+    """The files of one top folder with their ``size``: rows of the table ``data_files`` or, without it, a listing."""
+    if not has_table(spark, data, "data_files"):
+        return list_files(spark, arrow_uri(spark, data), top_folder, skip_folder)
+    files = read_table(spark, data, "data_files").where(F.col("file_path").startswith(f"{top_folder}/"))
+    return files.withColumn("size", F.length("content").cast("bigint"))
+
+
+def file_sizes(spark: SparkSession, data: str, top_folder: str) -> DataFrame:
+    """(file_path, size) of all files of one top folder. No file of a real folder is opened."""
+    return _file_rows(spark, data, top_folder).select("file_path", "size")
+
+
+def read_files(
+    spark: SparkSession,
+    data: str,
+    top_folder: str,
+    suffix: str = "",
+    keep: Column | bool = True,
+    skip_folder: Column | bool = False,
+) -> DataFrame:
+    """The files of one top folder, from the table ``data_files`` or, without it, from ``data`` itself.
+
+    Only files that end in ``suffix`` and whose ``file_path`` meets ``keep`` are opened. ``skip_folder`` may tell, by
+    the same column, the folders that hold none of them.
+    """
+    files = _file_rows(spark, data, top_folder, skip_folder).where(F.col("file_path").endswith(suffix) & F.lit(keep))
+    opened = files if "content" in files.columns else with_contents(files, arrow_uri(spark, data))
+    return opened.select("file_path", "content", "modified_at")
 
 
 def read_stop_words(spark: SparkSession, folder: str) -> list[str]:

@@ -1,6 +1,7 @@
 """Text files of any size that open with a header, read as parts that can each be parsed by themselves."""
 
 import io
+import posixpath
 import re
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ def _read_parts(
     """Each row with its file's header and with the later lines that start within ``size`` bytes from its offset."""
     store, root = FileSystem.from_uri(uri)
     for row in (row for batch in batches for row in batch.to_pylist()):
-        with io.BufferedReader(store.open_input_file(root + row["file_path"])) as file:
+        with io.BufferedReader(store.open_input_file(posixpath.join(root, row["file_path"]))) as file:
             if not any(map(last_header_line.match, file)):
                 continue
             header_size = file.tell()
@@ -46,10 +47,10 @@ def scan_text_parts(spark: SparkSession, folder: str, suffix: str, last_header_l
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, header, lines in _read_parts(batches, uri, last_header_line, size):
-            part = {"file_path": row["file_path"][1:], "content": header + lines, "lines_before": row["lines"] or 0}
+            part = {"file_path": row["file_path"], "content": header + lines, "lines_before": row["lines"] or 0}
             yield pa.RecordBatch.from_pylist([part])
 
-    listed, keys = list_files(spark, uri, suffix), ["file_path", "offset"]
+    listed, keys = list_files(spark, uri).where(F.col("file_path").endswith(suffix)), ["file_path", "offset"]
     tasks = max(parallelism(listed), (listed.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK)
     parts = listed.withColumn("offset", F.explode(F.sequence(F.lit(0), "size", F.lit(size))))
     followed = parts.where(F.col("offset") + size <= F.col("size")).select(*keys).repartition(tasks, *keys)
