@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.functions.clock import utc_day
+from siftmill.functions.clock import DAY, utc_day
 from siftmill.operators.churn import drift, requests
 from siftmill.operators.churn.baseline import Baseline
 from siftmill.operators.churn.drift import Limits
@@ -64,7 +64,8 @@ def drift_monitor_stream(
             raise
         known = Baseline.build(customers(spark, data), folder)
     profiles = KeyedOutput(spark, f"{folder}/profiles", ["day", "feature", "category"])
-    totals = RunningTotals(folder, profiles.keys, F.col("day"), drift.merge_profiles)
+    midnight = F.timestamp_seconds(F.unix_date("day").cast("bigint") * DAY)
+    totals = RunningTotals(folder, profiles.keys, midnight, drift.merge_profiles)
     table = KeyedOutput(spark, f"{folder}/table", ["day", "feature"])
 
     def apply(new: DataFrame, batch_no: int) -> None:

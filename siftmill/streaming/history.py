@@ -1,97 +1,142 @@
 """What a stream remembers, kept in files by event day and not in executor state.
 
 A micro-batch reads only the days that its own rows fall on, so no row is ever too late and nothing has to expire.
+Within those days it opens only the segments whose range it reaches, and a Bloom filter of its own keys screens what
+it reads. What it shuffles therefore follows its own size, however full the day is.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siftmill.functions.clock import utc_day
+from siftmill.functions.columns import constant
+from siftmill.operators.groups import add_up, screen
 from siftmill.runtime import collect_bounded, materialize
-from siftmill.sources.files import exists, list_names
+from siftmill.sources.files import exists, list_names, read_state, write_json
 from siftmill.sources.outputs import Output
 
-DAY, SEGMENT, BATCH = "event_day", "log_segment", "micro_batch"
+DAY, SEGMENT, BATCH, POSITION = "event_day", "log_segment", "micro_batch", "log_position"
 MAX_DAYS_PER_BATCH = 100_000
 BATCHES_PER_SEGMENT = 64
 MIN_FILES_TO_MERGE = 8
 
+Step = Callable[[DataFrame], DataFrame]
+# Combines the rows of each key into one.
+Merge = Callable[[DataFrame, list[str]], DataFrame]
+
 
 class DailyLog:
-    """Rows that micro-batches append, in one folder per ``day``, a date.
+    """Rows that micro-batches append, in one folder per ``day``, a date. Both it and ``position`` follow from ``keys``.
 
     A batch that is replayed appends its rows again. It sees only those of earlier batches, and so what it saw before.
 
-    Consecutive batches share a segment of the day. Once it is closed, its small files are merged and the merged copy
-    is read instead: at four batches a minute, a day is about 150 files and not 5,760.
+    Consecutive batches share a segment of the day. Once it is closed, its small files are merged, passed through
+    ``thin``, and read from that copy instead: at four batches a minute, a day is about 150 files and not 5,760. The
+    range of its positions, whole numbers that should rise with time, is noted beside it.
     """
 
-    def __init__(self, folder: str, day: Column):
-        self.folder, self.day = folder, F.unix_date(day).alias(DAY)
+    def __init__(self, folder: str, keys: Sequence[str], day: Column, position: Column, thin: Step = lambda rows: rows):
+        self.folder, self.keys, self.thin = folder, list(keys), thin
+        self.day, self.position = F.unix_date(day).alias(DAY), position.cast("bigint")
+        self._closed: dict[str, dict] = {}
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         marks = (F.lit(batch_no // BATCHES_PER_SEGMENT).alias(SEGMENT), F.lit(batch_no).cast("bigint").alias(BATCH))
-        marked = rows.select("*", self.day, *marks)
+        marked = rows.select("*", self.day, self.position.alias(POSITION), *marks)
         marked.hint("rebalance", DAY).write.partitionBy(DAY, SEGMENT).parquet(self.folder, mode="append")
 
-    def earlier(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """What earlier batches appended on the days of ``rows``, in the columns of ``rows`` and ``BATCH``."""
-        spark, nothing = rows.sparkSession, rows.withColumn(BATCH, F.lit(None).cast("bigint")).limit(0)
+    def earlier(self, rows: DataFrame, batch_no: int, like: DataFrame | None = None) -> DataFrame | None:
+        """What earlier batches appended under the keys of ``rows``, and a little else; None if no file can hold any.
+
+        It has ``BATCH`` and the columns of ``like``, by default of ``rows``, which is read several times.
+        """
+        spark = rows.sparkSession
         if not exists(spark, self.folder):
-            return nothing
-        days = collect_bounded(rows.select(self.day).distinct(), MAX_DAYS_PER_BATCH, "days in a micro-batch")
-        parts = (f"{DAY}={day}/{name}" for (day,) in days for name in list_names(spark, f"{self.folder}/{DAY}={day}"))
-        folders = [self._files_of(part, nothing, batch_no) for part in parts if SEGMENT in part]
+            return None
+        schema = (rows if like is None else like).schema.toNullable().add(BATCH, "long").add(POSITION, "long")
+        spans = rows.groupBy(self.day).agg(F.min(self.position).alias("low"), F.max(self.position).alias("high"))
+        days = collect_bounded(spans, MAX_DAYS_PER_BATCH, "days in a micro-batch")
+        parts = (f"{DAY}={day}/{name}" for day, *_ in days for name in list_names(spark, f"{self.folder}/{DAY}={day}"))
+        folders = self._reached(
+            rows, [self._locate(spark, part, schema, batch_no) for part in parts if SEGMENT in part]
+        )
         if not folders:
-            return nothing
-        return spark.read.schema(nothing.schema).parquet(*folders).where(F.col(BATCH) < batch_no)
-
-    def _files_of(self, segment: str, like: DataFrame, batch_no: int) -> str:
-        """The folder to read a segment from. One that is closed and has many files is merged on first use."""
-        spark, appended = like.sparkSession, f"{self.folder}/{segment}"
+            return None
+        within = F.col(POSITION).between(min(day.low for day in days), max(day.high for day in days))
+        stored = spark.read.schema(schema).parquet(*folders).where((F.col(BATCH) < batch_no) & within)
+        return screen(stored, rows, self.keys).drop(POSITION)
+
+    def _reached(self, rows: DataFrame, segments: list[dict]) -> list[str]:
+        """The folders of the segments that have no range yet, or one in which some row lies."""
+        folders = [segment["folder"] for segment in segments if "low" not in segment]
+        if ranged := [segment for segment in segments if "low" in segment]:
+            ranges = constant(ranged, "array<struct<folder string, low bigint, high bigint>>")
+            holding = F.filter(ranges, lambda segment: self.position.between(segment.low, segment.high))["folder"]
+            found = collect_bounded(rows.select(F.explode(holding)).distinct(), len(ranged), "segments")
+            folders += [folder for (folder,) in found]
+        return folders
+
+    def _locate(self, spark: SparkSession, segment: str, schema: StructType, batch_no: int) -> dict:
+        """The ``folder`` to read a segment from and, once it is merged, its ``low`` and ``high`` position."""
         if int(segment.rpartition("=")[2]) >= batch_no // BATCHES_PER_SEGMENT:
-            return appended
-        merged = Output(spark, f"{self.folder}_merged/{segment}")
-        if not merged.exists():
+            return {"folder": f"{self.folder}/{segment}"}
+        if segment not in self._closed:
+            self._closed[segment] = self._close(spark, segment, schema)
+        return self._closed[segment]
+
+    def _close(self, spark: SparkSession, segment: str, schema: StructType) -> dict:
+        appended, merged = f"{self.folder}/{segment}", Output(spark, f"{self.folder}_merged/{segment}")
+        note = f"{merged.folder}/range.json"
+        if not (span := read_state(spark, note)):
             if sum(name.endswith(".parquet") for name in list_names(spark, appended)) < MIN_FILES_TO_MERGE:
-                return appended
-            merged.write(spark.read.schema(like.schema).parquet(appended).hint("rebalance"))
-        return merged.newest_folder()
+                return {"folder": appended}
+            rows = self.thin(spark.read.schema(schema).parquet(appended))
+            stored = merged.write(rows.hint("rebalance").sortWithinPartitions(POSITION))
+            span = stored.agg(F.min(POSITION).alias("low"), F.max(POSITION).alias("high")).first().asDict()
+            write_json(spark, note, span)
+        return {"folder": merged.newest_folder(), **span}
 
 
 class FirstArrivals:
-    """Tells new rows from copies by their ``key``. Copies share their event ``time``, and so their day."""
+    """Tells new rows from copies by their ``key``, a whole number. Copies share their event ``time`` and day."""
 
     def __init__(self, folder: str, key: str, time: str):
-        self.key, self.time, self.seen = key, time, DailyLog(f"{folder}/seen", utc_day(F.col(time)))
+        self.key, self.time = key, time
+        self.seen = DailyLog(f"{folder}/seen", [key], utc_day(F.col(time)), F.col(key))
 
     def among(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Once each, the rows that no earlier batch had."""
-        seen = self.seen.earlier(batch.select(self.key, self.time), batch_no)
-        return materialize(batch.distinct().join(seen, self.key, "anti"))
+        rows = materialize(batch.distinct())
+        seen = self.seen.earlier(rows, batch_no, rows.select(self.key))
+        return rows if seen is None else materialize(rows.join(seen, self.key, "anti"))
 
     def remember(self, new: DataFrame, batch_no: int) -> None:
         self.seen.append(new.select(self.key, self.time), batch_no)
 
 
-def add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The sum of every other column per key."""
-    return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in parts.columns if name not in keys))
+class RunningTotals:
+    """Aggregates by ``keys`` to which each batch adds its part. ``time`` is the instant that a key belongs to.
 
+    A batch appends the new totals of its keys, so the next needs only each key's latest row.
+    """
 
-class RunningTotals:
-    """Aggregates by ``keys`` to which each batch adds its part. ``day`` is the date that a key belongs to."""
+    def __init__(self, folder: str, keys: Sequence[str], time: Column, merge: Merge = add_up):
+        self.keys, self.merge = list(keys), merge
+        self.log = DailyLog(f"{folder}/totals", keys, utc_day(time), F.unix_seconds(time), self._latest)
 
-    def __init__(
-        self, folder: str, keys: Sequence[str], day: Column, merge: Callable[[DataFrame, list[str]], DataFrame] = add_up
-    ):
-        self.keys, self.merge, self.parts = list(keys), merge, DailyLog(f"{folder}/parts", day)
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        others = F.struct(*(name for name in rows.columns if name not in self.keys))
+        return rows.groupBy(*self.keys).agg(F.max_by(others, BATCH).alias("latest")).select(*self.keys, "latest.*")
 
     def add(self, part: DataFrame, batch_no: int) -> DataFrame:
         """Take in a batch's aggregates, one row per key, and return the totals of these keys."""
-        part, key = materialize(part), F.struct(*self.keys)
-        earlier = self.parts.earlier(part, batch_no).join(part.select(key.alias("own")), key == F.col("own"), "semi")
-        self.parts.append(part, batch_no)
-        return self.merge(earlier.dropDuplicates([*self.keys, BATCH]).drop(BATCH).unionByName(part), self.keys)
+        totals, key = materialize(part), F.struct(*self.keys)
+        if (earlier := self.log.earlier(totals, batch_no)) is not None:
+            before = self._latest(earlier).join(totals.select(key.alias("own")), key == F.col("own"), "semi")
+            merged = self.merge(before.drop(BATCH).unionByName(totals), self.keys)
+            totals = materialize(merged.to(part.schema.toNullable()))
+        self.log.append(totals, batch_no)
+        return totals

@@ -1,31 +1,30 @@
 """Streams over the service log: rates, errors, slow calls, rate limits, alerts and retraining triggers."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.functions.clock import utc_day
+from siftmill.operators.groups import add_up
 from siftmill.operators.service import alerts, calls, triggers
 from siftmill.runtime import output_folder
 from siftmill.sources.outputs import KeyedOutput
 from siftmill.streaming.feeds import Feed
-from siftmill.streaming.history import RunningTotals
+from siftmill.streaming.history import Merge, RunningTotals, Step
 
 IDENTITY = ("log_id", "ts")
-Step = Callable[[DataFrame], DataFrame]
 
 
-def _calls(
+def logged_calls(
     spark: SparkSession, data: str, feed: Feed, *columns: str | Column, wanted: Column | bool = True
 ) -> DataFrame:
     """The stream of wanted calls. Filtering comes first, so the other calls leave no history."""
     return feed.read(spark, data, "service_log").where(F.lit(wanted)).select(*IDENTITY, *columns)
 
 
-def _keep_windows(feed: Feed, logged: DataFrame, folder: str, keys: list[str], count: Step, show: Step) -> DataFrame:
+def keep_windows(
+    feed: Feed, logged: DataFrame, folder: str, keys: list[str], count: Step, show: Step, merge: Merge = add_up
+) -> DataFrame:
     """Add each batch's ``count`` to the windows that start at the first key, and store what ``show`` makes of them."""
-    totals = RunningTotals(folder, keys, utc_day(F.col(keys[0])))
+    totals = RunningTotals(folder, keys, F.col(keys[0]), merge)
     table = KeyedOutput(logged.sparkSession, f"{folder}/table", keys)
 
     def apply(new: DataFrame, batch_no: int) -> None:
@@ -37,16 +36,16 @@ def _keep_windows(feed: Feed, logged: DataFrame, folder: str, keys: list[str], c
 
 def request_rate_stream(spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Keep the five-minute request rate and mean latency of each endpoint and outcome up to date."""
-    logged = _calls(spark, data, feed, "endpoint", "status_code", "duration_s")
+    logged = logged_calls(spark, data, feed, "endpoint", "status_code", "duration_s")
     folder, keys = f"{output_folder(spark, output)}/request_rates", ["window_start", "endpoint", "status"]
-    return _keep_windows(feed, logged, folder, keys, calls.request_counts, calls.request_rates)
+    return keep_windows(feed, logged, folder, keys, calls.request_counts, calls.request_rates)
 
 
 def error_rate_stream(spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Track the rolling five-minute server-error rate of predictions against the 0.1% objective."""
-    predictions = _calls(spark, data, feed, "status_code", wanted=F.col("endpoint") == calls.PREDICT)
+    predictions = logged_calls(spark, data, feed, "status_code", wanted=F.col("endpoint") == calls.PREDICT)
     folder = f"{output_folder(spark, output)}/error_rates"
-    return _keep_windows(feed, predictions, folder, ["window_start"], calls.rolling_error_counts, calls.error_rates)
+    return keep_windows(feed, predictions, folder, ["window_start"], calls.rolling_error_counts, calls.error_rates)
 
 
 def slow_requests_stream(
@@ -59,7 +58,7 @@ def slow_requests_stream(
 ) -> DataFrame:
     """Append every call that took too long to a stored log, as it arrives."""
     folder, columns = f"{output_folder(spark, output)}/slow_requests", ("endpoint", "client_ip", "status_code")
-    slow = _calls(spark, data, feed, *columns, "duration_s", wanted=calls.is_slow(seconds))
+    slow = logged_calls(spark, data, feed, *columns, "duration_s", wanted=calls.is_slow(seconds))
     table = KeyedOutput(spark, f"{folder}/table", ["log_id"])
     feed.run_once_each(slow, folder, *IDENTITY, lambda new, _: table.upsert(new))
     return table.read()
@@ -69,9 +68,9 @@ def over_limit_clients_stream(
     spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Record the clients that exceed an endpoint's limit of calls per minute. Nothing is blocked."""
-    identified = _calls(spark, data, feed, "client_ip", "endpoint", wanted=F.col("client_ip").isNotNull())
+    identified = logged_calls(spark, data, feed, "client_ip", "endpoint", wanted=F.col("client_ip").isNotNull())
     folder, keys = f"{output_folder(spark, output)}/clients_over_limit", ["minute_start", "client_ip", "endpoint"]
-    return _keep_windows(feed, identified, folder, keys, calls.client_counts, calls.clients_over_limit)
+    return keep_windows(feed, identified, folder, keys, calls.client_counts, calls.clients_over_limit)
 
 
 def alert_episodes_stream(
@@ -84,7 +83,7 @@ def alert_episodes_stream(
     """
     folder = f"{output_folder(spark, output)}/alerts"
     ticks = KeyedOutput(spark, f"{folder}/ticks", ["endpoint", "tick"])
-    totals = RunningTotals(folder, ticks.keys, utc_day(F.timestamp_seconds(F.col("tick") * alerts.TICK)))
+    totals = RunningTotals(folder, ticks.keys, F.timestamp_seconds(F.col("tick") * alerts.TICK))
     spans = KeyedOutput(spark, f"{folder}/true_spans", ["endpoint", "day"])
     episodes = KeyedOutput(spark, f"{folder}/table", ["alert", "endpoint", "started_at"])
 
@@ -99,7 +98,7 @@ def alert_episodes_stream(
         else:
             episodes.upsert(alerts.episodes(spans.read()))
 
-    logged = _calls(spark, data, feed, "endpoint", "error_type", "duration_s", "drift")
+    logged = logged_calls(spark, data, feed, "endpoint", "error_type", "duration_s", "drift")
     feed.run_once_each(logged, folder, *IDENTITY, apply)
     return episodes.read()
 
@@ -122,6 +121,6 @@ def retrain_triggers_stream(
         else:
             table.upsert(triggers.find_triggers(detections.read()))
 
-    logged = _calls(spark, data, feed, calls.or_unknown("model_name"), wanted=calls.is_detection())
+    logged = logged_calls(spark, data, feed, calls.or_unknown("model_name"), wanted=calls.is_detection())
     feed.run_once_each(logged, folder, *IDENTITY, apply)
     return table.read()
