@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.functions.clock import period_start, utc_day
+from siftmill.functions.clock import DAY, period_start, utc_day
 from siftmill.functions.columns import bind, constant
 from siftmill.operators.groups import exact_quantile, running_totals
 from siftmill.operators.service.calls import WINDOW, or_unknown, valid_seconds
@@ -21,6 +21,11 @@ PERCENTS = (50, 95, 99)
 RELEASE_GATE = {"p95": 0.5, "p99": 1.0, "failure_rate": 0.01}
 # A sketched percentile's rank is off by at most one part in this many.
 SKETCH_ACCURACY = 2500
+# A stored KLL sketch is exact up to this many values. Beyond, it keeps three times as many at most, and 99 times in
+# 100 its ranks are off by under 0.04%.
+KLL_SIZE = 8192
+SPANS = {"five_minutes": WINDOW, "day": DAY}
+SKETCH_KEYS = ["window_start", "span", "measure"]
 
 
 def bucket_counts(measure: str) -> list[Column]:
@@ -110,3 +115,23 @@ def client_percentiles(calls: DataFrame, accuracy: int = SKETCH_ACCURACY) -> Dat
         .groupBy(or_unknown("client_ip"), "endpoint")
         .agg(F.count("*").alias("calls"), *(estimates[i].alias(f"p{percent}") for i, percent in enumerate(PERCENTS)))
     )
+
+
+def merge_sketches(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine rows of ``n``, ``max_s`` and ``sketch``. The first two stay exact, and the rank error does not grow."""
+    merged = F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch")
+    return parts.groupBy(*keys).agg(F.sum("n").alias("n"), F.max("max_s").alias("max_s"), merged)
+
+
+def window_sketches(calls: DataFrame) -> DataFrame:
+    """The ``n``, ``max_s`` and KLL ``sketch`` of each measure in each window of the ``SPANS``. A value is read once."""
+    start = period_start(F.col("ts"), WINDOW).alias("start")
+    measured = calls.select(start, *(valid_seconds(column).alias(measure) for measure, column in MEASURES.items()))
+    values = measured.unpivot("start", list(MEASURES), "measure", "seconds").dropna()
+    sketch = F.kll_sketch_agg_double("seconds", KLL_SIZE).alias("sketch")
+    shortest = values.groupBy("start", "measure").agg(F.count("*").alias("n"), F.max("seconds").alias("max_s"), sketch)
+    windows = (
+        F.struct(F.lit(span).alias("span"), period_start(F.col("start"), seconds).alias("window_start"))
+        for span, seconds in SPANS.items()
+    )
+    return merge_sketches(shortest.select("*", F.inline(F.array(*windows))), SKETCH_KEYS)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.clock import period_start, utc_day, utc_week
+from siftmill.functions.columns import first_rule, once
 from siftmill.operators.service.calls import HEALTH, PREDICT, WINDOW, is_server_error, meets_error_objective
-from siftmill.operators.service.latency import MEASURES, bucket_quantile, histograms
+from siftmill.operators.service.latency import MEASURES, PERCENTS, bucket_quantile, histograms
 
 # The seconds that each measure's percentiles must stay below.
 LATENCY_TARGETS = {
@@ -67,6 +68,21 @@ def weekly_compliance(calls: DataFrame) -> DataFrame:
     )
 
 
+def sketched_latency(windows: DataFrame) -> DataFrame:
+    """The percentiles of each row of ``window_sketches``, and whether all stay below their measure's targets."""
+    ranks = F.array(*(F.lit(percent / 100) for percent in PERCENTS))
+    estimates = (F.col("estimates")[place].alias(f"p{percent}") for place, percent in enumerate(PERCENTS))
+    met = first_rule(
+        (F.col("measure") == measure, F.least(*(F.round(f"p{percent}", 9) < most for percent, most in targets.items())))
+        for measure, targets in LATENCY_TARGETS.items()
+    )
+    return (
+        windows.withColumn("estimates", once(F.kll_sketch_get_quantile_double("sketch", ranks)))
+        .select("span", "window_start", "measure", "n", "max_s", *estimates)
+        .withColumn("objectives_met", met)
+    )
+
+
 def rolling_availability(calls: DataFrame, days: int = AVAILABILITY_DAYS) -> DataFrame:
     """For each day with a probe, the availability over the trailing ``days`` and the downtime budget left."""
     hours = 24 * days

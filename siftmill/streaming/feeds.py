@@ -1,15 +1,19 @@
 """Reading a table as a stream, and handing its micro-batches to an idempotent writer."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from siftmill.runtime import concurrently, small_frame
 from siftmill.sources.files import list_names
 from siftmill.sources.tables import stream_table
 from siftmill.streaming.history import FirstArrivals
 
+WAIT_SECONDS = 1
+
 # Takes a micro-batch and its number. After a stop it may see the last one again, so it must be idempotent.
 Writer = Callable[[DataFrame, int], object]
 
@@ -24,15 +28,23 @@ class Feed:
     def read(self, spark: SparkSession, data: str, table: str) -> DataFrame:
         return stream_table(spark, data, table, self.files_per_batch)
 
-    def run(self, rows: DataFrame, folder: str, write: Writer) -> None:
-        """Call ``write`` with each micro-batch, and with an empty one if there has never been any."""
+    def start(self, rows: DataFrame, folder: str, write: Writer) -> StreamingQuery:
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
-        query = writer.trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        return writer.trigger(**trigger).start()
+
+    def run(self, rows: DataFrame, folder: str, write: Writer, companion: StreamingQuery | None = None) -> None:
+        """Call ``write`` with each micro-batch, and with an empty one if there has never been any.
+
+        A ``companion`` query ends with this one, and this one with it.
+        """
+        with ExitStack() as running:
+            if companion:
+                running.callback(companion.stop)
+            query = self.start(rows, folder, write)
+            running.callback(query.stop)
+            while not (query.awaitTermination(WAIT_SECONDS) or companion and companion.awaitTermination(WAIT_SECONDS)):
+                pass
         if not list_names(rows.sparkSession, f"{folder}/checkpoint/commits"):
             write(small_frame(rows.sparkSession, [], rows.schema.toNullable().toDDL()), 0)
 
