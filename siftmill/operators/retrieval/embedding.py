@@ -13,33 +13,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siftmill.functions.text import or_blank, tokens
-from siftmill.functions.vectors import DIMENSION, to_lists, unit_rows
+from siftmill.functions.vectors import DIMENSION, sparse_product, to_lists, unit_rows
 
 Encoder = Callable[[Column], Column]
 
 
-def hashing_encoder(stop_words: Sequence[str], dimension: int = DIMENSION) -> Encoder:
-    """An encoder without a model: a random projection of the text's log-scaled token counts.
+def summing_encoder(stop_words: Sequence[str], directions: Callable[[pa.Array], np.ndarray]) -> Encoder:
+    """An encoder that adds up the ``directions`` of a text's distinct tokens, weighted by their log-scaled counts.
 
-    A token's direction is its digest, so nothing is fitted, stored or shuffled, and texts that share
-    tokens lie close together. All sums are of whole numbers, so their order cannot change a vector.
+    Directions and weights are whole numbers, so the order of adding cannot change a vector.
     """
 
     def project(token_lists: pa.Array) -> pa.Array:
         found = pc.list_flatten(token_lists).dictionary_encode()
-        vocabulary = found.dictionary.to_pylist() or [""]
-        digests = b"".join(hashlib.shake_128(token.encode()).digest(dimension) for token in vocabulary)
-        directions = np.frombuffer(digests, np.uint8).reshape(-1, dimension) * 2.0 - 255
-        cells = pc.list_parent_indices(token_lists).to_numpy() * len(vocabulary) + found.indices.to_numpy()
+        width = max(len(found.dictionary), 1)
+        cells = pc.list_parent_indices(token_lists).to_numpy() * width + found.indices.to_numpy()
         cells, counts = np.unique(cells, return_counts=True)
-        rows, terms = np.divmod(cells, len(vocabulary))
         weights = np.rint(16 * (1 + np.log(counts)))
-        sums = [np.bincount(rows, weights * axis[terms], len(token_lists)) for axis in directions.T]
-        return to_lists(unit_rows(np.column_stack(sums)).astype(np.float32))
+        sums = sparse_product(*np.divmod(cells, width), weights, directions(found.dictionary), len(token_lists))
+        return to_lists(unit_rows(np.ascontiguousarray(sums)).astype(np.float32))
 
     return lambda text: F.arrow_udf(project, "array<float>")(tokens(text, stop_words))
 
 
+def hashed_directions(terms: pa.Array, dimension: int) -> np.ndarray:
+    """A random direction for each term, read off its digest."""
+    digests = b"".join(hashlib.shake_128(term.encode()).digest(dimension) for term in terms.to_pylist())
+    return np.frombuffer(digests, np.uint8).reshape(-1, dimension) * 2.0 - 255
+
+
+def hashing_encoder(stop_words: Sequence[str], dimension: int = DIMENSION) -> Encoder:
+    """An encoder without a model: a random projection of the text's token counts.
+
+    Nothing is fitted, stored or shuffled, and texts that share tokens lie close together.
+    """
+    return summing_encoder(stop_words, lambda terms: hashed_directions(terms, dimension))
+
+
 def model_encoder(load_model: Callable[[], Callable[[list[str]], np.ndarray]], batch_size: int = 32) -> Encoder:
     """An encoder around an outside model, which each task loads once and feeds in batches."""
 

@@ -10,7 +10,8 @@ from siftmill.functions.clock import instant
 from siftmill.functions.vectors import is_usable
 from siftmill.operators.retrieval import chunking
 from siftmill.operators.retrieval.chunk_store import ChunkStore, chunk_changes
-from siftmill.operators.retrieval.embedding import Encoder, hashing_encoder
+from siftmill.operators.retrieval.corpus import Site
+from siftmill.operators.retrieval.embedding import Encoder
 from siftmill.operators.retrieval.keyword_search import Analyzer, passage_postings, weigh_terms
 from siftmill.operators.retrieval.search_store import (
     KEYWORDS,
@@ -21,8 +22,10 @@ from siftmill.operators.retrieval.search_store import (
     screen_vectors,
     within,
 )
-from siftmill.plans.retrieval.inputs import Collection, current_documents
+from siftmill.plans.retrieval.corpus import preprocess_corpus
+from siftmill.plans.retrieval.inputs import Collection, choose_encoder, current_documents, page_store
 from siftmill.runtime import concurrently, output_folder, spread
+from siftmill.sources.files import read_state, write_json
 from siftmill.sources.outputs import save
 from siftmill.sources.tables import read_stop_words, read_table
 
@@ -59,9 +62,11 @@ def chunk_hierarchical(
     return chunks.drop(*chunking.DOCUMENT_COLUMNS)
 
 
-def embed_chunks(spark: SparkSession, data: str, *, encoder: Encoder | None = None) -> DataFrame:
+def embed_chunks(
+    spark: SparkSession, data: str, *, encoder: Encoder | None = None, saved_encoder: str | None = None
+) -> DataFrame:
     """Encode each fixed-size chunk as a unit vector, by default without any outside model."""
-    encoder = encoder or hashing_encoder(read_stop_words(spark, data))
+    encoder = choose_encoder(spark, data, encoder, saved_encoder)
     return (
         chunking.fixed_chunks(current_documents(spark, data))
         .withColumn("embedding", encoder(F.col("content")))
@@ -133,11 +138,13 @@ def build_search_index(
     force: bool = False,
     stem: bool = False,
     encoder: Encoder | None = None,
+    saved_encoder: str | None = None,
 ) -> DataFrame:
     """Chunk and encode the current documents into a vector collection and a keyword index per strategy.
 
-    ``preprocessed`` is an output folder of ``preprocess_corpus`` to index instead of parsed_docs.
-    Unless ``force`` is set, an index that still holds its recorded number of rows is not built again.
+    ``preprocessed`` is an output folder of ``preprocess_corpus`` to index instead of parsed_docs, and
+    ``saved_encoder`` one of ``train_text_encoder``. Unless ``force`` is set, an index that still holds its recorded
+    number of rows is not built again.
     """
     chunking.check_strategies(strategies)
     store = SearchStore(spark, output_folder(spark, output))
@@ -146,13 +153,46 @@ def build_search_index(
         documents = current_documents(spark, data, preprocessed)
         store.forget(unbuilt)
         store.note_documents(unbuilt, documents.count())
-        vectors = (encoder or hashing_encoder(stop_words))(F.col("content"))
+        vectors = choose_encoder(spark, data, encoder, saved_encoder)(F.col("content"))
         store.write_collections(chunking.to_passages(documents, unbuilt).withColumn("embedding", vectors), unbuilt)
     if unbuilt := store.pending(KEYWORDS, strategies):
         store.write_keywords(spread(within(store.collections.read(), unbuilt)), Analyzer(stop_words, stem), unbuilt)
     return store.describe(strategies)
 
 
+def index_documentation_site(
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    force: bool = False,
+    site: Site = Site(),
+    stem: bool = False,
+    encoder: Encoder | None = None,
+    saved_encoder: str | None = None,
+) -> DataFrame:
+    """Take a raw site to searchable indexes in one run: prune, parse, store, chunk three ways, encode and index.
+
+    Each stage records its counts, and a restart redoes only the stages that fall short of them. Documents that had to
+    be stored anew are indexed anew. Returns every chunk as the indexes hold it.
+    """
+    folder = output_folder(spark, output)
+    store, record = SearchStore(spark, folder), f"{folder}/indexed_documents.json"
+    preprocess_corpus(spark, data, output=folder, force=force, site=site)
+    source = {"version": page_store(spark, folder).newest_folder().rpartition("/")[2], "stem": stem}
+    if read_state(spark, record) != source:
+        store.forget(chunking.STRATEGIES)
+        write_json(spark, record, source)
+    models = {"stem": stem, "encoder": encoder, "saved_encoder": saved_encoder}
+    build_search_index(spark, data, output=folder, preprocessed=folder, **models)
+    lengths = store.keywords().postings.select("strategy", "chunk_id", F.col("chunk_length").alias("token_count"))
+    return store.passages().join(lengths, ["strategy", "chunk_id"]).select(
+        *("strategy", "chunk_id", "doc_id", "chunk_index", "metadata.section_heading", "content", "word_count"),
+        *(f"metadata.{name}" for name in chunking.DOCUMENT_COLUMNS),
+        *("token_count", "embedding"),
+    )
+
+
 def refresh_search_index(
     spark: SparkSession, data: str, *, output: str | None = None, since: str = FIRST_REFRESH
 ) -> DataFrame:

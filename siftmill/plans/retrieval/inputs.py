@@ -11,6 +11,8 @@ from siftmill.operators.groups import top_per_group
 from siftmill.operators.retrieval.corpus import STORED, latest_revisions
 from siftmill.operators.retrieval.embedding import Encoder, hashing_encoder
 from siftmill.operators.retrieval.keyword_search import Analyzer, KeywordIndex
+from siftmill.operators.retrieval.latent_encoder import LatentEncoder
+from siftmill.operators.retrieval.live_index import LiveIndex
 from siftmill.operators.retrieval.search_store import SearchStore, within
 from siftmill.runtime import materialize, spread
 from siftmill.sources import question_sets
@@ -41,23 +43,36 @@ def listed_questions(spark: SparkSession, data: str) -> DataFrame:
     return question_sets.read_items(read_files(spark, data, "evaluation", ".json"))
 
 
+def choose_encoder(spark: SparkSession, data: str, encoder: Encoder | None, saved_encoder: str | None) -> Encoder:
+    """The given encoder, else the one that ``train_text_encoder`` saved in a folder, else the built-in one."""
+    if encoder:
+        return encoder
+    if saved_encoder:
+        return LatentEncoder.load(spark, saved_encoder).encoder(spark)
+    return hashing_encoder(read_stop_words(spark, data))
+
+
 @dataclass(frozen=True)
 class Collection:
     """The passages that a job searches, and how texts become vectors that are comparable with theirs.
 
     ``index`` is the output folder of an indexing job; without it, the table of passages is indexed
     for this run. Queries bring their own embeddings unless they have none or ``encode_queries`` is
-    set. They then go through ``encoder``, which must be the one that the index was built with.
+    set. They then go through ``encoder`` or ``saved_encoder``, which must be the one that the index was built with.
     """
 
     index: str | None = None
     encode_queries: bool = False
     encoder: Encoder | None = None
+    saved_encoder: str | None = None
     dimension: int = DIMENSION
 
     def passages(self, spark: SparkSession, data: str, strategies: Sequence[str] | None = None) -> DataFrame:
-        rows = SearchStore(spark, self.index).collections.read() if self.index else read_table(spark, data, "passages")
-        return within(rows, strategies)
+        return within(self._store(spark).passages() if self.index else read_table(spark, data, "passages"), strategies)
+
+    def _store(self, spark: SparkSession) -> LiveIndex | SearchStore:
+        live = LiveIndex(spark, self.index)
+        return live if live.exists() else SearchStore(spark, self.index)
 
     def texts(self, spark: SparkSession, data: str, strategies: Sequence[str] | None = None) -> DataFrame:
         """The passages' ids and texts, shared among all cores for tokenizing."""
@@ -67,7 +82,7 @@ class Collection:
         self, spark: SparkSession, data: str, strategies: Sequence[str] | None = None, stem: bool = False
     ) -> KeywordIndex:
         """The keyword index. A stored one keeps its own analyzer and may lack some strategies, or all."""
-        if self.index and (stored := SearchStore(spark, self.index).keywords()):
+        if self.index and (stored := self._store(spark).keywords()):
             return replace(stored, postings=within(stored.postings, strategies))
         unindexed = self.texts(spark, data, [] if self.index else strategies)
         return KeywordIndex.build(unindexed, Analyzer(read_stop_words(spark, data), stem))
@@ -76,7 +91,7 @@ class Collection:
         """Give queries an ``embedding`` of their column ``text``, unless they are to keep their own."""
         if "embedding" in queries.columns and not self.encode_queries:
             return queries
-        encoder = self.encoder or hashing_encoder(read_stop_words(queries.sparkSession, data))
+        encoder = choose_encoder(queries.sparkSession, data, self.encoder, self.saved_encoder)
         return materialize(queries.withColumn("embedding", encoder(F.col(text))))
 
     def questions(self, spark: SparkSession, data: str, test_set: str | None = None) -> DataFrame:

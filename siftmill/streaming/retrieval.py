@@ -1,9 +1,11 @@
-"""The stream of document revisions."""
+"""Streams of document revisions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siftmill.operators.retrieval.chunk_store import ChunkStore
 from siftmill.operators.retrieval.keyword_search import Analyzer
+from siftmill.operators.retrieval.live_index import LiveIndex
+from siftmill.plans.retrieval.live_search import TextModels
 from siftmill.runtime import output_folder
 from siftmill.sources.tables import read_stop_words
 from siftmill.streaming.feeds import Feed
@@ -17,3 +19,16 @@ def index_documents_stream(
     store = ChunkStore(spark, folder, Analyzer(read_stop_words(spark, data)))
     feed.run(feed.read(spark, data, "parsed_docs"), folder, lambda revisions, _: store.merge(revisions))
     return store.describe()
+
+
+def search_index_stream(
+    spark: SparkSession, data: str, *, output: str | None = None, feed: Feed = Feed(), models: TextModels = TextModels()
+) -> DataFrame:
+    """Merge document revisions into searchable vector and keyword indexes as they arrive, and report their sizes.
+
+    Search jobs that take ``output`` as their ``index`` see each micro-batch whole or not at all.
+    """
+    index, (analyzer, encoder) = LiveIndex(spark, output_folder(spark, output)), models.load(spark, data)
+    revisions = feed.read(spark, data, "parsed_docs")
+    feed.run(revisions, index.folder, lambda batch, _: index.merge(batch, analyzer, encoder))
+    return index.totals()

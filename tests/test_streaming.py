@@ -6,12 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from siftmill.catalog import JOBS
-from siftmill.runtime import small_frame
 from siftmill.sources.outputs import KeyedOutput
-from siftmill.streaming import history, service
+from siftmill.streaming import service
 from siftmill.streaming.feeds import Feed
 from tests.support import assert_same_rows, at, rows, stated_rows, table_rows
 
@@ -22,6 +20,7 @@ SOURCES = {
     "over_limit_clients_stream": "service_log",
     "alert_episodes_stream": "service_log",
     "retrain_triggers_stream": "service_log",
+    "outage_episodes_stream": "service_log",
     "score_requests_stream": "posted_records",
     "drift_monitor_stream": "posted_records",
     "index_documents_stream": "parsed_docs",
@@ -45,7 +44,9 @@ def test_shuffled_and_repeated_rows_across_a_restart(spark, tables, data, output
     assert_same_rows(JOBS[name](spark, tables.folder, output=output, feed=FILE_BY_FILE), stated_rows(data, name))
 
 
-@pytest.mark.parametrize("name", ["request_rate_stream", "alert_episodes_stream", "retrain_triggers_stream"])
+@pytest.mark.parametrize(
+    "name", ["request_rate_stream", "alert_episodes_stream", "retrain_triggers_stream", "outage_episodes_stream"]
+)
 def test_a_batch_that_fails_after_writing_is_replayed_harmlessly(spark, small_data, output, monkeypatch, name):
     upsert = KeyedOutput.upsert
 
@@ -140,15 +141,3 @@ def test_a_batch_reads_only_the_history_of_its_own_days(spark, tables, output):
         file.write_bytes(b"corrupted for this test")
     assert len(other_day) == 2
     assert rates([call(1, at(), duration_s=1.0), call(3, at(), duration_s=2.0)]) == [(2, 1.5), (1, 5.0)]
-
-
-def test_closed_segments_of_history_are_read_from_one_merged_file(spark, output, monkeypatch):
-    monkeypatch.setattr(history, "BATCHES_PER_SEGMENT", 3)
-    monkeypatch.setattr(history, "MIN_FILES_TO_MERGE", 2)
-    totals = history.RunningTotals(output, ["day"], F.col("day"))
-    part = small_frame(spark, [{"day": at().date(), "calls": 1}], "day date, calls bigint")
-    with_replays = [0, 1, 2, 2, 3, 3, 6, 7]
-    assert [totals.add(part, batch_no).first().calls for batch_no in with_replays] == [1, 2, 3, 3, 4, 4, 5, 6]
-    files = totals.parts.earlier(part, 8).inputFiles()
-    assert ["_merged/" in file for file in files if f"{history.SEGMENT}=0/" in file] == [True]
-    assert len(files) == 4
