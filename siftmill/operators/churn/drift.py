@@ -14,8 +14,9 @@ from siftmill.functions.columns import first_rule
 from siftmill.operators.churn.baseline import numeric_values
 from siftmill.operators.churn.customers import CATEGORICAL, FEATURES
 from siftmill.operators.churn.metrics import DEFAULT_THRESHOLD
+from siftmill.operators.churn.lattice_paths import ks_exact_p
 from siftmill.operators.groups import look_up, running_totals
-from siftmill.runtime import broadcast_if_small, concurrently, materialize
+from siftmill.runtime import broadcast_if_small, concurrently, materialize, shuffle_width
 
 ABSENT_SHARE = 0.0001
 PSI_BANDS = {"stable": 0.1, "moderate_drift": 0.25}
@@ -218,11 +219,12 @@ def _ks_p_value(scaled_distance: Column) -> Column:
     return F.when(scaled_distance < KS_SERIES_FROM, 1.0).otherwise(bounded)
 
 
-def ks_test(records: DataFrame, keys: Sequence[str], population: DataFrame) -> DataFrame:
+def ks_test(records: DataFrame, keys: Sequence[str], population: DataFrame, exact: bool = False) -> DataFrame:
     """The exact two-sample Kolmogorov-Smirnov distance of each batch's numbers from the population's.
 
     The largest gap between the two distribution functions lies at, or just before, one of the batch's
     own values. So the population is ranked once and looked up there, never repeated per batch.
+    The p-value is the asymptotic one or, with ``exact``, the exact one unless both samples are large.
     """
     batch_counts = numeric_values(records, tuple(keys)).dropna().groupBy(*keys, "feature", "value").count()
     points = (
@@ -245,13 +247,16 @@ def ks_test(records: DataFrame, keys: Sequence[str], population: DataFrame) -> D
 
     at_value = gap(F.col("running_count"), F.col("running_known"))
     before_value = gap(F.col("running_count") - F.col("count"), F.col("running_known") - F.col("known"))
-    return (
+    p_value = _ks_p_value(F.col("ks_statistic") * F.sqrt(n / (n + m) * m))
+    distances = (
         look_up(batch_ladder, population_ladder.where(m > 0), ["feature", "value"], keys, "inner")
         .groupBy(*keys, "feature", n, m)
         .agg(F.max(F.greatest(at_value, before_value)).alias("ks_statistic"))
-        .withColumn("p_value", _ks_p_value(F.col("ks_statistic") * F.sqrt(n / (n + m) * m)))
-        .drop("total_count", "total_known")
     )
+    if exact:
+        distances = distances.repartition(shuffle_width(distances), *keys, "feature")
+        p_value = F.greatest(F.coalesce(ks_exact_p(F.col("ks_statistic"), n, m), p_value), F.lit(MIN_P_VALUE))
+    return distances.withColumn("p_value", p_value).drop("total_count", "total_known")
 
 
 def combine_tests(relative: DataFrame, tested: DataFrame, keys: Sequence[str], limits: Limits = Limits()) -> DataFrame:

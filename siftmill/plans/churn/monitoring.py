@@ -75,16 +75,28 @@ def drift_categorical(spark: SparkSession, data: str, *, limits: Limits = Limits
     return drift.categorical_drift(profiles, BATCH, baseline.category_shares(customers(spark, data)), limits)
 
 
+def _ks_report(spark: SparkSession, data: str, limits: Limits, exact: bool) -> DataFrame:
+    population = customers(spark, data)
+    numbers = materialize(_batches(spark, data, NUMERIC).select(*BATCH, *NUMERIC))
+    profiles = drift.profile(numbers, BATCH, NUMERIC)
+    relative = drift.numeric_drift(profiles, BATCH, baseline.numeric_moments(population), limits)
+    return drift.combine_tests(relative, drift.ks_test(numbers, BATCH, population, exact), BATCH, limits)
+
+
 def drift_ks_test(spark: SparkSession, data: str, *, limits: Limits = Limits()) -> DataFrame:
     """Test each posted batch's numeric features against all subscribers with the Kolmogorov-Smirnov test.
 
     This catches changes of shape that leave mean and spread as they were.
     """
-    population = customers(spark, data)
-    numbers = materialize(_batches(spark, data, NUMERIC).select(*BATCH, *NUMERIC))
-    profiles = drift.profile(numbers, BATCH, NUMERIC)
-    relative = drift.numeric_drift(profiles, BATCH, baseline.numeric_moments(population), limits)
-    return drift.combine_tests(relative, drift.ks_test(numbers, BATCH, population), BATCH, limits)
+    return _ks_report(spark, data, limits, exact=False)
+
+
+def drift_ks_exact(spark: SparkSession, data: str, *, limits: Limits = Limits()) -> DataFrame:
+    """Like ``drift_ks_test``, with exact p-values for batches of up to 10,000 values.
+
+    The asymptotic value is too high for small batches and lets their drift pass. Ties make both conservative.
+    """
+    return _ks_report(spark, data, limits, exact=True)
 
 
 def drift_prediction(
