@@ -29,18 +29,19 @@ DEFAULT_SETTINGS = {
     BOOSTED: {"trees": 100, "max_depth": 6, "learning_rate": 0.1, "row_share": 1.0, "feature_share": 1.0},
     LOGISTIC: {"c": 1.0, "penalty": "l2"},
 }
-# The values that a full search tries. 30 is the greatest depth that MLlib grows.
+# The values that a full search tries, the last changing fastest. A depth of None is unlimited.
 FULL_GRIDS = {
-    FOREST: {"trees": (100, 200, 300), "max_depth": (10, 20, 30), "min_split": (2, 5, 10), "min_leaf": (1, 2, 4)},
+    FOREST: {"max_depth": (10, 20, None), "min_leaf": (1, 2, 4), "min_split": (2, 5, 10), "trees": (100, 200, 300)},
     BOOSTED: {
-        "trees": (100, 200),
-        "max_depth": (3, 6, 10),
+        "feature_share": (0.8, 1.0),
         "learning_rate": (0.01, 0.1, 0.3),
+        "max_depth": (3, 6, 10),
+        "trees": (100, 200),
         "row_share": (0.8, 1.0),
-        "feature_share": (0.8, 1.0),
     },
     LOGISTIC: {"c": (0.01, 0.1, 1.0, 10.0, 100.0), "penalty": ("l1", "l2")},
 }
+MLLIB_MAX_DEPTH = 30
 TREE_MODELS = {FOREST: mllib.RandomForestClassificationModel, BOOSTED: mllib.GBTClassificationModel}
 
 
@@ -59,6 +60,8 @@ def as_fitted(family: str, settings: dict) -> dict:
 
     MLlib bounds a node's children and not the node, so min_split is kept by asking half of it of each child.
     """
+    if settings.get("max_depth", 0) is None:
+        settings = settings | {"max_depth": MLLIB_MAX_DEPTH}
     if family != FOREST:
         return settings
     return settings | {"min_split": 2, "min_leaf": max(settings["min_leaf"], math.ceil(settings["min_split"] / 2))}

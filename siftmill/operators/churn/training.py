@@ -14,6 +14,7 @@ from siftmill.functions.columns import constant
 from siftmill.operators.churn import logistic
 from siftmill.operators.churn.customers import FEATURES
 from siftmill.operators.churn.encoding import NO_FOLD, FeatureEncoder, fit_encoders
+from siftmill.operators.churn.ledger import Ledger
 from siftmill.operators.churn.metrics import roc_auc, score_ladder
 from siftmill.operators.churn.models import (
     BOOSTED,
@@ -129,13 +130,17 @@ class Tuning:
         ]
 
 
-def _best_of(trials: list[Trial]) -> Trial:
+def best_of(trials: list[Trial]) -> Trial:
     return max(trials, key=lambda trial: trial.mean_auc or 0)
 
 
-def _uses_newton(training: TrainingSet, family: str, solver: str) -> bool:
+def _require_both_labels(training: TrainingSet) -> None:
     if not training.has_both_labels:
         raise ValueError("Training needs customers who left and customers who stayed.")
+
+
+def _uses_newton(training: TrainingSet, family: str, solver: str) -> bool:
+    _require_both_labels(training)
     if solver not in SOLVERS:
         raise ValueError(f"Unknown solver {solver!r}; choose from {list(SOLVERS)}.")
     by_newton = family == LOGISTIC and solver == NEWTON
@@ -206,7 +211,7 @@ def _tune_by_newton(training: TrainingSet, grid: list[dict]) -> Tuning:
         "fit", "label", F.posexplode(F.transform(own_weights, logistic.probability)).alias("setting", "probability")
     )
     trials = _trials(LOGISTIC, grid, _fold_aucs(scored, len(grid) * len(training.folds)))
-    best = _best_of(trials)
+    best = best_of(trials)
     final = weights[NO_FOLD][trials.index(best)]
     return Tuning(trials, best, ChurnModel(LOGISTIC, best.settings, training.encoders[NO_FOLD], final))
 
@@ -219,17 +224,18 @@ def _nested_settings(family: str, grid: list[dict]) -> list[dict[int, dict]]:
     return list(groups.values())
 
 
-def tune(training: TrainingSet, family: str, grid: list[dict], seed: int = SEED, solver: str = NEWTON) -> Tuning:
-    """Cross-validate every setting of ``grid`` by ROC AUC and refit the best; the first wins a tie.
+def cross_validate(
+    training: TrainingSet, family: str, grid: list[dict], seed: int = SEED, ledger: Ledger | None = None
+) -> list[Trial]:
+    """Fit every setting of ``grid`` on every fold with MLlib. A ``ledger`` gets each result, and spares those it has.
 
     Each fold is prepared once, and a smaller ensemble is scored as the first trees of the largest one like it.
     """
-    if _uses_newton(training, family, solver):
-        return _tune_by_newton(training, grid)
+    _require_both_labels(training)
     spark = training.rows.sparkSession
     vectors = concurrently(spark, *(partial(_vectors, training, family, fit) for fit in training.folds))
 
-    def validate(nested: dict[int, dict], fit: int) -> dict[tuple[int, int], float]:
+    def fit_and_score(nested: dict[int, dict], fit: int) -> dict[tuple[int, int], float]:
         held_out = training.rows.where((F.col("fit") == fit) & F.col("held_out"))
         largest = max(nested.values(), key=lambda settings: settings.get("trees", 0))
         whole = _fit_with_mllib(training, vectors[fit], family, largest, seed, fit)
@@ -237,12 +243,28 @@ def tune(training: TrainingSet, family: str, grid: list[dict], seed: int = SEED,
         scored = (model.score_encoded(held_out).withColumn("setting", F.lit(place)) for place, model in models.items())
         return _fold_aucs(reduce(DataFrame.unionByName, scored), len(nested))
 
+    def recall_or_fit(nested: dict[int, dict], fit: int) -> dict[tuple[int, int], float]:
+        cases = {(place, fit): {"model_type": family, "fold": fit, **own} for place, own in nested.items()}
+        records = {key: ledger.find(case) for key, case in cases.items()}
+        if not all(records.values()):
+            aucs = fit_and_score(nested, fit)
+            records = {key: records[key] or ledger.record(case, roc_auc=aucs.get(key)) for key, case in cases.items()}
+        return {key: record["roc_auc"] for key, record in records.items() if record["roc_auc"] is not None}
+
+    validate = recall_or_fit if ledger else fit_and_score
+    fits = (partial(validate, nested, fit) for nested in _nested_settings(family, grid) for fit in training.folds)
+    return _trials(family, grid, {case: auc for result in concurrently(spark, *fits) for case, auc in result.items()})
+
+
+def tune(training: TrainingSet, family: str, grid: list[dict], seed: int = SEED, solver: str = NEWTON) -> Tuning:
+    """Cross-validate every setting of ``grid`` by ROC AUC and refit the best; the first wins a tie."""
+    if _uses_newton(training, family, solver):
+        return _tune_by_newton(training, grid)
     # With a single setting the final fit need not wait for the folds.
-    model, *results = concurrently(
-        spark,
+    model, trials = concurrently(
+        training.rows.sparkSession,
         lambda: fit_model(training, family, grid[0], seed, solver) if len(grid) == 1 else None,
-        *(partial(validate, nested, fit) for nested in _nested_settings(family, grid) for fit in training.folds),
+        lambda: cross_validate(training, family, grid, seed),
     )
-    trials = _trials(family, grid, {case: auc for result in results for case, auc in result.items()})
-    best = _best_of(trials)
+    best = best_of(trials)
     return Tuning(trials, best, model or fit_model(training, family, best.settings, seed, solver))

@@ -2,17 +2,20 @@
 
 import logging
 import time
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.operators.churn import metrics
+from siftmill.operators.churn.ledger import Ledger
 from siftmill.operators.churn.model_store import ModelStore
-from siftmill.operators.churn.models import BOOSTED, FAMILIES, FOREST, FULL_GRIDS, LOGISTIC, settings_grid
+from siftmill.operators.churn.models import BOOSTED, FAMILIES, FOREST, FULL_GRIDS, LOGISTIC, TREE_MODELS, settings_grid
 from siftmill.operators.churn.registry import MODEL_NAME, Registry
 from siftmill.operators.churn.splitting import FOLDS, SEED, only, split
 from siftmill.operators.churn.thresholds import Goals
-from siftmill.operators.churn.training import NEWTON, TrainingSet, fit_model, tune
+from siftmill.operators.churn.training import NEWTON, TrainingSet, best_of, cross_validate, fit_model, tune
 from siftmill.plans.churn.inputs import customers, labelled_customers
 from siftmill.plans.churn.training_run import TrainingSettings, held_out_scores, run_training
 from siftmill.runtime import concurrently, output_folder, small_frame
@@ -26,8 +29,9 @@ FAMILY_COMPARISON = """
     combinations int, seconds_per_combination double"""
 LOGISTIC_TRIALS = "penalty string, c double, folds int, mean_auc double, std_auc double, is_best boolean"
 TREE_TRIALS = """
-    model_type string, asked string, settings string, is_repeat boolean,
-    mean_auc double, std_auc double, is_best boolean"""
+    model_type string, setting_no int, trees int, max_depth int, min_leaf int, min_split int, learning_rate double,
+    row_share double, feature_share double, folds int, mean_auc double, std_auc double, is_best boolean,
+    validation_auc double"""
 
 log = logging.getLogger(__name__)
 
@@ -138,21 +142,59 @@ def grid_search_logistic(
     return small_frame(spark, records, LOGISTIC_TRIALS)
 
 
+def _search_family(
+    training: TrainingSet, validation: DataFrame, family: str, grid: list[dict], seed: int, folder: str, ledger: Ledger
+) -> list[dict]:
+    """A family's rows of ``TREE_TRIALS``. Its jobs run in a scheduler pool of its own, so neither family starves."""
+    spark = validation.sparkSession
+    spark.sparkContext.setLocalProperty("spark.scheduler.pool", family)
+    trials = cross_validate(training, family, grid, seed, ledger)
+    best = best_of(trials)
+    case = {"model_type": family, "fold": None, **best.settings}
+    if not (refit := ledger.find(case)):
+        model = fit_model(training, family, best.settings, seed)
+        ladder = metrics.score_ladder(held_out_scores(model, validation), ["split_name"])
+        run_id = ModelStore(spark, f"{folder}/{family}").save(model)
+        refit = ledger.record(case, run_id=run_id, roc_auc=ladder.agg(metrics.roc_auc()).first()[0])
+    return [
+        {
+            **trial.asked,
+            "model_type": family,
+            "setting_no": number,
+            "folds": FOLDS,
+            "mean_auc": trial.mean_auc,
+            "std_auc": trial.std_auc,
+            "is_best": trial is best,
+            "validation_auc": refit["roc_auc"] if trial is best else None,
+        }
+        for number, trial in enumerate(trials, 1)
+    ]
+
+
 def grid_search_trees(
-    spark: SparkSession, data: str, *, output: str | None = None, seed: int = SEED, grids: dict | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    seed: int = SEED,
+    model_types: Sequence[str] = (FOREST, BOOSTED),
+    grids: dict | None = None,
 ) -> DataFrame:
     """Tune the forest and the boosted trees by cross-validation, and save the best of each refitted.
 
-    Each row names the settings asked for and those really fitted, and marks a repeat of an earlier row's fit.
-    The full grids take 255 ensemble fits. ``grids`` maps a family to other settings to try.
+    The full grids take 255 ensemble fits. Each fold's ROC AUC goes into a ledger under ``output`` at once, with the
+    settings really fitted, and a rerun fits only what that lacks. ``grids`` maps a family to other settings to try.
     """
-    folder = output_folder(spark, output)
-    training = TrainingSet.of(only(split(customers(spark, data), seed), "train"), FOLDS)
-    records = []
-    for family in (FOREST, BOOSTED):
-        tuning = tune(training, family, settings_grid(family, (FULL_GRIDS | (grids or {}))[family]), seed)
-        ModelStore(spark, f"{folder}/{family}").save(tuning.model)
-        records += tuning.records()
+    if not model_types or set(model_types) - TREE_MODELS.keys():
+        raise ValueError(f"Choose model types from {list(TREE_MODELS)}.")
+    folder, rows = output_folder(spark, output), split(customers(spark, data), seed)
+    choices = FULL_GRIDS | (grids or {})
+    search = partial(_search_family, TrainingSet.of(only(rows, "train"), FOLDS), only(rows, "validation"))
+    common = {"seed": seed, "folder": folder, "ledger": Ledger(folder, rows, seed)}
+    searches = (
+        partial(search, name, settings_grid(name, choices[name]), **common) for name in dict.fromkeys(model_types)
+    )
+    records = [record for found in concurrently(spark, *searches) for record in found]
     return save(small_frame(spark, records, TREE_TRIALS), f"{folder}/tree_trials")
 
 

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from siftmill.operators.churn import training as fitting
+from siftmill.operators.churn.ledger import Ledger
 from siftmill.operators.churn.model_store import ModelStore
-from siftmill.operators.churn.models import BOOSTED, FOREST, FULL_GRIDS, LOGISTIC, settings_grid
+from siftmill.operators.churn.models import BOOSTED, FOREST, FULL_GRIDS, LOGISTIC, as_fitted, settings_grid
 from siftmill.operators.churn.splitting import split
 from siftmill.operators.churn.training import TrainingSet, fit_model
 from siftmill.plans.churn import monitoring, serving, training
@@ -194,22 +195,54 @@ def test_a_release_serves_the_new_model_only_if_it_is_good_enough(spark, data, o
     assert alone == {key: row["prediction"] for key, row in promoted.items()}
 
 
-def test_tree_grids(spark, small_data, output):
-    assert [len(settings_grid(family, FULL_GRIDS[family])) for family in (FOREST, BOOSTED, LOGISTIC)] == [81, 72, 10]
+def test_the_full_grids_count_with_the_last_setting_fastest():
+    forests, boosted, linear = (settings_grid(family, FULL_GRIDS[family]) for family in (FOREST, BOOSTED, LOGISTIC))
+    assert [len(forests), len(boosted), len(linear)] == [81, 72, 10]
+    assert forests[55] == {"trees": 200, "max_depth": None, "min_split": 2, "min_leaf": 1}
+    assert boosted[1] == {"trees": 100, "max_depth": 3, "learning_rate": 0.01, "row_share": 1.0, "feature_share": 0.8}
+
+
+def test_a_tree_search_resumes_without_refitting(spark, small_data, output, monkeypatch):
     grids = {
-        FOREST: {"trees": [1, 20], "min_leaf": [4], "min_split": [2, 5]},
+        FOREST: {"max_depth": [None], "min_leaf": [4], "min_split": [2, 5], "trees": [1, 20]},
         BOOSTED: {"trees": [3], "max_depth": [2], "feature_share": [0.8, 1.0]},
     }
-    trials = rows(training.grid_search_trees(spark, small_data, output=output, grids=grids))
+    fit, fitted, failing = fitting._fit_with_mllib, [], [3]
+
+    def counted_fit(*arguments):
+        if arguments[-1] in failing:
+            raise InterruptedError
+        fitted.append((spark.sparkContext.getLocalProperty("spark.scheduler.pool"), json.dumps(arguments[3:])))
+        return fit(*arguments)
+
+    def search(**options):
+        return rows(training.grid_search_trees(spark, small_data, output=output, grids=grids, **options), "setting_no")
+
+    monkeypatch.setattr(fitting, "_fit_with_mllib", counted_fit)
+    with pytest.raises(InterruptedError):
+        search(model_types=[BOOSTED])
+    assert fitted and failing.pop()
+    trials = search()
+    assert search(model_types=[FOREST]) == [trial for trial in trials if trial["model_type"] == FOREST]
+    assert len(fitted) == len(set(fitted)) == 3 * 5 + 2 and {pool for pool, _ in fitted} == {FOREST, BOOSTED}
     for family in grids:
-        own = [trial for trial in trials if trial["model_type"] == family]
-        [best] = [trial for trial in own if trial["is_best"]]
-        assert len(own) == len(settings_grid(family, grids[family]))
-        assert best["mean_auc"] == max(trial["mean_auc"] for trial in own)
-        assert ModelStore(spark, f"{output}/{family}").load().settings == json.loads(best["settings"])
-    for trial in (trial for trial in trials if trial["model_type"] == FOREST):
-        assert json.loads(trial["settings"])["min_split"] == 2
-        assert trial["is_repeat"] == (json.loads(trial["asked"])["min_split"] == 5)
+        own, grid = [trial for trial in trials if trial["model_type"] == family], settings_grid(family, grids[family])
+        best = max(own, key=lambda trial: trial["mean_auc"])
+        assert all(settings.items() <= trial.items() for settings, trial in zip(grid, own, strict=True))
+        assert [trial for trial in own if trial["is_best"]] == [
+            trial for trial in own if trial["validation_auc"]
+        ] == [best]
+        assert ModelStore(spark, f"{output}/{family}").load().settings == as_fitted(
+            family, grid[best["setting_no"] - 1]
+        )
+    forest_aucs = [trial["mean_auc"] for trial in trials if trial["model_type"] == FOREST]
+    assert forest_aucs[:2] == forest_aucs[2:]
+
+
+def test_a_ledger_forgets_results_of_other_rows_or_seeds(spark, output):
+    Ledger(output, spark.range(5), 1).record({"fold": 0}, roc_auc=0.8)
+    found = [Ledger(output, spark.range(size), seed).find({"fold": 0}) for size, seed in ((5, 1), (6, 1), (5, 2))]
+    assert found == [{"fold": 0, "roc_auc": 0.8}, {}, {}]
 
 
 def test_feature_importance(spark, data):
