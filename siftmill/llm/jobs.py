@@ -9,7 +9,7 @@ from siftmill.llm.embedding_dedup import near_duplicate_vectors
 from siftmill.llm.fingerprints import as_text, with_fingerprint
 from siftmill.llm.line_dedup import drop_repeated_lines
 from siftmill.llm.minhash import MinHash, near_duplicates
-from siftmill.llm.ngram_model import NgramSettings, fit_ngram_model
+from siftmill.llm.ngram_model import CorpusSize, NgramSettings, fit_ngram_model
 from siftmill.llm.packing import pack_documents
 from siftmill.llm.prefix_trie import build_prefix_trie
 from siftmill.llm.quality_classifier import QualityModel, fit_quality, with_quality
@@ -112,7 +112,8 @@ def grade_quality(spark: SparkSession, data: str) -> DataFrame:
 def check_quality_rules(spark: SparkSession, data: str) -> DataFrame:
     """Reject documents that are short or repetitive, or whose perplexity is unusual for their language."""
     documents = _documents(spark, data)
-    return apply_quality_rules(documents, fit_ngram_model(documents, NgramSettings(word_bits=30)))
+    size = CorpusSize.of(documents)
+    return apply_quality_rules(documents, fit_ngram_model(documents, NgramSettings(word_bits=30), size), size=size)
 
 
 def filter_urls(spark: SparkSession, data: str) -> DataFrame:

@@ -19,15 +19,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftmill.functions.vectors import to_lists
 from siftmill.llm.components import connected_components
 from siftmill.llm.joins import join_few_groups, join_groups, join_sparse, row_key, split_by_partner
 from siftmill.llm.linking import link_within_groups
-from siftmill.llm.sharing import settle
+from siftmill.llm.sharing import Store, settle
 from siftmill.llm.texts import ODD, Texts, binary_runs, bounds_of, find_sorted, mix, run_sums, sliced, window_hashes
+from siftmill.operators.groups import look_up
 from siftmill.runtime import materialize
 
 # A pair is passed over only if its estimate lies this many standard errors below the threshold.
 SAFETY_MARGIN = 5.0
+# Texts that share half of their shingles agree in a third of their minima; a quarter allows for chance.
+REVISION_MINIMA, REVISION_AGREEMENT = 24, 6
 
 
 @dataclass(frozen=True)
@@ -64,13 +68,17 @@ class MinHash:
                 sets.append(found[np.append(True, found[1:] != found[:-1])])
         return sets
 
-    def minima(self, sets: list[np.ndarray]) -> np.ndarray:
-        """For each set and permutation, a hash of the shingle that comes first; one constant for an empty set."""
+    def minima(self, sets: list[np.ndarray], permutations: int | None = None, word: type = np.uint32) -> np.ndarray:
+        """For each set and permutation, a hash of the shingle that comes first; one constant for an empty set.
+
+        A ``word`` of 32 bits suffices for bands. A minimum that is matched on its own needs 64.
+        """
+        permutations = permutations or self.permutations
         bounds = bounds_of([len(shingles) for shingles in sets])
         filled = np.flatnonzero(np.diff(bounds))
-        values, starts = np.concatenate(sets).astype(np.uint32) | 1, bounds[filled]
-        factors = mix(np.arange(1, self.permutations + 1, dtype=np.uint64) * ODD).astype(np.uint32) | 1
-        least, permuted = np.zeros((len(sets), self.permutations), np.uint64), np.empty_like(values)
+        values, starts = np.concatenate(sets).astype(word) | 1, bounds[filled]
+        factors = mix(np.arange(1, permutations + 1, dtype=np.uint64) * ODD).astype(word) | 1
+        least, permuted = np.zeros((len(sets), permutations), np.uint64), np.empty_like(values)
         for permutation, factor in enumerate(factors):
             least[filled, permutation] = np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts)
         return mix(least)
@@ -222,9 +230,9 @@ def near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> Data
     shingle sets share at least ``min_percent`` of their union. A component is named after the smallest id that its
     links reach, and that document is kept.
 
-    A null text, or one without words, has no shingles and no links. Each repeated row gets a result, and rows with
-    one id are linked only by their texts. A null id comes after all others. Other columns are ignored. No rows give
-    no rows.
+    A null text, or one without words, has no shingles and no links. A text of any length is compared by all its
+    shingles. Each repeated row gets a result, and rows with one id are linked only by their texts. A null id comes
+    after all others. Other columns are ignored. No rows give no rows.
     """
     kept = F.col("row.doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     return _components(documents, settings).select("row.doc_id", "n_shingles", "component_id", kept)
@@ -241,3 +249,32 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) ->
     likely, untouched = split_by_partner(rows, affected, "row")
     staying = likely.join(affected.where(~F.col("stays")), "row", "anti").dropDuplicates(["row"])
     return untouched.unionByName(staying).select("document.*")
+
+
+def repeated_texts(texts: DataFrame, store: Store, settings: MinHash = MinHash()) -> DataFrame:
+    """(key, is_revision) for those rows of (key, text) that have copies, or revise a text with a smaller key.
+
+    A revision shares about half of its shingles or more with that text, however many other revisions there are. This
+    goes by a few minima and confirms nothing, which suits statistics that should count a text once.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            minima = settings.minima(settings.shingle_sets(batch["text"]), REVISION_MINIMA, np.uint64)
+            yield pa.RecordBatch.from_pydict({"key": batch["key"], "minima": to_lists(minima.view(np.int64))})
+
+    sketched = texts.mapInArrow(sketch, "key bigint, minima array<bigint>")
+    distinct = store(sketched.groupBy("key").agg(F.count("*").alias("copies"), F.first("minima").alias("minima")))
+    entries = distinct.select("key", F.explode("minima").alias("minimum"))
+    holders = entries.groupBy("minimum").agg(F.count("*").alias("size"), F.min("key").alias("original"))
+    shared = store(holders.where(F.col("size") > 1))
+    likely, _ = split_by_partner(entries, shared, "minimum")
+    borrowed = join_groups(likely, shared, "minimum", "key").where(F.col("key") > F.col("original"))
+    agreeing, suffices = store(borrowed.groupBy("key", "original").count()), F.col("count") >= REVISION_AGREEMENT
+    # The first holders of a large family's minima are several of its members. Each stands for the text that it revises.
+    elders = agreeing.where(suffices).groupBy("key").agg(F.min("original")).toDF("original", "elder")
+    families = look_up(agreeing, elders, ["original"], ["key"], "left").groupBy("key", F.coalesce("elder", "original"))
+    revisions = families.agg(F.sum("count").alias("count")).where(suffices)
+    copied = distinct.where(F.col("copies") > 1).select("key", F.lit(False).alias("is_revision"))
+    repeats = copied.unionByName(revisions.select("key", F.lit(True).alias("is_revision")))
+    return repeats.groupBy("key").agg(F.max("is_revision").alias("is_revision"))

@@ -3,13 +3,15 @@
 An n-gram's key is the hashes of its words side by side, so its context and its suffix are a shift and a mask away.
 Each kept n-gram has one weight: what it adds to the log probability of its last word beyond backing off, plus its
 own backoff as a context. A text's log probability is then a plain sum over its n-grams, which shards of the model
-can add up apart. Nothing that grows with the corpus is collected or broadcast.
+can add up apart. Nothing that grows with the corpus is collected or broadcast. Counting and asking each go in waves
+whose shuffles are freed in turn, so only one wave's part is on disk at a time.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.llm import sorted_arrays as arrays
-from siftmill.llm.joins import every_block, join_groups, join_sparse, split_by_partner
+from siftmill.llm.joins import every_block, join_groups, split_by_partner
+from siftmill.llm.minhash import repeated_texts
 from siftmill.llm.sharing import Store, interim_store, settle
-from siftmill.llm.texts import Texts, bounds_of, find_sorted, owners, run_sums, sliced, text_slices, window_hashes
+from siftmill.llm.texts import Texts, find_sorted, owners, run_sums, sliced
 from siftmill.runtime import materialize
 
 BOUNDARY = 1
@@ -32,7 +35,7 @@ TEXT_BYTES_PER_SHARD = 8 << 20
 TEXT_BYTES_PER_LANE = 16 << 20
 MODEL_ENTRIES_PER_SHARD = 1 << 18
 TEXTS_PER_SHARD = 1 << 19
-PASSAGE_WORDS, SKETCH_BINS = 5, 16
+SUMS = ["weight", "predictions", "size"]
 
 
 @dataclass(frozen=True)
@@ -41,18 +44,15 @@ class NgramSettings:
 
     All n-grams are counted and shape the discounts and contexts. Those seen fewer than ``min_count`` times then give
     their mass to the backoff, so that a text cannot vouch for itself. Up to ``head_entries`` of the most frequent are
-    broadcast and the rest are looked up in their shards, which changes no score.
-
-    Near copies are revisions of one text while there are at most ``max_revisions`` of them and they are at most
-    ``max_revision_share`` of the distinct texts. More are a template.
+    broadcast and the rest are looked up in their shards, which changes no score. Nor do ``waves``, which trade
+    passes over the texts for disk.
     """
 
     order: int = 2
     word_bits: int = 20
     min_count: int = 5
     head_entries: int = 1 << 17
-    max_revisions: int = 100
-    max_revision_share: float = 0.01
+    waves: int = 2
 
     def __post_init__(self):
         if self.order < 2 or self.order * self.word_bits > 63:
@@ -81,7 +81,8 @@ class NgramSettings:
 class NgramModel:
     """Sorted keys and their weights: a broadcast ``head``, and a ``tail`` in ``shards`` rows of sorted arrays.
 
-    ``floor`` is the log probability of an unknown word after an unknown context.
+    ``floor`` is the log probability of an unknown word after an unknown context. ``revisions`` has the ``text_key``
+    of each text that was not counted because another version of it was.
     """
 
     settings: NgramSettings
@@ -89,61 +90,39 @@ class NgramModel:
     head: Broadcast
     tail: DataFrame
     shards: int
+    revisions: DataFrame
 
 
-def _text_bytes(documents: DataFrame) -> int:
-    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
+class CorpusSize(NamedTuple):
+    """It decides the numbers of shards, and no result. Measure it once for several calls on the same documents."""
 
-def _sketches(column: pa.Array) -> pa.ListArray:
-    """For each text, the smallest hash of a passage in each bin that has one. Near copies share most of them."""
-    texts, empty = Texts(column), np.iinfo(np.int64).max
-    words = texts.words()
-    passages, text = window_hashes(texts.hashes(words), PASSAGE_WORDS).view(np.int64), owners(words.bounds)
-    inside = np.flatnonzero(text[: len(passages)] == text[PASSAGE_WORDS - 1 :])
-    smallest = np.full((len(column), SKETCH_BINS), empty)
-    np.minimum.at(smallest.reshape(-1), text[inside] * SKETCH_BINS + passages[inside] % SKETCH_BINS, passages[inside])
-    filled = smallest != empty
-    return pa.ListArray.from_arrays(pa.array(bounds_of(filled.sum(axis=1)), pa.int32()), smallest[filled])
+    texts: int
+    text_bytes: int
 
+    @classmethod
+    def of(cls, documents: DataFrame) -> "CorpusSize":
+        return cls(*documents.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first())
 
-def _repeats(texts: DataFrame, settings: NgramSettings, store: Store) -> DataFrame:
-    """(key, is_revision) of the texts that have copies or are revisions of a text with a smaller key."""
 
-    @F.arrow_udf("array<bigint>")
-    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in batches:
-            yield pa.concat_arrays([_sketches(column[part]) for part in text_slices(column)])
+def text_key() -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 1).alias("key")
 
-    sketched = texts.select("key", sketch("text").alias("sketch"))
-    distinct = store(sketched.groupBy("key").agg(F.count("*").alias("copies"), F.first("sketch").alias("sketch")))
-    most = min(settings.max_revisions, settings.max_revision_share * distinct.count())
-    passages = distinct.select("key", F.size("sketch").alias("bins"), F.explode("sketch").alias("passage"))
-    holders = passages.groupBy("passage").agg(F.count("*").alias("holders"), F.min("key").alias("original"))
-    shared = store(holders.where(F.col("holders").between(2, most)))
-    borrowed = join_sparse(passages, shared, "passage").where(F.col("key") > F.col("original"))
-    # Texts that share half of their passages agree in a third of the bins; a quarter allows for chance.
-    revisions = borrowed.groupBy("key", "bins", "original").count().where(4 * F.col("count") >= F.col("bins"))
-    copied = distinct.where(F.col("copies") > 1).select("key", F.lit(False).alias("is_revision"))
-    repeats = copied.unionByName(revisions.select("key", F.lit(True).alias("is_revision")))
-    return repeats.groupBy("key").agg(F.max("is_revision").alias("is_revision"))
 
-
-def _original_texts(documents: DataFrame, settings: NgramSettings, store: Store) -> DataFrame:
+def _original_texts(texts: DataFrame, repeats: DataFrame, store: Store) -> DataFrame:
     """Each ``text`` once, without its revisions. Only those that may be repeated are shuffled."""
-    texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("key", _text_key())
-    with interim_store(documents.sparkSession) as store_sketches:
-        repeats = store(_repeats(texts, settings, store_sketches))
     likely, alone = split_by_partner(texts, repeats, "key")
-    originals = likely.distinct().join(repeats.where("is_revision"), "key", "anti")
+    originals = store(likely.distinct().join(repeats.where("is_revision"), "key", "anti"))
     return alone.unionByName(originals).select("text")
 
 
-def _count_longest(documents: DataFrame, settings: NgramSettings, shards: int) -> DataFrame:
-    """Sorted arrays of how often each n-gram of the highest order was seen."""
+def _count_longest(documents: DataFrame, settings: NgramSettings, shards: int, wave: int) -> DataFrame:
+    """Sorted arrays of how often each n-gram of the highest order was seen, for the contexts of one wave."""
+
+    def own(keys: np.ndarray) -> arrays.Entries:
+        return keys[None, (keys >> settings.word_bits) % settings.waves == wave]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.in_blocks(settings.ngrams(batch["text"])[0][None] for batch in sliced(batches)):
+        for block in arrays.in_blocks(own(settings.ngrams(batch["text"])[0]) for batch in sliced(batches)):
             yield arrays.deal(np.stack(np.unique(block, return_counts=True)), shards)
 
     return arrays.merge_shards(documents.select("text").mapInArrow(count, arrays.PARTS), shards)
@@ -190,22 +169,39 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
 
 
-def _discounted_levels(documents: DataFrame, settings: NgramSettings, store: Store) -> tuple[list[DataFrame], int]:
+def _count_in_waves(
+    texts: DataFrame, settings: NgramSettings, shards: int, store: Store
+) -> tuple[DataFrame, list[int], DataFrame]:
+    """The kept longest n-grams, their counts of counts, and the next shorter level. All three add up by wave."""
+    kept, tallies, shorter = [], [], []
+    for wave in range(settings.waves):
+        with interim_store(texts.sparkSession) as store_wave:
+            counted = store_wave(_count_longest(texts, settings, shards, wave))
+            kept.append(store(arrays.as_rows(counted, shards, ["seen"], settings.min_count)))
+            tallies.append(_count_counts(counted, shards))
+            shorter.append(store(_count_shorter(counted, settings.order - 1, settings, shards)))
+    rows = reduce(DataFrame.union, kept).withColumns({"total": F.lit(0), "count": F.col("seen")})
+    return rows, np.sum(tallies, axis=0).tolist(), arrays.merge_shards(reduce(DataFrame.union, shorter), shards)
+
+
+def _discounted(rows: DataFrame, tallies: list[int]) -> DataFrame:
+    discount = F.lit(list(discounts(*tallies[:4])))[(F.least("count", F.lit(3)) - 1).cast("int")]
+    return rows.select("key", "seen", "total", (F.col("count") - discount).alias("mass"))
+
+
+def _discounted_levels(
+    texts: DataFrame, settings: NgramSettings, shards: int, store: Store
+) -> tuple[list[DataFrame], int]:
     """Rows (key, seen, total, mass) of the kept n-grams from single words up, and the sum of all word counts."""
-    shards = arrays.shard_count(documents, _text_bytes(documents), TEXT_BYTES_PER_SHARD)
-    levels, texts = [], _original_texts(documents, settings, store)
-    for length in range(settings.order, 0, -1):
-        if length == settings.order:
-            level = store(_count_longest(texts, settings, shards))
-            rows = arrays.as_rows(level, shards, ["seen"], settings.min_count)
-            rows = rows.withColumns({"total": F.lit(0), "count": F.col("seen")})
-        else:
-            level = store(_count_shorter(level, length, settings, shards))
-            rows = arrays.as_rows(level, shards, ["seen", "total", "count"], settings.min_count)
-        *counts_of_counts, total = _count_counts(level, shards)
-        discount = F.lit(list(discounts(*counts_of_counts)))[(F.least("count", F.lit(3)) - 1).cast("int")]
-        levels.insert(0, rows.select("key", "seen", "total", (F.col("count") - discount).alias("mass")))
-    return levels, total
+    rows, tallies, counted = _count_in_waves(texts, settings, shards, store)
+    levels = [_discounted(rows, tallies)]
+    for length in range(settings.order - 1, 0, -1):
+        level = store(counted)
+        tallies, counted = _count_counts(level, shards), _count_shorter(level, length - 1, settings, shards)
+        levels.insert(
+            0, _discounted(arrays.as_rows(level, shards, ["seen", "total", "count"], settings.min_count), tallies)
+        )
+    return levels, tallies[-1]
 
 
 def _weights(levels: list[DataFrame], total: int, settings: NgramSettings, store: Store) -> tuple[DataFrame, float]:
@@ -223,14 +219,15 @@ def _weights(levels: list[DataFrame], total: int, settings: NgramSettings, store
         if shorter is None:
             level = level.withColumns({"context_total": F.lit(total), "backed_off": F.lit(unknown)})
         else:
-            contexts = shorter.select("key", "total", "backoff").toDF("context", "context_total", "context_backoff")
-            suffixes = shorter.select("key", "chance").toDF("suffix", "suffix_chance")
-            level = (
-                level.select("*", context, F.col("key").bitwiseAND(settings.mask(length - 1)).alias("suffix"))
-                .join(contexts, "context")
-                .join(suffixes, "suffix")
-                .withColumn("backed_off", F.col("context_backoff") * F.col("suffix_chance"))
+            # How often an n-gram was seen bounds the kept ones that extend it, which tells the joins its hot keys.
+            sized = shorter.withColumn("size", F.floor(F.col("seen") / settings.min_count))
+            contexts = sized.select("key", "size", "total", "backoff").toDF(
+                "context", "size", "context_total", "passed"
             )
+            suffixes = sized.select("key", "size", "chance").toDF("suffix", "size", "suffix_chance")
+            level = level.select("*", context, F.col("key").bitwiseAND(settings.mask(length - 1)).alias("suffix"))
+            level = join_groups(join_groups(level, contexts, "context", "key").drop("size"), suffixes, "suffix", "key")
+            level = level.withColumn("backed_off", F.col("passed") * F.col("suffix_chance"))
         chance = F.col("mass") / F.col("context_total") + F.col("backed_off")
         weight = F.round(F.log(chance / F.col("backed_off") * F.col("backoff")) * WEIGHT_SCALE).cast("bigint")
         level = level.select("key", "seen", "total", "backoff", chance.alias("chance"), weight.alias("weight"))
@@ -250,25 +247,34 @@ def _to_shards(rows: DataFrame, shards: int) -> DataFrame:
     return rows.mapInArrow(deal, arrays.PARTS)
 
 
-def fit_ngram_model(documents: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramModel:
+def fit_ngram_model(
+    documents: DataFrame, settings: NgramSettings = NgramSettings(), size: CorpusSize | None = None
+) -> NgramModel:
     """Count the n-grams of every whole ``text`` and estimate the model. Null texts are empty.
 
-    A text counts once with all its copies and revisions, so that they do not make it look like a template. A revision
-    shares about half of its passages or more with the text. Every variant of a template counts.
+    A text counts once with all its copies and revisions, be they two or millions, so that they cannot vouch for each
+    other. A revision shares about half of its five-word passages or more with the text.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. No rows give the uniform model.
     """
-    with interim_store(documents.sparkSession) as store:
-        entries, floor = _weights(*_discounted_levels(documents, settings, store), settings, store)
+    spark, texts = documents.sparkSession, documents.select(text_key(), F.coalesce("text", F.lit("")).alias("text"))
+    wave_bytes = (size or CorpusSize.of(documents)).text_bytes // settings.waves
+    with interim_store(spark) as store:
+        repeats = settle(repeated_texts(texts, store))
+    with interim_store(spark) as store:
+        shards = arrays.shard_count(documents, wave_bytes, TEXT_BYTES_PER_SHARD)
+        levels = _discounted_levels(_original_texts(texts, repeats, store), settings, shards, store)
+        entries, floor = _weights(*levels, settings, store)
         # Quarter octaves of the count: at most 256 of them.
         octave = F.floor(F.log2("seen") * 4)
         sizes = dict(entries.groupBy(octave).count().collect())
-        from_octave = {low: sum(size for high, size in sizes.items() if high >= low) for low in sizes}
-        in_head = octave > max((low for low, size in from_octave.items() if size > settings.head_entries), default=-1)
+        from_octave = {low: sum(sizes[high] for high in sizes if high >= low) for low in sizes}
+        in_head = octave > max((low for low in sizes if from_octave[low] > settings.head_entries), default=-1)
         head = _as_entries(entries.where(in_head).select("key", "weight").toArrow().sort_by("key"))
         shards = arrays.shard_count(documents, sum(sizes.values()) - head.shape[1], MODEL_ENTRIES_PER_SHARD)
         tail = settle(arrays.merge_shards(_to_shards(entries.where(~in_head).select("key", "weight"), shards), shards))
-    return NgramModel(settings, floor, documents.sparkSession.sparkContext.broadcast(head), tail, shards)
+    revisions = repeats.where("is_revision").select("key")
+    return NgramModel(settings, floor, spark.sparkContext.broadcast(head), tail, shards, revisions)
 
 
 def _look_up_head(column: pa.Array, settings: NgramSettings, head: arrays.Entries) -> Iterator[tuple[np.ndarray, ...]]:
@@ -283,39 +289,44 @@ def _look_up_head(column: pa.Array, settings: NgramSettings, head: arrays.Entrie
         yield keys, bounds, in_head, weights
 
 
-def _text_key() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("text"), 1)
-
+def _text_sums(texts: DataFrame, model: NgramModel, size: CorpusSize) -> DataFrame:
+    """The ``SUMS`` per key of some rows of (key, text): their weights, their predictions and their number.
 
-def _tail_sums(documents: DataFrame, model: NgramModel, text_count: int) -> DataFrame:
-    """Rows (key, tail): the tail weights in all copies of the text with that key.
-
-    Tasks send each shard the keys that the head lacks, and the texts that ask. A shard's questions are spread over
-    lanes, so the work of one task is bounded however small the model is beside the corpus.
+    A task adds up what the head has. It sends each shard the keys that the head lacks, with the texts that ask, and its
+    own sums travel along. A shard's questions are spread over lanes, so the work of one task is bounded however small
+    the model is beside the corpus.
     """
     settings, head, shards = model.settings, model.head, model.shards
-    lanes = math.ceil(max(_text_bytes(documents) / TEXT_BYTES_PER_LANE, 1) / shards)
-    text_shards = arrays.shard_count(documents, text_count, TEXTS_PER_SHARD)
-
-    def misses(batches: Iterator[pa.RecordBatch]) -> Iterator[arrays.Entries]:
-        for batch in sliced(batches):
-            for keys, bounds, in_head, _ in _look_up_head(batch["text"], settings, head.value):
-                yield np.stack([keys[~in_head], batch["key"].to_numpy()[owners(bounds)[~in_head]]])
+    lanes = math.ceil(max(size.text_bytes / TEXT_BYTES_PER_LANE, 1) / shards)
+    text_shards = arrays.shard_count(texts, size.texts, TEXTS_PER_SHARD)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.in_blocks(misses(batches)):
+        summed = []
+
+        def misses(batch: pa.RecordBatch) -> Iterator[arrays.Entries]:
+            askers, found = batch["key"].to_numpy(), list(_look_up_head(batch["text"], settings, head.value))
+            bounds = found[0][1]
+            weights = run_sums(sum(weights for *_, weights in found), bounds, np.int64)
+            summed.append(np.stack([askers, weights, np.diff(bounds), np.ones_like(askers)]))
+            return (np.stack([keys[~in_head], askers[owners(bounds)[~in_head]]]) for keys, _, in_head, _ in found)
+
+        for block in arrays.in_blocks(part for batch in sliced(batches) for part in misses(batch)):
             yield arrays.deal(block, shards)
+        yield from arrays.deal_sums(summed, shards)
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        def hits(known: arrays.Entries) -> Iterator[arrays.Entries]:
-            for keys, askers in arrays.read_parts(questions.to_batches(), shards):
-                positions, found = find_sorted(known[0], keys)
-                yield np.stack([askers[found], known[1, positions[found]]])
+        known = next(arrays.read_parts(shard.to_batches(), shards), np.empty((2, 0), np.int64))
+
+        def as_sums(entries: arrays.Entries) -> arrays.Entries:
+            if len(entries) > len(SUMS):
+                return entries
+            positions, found = find_sorted(known[0], entries[0])
+            return np.pad(np.stack([entries[1, found], known[1, positions[found]]]), [(0, len(SUMS) - 1), (0, 0)])
 
-        found = (part for known in arrays.read_parts(shard.to_batches(), shards) for part in hits(known))
-        return pa.Table.from_batches(arrays.deal_sums(found, text_shards), arrays.PARTS_LAYOUT)
+        sums = map(as_sums, arrays.read_parts(questions.to_batches(), shards))
+        return pa.Table.from_batches(arrays.deal_sums(sums, text_shards), arrays.PARTS_LAYOUT)
 
-    questions = documents.select(_text_key().alias("key"), "text").mapInArrow(ask, arrays.PARTS)
+    questions = texts.mapInArrow(ask, arrays.PARTS)
     # A retried task may cut its blocks differently, so the lane depends on the partition and not on the block.
     sides = ((questions, F.spark_partition_id() % lanes), (model.tail, every_block(F.lit(lanes))))
     task = F.col("shard") * lanes + F.col("lane")
@@ -324,35 +335,20 @@ def _tail_sums(documents: DataFrame, model: NgramModel, text_count: int) -> Data
         for side, lane in sides
     )
     sums = arrays.merge_shards(asked.cogroup(known).applyInArrow(answer, arrays.PARTS), text_shards)
-    return arrays.as_rows(sums, text_shards, ["tail"])
+    return arrays.as_rows(sums, text_shards, SUMS)
 
 
-def perplexities(documents: DataFrame, model: NgramModel, carried: Column) -> DataFrame:
+def perplexities(documents: DataFrame, model: NgramModel, carried: Column, size: CorpusSize | None = None) -> DataFrame:
     """For each document, the fields of the struct ``carried`` and the ``perplexity`` of its whole ``text``.
 
     The texts stay where they are; only ``carried`` is shuffled. A null text, or one without words, has a null
     perplexity.
     """
-    settings, head = model.settings, model.head
-
-    def head_sums(texts: pa.Array) -> pa.StructArray:
-        found = list(_look_up_head(texts, settings, head.value))
-        bounds = found[0][1]
-        sums = run_sums(sum(weights for *_, weights in found), bounds, np.int64)
-        return pa.StructArray.from_arrays([np.diff(bounds), sums], ["predictions", "weight"])
-
-    @F.arrow_udf("struct<predictions bigint, weight bigint>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.concat_arrays([head_sums(texts[part]) for part in text_slices(texts)])
-
-    scored = documents.select(carried.alias("carried"), _text_key().alias("key"), score("text").alias("head"))
-    rows, weight = materialize(scored), F.col("head.weight")
-    if not model.tail.isEmpty():
-        copies = rows.groupBy("key").agg(F.count("*").alias("size"))
-        tails = settle(copies.join(_tail_sums(documents, model, rows.count()), "key", "left"))
-        rows = join_groups(rows, tails, "key", "carried")
-        weight += F.coalesce("tail", F.lit(0)) / F.col("size")
-    mean = model.floor + weight / WEIGHT_SCALE / F.col("head.predictions")
-    perplexity = F.when(F.col("head.predictions") >= settings.order, F.exp(-mean))
-    return rows.select("carried.*", perplexity.alias("perplexity"))
+    texts, waves = documents.select(text_key(), "text"), model.settings.waves
+    wave_size = CorpusSize(*(whole // waves for whole in size or CorpusSize.of(documents)))
+    sums = [settle(_text_sums(texts.where(F.col("key") % waves == wave), model, wave_size)) for wave in range(waves)]
+    rows = documents.select(carried.alias("carried"), text_key())
+    mean = model.floor + F.col("weight") / F.col("predictions") / WEIGHT_SCALE
+    perplexity = F.when(F.col("predictions") >= model.settings.order * F.col("size"), F.exp(-mean))
+    scored = join_groups(materialize(rows), reduce(DataFrame.union, sums), "key", "carried")
+    return scored.select("carried.*", perplexity.alias("perplexity"))

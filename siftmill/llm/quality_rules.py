@@ -1,24 +1,22 @@
 """Quality rules: a few counts that catch short and repetitive texts, and a band of n-gram perplexity per language.
 
-A text far above its language's usual perplexity is noise; one far below it is a template or a loop.
+A text far above its language's usual perplexity is noise; one far below it is made of stock phrases or is a loop.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftmill.llm.joins import join_groups
-from siftmill.llm.ngram_model import NgramModel, perplexities
+from siftmill.llm.ngram_model import CorpusSize, NgramModel, perplexities, text_key
 from siftmill.llm.texts import (
     CHARACTER_START,
     NOT_SPACE,
     Texts,
-    bounds_of,
     byte_class,
     in_repeated_window,
     run_sums,
@@ -30,27 +28,26 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 LIMITS = ("min_perplexity", "max_perplexity")
 SYMBOL = byte_class(b"#*$%&|<>")
 REPEAT_WIDTH = 3
-# Quartiles are taken on steps of one percent of perplexity, so a language has a few thousand rows at most.
+# Medians are taken on steps of one percent of perplexity, so a language has a few thousand rows at most.
 STEPS_PER_NAT = 100
-# High or low scores that more than these shares of a language's distinct texts have are usual for it.
-MAX_NOISE_SHARE, MAX_TEMPLATE_SHARE = 0.25, 0.5
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits of the counts, and the width of the bands.
 
-    A band reaches ``ranges`` interquartile ranges of log perplexity beyond the language's quartiles, where a range
-    counts as ``min_range`` nats at least. Unlike fixed percentiles, that rejects nothing in a language whose texts
-    are all alike. The quartiles count each distinct text once and leave out those far below the rest. A language
-    with fewer than ``min_documents`` distinct texts has no band.
+    A band reaches ``deviations`` median absolute deviations of log perplexity to each side of the language's median,
+    where a deviation counts as ``min_deviation`` nats at least. Unlike fixed percentiles, that rejects nothing in a
+    language whose texts are all alike. Median and deviation are drawn towards those of the whole corpus, which weighs
+    as much as ``pooled_texts`` of the language's own. So a language of any size has a band, and a few texts cannot
+    make their own.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    ranges: float = 3.0
-    min_range: float = 0.25
-    min_documents: int = 10
+    deviations: float = 7.0
+    min_deviation: float = 0.125
+    pooled_texts: float = 1.0
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -71,49 +68,39 @@ def _counts(column: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(counts, COUNTS)
 
 
-def _fences(steps: np.ndarray, texts: np.ndarray, share: float, rules: QualityRules) -> tuple[float, float]:
-    """The fences of the highest-scoring body of texts that is more than ``share`` of an ascending histogram.
-
-    The body grows downwards from the top until the next step lies under its own lower fence. What scores lower
-    still has no part in its quartiles, and so cannot widen the fences.
+def _spreads(scored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per ``language``, and for all of them where it is null: the rows' ``size``, and the ``median`` and ``deviation``
+    of the log perplexities of its ``texts``, which are the distinct ones that pass the counts and revise no other.
     """
-    bounds = bounds_of(texts)
-    sizes = bounds[-1] - bounds[:-1]
-    lower, upper = (steps[np.searchsorted(bounds[1:], bounds[:-1] + part * sizes)] for part in (0.25, 0.75))
-    reach = rules.ranges * np.maximum(upper - lower, rules.min_range)
-    first_inside = np.searchsorted(steps, lower - reach)
-    is_whole = first_inside >= np.arange(len(steps))
-    body = np.flatnonzero(is_whole & (sizes[first_inside] > share * bounds[-1]) & (sizes >= rules.min_documents))[-1]
-    return lower[body] - reach[body], upper[body] + reach[body]
-
-
-def _band(histogram: pa.StructArray, rules: QualityRules) -> tuple[float | None, float | None]:
-    steps, texts = (field.to_numpy() for field in histogram.flatten())
-    if texts.sum() < max(rules.min_documents, 1):
-        return None, None
-    lowest, _ = _fences(steps, texts, MAX_TEMPLATE_SHARE, rules)
-    _, highest = _fences(steps, texts, MAX_NOISE_SHARE, rules)
-    return math.exp(lowest), math.exp(highest)
-
-
-def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """(language, size, min_perplexity, max_perplexity), from all distinct texts that pass the counts."""
-
-    @F.arrow_udf(", ".join(f"{name} double" for name in LIMITS))
-    def band(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        layout = pa.struct(dict.fromkeys(LIMITS, pa.float64()))
-        for histograms in batches:
-            yield pa.array([_band(histogram.values, rules) for histogram in histograms], layout)
-
     step = F.when(~F.col("base_failed"), F.round(F.log("perplexity") * STEPS_PER_NAT) / STEPS_PER_NAT).alias("step")
-    copies = scored.groupBy("language", step, "text_hash").count()
-    steps = copies.groupBy("language", "step").agg(F.count("*").alias("texts"), F.sum("count").alias("size"))
-    histogram = F.array_sort(F.collect_list(F.when(F.isnotnull("step"), F.struct("step", "texts"))))
-    languages = steps.groupBy("language").agg(F.sum("size").alias("size"), histogram.alias("histogram"))
-    return languages.withColumn("band", band("histogram")).select("language", "size", "band.*")
+    copies = scored.groupBy("language", step, "key").count()
+    copies = copies.join(revisions.withColumn("revises", F.lit(True)), "key", "left")
+    counts = (F.count_if(F.isnotnull("step") & F.isnull("revises")).alias("texts"), F.sum("count").alias("size"))
+    steps = copies.groupingSets([("language", "step"), ("step",)], "language", "step").agg(*counts)
+    centred = steps.withColumn("median", F.percentile("step", 0.5, F.col("texts")).over(Window.partitionBy("language")))
+    deviation = F.percentile(F.abs(F.col("step") - F.col("median")), 0.5, F.col("texts")).alias("deviation")
+    return centred.groupBy("language", "median").agg(
+        deviation, *(F.sum(name).alias(name) for name in ("texts", "size"))
+    )
+
+
+def _bands(scored: DataFrame, revisions: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each language with its ``size`` and its ``LIMITS``."""
+    spreads = materialize(_spreads(scored, revisions))
+    pooled = spreads.where(F.isnull("language")).first()
+
+    def shrunk(name: str) -> Column:
+        whole, own = F.lit(pooled and pooled[name]).cast("double"), F.coalesce(F.col(name) * F.col("texts"), F.lit(0.0))
+        return F.try_divide(own + rules.pooled_texts * whole, F.col("texts") + rules.pooled_texts)
+
+    reach = rules.deviations * F.greatest(shrunk("deviation"), F.lit(rules.min_deviation))
+    limits = (F.exp(shrunk("median") + side * reach).alias(name) for side, name in zip((-1, 1), LIMITS, strict=True))
+    return spreads.where(F.isnotnull("language")).select("language", "size", *limits)
 
 
-def apply_quality_rules(documents: DataFrame, model: NgramModel, rules: QualityRules = QualityRules()) -> DataFrame:
+def apply_quality_rules(
+    documents: DataFrame, model: NgramModel, rules: QualityRules = QualityRules(), size: CorpusSize | None = None
+) -> DataFrame:
     """One row per document: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, its perplexity and its band.
 
     Words are runs of anything but ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
@@ -121,8 +108,9 @@ def apply_quality_rules(documents: DataFrame, model: NgramModel, rules: QualityR
     words in three-word windows that the text holds twice. Too few words or too many repeated ones fail the base.
     Any other document is kept if its perplexity under ``model`` lies in the band of its ``lang``, ends included.
 
-    A null or empty text has no words and fails. Null is a language of its own. Each repeated row gets a result, but
-    a text counts once towards its band; a null id is carried along. Other columns are ignored. No rows give no rows.
+    A null or empty text has no words and fails, and a text of any length is judged whole. Null is a language of its
+    own. Each repeated row gets a result, but a text and its revisions count once towards its band; a null id is
+    carried along. Other columns are ignored. No rows give no rows.
     """
 
     @F.arrow_udf(", ".join(f"{name} bigint" for name in COUNTS))
@@ -130,14 +118,13 @@ def apply_quality_rules(documents: DataFrame, model: NgramModel, rules: QualityR
         for texts in batches:
             yield pa.concat_arrays([_counts(texts[part]) for part in text_slices(texts)])
 
-    language, text_hash = F.struct("lang").alias("language"), F.xxhash64("text").alias("text_hash")
-    carried = F.struct("doc_id", language, text_hash, count("text").alias("counts"))
+    carried = F.struct("doc_id", F.struct("lang").alias("language"), text_key(), count("text").alias("counts"))
     words = F.col("counts.n_words")
     failed = (words < rules.min_words) | (100 * F.col("counts.n_repeat_words") > rules.max_repeat_percent * words)
-    scored = materialize(perplexities(documents, model, carried).withColumn("base_failed", failed))
+    scored = materialize(perplexities(documents, model, carried, size).withColumn("base_failed", failed))
     in_band = F.coalesce(F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity")), F.lit(True))
-    return join_groups(scored, materialize(_bands(scored, rules)), "language", "doc_id").select(
+    return join_groups(scored, materialize(_bands(scored, model.revisions, rules)), "language", "doc_id").select(
         *("doc_id", "counts.*", "base_failed"),
         (~F.col("base_failed") & in_band).alias("kept"),
-        *("perplexity", "min_perplexity", "max_perplexity"),
+        *("perplexity", *LIMITS),
     )

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from siftmill.llm.ngram_model import NgramSettings, discounts, fit_ngram_model,
 from siftmill.llm.quality_rules import COUNTS, apply_quality_rules
 from siftmill.llm.tables import DOCUMENT_COLUMNS
 from tests.llm.support import ascii_lower, documents, in_order, prose, table, tuples, with_odd_rows, words_of
-from tests.support import by_key, table_rows
+from tests.support import by_key, rows, table_rows
 
 
 class PlainKneserNey:
@@ -80,7 +81,7 @@ def test_discounts_follow_the_counts_of_counts():
     "settings",
     [
         NgramSettings(order=2, word_bits=30, min_count=3, head_entries=40),
-        NgramSettings(order=3, word_bits=21, min_count=1),
+        NgramSettings(order=3, word_bits=21, min_count=1, waves=3),
     ],
 )
 def test_perplexities_equal_those_of_the_book(spark, settings):
@@ -101,15 +102,25 @@ def test_counts_of_odd_rows_and_at_the_limits(spark):
     short = [" ".join(distinct[:49]), " ".join(distinct[:50])]
     pairs = with_odd_rows([*short, *halves, lines, "a a a a", prose(1, 250_000)])
     corpus = documents(spark, pairs)
-    found = tuples(apply_quality_rules(corpus, fit_ngram_model(corpus)), "doc_id", *COUNTS, "base_failed", "kept")
-    assert found == in_order((key, *(counts := plain_counts(text)), not counts[-1]) for key, text in pairs)
-
-
-def test_each_language_has_its_own_two_limits(spark):
+    found = apply_quality_rules(corpus, fit_ngram_model(corpus))
+    assert tuples(found, "doc_id", *COUNTS, "base_failed") == in_order(
+        (key, *plain_counts(text)) for key, text in pairs
+    )
+    scores = np.log(list({row["perplexity"] for row in rows(found) if not row["base_failed"]})).round(2)
+    reach = 7 * max(np.median(abs(scores - np.median(scores))), 0.125)
+    low, high = np.exp(np.median(scores) + [-reach, reach])
+    for row in rows(found):
+        assert (row["min_perplexity"], row["max_perplexity"]) == pytest.approx((low, high))
+        assert row["kept"] == (not row["base_failed"] and low <= row["perplexity"] <= high)
+
+
+def test_each_language_has_its_own_limits_and_a_small_one_borrows_from_the_others(spark):
     template = " ".join(f"t{number}" for number in range(60))
     kinds = [("plain", prose(seed, 120), True) for seed in range(600)]
     kinds += [(None, noise(seed), True) for seed in range(20)]
-    kinds += [("plain", noise(99), False), *[("plain", template, False)] * 5, ("rare", noise(98), True)]
+    kinds += [("plain", noise(99), False), *[("plain", template, False)] * 5, ("alone", noise(98), False)]
+    kinds += [("three", noise(97), False), *(("three", prose(seed, 120), True) for seed in (700, 701))]
+    kinds += [("babble", noise(seed), False) for seed in (94, 95, 96)]
     records = [{"doc_id": number, "lang": lang, "text": text} for number, (lang, text, _) in enumerate(kinds)]
     corpus = table(spark, "documents", records)
     found = by_key(apply_quality_rules(corpus, fit_ngram_model(corpus)), "doc_id", "kept")
@@ -133,10 +144,26 @@ def test_variants_of_a_common_template_are_rejected(spark, percent):
     assert kept_of_each(spark, clean=clean, variants=variants) == {"clean": 600, "variants": 0}
 
 
-def test_a_few_revisions_of_a_good_text_are_no_template(spark):
-    clean = [prose(seed, 120) for seed in range(1500)]
-    revisions = [f"{clean[0]} v{number}" for number in range(12)]
-    assert kept_of_each(spark, clean=clean, revisions=revisions) == {"clean": 1500, "revisions": 12}
+def test_no_number_of_near_copies_moves_the_score_of_a_good_text(spark):
+    clean, sizes = [prose(seed, 120) for seed in range(1500)], (10, 90, 110, 1000)
+    revised = [
+        (original, f"{clean[original]} v{number}") for original, size in enumerate(sizes) for number in range(size)
+    ]
+    corpus = documents(spark, [*enumerate(clean), *revised])
+    found = rows(apply_quality_rules(corpus, fit_ngram_model(corpus)))
+    without_copies = PlainKneserNey(clean, NgramSettings())
+    assert all(row["kept"] for row in found)
+    for original in range(len(sizes)):
+        scores = [row["perplexity"] for row in found if row["doc_id"] == original]
+        assert np.median(scores) == pytest.approx(without_copies.perplexity(f"{clean[original]} v"), rel=0.02)
+
+
+def test_stock_phrases_and_noise_are_rejected_even_as_two_fifths_of_a_language(spark):
+    # Phrases made up for the test. No two texts have them in the same order.
+    stock = [" ".join(f"a{n} b{n} c{n}" for n in random.Random(seed).sample(range(100), 30)) for seed in range(200)]
+    clean = [prose(seed, 120) for seed in range(600)]
+    kept = kept_of_each(spark, clean=clean, stock=stock, noise=[noise(seed) for seed in range(200)])
+    assert kept == {"clean": 600, "stock": 0, "noise": 0}
 
 
 def test_copies_of_a_text_change_no_score_and_no_band(spark):
