@@ -1,82 +1,42 @@
 """Packing of documents into training windows that each hold the same mixture of sources.
 
 Every source is a queue of tokens, served by deficit round-robin (Shreedhar and Varghese, 1996): in each pass a
-queue earns its share of one window, sends the whole tokens that it has earned and carries the fraction forward.
-The deficit after any number of passes has a closed form, so each task resumes the schedule exactly where its own
-documents stand, and deficits carry across windows and partitions with no sequential step.
+queue earns its share of one window, sends the whole packets that its deficit covers and carries the rest forward.
+The pass in which a packet leaves has a closed form, so each task resumes the schedule exactly where its own documents
+stand. The turns are then sorted within stretches of passes and laid end to end. Deficits thus carry across windows and
+partitions with no sequential step, and nothing is held per source, of which there may be any number.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftmill.functions.columns import constant
+from siftmill.functions.selection import indexes_by_value
 from siftmill.llm.sharing import settle, share
+from siftmill.llm.sorted_arrays import sum_by_key
 from siftmill.llm.texts import binary_runs, bounds_of, owners, sliced, text_slices
 from siftmill.llm.vocabulary import Vocabulary
-from siftmill.operators.groups import running_totals
+from siftmill.operators.groups import add_up, running_totals
 from siftmill.runtime import broadcast_if_small, collect_bounded, materialize, shuffle_width
 
-FRACTION_BITS = 20
-MIN_QUANTUM = 1 << FRACTION_BITS - 4
-# A source with less than one part in this many of the corpus's bytes waits in the common queue, unless it is named.
-SMALLEST_OWN_QUEUE = 256
-COMMON_QUEUE = 0
+STRETCH_TOKENS = 1 << 18
+PHASE_STEPS = 1 << 30
+SHARE_TOLERANCE = 1e-9
 
+# What places a document: its span in its queue, and that queue's packet length, quantum, phase and first pass.
+PLACING = ("first", "size", "packet", "quantum", "phase", "from_pass")
+TURNS = "doc_id bigint, source string, start bigint, token bigint, doc_tokens bigint, pass bigint, ids binary"
 PIECES = """
     doc_id bigint, source string, start bigint, length bigint, ids binary,
     doc_tokens bigint, sequence_id bigint, offset bigint"""
 
 
-@dataclass(frozen=True)
-class Schedule:
-    """Deficit round-robin over queues of ``totals`` tokens, with ``quanta`` in 2^-FRACTION_BITS tokens per pass."""
-
-    totals: np.ndarray
-    quanta: np.ndarray
-
-    @classmethod
-    def of_shares(cls, totals: np.ndarray, shares: np.ndarray, window: int) -> "Schedule":
-        """Quanta in proportion to ``shares`` that add up to one window, but are large enough to drain each queue."""
-        earned = np.rint(np.cumsum(shares) / shares.sum() * (window << FRACTION_BITS)).astype(np.int64)
-        return cls(totals, np.maximum(np.diff(earned, prepend=0), MIN_QUANTUM))
-
-    def sent(self, queue: np.ndarray | int, passes: np.ndarray) -> np.ndarray:
-        """The tokens that a queue has sent after so many passes."""
-        whole, fraction = np.divmod(self.quanta[queue], 1 << FRACTION_BITS)
-        return np.minimum(passes * whole + (passes * fraction >> FRACTION_BITS), self.totals[queue])
-
-    def pass_of(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """The pass in which a queue sends its token of this number."""
-        near = ((token + 1) / self.quanta[queue] * (1 << FRACTION_BITS)).astype(np.int64)
-        return near - (self.sent(queue, near) > token) + (self.sent(queue, near + 1) <= token)
-
-    def turn_start(self, queue: np.ndarray, passes: np.ndarray) -> np.ndarray:
-        """How many tokens all queues have sent when this queue's turn comes in the next pass."""
-        return sum(self.sent(other, passes + (other < queue)) for other in range(len(self.totals)))
-
-    def place(self, queue: np.ndarray, first: np.ndarray, size: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-        """Cut documents, given by their spans in their queues, into (document, start, length, output position)."""
-        document, passes = _each_between(self.pass_of(queue, first), self.pass_of(queue, first + size - 1))
-        sends = self.sent(queue[document], passes + 1) > self.sent(queue[document], passes)
-        document, passes = document[sends], passes[sends]
-        queue, first, end = queue[document], first[document], (first + size)[document]
-        before = self.sent(queue, passes)
-        low, high = np.maximum(before, first), np.minimum(self.sent(queue, passes + 1), end)
-        shift = self.turn_start(queue, passes) - before
-        turn, sequence = _each_between((low + shift) // window, (high - 1 + shift) // window)
-        position = np.maximum((low + shift)[turn], sequence * window)
-        length = np.minimum((high + shift)[turn], (sequence + 1) * window) - position
-        document, start = document[turn], position - (shift + first)[turn]
-        # Once the other queues are dry, a document's turns follow each other and make one piece per window.
-        opens = np.flatnonzero((start == 0) | (position % window == 0) | (position != np.roll(position + length, 1)))
-        return document[opens], start[opens], np.add.reduceat(length, opens), position[opens]
-
-
 def _each_between(lowest: np.ndarray, highest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of an index i and a number from ``lowest[i]`` to ``highest[i]``."""
     bounds = bounds_of(highest - lowest + 1)
@@ -84,17 +44,36 @@ def _each_between(lowest: np.ndarray, highest: np.ndarray) -> tuple[np.ndarray,
     return index, np.arange(bounds[-1]) + (lowest - bounds[:-1])[index]
 
 
-def _queues(documents: DataFrame, named: Mapping[str, float]) -> dict[str, int]:
-    """The number of each source that has a queue of its own."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    sizes = materialize(documents.groupBy("source").agg(F.sum(size).alias("bytes")))
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    large = sizes.where(F.col("bytes") * SMALLEST_OWN_QUEUE >= total).dropna()
-    sources = {*named, *(row.source for row in collect_bounded(large, SMALLEST_OWN_QUEUE, "large sources"))}
-    return {source: number for number, source in enumerate(sorted(sources), COMMON_QUEUE + 1)}
-
+def _turns(documents: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """(document, start, length, pass) of what each document, given by its ``PLACING``, sends in each pass.
 
-def _queued_tokens(documents: DataFrame, vocabulary: Vocabulary, queues: dict, end_id: int, seed: int) -> DataFrame:
+    A queue starts with a deficit of 1 - ``phase`` packets, so that queues of one size do not all send in the same pass.
+    """
+    first, size, packet, quantum, phase, from_pass = (documents[name].to_numpy() for name in PLACING)
+    document, number = _each_between(first // packet, (first + size - 1) // packet)
+    passes = from_pass[document] + ((number + phase[document]) * (packet / quantum)[document]).astype(np.int64)
+    opens = np.flatnonzero(np.diff(document, prepend=-1) | np.diff(passes, prepend=-1))
+    document = document[opens]
+    start, bounds = np.maximum(number[opens] * packet[document] - first[document], 0), bounds_of(size)
+    return document, start, np.diff(bounds[document] + start, append=bounds[-1]), passes[opens]
+
+
+def _lay_out(stretch: pa.Table, window: int, stored: np.dtype) -> pa.Table:
+    """The ``PIECES`` of one stretch's turns: cut where a window ends, and joined where a document just goes on."""
+    turns = stretch.sort_by([(name, "ascending") for name in ("pass", "source", "token")]).combine_chunks()
+    parts = turns["ids"].to_pylist()
+    bounds = turns["before"][0].as_py() + bounds_of([len(part) // stored.itemsize for part in parts])
+    queue, start = turns["source"].chunk(0).dictionary_encode(null_encoding="encode").indices, turns["start"].to_numpy()
+    opens = (start == 0) | (np.diff(queue.to_numpy(), prepend=-1) != 0)
+    position = np.union1d(bounds[:-1][opens], np.arange(-(-bounds[0] // window) * window, bounds[-1], window))
+    turn, edges = np.searchsorted(bounds, position, side="right") - 1, np.append(position, bounds[-1])
+    ids = binary_runs(np.frombuffer(b"".join(parts), stored).astype("<u4"), edges - bounds[0])
+    columns = {name: turns[name].take(turn) for name in ("doc_id", "source", "doc_tokens")}
+    columns |= {"start": start[turn] + position - bounds[turn], "length": np.diff(edges), "ids": ids}
+    return pa.table(columns | {"sequence_id": position // window, "offset": position % window})
+
+
+def _queued_tokens(documents: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int) -> DataFrame:
     """The documents' ids in hash order, in ranges called lanes, with the tokens ``ahead`` in lane and queue."""
     lanes = shuffle_width(documents)
     shared = share(documents.sparkSession, vocabulary)
@@ -104,14 +83,13 @@ def _queued_tokens(documents: DataFrame, vocabulary: Vocabulary, queues: dict, e
         waiting = Counter()
         for batch in sliced(batches):
             ids = [np.append(shared.value.encode(text), end_id).astype(stored) for text in batch["text"].to_pylist()]
-            queue, ahead = [queues.get(source, COMMON_QUEUE) for source in batch["source"].to_pylist()], []
-            sizes = [len(tokens) for tokens in ids]
-            for lane, number, size in zip(batch["lane"].to_pylist(), queue, sizes):
-                ahead.append(waiting[lane, number])
-                waiting[lane, number] += size
+            sizes, ahead = [len(tokens) for tokens in ids], []
+            for lane, source, size in zip(batch["lane"].to_pylist(), batch["source"].to_pylist(), sizes):
+                ahead.append(waiting[lane, source])
+                waiting[lane, source] += size
             columns = {name: batch[name] for name in ("doc_id", "source", "lane")}
             tokens = binary_runs(np.concatenate(ids), bounds_of(sizes))
-            yield pa.RecordBatch.from_pydict(columns | {"queue": queue, "ahead": ahead, "size": sizes, "ids": tokens})
+            yield pa.RecordBatch.from_pydict(columns | {"ahead": ahead, "size": sizes, "ids": tokens})
 
     text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
     return (
@@ -120,7 +98,7 @@ def _queued_tokens(documents: DataFrame, vocabulary: Vocabulary, queues: dict, e
         .withColumn("lane", F.shiftright(F.shiftright("order", 32) * lanes, 31).cast("int"))
         .repartitionById(lanes, "lane")
         .sortWithinPartitions("order")
-        .mapInArrow(encode, "doc_id long, source string, lane int, queue long, ahead long, size long, ids binary")
+        .mapInArrow(encode, "doc_id long, source string, lane int, ahead long, size long, ids binary")
     )
 
 
@@ -128,14 +106,42 @@ def _stored_type(vocabulary: Vocabulary, end_id: int) -> np.dtype:
     return np.min_scalar_type(max(vocabulary.size - 1, end_id))
 
 
-def _shares(totals: np.ndarray, queues: dict[str, int], mixture: Mapping[str, float]) -> np.ndarray:
-    """The named sources' shares; the other queues divide what is left by their sizes."""
-    named = [queues[source] for source in mixture]
-    shares = totals.astype(np.float64)
-    shares[named] = 0
-    shares *= max(1 - sum(mixture.values()), 1 / SMALLEST_OWN_QUEUE) / max(shares.sum(), 1)
-    shares[named] = list(mixture.values())
-    return shares if shares.any() else np.ones(len(totals))
+def _scheduled(queued: DataFrame, mixture: Mapping[str, float], window: int, min_turn: int, seed: int) -> DataFrame:
+    """The queued documents with their ``PLACING``. A queue is cut into equal packets of ``min_turn`` tokens or more."""
+    queue, source, total = F.struct("source").alias("queue"), F.col("queue.source"), F.col("total_tokens")
+    lanes = materialize(queued.groupBy(queue, "lane").agg(F.sum("size").alias("tokens")))
+    by_name = lanes.groupBy(F.when(source.isin(list(mixture)), source)).sum("tokens")
+    named = dict(collect_bounded(by_name, len(mixture) + 1, "named sources"))
+    others, left, others_from = named.pop(None, 0), 1 - sum(mixture.values()), 0
+    if left < SHARE_TOLERANCE:
+        ends = ((tokens + 2 * min_turn) / (mixture[name] * window) for name, tokens in named.items())
+        left, others_from = 1.0, math.ceil(max(ends, default=0))
+    own_share = constant(dict(mixture), "map<string, double>")[source]
+    queues = running_totals(lanes, ["queue"], F.col("lane"), ["tokens"]).select(
+        *("queue", "lane"),
+        (F.col("running_tokens") - F.col("tokens")).alias("earlier"),
+        F.ceil(total / F.greatest(F.floor(total / min_turn), F.lit(1))).alias("packet"),
+        (window * F.coalesce(own_share, left * total / max(others, 1))).alias("quantum"),
+        ((F.pmod(F.xxhash64(source, F.lit(seed)), F.lit(PHASE_STEPS)) + 0.5) / PHASE_STEPS).alias("phase"),
+        F.when(own_share.isNull(), others_from).otherwise(0).alias("from_pass"),
+    )
+    joined = queued.select("*", queue).join(broadcast_if_small(materialize(queues)), ["queue", "lane"])
+    return joined.withColumn("first", F.col("earlier") + F.col("ahead")).select("doc_id", "source", "ids", *PLACING)
+
+
+def _stretch_starts(scheduled: DataFrame, passes_per_stretch: int) -> DataFrame:
+    """(stretch, before): the tokens that all queues have sent when each stretch of passes begins."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in indexes_by_value(batch["size"].to_numpy().cumsum() // STRETCH_TOKENS).values():
+                *_, length, passes = _turns(batch.take(rows))
+                sums = sum_by_key(np.stack([passes // passes_per_stretch, length]))
+                yield pa.RecordBatch.from_arrays(list(sums), ["stretch", "tokens"])
+
+    parts = scheduled.select(*PLACING).mapInArrow(measure, "stretch bigint, tokens bigint")
+    running = running_totals(add_up(parts, ["stretch"]), [], F.col("stretch"), ["tokens"])
+    return materialize(running.select("stretch", (F.col("running_tokens") - F.col("tokens")).alias("before")))
 
 
 def pack_documents(
@@ -145,6 +151,7 @@ def pack_documents(
     end_id: int,
     window: int = 2048,
     mixture: Mapping[str, float] | None = None,
+    min_turn: int = 64,
     seed: int = 0,
 ) -> DataFrame:
     """Cut the ids of all documents, each followed by ``end_id``, into pieces that fill windows without gaps.
@@ -153,37 +160,35 @@ def pack_documents(
     ``ids`` as little-endian unsigned 32-bit numbers, and its ``sequence_id`` and ``offset``. Only the last sequence
     can be short. The result depends on the rows and ``seed``, not on how the rows are partitioned.
 
-    ``mixture`` names target shares of each window. Other sources divide the rest by their sizes, so by default every
-    window mirrors the corpus. When a source runs dry the others take its place in proportion: nothing is dropped or
-    repeated. Null and very small sources share one queue.
+    ``mixture`` names target shares of each window. Other sources divide the rest by their sizes, so by default the
+    windows mirror the corpus; if nothing is left for them, they follow the named ones. When a source runs dry the
+    others take its place in proportion: nothing is dropped or repeated. A source sends once it has earned ``min_turn``
+    tokens, so it is never more than one turn off its target, and many small sources do not shred the windows.
 
-    A null or empty text is ``end_id`` alone. Each repeated row is packed again, and a null id is carried along. Other
-    columns are ignored. No rows give no rows.
+    A null or empty text is ``end_id`` alone, and a text of any length is packed whole. Null is a source of its own.
+    Each repeated row is packed again, and a null id is carried along. Other columns are ignored. No rows give no rows.
     """
     mixture = mixture or {}
-    if any(share <= 0 for share in mixture.values()) or sum(mixture.values()) > 1 + 1e-9:
-        raise ValueError("The shares of a mixture must be positive and add up to at most 1.")
-    queues, stored = _queues(documents, mixture), _stored_type(vocabulary, end_id)
-    queued = settle(_queued_tokens(documents, vocabulary, queues, end_id, seed))
-    lanes = materialize(queued.groupBy("queue", "lane").agg(F.sum("size").alias("tokens")))
-    totals = np.zeros(len(queues) + 1, np.int64)
-    for queue, tokens in collect_bounded(lanes.groupBy("queue").sum("tokens"), len(totals), "queues"):
-        totals[queue] = tokens
-    schedule = Schedule.of_shares(totals, _shares(totals, queues, mixture), window)
+    if any(share <= 0 for share in mixture.values()) or sum(mixture.values()) > 1 + SHARE_TOLERANCE or min_turn < 1:
+        raise ValueError("The shares of a mixture must be positive and add up to at most 1, and a turn has a token.")
+    stored, passes_per_stretch = _stored_type(vocabulary, end_id), math.ceil(STRETCH_TOKENS / window)
+    scheduled = _scheduled(settle(_queued_tokens(documents, vocabulary, end_id, seed)), mixture, window, min_turn, seed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in text_slices(whole["ids"])):
-            queue, ahead, earlier, size = (batch[name].to_numpy() for name in ("queue", "ahead", "earlier", "size"))
-            document, start, length, position = schedule.place(queue, earlier + ahead, size, window)
-            ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), stored).astype("<u4")
+            document, start, length, passes = _turns(batch)
+            ids = binary_runs(np.frombuffer(b"".join(batch["ids"].to_pylist()), stored), bounds_of(length))
             columns = {name: batch[name].take(document) for name in ("doc_id", "source")}
-            columns |= {"start": start, "length": length, "ids": binary_runs(ids, bounds_of(length))}
-            columns |= {"doc_tokens": size[document], "sequence_id": position // window, "offset": position % window}
+            columns |= {"start": start, "token": batch["first"].to_numpy()[document] + start}
+            columns |= {"doc_tokens": batch["size"].take(document), "pass": passes, "ids": ids}
             yield pa.RecordBatch.from_pydict(columns)
 
-    running = running_totals(lanes, ["queue"], F.col("lane"), ["tokens"])
-    starts = running.select("queue", "lane", (F.col("running_tokens") - F.col("tokens")).alias("earlier"))
-    return queued.join(broadcast_if_small(starts), ["queue", "lane"]).mapInArrow(cut, PIECES)
+    def lay_out(stretch: pa.Table) -> pa.Table:
+        return _lay_out(stretch, window, stored)
+
+    turns = scheduled.mapInArrow(cut, TURNS).withColumn("stretch", F.expr(f"pass div {passes_per_stretch}"))
+    starts = broadcast_if_small(_stretch_starts(scheduled, passes_per_stretch))
+    return turns.join(starts, "stretch").groupBy("stretch").applyInArrow(lay_out, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = 2048) -> DataFrame:

@@ -1,29 +1,34 @@
 """Packing against a round-robin that is played turn by turn, and against the tokenizer."""
 
+import math
 import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 
+from siftmill import runtime
+from siftmill.llm import packing
 from siftmill.llm.jobs import pack_sequences
-from siftmill.llm.packing import FRACTION_BITS, Schedule, assemble_sequences, pack_documents
+from siftmill.llm.packing import PHASE_STEPS, assemble_sequences, pack_documents
 from tests.llm.support import documents, prose, table, tuples, with_odd_rows
 from tests.support import rows, table_rows
 
 
-def played(schedule: Schedule) -> list[tuple[int, int]]:
-    """(queue, token) in the order in which they are sent."""
-    sent, deficits, order = [0] * len(schedule.totals), [0] * len(schedule.totals), []
-    while len(order) < schedule.totals.sum():
-        for queue, quantum in enumerate(schedule.quanta.tolist()):
-            deficits[queue] += quantum
-            while deficits[queue] >= 1 << FRACTION_BITS and sent[queue] < schedule.totals[queue]:
-                order.append((queue, sent[queue]))
-                sent[queue] += 1
-                deficits[queue] -= 1 << FRACTION_BITS
+def played(totals: dict[str, int], phases: dict[str, float], window: int, min_turn: int) -> list[str]:
+    """The source of every token, when a deficit round-robin is played pass by pass with shares by size."""
+    packets = {source: math.ceil(total / max(total // min_turn, 1)) for source, total in sorted(totals.items())}
+    deficits = {source: (1 - phases[source]) * packet for source, packet in packets.items()}
+    waiting, order, everything = dict(totals), [], sum(totals.values())
+    while len(order) < everything:
+        for source, packet in packets.items():
+            deficits[source] += window * totals[source] / everything
+            while deficits[source] > packet and waiting[source]:
+                order += [source] * min(packet, waiting[source])
+                waiting[source] -= min(packet, waiting[source])
+                deficits[source] -= packet
     return order
 
 
@@ -35,24 +40,35 @@ def assert_gapless(pieces: list[dict], window: int) -> None:
         position += piece["length"]
 
 
-@settings(max_examples=200, deadline=None, database=None)
-@given(
-    queues=strategies.lists(
-        strategies.tuples(strategies.integers(2, 90), strategies.integers(1, 30)), min_size=1, max_size=5
-    ),
-    window=strategies.integers(1, 24),
-)
-def test_the_closed_form_equals_playing_the_turns(queues, window):
-    totals, shares = np.array(queues).T
-    schedule = Schedule.of_shares(totals, shares, window)
-    queue = np.tile(np.arange(len(totals)), 2)
-    first, size = np.concatenate([0 * totals, totals // 2]), np.concatenate([totals // 2, totals - totals // 2])
-    placed = [
-        (position + step, (queue[document], first[document] + start + step))
-        for document, start, length, position in zip(*schedule.place(queue, first, size, window))
-        for step in range(length or 1)
-    ]
-    assert sorted(placed) == list(enumerate(played(schedule)))
+@pytest.mark.parametrize("sources", [20, 250, 260, 5000])
+def test_any_number_of_sources_follows_the_played_round_robin(
+    spark, byte_vocabulary, many_partitions, monkeypatch, sources
+):
+    monkeypatch.setattr(packing, "STRETCH_TOKENS", 10_000)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0 if sources == 5000 else 10_000)
+    names = ["hot"] * 2500 + [f"s{number % sources}" for number in range(5000)]
+    corpus = table(
+        spark, "documents", [{"doc_id": n, "text": prose(n, 9, 99), "source": name} for n, name in enumerate(names)]
+    )
+    pieces = rows(pack_documents(corpus, byte_vocabulary, end_id=1, window=512, min_turn=16), "sequence_id", "offset")
+    assert_gapless(pieces, 512)
+    order = [piece["source"] for piece in pieces for _ in range(piece["length"])]
+    totals, hashes = Counter(order), corpus.select("source", F.xxhash64("source", F.lit(0))).distinct().collect()
+    assert order == played(totals, {name: (code % PHASE_STEPS + 0.5) / PHASE_STEPS for name, code in hashes}, 512, 16)
+    assert len(order) / len(pieces) > 8
+    sent = Counter()
+    for source in order:
+        sent[source] += 1
+        assert abs(sent[source] - totals[source] * sent["hot"] / totals["hot"]) <= 2 * 16 + 512 / sources
+
+
+def test_sources_without_a_share_follow_the_named_ones(spark, byte_vocabulary):
+    records = [{"doc_id": n, "text": prose(n, 60), "source": name} for n, name in enumerate(["web", None, "code"] * 3)]
+    packed = pack_documents(
+        table(spark, "documents", records), byte_vocabulary, end_id=1, mixture={"web": 0.5, "absent": 0.5}
+    )
+    is_named = [piece["source"] == "web" for piece in rows(packed, "sequence_id", "offset")]
+    assert is_named == sorted(is_named, reverse=True) and packed.where("start = 0").count() == 9
 
 
 def test_every_window_holds_the_target_mixture_until_a_source_runs_dry(spark, byte_vocabulary, many_partitions):
@@ -60,7 +76,7 @@ def test_every_window_holds_the_target_mixture_until_a_source_runs_dry(spark, by
     records = [{"doc_id": number, "text": prose(number, 30), "source": name} for number, name in enumerate(sources)]
     corpus = table(spark, "documents", records)
     mixture = {"web": 0.3, "code": 0.45, "books": 0.25}
-    pieces = rows(pack_documents(corpus, byte_vocabulary, end_id=1, window=64, mixture=mixture))
+    pieces = rows(pack_documents(corpus, byte_vocabulary, end_id=1, window=64, mixture=mixture, min_turn=1))
     assert_gapless(pieces, 64)
     held = defaultdict(Counter)
     for piece in pieces:
