@@ -3,7 +3,7 @@
 1. Equal vectors become one node, and nodes are dealt into overlapping cluster shards.
 2. Each shard builds its graph, and the adjacency lists that a node got in its shards are united.
 3. Nodes search the shards around them from the medoids, and every hit is verified in double precision.
-4. Recall is audited by brute force for a sample of queries, and the search is widened until it suffices.
+4. Recall is audited by brute force. Labels that fall short are searched more widely, and in the end exactly.
 
 Links are counted and connected inside the tasks, so a dense group never turns into rows of pairs.
 """
@@ -11,7 +11,7 @@ Links are counted and connected inside the tasks, so a dense group never turns i
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +23,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from siftmill.functions.columns import finite
 from siftmill.llm import flat_graph
 from siftmill.llm.components import connected_components
-from siftmill.llm.joins import apply_in_blocks, join_groups
+from siftmill.llm.joins import apply_in_blocks, every_block, join_few_groups, join_groups
 from siftmill.llm.sharing import interim_store, settle
 from siftmill.llm.texts import bounds_of, find_sorted
 from siftmill.llm.vector_shards import HOME, VISITOR, matrix, overlapping_shards, unit_rows
+from siftmill.operators.groups import look_up
 from siftmill.runtime import materialize, shuffle_width
 
 SINGLE_PRECISION_SLACK = 1e-4
-MAX_WIDENINGS = 4
-# A sample that meets fewer groups of linked vectors than this is drawn again, up to so many times as large.
+MAX_WIDENINGS = 3
+MIN_WIDENED_REACH = 0.5
+# A further sample that meets fewer groups of linked vectors than this is drawn again, up to so many times as large.
 AUDITED_GROUPS, MAX_AUDIT_GROWTH = 200, 16
-AUDIT_BLOCK_ROWS = 1024
+AUDIT_EVERY = 100
+EXACT_TILE_ROWS = 1 << 14
 MIN_SHARD_SIZE = 16
 QUERY_COLUMNS = ["node", "weight", "home", "vector"]
 FINDINGS = pa.schema({"node": pa.int64(), "links": pa.int64(), "partner": pa.int64()})
@@ -41,7 +44,10 @@ FINDINGS = pa.schema({"node": pa.int64(), "links": pa.int64(), "partner": pa.int
 
 @dataclass(frozen=True)
 class GraphSearch:
-    """What counts as a link, and how the graph is built, searched and audited. No setting limits a vector's links."""
+    """What counts as a link, and how the graph is built, searched and audited. No setting limits a vector's links.
+
+    The audit asks every vector whose id is divisible by 100, and a further sample of about ``audit_queries``.
+    """
 
     min_cosine: float = 0.93
     shard_size: int = 2048
@@ -166,28 +172,42 @@ def _search(nodes: DataFrame, settings: GraphSearch) -> DataFrame:
         return settle(apply_in_blocks(queries, shards, "cell", "node", settings.shard_size, search, schema))
 
 
-def _true_links(nodes: DataFrame, size: int, settings: GraphSearch) -> DataFrame:
-    """(node, expected) for those of ``size`` sampled nodes that have links, by brute force against all nodes."""
-    chosen = nodes.orderBy(F.xxhash64("vector", "cell")).limit(size).toArrow()
-    by_cell = {cell: chosen.filter(pc.field("cell") == cell) for cell in set(chosen["cell"].to_pylist())}
-    sample = nodes.sparkSession.sparkContext.broadcast(
-        {cell: (rows["node"].to_numpy(), unit_rows(matrix(rows["vector"]))) for cell, rows in by_cell.items()}
+def _compare_tile(rows: pa.Table, queries: pa.Table, min_cosine: float, connect: bool) -> pa.Table:
+    """The ``FINDINGS`` of comparing all of two blocks: the queries' links and, with ``connect``, everyone's partner."""
+    asking, units = (unit_rows(matrix(table["vector"])) for table in (queries, rows))
+    nodes, position = np.unique(np.append(queries["node"].to_numpy(), rows["node"].to_numpy()), return_inverse=True)
+    (asked, met), weights = np.split(position, [len(queries)]), rows["weight"].to_numpy()
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for start in range(0, len(queries), flat_graph.BLOCK_ROWS):
+        part = slice(start, start + flat_graph.BLOCK_ROWS)
+        left, right = np.nonzero((asking[part] @ units.T >= min_cosine) & (asked[part, None] != met))
+        np.add.at(links, asked[part][left], weights[right])
+        if connect:
+            _unite(roots, asked[part][left], met[right])
+    return pa.table([nodes, links, nodes[roots]], FINDINGS).filter((links > 0) | (nodes[roots] != nodes))
+
+
+def _search_exactly(queries: DataFrame, nodes: DataFrame, settings: GraphSearch, connect: bool) -> DataFrame:
+    """The findings of some nodes against all nodes of their cells, in tiles of bounded size."""
+    blocks = queries.groupBy("cell").agg(F.ceil(F.count("*") / EXACT_TILE_ROWS).alias("blocks"))
+    cells = materialize(nodes.groupBy("cell").agg(F.count("*").alias("size")).join(blocks, "cell"))
+
+    def tiled(rows: DataFrame, block: Column) -> DataFrame:
+        placed = join_few_groups(rows, cells, "cell", "node").withColumn("block", block)
+        return placed.select(F.xxhash64("cell", "block").alias("tile"), "node", "weight", "vector")
+
+    compared, asking = tiled(nodes, every_block(F.col("blocks"))), tiled(queries, F.pmod(F.xxhash64("node"), "blocks"))
+    compare = partial(_compare_tile, min_cosine=settings.min_cosine, connect=connect)
+    return settle(
+        apply_in_blocks(compared, asking, "tile", "node", EXACT_TILE_ROWS, compare, from_arrow_schema(FINDINGS))
     )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in pa.table(whole).to_batches(settings.shard_size)):
-            for cell in sample.value.keys() & batch["cell"].to_pylist():
-                rows, (asking, queries) = pa.table(batch).filter(pc.field("cell") == cell), sample.value[cell]
-                units, weights = unit_rows(matrix(rows["vector"])), rows["weight"].to_numpy()
-                for start in range(0, len(asking), AUDIT_BLOCK_ROWS):
-                    block = slice(start, start + AUDIT_BLOCK_ROWS)
-                    linked = queries[block] @ units.T >= settings.min_cosine
-                    linked &= asking[block, None] != rows["node"].to_numpy()
-                    hit = linked.any(axis=1)
-                    yield pa.RecordBatch.from_pydict({"node": asking[block][hit], "links": linked[hit] @ weights})
 
-    counts = nodes.mapInArrow(count, "node bigint, links bigint")
-    return materialize(counts.groupBy("node").agg(F.sum("links").alias("expected")))
+def _true_links(nodes: DataFrame, share: float, settings: GraphSearch) -> DataFrame:
+    """(node, cell, expected) for the audited nodes and a ``share`` of the others, as far as they have links."""
+    queries = nodes.where(F.col("is_audited") | (F.xxhash64("vector", "cell") / 2.0**64 + 0.5 <= share))
+    counted = _search_exactly(queries, nodes, settings, connect=False).groupBy("node")
+    return materialize(counted.agg(F.sum("links").alias("expected")).join(queries.select("node", "cell"), "node"))
 
 
 def _group_share() -> Column:
@@ -196,44 +216,58 @@ def _group_share() -> Column:
 
 
 def _audit_sample(nodes: DataFrame, settings: GraphSearch) -> DataFrame:
-    """The ``_true_links`` of ``audit_queries`` nodes, or of more where links are rare or lie in a few large groups."""
-    audited = _true_links(nodes, settings.audit_queries, settings)
+    """The ``_true_links`` of the audit, with a larger further sample where links are rare or lie in a few groups."""
+    share = settings.audit_queries / max(nodes.count(), 1)
+    audited = _true_links(nodes, share, settings)
     groups = audited.agg(F.sum(_group_share())).first()[0] or 0
-    if groups >= AUDITED_GROUPS or nodes.count() <= settings.audit_queries:
+    if groups >= AUDITED_GROUPS or not 0 < share < 1:
         return audited
-    growth = min(math.ceil(AUDITED_GROUPS / max(groups, 1)), MAX_AUDIT_GROWTH)
-    return _true_links(nodes, growth * settings.audit_queries, settings)
+    return _true_links(nodes, share * min(math.ceil(AUDITED_GROUPS / max(groups, 1)), MAX_AUDIT_GROWTH), settings)
 
 
-def _recall(findings: DataFrame, audited: DataFrame) -> float:
+def _recall() -> Column:
     """The share of their links that audited nodes found: the lowest of its means per node, per group and per link.
 
     A dense group is easy to find and may hold most links and most linked nodes, but it is only one of the groups.
+    The result is rounded, so that the order of adding does not show.
     """
-    found = findings.join(F.broadcast(audited), "node", "semi").groupBy("node").agg(F.sum("links").alias("links"))
     share = F.coalesce("links", F.lit(0)) / F.col("expected")
     means = (F.sum(weight * share) / F.sum(weight) for weight in (F.lit(1), _group_share(), F.col("expected")))
-    return audited.join(F.broadcast(found), "node", "left").agg(F.least(*means, F.lit(1.0))).first()[0]
+    return F.round(F.least(*means), 9).alias("recall")
+
+
+def _audited_search(nodes: DataFrame, settings: GraphSearch) -> tuple[DataFrame, float | None]:
+    """The findings and their recall. Every found link is verified, so counts alone tell how many were missed.
+
+    While the recall falls short, the cells measured to reach it keep their findings and the others search again.
+    """
+    audited, pending, settled = _audit_sample(nodes, settings), nodes.drop("is_audited"), []
 
+    def audit(fresh: DataFrame) -> tuple[DataFrame, DataFrame, float | None]:
+        findings = reduce(DataFrame.unionByName, settled, fresh)
+        measured = audited.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        return findings, measured, measured.agg(_recall()).first()[0]
 
-def _audited_search(nodes: DataFrame, settings: GraphSearch) -> tuple[DataFrame, float]:
-    """The findings and their recall. Every found link is verified, so counts alone tell how many were missed."""
-    audited = _audit_sample(nodes, settings)
     for _ in range(MAX_WIDENINGS + 1):
-        findings = _search(nodes, settings)
-        # Rounded, so that the order of adding does not show.
-        recall = round(_recall(findings, audited), 9)
-        if recall >= settings.min_recall:
+        fresh = _search(pending, settings)
+        findings, measured, recall = audit(fresh)
+        if recall is None or recall >= settings.min_recall:
             return findings, recall
-        settings = replace(settings, beam=2 * settings.beam, reach=2 * settings.reach)
-    raise RuntimeError(f"The graph search found only {recall:.1%} of the audited links; raise degree or shard_size.")
+        sound = measured.groupBy("cell").agg(_recall()).where(F.col("recall") >= settings.min_recall)
+        judged = materialize(look_up(pending, sound, ["cell"], ["node"], "left"))
+        settled.append(fresh.join(judged.where(F.isnotnull("recall")), "node", "semi"))
+        pending = judged.where(F.isnull("recall")).drop("recall")
+        settings = replace(settings, beam=2 * settings.beam, reach=max(2 * settings.reach, MIN_WIDENED_REACH))
+    findings, _, recall = audit(_search_exactly(pending, pending, settings, connect=True))
+    return findings, recall
 
 
 def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphSearch()) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the run's ``audited_recall``.
 
     Vectors of the same ``label`` and length are linked if their cosine reaches ``min_cosine``. A component is named
-    after the smallest id that its links reach, and that vector is kept.
+    after the smallest id that its links reach, and that vector is kept. The recall is null if no audited vector has
+    a link to any but its equals.
 
     A null label links with nothing, nor does an ``embedding`` that is null, empty or zero or holds a null or
     non-finite number. Repeated rows are copies like any others: linked, and each with a result. A null id comes after
@@ -247,13 +281,14 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
     rows, has_point = rows.withColumn("digest", F.when(F.col("point").isNotNull(), digest)), F.isnotnull("digest")
     members = materialize(rows.select("vec_id", "digest"))
     copies = rows.where(has_point).groupBy("digest").agg(
-        F.count("*").alias("weight"), F.min("vec_id").alias("first"), F.first("point").alias("point")
+        *(F.count("*").alias("weight"), F.min("vec_id").alias("first"), F.first("point").alias("point")),
+        F.bool_or(F.col("vec_id") % AUDIT_EVERY == 0).alias("is_audited"),
     )
     cell = F.xxhash64("point.label", F.size("point.vector")).alias("cell")
     # The checkpoint freezes the node numbers.
     node = F.monotonically_increasing_id().alias("node")
-    nodes = settle(copies.select(cell, node, "weight", "point.vector", "digest", "first"))
-    findings, recall = _audited_search(nodes.select("cell", "node", "weight", "vector"), settings)
+    nodes = settle(copies.select(cell, node, "weight", "point.vector", "digest", "first", "is_audited"))
+    findings, recall = _audited_search(nodes.drop("digest", "first"), settings)
     components = connected_components(findings.select(F.col("node").alias("a"), F.col("partner").alias("b")))
     linked = nodes.select("node", "first").join(components, "node")
     leaders = materialize(linked.groupBy("root").agg(F.count("*").alias("size"), F.min("first").alias("leader")))
@@ -269,5 +304,5 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
         (F.col("size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.col("leader").alias("component_id"),
         F.col("vec_id").eqNullSafe(F.col("leader")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from siftmill import runtime
-from siftmill.llm import flat_graph, vector_shards
+from siftmill.llm import embedding_dedup, flat_graph, vector_shards
 from siftmill.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
 from siftmill.llm.jobs import find_near_vectors
 from siftmill.llm.sharing import settle
@@ -109,6 +109,47 @@ def test_no_vectors(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
 
 
-def test_the_job_returns_every_vector(spark, small_data):
-    found = tuples(find_near_vectors(spark, small_data), "vec_id")
-    assert found == in_order((row["vec_id"],) for row in table_rows(small_data, "embeddings"))
+def all_pairs(ids: list[int], vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
+    units = unit_rows(np.array(vectors, np.float32).astype(np.float64))
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
+    roots = smallest_reachable(ids, [(ids[one], ids[other]) for one, other in zip(*np.nonzero(linked))])
+    return in_order((key, int(links), roots[key], roots[key] == key) for key, links in zip(ids, linked.sum(axis=1)))
+
+
+def test_only_a_label_that_keeps_failing_is_searched_exactly(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MAX_WIDENINGS", 0)
+    monkeypatch.setattr(embedding_dedup, "EXACT_TILE_ROWS", 200)
+    search_exactly, searched = embedding_dedup._search_exactly, []
+
+    def counted(queries, *arguments, connect):
+        searched.append(queries.count())
+        return search_exactly(queries, *arguments, connect=connect)
+
+    monkeypatch.setattr(embedding_dedup, "_search_exactly", counted)
+    dice = np.random.default_rng(5)
+    vectors, labels = np.vstack(
+        [planted_pairs(dice, 300, 0.935), planted_pairs(dice, 5, 0.99)]
+    ), np.repeat([1, 2], [600, 10])
+    frame = embeddings(spark, zip(range(610), vectors.tolist(), labels.tolist()))
+    found = near_duplicate_vectors(frame, GraphSearch(shard_size=128, reach=0, min_recall=1.0))
+    assert tuples(found) == [(*row, 1.0) for row in all_pairs(list(range(610)), vectors, labels)]
+    assert searched == [610, 600]
+
+
+@pytest.mark.parametrize(("first_id", "recall"), [(1, None), (99, 1.0)])
+def test_every_hundredth_id_is_audited_and_an_unmeasured_recall_is_null(spark, first_id, recall):
+    vectors = planted_pairs(np.random.default_rng(6), 3, 0.99).tolist()
+    frame = embeddings(spark, [(number, vector, 1) for number, vector in enumerate(vectors, first_id)])
+    assert set(
+        tuples(near_duplicate_vectors(frame, GraphSearch(audit_queries=0)), "n_links", "audited_recall")
+    ) == {(1, recall)}
+
+
+def test_the_job_agrees_with_all_pairs(spark, tables, small_data):
+    given = table_rows(small_data, "embeddings")
+    near = [row | {"vec_id": -1 - row["vec_id"], "embedding": [0.0, *row["embedding"][1:]]} for row in given[::7]]
+    tables.add("embeddings", pa.Table.from_pylist([*given, *near]))
+    ids, vectors, labels = ([row[name] for row in [*given, *near]] for name in ("vec_id", "embedding", "label"))
+    assert tuples(
+        find_near_vectors(spark, tables.folder).drop("audited_recall")
+    ) == all_pairs(ids, vectors, np.array(labels))
