@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from siftmill.functions.columns import constant, first_rule
 from siftmill.llm.components import connected_components
 from siftmill.llm.joins import join_groups, join_hot_keys
-from siftmill.runtime import materialize
+from siftmill.runtime import collect_bounded, materialize
 
 ALLOW, BLOCK = "allow", "block"
+# Different numbers of labels among the hosts of the rules. A domain name has 127 labels at most.
+MAX_HOST_DEPTHS = 1000
 
 URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that only track visitors, and host prefixes that only name an edition of a site.
@@ -70,7 +72,8 @@ def _without_dot_segments(path: Column) -> Column:
         parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
         return first_rule([(segment == "..", parent), (segment == ".", kept)], F.array_append(kept, segment))
 
-    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+    resolved = F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+    return F.when(path.contains("/."), resolved).otherwise(path)
 
 
 def _resolve(target: Column, base: Column) -> Column:
@@ -119,12 +122,14 @@ def _alias_links(pages: DataFrame, redirects: DataFrame | None) -> DataFrame:
 def _with_longest_rule(nodes: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the ``rule`` and its verdict, ``ruled``.
 
-    An address looks up its path's prefixes of those lengths that the rules of its domains have. A domain's rules
-    are never gathered, so a block list may name millions of paths on one host.
+    An address looks up its host's suffixes of as many labels as some rule's host has, and its path's prefixes of
+    those lengths that the rules of these domains have. A domain's rules are never gathered, so a block list may name
+    millions of paths on one host.
     """
-    labels, path = F.split("node.host", r"\."), F.col("node.path")
-    domains = F.transform(labels, lambda _, index: F.array_join(F.slice(labels, index + 1, F.size(labels)), "."))
-    listed = rules.select("verdict", _ascii_lower("host").alias("domain"), "path").dropna()
+    listed, path = rules.select("verdict", _ascii_lower("host").alias("domain"), "path").dropna(), F.col("node.path")
+    depths = collect_bounded(listed.select(F.size(F.split("domain", r"\."))).distinct(), MAX_HOST_DEPTHS, "host depths")
+    suffixes = (F.substring_index("node.host", ".", -depth) for (depth,) in depths)
+    domains = F.array_distinct(F.array(*suffixes).cast("array<string>"))
     lengths = listed.groupBy("domain").agg(F.collect_set(F.length("path")).alias("lengths"))
     verdict = F.max_by("verdict", F.col("verdict") == ALLOW).alias("ruled")
     scopes = listed.groupBy(F.struct("domain", "path").alias("scope")).agg(verdict)
@@ -147,8 +152,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     The host runs from the first '://' to '/', '?' or '#', with A-Z in lower case, and the path on to '?' or '#'. A
     null URL, or one without '://', has both empty, has no aliases and is allowed. Null markup declares no links, and
-    a rule with a null field fits nothing. Each repeated row gets a result. Other columns are ignored. No rows give
-    no rows.
+    a rule with a null field fits nothing. A URL or page of any length is judged whole. Each repeated row gets a
+    result. Other columns are ignored. No rows give no rows.
     """
     located = pages.select("page_id", _address(F.col("url")).alias("node"))
     crawled = located.groupBy("node").agg(F.count("*").alias("pages"))

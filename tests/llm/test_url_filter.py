@@ -1,11 +1,14 @@
 """URL rules, and blocks that follow aliases. All addresses are made up for the tests."""
 
+import random
+import re
+
 import pytest
 
 from siftmill.llm.jobs import URL_RULES, filter_urls
 from siftmill.llm.url_filter import Rule, judge_urls, rule_table
 from siftmill.runtime import small_frame
-from tests.llm.support import in_order, table, tuples
+from tests.llm.support import ascii_lower, in_order, smallest_reachable, table, tuples
 from tests.support import by_key, table_rows
 
 
@@ -17,6 +20,15 @@ def refresh(target: str) -> str:
     return f'<meta content="0; URL={target}" http-equiv="Refresh">'
 
 
+def plainly_ruled(url: str | None) -> tuple[str, str, str | None, str | None]:
+    """A URL's host and path, and the name and verdict of its longest rule."""
+    parts = re.search("://([^/?#]*)([^?#]*)", url or "")
+    host, path = (ascii_lower(parts[1]), parts[2]) if parts else ("", "")
+    fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    longest = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+    return host, path, *((longest.host + longest.path, longest.verdict) if longest else (None, None))
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
         "https://A.Example.NET/en/x?y=/de/#z": ("a.example.net", "/en/x", "example.net/en/", "allow"),
@@ -87,12 +99,31 @@ def test_no_pages_and_no_rules(spark):
     assert judge_urls(table(spark, "pages", []), rule_table(spark, [])).collect() == []
 
 
+def test_a_random_graph_of_redirects_and_links_agrees_with_a_plain_walk(spark):
+    dice, hosts = random.Random(1), ["a.test"] * 25 + ["b.net", "example.net", "example.com", "c.org", "d.org"]
+    urls = [f"http://{dice.choice(hosts)}/{dice.choice(['en', 'de', 'fr'])}/{number}" for number in range(500)]
+    declared = {url: dice.choice(urls) for url in dice.sample(urls[:400], 150)}
+    moves = [{"url": dice.choice(urls), "target": dice.choice(urls)} for _ in range(80)]
+    markup = {url: dice.choice([canonical, refresh])(target) for url, target in declared.items()}
+    pages = table(
+        spark, "pages", [{"page_id": n, "url": url, "html": markup.get(url)} for n, url in enumerate(urls[:400])]
+    )
+    roots = smallest_reachable(urls, [*declared.items(), *(move.values() for move in moves)])
+    blocked = {roots[url] for url in urls if plainly_ruled(url)[3] == "block"}
+    inheriting = {url for url in urls[:400] if roots[url] in blocked and not plainly_ruled(url)[3]}
+    found = judge_urls(pages, rule_table(spark, URL_RULES), small_frame(spark, moves, "url string, target string"))
+    expected = ["block" if url in inheriting else plainly_ruled(url)[3] or "allow" for url in urls[:400]]
+    assert by_key(found, "page_id", "verdict") == dict(enumerate(expected)) and len(inheriting) > 30
+
+
+def test_a_host_of_thirty_thousand_labels(spark):
+    urls = [f"http://{'a.' * 30_000}example.net/{language}/{'b/' * 30_000}" for language in ("en", "de")]
+    pages = table(spark, "pages", [{"url": url, "html": canonical(urls[0])} for url in urls])
+    found = tuples(judge_urls(pages, rule_table(spark, URL_RULES)), "host", "path", "rule", "verdict")
+    assert found == in_order(map(plainly_ruled, urls))
+
+
 def test_the_job_judges_every_page(spark, small_data):
-    found = by_key(filter_urls(spark, small_data), "page_id")
-    assert found.keys() == {row["page_id"] for row in table_rows(small_data, "pages")}
-    for row in found.values():
-        for_host = (rule for rule in URL_RULES if f".{row['host']}".endswith(f".{rule.host}"))
-        fitting = [rule for rule in for_host if row["path"].startswith(rule.path)]
-        longest = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
-        expected = (longest.host + longest.path, longest.verdict) if longest else (None, "allow")
-        assert (row["rule"], row["verdict"]) == expected
+    ruled = {row["page_id"]: plainly_ruled(row["url"]) for row in table_rows(small_data, "pages")}
+    found = tuples(filter_urls(spark, small_data), "page_id", "host", "path", "rule", "verdict")
+    assert found == in_order((page_id, *named, verdict or "allow") for page_id, (*named, verdict) in ruled.items())
