@@ -45,9 +45,9 @@ def drop_repeated_lines(documents: DataFrame, *, min_length: int = 40, min_docum
     ``min_length`` code points that ``min_documents`` documents hold keeps its lines only in the largest ``doc_id``.
     Only hashes and positions are shuffled, and the texts that lose a line.
 
-    A null or empty text is one empty line and stays as it is. Rows with the same ``doc_id`` count as one document
-    and each get a result; a null id is one such id, smaller than any other. Other columns pass through, unless they
-    bear the name of a result. No rows give no rows.
+    A null or empty text is one empty line and stays as it is. Texts and lines of any length are read whole. Rows with
+    the same ``doc_id`` count as one document and each get a result; a null id is one such id, smaller than any other.
+    Other columns pass through, unless they bear the name of a result. No rows give no rows.
     """
     dropped = materialize(_dropped_positions(materialize(_long_lines(documents, min_length)), min_documents))
     rows = documents.select(row_key().alias("row"), F.struct("*").alias("document"))

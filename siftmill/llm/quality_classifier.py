@@ -129,7 +129,7 @@ def with_quality(documents: DataFrame, model: QualityModel, *, min_grade: float,
     A document is kept if that probability reaches ``min_chance``. A null text, or one without words, has the lowest
     grade. A model that saw one grade gives it to all; one that saw none gives nulls and keeps everything. Rows are
     rated one by one, without a shuffle, so repeated rows repeat and no rows give no rows. Other columns pass
-    through; an earlier ``quality`` is replaced.
+    through; an earlier ``quality`` is replaced. A text of any length is rated by the mean over all its words.
     """
 
     @F.arrow_udf(RATING)

@@ -1,14 +1,20 @@
 """The toxicity and quality classifiers on held-out documents."""
 
+import math
 import random
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from siftmill.llm import quality_classifier
+from siftmill.llm import toxicity as toxicity_module
 from siftmill.llm.fitting import SampleBound, labelled_sample
 from siftmill.llm.jobs import grade_quality, score_toxicity
-from siftmill.llm.quality_classifier import fit_quality, with_quality
+from siftmill.llm.quality_classifier import QualityModel, fit_quality, with_quality
+from siftmill.llm.texts import Texts
 from siftmill.llm.toxicity import fit_toxicity, with_toxicity
 from siftmill.runtime import small_frame
 from tests.llm.support import documents, prose, with_odd_rows
@@ -57,6 +63,61 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, toxicity):
     assert whole == pytest.approx(1 - np.prod(1 - np.array(parts)))
 
 
+def plain_toxicity(model, text: str) -> float:
+    """The noisy-or of a text's sentences, split by patterns and scored word by word."""
+    weights, harmless = dict(zip(model.features.tolist(), model.weights)), 1.0
+    for sentence in re.split(r"\n|(?<=[.!?])[ \t-\r]", text.lower()):
+        features = set()
+        for word in re.findall(r"[^\x00-/:-`{-\x7f\u2000-\u203f\u3000-\u303f]+", sentence):
+            alone, spelled = Texts(pa.array([word])), word.encode()
+            features.add(int(alone.hashes(alone.words())[0]))
+            features |= {int.from_bytes(spelled[:size], "little") for size in range(4, min(len(spelled), 8) + 1)}
+        odds = math.exp(model.bias + sum(weights.get(feature, 0) for feature in features))
+        harmless *= (1 + math.exp(model.bias)) / (1 + odds)
+    return 1 - harmless
+
+
+def test_toxicity_scores_equal_a_plain_loop(spark, toxicity):
+    dice, parts = random.Random(1), ["ka", "zorg", "Wuxfie", "GRÖMBLY", "7", ". ", "!", "?\t", "\n", " ", " ", "_", "—"]
+    texts = ["".join(dice.choices(parts, k=12)) for _ in range(300)]
+    found = [
+        row["toxicity"]["score"] for row in rows(with_toxicity(documents(spark, enumerate(texts)), toxicity), "doc_id")
+    ]
+    assert found == pytest.approx([plain_toxicity(toxicity, text) for text in texts]) and len(set(found)) > 20
+
+
+def test_grades_follow_the_cumulative_link(spark):
+    weights = np.random.default_rng(1).normal(size=1 << quality_classifier.FEATURE_BITS)
+    model, texts = QualityModel(
+        np.array([1, 2, 4, 9]), np.array([-1.0, 0.2, 0.5]), weights
+    ), [garbled(n, n / 9) for n in range(9)]
+    rated = rows(with_quality(documents(spark, enumerate(texts)), model, min_grade=3), "doc_id")
+    for text, row in zip(texts, rated, strict=True):
+        score = sum(
+            weights[feature] for feature in quality_classifier._features(pa.array([text]))[0].flat
+        ) / len(text.split())
+        at_most = [0, *(1 / (1 + math.exp(score - threshold)) for threshold in model.thresholds), 1]
+        chances = dict(zip(model.grades, np.diff(at_most), strict=True))
+        assert row["quality"]["expected_grade"] == pytest.approx(sum(grade * chances[grade] for grade in chances))
+        assert row["quality"]["tail_probability"] == pytest.approx(chances[4] + chances[9])
+
+
+@pytest.mark.parametrize(
+    ("module", "targets"), [(toxicity_module, np.arange(40) % 4 == 0), (quality_classifier, np.arange(40) % 4)]
+)
+def test_gradients_match_finite_differences(monkeypatch, module, targets):
+    problems = []
+    monkeypatch.setattr(module, "minimize", lambda objective, start, _: problems.append((objective, start)) or start)
+    module._fit(
+        pa.array([prose(number, 80) if number % 4 else insulting(number) for number in range(40)]), targets, 0.1, 1
+    )
+    [(objective, start)], dice = problems, np.random.default_rng(2)
+    point = start + 0.5 * dice.normal(size=len(start))
+    for step in 1e-5 * np.vstack([dice.normal(size=(3, len(start))), np.eye(3, len(start), len(start) - 3)]):
+        change = (objective(point + step)[0] - objective(point - step)[0]) / 2
+        assert objective(point)[1] @ step == pytest.approx(change, rel=1e-4)
+
+
 def test_length_alone_makes_no_text_toxic(spark, toxicity):
     harmless = "Ka lo mi.\n" * 200_000
     scored = with_toxicity(documents(spark, enumerate([harmless, f"{harmless}Ka {INSULTS[0]}."])), toxicity)

@@ -47,7 +47,9 @@ def plain_sketch(text, sketch=ScaledSketch()):
 
 
 def compared(spark, pairs, sketch=ScaledSketch()):
-    given = spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "n int, text string, o string")
+    given = spark.createDataFrame(
+        [(number, *pair) for number, pair in enumerate(pairs)], "n int, text string, o string"
+    )
     jaccard = resemblance(F.col("fingerprint"), F.col("o_fingerprint")).alias("jaccard")
     return rows(compare_texts(given, ["o"], sketch).select("n", "near_o", jaccard), "n")
 
@@ -74,7 +76,9 @@ def test_estimates_lie_within_their_standard_error_and_scale_one_is_exact(spark)
     text = prose(5, 3000)
     pairs = [(text, text[: len(text) * tenths // 10] + prose(6, 5000)) for tenths in range(11)]
     own = shingles(text)
-    for (_, other), estimate, exact in zip(pairs, compared(spark, pairs), compared(spark, pairs, ScaledSketch(scale=1))):
+    for (_, other), estimate, exact in zip(
+        pairs, compared(spark, pairs), compared(spark, pairs, ScaledSketch(scale=1))
+    ):
         assert exact["near_o"] == pytest.approx(len(own & shingles(other)) / len(own))
         assert exact["jaccard"] == pytest.approx(len(own & shingles(other)) / len(own | shingles(other)))
         assert abs(estimate["near_o"] - exact["near_o"]) < 3 / (2 * math.sqrt(len(plain_sketch(text))))

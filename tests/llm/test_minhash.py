@@ -61,6 +61,14 @@ def test_one_row_of_each_group_stays(spark):
     assert tuples(kept, "doc_id", "text", "row") == in_order((*pair, "extra") for pair in expected)
 
 
+def test_repeated_rows_and_null_ids_each_get_a_result(spark):
+    text, other = numbered(0, 104), numbered(200, 254)
+    pairs = [(7, text), (7, text), (9, f"{text} more"), (None, text), (9, other), (None, "a b"), (None, None)]
+    linked = [(7, 100, 7, True), (7, 100, 7, True), (9, 101, 7, False), (None, 100, 7, False)]
+    alone = [(9, 50, 9, True), (None, 1, None, True), (None, 0, None, True)]
+    assert tuples(near_duplicates(documents(spark, pairs))) == in_order(linked + alone)
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 

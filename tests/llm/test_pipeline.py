@@ -3,9 +3,12 @@
 from collections import Counter
 
 import corpus_pipeline
+from siftmill.llm import jobs
+from siftmill.llm.quality_classifier import with_quality
 from siftmill.llm.tables import DOCUMENT_COLUMNS, SCHEMAS
+from siftmill.llm.toxicity import with_toxicity
 from siftmill.runtime import small_frame
-from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_rows
+from tests.llm.support import ODD_TEXTS, documents, in_order, prose, tuples, with_odd_rows, words_of
 from tests.support import by_key, rows, table_rows
 
 NOTICE = "A notice, made up for the test, that several documents carry."
@@ -39,10 +42,26 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, data, tables, o
 
 
 def test_the_stages_take_odd_rows_clashing_columns_and_no_rows(spark, small_data):
-    odd = documents(spark, with_odd_rows([prose(1, 80), prose(2, 80)]))
-    for _, stage in corpus_pipeline.STAGES[:-1]:
+    pairs = with_odd_rows([prose(1, 80), prose(2, 30_000)])
+    odd = documents(spark, pairs)
+    toxic = with_toxicity(odd, jobs.toxicity_model(spark, small_data))
+    rated = with_quality(odd, jobs.quality_model(spark, small_data), min_grade=jobs.TAINTED)
+    judged = [
+        tuples(passed, "doc_id", "text") for passed in (
+            toxic.where("toxicity.score < 0.5"), rated.where("quality.kept")
+        )
+    ]
+    wordless = {pair for pair in pairs if not words_of(pair[1])}
+    assert wordless <= set(judged[0]) and not wordless & set(judged[1])
+    for (_, stage), expected in zip(corpus_pipeline.STAGES, [*judged, in_order(pairs), in_order(set(pairs))]):
         kept = stage(spark, odd, small_data)
-        assert tuple(kept.columns) == DOCUMENT_COLUMNS and len(kept.collect()) <= odd.count()
+        assert tuple(kept.columns) == DOCUMENT_COLUMNS and tuples(kept, "doc_id", "text") == expected
     assert corpus_pipeline.pack(spark, odd, small_data).where("start = 0").count() == odd.count()
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd.limit(0), small_data).collect() == []
+
+
+def test_a_run_on_empty_tables_gives_no_pieces(spark, tables):
+    for name in ("documents", "labels"):
+        tables.add(name, small_frame(spark, [], SCHEMAS[name]).toArrow())
+    assert corpus_pipeline.run(spark, tables.folder).collect() == []
