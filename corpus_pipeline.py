@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of tables from whose
 ``documents`` and ``labels`` the classifiers learn. All but the last return the columns of ``documents`` and no
-others. A stage treats nulls, repeated rows and empty input as its operator's docstring says.
+others. Every stage reads texts of any length whole, and treats nulls, repeated rows and empty input as its
+operator's docstring says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,30 +20,36 @@ from siftmill.runtime import output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are less likely toxic than not, which includes those without words."""
+    """Keep the documents that are less likely toxic than not, which includes those without words.
+
+    One offending sentence anywhere in a text of any length rejects it.
+    """
     scored = with_toxicity(docs.select(*DOCUMENT_COLUMNS), jobs.toxicity_model(spark, sf_dir))
     return scored.where(F.col("toxicity.score") < jobs.TOXIC_FROM).select(*DOCUMENT_COLUMNS)
 
 
 def remove_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are likely better than junk. One without words is junk."""
+    """Keep the documents that are likely better than junk, by all their words. One without words is junk."""
     rated = with_quality(docs.select(*DOCUMENT_COLUMNS), jobs.quality_model(spark, sf_dir), min_grade=jobs.TAINTED)
     return rated.where("quality.kept").select(*DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines that many documents share. Every document stays, and ``n_chars`` follows its text."""
+    """Cut out the lines that many documents share, in texts of any length.
+
+    Every document stays, and ``n_chars`` follows its text.
+    """
     size = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return drop_repeated_lines(docs.select(*DOCUMENT_COLUMNS)).withColumn("n_chars", size).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles overlap by 80 percent."""
+    """Keep the smallest id of each group whose five-word shingles, over the whole texts, overlap by 80 percent."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids, of windows that each mirror the mixture of sources."""
+    """The pieces, with their token ids, of windows that mirror the mixture of sources. Long texts span many."""
     return jobs.pack_windows(docs)
 
 
