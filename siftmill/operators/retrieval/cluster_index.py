@@ -102,7 +102,8 @@ def _shortlist(candidates: DataFrame) -> DataFrame:
     search = Window.partitionBy(*SEARCH)
     is_sure = F.row_number().over(search.orderBy(F.desc("lower"))) <= F.col("depth")
     totals = {"floor": F.min("floor").over(search), "compared": F.sum("compared").over(search)}
-    bounded = candidates.withColumn("floor", F.when(is_sure, F.col("lower"))).withColumns(totals)
+    gathered = candidates.repartition(shuffle_width(candidates), *SEARCH)
+    bounded = gathered.withColumn("floor", F.when(is_sure, F.col("lower"))).withColumns(totals)
     return bounded.where(F.col("upper") >= F.col("floor")).select(*SEARCH, "depth", "key", "compared")
 
 
@@ -191,7 +192,8 @@ class ClusterIndex:
         vectors = visits.where("nearness = 1").select(*SEARCH, F.col("embedding").alias("query"))
         search = Window.partitionBy(*SEARCH)
         score = cosine(F.col("query"), F.col("embedding")).alias("score")
-        scored = pairs.join(vectors, SEARCH).select(*SEARCH, "depth", "compared", "chunk_id", "doc_id", score)
+        paired = pairs.repartition(shuffle_width(pairs), *SEARCH).join(vectors, SEARCH)
+        scored = paired.select(*SEARCH, "depth", "compared", "chunk_id", "doc_id", score)
         rank = F.row_number().over(search.orderBy(F.desc("score"), "chunk_id"))
         ranked = scored.withColumns({"rank": rank, "scored": F.count("*").over(search)})
         return ranked.where(F.col("rank") <= F.col("depth")).drop("depth")
