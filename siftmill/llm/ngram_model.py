@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftmill.llm import sorted_arrays as arrays
@@ -43,15 +43,15 @@ class NgramSettings:
     """The model's shape. Words hash to 2^``word_bits`` classes.
 
     All n-grams are counted and shape the discounts and contexts. Those seen fewer than ``min_count`` times then give
-    their mass to the backoff, so that a text cannot vouch for itself. Up to ``head_entries`` of the most frequent are
-    broadcast and the rest are looked up in their shards, which changes no score. Nor do ``waves``, which trade
-    passes over the texts for disk.
+    their mass to the backoff, so that a text cannot vouch for itself. Of those whose keys leave the same remainder by
+    ``head_entries``, best a prime, the most frequent is broadcast. The rest are looked up in their shards, which
+    changes no score. Nor do ``waves``, which trade passes over the texts for disk.
     """
 
     order: int = 2
     word_bits: int = 20
     min_count: int = 5
-    head_entries: int = 1 << 17
+    head_entries: int = 500_009
     waves: int = 2
 
     def __post_init__(self):
@@ -67,7 +67,7 @@ class NgramSettings:
         words = texts.words()
         bounds = words.bounds + marks * np.arange(len(words.bounds))
         symbols = np.full(bounds[-1] + marks, BOUNDARY)
-        classes = texts.hashes(words) % np.uint64((1 << self.word_bits) - BOUNDARY - 1) + BOUNDARY + 1
+        classes = arrays.remainders_of(texts.hashes(words), (1 << self.word_bits) - BOUNDARY - 1) + BOUNDARY + 1
         symbols[np.arange(len(classes)) + marks * (owners(words.bounds) + 1)] = classes
         shifted = (symbols[start : start + bounds[-1]] for start in range(self.order))
         return reduce(lambda keys, following: keys << self.word_bits | following, shifted), bounds
@@ -79,7 +79,7 @@ class NgramSettings:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Sorted keys and their weights: a broadcast ``head``, and a ``tail`` in ``shards`` rows of sorted arrays.
+    """Keys and their weights: a broadcast ``head`` by remainder, and a ``tail`` in ``shards`` rows of sorted arrays.
 
     ``floor`` is the log probability of an unknown word after an unknown context. ``revisions`` has the ``text_key``
     of each text that was not counted because another version of it was.
@@ -119,7 +119,7 @@ def _count_longest(documents: DataFrame, settings: NgramSettings, shards: int, w
     """Sorted arrays of how often each n-gram of the highest order was seen, for the contexts of one wave."""
 
     def own(keys: np.ndarray) -> arrays.Entries:
-        return keys[None, (keys >> settings.word_bits) % settings.waves == wave]
+        return keys.compress(arrays.remainders_of(keys >> settings.word_bits, settings.waves) == wave)[None]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.in_blocks(own(settings.ngrams(batch["text"])[0]) for batch in sliced(batches)):
@@ -233,7 +233,7 @@ def _weights(levels: list[DataFrame], total: int, settings: NgramSettings, store
         level = level.select("key", "seen", "total", "backoff", chance.alias("chance"), weight.alias("weight"))
         shorter = store(level) if length < settings.order else level
         weighted.append(shorter.select("key", "seen", "weight"))
-    return store(reduce(DataFrame.unionByName, weighted)), math.log(unknown)
+    return reduce(DataFrame.unionByName, weighted), math.log(unknown)
 
 
 def _as_entries(batch: pa.RecordBatch | pa.Table) -> arrays.Entries:
@@ -265,28 +265,27 @@ def fit_ngram_model(
         shards = arrays.shard_count(documents, wave_bytes, TEXT_BYTES_PER_SHARD)
         levels = _discounted_levels(_original_texts(texts, repeats, store), settings, shards, store)
         entries, floor = _weights(*levels, settings, store)
-        # Quarter octaves of the count: at most 256 of them.
-        octave = F.floor(F.log2("seen") * 4)
-        sizes = dict(entries.groupBy(octave).count().collect())
-        from_octave = {low: sum(sizes[high] for high in sizes if high >= low) for low in sizes}
-        in_head = octave > max((low for low in sizes if from_octave[low] > settings.head_entries), default=-1)
-        head = _as_entries(entries.where(in_head).select("key", "weight").toArrow().sort_by("key"))
-        shards = arrays.shard_count(documents, sum(sizes.values()) - head.shape[1], MODEL_ENTRIES_PER_SHARD)
-        tail = settle(arrays.merge_shards(_to_shards(entries.where(~in_head).select("key", "weight"), shards), shards))
+        place = F.row_number().over(
+            Window.partitionBy(F.col("key") % settings.head_entries).orderBy(F.desc("seen"), "key")
+        )
+        placed = store(entries.select("key", "weight", (place == 1).alias("in_head")))
+        first, others = (placed.where(F.col("in_head") == wanted).drop("in_head") for wanted in (True, False))
+        head, held = np.zeros((settings.head_entries, 2), np.int64), _as_entries(first.toArrow())
+        head[held[0] % settings.head_entries] = held.T
+        shards = arrays.shard_count(documents, others.count(), MODEL_ENTRIES_PER_SHARD)
+        tail = settle(arrays.merge_shards(_to_shards(others, shards), shards))
     revisions = repeats.where("is_revision").select("key")
     return NgramModel(settings, floor, spark.sparkContext.broadcast(head), tail, shards, revisions)
 
 
-def _look_up_head(column: pa.Array, settings: NgramSettings, head: arrays.Entries) -> Iterator[tuple[np.ndarray, ...]]:
+def _look_up_head(column: pa.Array, settings: NgramSettings, head: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For each length of n-gram: the keys, the bounds of each text's, whether the head has them, and their weights."""
     longest, bounds = settings.ngrams(column)
     for length in range(1, settings.order + 1):
         keys = longest & settings.mask(length)
-        order = np.argsort(keys)
-        positions, found = find_sorted(head[0], keys[order])
-        in_head, weights = np.zeros(len(keys), np.bool_), np.zeros(len(keys), np.int64)
-        in_head[order[found]], weights[order[found]] = True, head[1, positions[found]]
-        yield keys, bounds, in_head, weights
+        held, weights = head.take(arrays.remainders_of(keys, len(head)), axis=0).T
+        in_head = held == keys
+        yield keys, bounds, in_head, weights * in_head
 
 
 def _text_sums(texts: DataFrame, model: NgramModel, size: CorpusSize) -> DataFrame:
@@ -308,7 +307,8 @@ def _text_sums(texts: DataFrame, model: NgramModel, size: CorpusSize) -> DataFra
             bounds = found[0][1]
             weights = run_sums(sum(weights for *_, weights in found), bounds, np.int64)
             summed.append(np.stack([askers, weights, np.diff(bounds), np.ones_like(askers)]))
-            return (np.stack([keys[~in_head], askers[owners(bounds)[~in_head]]]) for keys, _, in_head, _ in found)
+            asking = np.repeat(askers, np.diff(bounds))
+            return (np.stack([keys, asking]).compress(~in_head, axis=1) for keys, _, in_head, _ in found)
 
         for block in arrays.in_blocks(part for batch in sliced(batches) for part in misses(batch)):
             yield arrays.deal(block, shards)

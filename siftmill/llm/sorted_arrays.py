@@ -44,9 +44,9 @@ def _unpack_planes(packed: bytes) -> np.ndarray:
 def pack(values: np.ndarray) -> list[bytes]:
     """A column as its planes or, if it repeats a few long numbers, as positions in a list of these and that list."""
     if values.max() > np.iinfo(np.uint32).max:
-        listed, positions = np.unique(values, return_inverse=True)
-        if 2 * len(listed) < len(values):
-            return [_pack_planes(positions), _pack_planes(listed)]
+        coded = pa.array(values).dictionary_encode()
+        if 2 * len(coded.dictionary) < len(values):
+            return [_pack_planes(coded.indices.to_numpy()), _pack_planes(coded.dictionary.to_numpy())]
     return [_pack_planes(values)]
 
 
@@ -55,15 +55,20 @@ def unpack(packed: list[bytes]) -> np.ndarray:
     return listed[0][values] if listed else values
 
 
+def remainders_of(keys: np.ndarray, divisor: int) -> np.ndarray:
+    """NumPy divides by one number several times faster than it takes remainders."""
+    return keys - keys // divisor * divisor
+
+
 def deal(entries: Entries, shards: int) -> pa.RecordBatch:
     """The entries as one row of ``PARTS`` for each shard that gets any."""
-    quotients, remainders = np.divmod(entries[0], shards)
-    order = np.argsort(quotients)
-    order = order[np.argsort(remainders[order].astype(np.min_scalar_type(shards)), kind="stable")]
-    rows = []
+    remainders, rows = remainders_of(entries[0], shards).astype(np.min_scalar_type(shards)), []
+    order = np.argsort(remainders, kind="stable")
     for chosen in np.split(order, np.flatnonzero(np.diff(remainders[order])) + 1) if len(order) else ():
-        arrays = [np.diff(quotients[chosen], prepend=0), *entries[1:, chosen]]
-        rows.append({"shard": int(remainders[chosen[0]]), "arrays": [pack(values) for values in arrays]})
+        own = entries.take(chosen, axis=1)
+        keys, *columns = own.take(np.argsort(own[0]), axis=1) if (own[0, 1:] < own[0, :-1]).any() else own
+        gaps = _pack_planes(np.diff(keys // shards, prepend=0))
+        rows.append({"shard": int(remainders[chosen[0]]), "arrays": [[gaps], *map(pack, columns)]})
     return pa.RecordBatch.from_pylist(rows, PARTS_LAYOUT)
 
 

@@ -147,7 +147,8 @@ def in_repeated_window(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np
     windows = window_hashes(hashes, width)
     inside = np.flatnonzero(text[: len(windows)] == text[width - 1 :])
     keys = windows[inside] + text[inside].astype(np.uint64) * ODD
-    _, kind, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    ordered = np.sort(keys)
+    is_repeated = pc.is_in(keys, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])).to_numpy(zero_copy_only=False)
     marked = np.zeros(len(hashes), np.bool_)
-    marked[inside[counts[kind] > 1, None] + np.arange(width)] = True
+    marked[inside[is_repeated, None] + np.arange(width)] = True
     return marked

@@ -87,8 +87,7 @@ def test_discounts_follow_the_counts_of_counts():
 def test_perplexities_equal_those_of_the_book(spark, settings):
     texts = [prose(seed, 70, vocabulary=90) for seed in range(40)] + ["", prose(0, 70, vocabulary=90)]
     model, plain = fit_ngram_model(documents(spark, enumerate(texts)), settings), PlainKneserNey(texts, settings)
-    assert model.head.value.shape[1] <= settings.head_entries
-    assert model.tail.isEmpty() == (settings.head_entries > 40)
+    assert len(model.head.value) == settings.head_entries and not model.tail.isEmpty()
     scored = [*texts, "Never SEEN ka words", "KA"]
     found = by_key(perplexities(documents(spark, enumerate(scored)), model, F.struct("doc_id")), "doc_id", "perplexity")
     assert found.pop(scored.index("")) is None
@@ -106,12 +105,23 @@ def test_counts_of_odd_rows_and_at_the_limits(spark):
     assert tuples(found, "doc_id", *COUNTS, "base_failed") == in_order(
         (key, *plain_counts(text)) for key, text in pairs
     )
-    scores = np.log(list({row["perplexity"] for row in rows(found) if not row["base_failed"]})).round(2)
-    reach = 7 * max(np.median(abs(scores - np.median(scores))), 0.125)
-    low, high = np.exp(np.median(scores) + [-reach, reach])
     for row in rows(found):
-        assert (row["min_perplexity"], row["max_perplexity"]) == pytest.approx((low, high))
-        assert row["kept"] == (not row["base_failed"] and low <= row["perplexity"] <= high)
+        in_band = not row["base_failed"] and row["min_perplexity"] <= row["perplexity"] <= row["max_perplexity"]
+        assert row["kept"] == in_band
+
+
+def test_a_band_lies_around_the_median_and_is_drawn_towards_that_of_the_corpus(spark):
+    def spread(chosen: list[dict]) -> np.ndarray:
+        scores = np.log([row["perplexity"] for row in chosen]).round(2)
+        return np.array([np.median(scores), np.median(abs(scores - np.median(scores)))])
+
+    records = [{"doc_id": n, "lang": "ab"[n < 4], "text": prose(n, 80, 100 + 400 * n)} for n in range(30)]
+    corpus = table(spark, "documents", records)
+    found = rows(apply_quality_rules(corpus, fit_ngram_model(corpus)), "doc_id")
+    for own in (found[:4], found[4:]):
+        median, deviation = (len(own) * spread(own) + spread(found)) / (len(own) + 1)
+        expected = np.exp(median + 7 * max(deviation, 0.125) * np.array([-1, 1]))
+        assert [own[0]["min_perplexity"], own[0]["max_perplexity"]] == pytest.approx(expected)
 
 
 def test_each_language_has_its_own_limits_and_a_small_one_borrows_from_the_others(spark):
