@@ -188,7 +188,9 @@ def pack_documents(
 
     turns = scheduled.mapInArrow(cut, TURNS).withColumn("stretch", F.expr(f"pass div {passes_per_stretch}"))
     starts = broadcast_if_small(_stretch_starts(scheduled, passes_per_stretch))
-    return turns.join(starts, "stretch").groupBy("stretch").applyInArrow(lay_out, PIECES)
+    tasks = shuffle_width(documents)
+    dealt = turns.join(starts, "stretch").withColumn("task", (F.col("stretch") % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "stretch").applyInArrow(lay_out, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = 2048) -> DataFrame:

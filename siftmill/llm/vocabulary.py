@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 from siftmill.llm.texts import WHITESPACE, byte_class
 from siftmill.sources.files import read_text
 
-# The pre-token patterns of byte-level BPE and of BPE with word ends.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The pre-token patterns of byte-level BPE and of BPE with word ends. The group lets tiktoken match all alternatives
+# without a lookahead in one step.
+BYTE_LEVEL_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # The normalizer and pre-tokenizer steps that never reach across a ``safe_cuts`` position.
