@@ -179,12 +179,12 @@ def index_documentation_site(
     folder = output_folder(spark, output)
     store, record = SearchStore(spark, folder), f"{folder}/indexed_documents.json"
     preprocess_corpus(spark, data, output=folder, force=force, site=site)
-    source = {"version": page_store(spark, folder).newest_folder().rpartition("/")[2], "stem": stem}
+    settings = {"stem": stem, "saved_encoder": saved_encoder}
+    source = settings | {"version": page_store(spark, folder).newest_folder().rpartition("/")[2]}
     if read_state(spark, record) != source:
         store.forget(chunking.STRATEGIES)
         write_json(spark, record, source)
-    models = {"stem": stem, "encoder": encoder, "saved_encoder": saved_encoder}
-    build_search_index(spark, data, output=folder, preprocessed=folder, **models)
+    build_search_index(spark, data, output=folder, preprocessed=folder, encoder=encoder, **settings)
     lengths = store.keywords().postings.select("strategy", "chunk_id", F.col("chunk_length").alias("token_count"))
     return store.passages().join(lengths, ["strategy", "chunk_id"]).select(
         *("strategy", "chunk_id", "doc_id", "chunk_index", "metadata.section_heading", "content", "word_count"),
