@@ -77,14 +77,20 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
 def arrow_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows of ``frame`` if they are few and light enough to broadcast, else None.
 
-    A task measures them, by their length as JSON, and sends only nulls if they are too much.
+    Rows are measured where they lie, by their length as JSON. The task that adds the lengths up gets only the rows
+    within an even share of the limit. If wider ones turn out to fit too, the frame is read a second time.
     """
+    row, size = F.col("row"), F.col("size")
+    packed = frame.select(F.struct("*").cast(frame.schema.toNullable()).alias("row"))
+    measured = packed.withColumn("size", F.octet_length(F.to_json(row)))
+    head = measured.withColumn("row", F.when(size <= MAX_BROADCAST_BYTES // (max_rows + 1), row)).limit(max_rows + 1)
     # One window over the bounded head, by a constant that Spark does not fold and so does not warn about.
-    head, whole = frame.limit(max_rows + 1), Window.partitionBy(F.spark_partition_id() < 0)
-    size = F.sum(F.octet_length(F.to_json(F.struct("*")))).over(whole)
-    fits = (F.count("*").over(whole) <= max_rows) & (size <= MAX_BROADCAST_BYTES)
-    rows = head.select(F.when(fits, F.struct("*")).cast(head.schema.toNullable())).toArrow()
-    return None if rows[0].null_count else rows.flatten().rename_columns(head.columns)
+    whole = Window.partitionBy(F.spark_partition_id() < 0)
+    fits = (F.count("*").over(whole) <= max_rows) & (F.sum(size).over(whole) <= MAX_BROADCAST_BYTES)
+    found = head.withColumn("fits", fits).select(F.when(F.col("fits"), row).alias("row"), "fits").toArrow()
+    if not found["row"].null_count:
+        return found.select(["row"]).flatten().rename_columns(frame.columns)
+    return frame.toArrow() if found["fits"][0].as_py() else None
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

@@ -141,6 +141,14 @@ def test_only_small_frames_are_collected_or_broadcast(spark, monkeypatch):
         runtime.collect_bounded(large, 5, "numbers")
 
 
+@pytest.mark.parametrize(("lengths", "fit"), [([], True), ([0, 9], True), ([0, 700, 9], True), ([700, 700], False)])
+def test_wide_rows_are_collected_only_if_all_rows_fit(spark, monkeypatch, lengths, fit):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
+    records = [{"row": "x" * length or None, "size": length or None} for length in lengths]
+    found = runtime.arrow_if_small(runtime.small_frame(spark, records, "row string, size int").repartition(2), 5)
+    assert (sorted(found.to_pylist(), key=str) == sorted(records, key=str)) if fit else found is None
+
+
 def test_scratch_output_lies_in_the_shared_folder(spark):
     first, second = (runtime.output_folder(spark, None) for _ in range(2))
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
