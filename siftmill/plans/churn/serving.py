@@ -21,7 +21,7 @@ from siftmill.operators.churn.thresholds import Goals, flag_highest
 from siftmill.plans.churn.inputs import ModelChoice, customers, model_versions, posted_records
 from siftmill.plans.churn.training_run import TrainingSettings, run_training
 from siftmill.runtime import output_folder
-from siftmill.sources.checksums import verify_files
+from siftmill.sources.checksums import MANIFEST_SUFFIX, verify_files
 from siftmill.sources.outputs import save
 from siftmill.sources.tables import read_files, read_table
 
@@ -80,7 +80,8 @@ def registry_promote(
 def verify_model_checksums(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """Check every saved model file against its manifest, logging mismatches and unverified files."""
     report = f"{output_folder(spark, output)}/checksum_report"
-    stored = save(verify_files(read_files(spark, data, "models")), report)
+    models = read_files(spark, data, "models", keep=~F.col("file_path").endswith(MANIFEST_SUFFIX))
+    stored = save(verify_files(models, read_files(spark, data, "models", MANIFEST_SUFFIX)), report)
     levels = {"mismatch": logging.ERROR, "unverified": logging.WARNING}
     counts = stored.agg(*(F.count_if(F.col("status") == status).alias(status) for status in levels)).first()
     for status, level in levels.items():

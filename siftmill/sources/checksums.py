@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.columns import first_rule, once
 from siftmill.functions.json_values import is_string, json_object, utf8_text
-from siftmill.runtime import collect_bounded
+from siftmill.runtime import broadcast_if_small, collect_bounded, materialize
 from siftmill.sources.files import read_state, scan_data_files, write_json
 
 MANIFEST_SUFFIX = ".sha256"
 MAX_MODEL_FILES = 100_000
+OLDER_DIGESTS = {"sha1": F.sha1, "md5": F.md5}
 
 log = logging.getLogger(__name__)
 
@@ -22,30 +23,41 @@ class ChecksumMismatch(Exception):
     """A saved model differs from its manifest."""
 
 
-def verify_files(files: DataFrame) -> DataFrame:
+def _stated_checksums(manifests: DataFrame) -> DataFrame:
+    """(file_path, checksum, algorithm) for the file that each manifest stands beside."""
+    path, stated = F.col("file_path"), F.col("manifest.checksum")
+    manifest = once(json_object(utf8_text(F.col("content")), "checksum variant, algorithm string"))
+    return manifests.select(path, manifest.alias("manifest")).select(
+        F.left(path, F.length(path) - len(MANIFEST_SUFFIX)).alias("file_path"),
+        F.when(is_string(stated), stated.cast("string")).alias("checksum"),
+        F.coalesce("manifest.algorithm", F.lit("sha256")).alias("algorithm"),
+    )
+
+
+def _digests(files: DataFrame, stated: DataFrame) -> DataFrame:
+    """Each file's size and SHA-256, and an older digest where ``stated`` asks for one.
+
+    If too many manifests ask to broadcast them, every file gets all digests, which is cheaper than shuffling it.
+    """
+    content, asking = F.col("content"), stated.where(F.col("algorithm").isin(*OLDER_DIGESTS)).drop("checksum")
+    older = {name: digest(content) for name, digest in OLDER_DIGESTS.items()}
+    if (few := broadcast_if_small(asking)) is not asking:
+        files = files.join(few, "file_path", "left")
+        older = {name: F.when(F.col("algorithm") == name, digest) for name, digest in older.items()}
+    columns = {"size_bytes": F.length(content).cast("bigint"), "sha256": F.sha2(content, 256), **older}
+    return files.select("file_path", *(column.alias(name) for name, column in columns.items()))
+
+
+def verify_files(files: DataFrame, manifests: DataFrame) -> DataFrame:
     """Check each file against the manifest beside it: status 'ok', 'mismatch' or 'unverified'.
 
-    Files are digested where they are read, so only digests and paths are shuffled.
+    Each file is read once and digested where it is read, so only digests and paths are shuffled.
     """
-    path, content, stated = F.col("file_path"), F.col("content"), F.col("manifest.checksum")
-    digests = {"sha256": F.sha2(content, 256), "sha1": F.sha1(content), "md5": F.md5(content)}
-    manifests = (
-        files.where(path.endswith(MANIFEST_SUFFIX))
-        .select(path, once(json_object(utf8_text(content), "checksum variant, algorithm string")).alias("manifest"))
-        .select(
-            F.left(path, F.length(path) - len(MANIFEST_SUFFIX)).alias("file_path"),
-            F.when(is_string(stated), stated.cast("string")).alias("checksum"),
-            F.coalesce("manifest.algorithm", F.lit("sha256")).alias("algorithm"),
-        )
-    )
-    digested = files.where(~path.endswith(MANIFEST_SUFFIX)).select(
-        path,
-        F.length(content).cast("bigint").alias("size_bytes"),
-        *(digest.alias(name) for name, digest in digests.items()),
-    )
-    agrees = F.col("checksum") == first_rule((F.col("algorithm") == name, F.col(name)) for name in digests)
-    status = first_rule([(agrees, "ok"), (~agrees, "mismatch")], "unverified")
-    return digested.join(manifests, "file_path", "left").select(path, "size_bytes", "sha256", status.alias("status"))
+    stated = materialize(_stated_checksums(manifests))
+    digest = first_rule((F.col("algorithm") == name, F.col(name)) for name in ("sha256", *OLDER_DIGESTS))
+    agrees = F.col("checksum") == digest
+    status = first_rule([(agrees, "ok"), (~agrees, "mismatch")], "unverified").alias("status")
+    return _digests(files, stated).join(stated, "file_path", "left").select("file_path", "size_bytes", "sha256", status)
 
 
 def _folder_checksum(spark: SparkSession, folder: str) -> tuple[str, int]:

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from siftmill import runtime
 from siftmill.catalog import JOBS
 from siftmill.operators.churn.registry import Registry
 from siftmill.plans.churn import assessment, serving
@@ -83,12 +84,16 @@ def test_a_deleted_version_stays_gone_and_keeps_its_number(spark, tables, output
         registry.delete("churn_model", 2)
 
 
-def test_checksum_statuses(spark, tables, caplog):
+@pytest.mark.parametrize("broadcast_rows", [runtime.MAX_BROADCAST_ROWS, 1], ids=["few_older_digests", "many"])
+def test_checksum_statuses(spark, tables, caplog, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
     content = b"made-up model bytes"
     sha256, md5 = hashlib.sha256(content).hexdigest(), hashlib.md5(content).hexdigest()
     cases = [
         ({"checksum": sha256, "algorithm": None, "size_bytes": "wrong"}, "ok"),
         ({"checksum": md5, "algorithm": "md5"}, "ok"),
+        ({"checksum": hashlib.sha1(content).hexdigest(), "algorithm": "sha1"}, "ok"),
+        ({"checksum": md5, "algorithm": "sha1"}, "mismatch"),
         ({"checksum": md5}, "mismatch"),
         ({"checksum": sha256.upper()}, "mismatch"),
         ({"checksum": sha256, "algorithm": "SHA256"}, "unverified"),
@@ -104,6 +109,15 @@ def test_checksum_statuses(spark, tables, caplog):
     assert [record.levelname for record in caplog.records if "model files" in record.message] == ["ERROR", "WARNING"]
 
 
+def test_checksums_in_a_folder_with_and_without_manifests(spark, tmp_path):
+    (tmp_path / "models").mkdir()
+    (tmp_path / "models/a.bin").write_bytes(content := b"made-up model bytes")
+    assert [row["status"] for row in rows(serving.verify_model_checksums(spark, str(tmp_path)))] == ["unverified"]
+    manifest = {"checksum": hashlib.md5(content).hexdigest(), "algorithm": "md5"}
+    (tmp_path / "models/a.bin.sha256").write_text(json.dumps(manifest))
+    assert [row["status"] for row in rows(serving.verify_model_checksums(spark, str(tmp_path)))] == ["ok"]
+
+
 SCORING_JOBS = [
     "score_subscribers",
     "score_requests",
