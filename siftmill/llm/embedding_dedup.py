@@ -71,7 +71,7 @@ def _graph(placed: DataFrame, settings: GraphSearch) -> DataFrame:
         shard = shard.sort_by("draw")
         vectors = unit_rows(matrix(shard["vector"])).astype(np.float32)
         adjacent = flat_graph.build_graph(vectors, settings.degree, settings.alpha)
-        targets = shard["node"].to_numpy()[np.nonzero(adjacent)[1]]
+        targets = shard["node"].to_numpy()[flat_graph.marked(adjacent)[1]]
         neighbours = pa.ListArray.from_arrays(pa.array(bounds_of(adjacent.sum(axis=1)), pa.int32()), targets)
         is_medoid = np.isin(np.arange(len(shard)), flat_graph.medoids(vectors, settings.medoids))
         built = shard.select(["cell", "node", "role"]).append_column("neighbours", neighbours)
@@ -118,7 +118,7 @@ def _verified_hits(queries: pa.Table, shard: pa.Table, settings: GraphSearch) ->
         itself, block = asking[part, None] == nodes, exact_queries[part]
         entries = is_medoid | itself
         gaps = flat_graph.range_search(vectors, adjacency, block.astype(np.float32), entries, radius, settings.beam)
-        rows, hits = np.nonzero((gaps <= radius) & at_home & ~itself)
+        rows, hits = flat_graph.marked((gaps <= radius) & at_home & ~itself)
         verified = flat_graph.pair_products(block, rows, exact, hits) >= settings.min_cosine
         yield start + rows[verified], hits[verified]
 
@@ -180,7 +180,7 @@ def _compare_tile(rows: pa.Table, queries: pa.Table, min_cosine: float, connect:
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for start in range(0, len(queries), flat_graph.BLOCK_ROWS):
         part = slice(start, start + flat_graph.BLOCK_ROWS)
-        left, right = np.nonzero((asking[part] @ units.T >= min_cosine) & (asked[part, None] != met))
+        left, right = flat_graph.marked((asking[part] @ units.T >= min_cosine) & (asked[part, None] != met))
         np.add.at(links, asked[part][left], weights[right])
         if connect:
             _unite(roots, asked[part][left], met[right])

@@ -6,10 +6,18 @@ Vectors have unit length, and the gap between two is 1 - cosine, half their squa
 import numpy as np
 
 BLOCK_ROWS = 128
-PAIR_ROWS = 1 << 14
+# Few enough for both sides' vectors to stay in the processor's cache.
+PAIR_ROWS = 1 << 9
 LLOYD_PASSES = 6
 
 
+def marked(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a matrix's true cells. For a sparse one this is many times faster than ``np.nonzero``."""
+    cells = np.flatnonzero(mask)
+    rows = cells // mask.shape[1]
+    return rows, cells - rows * mask.shape[1]
+
+
 def pair_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The dot product of each listed pair."""
     products = np.empty(len(rows), left.dtype)
@@ -68,6 +76,21 @@ def build_graph(vectors: np.ndarray, degree: int, alpha: float) -> np.ndarray:
     return adjacent | adjacent.T
 
 
+def _packed(mask: np.ndarray) -> np.ndarray:
+    """Each row of a boolean matrix as 64-bit words."""
+    octets = np.packbits(mask, axis=1)
+    return np.pad(octets, ((0, 0), (0, -octets.shape[1] % 8))).view(np.uint64)
+
+
+def _merge_smallest(smallest: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each row's smallest values, ascending and as many as before, after adding ``values`` to the sorted ``rows``."""
+    count, width = smallest.shape
+    columns = width + np.arange(len(rows)) - np.searchsorted(rows, np.arange(count))[rows]
+    joined = np.full((count, columns.max(initial=width) + 1), np.inf, smallest.dtype)
+    joined[:, :width], joined[rows, columns] = smallest, values
+    return np.sort(joined, axis=1)[:, :width]
+
+
 def range_search(
     vectors: np.ndarray, adjacency: np.ndarray, queries: np.ndarray, entries: np.ndarray, radius: float, beam: int
 ) -> np.ndarray:
@@ -76,26 +99,27 @@ def range_search(
     ``adjacency`` holds each node's neighbours as packed bits, and ``entries`` marks where each query starts. The
     search is greedy: it opens the ``beam`` nearest nodes met so far until all of them are open. The beam expands to
     hold every node met within ``radius``, so a dense group is walked in full whatever its size.
+
+    The beam only tightens, so a node is opened in the step that meets it or never. A step costs what it meets.
     """
     gaps = np.full(entries.shape, np.inf, np.float32)
-    opened, fresh = np.zeros(entries.shape, np.bool_), entries
-    active, beam = np.arange(len(queries)), min(beam, len(vectors))
-    while len(active):
-        rows, nodes = np.nonzero(fresh)
-        gaps[active[rows], nodes] = 1 - pair_products(queries, active[rows], vectors, nodes)
-        met = gaps[active]
-        limit = np.clip(np.partition(met, beam - 1, axis=1)[:, beam - 1, None], radius, 3.0)
-        rows, nodes = np.nonzero((met <= limit) & ~opened[active])
-        opened[active[rows], nodes] = True
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        active = active[rows[starts]]
-        reached = np.bitwise_or.reduceat(adjacency[nodes], starts, axis=0).view(np.uint8)
-        fresh = np.unpackbits(reached, axis=1, count=len(vectors)).view(np.bool_) & np.isinf(gaps[active])
+    nearest = np.full((len(queries), beam), np.inf, np.float32)
+    met, (rows, nodes) = _packed(entries), marked(entries)
+    while len(rows):
+        gaps[rows, nodes] = fresh = 1 - pair_products(queries, rows, vectors, nodes)
+        closer = np.flatnonzero(fresh < nearest[:, -1][rows])
+        nearest = _merge_smallest(nearest, rows[closer], fresh[closer])
+        opened = np.flatnonzero(fresh <= np.maximum(nearest[:, -1], radius)[rows])
+        active, starts = np.unique(rows[opened], return_index=True)
+        reached = np.bitwise_or.reduceat(adjacency[nodes[opened]], starts, axis=0) & ~met[active]
+        met[active] |= reached
+        places, nodes = marked(np.unpackbits(reached.view(np.uint8), axis=1).view(np.bool_))
+        rows = active[places]
     return gaps
 
 
 def packed_adjacency(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Edges as one row of 64-bit words per node."""
-    adjacent = np.zeros((size, -(-size // 64) * 64), np.bool_)
+    adjacent = np.zeros((size, size), np.bool_)
     adjacent[sources, targets] = True
-    return np.packbits(adjacent, axis=1).view(np.uint64)
+    return _packed(adjacent)

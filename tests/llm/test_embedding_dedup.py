@@ -44,6 +44,28 @@ def test_the_search_walks_a_whole_dense_group_and_little_else():
     assert np.sum(gaps <= 0.07) == 300 and np.isinf(gaps).sum() > 300
 
 
+def plain_search(gaps: np.ndarray, adjacent: np.ndarray, entries: set[int], radius: float, beam: int) -> set[int]:
+    """The nodes that a greedy search meets, one set at a time."""
+    met, opened = set(entries), set()
+    while due := (set(sorted(met, key=gaps.item)[:beam]) | {node for node in met if gaps[node] <= radius}) - opened:
+        opened |= due
+        met |= {int(target) for node in due for target in np.flatnonzero(adjacent[node])}
+    return met
+
+
+@pytest.mark.parametrize(("size", "beam", "radius"), [(1, 8, 0.07), (5, 8, 0.07), (64, 1, 0.07), (700, 4, 0.4)])
+def test_the_search_meets_what_a_plain_greedy_search_meets(size, beam, radius):
+    units = unit_rows(np.random.default_rng(size).normal(size=(size + 40, 12))).astype(np.float32)
+    indexed, queries = np.split(units, [size])
+    adjacent, starts = flat_graph.build_graph(indexed, 4, 1.2), flat_graph.medoids(indexed, 3)
+    adjacency = flat_graph.packed_adjacency(size, *np.nonzero(adjacent))
+    entries = np.tile(np.isin(np.arange(size), starts), (len(queries), 1))
+    found = flat_graph.range_search(indexed, adjacency, queries, entries, radius, beam)
+    for gaps, exact in zip(found, 1 - queries @ indexed.T, strict=True):
+        met = sorted(plain_search(exact, adjacent, set(starts.tolist()), radius, beam))
+        assert np.flatnonzero(np.isfinite(gaps)).tolist() == met and np.allclose(gaps[met], exact[met], atol=1e-5)
+
+
 @pytest.mark.parametrize("broadcast_rows", [runtime.MAX_BROADCAST_ROWS, 0], ids=["few_cells", "too_many_to_broadcast"])
 def test_recall_across_shards_with_a_group_larger_than_a_shard(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
