@@ -38,6 +38,9 @@ AUDITED_GROUPS, MAX_AUDIT_GROWTH = 200, 16
 AUDIT_EVERY = 100
 EXACT_TILE_ROWS = 1 << 14
 MIN_SHARD_SIZE = 16
+# A shard is sent along with every block of its queries, so a block is several times as large as a shard.
+QUERIES_PER_SHARD_ROW = 4
+COPIES_PER_WAVE = 2
 QUERY_COLUMNS = ["node", "weight", "home", "vector"]
 FINDINGS = pa.schema({"node": pa.int64(), "links": pa.int64(), "partner": pa.int64()})
 
@@ -77,7 +80,7 @@ def _graph(placed: DataFrame, settings: GraphSearch) -> DataFrame:
         built = shard.select(["cell", "node", "role"]).append_column("neighbours", neighbours)
         return built.append_column("is_medoid", pa.array(is_medoid))
 
-    indexed = placed.where(F.col("role") != VISITOR).withColumn("draw", F.xxhash64("vector", "cell"))
+    indexed = placed.where(F.col("role") != VISITOR).withColumn("draw", F.xxhash64("draw", "cell"))
     schema = "cell bigint, node bigint, role int, neighbours array<bigint>, is_medoid boolean"
     built = indexed.repartition(shuffle_width(placed), "cell").groupBy("cell").applyInArrow(build, schema)
     visitors = placed.where(F.col("role") == VISITOR).select("cell", "node", "role")
@@ -156,20 +159,32 @@ def _search_shard(queries: pa.Table, shard: pa.Table, settings: GraphSearch) ->
     return pa.table([nodes, links, nodes[roots]], FINDINGS).filter(links > 0)
 
 
+def _search_cells(places: DataFrame, settings: GraphSearch) -> DataFrame:
+    """The findings in some cells, from one row for each place of a node in them."""
+    is_visitor = F.col("role") == VISITOR
+    queries = places.withColumn("vector", F.when(is_visitor, F.col("vector"))).select("cell", *QUERY_COLUMNS)
+    search, schema = partial(_search_shard, settings=settings), from_arrow_schema(FINDINGS)
+    block_size = QUERIES_PER_SHARD_ROW * settings.shard_size
+    return settle(apply_in_blocks(queries, places.where(~is_visitor), "cell", "node", block_size, search, schema))
+
+
 def _search(nodes: DataFrame, settings: GraphSearch) -> DataFrame:
-    """The findings of all nodes. The graph holds each vector once; it is copied only on its way to a search."""
+    """The findings of all nodes. The graph holds each exact vector once; it is copied only on its way to a search.
+
+    Cells are searched in waves, each of which frees its shuffle. So the disk holds about ``COPIES_PER_WAVE`` copies
+    of a vector at a time, however many places deep splits gave it.
+    """
     spark, distance = nodes.sparkSession, math.sqrt(2 - 2 * settings.min_cosine)
     with interim_store(spark) as store_graph:
-        with interim_store(spark) as store_shards:
-            placed = overlapping_shards(nodes, settings.shard_size, distance, settings.reach, store_shards)
-            united = store_graph(_graph(placed, settings))
-        graph = store_graph(nodes.drop("cell").join(united, "node"))
+        with interim_store(spark) as store_lists:
+            with interim_store(spark) as store_shards:
+                placed = overlapping_shards(nodes, settings.shard_size, distance, settings.reach, store_shards)
+                united = store_lists(_graph(placed, settings))
+            graph = store_graph(nodes.drop("cell").join(united, "node"))
         places = graph.select(*QUERY_COLUMNS, "neighbours", F.col("places.cell").alias("visits"), F.inline("places"))
-        is_visitor = F.col("role") == VISITOR
-        queries = places.withColumn("vector", F.when(is_visitor, F.col("vector"))).select("cell", *QUERY_COLUMNS)
-        search, schema = partial(_search_shard, settings=settings), from_arrow_schema(FINDINGS)
-        shards = places.where(~is_visitor)
-        return settle(apply_in_blocks(queries, shards, "cell", "node", settings.shard_size, search, schema))
+        waves = graph.agg(F.ceil(F.avg(F.size("places")) / COPIES_PER_WAVE)).first()[0] or 1
+        found = [_search_cells(places.where(F.pmod("cell", F.lit(waves)) == wave), settings) for wave in range(waves)]
+        return reduce(DataFrame.unionByName, found)
 
 
 def _compare_tile(rows: pa.Table, queries: pa.Table, min_cosine: float, connect: bool) -> pa.Table:

@@ -2,6 +2,8 @@
 
 A vector is at HOME in its nearest cluster, a GUEST in the second nearest, and a VISITOR to others that may hold a
 vector close to it. Homes and guests are indexed; all three roles search. No centres are collected or broadcast.
+
+Placing a vector and choosing its neighbours need only its rough direction, so its copies hold one byte a component.
 """
 
 import math
@@ -9,24 +11,44 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.llm.flat_graph import cluster_centres, squared_distances
 from siftmill.llm.joins import apply_in_blocks, join_groups
 from siftmill.llm.sharing import Store
-from siftmill.llm.texts import ODD, mix
+from siftmill.llm.texts import ODD, binary_runs, bounds_of, mix
 from siftmill.runtime import broadcast_if_small, materialize
 
 HOME, GUEST, VISITOR = 0, 1, 2
 MAX_BRANCHES = 64
 # A cluster's centres are fitted on a sample of about this many of its vectors for each.
 SAMPLE_PER_BRANCH = 64
+# About how far apart rounding can take the codes of two unit vectors that are almost equal.
+ROUNDING_DISTANCE = 0.02
+
+
+def direction_codes(vector: Column | str) -> Column:
+    """A finite vector that is not zero as signed bytes, scaled so that its largest component takes the whole range."""
+
+    @F.arrow_udf("binary")
+    def encode(vectors: pa.Array) -> pa.Array:
+        values, lengths = vectors.flatten().to_numpy(), pc.list_value_length(vectors).to_numpy()
+        bounds = bounds_of(lengths)
+        largest = np.repeat(np.maximum.reduceat(np.abs(values), bounds[:-1]), lengths)
+        return binary_runs(np.rint(values / largest * np.iinfo(np.int8).max).astype(np.int8), bounds)
+
+    return encode(vector)
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """Lists of one length as the rows of a matrix in double precision."""
-    return column.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+    """Lists or ``direction_codes`` of one length as the rows of a matrix in double precision."""
+    if pa.types.is_nested(column.type):
+        values = column.combine_chunks().flatten().to_numpy()
+    else:
+        values = np.frombuffer(b"".join(column.to_pylist()), np.int8)
+    return values.astype(np.float64).reshape(len(column), -1)
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -53,7 +75,7 @@ def _roles(rows: pa.Table, centres: np.ndarray, distance: float, reach: float) -
 def _split(crowded: DataFrame, shard_size: int, distance: float, reach: float) -> DataFrame:
     """Fit centres for each crowded cell, and send its rows on to the branches."""
     branches = F.least(F.ceil(3 * F.col("indexed") / shard_size), F.lit(MAX_BRANCHES))
-    draw = F.pmod(F.xxhash64("vector", "cell"), "indexed")
+    draw = F.pmod(F.xxhash64("draw", "cell"), "indexed")
     sample = crowded.where((F.col("role") != VISITOR) & (draw < branches * SAMPLE_PER_BRANCH))
 
     def fit(rows: pa.Table) -> pa.Table:
@@ -63,13 +85,13 @@ def _split(crowded: DataFrame, shard_size: int, distance: float, reach: float) -
     def route(rows: pa.Table, centres: pa.Table) -> pa.Table:
         roles = _roles(rows, matrix(centres.sort_by("branch")["centre"]), distance, reach)
         row, branch = np.nonzero(roles >= 0)
-        placed = rows.select(["cell", "node", "vector"]).take(row)
+        placed = rows.select(["cell", "node", "draw", "vector"]).take(row)
         placed = placed.append_column("role", pa.array(roles[row, branch], pa.int32()))
         return placed.append_column("branch", pa.array(branch))
 
-    fitted = sample.select("cell", "vector", branches.alias("branches"), F.xxhash64("vector").alias("draw"))
+    fitted = sample.select("cell", "vector", branches.alias("branches"), "draw")
     centres = materialize(fitted.groupBy("cell").applyInArrow(fit, "cell bigint, branch bigint, centre array<double>"))
-    rows = crowded.select("cell", "node", "vector", "role")
+    rows = crowded.select("cell", "node", "draw", "vector", "role")
     schema = rows.schema.toNullable().add("branch", "long")
     routed = apply_in_blocks(rows, centres, "cell", "node", shard_size, route, schema)
     return routed.withColumn("cell", F.xxhash64("cell", "branch")).drop("branch")
@@ -81,9 +103,12 @@ def overlapping_shards(nodes: DataFrame, shard_size: int, distance: float, reach
     Nodes of different starting cells never meet. Each node has exactly one home. It visits a cluster whose centre
     is within ``distance``, or into which a step of that length leads within ``reach`` standard deviations. That holds
     at every split and in every role, since a partner may lie across a border inside a cluster that it only visits.
-    The result reads the copies of the vectors that ``store`` wrote.
+
+    The result reads the copies that ``store`` wrote. Their ``vector`` is a direction code. Many nodes may share one,
+    so samples go by ``draw``, the hash of the exact vector.
     """
-    pending, finished = nodes.select("cell", "node", "vector", F.lit(HOME).alias("role")), []
+    coded = nodes.select("cell", "node", F.xxhash64("vector").alias("draw"), direction_codes("vector").alias("vector"))
+    pending, finished, distance = coded.withColumn("role", F.lit(HOME)), [], math.hypot(distance, ROUNDING_DISTANCE)
     counts = (F.count("*").alias("size"), F.count_if(F.col("role") != VISITOR).alias("indexed"))
     is_crowded = F.coalesce(F.col("indexed") > shard_size, F.lit(False))
     while True:

@@ -3,13 +3,14 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from siftmill import runtime
 from siftmill.llm import embedding_dedup, flat_graph, vector_shards
 from siftmill.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
 from siftmill.llm.jobs import find_near_vectors
 from siftmill.llm.sharing import settle
-from siftmill.llm.vector_shards import GUEST, HOME, VISITOR, overlapping_shards, unit_rows
+from siftmill.llm.vector_shards import GUEST, HOME, VISITOR, direction_codes, overlapping_shards, unit_rows
 from tests.llm.support import in_order, smallest_reachable, table, tuples
 from tests.support import rows, table_rows
 
@@ -98,6 +99,24 @@ def test_pairs_near_the_threshold_meet_after_several_splits(spark, monkeypatch):
     assert len(met) >= 0.97 * 3000
 
 
+def test_codes_keep_the_direction_at_any_length_and_scale(spark):
+    dice = np.random.default_rng(7)
+    vectors = [scale * dice.normal(size=size) for size in (1, 2, 64, 1536) for scale in (1e-30, 1, 1e30)]
+    frame = embeddings(spark, [(number, vector.tolist(), 1) for number, vector in enumerate(vectors)])
+    for number, code in frame.coalesce(1).select("vec_id", direction_codes("embedding")).collect():
+        exact, rough = unit_rows(np.array([vectors[number], np.frombuffer(code, np.int8)]))
+        assert np.linalg.norm(exact - rough) < vector_shards.ROUNDING_DISTANCE / 2
+
+
+def test_vectors_that_share_one_code_are_dealt_into_bounded_shards(spark):
+    vectors = [1.0, 0.0, -1.0] + 1e-6 * np.random.default_rng(8).normal(size=(2000, 3))
+    nodes = spark.createDataFrame(pa.table({"cell": [0] * 2000, "node": range(2000), "vector": list(vectors)}))
+    placed = overlapping_shards(nodes, 512, 0.14**0.5, 1.0, settle).toPandas()
+    assert len(set(map(bytes, placed.vector))) == 1
+    assert sorted(placed.node[placed.role == HOME]) == list(range(2000))
+    assert placed.cell[placed.role != VISITOR].value_counts().max() <= 512
+
+
 def test_a_dense_group_does_not_hide_lost_pairs_from_the_audit(spark):
     dice = np.random.default_rng(4)
     vectors = np.vstack([planted_pairs(dice, 500, 0.935), dice.normal(size=64) + 0.1 * dice.normal(size=(300, 64))])
@@ -153,6 +172,9 @@ def test_only_a_label_that_keeps_failing_is_searched_exactly(spark, monkeypatch)
         [planted_pairs(dice, 300, 0.935), planted_pairs(dice, 5, 0.99)]
     ), np.repeat([1, 2], [600, 10])
     frame = embeddings(spark, zip(range(610), vectors.tolist(), labels.tolist()))
+    # The graph may happen to find every pair, so one vector of the first label is hidden from it.
+    search, is_shown = embedding_dedup._search, F.col("vector")[0] != float(np.float32(vectors[0, 0]))
+    monkeypatch.setattr(embedding_dedup, "_search", lambda nodes, settings: search(nodes.where(is_shown), settings))
     found = near_duplicate_vectors(frame, GraphSearch(shard_size=128, reach=0, min_recall=1.0))
     assert tuples(found) == [(*row, 1.0) for row in all_pairs(list(range(610)), vectors, labels)]
     assert searched == [610, 600]
