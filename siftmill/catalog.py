@@ -7,13 +7,23 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from siftmill.plans.churn import assessment, monitoring, preparation, serving, training
-from siftmill.plans.retrieval import answering, corpus, encoder_training, evaluation, indexing, live_search, search
+from siftmill.plans.retrieval import (
+    answering,
+    corpus,
+    encoder_training,
+    evaluation,
+    indexing,
+    live_search,
+    reranker_training,
+    search,
+)
 from siftmill.plans.service import reports
 from siftmill.streaming import churn, objectives, retrieval, service
 
 Jobs = dict[str, Callable[..., DataFrame]]
 
-RETRIEVAL_MODULES = (corpus, indexing, encoder_training, search, live_search, answering, evaluation, retrieval)
+INDEXING_MODULES = (corpus, indexing, encoder_training, reranker_training)
+RETRIEVAL_MODULES = (*INDEXING_MODULES, search, live_search, answering, evaluation, retrieval)
 CHURN_MODULES = (preparation, training, assessment, serving, monitoring, churn)
 SERVICE_MODULES = (reports, service, objectives)
 

@@ -18,10 +18,14 @@ RERANK_LIMIT = 10
 
 @dataclass(frozen=True)
 class PairScorer:
-    """``prepare`` is applied once per text, ``score`` once per prepared pair. A null score is a failure."""
+    """``prepare`` is applied once per text, ``score`` once per prepared pair. A null score is a failure.
+
+    ``prior`` turns a candidate's earlier rank into an amount that is added to its score.
+    """
 
     prepare: Callable[[Column], Column]
     score: Callable[[Column, Column], Column]
+    prior: Callable[[Column], Column] | None = None
 
 
 def overlap_scorer(stop_words: Sequence[str]) -> PairScorer:
@@ -66,9 +70,10 @@ def rerank(
     read twice, so a costly one should be materialized.
     """
     prepared = passages.select(*PASSAGE_KEY, scorer.prepare(F.col("content")).alias("passage"))
+    score = scorer.score(F.col("query"), F.col("passage"))
     scored = (
         look_up(candidates.withColumnRenamed("rank", "old_rank"), prepared, PASSAGE_KEY, keys, "left")
-        .withColumn("score", scorer.score(F.col("query"), F.col("passage")))
+        .withColumn("score", score + scorer.prior(F.col("old_rank")) if scorer.prior else score)
         .drop("query", "passage")
         .withColumn("reranked", F.every(F.col("score").isNotNull()).over(Window.partitionBy(*keys)))
         .withColumn("score", F.when(F.col("reranked"), F.col("score")))

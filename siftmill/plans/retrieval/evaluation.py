@@ -15,10 +15,10 @@ from siftmill.operators.retrieval.chunking import DEFAULT_STRATEGY, STRATEGIES
 from siftmill.operators.retrieval.fusion import SEARCH_KEY, fuse, fuse_at_depths, pair_ranks
 from siftmill.operators.retrieval.hit_lists import attach_hits, enrich_hits, with_texts
 from siftmill.operators.retrieval.language_models import ModelLoader, recorded_call
-from siftmill.operators.retrieval.reranking import PairScorer, overlap_scorer, rerank
+from siftmill.operators.retrieval.reranking import PairScorer, rerank
 from siftmill.operators.retrieval.serving import OVERFETCH_FACTOR
 from siftmill.operators.retrieval.vector_search import nearest_passages
-from siftmill.plans.retrieval.inputs import Collection
+from siftmill.plans.retrieval.inputs import Collection, choose_scorer
 from siftmill.runtime import broadcast_if_small, concurrently, materialize, output_folder, small_frame
 from siftmill.sources import question_sets
 from siftmill.sources.files import write_json
@@ -30,12 +30,14 @@ DEPTH = max(evaluation.CUTOFFS)
 HIT_FIELDS = ("chunk_id", "doc_id", "score", "content", "text_length")
 
 
-def _searchable_questions(spark: SparkSession, data: str, collection: Collection) -> DataFrame:
+def searchable_questions(spark: SparkSession, data: str, collection: Collection) -> DataFrame:
+    """The complete test questions that have a text and a sound embedding."""
     is_sound = evaluation.question_error(collection.dimension).isNull()
     return collection.questions(spark, data).where(question_sets.is_complete() & is_sound)
 
 
-def _paired_ranks(searches: DataFrame, data: str, collection: Collection, strategies: Sequence[str]) -> DataFrame:
+def paired_ranks(searches: DataFrame, data: str, collection: Collection, strategies: Sequence[str]) -> DataFrame:
+    """The passages that either side finds for each search, with their rank on both."""
     spark = searches.sparkSession
     passages = collection.passages(spark, data, strategies)
     semantic, keyword = concurrently(
@@ -232,8 +234,8 @@ def compare_search_modes(
 ) -> DataFrame:
     """Measure keyword, vector and hybrid search on the test set, with one search of each index for all three."""
     fetched = OVERFETCH_FACTOR * DEPTH
-    searches = evaluation.as_queries(_searchable_questions(spark, data, collection), strategies, fetched)
-    fused = fuse(_paired_ranks(searches, data, collection, strategies), 2 * fetched)
+    searches = evaluation.as_queries(searchable_questions(spark, data, collection), strategies, fetched)
+    fused = fuse(paired_ranks(searches, data, collection, strategies), 2 * fetched)
     modes = {"keyword_rank": "keyword", "semantic_rank": "semantic", "rank": "hybrid"}
     ranked = (
         fused.withColumnsRenamed(modes)
@@ -263,6 +265,7 @@ def overfetch_sweep(
     settings: Sequence[int] = (30, 50, 60),
     strategy: str = DEFAULT_STRATEGY,
     scorer: PairScorer | None = None,
+    saved_reranker: str | None = None,
     collection: Collection = Collection(),
 ) -> DataFrame:
     """Find how many candidates hybrid search should fetch before reranking, by its quality at each setting.
@@ -271,12 +274,12 @@ def overfetch_sweep(
     Each setting is then reranked and timed by itself, so the saved timings show what a deeper fetch costs.
     """
     folder, settings = output_folder(spark, output), sorted(set(settings))
-    scorer = scorer or overlap_scorer(read_stop_words(spark, data))
-    searches = evaluation.as_queries(_searchable_questions(spark, data, collection), [strategy], settings[-1])
+    scorer = choose_scorer(spark, read_stop_words(spark, data), scorer, saved_reranker)
+    searches = evaluation.as_queries(searchable_questions(spark, data, collection), [strategy], settings[-1])
     texts, keys = collection.texts(spark, data, [strategy]), [*SEARCH_KEY, "overfetch_k"]
 
     started = time.perf_counter()
-    fused = fuse_at_depths(_paired_ranks(searches, data, collection, [strategy]), settings, "overfetch_k")
+    fused = fuse_at_depths(paired_ranks(searches, data, collection, [strategy]), settings, "overfetch_k")
     prepared = searches.select(*SEARCH_KEY, scorer.prepare(F.col("text")).alias("query"))
     candidates = materialize(fused.join(prepared, list(SEARCH_KEY)))
     timings, reranked = {"search_seconds": time.perf_counter() - started, "rerank_seconds": {}}, []

@@ -10,9 +10,11 @@ from siftmill.functions.vectors import DIMENSION
 from siftmill.operators.groups import top_per_group
 from siftmill.operators.retrieval.corpus import STORED, latest_revisions
 from siftmill.operators.retrieval.embedding import Encoder, hashing_encoder
+from siftmill.operators.retrieval.fitted_reranker import FittedReranker
 from siftmill.operators.retrieval.keyword_search import Analyzer, KeywordIndex
 from siftmill.operators.retrieval.latent_encoder import LatentEncoder
 from siftmill.operators.retrieval.live_index import LiveIndex
+from siftmill.operators.retrieval.reranking import PairScorer, overlap_scorer
 from siftmill.operators.retrieval.search_store import SearchStore, within
 from siftmill.runtime import materialize, spread
 from siftmill.sources import question_sets
@@ -52,6 +54,17 @@ def choose_encoder(spark: SparkSession, data: str, encoder: Encoder | None, save
     return hashing_encoder(read_stop_words(spark, data))
 
 
+def choose_scorer(
+    spark: SparkSession, stop_words: Sequence[str], scorer: PairScorer | None, saved_reranker: str | None
+) -> PairScorer:
+    """The given scorer, else the one that ``train_reranker`` saved in a folder, else the built-in one."""
+    if scorer:
+        return scorer
+    if saved_reranker:
+        return FittedReranker.load(spark, saved_reranker).scorer(spark)
+    return overlap_scorer(stop_words)
+
+
 @dataclass(frozen=True)
 class Collection:
     """The passages that a job searches, and how texts become vectors that are comparable with theirs.

@@ -13,11 +13,11 @@ from siftmill.operators.retrieval.fusion import DEFAULT_ALPHA, fuse, pair_ranks
 from siftmill.operators.retrieval.hit_lists import explode_hits
 from siftmill.operators.retrieval.index_audit import RecallGoal, audit_sample, widen, with_exact_cutoffs
 from siftmill.operators.retrieval.language_models import ModelLoader
-from siftmill.operators.retrieval.reranking import RERANK_LIMIT, PairScorer, overlap_scorer, rerank
+from siftmill.operators.retrieval.reranking import RERANK_LIMIT, PairScorer, rerank
 from siftmill.operators.retrieval.search_store import strategy_counts
 from siftmill.operators.retrieval.serving import OVERFETCH_FACTOR
 from siftmill.operators.retrieval.vector_search import nearest_of_type, nearest_passages
-from siftmill.plans.retrieval.inputs import Collection
+from siftmill.plans.retrieval.inputs import Collection, choose_scorer
 from siftmill.plans.retrieval.search_log import SearchSettings, read_searches, serve_log
 from siftmill.runtime import broadcast_if_small, concurrently, output_folder
 from siftmill.sources.outputs import Output, save
@@ -189,10 +189,15 @@ def rewrite_cache_stats(
 
 
 def rerank_hits(
-    spark: SparkSession, data: str, *, top_k: int = RERANK_LIMIT, scorer: PairScorer | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    top_k: int = RERANK_LIMIT,
+    scorer: PairScorer | None = None,
+    saved_reranker: str | None = None,
 ) -> DataFrame:
     """Rescore each logged answer's passages against its question and keep the best."""
-    scorer = scorer or overlap_scorer(read_stop_words(spark, data))
+    scorer = choose_scorer(spark, read_stop_words(spark, data), scorer, saved_reranker)
     questions = read_table(spark, data, "eval_questions")
     prepared = questions.select("question_no", scorer.prepare(F.col("question")).alias("query"))
     asked = read_table(spark, data, "answer_log").join(broadcast_if_small(prepared), "question_no", "left")

@@ -12,9 +12,9 @@ from siftmill.operators.retrieval.cluster_index import ClusterIndex
 from siftmill.operators.retrieval.fusion import DEFAULT_ALPHA
 from siftmill.operators.retrieval.hit_lists import attach_hits, with_texts
 from siftmill.operators.retrieval.language_models import ModelLoader
-from siftmill.operators.retrieval.reranking import PairScorer, overlap_scorer
+from siftmill.operators.retrieval.reranking import PairScorer
 from siftmill.operators.retrieval.vector_search import nearest_passages
-from siftmill.plans.retrieval.inputs import Collection
+from siftmill.plans.retrieval.inputs import Collection, choose_scorer
 from siftmill.runtime import concurrently, materialize, small_frame
 from siftmill.sources.tables import SCHEMAS, read_table
 
@@ -28,7 +28,8 @@ class SearchSettings:
 
     ``ask`` gives texts to search for instead of the search log. ``strategy``, ``search_mode``, ``top_k``
     and ``alpha`` apply where a search does not set its own. ``cluster_index`` is an output folder of
-    ``vector_search_approx``, and trades exactness of the vector side for speed.
+    ``vector_search_approx``, and trades exactness of the vector side for speed. ``saved_reranker`` is one
+    of ``train_reranker``.
     """
 
     cluster_index: str | None = None
@@ -41,6 +42,7 @@ class SearchSettings:
     rerank: bool = True
     overfetch_k: int = serving.OVERFETCH_K
     scorer: PairScorer | None = None
+    saved_reranker: str | None = None
     rewrite_model: ModelLoader | None = None
 
 
@@ -74,7 +76,8 @@ def serve_log(
             return ClusterIndex.load(spark, settings.cluster_index).search(routed)
         return nearest_passages(routed, passages, dimension=collection.dimension)
 
-    scorer = (settings.scorer or overlap_scorer(keywords.analyzer.stop_words)) if settings.rerank else None
+    stop_words = keywords.analyzer.stop_words
+    scorer = choose_scorer(spark, stop_words, settings.scorer, settings.saved_reranker) if settings.rerank else None
     results = materialize(serving.serve(searches, passages, by_vector, keywords, scorer, settings.overfetch_k))
     asked = searches.select("query_id", "strategy", "query_text", F.col("text").alias("searched_text"))
     return results, attach_hits(asked, with_texts(results, ["query_id"], passages), ["query_id"], HIT_FIELDS)
