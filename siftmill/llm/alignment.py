@@ -3,7 +3,8 @@
 A text is encoded by a byte-level BPE (side A) and by a SentencePiece model (side B). The byte offsets at which tokens
 of both sides end cut it into groups that spell the same bytes. They are found by divide and conquer: a bisection
 locates a shared end near the middle of an interval, both halves are treated alike, and an interval without one is a
-group. All intervals of one depth are split at once, so the recursion is a short loop over arrays.
+group. All intervals of one depth are split at once, so the recursion is a short loop over arrays. Encoding costs more
+than cutting, so where neither side can merge across words, the distinct words of a batch are encoded once.
 
 The last tokens of a group make a link. They end together, so one is a suffix of the other, and the vocabularies alone
 bound how many distinct links any corpus can have. That is why their counts may be broadcast.
@@ -24,15 +25,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from siftmill.llm.distinct_words import DistinctWords
 from siftmill.llm.sharing import share
 from siftmill.llm.sorted_arrays import sum_by_key
-from siftmill.llm.texts import binary_runs, bounds_of, owners, run_sums, text_slices
+from siftmill.llm.texts import binary_runs, bounds_of, owners, run_sums, text_slices, utf8_bytes
 from siftmill.llm.vocabulary import Vocabulary
 from siftmill.sources.files import arrow_uri
 
 SPACE_MARK = "\u2581"
 # Small enough for the token ends of a slice to stay in the processor's cache while they are bisected.
 SLICE_BYTES = 1 << 18
+# The more text is encoded together, the more of its words are repeats.
+ENCODED_BYTES = 1 << 23
 FIELDS = ("a_ids", "b_ids", "a_cuts", "b_cuts", "byte_cuts")
 SUMMARY = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links binary"
 NO_IDS = np.empty(0, np.int32)
@@ -64,6 +68,19 @@ class PieceModel:
 
         return pa.array(map(spelled, range(self.size)), pa.large_binary())
 
+    @cached_property
+    def keeps_words_apart(self) -> bool:
+        """Whether a word gets the same pieces wherever it stands.
+
+        No piece may reach over the start of a word. A unigram model, the kind that can list several encodings, does not
+        count: it compares rounded sums over the whole text.
+        """
+        try:
+            self.processor.nbest_encode("a", nbest_size=2)
+        except RuntimeError:
+            return not any(b" " in piece.lstrip(b" ") for piece in self.token_bytes.to_pylist())
+        return False
+
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.processor.encode(text), np.int32)
 
@@ -145,13 +162,34 @@ class TokenizerPair:
             return a_ids, b_ids
         return NO_IDS, NO_IDS
 
-    def align(self, texts: pa.Array) -> pa.StructArray:
-        """The ``FIELDS`` of each of some texts."""
-        sides = list(zip(*map(self._encode, texts.to_pylist()), strict=True))
+    @cached_property
+    def _token_lengths(self) -> list[np.ndarray]:
+        return [pc.binary_length(side.token_bytes).to_numpy() for side in (self.a, self.b)]
+
+    def _encode_all(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """What ``_encode`` gives for each text. One whose words are not all spelled back is encoded on its own."""
+        if not self.b.keeps_words_apart or any(" " in token for token in self.a.added):
+            return list(map(self._encode, texts.to_pylist()))
+        words = DistinctWords(utf8_bytes(texts))
+        lines = list(map(self._encode, words.lines))
+        sides = (words.assemble([ids[side] for ids in lines], self._token_lengths[side]) for side in range(2))
+        return [
+            self._encode(text.as_py()) if a_ids is None else (a_ids, b_ids)
+            for text, a_ids, b_ids in zip(texts, *sides, strict=True)
+        ]
+
+    def align(self, texts: pa.Array) -> Iterator[pa.StructArray]:
+        """The ``FIELDS`` of each of some texts, slice by slice."""
+        for some in (texts[part] for part in text_slices(texts, ENCODED_BYTES)):
+            encoded = self._encode_all(some)
+            yield from (self._cut(encoded[part]) for part in text_slices(some, SLICE_BYTES))
+
+    def _cut(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> pa.StructArray:
+        sides = list(zip(*encoded, strict=True))
         a_ids, b_ids = (np.concatenate(side, dtype=np.int32) for side in sides)
         a_texts, b_texts = (bounds_of([len(ids) for ids in side]) for side in sides)
-        a_ends = bounds_of(pc.binary_length(self.a.token_bytes).to_numpy()[a_ids])
-        b_ends = bounds_of(pc.binary_length(self.b.token_bytes).to_numpy()[b_ids])
+        a_lengths, b_lengths = self._token_lengths
+        a_ends, b_ends = bounds_of(a_lengths[a_ids]), bounds_of(b_lengths[b_ids])
         a_cuts, b_cuts = shared_cuts(a_ends, b_ends, a_texts)
         groups = np.searchsorted(a_cuts, a_texts, side="right")
         text = owners(groups)
@@ -210,7 +248,7 @@ class Aligner:
         @F.arrow_udf(", ".join(f"{name} array<int>" for name in FIELDS))
         def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield from (shared.value.align(texts[part]) for part in text_slices(texts, SLICE_BYTES))
+                yield from shared.value.align(texts)
 
         return documents.withColumn("alignment", align(F.try_validate_utf8("text")))
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from siftmill.llm import jobs
-from siftmill.llm.alignment import FIELDS, Aligner, load_piece_model, shared_cuts
-from tests.llm.support import ODD_TEXTS, documents, in_order, prose, tricky_texts, tuples, with_odd_rows
+from siftmill.llm import distinct_words, jobs
+from siftmill.llm.alignment import FIELDS, Aligner, PieceModel, TokenizerPair, load_piece_model, shared_cuts
+from siftmill.llm.distinct_words import DistinctWords
+from tests.llm.support import ODD_TEXTS, TEXT_PIECES, documents, in_order, prose, tricky_texts, tuples, with_odd_rows
 from tests.support import rows, table_rows
 
 VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -55,6 +57,10 @@ def plain_alignment():
     return align
 
 
+def aligned_by(pair, texts):
+    return pa.concat_arrays(pair.align(pa.array(texts, pa.string()))).to_pylist()
+
+
 def groups_of(alignment):
     a, b = (
         [alignment[f"{side}_ids"][start:end] for start, end in pairwise([0, *alignment[f"{side}_cuts"]])]
@@ -89,7 +95,31 @@ def test_recursion_finds_exactly_the_shared_ends(a_inner, b_inner, borders):
 @settings(deadline=None)
 @given(texts=strategies.lists(tricky_texts, min_size=1, max_size=4))
 def test_tricky_texts_align_as_the_libraries_encode_them(aligner, plain_alignment, texts):
-    assert aligner.pair.align(pa.array(texts)).to_pylist() == list(map(plain_alignment, texts))
+    assert aligned_by(aligner.pair, texts) == list(map(plain_alignment, texts))
+
+
+def test_each_word_is_listed_once_and_nothing_follows_white_space():
+    texts = ["to be or not to be", "", "not  to be ", "be\u00a0 or\n", " ", "so"]
+    assert DistinctWords([text.encode() for text in texts]).lines == ["to be or not  to be ", "be\u00a0 or\n", " ", "so"]
+
+
+@pytest.mark.parametrize("words_per_line", [1, 7, 256])
+def test_shared_words_encode_as_whole_texts_do(aligner, plain_alignment, monkeypatch, words_per_line):
+    monkeypatch.setattr(distinct_words, "WORDS_PER_LINE", words_per_line)
+    dice = random.Random(words_per_line)
+    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+    pieces = [*TEXT_PIECES, *spaces, *" " * 30, "\u180e", "\u200b", "\ufeff", "\x7f", "漢"]
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(12))) for _ in range(3000)] + [*AWKWARD, None]
+    assert aligner.pair.b.keeps_words_apart
+    assert aligned_by(aligner.pair, texts) == list(map(plain_alignment, texts))
+
+
+def test_a_piece_that_spans_words_has_texts_encoded_whole(aligner, plain_alignment, monkeypatch):
+    spanning = PieceModel(aligner.pair.b.definition)
+    spanning.token_bytes = pa.array([b" of the", *spanning.token_bytes.to_pylist()[1:]], pa.large_binary())
+    monkeypatch.delattr(DistinctWords, "assemble")
+    texts = [prose(1, 50), *ODD_TEXTS]
+    assert aligned_by(TokenizerPair(aligner.pair.a, spanning), texts) == list(map(plain_alignment, texts))
 
 
 def test_odd_rows_keep_their_columns_and_get_whole_alignments(spark, aligner, plain_alignment):
