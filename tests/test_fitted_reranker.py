@@ -23,7 +23,7 @@ from siftmill.sources.outputs import load
 from tests.support import assert_same_rows, by_key, rows, stated_rows, table_rows
 
 KEYS = ["query_id", "strategy"]
-TEXTS = ["Scaling features: scale the features", "the tree", "trees of trees, été", "fit " * 30_000 + "scaled", "", None]
+TEXTS = ["Scaling features: scale the features", "the tree", "trees of trees, été", "fit " * 30_000 + "scale", "", None]
 QUERIES = ["scaled features", "tree tree unseen", "fit the été", "the", None]
 WEIGHTS = [0.5, 2.0, -1.0, 0.25, 0.1, -0.7]
 MAX_TERMS = 3
