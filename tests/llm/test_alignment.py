@@ -100,7 +100,8 @@ def test_tricky_texts_align_as_the_libraries_encode_them(aligner, plain_alignmen
 
 def test_each_word_is_listed_once_and_nothing_follows_white_space():
     texts = ["to be or not to be", "", "not  to be ", "be\u00a0 or\n", " ", "so"]
-    assert DistinctWords([text.encode() for text in texts]).lines == ["to be or not  to be ", "be\u00a0 or\n", " ", "so"]
+    words = DistinctWords([text.encode() for text in texts])
+    assert words.lines == ["to be or not  to be ", "be\u00a0 or\n", " ", "so"]
 
 
 @pytest.mark.parametrize("words_per_line", [1, 7, 256])
