@@ -11,7 +11,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as mllib
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import constant, once
@@ -116,15 +116,21 @@ def with_vectors(encoded: DataFrame, encoder: FeatureEncoder) -> DataFrame:
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted transform with its predictor: logistic weights or an MLlib tree ensemble."""
+    """A fitted transform with its predictor: logistic weights or an MLlib tree ensemble.
+
+    Fitting may leave ``probability``, a quicker way from an encoded row to exactly the predictor's score.
+    """
 
     family: str
     settings: dict
     encoder: FeatureEncoder
     predictor: np.ndarray | Model
+    probability: Column | None = None
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         """Add ``probability`` to rows that this model's encoder has encoded."""
+        if self.probability is not None:
+            return encoded.withColumn("probability", self.probability)
         if self.family == LOGISTIC:
             weights = constant(self.predictor.tolist(), "array<double>")
             return encoded.withColumn("probability", once(logistic.probability(weights)))
@@ -147,7 +153,7 @@ class ChurnModel:
         shape = (whole.numFeatures(), 2) if self.family == FOREST else (first(whole.treeWeights()), whole.numFeatures())
         build = getattr(java.org.apache.spark.ml.classification, kind.__name__)
         smaller = build(whole.uid(), first(whole.trees()), *shape)
-        return replace(self, settings=self.settings | {"trees": count}, predictor=kind(smaller))
+        return replace(self, settings=self.settings | {"trees": count}, predictor=kind(smaller), probability=None)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Every slot ranked by its absolute weight or, for trees, its share of the decrease in impurity."""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import constant
-from siftmill.operators.churn import logistic
+from siftmill.operators.churn import ensembles, logistic
+from siftmill.operators.churn.binning import BinnedRows
 from siftmill.operators.churn.customers import FEATURES
 from siftmill.operators.churn.encoding import NO_FOLD, FeatureEncoder, fit_encoders
 from siftmill.operators.churn.ledger import Ledger
@@ -37,6 +38,9 @@ MIN_ROWS_PER_TASK = 2_500
 # Boosting runs hundreds of light jobs, which more tasks would only slow down.
 MIN_ROWS_PER_BOOSTING_TASK = 5_000
 MAX_LIGHT_TASKS = 16
+# MLlib keeps kilobytes with each row while it grows trees. From more rows than this they are grown on binned ones.
+MAX_MLLIB_TREE_ROWS = 50_000
+ROWS_PER_BLOCK = 250_000
 
 
 def _task_count(rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
@@ -174,6 +178,23 @@ def _fit_with_mllib(
     return ChurnModel(family, settings, encoder, fitted.copy())
 
 
+def _inputs(training: TrainingSet, family: str, fit: int) -> DataFrame | BinnedRows:
+    """A fit's rows, prepared for any number of settings. The folds and the final fit all take the same form."""
+    if family == LOGISTIC or training.sizes[NO_FOLD] <= MAX_MLLIB_TREE_ROWS:
+        return _vectors(training, family, fit)
+    rows = training.rows.where((F.col("fit") == fit) & ~F.col("held_out"))
+    return BinnedRows.of(rows, training.encoders[fit], math.ceil(training.sizes[fit] / ROWS_PER_BLOCK))
+
+
+def _fit(
+    training: TrainingSet, inputs: DataFrame | BinnedRows, family: str, settings: dict, seed: int, fit: int
+) -> ChurnModel:
+    if not isinstance(inputs, BinnedRows):
+        return _fit_with_mllib(training, inputs, family, settings, seed, fit)
+    grow = ensembles.fit_boosted if family == BOOSTED else ensembles.fit_forest
+    return ChurnModel(family, settings, training.encoders[fit], *grow(inputs, settings, seed))
+
+
 def fit_model(
     training: TrainingSet, family: str, settings: dict | None = None, seed: int = SEED, solver: str = NEWTON
 ) -> ChurnModel:
@@ -182,7 +203,7 @@ def fit_model(
     if _uses_newton(training, family, solver):
         weights = _solve(training, [NO_FOLD], [settings])[NO_FOLD][0]
         return ChurnModel(family, settings, training.encoders[NO_FOLD], weights)
-    return _fit_with_mllib(training, _vectors(training, family, NO_FOLD), family, settings, seed, NO_FOLD)
+    return _fit(training, _inputs(training, family, NO_FOLD), family, settings, seed, NO_FOLD)
 
 
 def _fold_aucs(scored: DataFrame, cases: int) -> dict[tuple[int, int], float]:
@@ -227,18 +248,18 @@ def _nested_settings(family: str, grid: list[dict]) -> list[dict[int, dict]]:
 def cross_validate(
     training: TrainingSet, family: str, grid: list[dict], seed: int = SEED, ledger: Ledger | None = None
 ) -> list[Trial]:
-    """Fit every setting of ``grid`` on every fold with MLlib. A ``ledger`` gets each result, and spares those it has.
+    """Fit every setting of ``grid`` on every fold. A ``ledger`` gets each result, and spares those it has.
 
     Each fold is prepared once, and a smaller ensemble is scored as the first trees of the largest one like it.
     """
     _require_both_labels(training)
     spark = training.rows.sparkSession
-    vectors = concurrently(spark, *(partial(_vectors, training, family, fit) for fit in training.folds))
+    inputs = concurrently(spark, *(partial(_inputs, training, family, fit) for fit in training.folds))
 
     def fit_and_score(nested: dict[int, dict], fit: int) -> dict[tuple[int, int], float]:
         held_out = training.rows.where((F.col("fit") == fit) & F.col("held_out"))
         largest = max(nested.values(), key=lambda settings: settings.get("trees", 0))
-        whole = _fit_with_mllib(training, vectors[fit], family, largest, seed, fit)
+        whole = _fit(training, inputs[fit], family, largest, seed, fit)
         models = {place: whole if own == largest else whole.first_trees(own["trees"]) for place, own in nested.items()}
         scored = (model.score_encoded(held_out).withColumn("setting", F.lit(place)) for place, model in models.items())
         return _fold_aucs(reduce(DataFrame.unionByName, scored), len(nested))
