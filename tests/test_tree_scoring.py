@@ -28,3 +28,10 @@ def test_a_binned_forests_written_scores_are_those_of_the_reloaded_model(spark,
     reloaded = by_key(ModelStore(spark, output).load().score(customers(spark, data)), "row_id", "probability")
     assert written.items() <= reloaded.items() and len(written) == sum(row["n"] for row in results)
     assert min(row["roc_auc"] for row in results) >= 0.78
+
+
+def test_a_binned_forest_is_released_and_serves_the_requests(spark, data):
+    released = serving.release_model(spark, data, settings=SMALL_FOREST).toPandas().set_index("record_id")
+    before = serving.score_requests(spark, data).toPandas().set_index("record_id")
+    assert released.promoted.all() and (released.model_version == released.new_version).all()
+    assert len(released) == len(before) and released.probability.corr(before.probability) >= 0.85
