@@ -35,3 +35,9 @@ def test_a_binned_forest_is_released_and_serves_the_requests(spark, data):
     before = serving.score_requests(spark, data).toPandas().set_index("record_id")
     assert released.promoted.all() and (released.model_version == released.new_version).all()
     assert len(released) == len(before) and released.probability.corr(before.probability) >= 0.85
+
+
+def test_a_binned_forest_ranks_every_slot(spark, data):
+    forest = rows(training.feature_importance(spark, data).where("model_type = 'random_forest'"), "rank")
+    assert sum(row["importance"] for row in forest) == pytest.approx(1) and forest[-1]["importance"] >= 0
+    assert {"tenure", "contract=Month-to-month"} <= {row["feature"] for row in forest[:5]}
