@@ -41,3 +41,8 @@ def test_a_binned_forest_ranks_every_slot(spark, data):
     forest = rows(training.feature_importance(spark, data).where("model_type = 'random_forest'"), "rank")
     assert sum(row["importance"] for row in forest) == pytest.approx(1) and forest[-1]["importance"] >= 0
     assert {"tenure", "contract=Month-to-month"} <= {row["feature"] for row in forest[:5]}
+
+
+def test_drift_retrains_a_binned_forest(spark, data):
+    [outcome] = rows(monitoring.retrain_on_drift(spark, data, settings=SMALL_FOREST))
+    assert outcome["retrained"] and outcome["new_stage"] == "None" and outcome["roc_auc"] >= 0.78
