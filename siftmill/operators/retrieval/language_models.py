@@ -48,7 +48,7 @@ def call_model(load_model: ModelLoader, prompt: Column, calls_per_task: int = 1)
         with ThreadPoolExecutor(calls_per_task) as pool:
             run = pool.map if calls_per_task > 1 else map
             for prompts in batches:
-                yield pa.array(list(run(call, prompts.to_pylist())), CALL)
+                yield pa.array(list(run(lambda prompt: call(prompt.as_py()), prompts)), CALL)
 
     # Nondeterministic, so that the optimizer never repeats a call to evaluate a filter.
     return F.arrow_udf(call_all, from_arrow_type(CALL)).asNondeterministic()(prompt)

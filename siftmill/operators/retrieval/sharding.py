@@ -27,7 +27,7 @@ Search = Callable[[pa.Table, int], Pairs]
 Searcher = Callable[[pa.Table], Search]
 
 MAX_BROADCAST_QUERIES = 4096
-SHARD_PASSAGES = 1 << 16
+SHARD_PASSAGES = 1 << 14
 MIN_BLOCK_QUERIES = 1 << 9
 MAX_BLOCK_QUERIES = 1 << 14
 TASKS_PER_CORE = 4
@@ -69,10 +69,11 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= SHARD_PASSAGES:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
+        while sum(map(len, held)) >= SHARD_PASSAGES:
+            table = pa.Table.from_batches(held)
+            yield table.slice(0, SHARD_PASSAGES)
+            held = table.slice(SHARD_PASSAGES).to_batches()
+    if any(map(len, held)):
         yield pa.Table.from_batches(held)
 
 
