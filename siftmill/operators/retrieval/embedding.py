@@ -5,6 +5,7 @@ Passages and queries must go through the same one.
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,15 @@ from siftmill.functions.vectors import DIMENSION, sparse_product, to_lists, unit
 
 Encoder = Callable[[Column], Column]
 
+STEP_TOKENS = 1 << 17
+
+
+def _steps(token_lists: pa.Array) -> list[pa.Array]:
+    """A batch in runs of whole texts with about ``STEP_TOKENS`` tokens, since each token takes working memory."""
+    steps = np.cumsum(pc.list_value_length(token_lists).fill_null(0).to_numpy()) // STEP_TOKENS
+    cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(token_lists)]
+    return [token_lists[start:end] for start, end in pairwise(cuts)]
+
 
 def summing_encoder(stop_words: Sequence[str], directions: Callable[[pa.Array], np.ndarray]) -> Encoder:
     """An encoder that adds up the ``directions`` of a text's distinct tokens, weighted by their log-scaled counts.
@@ -33,7 +43,10 @@ def summing_encoder(stop_words: Sequence[str], directions: Callable[[pa.Array],
         sums = sparse_product(*np.divmod(cells, width), weights, directions(found.dictionary), len(token_lists))
         return to_lists(unit_rows(np.ascontiguousarray(sums)).astype(np.float32))
 
-    return lambda text: F.arrow_udf(project, "array<float>")(tokens(text, stop_words))
+    def encode(token_lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([project(part) for part in _steps(token_lists)])
+
+    return lambda text: F.arrow_udf(encode, "array<float>")(tokens(text, stop_words))
 
 
 def hashed_directions(terms: pa.Array, dimension: int) -> np.ndarray:

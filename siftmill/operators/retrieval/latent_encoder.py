@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.columns import once
 from siftmill.functions.text import count_values, tokens
-from siftmill.functions.vectors import DIMENSION, sparse_product, to_lists, to_matrix
+from siftmill.functions.vectors import DIMENSION, to_lists, to_matrix
 from siftmill.operators.retrieval.embedding import Encoder, hashed_directions, summing_encoder
 from siftmill.runtime import materialize, shuffle_width
 from siftmill.sources.outputs import load, save
@@ -55,8 +55,10 @@ def _times_corpus(counted: DataFrame, terms: pa.Array, idf: np.ndarray, basis: n
             rows, counts, columns = (values[columns >= 0] for values in (rows, counts, columns))
             weights = (1 + np.log(counts)) * idf[columns]
             weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-            projected = sparse_product(rows, columns, weights, basis, len(batch))
-            product += sparse_product(columns, rows, weights, projected, len(terms))
+            # Axis by axis, so that a task holds no further matrix of the basis's size.
+            for axis, sums in zip(basis.T, product.T, strict=True):
+                projected = np.bincount(rows, weights * axis[columns], len(batch))
+                sums += np.bincount(columns, weights * projected[rows], len(terms))
         for band, start in enumerate(range(0, len(terms), BAND_TERMS)):
             yield pa.RecordBatch.from_pydict({"band": [band], "sums": [product[start : start + BAND_TERMS].tobytes()]})
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftmill.operators.retrieval import latent_encoder
+from siftmill.operators.retrieval.embedding import hashed_directions, summing_encoder
 from siftmill.operators.retrieval.latent_encoder import VECTOR_SCALE, LatentEncoder, Reduction
 from siftmill.plans.retrieval import indexing, search
 from siftmill.plans.retrieval.encoder_training import train_text_encoder
@@ -82,3 +83,17 @@ def test_the_saved_encoder_replaces_the_built_in_one(spark, small_data, output):
         search.search_batch(spark, small_data, collection=Collection(output, saved_encoder=output), settings=asked)
     )
     assert (best["chunk_id"], best["score"]) == (chunk.chunk_id, pytest.approx(1))
+
+
+def test_a_large_batch_is_encoded_in_steps_that_change_no_vector(spark):
+    def directions(terms):
+        assert len(terms) < 150_000
+        return hashed_directions(terms, 8)
+
+    def vectors(texts):
+        encoder = summing_encoder([], directions)
+        encoded = contents(spark, texts).repartition(1).select("id", encoder(F.col("content")).alias("vector"))
+        return [row["vector"] for row in rows(encoded, "id")]
+
+    texts = [None, *(" ".join(f"t{text}w{word}" for word in range(3000)) for text in range(100)), ""]
+    assert vectors(texts)[::10] == vectors(texts[::10])
