@@ -26,6 +26,13 @@ class Pairs(NamedTuple):
         order = np.lexsort((self.columns, -np.rint(self.scores * 1e9), self.rows))
         return self.where(first_of_each(self.rows, order, depth))
 
+    def merge(self, later: "Pairs", depth: int) -> "Pairs":
+        """The ``best`` of two results of ``best``, where all columns of the later one lie further right."""
+        both = Pairs.concatenate([self, later])
+        # Complex numbers sort by both parts at once, and a stable sort only has to merge the ordered runs.
+        order = np.argsort(both.rows - 1j * np.rint(both.scores * 1e9), kind="stable")
+        return both.where(first_of_each(both.rows, order, depth))
+
     def where(self, kept: np.ndarray) -> "Pairs":
         return Pairs(*(values[kept] for values in self))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import first_rule
+from siftmill.operators.groups import screen
 from siftmill.operators.retrieval.fusion import SEARCH_KEY, fuse, pair_ranks
 from siftmill.operators.retrieval.keyword_search import KeywordIndex
 from siftmill.operators.retrieval.reranking import PairScorer, rerank
@@ -53,7 +54,8 @@ def serve(
         lambda: materialize(by_vector(routed.where(mode != "keyword"))),
         lambda: materialize(keywords.search(routed.where(mode != "semantic"))),
     )
-    direct = semantic.unionByName(keyword).join(routed.where(mode != "hybrid"), list(SEARCH_KEY))
+    one_sided = routed.where(mode != "hybrid").withColumn("query_id", F.col("query_id").cast("bigint"))
+    direct = screen(semantic.unionByName(keyword), one_sided, SEARCH_KEY).join(one_sided, list(SEARCH_KEY))
     query = scorer.prepare(F.col("text")) if scorer else F.col("text")
     hybrid = routed.where(mode == "hybrid").select(*SEARCH_KEY, mode, "alpha", "top_k", query.alias("query"))
     paired = pair_ranks(semantic, keyword).join(hybrid, list(SEARCH_KEY))

@@ -6,21 +6,24 @@ that loses within its shard, and no task's share depends on how the keys are dis
 a query are scored once, and of a passage's copies only as many as can be returned.
 
 A batch of queries that is measured to be small is broadcast, so the passages stay where they are.
-Of a larger one the distinct queries are cut into blocks, and blocks and shards meet in a shuffle.
+Of a larger one the distinct queries are cut into blocks. Blocks and shards are stored once, and a task
+takes one block through a stripe of many shards, one at a time, before it emits a list per query.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import tie_key
 from siftmill.functions.selection import Pairs, first_of_each, indexes_by_value
 from siftmill.operators.groups import look_up, top_per_group
-from siftmill.runtime import arrow_if_small, broadcast_if_small, materialize, parallelism, shuffle_width
+from siftmill.runtime import arrow_if_small, materialize, parallelism, shuffle_width
 
 # Finds each query's best pairs in one shard, down to a depth. A Searcher makes one from the shard's passages.
 Search = Callable[[pa.Table, int], Pairs]
@@ -28,6 +31,9 @@ Searcher = Callable[[pa.Table], Search]
 
 MAX_BROADCAST_QUERIES = 4096
 SHARD_PASSAGES = 1 << 14
+SHARDS_PER_SORT = 4
+SORTS_PER_STRIPE = 16
+STEP_QUERIES = 1 << 10
 MIN_BLOCK_QUERIES = 1 << 9
 MAX_BLOCK_QUERIES = 1 << 14
 TASKS_PER_CORE = 4
@@ -91,40 +97,93 @@ def _search_in_place(queries: pa.Table, passages: DataFrame, searcher: Searcher)
     return passages.coalesce(TASKS_PER_CORE * shuffle_width(passages)).mapInArrow(search, MATCH_SCHEMA)
 
 
-def _search_in_tiles(queries: DataFrame, passages: DataFrame, searcher: Searcher) -> DataFrame:
-    members = queries.select("collection", F.lit(True).alias("is_query")).unionAll(
-        passages.select("collection", F.lit(False))
-    )
-    asked, stored = F.count_if("is_query"), F.count_if(~F.col("is_query"))
-    shards = F.ceil(stored / SHARD_PASSAGES)
-    cores_per_shard = F.try_divide(F.lit(parallelism(queries)), shards)
-    blocks = F.ceil(F.greatest(asked / MAX_BLOCK_QUERIES, F.least(asked / MIN_BLOCK_QUERIES, cores_per_shard)))
-    grid = broadcast_if_small(
-        members.groupBy("collection")
-        .agg(shards.alias("shards"), blocks.alias("blocks"))
-        .where((F.col("shards") > 0) & (F.col("blocks") > 0))
-    )
+def _packed(table: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
-    # A collection's tiles go to consecutive partitions, so that no two wait for each other.
-    partitions = TASKS_PER_CORE * shuffle_width(queries)
-    partition = F.pmod(F.hash("collection") + F.col("shard") * F.col("blocks") + F.col("block"), F.lit(partitions))
-
-    def tiled(rows: DataFrame, identity: str, own: str, other: str) -> GroupedData:
-        return (
-            rows.join(grid, "collection")
-            .withColumn(own, F.pmod(F.xxhash64(identity), f"{own}s"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .withColumn("partition", partition.cast("int"))
-            .drop("shards", "blocks")
-            .repartitionById(partitions, "partition")
-            .groupBy("partition", "collection", "shard", "block")
-        )
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, searcher)
+def _stripes(passages: DataFrame) -> DataFrame:
+    """Pairs of a collection and a packed shard, in the order of collection and chunk_id. A partition is a stripe."""
 
-    tiles = tiled(queries, "query_id", "block", "shard").cogroup(tiled(passages, "chunk_id", "shard", "block"))
-    return tiles.applyInArrow(search, MATCH_SCHEMA)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for collection, shard in chain.from_iterable(map(_by_collection, _shards(batches))):
+            yield pa.record_batch({"collection": [collection], "shard": [_packed(shard.drop_columns("collection"))]})
+
+    order, sorts = ["collection", "chunk_id"], math.ceil(passages.count() / (SHARDS_PER_SORT * SHARD_PASSAGES)) or 1
+    stripes = math.ceil(sorts / SORTS_PER_STRIPE)
+    stripe = (F.spark_partition_id() / sorts * stripes).cast("int")
+    shards = (
+        passages.repartitionByRange(sorts, *order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(pack, "collection string, shard binary")
+        .withColumns({"stripe": stripe, "place": F.monotonically_increasing_id()})
+    )
+    return materialize(shards.repartitionById(stripes, "stripe").sortWithinPartitions("place").drop("stripe", "place"))
+
+
+def _blocks(queries: DataFrame, stripes: int) -> DataFrame:
+    """One packed block of queries per partition, with the few collections that are ``wanted`` by them."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            block = pa.Table.from_batches(held)
+            yield pa.record_batch({"wanted": [block["collection"].unique().to_pylist()], "block": [_packed(block)]})
+
+    asked = queries.count()
+    blocks = math.ceil(max(asked / MAX_BLOCK_QUERIES, min(asked / MIN_BLOCK_QUERIES, parallelism(queries) / stripes)))
+    cut = queries.repartitionByRange(blocks or 1, "collection", "query_id")
+    return materialize(cut.mapInArrow(pack, "wanted array<string>, block binary"))
+
+
+def _search_stripe(queries: pa.Table, shards: Iterator[pa.Table], searcher: Searcher) -> Iterator[pa.Table]:
+    """Each query's best passages in all of ``shards``, which come in the order of their chunk_ids."""
+    by_depth = indexes_by_value(queries["depth"].to_numpy())
+    steps = [
+        (queries.take(asking[start : start + STEP_QUERIES]), depth)
+        for depth, asking in by_depth.items()
+        for start in range(0, len(asking), STEP_QUERIES)
+    ]
+    leaders, ids = [Pairs.concatenate([])] * len(steps), []
+    for shard in shards:
+        shard = _thin_copies(shard, max(by_depth))
+        search, earlier = searcher(shard), sum(map(len, ids))
+        for step, (asked, depth) in enumerate(steps):
+            found = search(asked, min(depth, shard.num_rows))
+            leaders[step] = leaders[step].merge(found._replace(columns=found.columns + earlier), depth)
+        ids.append(shard.select(["chunk_id", "doc_id"]))
+        del search, shard
+    ids = pa.concat_tables(ids).combine_chunks()
+    for (asked, _), (rows, columns, scores) in zip(steps, leaders, strict=True):
+        fields = [*asked.select(QUERY_FIELDS).take(rows).columns, *ids.take(columns).columns, scores]
+        yield pa.table(fields, [*QUERY_FIELDS, *ids.column_names, "score"])
+
+
+def _search_in_tiles(queries: DataFrame, passages: DataFrame, searcher: Searcher) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = {}
+
+        def shards() -> Iterator[tuple[str, pa.Table]]:
+            for batch in batches:
+                if not asked:
+                    asked.update(_by_collection(_unpacked(batch["block"][0].as_py())))
+                for collection, shard in zip(batch["collection"].to_pylist(), batch["shard"], strict=True):
+                    yield collection, _unpacked(shard.as_py())
+
+        for collection, own in groupby(shards(), lambda pair: pair[0]):
+            for found in _search_stripe(asked[collection], (shard for _, shard in own), searcher):
+                yield from found.to_batches()
+
+    stripes = _stripes(passages)
+    blocks = _blocks(queries, max(stripes.rdd.getNumPartitions(), 1))
+    # This join has one task per stripe and block, which reads both where they are stored: nothing is shuffled.
+    tiles = stripes.hint("shuffle_replicate_nl").join(blocks, F.array_contains("wanted", F.col("collection")))
+    return tiles.drop("wanted").mapInArrow(search, MATCH_SCHEMA)
 
 
 def _ranked(matches: DataFrame, deepest: int) -> DataFrame:
