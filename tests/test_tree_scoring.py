@@ -46,3 +46,11 @@ def test_a_binned_forest_ranks_every_slot(spark, data):
 def test_drift_retrains_a_binned_forest(spark, data):
     [outcome] = rows(monitoring.retrain_on_drift(spark, data, settings=SMALL_FOREST))
     assert outcome["retrained"] and outcome["new_stage"] == "None" and outcome["roc_auc"] >= 0.78
+
+
+def test_binned_boosting_grows_every_round_and_generalizes(spark, data, output):
+    scores = training.fit_boosted_trees(spark, data, output=output).toPandas()
+    assert ModelStore(spark, output).load().predictor.treeWeights == [1.0] + [0.1] * 99
+    for _, own in scores.groupby("split_name"):
+        stayed, left = (own.probability[own.label == label].to_numpy() for label in (0, 1))
+        assert (left[:, None] > stayed).mean() >= 0.75
