@@ -107,22 +107,17 @@ class BinnedRows:
     def width(self) -> int:
         return self.encoder.width
 
-    def ranges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per split, which of a row's numbers and slots it reads; values above a low and up to a high go right."""
-        is_number = self.slots < len(NUMERIC)
-        categorical = len(NUMERIC) + np.searchsorted(self.encoder.first_slots, self.slots, "right") - 1
-        return (
-            np.where(is_number, self.slots, categorical),
-            np.where(is_number, self.thresholds, self.slots - 1),
-            np.where(is_number, np.inf, self.slots),
-        )
-
     def blocks(self, max_tasks: int | None = None) -> RDD:
         """The blocks, each in a task of its own unless that makes more than ``max_tasks``."""
         packed = self.packed.coalesce(max_tasks) if max_tasks else self.packed
         return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 
+def goes_right(block: Block, split: int) -> np.ndarray:
+    """Marks the rows that a split sends right. Unlike indexing, ``translate`` does not widen the codes first."""
+    return np.frombuffer(block.codes[block.groups[split]].tobytes().translate(block.sides[split].tobytes()), bool)
+
+
 def right_sums(block: Block, codes: np.ndarray, cells: np.ndarray, size: int, amounts: list) -> np.ndarray:
     """By amount, cell and split, the sum over the cell's rows that go right; the last column is over all its rows.
 

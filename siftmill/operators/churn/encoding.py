@@ -3,7 +3,7 @@
 import math
 import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
@@ -79,6 +79,20 @@ class FeatureEncoder:
         layout = "array<struct<mode string, buckets array<struct<levels array<string>, slots array<int>>>>>"
         return F.zip_with(F.array(*CATEGORICAL), constant(entries, layout), slot)
 
+    def unfilled_slots(self) -> Column:
+        """Like ``slots``, but -1 for a missing value too."""
+        return replace(self, vocabularies=[known | {"mode": None} for known in self.vocabularies]).slots()
+
+    def slots_from(self, wider: "FeatureEncoder", unfilled: Column) -> Column:
+        """``slots`` without looking values up again, from the ``unfilled_slots`` of an encoder that saw them all."""
+        modes, own_slots = [], [-1] * len(NUMERIC)
+        for known, first, others in zip(self.vocabularies, self.first_slots, wider.vocabularies, strict=True):
+            slot_of = {level: slot for slot, level in enumerate(known["levels"], first)}
+            modes.append(slot_of.get(known["mode"], -1))
+            own_slots += [slot_of.get(level, -1) for level in others["levels"]]
+        filled, renumbered = constant(modes, "array<int>"), constant(own_slots, "array<int>")
+        return F.transform(unfilled, lambda slot, index: F.coalesce(F.get(renumbered, slot), filled[index]))
+
     def encode(self, customers: DataFrame) -> DataFrame:
         """Add ``numbers`` and ``slots``, the compact form in which the models read a row."""
         return customers.withColumns({"numbers": self.numbers(), "slots": self.slots()})

@@ -3,11 +3,13 @@
 MLlib's own training keeps four bytes for every slot and tree with each row, which is kilobytes a row on one-hot
 features. Here tasks count over ``BinnedRows`` instead, and Spark adds up their counts, once per level of the trees.
 Every tree is grown on all blocks. The sums are exact, so the order in which tasks end cannot change a model.
+It also means that of two siblings only the smaller need be counted: the other has what is left of their parent.
 """
 
 import json
 import math
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from operator import add
@@ -19,20 +21,23 @@ from pyspark import RDD, StorageLevel
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from siftmill.functions.vectors import to_lists, to_matrix
-from siftmill.operators.churn.binning import CODES, BinnedRows, Block, right_sums
+from siftmill.functions.vectors import to_lists
+from siftmill.operators.churn.binning import CODES, BinnedRows, Block, goes_right, right_sums
 from siftmill.operators.churn.models import MLLIB_MAX_DEPTH
+from siftmill.operators.churn.tree_walk import BIT_LEVELS, LEAF, bit_sets, descend, forest_probability
 from siftmill.runtime import output_folder, parallelism, small_frame
 
 # A tree is an array of nodes. The right child follows the ``left`` one, and a leaf is its own left child.
 # ``count`` and ``total`` are the number of a node's rows and the sum of their targets; an ``open`` node may yet split.
+# The sums of a ``derived`` node are its parent's less its sibling's.
 NODE = np.dtype(
-    [("split", int), ("left", int), ("depth", "i1"), ("open", bool), ("count", "f8"), ("total", "f8"), ("gain", "f8")]
+    [("split", int), ("left", int), ("depth", "i1"), ("open", bool), ("derived", bool)]
+    + [("count", "f8"), ("total", "f8"), ("gain", "f8")]
 )
-LEAF = -1
 NODES_PER_PASS = 512
+# Up to this many open nodes times splits, a tree's sums are taken for every split and handed down to the next level.
+MAX_HANDED_DOWN = 10_000
 ROUNDS_PER_CHECKPOINT = 20
 # Residuals are multiples of this, so that doubles hold the sums of 500 million rows exactly.
 RESIDUAL_STEP = 2.0**-22
@@ -47,7 +52,7 @@ class Ensemble(NamedTuple):
 
 
 def _root() -> np.ndarray:
-    return np.array([(LEAF, 0, 0, True, 0, 0, 0)], NODE)
+    return np.array([(LEAF, 0, 0, True, False, 0, 0, 0)], NODE)
 
 
 def _open_nodes(tree: np.ndarray) -> np.ndarray:
@@ -58,24 +63,44 @@ def _means(tree: np.ndarray) -> np.ndarray:
     return tree["total"] / np.maximum(tree["count"], 1)
 
 
-def _leaves(tree: np.ndarray, block: Block, codes: np.ndarray) -> np.ndarray:
-    """The node in which each row ends."""
-    rows, splits = np.arange(codes.shape[1]), tree["split"] % len(block.sides)
-    code_starts, side_starts, lefts = block.groups[splits] * len(rows), splits * CODES, tree["left"].copy()
-    nodes, places = np.zeros_like(rows), np.empty_like(rows)
-    for _ in range(tree["depth"].max()):
-        code = codes.take(np.add(code_starts.take(nodes, out=places, mode="clip"), rows, out=places))
-        goes_right = block.sides.take(np.add(side_starts.take(nodes, out=places, mode="clip"), code, out=places))
-        np.add(lefts.take(nodes, out=places, mode="clip"), goes_right, out=nodes)
+def _derived(tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the derived ones among the open nodes, and gives the places of their siblings there."""
+    nodes = _open_nodes(tree)
+    derived = tree["derived"][nodes]
+    return derived, np.flatnonzero(derived) + np.where(nodes[derived] % 2, 1, -1)
+
+
+def _right_bits(block: Block) -> Callable:
+    return bit_sets(partial(goes_right, block))
+
+
+def _paths(tree: np.ndarray, block: Block, right_bits: Callable) -> tuple[np.ndarray, ...]:
+    return descend(tree["split"], tree["left"][:, None] + [0, 1], right_bits, len(block.labels))
+
+
+def _leaves(tree: np.ndarray, block: Block, codes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The node in which each row ends, from the ``nodes`` at the ends of their paths."""
+    splits = tree["split"] % len(block.sides)
+    code_starts, side_starts, lefts = block.groups[splits] * len(nodes), splits * CODES, tree["left"].copy()
+    for _ in range(BIT_LEVELS, tree["depth"].max()):
+        code = codes.take(code_starts.take(nodes) + np.arange(len(nodes)))
+        nodes = lefts.take(nodes) + block.sides.take(side_starts.take(nodes) + code)
     return nodes
 
 
-def _cells(tree: np.ndarray, block: Block, codes: np.ndarray) -> tuple[np.ndarray, int]:
-    """Each row's place among the open nodes, and how many places there are. The last is for all other rows."""
-    nodes = _open_nodes(tree)
-    places = np.full(len(tree), len(nodes))
-    places[nodes] = np.arange(len(nodes))
-    return places.take(_leaves(tree, block, codes)), len(nodes) + 1
+def _to_count(tree: np.ndarray, block: Block, right_bits: Callable, sampled: np.ndarray | bool) -> tuple:
+    """The sampled rows that a pass must count, their codes, their places among the counted nodes, and how many places.
+
+    The last place is for rows that turn out below the end of their path to lie in no such node.
+    """
+    counted = _open_nodes(tree)[~_derived(tree)[0]]
+    places = np.full(len(tree), len(counted))
+    places[counted] = np.arange(len(counted))
+    paths, ends = _paths(tree, block, right_bits)
+    may_count = (places < len(counted)) | (tree["split"] != LEAF)
+    rows = np.flatnonzero(may_count[ends].take(paths) & sampled)
+    codes = block.codes.take(rows, axis=1)
+    return rows, codes, places.take(_leaves(tree, block, codes, ends.take(paths.take(rows)))), len(counted) + 1
 
 
 @dataclass(frozen=True)
@@ -103,11 +128,32 @@ class _Growth:
         drawn = lots <= np.partition(lots, self.tried - 1)[:, [self.tried - 1]]
         return np.column_stack([drawn[:, self.slots], np.ones(len(nodes), bool)])
 
-    def grow(self, number: int, tree: np.ndarray, wanted_sums: np.ndarray) -> np.ndarray:
-        """Split each open node where the variance of its targets falls most; the first split wins a tie."""
-        tree, nodes, wanted = tree.copy(), _open_nodes(tree), self.wanted(number, tree)
-        right = np.zeros((2, *wanted.shape))
-        right[:, wanted] = wanted_sums
+    def needed(self, number: int, tree: np.ndarray) -> np.ndarray:
+        """Marks the ``right_sums`` to take for each counted node: for itself, its sibling and their children."""
+        derived, siblings = _derived(tree)
+        if self.hands_down(tree):
+            return np.ones((np.count_nonzero(~derived), len(self.slots) + 1), bool)
+        wanted = self.wanted(number, tree)
+        wanted[siblings] |= wanted[derived]
+        return wanted[~derived]
+
+    def hands_down(self, tree: np.ndarray) -> bool:
+        """Whether the open nodes' sums are few enough to keep, and all their children fit in the next pass."""
+        nodes = np.count_nonzero(tree["open"])
+        return nodes * len(self.slots) <= MAX_HANDED_DOWN and 2 * nodes <= NODES_PER_PASS
+
+    def grow(self, number: int, tree: np.ndarray, needed_sums: np.ndarray, parent_sums: np.ndarray | int) -> tuple:
+        """Split each open node where the variance of its targets falls most; the first split wins a tie.
+
+        Returns the tree and the ``parent_sums`` of its new derived nodes. A root starts with 0 for these.
+        """
+        tree, nodes, hands_down = tree.copy(), _open_nodes(tree), self.hands_down(tree)
+        (derived, siblings), wanted = _derived(tree), self.wanted(number, tree)
+        sums, taken = np.zeros((2, *wanted.shape)), np.zeros_like(wanted)
+        taken[~derived] = self.needed(number, tree)
+        sums[:, taken] = needed_sums
+        sums[:, derived] = parent_sums - sums[:, siblings]
+        right = np.where(wanted, sums, 0)
         whole = right[:, :, -1:]
         left = whole - right
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -123,7 +169,9 @@ class _Growth:
         children["open"] = (children["depth"] < self.max_depth) & (children["count"] >= 2 * self.min_leaf)
         tree["split"][parents], tree["gain"][parents] = splits, gains[places, splits]
         tree["left"][parents] = children["left"][::2]
-        return np.concatenate([tree, children])
+        pairs = np.flatnonzero(children["open"][::2] & children["open"][1::2] & hands_down)
+        children["derived"][2 * pairs + halves[0, pairs].argmax(axis=1)] = True
+        return np.concatenate([tree, children]), sums[:, places[pairs]]
 
 
 def _bootstrap_counts() -> np.ndarray:
@@ -132,78 +180,61 @@ def _bootstrap_counts() -> np.ndarray:
     return np.searchsorted(chances, (np.arange(DRAWS) + 0.5) / DRAWS).astype(np.uint8)
 
 
-def _forest_level(blocks: RDD, growth: _Growth, growing: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    shared, times_of = blocks.context.broadcast(growing), _bootstrap_counts()
+def _forest_level(blocks: RDD, growth: _Growth, growing: dict[int, tuple]) -> dict[int, tuple]:
+    """One more pass for the trees that are ``growing``, each paired with the sums that it was handed down."""
+    trees = blocks.context.broadcast({number: tree for number, (tree, _) in growing.items()})
+    parent_sums = blocks.context.broadcast({number: sums for number, (_, sums) in growing.items()})
+    times_of = _bootstrap_counts()
+    first_drawn = int(np.searchsorted(times_of, 1))
 
     def count(block: Block):
-        for number, tree in shared.value.items():
-            times = times_of.take(growth.dice(number, block.number).integers(0, DRAWS, len(block.labels), np.uint16))
-            rows = np.flatnonzero(times > 0)
-            codes = block.codes.take(rows, axis=1)
-            cells, size = _cells(tree, block, codes)
-            [sums] = right_sums(block, codes, 2 * cells + block.labels[rows], 2 * size, [times[rows].astype(float)])
-            wanted = growth.wanted(number, tree)
-            negatives, positives = sums[0:-2:2][wanted], sums[1:-2:2][wanted]
+        right_bits = _right_bits(block)
+        for number, tree in trees.value.items():
+            draws = growth.dice(number, block.number).integers(0, DRAWS, len(block.labels), np.uint16)
+            rows, codes, cells, size = _to_count(tree, block, right_bits, draws >= first_drawn)
+            times = times_of.take(draws.take(rows)).astype(float)
+            [sums] = right_sums(block, codes, 2 * cells + block.labels.take(rows), 2 * size, [times])
+            needed = growth.needed(number, tree)
+            negatives, positives = sums[0:-2:2][needed], sums[1:-2:2][needed]
             yield number, np.array([negatives + positives, positives])
 
+    def grow(pair: tuple[int, np.ndarray]) -> tuple:
+        number, sums = pair
+        return number, growth.grow(number, trees.value[number], sums, parent_sums.value[number])
+
     added = blocks.flatMap(count).reduceByKey(add, min(len(growing), blocks.context.defaultParallelism))
-    grown = added.map(lambda pair: (pair[0], growth.grow(pair[0], shared.value[pair[0]], pair[1]))).collectAsMap()
-    shared.destroy()
+    grown = added.map(grow).collectAsMap()
+    trees.destroy()
+    parent_sums.destroy()
     return grown
 
 
-def _forest_probability(rows: BinnedRows, trees: list[np.ndarray]) -> Column:
-    """MLlib's arithmetic, but tree by tree over a batch: row by row, a large forest does not stay in the CPU cache."""
-
-    def walk(tree: np.ndarray) -> tuple:
-        inner, splits = _pruned(tree, _means(tree) > 0.5)[0], tree["split"]
-        columns, lows, highs = (np.append(values, 0)[splits] for values in rows.ranges())
-        shares = np.array([tree["count"] - tree["total"], tree["total"]]) / np.maximum(tree["count"], 1)
-        lefts = np.where(inner, tree["left"], np.arange(len(tree)))
-        return tree["depth"].max(), columns, np.where(inner, lows, np.inf), highs, lefts, shares
-
-    shared = rows.packed.sparkSession.sparkContext.broadcast([walk(tree) for tree in trees])
-
-    def vote(numbers: pa.Array, slots: pa.Array) -> pa.Array:
-        inputs = np.hstack([to_matrix(numbers), to_matrix(slots)])
-        starts, votes = np.arange(0, inputs.size, inputs.shape[1]), np.zeros((2, len(inputs)))
-        for depth, columns, lows, highs, lefts, shares in shared.value:
-            nodes = np.zeros_like(starts)
-            for _ in range(depth):
-                values = inputs.take(starts + columns.take(nodes))
-                nodes = lefts.take(nodes) + ((values > lows.take(nodes)) & (values <= highs.take(nodes)))
-            votes += shares.take(nodes, axis=1)
-        return pa.array(votes[1] / (votes[0] + votes[1]))
-
-    # Nondeterministic, so that the optimizer never repeats it to evaluate a filter.
-    return F.arrow_udf(vote, "double").asNondeterministic()("numbers", "slots")
-
-
 def fit_forest(rows: BinnedRows, settings: dict, seed: int) -> Ensemble:
     """Trees on bootstrap samples, split by Gini impurity on the square root of the slots at each node."""
     tried = math.ceil(math.sqrt(rows.width)) if settings["trees"] > 1 else rows.width
     growth = _Growth(rows.slots, rows.width, tried, settings["max_depth"], settings["min_leaf"], seed)
-    blocks, trees = rows.blocks(), {number: _root() for number in range(settings["trees"])}
-    while growing := {number: tree for number, tree in trees.items() if tree["open"].any()}:
-        trees |= _forest_level(blocks, growth, growing)
-    grown, weights = list(trees.values()), [1.0] * len(trees)
-    model = _as_model(RandomForestClassificationModel, rows, growth, grown, weights, {"numTrees": len(grown)})
-    return Ensemble(model, _forest_probability(rows, grown))
+    blocks, states = rows.blocks(), {number: (_root(), 0) for number in range(settings["trees"])}
+    while growing := {number: (tree, sums) for number, (tree, sums) in states.items() if tree["open"].any()}:
+        states |= _forest_level(blocks, growth, growing)
+    nodes, weights = _node_table([tree for tree, _ in states.values()], rows, by_gini=True), [1.0] * len(states)
+    model = _as_model(RandomForestClassificationModel, rows, growth, nodes, weights, {"numTrees": len(states)})
+    return Ensemble(model, forest_probability(rows.packed.sparkSession, nodes, rows.encoder))
 
 
 def _residual_sums(growth: _Growth, row_share: float, number: int, tree: np.ndarray, state: tuple) -> np.ndarray:
     block, _, residuals = state
-    cells, size = _cells(tree, block, block.codes)
-    if row_share < 1:
-        cells[growth.dice(number, block.number).random(len(cells)) >= row_share] = size - 1
-    sums = right_sums(block, block.codes, cells, size, [None, residuals.astype(float)])
-    return sums[:, :-1][:, growth.wanted(number, tree)]
+    sampled = row_share == 1 or growth.dice(number, block.number).random(len(residuals)) < row_share
+    rows, codes, cells, size = _to_count(tree, block, _right_bits(block), sampled)
+    sums = right_sums(block, codes, cells, size, [None, residuals.take(rows).astype(float)])
+    return sums[:, :-1][:, growth.needed(number, tree)]
 
 
 def _add_tree(tree: np.ndarray, weight: float, state: tuple) -> tuple:
     """A block with its rows' margins after one more tree, and the slopes of the log loss there."""
     block, margins, _ = state
-    margins, signs = margins + (weight * _means(tree)).take(_leaves(tree, block, block.codes)), 2 * block.labels - 1
+    paths, ends = _paths(tree, block, _right_bits(block))
+    leaves = _leaves(tree, block, block.codes, ends.take(paths))
+    margins, signs = margins + (weight * _means(tree)).take(leaves), 2 * block.labels - 1
     residuals = np.rint(4 * signs / (1 + np.exp(2 * signs * margins)) / RESIDUAL_STEP) * RESIDUAL_STEP
     return block, margins.astype(np.float32), residuals.astype(np.float32)
 
@@ -222,10 +253,10 @@ def fit_boosted(rows: BinnedRows, settings: dict, seed: int) -> Ensemble:
             cached.append(state.persist(StorageLevel.MEMORY_AND_DISK))
             if number and number % ROUNDS_PER_CHECKPOINT == 0:
                 state.checkpoint()
-            tree = _root()
+            tree, parent_sums = _root(), 0
             while tree["open"].any():
                 sums = state.map(partial(_residual_sums, growth, settings["row_share"], number, tree)).reduce(add)
-                tree = growth.grow(number, tree, sums)
+                tree, parent_sums = growth.grow(number, tree, sums, parent_sums)
             trees.append(tree)
             if number:
                 cached.pop(0).unpersist()
@@ -239,7 +270,8 @@ def fit_boosted(rows: BinnedRows, settings: dict, seed: int) -> Ensemble:
         "subsamplingRate": float(settings["row_share"]),
         "featureSubsetStrategy": str(float(settings["feature_share"])),
     }
-    return Ensemble(_as_model(GBTClassificationModel, rows, growth, trees, weights, own))
+    nodes = _node_table(trees, rows, by_gini=False)
+    return Ensemble(_as_model(GBTClassificationModel, rows, growth, nodes, weights, own))
 
 
 def _pruned(tree: np.ndarray, predictions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -277,7 +309,13 @@ def _node_data(tree: np.ndarray, rows: BinnedRows, by_gini: bool) -> pa.StructAr
     return pa.record_batch(fields).to_struct_array().filter(kept)
 
 
-def _as_model(kind: type, rows: BinnedRows, growth: _Growth, trees: list, weights: list[float], own: dict) -> Model:
+def _node_table(trees: list[np.ndarray], rows: BinnedRows, by_gini: bool) -> pa.Table:
+    nodes = [_node_data(tree, rows, by_gini) for tree in trees]
+    numbers = np.repeat(np.arange(len(trees), dtype=np.int32), [len(tree) for tree in nodes])
+    return pa.table({"treeID": numbers, "nodeData": pa.concat_arrays(nodes)})
+
+
+def _as_model(kind: type, rows: BinnedRows, growth: _Growth, nodes: pa.Table, weights: list[float], own: dict) -> Model:
     """MLlib builds a model from given trees only by loading them, so they go through the shared folder."""
     spark, by_gini = rows.packed.sparkSession, kind is RandomForestClassificationModel
     folder = output_folder(spark, None)
@@ -297,12 +335,9 @@ def _as_model(kind: type, rows: BinnedRows, growth: _Growth, trees: list, weight
         {"treeID": number, "metadata": metadata(member, params), "weights": weight}
         for number, weight in enumerate(weights)
     ]
-    shape = {"numFeatures": rows.width, "numClasses": 2, "numTrees": len(trees)}
+    shape = {"numFeatures": rows.width, "numClasses": 2, "numTrees": len(weights)}
     whole = [{"value": metadata(f"classification.{kind.__name__}", params | own, **shape)}]
-    nodes = [_node_data(tree, rows, by_gini) for tree in trees]
-    numbers = np.repeat(np.arange(len(trees), dtype=np.int32), [len(tree) for tree in nodes])
     small_frame(spark, whole, "value string").coalesce(1).write.text(f"{folder}/metadata")
     small_frame(spark, members, "treeID int, metadata string, weights double").write.parquet(f"{folder}/treesMetadata")
-    data = pa.table({"treeID": numbers, "nodeData": pa.concat_arrays(nodes)})
-    spark.createDataFrame(data).write.parquet(f"{folder}/data")
+    spark.createDataFrame(nodes).write.parquet(f"{folder}/data")
     return kind.load(folder)

@@ -4,16 +4,16 @@ import json
 import math
 import statistics
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.columns import constant
 from siftmill.operators.churn import ensembles, logistic
 from siftmill.operators.churn.binning import BinnedRows
-from siftmill.operators.churn.customers import FEATURES
+from siftmill.operators.churn.customers import FEATURES, NUMERIC
 from siftmill.operators.churn.encoding import NO_FOLD, FeatureEncoder, fit_encoders
 from siftmill.operators.churn.ledger import Ledger
 from siftmill.operators.churn.metrics import roc_auc, score_ladder
@@ -50,13 +50,13 @@ def _task_count(rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, encoded once for every fit that will read them.
+    """Labelled rows, ``stored`` once with their ``levels`` looked up, however many fits will read them.
 
     A fit is named by the fold that it holds out, or NO_FOLD for the final one. Each has its own
     encoder, so held-out rows influence neither the model nor its transform.
     """
 
-    rows: DataFrame
+    stored: DataFrame
     encoders: dict[int, FeatureEncoder]
     sizes: dict[int, int]
     has_both_labels: bool
@@ -72,16 +72,26 @@ class TrainingSet:
             lambda: dict(zip(fits, fit_encoders(source, fits), strict=True)),
         )
         sizes = {fit: sum(count for fold, _, count in counts if fold != fit) for fit in fits}
-        encodings = (
-            F.struct(F.lit(fit).alias("fit"), encoder.numbers().alias("numbers"), encoder.slots().alias("slots"))
-            for fit, encoder in encoders.items()
-        )
-        rows = (
-            source.repartition(_task_count(sum(sizes.values())), "row_id")
-            .select("row_id", "label", "fold", F.inline(F.array(*encodings)))
-            .withColumn("held_out", F.col("fold") == F.col("fit"))
-        )
-        return cls(materialize(rows), encoders, sizes, len({label for _, label, _ in counts}) == 2)
+        levels = encoders[NO_FOLD].unfilled_slots().alias("levels")
+        dealt = source.repartition(_task_count(sum(sizes.values())), "row_id")
+        stored = materialize(dealt.select("row_id", "label", "fold", *NUMERIC, levels))
+        return cls(stored, encoders, sizes, len({label for _, label, _ in counts}) == 2)
+
+    def _encoding(self, fit: int) -> list[Column]:
+        encoder = self.encoders[fit]
+        slots = encoder.slots_from(self.encoders[NO_FOLD], F.col("levels"))
+        return [F.lit(fit).alias("fit"), encoder.numbers().alias("numbers"), slots.alias("slots")]
+
+    def encoded(self, fit: int, held_out: bool = False) -> DataFrame:
+        """The rows that a fit learns from, or those that it holds out, as its encoder gives them."""
+        return self.stored.where((F.col("fold") == fit) == held_out).select("row_id", "label", *self._encoding(fit))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Every row as each fit encodes it, for a solver whose passes serve all fits at once."""
+        encodings = F.array(*(F.struct(*self._encoding(fit)) for fit in self.encoders))
+        rows = self.stored.select("row_id", "label", "fold", F.inline(encodings))
+        return materialize(rows.withColumn("held_out", F.col("fold") == F.col("fit")))
 
     @property
     def folds(self) -> list[int]:
@@ -161,7 +171,7 @@ def _solve(training: TrainingSet, fits: list[int], grid: list[dict]) -> dict[int
 
 def _vectors(training: TrainingSet, family: str, fit: int) -> DataFrame:
     """A fit's rows as MLlib reads them, in a fixed order, so that a retried task draws the same bootstrap sample."""
-    rows = training.rows.where((F.col("fit") == fit) & ~F.col("held_out"))
+    rows = training.encoded(fit)
     min_rows = MIN_ROWS_PER_BOOSTING_TASK if family == BOOSTED else MIN_ROWS_PER_TASK
     ordered = rows.repartition(_task_count(training.sizes[fit], min_rows), "row_id").sortWithinPartitions("row_id")
     return materialize(with_vectors(ordered, training.encoders[fit]).select("label", "features"))
@@ -182,8 +192,7 @@ def _inputs(training: TrainingSet, family: str, fit: int) -> DataFrame | BinnedR
     """A fit's rows, prepared for any number of settings. The folds and the final fit all take the same form."""
     if family == LOGISTIC or training.sizes[NO_FOLD] <= MAX_MLLIB_TREE_ROWS:
         return _vectors(training, family, fit)
-    rows = training.rows.where((F.col("fit") == fit) & ~F.col("held_out"))
-    return BinnedRows.of(rows, training.encoders[fit], math.ceil(training.sizes[fit] / ROWS_PER_BLOCK))
+    return BinnedRows.of(training.encoded(fit), training.encoders[fit], math.ceil(training.sizes[fit] / ROWS_PER_BLOCK))
 
 
 def _fit(
@@ -253,11 +262,11 @@ def cross_validate(
     Each fold is prepared once, and a smaller ensemble is scored as the first trees of the largest one like it.
     """
     _require_both_labels(training)
-    spark = training.rows.sparkSession
+    spark = training.stored.sparkSession
     inputs = concurrently(spark, *(partial(_inputs, training, family, fit) for fit in training.folds))
 
     def fit_and_score(nested: dict[int, dict], fit: int) -> dict[tuple[int, int], float]:
-        held_out = training.rows.where((F.col("fit") == fit) & F.col("held_out"))
+        held_out = training.encoded(fit, held_out=True)
         largest = max(nested.values(), key=lambda settings: settings.get("trees", 0))
         whole = _fit(training, inputs[fit], family, largest, seed, fit)
         models = {place: whole if own == largest else whole.first_trees(own["trees"]) for place, own in nested.items()}
@@ -283,7 +292,7 @@ def tune(training: TrainingSet, family: str, grid: list[dict], seed: int = SEED,
         return _tune_by_newton(training, grid)
     # With a single setting the final fit need not wait for the folds.
     model, trials = concurrently(
-        training.rows.sparkSession,
+        training.stored.sparkSession,
         lambda: fit_model(training, family, grid[0], seed, solver) if len(grid) == 1 else None,
         lambda: cross_validate(training, family, grid, seed),
     )

@@ -93,3 +93,37 @@ def test_many_rows_are_cross_validated_without_mllibs_wide_rows(spark, monkeypat
         tuning = tune(many, family, settings_grid(family, {"trees": [trees], "max_depth": [3]}))
         assert len(tuning.best.aucs) == 2 and min(tuning.best.aucs) > 0.65
         assert len(tuning.model.predictor.trees) == trees
+
+
+def test_training_rows_are_stored_once_and_encoded_as_each_folds_encoder_would(spark):
+    # Made up so that the folds differ in their commonest contract, and one contract occurs in a single fold.
+    own_contract = F.when(F.col("row_id") == 1, "rare").when(F.col("row_id") % 7 > 0, F.col("fold").cast("string"))
+    customers = made_up_customers(spark, 300).withColumn("contract", own_contract)
+    prepared = TrainingSet.of(customers, folds=2)
+    assert prepared.stored.count() == 300
+    for fit, encoder in prepared.encoders.items():
+        for held_out in (False, True):
+            expected = encoder.encode(customers.where(F.col("fold") == fit if held_out else F.col("fold") != fit))
+            found = prepared.encoded(fit, held_out).drop("fit")
+            assert sorted(found.collect()) == sorted(expected.select(found.columns).collect())
+
+
+def test_below_the_root_a_pass_counts_at_most_half_of_the_rows(binned):
+    blocks = binned.blocks().collect()
+    growth = ensembles._Growth(binned.slots, binned.width, binned.width, max_depth=4, min_leaf=1, seed=1)
+    tree, parent_sums, counted = ensembles._root(), 0, []
+    while tree["open"].any():
+        counted.append(sum(len(ensembles._to_count(tree, own, ensembles._right_bits(own), True)[0]) for own in blocks))
+        sums = sum(ensembles._residual_sums(growth, 1, 0, tree, (own, 0, own.labels)) for own in blocks)
+        tree, parent_sums = growth.grow(0, tree, sums, parent_sums)
+    assert len(counted) == 4 and counted[0] == 8000 and max(counted[1:]) <= 4000
+
+
+def test_trees_deeper_than_the_bit_levels_count_and_score_every_row_in_its_leaf(prepared, binned, monkeypatch):
+    monkeypatch.setattr(ensembles, "_bootstrap_counts", lambda: np.ones(ensembles.DRAWS, np.uint8))
+    [settings] = settings_grid(FOREST, {"trees": [3], "max_depth": [13]})
+    model, probability = ensembles.fit_forest(binned, settings, 1)
+    scored = prepared.rows.select("row_id", "label", probability.alias("p")).toArrow().sort_by("row_id")
+    assert max(tree.depth for tree in model.trees) > ensembles.BIT_LEVELS + 1
+    assert scored["p"].to_pylist() == chances(prepared, FOREST, model).tolist()
+    assert scored["p"].to_numpy().sum() == pytest.approx(scored["label"].to_numpy().sum(), abs=1e-6)
