@@ -6,9 +6,11 @@ import pytest
 
 from siftmill.operators.churn import training as fitting
 from siftmill.operators.churn.model_store import ModelStore
+from siftmill.operators.churn.splitting import only, split
 from siftmill.plans.churn import monitoring, serving, training
 from siftmill.plans.churn.inputs import customers
 from siftmill.plans.churn.training_run import TrainingSettings
+from siftmill.runtime import materialize
 from siftmill.sources.outputs import load
 from tests.support import by_key, rows
 
@@ -48,6 +50,19 @@ def test_drift_retrains_a_binned_forest(spark, data):
     assert outcome["retrained"] and outcome["new_stage"] == "None" and outcome["roc_auc"] >= 0.78
 
 
+def test_retraining_stores_each_train_row_once_for_all_folds(spark, data, monkeypatch):
+    stored = []
+
+    def store(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(fitting, "materialize", store)
+    settings = TrainingSettings(grid={"trees": [2], "max_depth": [2]}, folds=2)
+    assert monitoring.retrain_on_drift(spark, data, settings=settings).first().retrained
+    assert [frame.count() for frame in stored] == [only(split(customers(spark, data)), "train").count()]
+
+
 def test_binned_boosting_grows_every_round_and_generalizes(spark, data, output):
     scores = training.fit_boosted_trees(spark, data, output=output).toPandas()
     assert ModelStore(spark, output).load().predictor.treeWeights == [1.0] + [0.1] * 99
