@@ -18,6 +18,7 @@ from siftmill.functions.columns import constant, once
 from siftmill.operators.churn import logistic
 from siftmill.operators.churn.customers import NUMERIC
 from siftmill.operators.churn.encoding import FeatureEncoder
+from siftmill.operators.churn.tree_walk import forest_probability
 from siftmill.runtime import small_frame
 from siftmill.sources.checksums import verify_folder, write_manifest
 from siftmill.sources.files import read_json, write_json
@@ -119,6 +120,7 @@ class ChurnModel:
     """A fitted transform with its predictor: logistic weights or an MLlib tree ensemble.
 
     Fitting may leave ``probability``, a quicker way from an encoded row to exactly the predictor's score.
+    A model that was saved with one gets it back when it is loaded.
     """
 
     family: str
@@ -173,6 +175,7 @@ class ChurnModel:
         if self.family == LOGISTIC:
             record["weights"] = self.predictor.tolist()
         else:
+            record["scores_in_batches"] = self.probability is not None
             self.predictor.save(f"{folder}/trees")
         write_json(spark, f"{folder}/model.json", record)
         return write_manifest(spark, folder)
@@ -182,6 +185,9 @@ class ChurnModel:
         """Read a saved model, after checking it against its manifest."""
         verify_folder(spark, folder)
         record = read_json(spark, f"{folder}/model.json")
-        family = record["family"]
+        family, encoder, probability = record["family"], FeatureEncoder(**record["encoder"]), None
         predictor = np.array(record["weights"]) if family == LOGISTIC else TREE_MODELS[family].load(f"{folder}/trees")
-        return cls(family, record["settings"], FeatureEncoder(**record["encoder"]), predictor)
+        if record.get("scores_in_batches"):
+            nodes = spark.read.parquet(f"{folder}/trees/data").toArrow()
+            probability = forest_probability(spark, nodes, encoder)
+        return cls(family, record["settings"], encoder, predictor, probability)

@@ -1,14 +1,18 @@
 """The jobs that train and score trees, on rows that are grown in binned form."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from siftmill.operators.churn import models
 from siftmill.operators.churn import training as fitting
 from siftmill.operators.churn.model_store import ModelStore
 from siftmill.operators.churn.splitting import only, split
+from siftmill.operators.churn.tree_walk import ROWS_PER_WALK
 from siftmill.plans.churn import monitoring, serving, training
-from siftmill.plans.churn.inputs import customers
+from siftmill.plans.churn.inputs import customers, labelled_customers
 from siftmill.plans.churn.training_run import TrainingSettings
 from siftmill.runtime import materialize
 from siftmill.sources.outputs import load
@@ -39,6 +43,21 @@ def test_a_binned_forest_is_released_and_serves_the_requests(spark, data):
     assert len(released) == len(before) and released.probability.corr(before.probability) >= 0.85
 
 
+def test_a_reloaded_forest_scores_in_batches_exactly_as_mllib_does(spark, data, output, monkeypatch):
+    prepared = fitting.TrainingSet.of(labelled_customers(spark, data))
+    store, everyone = ModelStore(spark, output), customers(spark, data)
+    store.save(fitting.fit_model(prepared, models.FOREST, SMALL_FOREST.to_try()[0]))
+    reloaded = store.load()
+    by_mllib = by_key(replace(reloaded, probability=None).score(everyone), "row_id", "probability")
+    monkeypatch.setattr(models, "with_vectors", None)
+    assert by_key(reloaded.score(everyone), "row_id", "probability") == by_mllib
+    assert reloaded.score(everyone.where("row_id % 2 = 2")).collect() == []
+    # One task gets more rows than go through the trees together.
+    copies = F.explode(F.sequence(F.lit(0), F.lit(ROWS_PER_WALK // len(by_mllib))))
+    many = reloaded.score(everyone.coalesce(1).withColumn("copy", copies)).select("row_id", "probability")
+    assert sorted(many.distinct().collect()) == sorted(by_mllib.items())
+
+
 def test_a_binned_forest_ranks_every_slot(spark, data):
     forest = rows(training.feature_importance(spark, data).where("model_type = 'random_forest'"), "rank")
     assert sum(row["importance"] for row in forest) == pytest.approx(1) and forest[-1]["importance"] >= 0
