@@ -5,6 +5,7 @@ cross-validated grid converges in about ten passes over the rows, where quasi-Ne
 hundreds for each single model on one-hot features.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -23,6 +24,7 @@ STEP_TOLERANCE = 1e-3
 DAMPING = 1e-11
 RARE_SHARE = 0.01
 MAX_COLLECTED_BYTES = 16 << 20
+MAX_PARTITIONS_PER_TASK = 2
 SUMS_SCHEMA = "model bigint, sums array<double>"
 
 
@@ -160,7 +162,9 @@ def _one_pass(rows: DataFrame, tasks: int, problems: list[Problem]) -> dict[int,
 def solve(rows: DataFrame, problems: list[Problem]) -> list[np.ndarray]:
     """The weights that solve each problem on materialized rows of (fit, label, numbers, slots)."""
     rows = rows.select("fit", "label", "numbers", "slots")
-    tasks = min(rows.rdd.getNumPartitions(), 2 * parallelism(rows)) or 1
+    partitions = rows.rdd.getNumPartitions()
+    # Few tasks make a pass quick, but what one of them reads must not grow with the table.
+    tasks = max(min(partitions, 2 * parallelism(rows)), math.ceil(partitions / MAX_PARTITIONS_PER_TASK), 1)
     unsolved = list(problems)
     for _ in range(MAX_PASSES):
         sums = _one_pass(rows, tasks, unsolved)

@@ -66,6 +66,20 @@ def test_both_solvers_reach_the_same_fit_and_width_chooses_neither(spark, small_
         fit_model(prepared, LOGISTIC)
 
 
+def test_a_newton_task_reads_no_more_partitions_as_the_table_grows(spark, small_data, monkeypatch):
+    prepared, solver = TrainingSet.of(labelled_customers(spark, small_data)), fitting.logistic
+    model, one_pass, task_counts = fit_model(prepared, LOGISTIC), solver._one_pass, set()
+
+    def counted_pass(encoded, tasks, problems):
+        task_counts.add(tasks)
+        return one_pass(encoded, tasks, problems)
+
+    monkeypatch.setattr(solver, "_one_pass", counted_pass)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    [weights] = solver.solve(prepared.rows.repartition(12), [solver.Problem(fitting.NO_FOLD, model.encoder.width)])
+    assert task_counts == {6} and np.allclose(weights, model.predictor)
+
+
 def test_one_seed_gives_one_forest_at_any_core_count(spark, data, monkeypatch):
     monkeypatch.setattr(fitting, "MIN_ROWS_PER_TASK", 500)
 
