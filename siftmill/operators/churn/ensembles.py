@@ -25,7 +25,14 @@ from pyspark.sql import Column
 from siftmill.functions.vectors import to_lists
 from siftmill.operators.churn.binning import CODES, BinnedRows, Block, goes_right, right_sums
 from siftmill.operators.churn.models import MLLIB_MAX_DEPTH
-from siftmill.operators.churn.tree_walk import BIT_LEVELS, LEAF, bit_sets, descend, forest_probability
+from siftmill.operators.churn.tree_walk import (
+    BIT_LEVELS,
+    LEAF,
+    bit_sets,
+    boosted_probability,
+    descend,
+    forest_probability,
+)
 from siftmill.runtime import output_folder, parallelism, small_frame
 
 # A tree is an array of nodes. The right child follows the ``left`` one, and a leaf is its own left child.
@@ -45,10 +52,10 @@ DRAWS = 1 << 16
 
 
 class Ensemble(NamedTuple):
-    """A grown model and, where that is quicker than its own transform, its ``probability`` for an encoded row."""
+    """A grown model and its ``probability`` for an encoded row, which is quicker than its own transform."""
 
     model: Model
-    probability: Column | None = None
+    probability: Column
 
 
 def _root() -> np.ndarray:
@@ -271,7 +278,8 @@ def fit_boosted(rows: BinnedRows, settings: dict, seed: int) -> Ensemble:
         "featureSubsetStrategy": str(float(settings["feature_share"])),
     }
     nodes = _node_table(trees, rows, by_gini=False)
-    return Ensemble(_as_model(GBTClassificationModel, rows, growth, nodes, weights, own))
+    model = _as_model(GBTClassificationModel, rows, growth, nodes, weights, own)
+    return Ensemble(model, boosted_probability(rows.packed.sparkSession, nodes, rows.encoder, weights))
 
 
 def _pruned(tree: np.ndarray, predictions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from siftmill.functions.columns import constant, once
 from siftmill.operators.churn import logistic
 from siftmill.operators.churn.customers import NUMERIC
 from siftmill.operators.churn.encoding import FeatureEncoder
-from siftmill.operators.churn.tree_walk import forest_probability
+from siftmill.operators.churn.tree_walk import boosted_probability, forest_probability
 from siftmill.runtime import small_frame
 from siftmill.sources.checksums import verify_folder, write_manifest
 from siftmill.sources.files import read_json, write_json
@@ -119,7 +119,7 @@ def with_vectors(encoded: DataFrame, encoder: FeatureEncoder) -> DataFrame:
 class ChurnModel:
     """A fitted transform with its predictor: logistic weights or an MLlib tree ensemble.
 
-    Fitting may leave ``probability``, a quicker way from an encoded row to exactly the predictor's score.
+    Fitting may leave ``probability``, a quicker way from an encoded row to the predictor's score.
     A model that was saved with one gets it back when it is loaded.
     """
 
@@ -189,5 +189,8 @@ class ChurnModel:
         predictor = np.array(record["weights"]) if family == LOGISTIC else TREE_MODELS[family].load(f"{folder}/trees")
         if record.get("scores_in_batches"):
             nodes = spark.read.parquet(f"{folder}/trees/data").toArrow()
-            probability = forest_probability(spark, nodes, encoder)
+            if family == BOOSTED:
+                probability = boosted_probability(spark, nodes, encoder, predictor.treeWeights)
+            else:
+                probability = forest_probability(spark, nodes, encoder)
         return cls(family, record["settings"], encoder, predictor, probability)

@@ -123,6 +123,15 @@ def _probability(spark: SparkSession, model: tuple, chances_of: Callable[[np.nda
     return F.arrow_udf(score, "double").asNondeterministic()("numbers", "slots")
 
 
+def boosted_probability(spark: SparkSession, nodes: pa.Table, encoder: FeatureEncoder, weights: list[float]) -> Column:
+    """An encoded row's score by the saved ``nodes`` of boosted trees. It is MLlib's but for the last digit or two."""
+
+    def weighted(table: pa.Table) -> np.ndarray:
+        return (table["prediction"].to_numpy() * np.take(weights, table["tree"].to_numpy()))[:, None]
+
+    return _probability(spark, _read_trees(nodes, encoder, weighted), lambda sums: 1 - 1 / (1 + np.exp(2 * sums[0])))
+
+
 def forest_probability(spark: SparkSession, nodes: pa.Table, encoder: FeatureEncoder) -> Column:
     """An encoded row's score, exactly as MLlib's, by a forest's saved ``nodes``, which all split at thresholds."""
 

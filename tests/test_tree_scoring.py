@@ -88,3 +88,14 @@ def test_binned_boosting_grows_every_round_and_generalizes(spark, data, output):
     for _, own in scores.groupby("split_name"):
         stayed, left = (own.probability[own.label == label].to_numpy() for label in (0, 1))
         assert (left[:, None] > stayed).mean() >= 0.75
+
+
+def test_boosted_trees_score_in_batches_as_mllib_does_and_alike_after_a_reload(spark, data, output, monkeypatch):
+    prepared = fitting.TrainingSet.of(labelled_customers(spark, data))
+    [settings] = models.settings_grid(models.BOOSTED, {"trees": [5], "max_depth": [4]})
+    store, everyone = ModelStore(spark, output), customers(spark, data)
+    store.save(fitted := fitting.fit_model(prepared, models.BOOSTED, settings))
+    by_mllib = by_key(replace(fitted, probability=None).score(everyone), "row_id", "probability")
+    monkeypatch.setattr(models, "with_vectors", None)
+    fresh, reloaded = (by_key(model.score(everyone), "row_id", "probability") for model in (fitted, store.load()))
+    assert fresh == reloaded == pytest.approx(by_mllib, rel=0, abs=1e-14)
