@@ -2,8 +2,12 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from siftmill.functions.columns import bind
 
@@ -11,6 +15,14 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STRING_MARK, JSON_NULL = "'", "null"
 JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
+# A flat object has no nested values, escapes or exponents, so each of its quotes begins or ends a string.
+SPACE, PLAIN_STRING = r"[ \t\r\n]*", r'"[^"\\\x00-\x1f]*"'
+PLAIN_VALUE = rf"(?:{PLAIN_STRING}|(?:0|-?[1-9][0-9]{{0,14}})(?:\.[0-9]{{1,20}})?|true|false|null)"
+PLAIN_MEMBER = f"{SPACE}{PLAIN_STRING}{SPACE}:{SPACE}{PLAIN_VALUE}{SPACE}"
+FLAT_OBJECT = rf"\A{SPACE}\{{{PLAIN_MEMBER}(?:,{PLAIN_MEMBER})*\}}{SPACE}\z"
+# Longer texts go to Spark's parser, which keeps the batches small.
+MAX_FLAT_BYTES = 2048
+
 
 def utf8_text(content: Column) -> Column:
     """Bytes as text; null unless they are valid UTF-8."""
@@ -32,11 +44,34 @@ def json_object(text: Column, fields: str) -> Column:
     return bind(F.from_json(sealed, f"array<struct<{fields}, _seal bigint>>", STRICT), first_if_sealed)
 
 
-def json_spellings(text: Column, names: Sequence[str]) -> Column:
-    """A struct of how a JSON object spells the values of these keys; null unless the text is exactly one object.
+def _flat_spellings(text: Column, names: Sequence[str]) -> Column:
+    """``json_spellings`` of flat objects, cut at their quotes a batch at a time; null for any other text."""
+
+    def spell(texts: pa.Array) -> pa.Array:
+        is_flat = pc.match_substring_regex(texts, FLAT_OBJECT).fill_null(False)
+        cut = pc.split_pattern(pc.if_else(is_flat, texts, ""), '"')
+        parts, rows = cut.flatten(), pc.list_parent_indices(cut).to_numpy()
+        colons = np.flatnonzero(pc.match_substring(parts, ":"))
+        # Every text has an odd number of parts, and every second one is a string.
+        colons = colons[(colons + rows[colons]) % 2 == 0]
+        literals = pc.ascii_trim(parts.take(colons), " \t\r\n:,}")
+        strings = pc.binary_replace_slice(parts.take(np.minimum(colons + 1, len(parts) - 1)), 0, 0, STRING_MARK)
+        values = pc.if_else(pc.equal(literals, ""), strings, literals)
+        keys = pc.index_in(parts.take(colons - 1), pa.array(names)).fill_null(len(names)).to_numpy()
+        last = np.full((len(names) + 1, len(texts)), -1)
+        np.maximum.at(last, (keys, rows[colons]), np.arange(len(colons)))
+        columns = [values.take(pa.array(places, mask=places < 0)) for places in last[:-1]]
+        return pa.StructArray.from_arrays(columns, names, mask=pc.invert(is_flat))
+
+    short = F.when(F.octet_length(text) <= MAX_FLAT_BYTES, utf8_text(text))
+    return F.arrow_udf(spell, StructType([StructField(name, StringType()) for name in names]))(short)
+
+
+def _parsed_spellings(text: Column, names: Sequence[str]) -> Column:
+    """``json_spellings`` of any text, by Spark's parser.
 
-    A string is ``STRING_MARK`` and its content, any other value its JSON, and an absent key null. Marking the
-    strings beforehand lets one parse tell type and value, even of objects with a repeated key, which variants refuse.
+    Marking the strings beforehand lets one parse tell type and value, even of objects with a repeated key, which
+    variants refuse.
     """
     marked = F.regexp_replace(text, JSON_STRING, f'"{STRING_MARK}$1')
     fields = ", ".join(f"`{STRING_MARK}{name}` string" for name in names)
@@ -54,6 +89,15 @@ def json_spellings(text: Column, names: Sequence[str]) -> Column:
     return bind(bind(marked, lambda body: json_object(body, fields)), spell)
 
 
+def json_spellings(text: Column, names: Sequence[str]) -> Column:
+    """A struct of how a JSON object spells the values of these keys; null unless the text is exactly one object.
+
+    A string is ``STRING_MARK`` and its content, any other value its JSON, and an absent key null. Of a repeated key
+    the last value counts.
+    """
+    return F.coalesce(_flat_spellings(text, names), _parsed_spellings(text, names))
+
+
 def is_string(value: Column) -> Column:
     """Whether a variant is a JSON string."""
     return F.schema_of_variant(value) == "STRING"

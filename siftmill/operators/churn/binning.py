@@ -27,6 +27,7 @@ CODES = 256
 
 # A block has its ``number``, its rows' ``labels``, and their ``codes`` by group of features and row. For each split,
 # ``groups`` names the group that it reads and ``sides`` marks the codes that go right. A last split sends none right.
+# ``sizes`` has the number of codes that each group uses.
 Block = SimpleNamespace
 # Each row's value, and by split and value whether it goes right.
 Feature = tuple[np.ndarray, np.ndarray]
@@ -74,6 +75,7 @@ def _block(rows: pa.Table, thresholds: list[np.ndarray], slot_bounds: list[int])
         number=rows["block"][0].as_py(),
         labels=rows["label"].to_numpy().astype(np.int8),
         codes=np.array(codes, np.uint8),
+        sizes=[own.shape[1] for own in sides],
         groups=np.append(np.repeat(np.arange(len(sides)), [len(own) for own in sides]), 0),
         sides=np.vstack([*(np.pad(own, ((0, 0), (0, CODES - own.shape[1]))) for own in sides), np.zeros(CODES, bool)]),
     )
@@ -123,11 +125,12 @@ def right_sums(block: Block, codes: np.ndarray, cells: np.ndarray, size: int, am
 
     ``codes`` are those of some of the block's rows, and ``cells`` are below ``size``. An amount of None counts rows.
     """
-    sums, starts, places = np.zeros((len(amounts), size, len(block.sides))), cells * CODES, np.empty_like(cells)
-    for group, own in enumerate(codes):
+    sums, places = np.zeros((len(amounts), len(block.sides), size)), np.empty_like(cells)
+    for group, (own, used) in enumerate(zip(codes, block.sizes, strict=True)):
         splits = np.flatnonzero(block.groups == group)
-        counted = (block.sides[splits].T | (splits == len(block.sides) - 1)).astype(float)
-        np.add(starts, own, out=places)
+        counted = (block.sides[splits, :used] | (splits == len(block.sides) - 1)[:, None]).astype(float)
+        np.multiply(own, size, out=places, dtype=places.dtype)
+        places += cells
         for total, amount in zip(sums, amounts, strict=True):
-            total[:, splits] = np.bincount(places, amount, size * CODES).reshape(size, CODES) @ counted
-    return sums
+            total[splits] = counted @ np.bincount(places, amount, used * size).reshape(used, size)
+    return sums.transpose(0, 2, 1)

@@ -56,12 +56,13 @@ class FeatureEncoder:
 
     def numbers(self) -> Column:
         """The numeric features filled and scaled; 0 for one that had no values to fit on."""
-        scales = constant(self.scales, "array<struct<median double, mean double, deviation double>>")
 
-        def scaled(value: Column, scale: Column) -> Column:
-            return F.coalesce((F.coalesce(value, scale["median"]) - scale["mean"]) / scale["deviation"], F.lit(0.0))
+        def scaled(name: str, scale: dict) -> Column:
+            if not scale:
+                return F.lit(0.0)
+            return (F.coalesce(name, F.lit(float(scale["median"]))) - scale["mean"]) / scale["deviation"]
 
-        return F.zip_with(F.array(*NUMERIC), scales, scaled)
+        return F.array(*map(scaled, NUMERIC, self.scales))
 
     def slots(self) -> Column:
         """The slot of each categorical feature's value, after filling; -1 for a value not seen in fitting."""

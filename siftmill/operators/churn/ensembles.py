@@ -95,10 +95,13 @@ def _leaves(tree: np.ndarray, block: Block, codes: np.ndarray, nodes: np.ndarray
     return nodes
 
 
-def _to_count(tree: np.ndarray, block: Block, right_bits: Callable, sampled: np.ndarray | bool) -> tuple:
+def _to_count(
+    tree: np.ndarray, block: Block, right_bits: Callable, sampled: np.ndarray | bool, by_row: np.ndarray | None = None
+) -> tuple:
     """The sampled rows that a pass must count, their codes, their places among the counted nodes, and how many places.
 
-    The last place is for rows that turn out below the end of their path to lie in no such node.
+    The last place is for rows that turn out below the end of their path to lie in no such node. From the
+    block's codes ``by_row`` a row is fetched in one step, which pays for that copy when many trees share it.
     """
     counted = _open_nodes(tree)[~_derived(tree)[0]]
     places = np.full(len(tree), len(counted))
@@ -106,7 +109,10 @@ def _to_count(tree: np.ndarray, block: Block, right_bits: Callable, sampled: np.
     paths, ends = _paths(tree, block, right_bits)
     may_count = (places < len(counted)) | (tree["split"] != LEAF)
     rows = np.flatnonzero(may_count[ends].take(paths) & sampled)
-    codes = block.codes.take(rows, axis=1)
+    codes = block.codes.take(rows, axis=1) if by_row is None else by_row.take(rows, axis=0).T
+    if tree["depth"].max() <= BIT_LEVELS:
+        return rows, codes, places[ends].take(paths.take(rows)), len(counted) + 1
+    codes = np.ascontiguousarray(codes)
     return rows, codes, places.take(_leaves(tree, block, codes, ends.take(paths.take(rows)))), len(counted) + 1
 
 
@@ -195,10 +201,10 @@ def _forest_level(blocks: RDD, growth: _Growth, growing: dict[int, tuple]) -> di
     first_drawn = int(np.searchsorted(times_of, 1))
 
     def count(block: Block):
-        right_bits = _right_bits(block)
+        right_bits, by_row = _right_bits(block), np.ascontiguousarray(block.codes.T)
         for number, tree in trees.value.items():
             draws = growth.dice(number, block.number).integers(0, DRAWS, len(block.labels), np.uint16)
-            rows, codes, cells, size = _to_count(tree, block, right_bits, draws >= first_drawn)
+            rows, codes, cells, size = _to_count(tree, block, right_bits, draws >= first_drawn, by_row)
             times = times_of.take(draws.take(rows)).astype(float)
             [sums] = right_sums(block, codes, 2 * cells + block.labels.take(rows), 2 * size, [times])
             needed = growth.needed(number, tree)

@@ -10,6 +10,7 @@ from siftmill.operators.churn.customers import EXPORT_COLUMNS, FEATURES, prepare
 from siftmill.operators.churn.registry import MODEL_NAME, PRODUCTION, Registry
 from siftmill.operators.churn.requests import parse_records
 from siftmill.operators.churn.scoring import ServingModel
+from siftmill.runtime import shuffle_width
 from siftmill.sources.arff import arff_files, read_arff
 from siftmill.sources.tables import read_table
 
@@ -55,8 +56,13 @@ def arff_lines(spark: SparkSession, data: str) -> DataFrame:
 def posted_records(
     spark: SparkSession, data: str, endpoint: str | None = None, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """The records posted to one endpoint or to all, parsed, and each once however often it arrived."""
+    """The records posted to one endpoint or to all, parsed, and each once however often it arrived.
+
+    A batch's records stay together unless they are too many for a task. Scattered, they would leave each task with
+    a part of every batch, and sums per batch would hardly shrink before their shuffle.
+    """
     posted = read_table(spark, data, "posted_records")
     if endpoint:
         posted = posted.where(F.col("endpoint") == endpoint)
-    return parse_records(posted.distinct(), features)
+    by_batch = posted.repartitionByRange(shuffle_width(posted), "batch_id", "record_id")
+    return parse_records(by_batch.distinct(), features)
